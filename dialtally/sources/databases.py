@@ -113,14 +113,12 @@ class ExportedDatabases(Tables):
     def __init__(self, settings: Tables, root: str):
         super().__init__(settings.spark, settings.folder, settings.file_format, settings.given)
         self._root = root
-        files = [self._open(name, "binaryFile", "path STRING") for name in COLLECTIONS]
-        databases = reduce(DataFrame.union, files).select("tenant").distinct()
+        databases = reduce(DataFrame.union, map(self._lines, COLLECTIONS)).select("tenant").distinct()
         self.given["tenants"] = materialize(with_discovered(self.optional("tenants"), databases))
 
     def fetch(self, name: str, wanted: Column | None = None) -> Fetched:
         """The ``wanted`` rows of the tenants whose export of this table is whole."""
-        lines = self._open(name, "text", "value STRING").where("trim(value) <> ''")
-        documents = _parse_export(name, lines)
+        documents = _parse_export(name, self._lines(name).where("trim(value) <> ''"))
         if wanted is not None:
             documents = documents.where(wanted | F.col("broken"))
         documents = materialize(documents)
@@ -129,11 +127,11 @@ class ExportedDatabases(Tables):
         rows = splittable_join(documents, failures, ["tenant"], "left_anti")
         return Fetched(rows.to(StructType.fromDDL(TABLES[name])), failures)
 
-    def _open(self, name: str, file_format: str, column: str) -> DataFrame:
-        folder, schema = f"{self._root}/{COLLECTIONS[name]}", f"{column}, tenant STRING"
+    def _lines(self, name: str) -> DataFrame:
+        folder, schema = f"{self._root}/{COLLECTIONS[name]}", "value STRING, tenant STRING"
         if not Location(self.spark, folder).exists():
             return no_rows(self.spark, schema)
-        return self.spark.read.load(folder, file_format, schema)
+        return self.spark.read.load(folder, "text", schema)
 
 
 def _fields(name: str) -> StructType:
