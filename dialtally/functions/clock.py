@@ -37,9 +37,9 @@ def utc_clock(moment: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr(_EPOCH))
 
 
-def clock_micros(reading: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a reading of the same clock."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), reading)
+def clock_seconds(reading: Column, number_type: str = "BIGINT") -> Column:
+    """Seconds from 1970-01-01 00:00 to a reading of the same clock."""
+    return (reading - F.expr(_EPOCH)).cast(number_type)
 
 
 def strict_clock(text: Column) -> Column:
@@ -57,7 +57,7 @@ def iso_clock_as_utc(text: Column) -> Column:
     """An ISO date or date-time as an instant, taking its clock for UTC whatever its offset."""
     shaped = matches(text, rf"{_DATE}(?:[T ]{_TIME}(?:\.\d+)?{_ZONE}?)?")
     reading = F.regexp_replace(text, rf"{_ZONE}\z", "").try_cast("TIMESTAMP_NTZ")
-    return F.when(shaped, F.timestamp_micros(clock_micros(reading)))
+    return F.when(shaped, F.timestamp_seconds(clock_seconds(reading, "DECIMAL(18,6)")))
 
 
 def iso_date(text: Column) -> Column:
@@ -78,7 +78,7 @@ def display_date(day: Column) -> Column:
 def parse_date_label(label: Column) -> Column:
     """A trimmed label read as day-month-year or year-month-day, else null."""
     iso = F.regexp_replace(strip(label), r"\A(\d\d?)-(\d\d?)-(\d{4})\z", "$3-$2-$1")
-    return F.when(matches(iso, _UNPADDED_DATE), iso.try_cast("DATE"))
+    return F.regexp_substr(iso, F.lit(rf"\A{_UNPADDED_DATE}\z")).try_cast("DATE")
 
 
 def hour_label(hour: Column) -> Column:
@@ -89,9 +89,8 @@ def hour_label(hour: Column) -> Column:
 
 def parse_hour_label(label: Column) -> Column:
     """The hour from 0 to 23 of a trimmed label that is a real 12-hour time, else null."""
-    text = strip(label)
-    dial = F.nullif(F.regexp_extract(text, _TWELVE_HOUR_TIME, 1), F.lit("")).cast("INT")
-    return dial % 12 + F.when(text.ilike("%PM"), 12).otherwise(0)
+    dial = F.nullif(F.regexp_extract(strip(label), _TWELVE_HOUR_TIME, 1), F.lit("")).cast("INT")
+    return dial % 12 + F.when(label.ilike("%PM%"), 12).otherwise(0)
 
 
 def display_hour(label: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dialtally.functions.text import is_filled, matches
+from dialtally.functions.text import matches
 from dialtally.vocabulary import Vocabulary
 
 UNKNOWN = "UNKNOWN"
@@ -32,9 +32,7 @@ def clean_language(text: Column, lead: Column, vocabulary: Vocabulary) -> Column
     A single word is trusted even if no rule knows it. Of a mixture only the first part counts, and
     only if it is a language that has a region or a state.
     """
-    first = F.ifnull(vocabulary.lookup("language_alias", lead), lead)
-    placed = vocabulary.lists("language_region", first) | vocabulary.lists("language_state", first)
-    unlisted = F.when(F.isnull(lead), text).when(placed, first)
+    unlisted = F.when(F.isnull(lead), text).otherwise(vocabulary.placed_language(lead))
     named = F.ifnull(vocabulary.lookup("language_alias", text), unlisted)
     return F.ifnull(F.when(~matches(text, _NOT_A_LANGUAGE), named), F.lit(UNKNOWN_LANGUAGE))
 
@@ -55,6 +53,6 @@ def clean_region(text: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _open_set_value(text: Column, vocabulary: Vocabulary, junk: str, aliases: str) -> Column:
-    meaningful = is_filled(text) & ~vocabulary.lists(junk, text)
+    meaningful = ~text.isin("", *vocabulary.terms(junk))
     value = F.ifnull(vocabulary.lookup(aliases, F.lower(text)), F.upper(text))
     return F.when(meaningful, value).otherwise(UNKNOWN)

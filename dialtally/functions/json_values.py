@@ -10,8 +10,9 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 def quote_numbers(text: Column, fields: Sequence[str]) -> Column:
     """Put quotes around the numbers of these fields, so that ``2.0`` is not read back as ``2``."""
-    names = "|".join(fields)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    # The name is checked last, by looking back, because few quotes are followed by a number.
+    key_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{"|".join(fields)})")\s*+:\s*+'
+    return F.regexp_replace(text, f"({key_end})({_JSON_NUMBER})", '$1"$2"')
 
 
 def is_number(value: Column) -> Column:

@@ -17,13 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.scaling import filter_afterwards
 from dialtally.session import materialize
 
 # The precision of a normal prior on every weight: a category needs some forty calls to earn half
 # of its apparent effect.
 PRIOR_PRECISION = 10.0
 MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
-MAX_PASSES = 25
+MAX_PASSES = 15
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Propensity:
         size = cells.selectExpr("sum(weight)").first()[0]
         if not size:
             return None
-        bits = min(max((size // 8).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+        bits = min(max((size // 32).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
         hasher = FeatureHasher(
             numFeatures=2**bits, inputCols=list(self.features), outputCol="features"
         )
@@ -98,9 +99,9 @@ ENDS_WELL = Propensity(
 
 def connect_scores(calls: DataFrame, score_from: date) -> DataFrame:
     """Learn from the calls that started before a date, and score those from that date on."""
-    local = calls.where("started_at IS NOT NULL")
-    earlier = F.col("call_date") < score_from
-    scored = CONNECTS.score(CONNECTS.fit(local.where(earlier)), local.where(~earlier))
+    earlier = F.expr("date(started_at)") < score_from
+    model = CONNECTS.fit(filter_afterwards(calls, earlier))
+    scored = CONNECTS.score(model, filter_afterwards(calls, ~earlier))
     return scored.select("session_id", "tenant", "connected", "probability")
 
 
@@ -108,7 +109,7 @@ def outcome_scores(calls: DataFrame, score_from: date) -> DataFrame:
     """Learn from earlier connected calls with an outcome, and score all later connected calls."""
     connected = calls.where("connected = 1")
     earlier = F.col("call_date") < score_from
-    model = ENDS_WELL.fit(connected.where(earlier).where("disposed = 1"))
-    return ENDS_WELL.score(model, connected.where(~earlier)).selectExpr(
+    model = ENDS_WELL.fit(filter_afterwards(connected.where("disposed = 1"), earlier))
+    return ENDS_WELL.score(model, filter_afterwards(connected, ~earlier)).selectExpr(
         "session_id", "tenant", "if(disposed = 1, positive, NULL) AS positive", "probability"
     )

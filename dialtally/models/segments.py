@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.sessions import on_local_clock
 from dialtally.session import materialize
 
 # The hours at which the second, third and fourth part of the day begin.
@@ -48,7 +49,7 @@ def calling_segments(calls: DataFrame, min_calls: int = 20) -> DataFrame:
 def _profiles(calls: DataFrame, min_calls: int) -> DataFrame:
     by_hour = ", ".join(f"count_if(call_hour = {hour})" for hour in _HOURS)
     return (
-        calls.where("started_at IS NOT NULL")
+        on_local_clock(calls)
         .groupBy("tenant")
         .agg(F.expr("count(*) AS sessions"), F.expr(f"array({by_hour}) AS counts"))
         .where(F.col("sessions") >= min_calls)

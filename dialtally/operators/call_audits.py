@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import IST_OFFSET, clock_micros
+from dialtally.functions.clock import IST_OFFSET, clock_seconds
 from dialtally.operators.increments import EXECUTION, Increment
 from dialtally.operators.rollup import campaign_rollup
 from dialtally.operators.scaling import sums
@@ -80,13 +80,12 @@ def duplicate_calls(sessions: DataFrame) -> DataFrame:
 
 def lateness_profile(calls: DataFrame) -> DataFrame:
     """Per tenant, how long after their start its calls were stored, in buckets."""
-    began = clock_micros(F.col("started_at") - F.lit(IST_OFFSET))
+    began = clock_seconds(F.col("started_at")) - IST_OFFSET.seconds
     cases = [f"WHEN lag_sec < {bound} THEN '{name}'" for name, bound in LATENESS_BUCKETS.items()]
     bucket = f"CASE WHEN lag_sec IS NULL THEN 'unknown' {' '.join(cases)} ELSE 'beyond_72h' END"
     of_tenant = F.sum("sessions").over(Window.partitionBy("tenant"))
     return (
-        calls.withColumn("lag", F.unix_micros("created_at") - began)
-        .withColumn("lag_sec", F.expr("(lag - pmod(lag, 1000000)) DIV 1000000"))
+        calls.withColumn("lag_sec", F.unix_seconds("created_at") - began)
         .groupBy("tenant", F.expr(f"{bucket} AS bucket"))
         .agg(F.expr("count(*) AS sessions"), F.expr("max(lag_sec) AS max_lag_sec"))
         .withColumn("share", F.col("sessions") / of_tenant)
@@ -123,8 +122,13 @@ def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabu
         .groupBy("tenant")
         .agg(F.expr("sum(total) AS sessions"), F.expr("count(*) AS campaign_rows"))
     )
-    modes = increment.modes.select("tenant", "mode", "executions")
-    return modes.join(counts, "tenant", "left").fillna(0)
+    new = increment.new_executions().distinct()
+    return (
+        increment.modes.select("tenant", "mode")
+        .join(new.groupBy("tenant").agg(F.expr("count(*) AS executions")), "tenant", "left")
+        .join(counts, "tenant", "left")
+        .fillna(0)
+    )
 
 
 def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
@@ -132,7 +136,7 @@ def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
 
     ``missed`` calls may be skipped for good, and ``picked_older`` ones may have been counted before.
     """
-    resumed = increment.without(increment.modes.where("mode = 'first_run'"))
+    resumed = increment.without(increment.first_runs())
     counts = (
         resumed.flag(sessions)
         .selectExpr("tenant", "picked AS is_picked", "(created_at > last_time) IS TRUE AS is_fresh")

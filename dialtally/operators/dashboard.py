@@ -15,7 +15,7 @@ from dialtally.functions.dimensions import UNKNOWN, UNKNOWN_LANGUAGE
 from dialtally.functions.ratios import capped_percent, hours, percent, ratio, round_exact
 from dialtally.functions.text import matches, title_case
 from dialtally.operators.rollup import COUNTERS, tally
-from dialtally.operators.scaling import numbered, sums
+from dialtally.operators.scaling import filter_afterwards, numbered, sums
 from dialtally.operators.sessions import with_language, with_use_case
 from dialtally.vocabulary import Vocabulary
 
@@ -106,8 +106,7 @@ def region_entries(rollup: DataFrame) -> DataFrame:
 def use_case_entries(rollup: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Known use cases by name, after today's rules have merged older spellings."""
     cleaned = with_use_case(tally(rollup, "use_case"), vocabulary, "use_case")
-    known = tally(cleaned, "use_case").where(f"use_case <> '{UNKNOWN}'")
-    return _entries(known, "usecase", "use_case")
+    return _entries(_known(cleaned, "use_case", UNKNOWN), "usecase", "use_case")
 
 
 def language_entries(rollup: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -117,14 +116,14 @@ def language_entries(rollup: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Its share of all connected calls is shown instead.
     """
     cleaned = with_language(tally(rollup, "language"), vocabulary, "language")
-    known = tally(cleaned, "language").where(f"language <> '{UNKNOWN_LANGUAGE}'")
+    known = _known(cleaned, "language", UNKNOWN_LANGUAGE)
     entries = _entries(known, "language", "language", label=title_case(F.col("language")))
     return entries.withColumn("connect_base", rollup.selectExpr("sum(connected)").scalar())
 
 
 def date_entries(rollup: DataFrame) -> DataFrame:
     """Readable dates in order, however they were spelled."""
-    days = tally(rollup.where("call_date IS NOT NULL"), "call_date")
+    days = tally(dated_lines(rollup), "call_date")
     return _entries(days, "date", "call_date", label=clock.display_date(F.col("call_date")))
 
 
@@ -140,10 +139,15 @@ def ranked(entries: DataFrame) -> DataFrame:
     return with_figures(numbered(entries, ["rank", "key"], within=["section"]), "connect_base")
 
 
+def dated_lines(rollup: DataFrame) -> DataFrame:
+    """The rows whose date is readable."""
+    return filter_afterwards(rollup, "call_date IS NOT NULL")
+
+
 def company_date_series(rollup: DataFrame) -> DataFrame:
     """Each tenant's figures by readable date, earliest first."""
     day = F.col("call_date")
-    return _series(rollup.where("call_date IS NOT NULL"), "call_date", clock.display_date(day), day)
+    return _series(dated_lines(rollup), "call_date", clock.display_date(day), day)
 
 
 def company_hour_series(dated_rollup: DataFrame) -> DataFrame:
@@ -153,6 +157,10 @@ def company_hour_series(dated_rollup: DataFrame) -> DataFrame:
     return _series(labelled, "hour_label", clock.display_hour(label), _clock_order(label))
 
 
+def _known(cleaned: DataFrame, key: str, unknown: str) -> DataFrame:
+    return tally(filter_afterwards(cleaned, f"{key} <> '{unknown}'"), key)
+
+
 def _clock_order(label: Column) -> Column:
     return F.ifnull(clock.parse_hour_label(label), F.lit(_AFTER_ALL_HOURS))
 

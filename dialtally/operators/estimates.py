@@ -43,11 +43,10 @@ def period_reach(calls: DataFrame, as_of: date, sketch_bits: int = 14) -> DataFr
     and region, and a period is the union of its stretches' sketches.
     """
     periods = calendar.periods(F.lit(as_of))
-    spans = [periods[index] for index in range(len(calendar.PERIODS))]
-    edges = [edge for span in spans for edge in (span.period_start, span.period_end + 1)]
-    day = F.col("call_date")
-    stretch = F.greatest(*[F.when(day >= edge, edge) for edge in edges])
-    sketches = calls.groupBy(stretch.alias("stretch"), "region").agg(
+    bounds = F.concat(periods.period_start, F.transform(periods.period_end, lambda end: end + 1))
+    edges = calls.sparkSession.range(1).select(F.array_distinct(bounds)).first()[0]
+    cases = [f"WHEN call_date >= DATE '{edge}' THEN DATE '{edge}'" for edge in sorted(edges)[::-1]]
+    sketches = calls.groupBy(F.expr(f"CASE {' '.join(cases)} END AS stretch"), "region").agg(
         F.expr("count(*) AS sessions"),
         *[
             F.expr(f"hll_sketch_agg({value}, {sketch_bits}) AS {name}")

@@ -13,14 +13,15 @@ run and the executions counted so far. Each selected tenant is read in one of th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
-from dialtally.operators.scaling import first_per_group, splittable_join
+from dialtally.operators.scaling import first_per_group, possibly_among, splittable_join
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
 
@@ -28,9 +29,6 @@ LOOKBACK = timedelta(hours=72)
 KEPT_EXECUTION_IDS = 5_000
 EXECUTION = ["tenant", "execution_id"]
 
-# Up to this many first-run tenants are named in the filter that goes to the source.
-_MAX_NAMED_TENANTS = 100
-
 
 def new_executions(
     tenants: DataFrame,
@@ -76,10 +74,14 @@ class Increment:
     """The work of one refresh."""
 
     run_time: datetime
-    # tenant, last_time, mode, and its number of new executions
-    modes: DataFrame
-    # tenant, execution_id, first_run
+    checkpoints: DataFrame
     executions: DataFrame
+    # Each selected tenant's last_time and mode.
+    modes: DataFrame
+    # The new executions of the tenants that have a checkpoint.
+    recent: DataFrame
+    # For each mode in use, its earliest last_time and the range of its new execution ids.
+    extents: Mapping[str, Row]
 
     @classmethod
     def find(
@@ -90,33 +92,35 @@ class Increment:
         run_time: datetime,
         lookback: timedelta = LOOKBACK,
     ) -> Increment:
-        """Settle each selected tenant's mode and new executions, without reading any call."""
-        new = materialize(new_executions(tenants, checkpoints, executions, run_time, lookback))
-        counts = new.groupBy("tenant").agg(F.expr("count(*) AS executions"))
-        modes = (
-            _last_runs(tenants, checkpoints)
-            .join(counts, "tenant", "left")
-            .fillna(0, ["executions"])
-            .selectExpr(
-                "*",
-                """CASE WHEN last_time IS NULL THEN 'first_run'
-                        WHEN executions > 0 THEN 'new_executions'
-                        ELSE 'late_sessions' END AS mode""",
-            )
+        """Settle each selected tenant's mode, reading no call and no old execution."""
+        young = executions.where(F.col("created_at") > instant(run_time - lookback))
+        new = new_executions(tenants, checkpoints, young, run_time, lookback)
+        recent = materialize(new.where("NOT first_run").select(*EXECUTION))
+        id_ranges = recent.groupBy("tenant").agg(
+            F.expr("min(execution_id) AS low_id"), F.expr("max(execution_id) AS high_id")
         )
-        return cls(run_time, materialize(modes), new)
-
-    def without(self, tenants: DataFrame) -> Increment:
-        """The same work, leaving these tenants for a later run."""
-        return replace(
-            self,
-            modes=self.modes.join(tenants, "tenant", "left_anti"),
-            executions=self.executions.join(tenants, "tenant", "left_anti"),
+        mode = """CASE WHEN last_time IS NULL THEN 'first_run'
+                       WHEN low_id IS NOT NULL THEN 'new_executions'
+                       ELSE 'late_sessions' END AS mode"""
+        last_runs = _last_runs(tenants, checkpoints)
+        modes = materialize(last_runs.join(id_ranges, "tenant", "left").selectExpr("*", mode))
+        extents = modes.groupBy("mode").agg(
+            F.expr("unix_micros(min(last_time)) AS since"),
+            F.expr("min(low_id) AS low_id"),
+            F.expr("max(high_id) AS high_id"),
         )
+        by_mode = {row.mode: row for row in extents.collect()}
+        modes = modes.drop("low_id", "high_id")
+        return cls(run_time, checkpoints, executions, modes, recent, by_mode)
 
+    @property
     def starts_over(self) -> bool:
         """Whether no selected tenant has a checkpoint."""
-        return self.modes.where("mode <> 'first_run'").isEmpty()
+        return set(self.extents) <= {"first_run"}
+
+    def without(self, tenants: DataFrame) -> Increment:
+        """The same work, leaving these tenants for a later run."""
+        return replace(self, modes=self.modes.join(tenants, "tenant", "left_anti"))
 
     def source_filter(self) -> Column:
         """A filter of plain constants that every picked call passes.
@@ -124,29 +128,28 @@ class Increment:
         Sources can apply it to file statistics or indexes, so that an hourly run skips the bulk of
         the history. Execution ids grow with time, which makes their range a narrow one.
         """
-        first_runs = self.modes.where("mode = 'first_run'").limit(_MAX_NAMED_TENANTS + 1)
-        late = self.modes.where("mode = 'late_sessions'")
-        id_range = self.executions.where("NOT first_run").selectExpr(
-            "min(execution_id) AS low", "max(execution_id) AS high"
-        )
-        low, high, since, names = id_range.select(
-            "low",
-            "high",
-            late.selectExpr("unix_micros(min(last_time))").scalar(),
-            first_runs.selectExpr("collect_list(tenant)").scalar(),
-        ).first()
-        if len(names) > _MAX_NAMED_TENANTS:
-            return F.lit(True)
-        return (
-            F.col("tenant").isin(names)
-            | F.col("execution_id").between(low, high)
-            | (F.col("created_at") > F.timestamp_micros(F.lit(since)))
-        )
+        wanted = F.lit(False)
+        if "first_run" in self.extents:
+            wanted |= possibly_among(self.first_runs())
+        if new := self.extents.get("new_executions"):
+            wanted |= F.col("execution_id").between(new.low_id, new.high_id)
+        if late := self.extents.get("late_sessions"):
+            wanted |= F.col("created_at") > F.timestamp_micros(F.lit(late.since))
+        return wanted
+
+    def first_runs(self) -> DataFrame:
+        """The tenants whose whole history is read."""
+        return self.modes.where("mode = 'first_run'").select("tenant")
+
+    def new_executions(self) -> DataFrame:
+        """The executions that this run processes, some of them perhaps more than once."""
+        history = splittable_join(self.executions, self.first_runs(), ["tenant"], "left_semi")
+        return self.recent.union(history.select(*EXECUTION))
 
     def flag(self, sessions: DataFrame) -> DataFrame:
         """The selected tenants' calls with their ``mode`` and whether they are ``picked``."""
-        new = self.executions.where("NOT first_run").selectExpr(*EXECUTION, "true AS is_new")
-        with_mode = splittable_join(sessions, self.modes.drop("executions"), ["tenant"])
+        with_mode = splittable_join(sessions, self.modes, ["tenant"])
+        new = self.recent.selectExpr("*", "true AS is_new")
         return splittable_join(with_mode, new, EXECUTION, "left").selectExpr(
             "* EXCEPT (is_new)",
             """CASE mode WHEN 'first_run' THEN true
@@ -172,7 +175,7 @@ class Increment:
             .selectExpr(
                 "tenant",
                 "mode",
-                "sessions_added",
+                "if(error IS NULL, sessions_added, 0) AS sessions_added",
                 """CASE WHEN error IS NOT NULL THEN 'failed'
                         WHEN mode = 'first_run' AND sessions_added = 0 THEN 'retry'
                         ELSE 'done' END AS outcome""",
@@ -180,25 +183,23 @@ class Increment:
             )
         )
 
-    def advance(
-        self,
-        checkpoints: DataFrame,
-        executions: DataFrame,
-        outcomes: DataFrame,
-        kept_ids: int = KEPT_EXECUTION_IDS,
-    ) -> DataFrame:
+    def advance(self, outcomes: DataFrame, kept_ids: int = KEPT_EXECUTION_IDS) -> DataFrame:
         """The checkpoints after the run, with ``advanced`` and the ``dropped_count`` of old ids."""
         advancing = outcomes.where("outcome = 'done'").select(
             "tenant", instant(self.run_time).alias("run_time")
         )
-        counted = self.executions.join(advancing, "tenant", "left_semi")
-        processed = processed_executions(checkpoints, counted)
+        counted = splittable_join(self.new_executions(), advancing, ["tenant"], "left_semi")
+        processed = processed_executions(self.checkpoints, counted)
         sizes = processed.groupBy("tenant").agg(F.expr("count(*) AS id_count"))
-        kept = newest_executions(processed, executions, kept_ids).groupBy("tenant")
+        kept = (
+            newest_executions(processed, self.executions, kept_ids)
+            .groupBy("tenant")
+            .agg(F.expr("sort_array(collect_list(execution_id)) AS ids"))
+        )
         return (
-            checkpoints.select("tenant", "last_time")
+            self.checkpoints.select("tenant", "last_time")
             .join(advancing, "tenant", "full")
-            .join(kept.agg(F.expr("sort_array(collect_list(execution_id)) AS ids")), "tenant", "left")
+            .join(kept, "tenant", "left")
             .join(sizes, "tenant", "left")
             .selectExpr(
                 "tenant",

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import clock_micros
+from dialtally.functions.clock import clock_seconds
 from dialtally.functions.ratios import percent
 from dialtally.operators.periods import tenant_period_sums
 from dialtally.operators.rollup import COUNTERS, tally
 from dialtally.operators.scaling import splittable_join, sums
+from dialtally.operators.sessions import on_local_clock
 from dialtally.session import materialize
 
 RESULTS = ("total", "connected", "positive")
@@ -61,9 +62,8 @@ def best_calling_hours(calls: DataFrame, min_calls: int = 20) -> DataFrame:
     best_first = Window.partitionBy("state", "use_case").orderBy(
         exact_rate.desc(), F.desc("total"), "call_hour"
     )
-    local = calls.where("started_at IS NOT NULL")
     return (
-        tally(local, "state", "use_case", "call_hour", counters=RESULTS)
+        tally(on_local_clock(calls), "state", "use_case", "call_hour", counters=RESULTS)
         .where(F.col("total") >= min_calls)
         .withColumn("conn_pct", percent("connected", "total", places=None))
         .withColumn("position", F.row_number().over(best_first))
@@ -95,11 +95,9 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
     within each day and then lifted by the calls carried over from earlier days, so no window holds
     more than a day's seconds or a tenant's days, however busy the tenant.
     """
-    spans = calls.where("started_at IS NOT NULL AND connected = 1 AND duration_sec > 0").withColumn(
-        "start_micros", clock_micros(F.col("started_at"))
-    )
     changes = (
-        spans.selectExpr("tenant", "start_micros DIV 1000000 AS began", "duration_sec")
+        on_local_clock(calls.where("connected = 1 AND duration_sec > 0"))
+        .withColumn("began", clock_seconds(F.col("started_at")))
         .selectExpr("tenant", "stack(2, began, 1, began + duration_sec, -1) AS (moment, change)")
         .groupBy("tenant", "moment")
         .agg(F.expr("sum(change) AS net"), F.expr("count_if(change > 0) AS starts"))

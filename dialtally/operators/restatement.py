@@ -12,10 +12,12 @@ actions follows:
     The ledger has no active day and hence no cutoff. The whole history is added to it.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
@@ -27,7 +29,7 @@ from dialtally.operators.ledger import (
     daily_ledger,
     tenant_coverage,
 )
-from dialtally.operators.scaling import splittable_join, sums
+from dialtally.operators.scaling import possibly_among, splittable_join, sums
 from dialtally.session import materialize
 
 RESTATED_DAYS = 3
@@ -41,7 +43,9 @@ _AFTER_CUTOFF = """
 """
 
 
-def cutoffs(tenants: DataFrame, ledger: DataFrame, restated_days: int = RESTATED_DAYS) -> DataFrame:
+def find_cutoffs(
+    tenants: DataFrame, ledger: DataFrame, restated_days: int = RESTATED_DAYS
+) -> DataFrame:
     """The ``latest_active_date`` and the ``cutoff`` of each channel of these tenants."""
     accounts = tenants.select("tenant", F.explode(F.lit(list(CHANNEL_MEASURES))).alias("channel"))
     latest = ledger.where(ACTIVE_DAY).groupBy(*ACCOUNT)
@@ -50,6 +54,15 @@ def cutoffs(tenants: DataFrame, ledger: DataFrame, restated_days: int = RESTATED
     ).withColumn("cutoff", F.date_sub("latest_active_date", restated_days))
 
 
+def source_filter(cutoffs: DataFrame) -> Column:
+    """A filter of plain constants that every document after these cutoffs passes."""
+    year, month = cutoffs.selectExpr("year(min(cutoff))", "month(min(cutoff))").first()
+    if year is None:
+        return F.lit(True)
+    recent = F.expr(f"year > {year} OR year = {year} AND month >= {month}")
+    return possibly_among(cutoffs.where("cutoff IS NULL").select("tenant")) | recent
+
+
 @dataclass(frozen=True)
 class Restatement:
     """A stored ledger, its cutoffs, and what the source holds after them."""
@@ -60,9 +73,8 @@ class Restatement:
     fetched: DataFrame
 
     @classmethod
-    def read(cls, stored: DataFrame, cutoffs: DataFrame, charges: DataFrame) -> "Restatement":
+    def read(cls, stored: DataFrame, cutoffs: DataFrame, charges: DataFrame) -> Restatement:
         """Read the charges after the cutoffs, once, so that all results agree with each other."""
-        cutoffs = materialize(cutoffs)
         recent = splittable_join(charges, cutoffs, ACCOUNT, "left_semi", F.expr(_AFTER_CUTOFF))
         fetched = recent.groupBy(*LEDGER_KEYS).agg(*sums(*MEASURES, "documents"))
         return cls(stored, cutoffs, materialize(fetched))

@@ -92,12 +92,18 @@ def consolidate(stored: DataFrame) -> DataFrame:
 
 def repair(stored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Clean stored languages and use cases again, respell dates and merge rows that now agree."""
-    respelled = F.ifnull(clock.date_label(F.col("call_date")), F.col("date_label"))
-    return consolidate(
+    cleaned = (
         stored.transform(with_language, vocabulary, "language")
         .transform(with_use_case, vocabulary, "use_case")
-        .withColumn("date_label", respelled)
+        .withColumn("junk_date", F.expr("if(call_date IS NULL, date_label, NULL)"))
     )
+    merged = tally(cleaned, *DIMENSIONS, "call_date", "junk_date", "hour_label")
+    return merged.withColumns(
+        {
+            "date_label": F.coalesce("junk_date", clock.date_label(F.col("call_date"))),
+            "call_hour": clock.parse_hour_label(F.col("hour_label")),
+        }
+    ).selectExpr(*STORED_KEYS, *COUNTERS)
 
 
 def with_rates(rollup: DataFrame) -> DataFrame:

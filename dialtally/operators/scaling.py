@@ -1,4 +1,4 @@
-"""Sums, joins and rankings that stay parallel when one key holds much of the data."""
+"""Sums, filters, joins and rankings that stay cheap on large tables and on hot keys."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dialtally.session import materialize
 
 RANKING_SALTS = 1024
+MAX_LISTED_VALUES = 100
 
 
 def sums(*names: str) -> list[Column]:
@@ -17,6 +18,27 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that later filters will read rather than work out again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it. It cannot
+    do so through a generator, even one that yields a single element.
+    """
+    return F.explode_outer(F.array(value))
+
+
+def filter_afterwards(rows: DataFrame, condition: Column | str) -> DataFrame:
+    """Filter on costly derived columns without having them computed a second time."""
+    keep = F.expr(condition) if isinstance(condition, str) else condition
+    return rows.withColumn("_keep", computed_once(keep)).where("_keep").drop("_keep")
+
+
+def possibly_among(values: DataFrame) -> Column:
+    """A constant filter that passes the values of a one-column table, or all if they are many."""
+    listed = [value for (value,) in values.take(MAX_LISTED_VALUES + 1)]
+    return F.lit(True) if len(listed) > MAX_LISTED_VALUES else F.col(values.columns[0]).isin(listed)
+
+
 def splittable_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -11,6 +11,7 @@ from dialtally.functions import dimensions
 from dialtally.functions.clock import lenient_clock, strict_clock, utc_clock
 from dialtally.functions.dimensions import UNKNOWN
 from dialtally.functions.text import is_filled, strip, whole_number
+from dialtally.operators.scaling import filter_afterwards
 from dialtally.vocabulary import Vocabulary
 
 # The flat name of each text field of a call record, and where the record keeps it.
@@ -53,12 +54,8 @@ def with_usage(calls: DataFrame, *, lenient: bool = False) -> DataFrame:
     parse_clock, seconds_type = (lenient_clock, "BIGINT") if lenient else (strict_clock, "INT")
     stored_at = utc_clock(F.col("created_at"))
     return (
-        calls.withColumns(
-            {
-                "started_at": parse_clock(F.col("start_time")),
-                "stated_sec": whole_number(F.col("duration"), seconds_type),
-            }
-        )
+        calls.withColumn("started_at", parse_clock(F.col("start_time")))
+        .withColumn("stated_sec", whole_number(F.col("duration"), seconds_type))
         .withColumn("call_time", F.coalesce("started_at", stored_at, F.expr(UNDATED_CALL_TIME)))
         .selectExpr(
             "*",
@@ -144,6 +141,11 @@ def with_dimensions(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def on_local_clock(calls: DataFrame) -> DataFrame:
+    """The calls with a usable start time. Only their hour is a local one."""
+    return filter_afterwards(calls, "started_at IS NOT NULL")
+
+
 def timed_calls(sessions: DataFrame) -> DataFrame:
     """Flat calls with time, duration and connected flag, which need no vocabulary."""
     return with_usage(flatten(sessions))

@@ -13,7 +13,7 @@ from dialtally.functions.calendar import reference_date
 from dialtally.functions.clock import as_utc
 from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import LEDGER_SCHEMA, all_charges
-from dialtally.operators.restatement import Restatement, cutoffs
+from dialtally.operators.restatement import Restatement, find_cutoffs, source_filter
 from dialtally.operators.tenants import billed_tenants
 from dialtally.plans.runs import already_ran
 from dialtally.schemas import TABLES
@@ -73,8 +73,10 @@ def restate_ledger(source: Tables, saved: Snapshot, run_time: datetime) -> Snaps
 
 def read_restatement(source: Tables, stored: DataFrame) -> Restatement:
     """Read the billed tenants' documents after the cutoffs of a stored ledger."""
-    charges = all_charges(source.fetch("call_billing").rows, source.fetch("sms_billing").rows)
-    return Restatement.read(stored, cutoffs(billed_tenants(source["tenants"]), stored), charges)
+    cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), stored))
+    wanted = source_filter(cutoffs)
+    calls, sms = (source.fetch(name, wanted).rows for name in ("call_billing", "sms_billing"))
+    return Restatement.read(stored, cutoffs, all_charges(calls, sms))
 
 
 def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:

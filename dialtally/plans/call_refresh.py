@@ -80,7 +80,9 @@ def build_calls(
     return publish_dashboard(saved.read(MARGINS), source.vocabulary, output, run_time)
 
 
-def reset_tenants(source: Tables, state: Store, run_time: datetime) -> Snapshot:
+def reset_tenants(
+    source: Tables, state: Store, run_time: datetime, *, lenient: bool = False
+) -> Snapshot:
     """Recount the selected tenants that have no checkpoint, replacing their stored rows.
 
     Run it before the next refresh when checkpoints were lost, which would otherwise add these
@@ -88,9 +90,10 @@ def reset_tenants(source: Tables, state: Store, run_time: datetime) -> Snapshot:
     """
     saved = state.current()
     history = CallHistory.load(source, saved)
-    run = _CallRun.read(source, history.checkpoints, run_time, only_first_runs=True)
-    kept = splittable_join(history.rollup, run.succeeded, ["tenant"], "left_anti")
-    saved = _replace_rollup(saved, consolidate(kept.unionByName(run.rollup)))
+    run = _Run.read(source, history.checkpoints, run_time, lenient=lenient, only_first_runs=True)
+    recounted = run.increment.without(run.failures).modes
+    kept = splittable_join(history.rollup, recounted, ["tenant"], "left_anti")
+    saved = _replace_rollup(saved, consolidate(kept).unionByName(run.rollup))
     return run.save_progress(saved, saved.read(ROLLUP)).commit()
 
 
@@ -119,14 +122,11 @@ def run_report(saved: Snapshot) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _CallRun:
+class _Run:
     """What one run has read from the source."""
 
-    checkpoints: DataFrame
-    executions: DataFrame
     increment: Increment
     failures: DataFrame
-    succeeded: DataFrame
     rollup: DataFrame
 
     @classmethod
@@ -138,7 +138,10 @@ class _CallRun:
         *,
         lenient: bool = False,
         only_first_runs: bool = False,
-    ) -> _CallRun:
+    ) -> _Run:
+        def roll_up(sessions: DataFrame) -> DataFrame:
+            return hourly_rollup(clean_calls(sessions, source.vocabulary, lenient=lenient))
+
         executions = source.fetch("executions")
         increment = Increment.find(source["tenants"], checkpoints, executions.rows, run_time)
         if only_first_runs:
@@ -146,21 +149,23 @@ class _CallRun:
         sessions = source.fetch("call_sessions", increment.source_filter())
         failures = executions.failures.union(sessions.failures)
         readable = increment.without(failures)
-        calls = clean_calls(readable.pick(sessions.rows), source.vocabulary, lenient=lenient)
-        rollup = as_stored(hourly_rollup(calls))
-        return cls(checkpoints, executions.rows, increment, failures, readable.modes, rollup)
+        if only_first_runs or increment.starts_over:
+            # Tenants are taken whole, so their calls can be summed before they are chosen.
+            rollup = splittable_join(roll_up(sessions.rows), readable.modes, ["tenant"], "left_semi")
+        else:
+            rollup = roll_up(readable.pick(sessions.rows))
+        return cls(increment, failures, as_stored(rollup))
 
     def save_progress(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
         saved = saved.write(OUTCOMES, self.increment.outcomes(written_rollup, self.failures))
-        advanced = self.increment.advance(self.checkpoints, self.executions, saved.read(OUTCOMES))
-        return saved.write(CHECKPOINTS, advanced)
+        return saved.write(CHECKPOINTS, self.increment.advance(saved.read(OUTCOMES)))
 
 
 def _count(
     source: Tables, saved: Snapshot, history: CallHistory, run_time: datetime, lenient: bool
 ) -> Snapshot:
-    run = _CallRun.read(source, history.checkpoints, run_time, lenient=lenient)
-    if run.increment.starts_over():
+    run = _Run.read(source, history.checkpoints, run_time, lenient=lenient)
+    if run.increment.starts_over:
         log.info("no selected tenant has a checkpoint; the rollup is built afresh")
         saved = _replace_rollup(saved, run.rollup)
         added = saved.read(ROLLUP)

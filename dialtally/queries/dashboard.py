@@ -75,7 +75,7 @@ def company_date_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_hour_series(spark: SparkSession, folder: str) -> DataFrame:
     """The same by hour of the day, over the lines that the daily series covers."""
-    return dashboard.company_hour_series(_lines(spark, folder).where("call_date IS NOT NULL"))
+    return dashboard.company_hour_series(dashboard.dated_lines(_lines(spark, folder)))
 
 
 def dashboard_rebuild(

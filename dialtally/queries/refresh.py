@@ -13,6 +13,7 @@ from dialtally.operators.scaling import splittable_join
 from dialtally.plans import call_refresh
 from dialtally.plans.call_refresh import OUTCOMES, read_rollup
 from dialtally.queries.common import SNAPSHOT_TIME, store_at, with_doubles
+from dialtally.session import materialize
 from dialtally.sources.tables import Tables
 
 
@@ -98,11 +99,11 @@ def call_checkpoint_update(
 ) -> DataFrame:
     """Write the checkpoints as a refresh would leave them, and return a summary of each."""
     tables = Tables(spark, folder)
-    increment, executions = _increment(tables, run_time), tables.fetch("executions")
-    added = _picked(tables, increment).selectExpr("tenant", "1 AS total")
-    outcomes = increment.outcomes(added, executions.failures)
-    checkpoints = increment.advance(tables["call_checkpoints"], executions.rows, outcomes)
-    written = store_at(spark, output).publish("next_checkpoints", checkpoints)
+    increment = _increment(tables, run_time)
+    sessions = tables.fetch("call_sessions", increment.source_filter())
+    added = increment.pick(sessions.rows).selectExpr("tenant", "1 AS total")
+    outcomes = materialize(increment.outcomes(added, sessions.failures))
+    written = store_at(spark, output).publish("next_checkpoints", increment.advance(outcomes))
     return written.selectExpr(
         "tenant", "advanced", "last_time", "bigint(size(done_ids)) AS done_count", "dropped_count"
     )

@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile longer methods, and would run such a stage many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job runs some hundred small stages, and later runs can reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,7 @@
 """The hourly rollup as the 21-column CSV that spreadsheets read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dialtally.operators.rollup import with_rates
 from dialtally.schemas import ROLLUP_CSV_HEADER
@@ -9,10 +10,17 @@ from dialtally.sources.rollup_csv import CSV_DIALECT
 
 ROLLUP_CSV = "rollup_csv"
 
+# Whole seconds are written without a fraction, and small hours without an exponent.
+_PLAIN = {
+    "duration_sec": """if(duration_sec = bigint(duration_sec),
+                          string(bigint(duration_sec)), string(double(duration_sec)))""",
+    "duration_hours": "CAST(duration_hours AS DECIMAL(24,4))",
+}
+
 
 def publish_rollup_csv(rollup: DataFrame, output: Store) -> Snapshot:
     """Replace the export by this consolidated rollup, with its labels and derived rates."""
-    lines = with_rates(rollup.withColumn("duration_sec", rollup["duration_sec"].cast("DOUBLE")))
+    lines = with_rates(rollup).withColumns({name: F.expr(sql) for name, sql in _PLAIN.items()})
     titled = lines.selectExpr(*ROLLUP_CSV_HEADER).toDF(*ROLLUP_CSV_HEADER.values())
     options = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "lineSep": "\n"}
     return output.current().write(ROLLUP_CSV, titled, "csv", **options).commit()
@@ -21,4 +29,5 @@ def publish_rollup_csv(rollup: DataFrame, output: Store) -> Snapshot:
 def read_rollup_csv(published: Snapshot) -> DataFrame:
     """The export read back with its rates, after checking each file's header names."""
     names = {title: name for name, title in ROLLUP_CSV_HEADER.items()}
-    return published.read(ROLLUP_CSV).withColumnsRenamed(names).fillna("")
+    lines = published.read(ROLLUP_CSV).withColumnsRenamed(names).fillna("")
+    return lines.withColumns({name: F.expr(f"double({name})") for name in _PLAIN})

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialtally.files import Location
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.json_values import unwrapped
 from dialtally.operators.scaling import splittable_join
@@ -104,34 +103,36 @@ def mongodb_databases(shared: Tables, databases: Sequence[str] | None = None) ->
 
 
 class ExportedDatabases(Tables):
-    """Tenant databases exported as JSON lines to ``<root>/<collection>/tenant=<database>/``.
+    """Tenant databases exported as JSON documents, in rows of (tenant, collection, payload).
 
-    All tenants are read in one scan, so there may be any number of them. A tenant with a line that
-    is not a JSON object has a broken export, and counts as failed for that collection.
+    All tenants are read in one scan, so there may be any number of them. A tenant with a payload
+    that is not a JSON object has a broken export, and counts as failed for that collection.
     """
 
-    def __init__(self, settings: Tables, root: str):
-        super().__init__(settings.spark, settings.folder, settings.file_format, settings.given)
-        self._root = root
-        databases = reduce(DataFrame.union, map(self._lines, COLLECTIONS)).select("tenant").distinct()
-        self.given["tenants"] = materialize(with_discovered(self.optional("tenants"), databases))
+    def __init__(self, settings: Tables, documents: DataFrame):
+        self._documents = documents
+        databases = documents.select("tenant").distinct()
+        tenants = materialize(with_discovered(settings.optional("tenants"), databases))
+        given = {**settings.given, "tenants": tenants}
+        super().__init__(settings.spark, settings.folder, settings.file_format, given)
+
+    @classmethod
+    def from_folder(cls, settings: Tables, root: str) -> ExportedDatabases:
+        """Exports that lie as JSON lines in ``<root>/tenant=<database>/collection=<name>/``."""
+        schema = "payload STRING, tenant STRING, collection STRING"
+        lines = settings.spark.read.load(root, "text", schema)
+        return cls(settings, lines.where("trim(payload) <> ''"))
 
     def fetch(self, name: str, wanted: Column | None = None) -> Fetched:
         """The ``wanted`` rows of the tenants whose export of this table is whole."""
-        documents = _parse_export(name, self._lines(name).where("trim(value) <> ''"))
-        if wanted is not None:
-            documents = documents.where(wanted | F.col("broken"))
-        documents = materialize(documents)
-        error = F.lit(f"unreadable line in {COLLECTIONS[name]}").alias("error")
-        failures = documents.where("broken").select("tenant", error).distinct()
-        rows = splittable_join(documents, failures, ["tenant"], "left_anti")
-        return Fetched(rows.to(StructType.fromDDL(TABLES[name])), failures)
-
-    def _lines(self, name: str) -> DataFrame:
-        folder, schema = f"{self._root}/{COLLECTIONS[name]}", "value STRING, tenant STRING"
-        if not Location(self.spark, folder).exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.load(folder, "text", schema)
+        collection = COLLECTIONS[name]
+        documents = self._documents.where(F.col("collection") == collection)
+        parsed = materialize(_parse_export(name, documents))
+        error = F.lit(f"unreadable document in {collection}").alias("error")
+        failures = materialize(parsed.where("broken").select("tenant", error).distinct())
+        rows = parsed if wanted is None else parsed.where(wanted)
+        whole = splittable_join(rows, failures, ["tenant"], "left_anti")
+        return Fetched(whole.to(StructType.fromDDL(TABLES[name])), failures)
 
 
 def _fields(name: str) -> StructType:
@@ -139,19 +140,20 @@ def _fields(name: str) -> StructType:
     return StructType([column for column in columns if column.name not in _NOT_IN_DOCUMENTS])
 
 
-def _parse_export(name: str, lines: DataFrame) -> DataFrame:
+def _parse_export(name: str, documents: DataFrame) -> DataFrame:
     if name == "call_sessions":
-        messages = lines.selectExpr("bigint(NULL) AS message_id", "tenant", "value AS payload")
-        return parse_messages(messages).selectExpr("*", "status = 'malformed' AS broken")
-    if name != "executions":
-        parsed = with_document(lines, F.col("value"), _fields(name).simpleString())
-        return parsed.selectExpr("tenant", "document.*", "document IS NULL AS broken")
-    return with_document(lines, F.col("value"), "STRUCT<_id: VARIANT, created_at: VARIANT>").select(
-        "tenant",
-        unwrapped(F.col("document._id"), "$oid").alias("execution_id"),
-        iso_clock_as_utc(unwrapped(F.col("document.created_at"), "$date")).alias("created_at"),
-        F.isnull("document").alias("broken"),
-    )
+        messages = parse_messages(documents.selectExpr("*", "bigint(NULL) AS message_id"))
+        return messages.selectExpr("*", "status = 'malformed' AS broken")
+    if name == "executions":
+        schema = "STRUCT<_id: VARIANT, created_at: VARIANT>"
+        fields = [
+            unwrapped(F.col("document._id"), "$oid").alias("execution_id"),
+            iso_clock_as_utc(unwrapped(F.col("document.created_at"), "$date")).alias("created_at"),
+        ]
+    else:
+        schema, fields = _fields(name).simpleString(), [F.col("document.*")]
+    parsed = with_document(documents, F.col("payload"), schema)
+    return parsed.select("tenant", *fields, F.isnull("document").alias("broken"))
 
 
 def _server_databases(spark: SparkSession) -> list[str]:

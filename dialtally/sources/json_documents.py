@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.scaling import computed_once
+
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``document``: the text in its declared type if it is exactly one JSON object, else null.
@@ -16,8 +18,7 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     complete = F.expr("try_variant_get(_pair, '$[1]', 'BIGINT') = xxhash64(_text)")
     return (
         rows.withColumn("_text", text)
-        # Exploding one element stops later filters from being pushed down and parsing again.
-        .withColumn("_pair", F.explode_outer(F.array(pair)))
+        .withColumn("_pair", computed_once(pair))
         .withColumn("document", F.when(complete, F.try_variant_get("_pair", "$[0]", schema)))
         .drop("_text", "_pair")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import parse_date_label, parse_hour_label
-from dialtally.functions.text import matches, strip
+from dialtally.functions.text import strip
 from dialtally.operators.rollup import COUNTERS, DIMENSIONS, LABELS, STORED_KEYS, STORED_SECONDS
 from dialtally.operators.scaling import splittable_join
 from dialtally.schemas import ROLLUP_CSV_HEADER
@@ -21,6 +21,9 @@ CSV_DIALECT = {
 
 CELLS = (*DIMENSIONS, *LABELS, *COUNTERS)
 
+# Any cell. If it is a plain decimal number amid white space: its sign, whole part and fraction.
+_COUNTER_CELL = r"(?Us)\A(?:\s*([+-]?)([0-9]{1,12})(\.[0-9]+)?\s*\z|.*)"
+
 
 def read_cells(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
     """The lines of a CSV file or folder as text cells, like the ``stored_rollup`` table.
@@ -33,18 +36,9 @@ def read_cells(spark: SparkSession, path: str, max_columns: int = 64) -> DataFra
     lines = spark.read.load(path, "csv", schema, maxColumns=max_columns, **CSV_DIALECT).select(
         F.col("_metadata.file_path").alias("file"), F.expr(f"array({', '.join(slots)}) AS line")
     )
-    headers = lines.withColumn("serial", F.monotonically_increasing_id()).groupBy("file")
-    names = F.transform("header", strip)
-    layouts = headers.agg(F.expr("min_by(line, serial) AS header")).select(
-        "*", *[F.array_position(names, ROLLUP_CSV_HEADER[cell]).alias(cell) for cell in CELLS]
-    )
-    return (
-        splittable_join(lines, materialize(layouts), ["file"])
-        .where("line <> header")
-        .selectExpr(
-            *[f"if({cell} > 0, ifnull(line[int({cell}) - 1], ''), NULL) AS {cell}" for cell in CELLS]
-        )
-    )
+    picked = [f"if({cell} > 0, ifnull(line[{cell} - 1], ''), NULL) AS {cell}" for cell in CELLS]
+    with_layout = splittable_join(lines, _layouts(lines), ["file"])
+    return with_layout.where("line <> header").selectExpr(*picked)
 
 
 def rollup_lines(cells: DataFrame) -> DataFrame:
@@ -53,10 +47,10 @@ def rollup_lines(cells: DataFrame) -> DataFrame:
     A counter that is not a plain decimal number is 0. Counts are cut toward zero, while seconds
     keep their fraction. Lines from files without the disposed column get positive plus negative.
     """
-    keys = [f"ifnull({name}, '') AS {name}" for name in (*DIMENSIONS, *LABELS)]
     return (
-        cells.selectExpr(*keys, *COUNTERS, "disposed IS NULL AS older_layout")
-        .withColumns({name: strip(F.col(name)) for name in COUNTERS})
+        cells.selectExpr(
+            *[f"ifnull({name}, '') AS {name}" for name in CELLS], "disposed IS NULL AS older_layout"
+        )
         .withColumns({name: _counter(name) for name in COUNTERS})
         .withColumns(
             {
@@ -69,9 +63,25 @@ def rollup_lines(cells: DataFrame) -> DataFrame:
     )
 
 
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's header line, and in it the place of every cell, counted from 1 or 0 if absent."""
+    headers = (
+        lines.withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.expr("min_by(line, serial) AS header"))
+    )
+    names = F.transform("header", strip)
+    places = {cell: F.array_position(names, ROLLUP_CSV_HEADER[cell]) for cell in CELLS}
+    layouts = materialize(headers.withColumns(places))
+    if stray := layouts.where("tenant = 0").first():
+        raise ValueError(f"{stray.file} has no {ROLLUP_CSV_HEADER['tenant']!r} column")
+    return layouts
+
+
 def _counter(name: str) -> Column:
-    if name == "duration_sec":
-        number = F.expr(f"CAST({name} AS {STORED_SECONDS})")
-    else:
-        number = F.expr(f"CAST(substring_index({name}, '.', 1) AS BIGINT)")
-    return F.when(matches(F.col(name), r"[+-]?\d{1,12}(?:\.\d+)?"), number).otherwise(0)
+    """Nearly all cells are bare digits, which are recognised without the slower pattern."""
+    fraction, number_type = ("$3", STORED_SECONDS) if name == "duration_sec" else ("", "BIGINT")
+    bare_digits = f"octet_length({name}) BETWEEN 1 AND 12 AND btrim({name}, '0123456789') = ''"
+    # The leading zero is all that is left of a cell that is not a number.
+    number = rf"regexp_replace({name}, r'{_COUNTER_CELL}', r'$1\0$2{fraction}')"
+    return F.expr(f"CAST(if({bare_digits}, {name}, {number}) AS {number_type})")

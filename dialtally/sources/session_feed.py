@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.json_values import is_number, quote_numbers, unwrapped
 from dialtally.functions.text import strip, whole_number
+from dialtally.operators.scaling import computed_once
 from dialtally.operators.sessions import TEXT_FIELDS
 from dialtally.sources.json_documents import with_document
 
@@ -40,7 +41,8 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     return (
         with_call_document(feed, F.col("payload"))
         .withColumn("created_at", unwrapped(F.col("document.created_at"), "$date"))
-        .withColumns({"created_at": iso_clock_as_utc(F.col("created_at")), "seconds": seconds})
+        .withColumn("created_at", computed_once(iso_clock_as_utc(F.col("created_at"))))
+        .withColumn("seconds", seconds)
         .selectExpr(
             "message_id",
             "tenant",

@@ -62,10 +62,16 @@ class Tables:
         rows = self[name] if wanted is None else self[name].where(wanted)
         return Fetched(rows, no_rows(self.spark, FAILURES))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.load(self._path(name), self.file_format, TABLES[name], **limit)
+        return self.spark.readStream.load(
+            self._path(name),
+            self.file_format,
+            TABLES[name],
+            maxFilesPerTrigger=files_per_batch,
+            # By default Spark skips a file that is a week older than the newest one seen.
+            maxFileAge="36500d",
+        )
 
     @cached_property
     def vocabulary(self) -> Vocabulary:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,10 @@ def start_progress(
     calls = measured_calls(sessions.where(dated), vocabulary).selectExpr(
         *EXECUTION, "unix_micros(created_at) AS stored", *_COUNTED
     )
-    both = windows.unionByName(calls, allowMissingColumns=True)
+    moment, length = "ifnull(opens, stored)", _micros(FOLLOWED_FOR)
+    both = windows.unionByName(calls, allowMissingColumns=True).selectExpr(
+        "*", f"({moment} - pmod({moment}, {length})) DIV {length} AS slot"
+    )
     return commit_batches(both, store, _write_progress, every)
 
 
@@ -74,25 +78,43 @@ def _write_progress(saved: Snapshot, batch: DataFrame) -> Snapshot:
     batch.persist()
     try:
         calls = batch.where("stored IS NOT NULL").drop("opens")
-        opened = batch.where("opens IS NOT NULL").select(*EXECUTION, "opens").distinct()
-        if WINDOWS in saved:
-            known = saved.read(WINDOWS)
-            opened = opened.join(known, opened.columns, "left_anti")
-            # A waiting call that lies in a known window was counted when that window came.
-            released = _within(_within(saved.read(WAITING), opened), known, "left_anti")
-        else:
-            released = calls.limit(0)
-        saved = saved.add(WINDOWS, opened)
-        windows = saved.read(WINDOWS)
-        counted = _within(calls, windows).unionByName(released)
-        saved = saved.add(PROGRESS, _by_execution(counted), _by_execution)
-        return saved.add(WAITING, _within(calls, windows, "left_anti"))
+        opened = _slots(batch.where("opens IS NOT NULL"))
+        changed = saved.add(WINDOWS, opened, _merge_slots)
+        windows = changed.read(WINDOWS)
+        counted = _within(calls, windows)
+        if WAITING in saved:
+            # A waiting call that lies in an earlier window was counted when that window came.
+            touched = _within(saved.read(WAITING), opened)
+            counted = counted.unionByName(_within(touched, saved.read(WINDOWS), "left_anti"))
+        unmatched = partial(_within, windows=windows, how="left_anti")
+        changed = changed.add(PROGRESS, _by_execution(counted), _by_execution)
+        return changed.add(WAITING, unmatched(calls), unmatched)
     finally:
         batch.unpersist()
 
 
+def _slots(sightings: DataFrame) -> DataFrame:
+    """The windows that sightings open, as one row per execution and slot of a window's length.
+
+    A window covers the end of one slot and the start of the next. So two times describe a slot,
+    however many different creation times the polls report.
+    """
+    pieces = sightings.selectExpr(
+        *EXECUTION,
+        f"""stack(2, slot, opens, NULL, slot + 1, NULL, opens + {_micros(FOLLOWED_FOR)})
+            AS (window_slot, open_from, open_until)""",
+    )
+    return _merge_slots(pieces)
+
+
+def _merge_slots(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy(*EXECUTION, "window_slot").agg(
+        F.expr("min(open_from) AS open_from"), F.expr("max(open_until) AS open_until")
+    )
+
+
 def _within(calls: DataFrame, windows: DataFrame, how: str = "left_semi") -> DataFrame:
-    inside = F.expr(f"stored >= opens AND stored < opens + {_micros(FOLLOWED_FOR)}")
+    inside = F.expr("slot = window_slot AND (stored >= open_from OR stored < open_until)")
     return splittable_join(calls, windows, EXECUTION, how, inside)
 
 

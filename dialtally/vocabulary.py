@@ -35,11 +35,25 @@ class Vocabulary:
             rules.setdefault(kind, {})[term] = canonical
         return cls(rules)
 
+    def terms(self, kind: str) -> Mapping[str, str]:
+        """The rules of one kind."""
+        return self.rules.get(kind, {})
+
     def lookup(self, kind: str, term: Column) -> Column:
         """The canonical value of ``term``, or null if this kind does not list it."""
-        entries = json.dumps(dict(self.rules.get(kind, {})))
-        return F.try_element_at(F.from_json(F.lit(entries), "MAP<STRING, STRING>"), term)
+        return _look_up(self.terms(kind), term)
 
     def lists(self, kind: str, term: Column) -> Column:
         """Whether this kind lists ``term``."""
         return F.isnotnull(self.lookup(kind, term))
+
+    def placed_language(self, term: Column) -> Column:
+        """The language that ``term`` names or is an alias of, if it has a region or a state."""
+        placed = {**self.terms("language_region"), **self.terms("language_state")}
+        names = {**{language: language for language in placed}, **self.terms("language_alias")}
+        return _look_up({name: names[name] for name in names if names[name] in placed}, term)
+
+
+def _look_up(entries: Mapping[str, str], key: Column) -> Column:
+    constant = F.from_json(F.lit(json.dumps(dict(entries))), "MAP<STRING, STRING>")
+    return F.try_element_at(constant, key)
