@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from dialtally.plans import arrival_refresh, billing_refresh, call_refresh, feed_ingest
 from dialtally.queries import billing, calls, dashboard, insights, refresh
 from dialtally.session import build_session
+from dialtally.sinks.ledger_json import publish_ledger_json
 from dialtally.sinks.rollup_csv import publish_rollup_csv
 from dialtally.sinks.store import Store
 from dialtally.sources import state_files
@@ -39,17 +40,17 @@ _STATE_FILES = {
 
 def refresh_calls(source: Tables, store: Store, options: Namespace) -> None:
     """Count the new calls and republish the dashboard. Meant to run hourly."""
-    call_refresh.refresh_calls(source, store, options.run_time, lenient=options.lenient)
+    call_refresh.refresh_calls(source, store, options.run_time, _call_rules(options))
 
 
 def build_calls(source: Tables, store: Store, options: Namespace) -> None:
     """Count all calls afresh and publish the dashboard."""
-    call_refresh.build_calls(source, store, options.run_time, lenient=options.lenient)
+    call_refresh.build_calls(source, store, options.run_time, _call_rules(options))
 
 
 def reset_tenants(source: Tables, store: Store, options: Namespace) -> None:
     """Recount the tenants that have lost their checkpoint."""
-    call_refresh.reset_tenants(source, store, options.run_time, lenient=options.lenient)
+    call_refresh.reset_tenants(source, store, options.run_time, _call_rules(options))
 
 
 def refresh_by_arrival(source: Tables, store: Store, options: Namespace) -> None:
@@ -70,7 +71,9 @@ def export_csv(source: Tables, store: Store, options: Namespace) -> None:
 
 def refresh_billing(source: Tables, store: Store, options: Namespace) -> None:
     """Restate the ledger and publish the billing report. Meant to run nightly."""
-    billing_refresh.refresh_billing(source, store, options.run_time, offline=options.offline)
+    billing_refresh.refresh_billing(
+        source, store, options.run_time, offline=options.offline, guarded=options.guarded
+    )
 
 
 def build_billing(source: Tables, store: Store, options: Namespace) -> None:
@@ -78,6 +81,11 @@ def build_billing(source: Tables, store: Store, options: Namespace) -> None:
     billing_refresh.build_billing(source, store, options.run_time)
 
 
+def export_ledger(source: Tables, store: Store, options: Namespace) -> None:
+    """Publish the stored ledger as one nested JSON object per tenant."""
+    publish_ledger_json(store.current().read(billing_refresh.LEDGER), store)
+
+
 def ingest_feed(source: Tables, store: Store, options: Namespace) -> None:
     """Store the JSON feed as typed sessions and rejected messages."""
     feed_ingest.ingest_feed(source, store)
@@ -114,6 +122,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _call_rules(options: Namespace) -> call_refresh.CallRules:
+    return call_refresh.CallRules(lenient=options.lenient, gapless=options.gapless)
+
+
 def _source(spark: SparkSession, options: Namespace) -> Tables:
     paths = {table: (getattr(options, table), read) for table, read in _STATE_FILES.values()}
     given = {table: read(spark, path) for table, (path, read) in paths.items() if path}
@@ -148,16 +160,20 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dialtally", description="Call and billing analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable[[Tables, Store, Namespace], None]) -> ArgumentParser:
+    def add(command: Callable[[Tables, Store, Namespace], None], **switches: str) -> ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, parents=[common, inputs], help=command.__doc__)
         subparser.set_defaults(command=command)
+        for switch, meaning in switches.items():
+            subparser.add_argument(f"--{switch}", action="store_true", help=meaning)
         return subparser
 
     for command in (refresh_calls, build_calls, reset_tenants):
-        add(command).add_argument("--lenient", action="store_true", help="use the lenient rules")
-    add(refresh_billing).add_argument("--offline", action="store_true", help="read no documents")
-    for command in (build_billing, rebuild_dashboard, export_csv, refresh_by_arrival, ingest_feed):
+        add(command, lenient="parse calls forgivingly", gapless="pick calls by arrival time alone")
+    add(refresh_billing, offline="read no documents", guarded="distrust future and idle days")
+    for command in (build_billing, rebuild_dashboard, export_csv, export_ledger):
+        add(command)
+    for command in (refresh_by_arrival, ingest_feed):
         add(command)
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)

@@ -20,7 +20,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import instant
+from dialtally.functions.clock import as_utc, instant
 from dialtally.operators.scaling import first_per_group, possibly_among, splittable_join
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
@@ -38,7 +38,7 @@ def new_executions(
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """The selected tenants' executions to process: all on a first run, else recent uncounted ones."""
-    due = F.isnull("last_time") | (F.col("created_at") > instant(run_time - lookback))
+    due = F.isnull("last_time") | (F.col("created_at") > instant(as_utc(run_time) - lookback))
     candidates = splittable_join(executions, _last_runs(tenants, checkpoints), ["tenant"])
     return (
         candidates.where(due)
@@ -48,6 +48,11 @@ def new_executions(
     )
 
 
+def stored_by(run_time: datetime) -> Column:
+    """Whether a call had been stored at this time. One without ``created_at`` always had."""
+    return F.isnull("created_at") | (F.col("created_at") <= instant(run_time))
+
+
 def counted_executions(checkpoints: DataFrame) -> DataFrame:
     """The checkpoints' ids as rows. Checkpoints of the older format have none."""
     ids = checkpoints.selectExpr("tenant", "explode(done_ids) AS execution_id")
@@ -90,12 +95,18 @@ class Increment:
         checkpoints: DataFrame,
         executions: DataFrame,
         run_time: datetime,
-        lookback: timedelta = LOOKBACK,
+        lookback: timedelta | None = LOOKBACK,
     ) -> Increment:
-        """Settle each selected tenant's mode, reading no call and no old execution."""
-        young = executions.where(F.col("created_at") > instant(run_time - lookback))
-        new = new_executions(tenants, checkpoints, young, run_time, lookback)
-        recent = materialize(new.where("NOT first_run").select(*EXECUTION))
+        """Settle each selected tenant's mode, reading no call and no old execution.
+
+        Without a ``lookback`` no execution is recent, so all resumed tenants are read by time.
+        """
+        if lookback is None:
+            recent = executions.select(*EXECUTION).limit(0)
+        else:
+            young = executions.where(F.col("created_at") > instant(as_utc(run_time) - lookback))
+            new = new_executions(tenants, checkpoints, young, run_time, lookback)
+            recent = materialize(new.where("NOT first_run").select(*EXECUTION))
         id_ranges = recent.groupBy("tenant").agg(
             F.expr("min(execution_id) AS low_id"), F.expr("max(execution_id) AS high_id")
         )

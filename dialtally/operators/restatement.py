@@ -106,16 +106,21 @@ class Restatement:
             .select(*ACCOUNT, "latest_active_date", "cutoff", "documents", "tail_days", "action")
         )
 
-    def ledger(self) -> DataFrame:
-        """The restated ledger. Settled days pass through without being summed again."""
+    def ledger(self, *, replace_idle: bool = False) -> DataFrame:
+        """The restated ledger. Settled days pass through without being summed again.
+
+        With ``replace_idle``, a full read that brings documents replaces the stored idle days.
+        """
         columns = (*LEDGER_KEYS, *MEASURES)
         answered = self.cutoffs.join(self.fetched, ACCOUNT, "left_semi").selectExpr(
             *ACCOUNT, "cutoff", "cutoff IS NULL AS read_in_full"
         )
         stored = self.stored.join(answered, ACCOUNT, "left")
         settled = stored.where("read_in_full IS NULL OR bill_date <= cutoff").selectExpr(*columns)
-        added_to = stored.where("read_in_full").selectExpr(*columns)
-        return settled.unionByName(daily_ledger(added_to.union(self.fetched.selectExpr(*columns))))
+        fresh = self.fetched.selectExpr(*columns)
+        if not replace_idle:
+            fresh = fresh.union(stored.where("read_in_full").selectExpr(*columns))
+        return settled.unionByName(daily_ledger(fresh))
 
     def progress(self, before: DataFrame, ledger: DataFrame, run_time: datetime) -> DataFrame:
         """The billing checkpoints once ``ledger`` is stored. They inform; no read depends on them.

@@ -9,14 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import as_utc, instant
+from dialtally.functions.clock import instant
+from dialtally.operators.increments import stored_by
 from dialtally.operators.rollup import CALL_HOUR, COUNTERS, tally
 from dialtally.operators.sessions import measured_calls
-from dialtally.plans.runs import already_ran, noted_time
+from dialtally.plans.runs import RunMark
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.tables import Tables
 
 TENANT_HOURS = "tenant_hours"
+COUNTED = RunMark("arrivals_counted_at")
 
 
 def refresh_by_arrival(source: Tables, state: Store, run_time: datetime) -> Snapshot:
@@ -25,16 +27,14 @@ def refresh_by_arrival(source: Tables, state: Store, run_time: datetime) -> Snap
     Counters and progress are committed together, and repeating a committed run does nothing.
     """
     saved = state.current()
-    if already_ran(saved, "arrivals_counted_at", run_time):
+    if COUNTED.reached(saved, run_time):
         return saved
-    stored_at = F.col("created_at")
-    due = stored_at <= instant(run_time)
-    previous = noted_time(saved, "arrivals_counted_at")
-    due = due | F.isnull(stored_at) if previous is None else due & (stored_at > instant(previous))
+    due = stored_by(run_time)
+    if previous := COUNTED.last(saved):
+        due &= F.col("created_at") > instant(previous)
     calls = measured_calls(source["call_sessions"].where(due), source.vocabulary)
     hours = tally(calls, "tenant", *CALL_HOUR).withColumn("runs", F.lit(1))
-    saved = saved.add(TENANT_HOURS, hours, _merge)
-    return saved.commit(arrivals_counted_at=as_utc(run_time).isoformat())
+    return COUNTED.commit(saved.add(TENANT_HOURS, hours, _merge), run_time)
 
 
 def read_tenant_hours(saved: Snapshot) -> DataFrame:

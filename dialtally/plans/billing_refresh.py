@@ -4,18 +4,17 @@ Its store holds the daily ``ledger``, the ``billing_checkpoints``, the tenants'
 ``billing_document``, and the ``published_totals`` of every reference date reported so far.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.calendar import reference_date
-from dialtally.functions.clock import as_utc
 from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import LEDGER_SCHEMA, all_charges
 from dialtally.operators.restatement import Restatement, find_cutoffs, source_filter
 from dialtally.operators.tenants import billed_tenants
-from dialtally.plans.runs import already_ran
+from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
 from dialtally.sinks.billing_document import BILLING_DOCUMENT, billing_pages
@@ -28,6 +27,7 @@ LEDGER = "ledger"
 BILLING_CHECKPOINTS = "billing_checkpoints"
 PERIODS = "periods"
 PUBLISHED_TOTALS = "published_totals"
+RESTATED = RunMark("ledger_restated_at")
 
 
 def refresh_billing(
@@ -36,44 +36,56 @@ def refresh_billing(
     run_time: datetime,
     *,
     offline: bool = False,
+    guarded: bool = False,
     page_size: int = TENANTS_PER_PAGE,
 ) -> Snapshot:
     """Restate the ledger from the billing documents, then publish the report.
 
     The two steps commit separately. A run that stopped between them finds its ledger committed when
     it is started again, and goes straight on to publish. An ``offline`` run does the same: it opens
-    no billing document and changes no ledger day.
+    no billing document and changes no ledger day. For ``guarded``, see :func:`restate_ledger`.
     """
     saved = state.current()
-    if not offline and not already_ran(saved, "ledger_restated_at", run_time):
-        saved = restate_ledger(source, saved, run_time)
+    if not offline and not RESTATED.reached(saved, run_time):
+        saved = restate_ledger(source, saved, run_time, guarded=guarded)
     return _publish(source, saved, run_time, page_size)
 
 
 def build_billing(source: Tables, output: Store, run_time: datetime) -> Snapshot:
     """Build the ledger from the whole history of charges, whatever was stored, and publish."""
-    ledger = no_rows(source.spark, LEDGER_SCHEMA)
+    restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
+    saved = output.current().write(LEDGER, restatement.ledger())
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
-    saved = _commit(read_restatement(source, ledger), checkpoints, output.current(), run_time)
+    saved = _commit(restatement, checkpoints, saved, run_time)
     return _publish(source, saved, run_time, TENANTS_PER_PAGE)
 
 
-def restate_ledger(source: Tables, saved: Snapshot, run_time: datetime) -> Snapshot:
+def restate_ledger(
+    source: Tables, saved: Snapshot, run_time: datetime, *, guarded: bool = False
+) -> Snapshot:
     """Commit the restated ledger together with its checkpoints.
 
     A tenant that cannot be read delivers no documents, so its stored days are kept.
+
+    The plain rules have two weak spots that ``guarded`` closes. A day dated in the future no longer
+    pushes the cutoff past the present, and a ledger of idle days is replaced instead of added to.
     """
     if BILLING_CHECKPOINTS in saved:
         checkpoints = saved.read(BILLING_CHECKPOINTS)
     else:
         checkpoints = source.optional("billing_checkpoints")
-    restatement = read_restatement(source, stored_ledger(source, saved))
+    latest_day = reference_date(run_time) if guarded else None
+    restatement = read_restatement(source, stored_ledger(source, saved), latest_day)
+    saved = saved.write(LEDGER, restatement.ledger(replace_idle=guarded))
     return _commit(restatement, checkpoints, saved, run_time)
 
 
-def read_restatement(source: Tables, stored: DataFrame) -> Restatement:
-    """Read the billed tenants' documents after the cutoffs of a stored ledger."""
-    cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), stored))
+def read_restatement(
+    source: Tables, stored: DataFrame, latest_day: date | None = None
+) -> Restatement:
+    """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``."""
+    trusted = stored.where(F.col("bill_date") <= latest_day) if latest_day else stored
+    cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted))
     wanted = source_filter(cutoffs)
     calls, sms = (source.fetch(name, wanted).rows for name in ("call_billing", "sms_billing"))
     return Restatement.read(stored, cutoffs, all_charges(calls, sms))
@@ -91,10 +103,8 @@ def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
 def _commit(
     restatement: Restatement, checkpoints: DataFrame, saved: Snapshot, run_time: datetime
 ) -> Snapshot:
-    saved = saved.write(LEDGER, restatement.ledger())
     progress = restatement.progress(checkpoints, saved.read(LEDGER), run_time)
-    saved = saved.write(BILLING_CHECKPOINTS, progress)
-    return saved.commit(ledger_restated_at=as_utc(run_time).isoformat())
+    return RESTATED.commit(saved.write(BILLING_CHECKPOINTS, progress), run_time)
 
 
 def _publish(source: Tables, saved: Snapshot, run_time: datetime, page_size: int) -> Snapshot:

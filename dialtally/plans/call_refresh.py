@@ -14,13 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import as_utc
 from dialtally.operators import dashboard
-from dialtally.operators.increments import Increment
+from dialtally.operators.increments import LOOKBACK, Increment, stored_by
 from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup
 from dialtally.operators.scaling import splittable_join
 from dialtally.operators.sessions import clean_calls
-from dialtally.plans.runs import already_ran
+from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
 from dialtally.sinks.dashboard_document import publish_dashboard
@@ -33,10 +32,27 @@ ROLLUP = "rollup"
 MARGINS = "margins"
 CHECKPOINTS = "checkpoints"
 OUTCOMES = "outcomes"
+COUNTED = RunMark("calls_counted_at")
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CallRules:
+    """How calls are chosen and read.
+
+    A ``gapless`` run disregards executions and takes each tenant's calls stored since its last run
+    and up to this one. It misses none that join an old execution and meets none twice, but it
+    trusts that ``created_at`` is never set back.
+    """
+
+    lenient: bool = False
+    gapless: bool = False
+
+
+STANDARD_RULES = CallRules()
+
+
 @dataclass(frozen=True)
 class CallHistory:
     """What earlier runs have counted."""
@@ -54,7 +70,7 @@ class CallHistory:
 
 
 def refresh_calls(
-    source: Tables, state: Store, run_time: datetime, *, lenient: bool = False
+    source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
 ) -> Snapshot:
     """Add the calls that are new at ``run_time``, save progress and republish the dashboard.
 
@@ -63,25 +79,22 @@ def refresh_calls(
     recorded in ``outcomes`` and keeps its checkpoint; the next run tries it again.
     """
     saved = state.current()
-    if not already_ran(saved, "calls_counted_at", run_time):
-        saved = _count(source, saved, CallHistory.load(source, saved), run_time, lenient)
+    if not COUNTED.reached(saved, run_time):
+        saved = _count(source, saved, CallHistory.load(source, saved), run_time, rules)
     return publish_dashboard(saved.read(MARGINS), source.vocabulary, state, run_time)
 
 
 def build_calls(
-    source: Tables, output: Store, run_time: datetime, *, lenient: bool = False
+    source: Tables, output: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
 ) -> Snapshot:
     """Count the selected tenants' whole history, replacing whatever the store held."""
-    nothing = CallHistory(
-        rollup_lines(no_rows(source.spark, TABLES["stored_rollup"])),
-        no_rows(source.spark, TABLES["call_checkpoints"]),
-    )
-    saved = _count(source, output.current(), nothing, run_time, lenient)
+    run = _Run.read(source, no_rows(source.spark, TABLES["call_checkpoints"]), run_time, rules)
+    saved = _start_over(run, output.current())
     return publish_dashboard(saved.read(MARGINS), source.vocabulary, output, run_time)
 
 
 def reset_tenants(
-    source: Tables, state: Store, run_time: datetime, *, lenient: bool = False
+    source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
 ) -> Snapshot:
     """Recount the selected tenants that have no checkpoint, replacing their stored rows.
 
@@ -90,7 +103,7 @@ def reset_tenants(
     """
     saved = state.current()
     history = CallHistory.load(source, saved)
-    run = _Run.read(source, history.checkpoints, run_time, lenient=lenient, only_first_runs=True)
+    run = _Run.read(source, history.checkpoints, run_time, rules, only_first_runs=True)
     recounted = run.increment.without(run.failures).modes
     kept = splittable_join(history.rollup, recounted, ["tenant"], "left_anti")
     saved = _replace_rollup(saved, consolidate(kept).unionByName(run.rollup))
@@ -135,23 +148,30 @@ class _Run:
         source: Tables,
         checkpoints: DataFrame,
         run_time: datetime,
+        rules: CallRules,
         *,
-        lenient: bool = False,
         only_first_runs: bool = False,
     ) -> _Run:
         def roll_up(sessions: DataFrame) -> DataFrame:
-            return hourly_rollup(clean_calls(sessions, source.vocabulary, lenient=lenient))
+            return hourly_rollup(clean_calls(sessions, source.vocabulary, lenient=rules.lenient))
 
         executions = source.fetch("executions")
-        increment = Increment.find(source["tenants"], checkpoints, executions.rows, run_time)
+        lookback = None if rules.gapless else LOOKBACK
+        increment = Increment.find(
+            source["tenants"], checkpoints, executions.rows, run_time, lookback
+        )
         if only_first_runs:
             increment = increment.without(checkpoints)
-        sessions = source.fetch("call_sessions", increment.source_filter())
+        wanted = increment.source_filter()
+        if rules.gapless:
+            wanted &= stored_by(run_time)
+        sessions = source.fetch("call_sessions", wanted)
         failures = executions.failures.union(sessions.failures)
         readable = increment.without(failures)
         if only_first_runs or increment.starts_over:
             # Tenants are taken whole, so their calls can be summed before they are chosen.
-            rollup = splittable_join(roll_up(sessions.rows), readable.modes, ["tenant"], "left_semi")
+            everyone = roll_up(sessions.rows)
+            rollup = splittable_join(everyone, readable.modes, ["tenant"], "left_semi")
         else:
             rollup = roll_up(readable.pick(sessions.rows))
         return cls(increment, failures, as_stored(rollup))
@@ -160,23 +180,29 @@ class _Run:
         saved = saved.write(OUTCOMES, self.increment.outcomes(written_rollup, self.failures))
         return saved.write(CHECKPOINTS, self.increment.advance(saved.read(OUTCOMES)))
 
+    def commit(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
+        return COUNTED.commit(self.save_progress(saved, written_rollup), self.increment.run_time)
+
 
 def _count(
-    source: Tables, saved: Snapshot, history: CallHistory, run_time: datetime, lenient: bool
+    source: Tables, saved: Snapshot, history: CallHistory, run_time: datetime, rules: CallRules
 ) -> Snapshot:
-    run = _Run.read(source, history.checkpoints, run_time, lenient=lenient)
+    run = _Run.read(source, history.checkpoints, run_time, rules)
     if run.increment.starts_over:
         log.info("no selected tenant has a checkpoint; the rollup is built afresh")
-        saved = _replace_rollup(saved, run.rollup)
-        added = saved.read(ROLLUP)
-    elif ROLLUP in saved:
-        added = materialize(run.rollup)
+        return _start_over(run, saved)
+    added = materialize(run.rollup)
+    if ROLLUP in saved:
         saved = saved.add(ROLLUP, added, consolidate)
         saved = saved.add(MARGINS, dashboard.margins(added), dashboard.merge_margins)
     else:
-        added = materialize(run.rollup)
         saved = _replace_rollup(saved, consolidate(history.rollup.unionByName(added)))
-    return run.save_progress(saved, added).commit(calls_counted_at=as_utc(run_time).isoformat())
+    return run.commit(saved, added)
+
+
+def _start_over(run: _Run, saved: Snapshot) -> Snapshot:
+    saved = _replace_rollup(saved, run.rollup)
+    return run.commit(saved, saved.read(ROLLUP))
 
 
 def _replace_rollup(saved: Snapshot, rollup: DataFrame) -> Snapshot:

@@ -1,19 +1,29 @@
-"""Recognising a repeated run. A run is known by its run time, which its commit notes down."""
+"""Recognising a repeated run."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from dialtally.functions.clock import as_utc
 from dialtally.sinks.store import Snapshot
 
 
-def noted_time(saved: Snapshot, note: str) -> datetime | None:
-    """The run time committed under this note, if any."""
-    return datetime.fromisoformat(saved.notes[note]) if note in saved.notes else None
+@dataclass(frozen=True)
+class RunMark:
+    """The time of the last run that completed a step, kept as a note of the step's commit."""
 
+    note: str
 
-def already_ran(saved: Snapshot, note: str, run_time: datetime) -> bool:
-    """Whether this run, or a later one, is committed."""
-    last = noted_time(saved, note)
-    return last is not None and last >= as_utc(run_time)
+    def last(self, saved: Snapshot) -> datetime | None:
+        """That time, if the step has ever completed."""
+        return datetime.fromisoformat(saved.notes[self.note]) if self.note in saved.notes else None
+
+    def reached(self, saved: Snapshot, run_time: datetime) -> bool:
+        """Whether this run, or a later one, has completed the step."""
+        last = self.last(saved)
+        return last is not None and last >= as_utc(run_time)
+
+    def commit(self, changed: Snapshot, run_time: datetime) -> Snapshot:
+        """Commit the step's tables together with the mark."""
+        return changed.commit(**{self.note: as_utc(run_time).isoformat()})

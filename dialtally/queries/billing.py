@@ -22,6 +22,7 @@ from dialtally.queries.common import (
 )
 from dialtally.session import materialize
 from dialtally.sinks.billing_document import billing_scalars
+from dialtally.sinks.ledger_json import publish_ledger_json, read_ledger_json
 from dialtally.sources.ledger_json import parse_ledgers
 from dialtally.sources.tables import Tables
 
@@ -69,6 +70,12 @@ def ledger_json_import(spark: SparkSession, folder: str, output: str | None = No
     return with_doubles(store_at(spark, output).publish(LEDGER, _stored_days(spark, folder)))
 
 
+def ledger_json_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the daily ledger as nested JSON per tenant, and return the days as written."""
+    ledger = daily_ledger(read_charges(spark, folder))
+    return with_doubles(read_ledger_json(publish_ledger_json(ledger, store_at(spark, output))))
+
+
 def billing_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """What the next nightly run would read and do, per billed tenant and channel."""
     return _restatement(spark, folder).outline()
@@ -80,6 +87,15 @@ def billing_restatement(spark: SparkSession, folder: str, output: str | None = N
     return with_doubles(store_at(spark, output).publish(LEDGER, ledger))
 
 
+def billing_guarded_restatement(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The same, but future days cannot hide present ones and idle days are never doubled."""
+    saved = store_at(spark, output).current()
+    saved = billing_refresh.restate_ledger(Tables(spark, folder), saved, run_time, guarded=True)
+    return with_doubles(saved.read(LEDGER))
+
+
 def billing_progress_update(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

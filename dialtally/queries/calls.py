@@ -70,6 +70,14 @@ def campaign_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.campaign_rollup(read_clean_calls(spark, folder))
 
 
+def campaign_rollup_from_raw_counts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write the raw hourly counts, and derive the campaign rollup from that table alone."""
+    written = store_at(spark, output).publish("raw_counts", raw_hourly_counts(spark, folder))
+    return rollup.clean_raw_counts(written, Tables(spark, folder).vocabulary)
+
+
 def calls_to_company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each selected tenant's call volume, rates and handling time, straight from its calls."""
     scorecard = dashboard.scorecard(read_measured_calls(spark, folder))

@@ -34,6 +34,15 @@ def call_hourly_refresh(
     return with_doubles(read_rollup(saved).drop(*CALL_HOUR))
 
 
+def call_gapless_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The same refresh by arrival time, which neither skips calls nor counts any twice."""
+    source, rules = Tables(spark, folder), call_refresh.CallRules(gapless=True)
+    saved = call_refresh.refresh_calls(source, store_at(spark, output), run_time, rules)
+    return with_doubles(read_rollup(saved).drop(*CALL_HOUR))
+
+
 def rollup_tenant_reset(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

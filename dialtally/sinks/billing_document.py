@@ -11,6 +11,7 @@ from dialtally.functions.json_values import is_number
 from dialtally.operators.billing_report import recent_days
 from dialtally.operators.ledger import CHANNEL_MEASURES, tenant_coverage
 from dialtally.operators.scaling import numbered
+from dialtally.sinks.ledger_json import nested_days
 from dialtally.sinks.pages import TENANTS_PER_PAGE, ordered_map
 from dialtally.sinks.store import Snapshot
 
@@ -76,20 +77,6 @@ def billing_pages(
     )
 
 
-def nested_days(ledger: DataFrame) -> DataFrame:
-    """One row per tenant whose ``days`` map channel -> date -> measures; the calendar bounds it."""
-    channels = [
-        f"if(channel = '{channel}', struct({', '.join(measures)}), NULL) AS {channel}"
-        for channel, measures in CHANNEL_MEASURES.items()
-    ]
-    return (
-        ledger.selectExpr("tenant", "string(bill_date) AS day", *channels)
-        .groupBy("tenant")
-        .agg(*[ordered_map("day", channel) for channel in CHANNEL_MEASURES])
-        .select("tenant", F.struct(*CHANNEL_MEASURES).alias("days"))
-    )
-
-
 def billing_scalars(published: Snapshot) -> DataFrame:
     """Read the published document back as one row per scalar, under its slash-separated path."""
     header = ", ".join(f"{name} VARIANT" for name in _HEADER)
