@@ -18,8 +18,8 @@ def cost_forecast(
 
     Covers the tenants with a day in the last four weeks and learns from those weeks alone. A
     forecast is a tenant's level times a weekday factor. Four weeks say little about one tenant's
-    weekdays, so the factors are pooled, each tenant weighing the same. The level lies midway between
-    the mean and the median of the tenant's adjusted days, which tempers outages and spikes.
+    weekdays, so the factors are pooled, each tenant weighing the same. The level lies midway
+    between the mean and the median of the adjusted days, which tempers outages and spikes.
     """
     history_days = 7 * HISTORY_WEEKS
     first_day = F.lit(last_known - timedelta(days=history_days - 1))

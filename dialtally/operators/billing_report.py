@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions import calendar
 from dialtally.functions.ratios import cents
-from dialtally.operators.ledger import ACTIVE_DAY, LEDGER_KEYS, MEASURES
+from dialtally.operators.ledger import ACTIVE_DAY, CHANNEL_MEASURES, LEDGER_KEYS, MEASURES
 from dialtally.operators.periods import in_periods, period_calendar, tenant_period_sums
 from dialtally.operators.scaling import sums
 
@@ -65,7 +65,7 @@ def floor_audit(call_ledger: DataFrame, floors: DataFrame, as_of: date) -> DataF
     """For each floor of a known period, what was billed and how much the floor adds to it."""
     floored = floors.select("tenant").distinct()
     days = call_ledger.join(floored, "tenant", "left_semi")
-    billed = tenant_period_sums(floored, days, "bill_date", ("calls", "cost", "duration_sec"), as_of)
+    billed = tenant_period_sums(floored, days, "bill_date", CHANNEL_MEASURES["call"], as_of)
     return (
         _with_floors(billed, floors, "inner")
         .withColumn("cost", cents("cost"))
@@ -120,9 +120,8 @@ def fiscal_trend(ledger: DataFrame) -> DataFrame:
 
 
 def _by_channel(ledger: DataFrame) -> DataFrame:
-    return ledger.selectExpr(
-        "*", "if(channel = 'call', cost, 0) AS call_cost", "if(channel = 'sms', cost, 0) AS sms_cost"
-    )
+    costs = [f"if(channel = '{name}', cost, 0) AS {name}_cost" for name in CHANNEL_MEASURES]
+    return ledger.selectExpr("*", *costs)
 
 
 def _with_floors(periods: DataFrame, floors: DataFrame, how: str = "left") -> DataFrame:

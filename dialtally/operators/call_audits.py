@@ -63,7 +63,7 @@ def parsing_differences(sessions: DataFrame, vocabulary: Vocabulary) -> DataFram
 
 
 def duplicate_calls(sessions: DataFrame) -> DataFrame:
-    """One row per group of records that differ only in their id. Copies merge before the shuffle."""
+    """One row per group of records that differ only in their id."""
     shared = (*EXECUTION, "created_at")
     return (
         flatten(sessions.where("created_at IS NOT NULL"))
@@ -122,7 +122,7 @@ def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabu
         .groupBy("tenant")
         .agg(F.expr("sum(total) AS sessions"), F.expr("count(*) AS campaign_rows"))
     )
-    new = increment.new_executions().distinct()
+    new = increment.new_executions(increment.modes).distinct()
     return (
         increment.modes.select("tenant", "mode")
         .join(new.groupBy("tenant").agg(F.expr("count(*) AS executions")), "tenant", "left")
@@ -134,11 +134,12 @@ def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabu
 def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
     """Per tenant with a checkpoint, how the picked calls differ from those stored since it.
 
-    ``missed`` calls may be skipped for good, and ``picked_older`` ones may have been counted before.
+    ``missed`` calls may be skipped for good, and ``picked_older`` ones may be counted twice.
     """
     resumed = increment.without(increment.first_runs())
+    earliest = resumed.modes.selectExpr("min(last_time)").scalar()
     counts = (
-        resumed.flag(sessions)
+        resumed.flag(sessions.where(resumed.source_filter() | (F.col("created_at") > earliest)))
         .selectExpr("tenant", "picked AS is_picked", "(created_at > last_time) IS TRUE AS is_fresh")
         .groupBy("tenant")
         .agg(

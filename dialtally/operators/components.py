@@ -7,7 +7,7 @@ and Beyond" (2014). Long chains shrink geometrically, and the number of edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.operators.scaling import splittable_join
+from dialtally.operators.scaling import salted_join
 from dialtally.session import materialize
 
 
@@ -26,14 +26,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its lower end to the lowest neighbour of that end."""
     lowest = edges.groupBy("node").agg(F.expr("min(root) AS lowest")).toDF("root", "lowest")
-    moved = splittable_join(edges, lowest, ["root"], "left")
+    moved = salted_join(edges, lowest, ["root"], "left", spread_by=["node"])
     return moved.selectExpr("node", "ifnull(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.expr("min(root) AS lowest"))
-    attached = splittable_join(edges, lowest, ["node"])
+    attached = salted_join(edges, lowest, ["node"], spread_by=["root"])
     return attached.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -1,23 +1,22 @@
 """The sections of the call dashboard.
 
-Each takes rows of the stored rollup, merged or not, or anything coarser that still has the
-section's keys. The ``*_entries`` functions share one layout, which :func:`ranked` completes with
-positions and rates.
+Each takes rows of the stored rollup, merged or not, or anything coarser that still has its keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.functions import clock
 from dialtally.functions.dimensions import UNKNOWN, UNKNOWN_LANGUAGE
 from dialtally.functions.ratios import capped_percent, hours, percent, ratio, round_exact
-from dialtally.functions.text import matches, title_case
+from dialtally.functions.text import title_case
 from dialtally.operators.rollup import COUNTERS, tally
 from dialtally.operators.scaling import filter_afterwards, numbered, sums
-from dialtally.operators.sessions import with_language, with_use_case
-from dialtally.vocabulary import Vocabulary
 
 OUTCOME_COUNTERS = ("total", "connected", "positive", "negative", "other", "disposed")
 BREAKDOWN_FIGURES = (*OUTCOME_COUNTERS, "conn_pct", "success", "efficiency_rate")
@@ -35,6 +34,36 @@ _MARGIN_KEYS = tuple(dict.fromkeys(key for keys in MARGINS.values() for key in k
 _AFTER_ALL_HOURS = 24
 
 
+def _clock_order(hour_label: Column) -> Column:
+    """What hour labels sort by: the hour of the day, with unreadable ones last."""
+    return F.ifnull(clock.parse_hour_label(hour_label), F.lit(_AFTER_ALL_HOURS))
+
+
+@dataclass(frozen=True)
+class Breakdown:
+    """A list with one entry per value of a rollup ``column``, which as text is its ``key``."""
+
+    column: str
+    # Which entries are shown, as a condition on the key and the counters.
+    shown: str
+    label: Callable[[Column], Column] = lambda key: key
+    # Entries sort by this, and then by their key.
+    rank: Callable[[Column], Column] = lambda key: F.lit(0)
+
+
+BREAKDOWNS = {
+    "company": Breakdown("tenant", "total > 0"),
+    "region": Breakdown("region", f"key NOT IN ('', '{UNKNOWN}')"),
+    "usecase": Breakdown("use_case", f"key <> '{UNKNOWN}'"),
+    "language": Breakdown("language", f"key <> '{UNKNOWN_LANGUAGE}'", title_case),
+    "date": Breakdown("call_date", "true", clock.display_date),
+    # Only the shape is checked, so impossible times such as 14:00:00 PM are shown too.
+    "hour": Breakdown(
+        "hour_label", r"key RLIKE r'\A\d\d?:\d\d:\d\d [AP]M\z'", clock.display_hour, _clock_order
+    ),
+}
+
+
 def margins(rollup: DataFrame) -> DataFrame:
     """All :data:`MARGINS` in one pass. They are additive, so a refresh can keep them up to date."""
     dated = rollup.selectExpr("*", "call_date IS NOT NULL AS dated")
@@ -76,11 +105,11 @@ def kpis(rollup: DataFrame) -> DataFrame:
         "ifnull(sum(positive + negative), 0) AS listen_count",
         "count_if(total > 0) AS companies_count",
     )
-    return overall.select(
+    return overall.withColumn("hours", hours(F.col("duration_sec"))).select(
         F.expr("total AS total_calls"),
         F.expr("connected AS connected_calls"),
         percent("connected", "total").alias("connect_rate"),
-        round_exact(hours(F.col("duration_sec")), 1).alias("total_hours"),
+        round_exact(F.col("hours"), 1).alias("total_hours"),
         "positive",
         "negative",
         "other",
@@ -92,51 +121,35 @@ def kpis(rollup: DataFrame) -> DataFrame:
     )
 
 
-def company_entries(rollup: DataFrame) -> DataFrame:
-    """Tenants by name. Those without calls come last, for the caller to keep or to drop."""
-    return _entries(tally(rollup, "tenant"), "company", "tenant", rank=F.expr("int(total <= 0)"))
-
-
-def region_entries(rollup: DataFrame) -> DataFrame:
-    """Known regions by name, spelled as stored."""
-    known = rollup.where(f"region NOT IN ('', '{UNKNOWN}')")
-    return _entries(tally(known, "region"), "region", "region")
-
+def breakdowns(rollup: DataFrame, sections: Sequence[str]) -> DataFrame:
+    """The entries of these :data:`BREAKDOWNS`, from one pass, with positions and figures.
 
-def use_case_entries(rollup: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Known use cases by name, after today's rules have merged older spellings."""
-    cleaned = with_use_case(tally(rollup, "use_case"), vocabulary, "use_case")
-    return _entries(_known(cleaned, "use_case", UNKNOWN), "usecase", "use_case")
-
-
-def language_entries(rollup: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Known languages by name, after today's rules have merged older spellings.
+    Rows whose column is null stay out of a section. Entries that are not ``shown`` come last.
 
     A language is detected only once a call connects, so its own connect rate would say nothing.
-    Its share of all connected calls is shown instead.
+    Its ``conn_pct`` is its share of all connected calls instead.
     """
-    cleaned = with_language(tally(rollup, "language"), vocabulary, "language")
-    known = _known(cleaned, "language", UNKNOWN_LANGUAGE)
-    entries = _entries(known, "language", "language", label=title_case(F.col("language")))
-    return entries.withColumn("connect_base", rollup.selectExpr("sum(connected)").scalar())
-
+    chosen = {name: BREAKDOWNS[name] for name in sections}
+    key, section = F.col("key"), F.col("section")
 
-def date_entries(rollup: DataFrame) -> DataFrame:
-    """Readable dates in order, however they were spelled."""
-    days = tally(dated_lines(rollup), "call_date")
-    return _entries(days, "date", "call_date", label=clock.display_date(F.col("call_date")))
+    def by_section(value: Callable[[Breakdown], Column]) -> Column:
+        return F.coalesce(*[F.when(section == name, value(one)) for name, one in chosen.items()])
 
-
-def hour_entries(rollup: DataFrame) -> DataFrame:
-    """Hour labels of the right shape in clock order, with impossible times last."""
-    label = F.col("hour_label")
-    shaped = tally(rollup, "hour_label").where(matches(label, r"\d\d?:\d\d:\d\d [AP]M"))
-    return _entries(shaped, "hour", "hour_label", clock.display_hour(label), _clock_order(label))
-
-
-def ranked(entries: DataFrame) -> DataFrame:
-    """Number the entries of one or several sections and add their figures."""
-    return with_figures(numbered(entries, ["rank", "key"], within=["section"]), "connect_base")
+    pairs = ", ".join(f"'{name}', string({one.column})" for name, one in chosen.items())
+    keyed = rollup.selectExpr(f"stack({len(chosen)}, {pairs}) AS (section, key)", *COUNTERS)
+    entries = tally(keyed.where("key IS NOT NULL"), "section", "key").withColumns(
+        {
+            "shown": by_section(lambda one: F.expr(one.shown)),
+            "label": by_section(lambda one: one.label(key)),
+            "rank": by_section(lambda one: one.rank(key)),
+        }
+    )
+    entries = numbered(entries, [F.desc("shown"), "rank", "key"], within=["section"])
+    connect_base = F.col("total")
+    if "language" in chosen:
+        all_connected = entries.where(section == "language").selectExpr("sum(connected)").scalar()
+        connect_base = F.when(section == "language", all_connected).otherwise(connect_base)
+    return with_figures(entries.withColumn("connect_base", connect_base), "connect_base")
 
 
 def dated_lines(rollup: DataFrame) -> DataFrame:
@@ -146,52 +159,22 @@ def dated_lines(rollup: DataFrame) -> DataFrame:
 
 def company_date_series(rollup: DataFrame) -> DataFrame:
     """Each tenant's figures by readable date, earliest first."""
-    day = F.col("call_date")
-    return _series(dated_lines(rollup), "call_date", clock.display_date(day), day)
+    return _series(dated_lines(rollup), BREAKDOWNS["date"])
 
 
 def company_hour_series(dated_rollup: DataFrame) -> DataFrame:
     """Each tenant's figures by hour label in clock order. Unreadable labels stay, and come last."""
-    label = F.col("hour_label")
-    labelled = dated_rollup.where("hour_label <> ''")
-    return _series(labelled, "hour_label", clock.display_hour(label), _clock_order(label))
-
-
-def _known(cleaned: DataFrame, key: str, unknown: str) -> DataFrame:
-    return tally(filter_afterwards(cleaned, f"{key} <> '{unknown}'"), key)
-
-
-def _clock_order(label: Column) -> Column:
-    return F.ifnull(clock.parse_hour_label(label), F.lit(_AFTER_ALL_HOURS))
-
-
-def _entries(
-    counters: DataFrame,
-    section: str,
-    key: str,
-    label: Column | None = None,
-    rank: Column | None = None,
-) -> DataFrame:
-    """Entries sort by ``rank`` and then by ``key`` as text, and show their ``label``."""
-    described = counters.withColumns(
-        {"label": F.col(key) if label is None else label, "rank": F.lit(0) if rank is None else rank}
-    )
-    return described.selectExpr(
-        f"'{section}' AS section",
-        "rank",
-        f"string({key}) AS key",
-        "label",
-        *COUNTERS,
-        "total AS connect_base",
-    )
+    return _series(dated_rollup.where("hour_label <> ''"), BREAKDOWNS["hour"])
 
 
-def _series(rollup: DataFrame, key: str, label: Column, rank: Column) -> DataFrame:
-    points = tally(rollup, "tenant", key).withColumns(
+def _series(rollup: DataFrame, axis: Breakdown) -> DataFrame:
+    key = F.col(axis.column)
+    in_order = Window.partitionBy("tenant").orderBy(axis.rank(key), key)
+    points = tally(rollup, "tenant", axis.column).withColumns(
         {
-            "label": label,
-            "position": F.row_number().over(Window.partitionBy("tenant").orderBy(rank, key)),
+            "label": axis.label(key),
+            "position": F.row_number().over(in_order),
             "duration_h": hours(F.col("duration_sec")),
         }
     )
-    return points.selectExpr("tenant", key, "label", "position", *SERIES_FIGURES)
+    return points.selectExpr("tenant", axis.column, "label", "position", *SERIES_FIGURES)

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import as_utc, instant
-from dialtally.operators.scaling import first_per_group, possibly_among, splittable_join
+from dialtally.operators.scaling import first_per_group, possibly_among, salted_join
+from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
 
@@ -37,15 +38,11 @@ def new_executions(
     run_time: datetime,
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
-    """The selected tenants' executions to process: all on a first run, else recent uncounted ones."""
-    due = F.isnull("last_time") | (F.col("created_at") > instant(as_utc(run_time) - lookback))
-    candidates = splittable_join(executions, _last_runs(tenants, checkpoints), ["tenant"])
-    return (
-        candidates.where(due)
-        .selectExpr(*EXECUTION, "last_time IS NULL AS first_run")
-        .distinct()
-        .join(counted_executions(checkpoints), EXECUTION, "left_anti")
-    )
+    """A selected tenant's new executions: all on a first run, else recent uncounted ones."""
+    due = F.isnull("last_time") | _created_within(lookback, run_time)
+    candidates = _of_tenants(_latest_sightings(executions), _last_runs(tenants, checkpoints))
+    flagged = candidates.where(due).selectExpr(*EXECUTION, "last_time IS NULL AS first_run")
+    return _uncounted(flagged, checkpoints)
 
 
 def stored_by(run_time: datetime) -> Column:
@@ -67,10 +64,9 @@ def processed_executions(checkpoints: DataFrame, new: DataFrame) -> DataFrame:
 def newest_executions(
     processed: DataFrame, executions: DataFrame, limit: int = KEPT_EXECUTION_IDS
 ) -> DataFrame:
-    """Each tenant's newest ``limit`` processed executions. Those of unknown age go first."""
-    ages = executions.groupBy(*EXECUTION).agg(F.expr("max(created_at) AS created_at"))
+    """Each tenant's newest processed executions. Those of unknown age count as oldest."""
     newest_first = [F.desc_nulls_last("created_at"), F.desc("execution_id")]
-    dated = processed.join(ages, EXECUTION, "left")
+    dated = processed.join(_latest_sightings(executions), EXECUTION, "left")
     return first_per_group(dated, ["tenant"], newest_first, limit, spread_by="execution_id")
 
 
@@ -83,7 +79,7 @@ class Increment:
     executions: DataFrame
     # Each selected tenant's last_time and mode.
     modes: DataFrame
-    # The new executions of the tenants that have a checkpoint.
+    # The executions within the lookback that no checkpoint lists.
     recent: DataFrame
     # For each mode in use, its earliest last_time and the range of its new execution ids.
     extents: Mapping[str, Row]
@@ -95,24 +91,22 @@ class Increment:
         checkpoints: DataFrame,
         executions: DataFrame,
         run_time: datetime,
-        lookback: timedelta | None = LOOKBACK,
+        lookback: timedelta = LOOKBACK,
+        *,
+        by_time_only: bool = False,
     ) -> Increment:
         """Settle each selected tenant's mode, reading no call and no old execution.
 
-        Without a ``lookback`` no execution is recent, so all resumed tenants are read by time.
+        With ``by_time_only``, new executions are still recorded but never decide the mode.
         """
-        if lookback is None:
-            recent = executions.select(*EXECUTION).limit(0)
-        else:
-            young = executions.where(F.col("created_at") > instant(as_utc(run_time) - lookback))
-            new = new_executions(tenants, checkpoints, young, run_time, lookback)
-            recent = materialize(new.where("NOT first_run").select(*EXECUTION))
+        young = executions.where(_created_within(lookback, run_time))
+        recent = materialize(_uncounted(young.select(*EXECUTION).distinct(), checkpoints))
         id_ranges = recent.groupBy("tenant").agg(
             F.expr("min(execution_id) AS low_id"), F.expr("max(execution_id) AS high_id")
         )
-        mode = """CASE WHEN last_time IS NULL THEN 'first_run'
-                       WHEN low_id IS NOT NULL THEN 'new_executions'
-                       ELSE 'late_sessions' END AS mode"""
+        mode = f"""CASE WHEN last_time IS NULL THEN 'first_run'
+                        WHEN low_id IS NOT NULL AND NOT {by_time_only} THEN 'new_executions'
+                        ELSE 'late_sessions' END AS mode"""
         last_runs = _last_runs(tenants, checkpoints)
         modes = materialize(last_runs.join(id_ranges, "tenant", "left").selectExpr("*", mode))
         extents = modes.groupBy("mode").agg(
@@ -152,16 +146,20 @@ class Increment:
         """The tenants whose whole history is read."""
         return self.modes.where("mode = 'first_run'").select("tenant")
 
-    def new_executions(self) -> DataFrame:
-        """The executions that this run processes, some of them perhaps more than once."""
-        history = splittable_join(self.executions, self.first_runs(), ["tenant"], "left_semi")
-        return self.recent.union(history.select(*EXECUTION))
+    def new_executions(self, tenants: DataFrame) -> DataFrame:
+        """The executions that this run processes for these (tenant, mode), perhaps with repeats."""
+        first_runs = tenants.where("mode = 'first_run'")
+        history = _of_tenants(self.executions.select(*EXECUTION).distinct(), first_runs)
+        return history.unionByName(_of_tenants(self.recent, tenants)).select(*EXECUTION)
 
     def flag(self, sessions: DataFrame) -> DataFrame:
         """The selected tenants' calls with their ``mode`` and whether they are ``picked``."""
-        with_mode = splittable_join(sessions, self.modes, ["tenant"])
+        with_mode = salted_join(sessions, self.modes, ["tenant"], spread_by=CALL_IDENTITY)
         new = self.recent.selectExpr("*", "true AS is_new")
-        return splittable_join(with_mode, new, EXECUTION, "left").selectExpr(
+        marked = salted_join(
+            with_mode, new, EXECUTION, "left", spread_by=CALL_IDENTITY, origin=sessions
+        )
+        return marked.selectExpr(
             "* EXCEPT (is_new)",
             """CASE mode WHEN 'first_run' THEN true
                          WHEN 'new_executions' THEN is_new
@@ -196,32 +194,43 @@ class Increment:
 
     def advance(self, outcomes: DataFrame, kept_ids: int = KEPT_EXECUTION_IDS) -> DataFrame:
         """The checkpoints after the run, with ``advanced`` and the ``dropped_count`` of old ids."""
-        advancing = outcomes.where("outcome = 'done'").select(
-            "tenant", instant(self.run_time).alias("run_time")
-        )
-        counted = splittable_join(self.new_executions(), advancing, ["tenant"], "left_semi")
-        processed = processed_executions(self.checkpoints, counted)
-        sizes = processed.groupBy("tenant").agg(F.expr("count(*) AS id_count"))
-        kept = (
-            newest_executions(processed, self.executions, kept_ids)
-            .groupBy("tenant")
-            .agg(F.expr("sort_array(collect_list(execution_id)) AS ids"))
+        done = outcomes.where("outcome = 'done'")
+        advancing = done.select("tenant", instant(self.run_time).alias("run_time"))
+        processed = processed_executions(self.checkpoints, self.new_executions(done))
+        kept = newest_executions(processed, self.executions, kept_ids)
+        id_lists = kept.groupBy("tenant", "group_size").agg(
+            F.expr("sort_array(collect_list(execution_id)) AS ids")
         )
         return (
             self.checkpoints.select("tenant", "last_time")
             .join(advancing, "tenant", "full")
-            .join(kept, "tenant", "left")
-            .join(sizes, "tenant", "left")
+            .join(id_lists, "tenant", "left")
             .selectExpr(
                 "tenant",
                 "ifnull(run_time, last_time) AS last_time",
                 "ifnull(ids, array()) AS done_ids",
                 "run_time IS NOT NULL AS advanced",
-                f"greatest(id_count - {kept_ids}, 0) AS dropped_count",
+                f"greatest(group_size - {kept_ids}, 0) AS dropped_count",
             )
         )
 
 
+def _created_within(lookback: timedelta, run_time: datetime) -> Column:
+    return F.col("created_at") > instant(as_utc(run_time) - lookback)
+
+
+def _latest_sightings(executions: DataFrame) -> DataFrame:
+    return executions.groupBy(*EXECUTION).agg(F.expr("max(created_at) AS created_at"))
+
+
+def _of_tenants(executions: DataFrame, tenants: DataFrame) -> DataFrame:
+    return salted_join(executions, tenants, ["tenant"], spread_by=["execution_id"])
+
+
+def _uncounted(executions: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    return executions.join(counted_executions(checkpoints), EXECUTION, "left_anti")
+
+
 def _last_runs(tenants: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The selected tenants with their ``last_time``, which is null without a checkpoint."""
     last_times = checkpoints.select("tenant", "last_time")

@@ -9,7 +9,7 @@ from dialtally.functions.clock import clock_seconds
 from dialtally.functions.ratios import percent
 from dialtally.operators.periods import tenant_period_sums
 from dialtally.operators.rollup import COUNTERS, tally
-from dialtally.operators.scaling import splittable_join, sums
+from dialtally.operators.scaling import salted_join, sums
 from dialtally.operators.sessions import on_local_clock
 from dialtally.session import materialize
 
@@ -23,7 +23,8 @@ _DAY_SECONDS = 86_400
 def period_kpis(tenants: DataFrame, calls: DataFrame, as_of: date) -> DataFrame:
     """These tenants' call results over the same ten periods as their bills."""
     counters = (*RESULTS, "duration_sec")
-    days = tally(calls, "tenant", "call_date", counters=counters).selectExpr("*", "1 AS active_days")
+    days = tally(calls, "tenant", "call_date", counters=counters)
+    days = days.withColumn("active_days", F.lit(1))
     measures = (*counters, "active_days")
     periods = tenant_period_sums(tenants.select("tenant"), days, "call_date", measures, as_of)
     return periods.drop("period_start", "period_end").withColumn(
@@ -142,7 +143,7 @@ def disposition_mix(calls: DataFrame) -> DataFrame:
         )
     )
     totals = mix.groupBy("use_case").agg(F.expr("sum(sessions) AS of_use_case"))
-    return splittable_join(mix, totals, ["use_case"]).selectExpr(
+    return salted_join(mix, totals, ["use_case"], spread_by=["code"]).selectExpr(
         *mix.columns, "sessions / of_use_case AS share"
     )
 
@@ -158,7 +159,7 @@ def campaign_costs(calls: DataFrame, call_ledger: DataFrame) -> DataFrame:
         .selectExpr(*day, "double(cost) / total AS unit_cost")
     )
     return (
-        splittable_join(campaign_days, unit_costs, day, "left")
+        salted_join(campaign_days, unit_costs, day, "left", spread_by=["campaign"])
         .groupBy("tenant", "campaign")
         .agg(*sums(*counters), F.expr("sum(total * ifnull(unit_cost, 0D)) AS allocated_cost"))
         .withColumn("cost_per_positive", F.try_divide("allocated_cost", "positive"))

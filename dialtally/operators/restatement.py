@@ -29,7 +29,7 @@ from dialtally.operators.ledger import (
     daily_ledger,
     tenant_coverage,
 )
-from dialtally.operators.scaling import possibly_among, splittable_join, sums
+from dialtally.operators.scaling import possibly_among, salted_join, sums
 from dialtally.session import materialize
 
 RESTATED_DAYS = 3
@@ -39,7 +39,8 @@ ACCOUNT = ["tenant", "channel"]
 _AFTER_CUTOFF = """
     cutoff IS NULL
     OR year > year(cutoff)
-    OR year = year(cutoff) AND (month > month(cutoff) OR month = month(cutoff) AND day > day(cutoff))
+    OR year = year(cutoff) AND month > month(cutoff)
+    OR year = year(cutoff) AND month = month(cutoff) AND day > day(cutoff)
 """
 
 
@@ -75,7 +76,10 @@ class Restatement:
     @classmethod
     def read(cls, stored: DataFrame, cutoffs: DataFrame, charges: DataFrame) -> Restatement:
         """Read the charges after the cutoffs, once, so that all results agree with each other."""
-        recent = splittable_join(charges, cutoffs, ACCOUNT, "left_semi", F.expr(_AFTER_CUTOFF))
+        identity = ("doc_id", "month", "day")
+        recent = salted_join(
+            charges, cutoffs, ACCOUNT, "left_semi", spread_by=identity, condition=_AFTER_CUTOFF
+        )
         fetched = recent.groupBy(*LEDGER_KEYS).agg(*sums(*MEASURES, "documents"))
         return cls(stored, cutoffs, materialize(fetched))
 
@@ -106,19 +110,21 @@ class Restatement:
             .select(*ACCOUNT, "latest_active_date", "cutoff", "documents", "tail_days", "action")
         )
 
-    def ledger(self, *, replace_idle: bool = False) -> DataFrame:
+    def ledger(self, *, guarded: bool = False) -> DataFrame:
         """The restated ledger. Settled days pass through without being summed again.
 
-        With ``replace_idle``, a full read that brings documents replaces the stored idle days.
+        If ``guarded``, only validly dated documents can displace stored days, and those of a full
+        read replace the stored idle days instead of adding to them.
         """
         columns = (*LEDGER_KEYS, *MEASURES)
-        answered = self.cutoffs.join(self.fetched, ACCOUNT, "left_semi").selectExpr(
+        evidence = self.fetched.where("bill_date IS NOT NULL") if guarded else self.fetched
+        answered = self.cutoffs.join(evidence, ACCOUNT, "left_semi").selectExpr(
             *ACCOUNT, "cutoff", "cutoff IS NULL AS read_in_full"
         )
         stored = self.stored.join(answered, ACCOUNT, "left")
         settled = stored.where("read_in_full IS NULL OR bill_date <= cutoff").selectExpr(*columns)
         fresh = self.fetched.selectExpr(*columns)
-        if not replace_idle:
+        if not guarded:
             fresh = fresh.union(stored.where("read_in_full").selectExpr(*columns))
         return settled.unionByName(daily_ledger(fresh))
 

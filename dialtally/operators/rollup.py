@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dialtally.functions import clock
 from dialtally.functions.dimensions import UNKNOWN, UNKNOWN_LANGUAGE
 from dialtally.functions.ratios import hours, percent, round_exact
-from dialtally.operators.scaling import sums
+from dialtally.operators.scaling import salted_join, sums
 from dialtally.operators.sessions import with_dimensions, with_language, with_use_case
 from dialtally.vocabulary import Vocabulary
 
@@ -90,13 +90,23 @@ def consolidate(stored: DataFrame) -> DataFrame:
     return tally(stored, *STORED_KEYS)
 
 
+def join_tenants(
+    stored: DataFrame, tenants: DataFrame, how: str, origin: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`salted_join` of a consolidated stored rollup to one row per tenant."""
+    keys = (*DIMENSIONS, *LABELS)
+    return salted_join(stored, tenants, ["tenant"], how, spread_by=keys, origin=origin)
+
+
+def cleaned_again(stored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Stored rows with their languages and use cases under today's rules, not yet merged."""
+    return with_use_case(with_language(stored, vocabulary, "language"), vocabulary, "use_case")
+
+
 def repair(stored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Clean stored languages and use cases again, respell dates and merge rows that now agree."""
-    cleaned = (
-        stored.transform(with_language, vocabulary, "language")
-        .transform(with_use_case, vocabulary, "use_case")
-        .withColumn("junk_date", F.expr("if(call_date IS NULL, date_label, NULL)"))
-    )
+    junk_date = F.expr("if(call_date IS NULL, date_label, NULL)")
+    cleaned = cleaned_again(stored, vocabulary).withColumn("junk_date", junk_date)
     merged = tally(cleaned, *DIMENSIONS, "call_date", "junk_date", "hour_label")
     return merged.withColumns(
         {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialtally.session import materialize
 
+HOT_KEY_SHARE = 0.01
 RANKING_SALTS = 1024
 MAX_LISTED_VALUES = 100
 
@@ -39,28 +40,40 @@ def possibly_among(values: DataFrame) -> Column:
     return F.lit(True) if len(listed) > MAX_LISTED_VALUES else F.col(values.columns[0]).isin(listed)
 
 
-def splittable_join(
+def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    condition: Column | None = None,
+    *,
+    spread_by: Sequence[str],
+    condition: str = "true",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a lookup with few rows per key.
 
-    Spark broadcasts the lookup if it measures small. Otherwise adaptive execution splits the hot
-    partitions of ``facts``, but only if both sides are shuffled for this join alone and no later
-    step leans on that shuffle. Adding the keys' hash to the join keys guarantees both.
+    A lookup within the broadcast limit is joined in place. Beyond it, one pass over the keys finds
+    the few that hold a large share of the facts. Their facts are dealt over all tasks by a hash of
+    the ``spread_by`` columns, which a retried task reproduces, and only their lookup rows are
+    repeated. Lesser skew is left to adaptive execution.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the facts are costly to
+    derive, hot keys can be sought in their ``origin`` instead.
     """
+    if not _fits_broadcast(lookup):
+        key_hash = F.xxhash64(*keys)
+        hashes = (facts if origin is None else origin).select(key_hash.alias("key"))
+        [hot] = hashes.freqItems(["key"], HOT_KEY_SHARE).first()
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(key_hash.isin(hot), 4 * tasks).otherwise(1).cast("BIGINT")
+        # If the salt could be null, Spark would push a check for that all the way to the scan.
+        facts = facts.withColumn("_salt", F.ifnull(F.pmod(F.xxhash64(*spread_by), salts), F.lit(0)))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
     theirs = {key: f"_lookup_{key}" for key in keys}
-    equalities = [f"{key} = {other}" for key, other in theirs.items()]
-    equalities.append(f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})")
-    on = F.expr(" AND ".join(equalities))
-    if condition is not None:
-        on = on & condition
-    return facts.join(lookup.withColumnsRenamed(theirs), on, how).drop(*theirs.values())
+    on = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({condition})"])
+    joined = facts.join(lookup.withColumnsRenamed(theirs), F.expr(on), how)
+    return joined.drop("_salt", *theirs.values())
 
 
 def numbered(
@@ -89,13 +102,24 @@ def numbered(
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, spread_by: str
 ) -> DataFrame:
-    """The first ``limit`` rows of each group with their ``position``, for limits in the thousands.
+    """The first ``limit`` rows of each group, with their ``position`` and the ``group_size``.
 
     Spark trims groups before the shuffle only for small limits. Here each group is first ranked in
     salted slices, so that the final ranking sees a bounded number of rows however large it is.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(RANKING_SALTS))
-    for partition in ([*keys, salt], keys):
-        position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        rows = rows.withColumn("position", position).where(F.col("position") <= limit)
-    return rows
+    ranked, weight = rows.withColumn("_salt", salt), F.lit(1)
+    for group in (Window.partitionBy(*keys, "_salt"), Window.partitionBy(*keys)):
+        position, size = F.row_number().over(group.orderBy(*order)), F.sum(weight).over(group)
+        ranked = ranked.withColumns({"position": position, "group_size": size})
+        ranked = ranked.where(F.col("position") <= limit)
+        # A slice's first row stands for all rows of the slice, trimmed ones included.
+        weight = F.expr("if(position = 1, group_size, 0)")
+    return ranked.drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= max(limit, 0)

@@ -28,10 +28,13 @@ TEXT_FIELDS = {
     "raw_use_case": "user_info.row.CAMPAIGN_FLAG",
 }
 
+# What tells calls apart, even if their source has no ids.
+CALL_IDENTITY = ("session_id", "created_at")
+
 # Calls without any usable time are counted here rather than lost.
 UNDATED_CALL_TIME = "TIMESTAMP_NTZ '2020-01-01 00:00:00'"
 
-_TRIMMED_WHEN_LENIENT = ("duration", "answer_time", "call_status", "disposition_code")
+_LENIENTLY_TRIMMED = ("duration", "answer_time", "call_status", "disposition_code", "raw_campaign")
 
 
 def flatten(sessions: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def with_usage(calls: DataFrame, *, lenient: bool = False) -> DataFrame:
     the start time and allow durations beyond 32 bits.
     """
     if lenient:
-        calls = calls.withColumns({name: strip(F.col(name)) for name in _TRIMMED_WHEN_LENIENT})
+        calls = calls.withColumns({name: strip(F.col(name)) for name in _LENIENTLY_TRIMMED})
     parse_clock, seconds_type = (lenient_clock, "BIGINT") if lenient else (strict_clock, "INT")
     stored_at = utc_clock(F.col("created_at"))
     return (

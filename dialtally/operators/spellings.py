@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.text import strip, title_case
 from dialtally.operators.components import component_roots
-from dialtally.operators.scaling import splittable_join, sums
+from dialtally.operators.scaling import salted_join, sums
 from dialtally.operators.sessions import with_geography, with_language, with_use_case
 from dialtally.session import materialize
 from dialtally.vocabulary import Vocabulary
@@ -56,8 +56,8 @@ def state_clusters(calls: DataFrame, vocabulary: Vocabulary, min_length: int = 5
         F.expr("min_by(spelling, struct(-sessions, spelling)) AS suggested"),
         F.expr("count(*) AS cluster_size"),
     )
-    listed = vocabulary.lists("state_alias", F.col("spelling"))
-    return splittable_join(members, clusters, ["root"]).drop("root").withColumn("listed", listed)
+    described = salted_join(members, clusters, ["root"], spread_by=["spelling"]).drop("root")
+    return described.withColumn("listed", vocabulary.lists("state_alias", F.col("spelling")))
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
@@ -71,11 +71,8 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
         spellings.selectExpr("*", "explode(sequence(0, char_length(spelling))) AS kept")
         .selectExpr("*", "explode(array(0, 1)) AS skipped")
         .where("kept + skipped <= char_length(spelling)")
-        .selectExpr(
-            "node",
-            "kept",
-            "unhex(sha2(left(spelling, kept) || substr(spelling, kept + skipped + 1), 256)) AS rest",
-        )
+        .selectExpr("*", "left(spelling, kept) || substr(spelling, kept + skipped + 1) AS letters")
+        .selectExpr("node", "kept", "unhex(sha2(letters, 256)) AS rest")
     )
     smallest = F.min("node").over(Window.partitionBy("kept", "rest"))
     return patterns.select(F.col("node").alias("a"), smallest.alias("b"))

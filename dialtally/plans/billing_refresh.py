@@ -67,8 +67,9 @@ def restate_ledger(
 
     A tenant that cannot be read delivers no documents, so its stored days are kept.
 
-    The plain rules have two weak spots that ``guarded`` closes. A day dated in the future no longer
-    pushes the cutoff past the present, and a ledger of idle days is replaced instead of added to.
+    The plain rules have three weak spots that ``guarded`` closes. A day dated in the future no
+    longer pushes the cutoff past the present, a read of nothing but impossible dates erases no day,
+    and a ledger of idle days is replaced instead of added to.
     """
     if BILLING_CHECKPOINTS in saved:
         checkpoints = saved.read(BILLING_CHECKPOINTS)
@@ -76,7 +77,7 @@ def restate_ledger(
         checkpoints = source.optional("billing_checkpoints")
     latest_day = reference_date(run_time) if guarded else None
     restatement = read_restatement(source, stored_ledger(source, saved), latest_day)
-    saved = saved.write(LEDGER, restatement.ledger(replace_idle=guarded))
+    saved = saved.write(LEDGER, restatement.ledger(guarded=guarded))
     return _commit(restatement, checkpoints, saved, run_time)
 
 

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators import dashboard
-from dialtally.operators.increments import LOOKBACK, Increment, stored_by
-from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup
-from dialtally.operators.scaling import splittable_join
+from dialtally.operators.increments import Increment, stored_by
+from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup, join_tenants
 from dialtally.operators.sessions import clean_calls
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
@@ -105,8 +104,8 @@ def reset_tenants(
     history = CallHistory.load(source, saved)
     run = _Run.read(source, history.checkpoints, run_time, rules, only_first_runs=True)
     recounted = run.increment.without(run.failures).modes
-    kept = splittable_join(history.rollup, recounted, ["tenant"], "left_anti")
-    saved = _replace_rollup(saved, consolidate(kept).unionByName(run.rollup))
+    kept = join_tenants(consolidate(history.rollup), recounted, "left_anti", history.rollup)
+    saved = _replace_rollup(saved, kept.unionByName(run.rollup))
     return run.save_progress(saved, saved.read(ROLLUP)).commit()
 
 
@@ -153,12 +152,12 @@ class _Run:
         only_first_runs: bool = False,
     ) -> _Run:
         def roll_up(sessions: DataFrame) -> DataFrame:
-            return hourly_rollup(clean_calls(sessions, source.vocabulary, lenient=rules.lenient))
+            calls = clean_calls(sessions, source.vocabulary, lenient=rules.lenient)
+            return as_stored(hourly_rollup(calls))
 
         executions = source.fetch("executions")
-        lookback = None if rules.gapless else LOOKBACK
         increment = Increment.find(
-            source["tenants"], checkpoints, executions.rows, run_time, lookback
+            source["tenants"], checkpoints, executions.rows, run_time, by_time_only=rules.gapless
         )
         if only_first_runs:
             increment = increment.without(checkpoints)
@@ -171,10 +170,10 @@ class _Run:
         if only_first_runs or increment.starts_over:
             # Tenants are taken whole, so their calls can be summed before they are chosen.
             everyone = roll_up(sessions.rows)
-            rollup = splittable_join(everyone, readable.modes, ["tenant"], "left_semi")
+            rollup = join_tenants(everyone, readable.modes, "left_semi", sessions.rows)
         else:
             rollup = roll_up(readable.pick(sessions.rows))
-        return cls(increment, failures, as_stored(rollup))
+        return cls(increment, failures, rollup)
 
     def save_progress(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
         saved = saved.write(OUTCOMES, self.increment.outcomes(written_rollup, self.failures))

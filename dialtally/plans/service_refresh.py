@@ -11,7 +11,7 @@ from dialtally.sources.tables import Tables
 
 
 def refresh_service(source: Tables, state_folder: str, run_time: datetime) -> DataFrame:
-    """Refresh the ``calls`` and ``billing`` stores in a folder, and report on each selected tenant."""
+    """Refresh the ``calls`` and ``billing`` stores in a folder, and report on each tenant."""
     calls = refresh_calls(source, Store(source.spark, f"{state_folder}/calls"), run_time)
     billing = refresh_billing(source, Store(source.spark, f"{state_folder}/billing"), run_time)
     return run_report(calls).join(billing.read(BILLING_CHECKPOINTS), "tenant", "left")

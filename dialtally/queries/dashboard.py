@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.operators import dashboard
 from dialtally.operators.dashboard import BREAKDOWN_FIGURES, COMPANY_FIGURES
-from dialtally.operators.rollup import CALL_HOUR, consolidate, repair
+from dialtally.operators.rollup import CALL_HOUR, cleaned_again, consolidate, repair
 from dialtally.plans.call_refresh import rebuild_dashboard
 from dialtally.queries.common import SNAPSHOT_TIME, store_at, with_doubles
 from dialtally.sinks.dashboard_document import dashboard_numbers
@@ -37,35 +38,32 @@ def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, rates, handling time and hours of every tenant that has calls."""
-    active = dashboard.company_entries(_lines(spark, folder)).where("total > 0")
-    return dashboard.ranked(active).selectExpr("label", "position", *COMPANY_FIGURES)
+    return _shown(_lines(spark, folder), "company", figures=COMPANY_FIGURES)
 
 
 def dashboard_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, outcomes and rates per region."""
-    return _breakdown(dashboard.region_entries(_lines(spark, folder)))
+    return _shown(_lines(spark, folder), "region")
 
 
 def dashboard_by_use_case(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, outcomes and rates per use case."""
-    vocabulary = Tables(spark, folder).vocabulary
-    return _breakdown(dashboard.use_case_entries(_lines(spark, folder), vocabulary))
+    return _shown(_cleaned_lines(spark, folder), "usecase")
 
 
 def dashboard_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes per language, and its share of all connected calls."""
-    entries = dashboard.language_entries(_lines(spark, folder), Tables(spark, folder).vocabulary)
-    return _breakdown(entries, "key AS language")
+    return _shown(_cleaned_lines(spark, folder), "language", "key AS language")
 
 
 def dashboard_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, outcomes and rates per day."""
-    return _breakdown(dashboard.date_entries(_lines(spark, folder)), "date(key) AS call_date")
+    return _shown(_lines(spark, folder), "date", "date(key) AS call_date")
 
 
 def dashboard_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, outcomes and rates per hour of the day."""
-    return _breakdown(dashboard.hour_entries(_lines(spark, folder)), "key AS hour_label")
+    return _shown(_lines(spark, folder), "hour", "key AS hour_label")
 
 
 def company_date_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,12 +81,20 @@ def dashboard_rebuild(
 ) -> DataFrame:
     """Publish the dashboard document from the stored rollup, and return every number in it."""
     lines, vocabulary = _lines(spark, folder), Tables(spark, folder).vocabulary
-    return dashboard_numbers(rebuild_dashboard(lines, vocabulary, store_at(spark, output), run_time))
+    published = rebuild_dashboard(lines, vocabulary, store_at(spark, output), run_time)
+    return dashboard_numbers(published)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_lines(Tables(spark, folder)["stored_rollup"])
 
 
-def _breakdown(entries: DataFrame, *keys: str) -> DataFrame:
-    return dashboard.ranked(entries).selectExpr(*keys, "label", "position", *BREAKDOWN_FIGURES)
+def _cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaned_again(_lines(spark, folder), Tables(spark, folder).vocabulary)
+
+
+def _shown(
+    lines: DataFrame, section: str, *keys: str, figures: Sequence[str] = BREAKDOWN_FIGURES
+) -> DataFrame:
+    entries = dashboard.breakdowns(lines, [section]).where("shown")
+    return entries.selectExpr(*keys, "label", "position", *figures)

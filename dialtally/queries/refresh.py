@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.operators import call_audits, increments, tenants
 from dialtally.operators.increments import Increment
-from dialtally.operators.rollup import CALL_HOUR, LABELS
-from dialtally.operators.scaling import splittable_join
+from dialtally.operators.rollup import CALL_HOUR, LABELS, join_tenants
 from dialtally.plans import call_refresh
 from dialtally.plans.call_refresh import OUTCOMES, read_rollup
 from dialtally.queries.common import SNAPSHOT_TIME, store_at, with_doubles
@@ -50,7 +49,7 @@ def rollup_tenant_reset(
     saved = call_refresh.reset_tenants(Tables(spark, folder), store_at(spark, output), run_time)
     reset = saved.read(OUTCOMES).selectExpr("tenant", "outcome = 'done' AS rebuilt")
     rollup = with_doubles(read_rollup(saved).drop(*CALL_HOUR))
-    return splittable_join(rollup, reset, ["tenant"], "left").fillna({"rebuilt": False})
+    return join_tenants(rollup, reset, "left").fillna({"rebuilt": False})
 
 
 def tenant_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +99,7 @@ def processed_id_retention(
     tables = Tables(spark, folder)
     new = new_executions(spark, folder, run_time)
     processed = increments.processed_executions(tables["call_checkpoints"], new)
-    return increments.newest_executions(processed, tables["executions"])
+    return increments.newest_executions(processed, tables["executions"]).drop("group_size")
 
 
 def call_checkpoint_update(

@@ -23,7 +23,7 @@ class SqlTwins:
         return name in self._selects
 
     def statement(self, name: str) -> str:
-        """One self-contained statement, with the files that it reads as common table expressions."""
+        """One self-contained statement, with the files that it reads in a WITH clause."""
         steps = [f"{step} AS (\n{self._selects[step]})" for step in self._steps(name)]
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 

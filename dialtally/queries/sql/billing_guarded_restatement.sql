@@ -21,4 +21,6 @@ UNION ALL
 SELECT *
 FROM ledger_json_import s
 WHERE NOT EXISTS (
-    SELECT 1 FROM fresh f WHERE f.tenant = s.tenant AND f.channel = s.channel AND s.bill_date > cutoff)
+    SELECT 1
+    FROM fresh f
+    WHERE f.tenant = s.tenant AND f.channel = s.channel AND s.bill_date > cutoff)

@@ -1,7 +1,8 @@
 -- Typed sessions and feed messages with their counters under the lenient rules.
 WITH records AS (
     SELECT
-        'table' AS origin, session_id, tenant, make_timestamp(epoch_us(created_at)) AS created_clock,
+        'table' AS origin, session_id, tenant,
+        make_timestamp(epoch_us(created_at)) AS created_clock,
         start_time, duration, answer_time, call_status, code,
         raw_language, raw_state, raw_region, raw_use_case
     FROM flat_calls

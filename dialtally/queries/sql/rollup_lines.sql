@@ -6,10 +6,12 @@ WITH parsed AS (
             list_transform(
                 [total, connected, disposed, duration_sec, positive, negative, other, listen],
                 lambda cell: regexp_replace(cell, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')),
-            lambda cell: if(regexp_full_match(cell, '[+-]?\d{1,12}(\.\d+)?'), cell, '0')) AS numbers,
+            lambda cell: if(regexp_full_match(cell, '[+-]?\d{1,12}(\.\d+)?'), cell, '0')
+        ) AS numbers,
         list_transform(numbers, lambda number: split_part(number, '.', 1)::BIGINT) AS counts,
         regexp_replace(date_label, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS bare_date,
-        upper(regexp_replace(hour_label, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS bare_hour,
+        upper(regexp_replace(hour_label, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
+            AS bare_hour,
         if(regexp_full_match(bare_hour, '(0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M'),
            try_strptime(bare_hour, '%I:%M:%S %p'), NULL) AS clock
     FROM stored_rollup

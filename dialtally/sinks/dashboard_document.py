@@ -1,7 +1,6 @@
 """The dashboard as a nested JSON document, in :mod:`pages <dialtally.sinks.pages>`."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.clock import IST, as_utc
 from dialtally.operators import dashboard
 from dialtally.operators.dashboard import BREAKDOWN_FIGURES, COMPANY_FIGURES, SERIES_FIGURES
+from dialtally.operators.rollup import cleaned_again
 from dialtally.sinks.pages import TENANTS_PER_PAGE, ordered_list, ordered_map
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.vocabulary import Vocabulary
@@ -54,20 +54,14 @@ def dashboard_pages(
 ) -> DataFrame:
     """One row per page of ``page_size`` tenants. The headline figures are on page 0."""
     days, hours, mix = (margins.where(f"margin = '{name}'") for name in dashboard.MARGINS)
-    sections = [
-        dashboard.company_entries(days),
-        dashboard.region_entries(mix),
-        dashboard.use_case_entries(mix, vocabulary),
-        dashboard.language_entries(mix, vocabulary),
-        dashboard.date_entries(days),
-        dashboard.hour_entries(hours),
-    ]
+    # Every margin holds all calls, so each key may come from only one of them.
+    keyed_once = days.union(hours.withColumn("tenant", F.lit(None)))
     entries = (
-        dashboard.ranked(reduce(DataFrame.unionByName, sections))
+        dashboard.breakdowns(keyed_once.union(cleaned_again(mix, vocabulary)), list(_LISTS))
         .withColumn("page_size", F.lit(page_size))
         .withColumn("page", F.expr(f"(position - 1) DIV {_ENTRIES_PER_PAGE}"))
     )
-    listed = entries.where("section <> 'company' OR total > 0").selectExpr(
+    listed = entries.where("shown").selectExpr(
         "page",
         "position",
         *[f"if(section = '{name}', {_entry(name)}, NULL) AS {name}" for name in _LISTS],

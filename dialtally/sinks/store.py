@@ -12,7 +12,7 @@ or deleted::
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from dialtally.files import Location
 
-MAX_INCREMENTS = 24
+FOLD_AT = 12
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +31,8 @@ Merge = Callable[[DataFrame], DataFrame]
 class StoredTable:
     """Where a table's files are and how to read them."""
 
-    folders: Sequence[str]
+    # Each folder, with the number of times that its rows have been folded.
+    folders: Mapping[str, int]
     schema: Mapping[str, Any]
     file_format: str
     options: Mapping[str, str]
@@ -74,21 +75,26 @@ class Snapshot:
         """Write ``rows`` as the table's whole new content."""
         folder = f"{name}-{uuid4().hex}"
         rows.write.save(self.store.table_path(folder), file_format, **options)
-        table = StoredTable([folder], rows.schema.jsonValue(), file_format, options)
+        table = StoredTable({folder: 0}, rows.schema.jsonValue(), file_format, options)
         return replace(self, tables={**self.tables, name: table})
 
     def add(self, name: str, rows: DataFrame, merge: Merge | None = None) -> Snapshot:
         """Write ``rows`` as an increment, at a cost that does not depend on the table's size.
 
-        Once there are many increments they are rewritten as one, passing through ``merge``.
+        A dozen increments are folded into one through ``merge``, a dozen of those again, and so on.
+        Readers thus meet few folders, and a row is rewritten only a few times.
         """
-        earlier = self.tables[name].folders if name in self else []
-        if len(earlier) >= self.store.max_increments:
-            whole = self.read(name).unionByName(rows)
-            return self.write(name, merge(whole) if merge else whole)
-        added = self.write(name, rows).tables[name]
-        table = replace(added, folders=[*earlier, *added.folders])
-        return replace(self, tables={**self.tables, name: table})
+        kept = dict(self.tables[name].folders) if name in self else {}
+        folded, level = {}, 0
+        while list(kept.values()).count(level) + 1 >= self.store.fold_at:
+            folded |= {folder: kept.pop(folder) for folder in list(kept) if kept[folder] == level}
+            level += 1
+        if folded:
+            rows = self._with_folders(name, folded).read(name).unionByName(rows)
+            rows = merge(rows) if merge else rows
+        written = self.write(name, rows)
+        [folder] = written.tables[name].folders
+        return written._with_folders(name, {**kept, folder: level})
 
     def commit(self, **notes: Any) -> Snapshot:
         """Make the changes current. Fails if another job has committed since this one began."""
@@ -96,6 +102,10 @@ class Snapshot:
         self.store.record(committed)
         return committed
 
+    def _with_folders(self, name: str, folders: Mapping[str, int]) -> Snapshot:
+        table = replace(self.tables[name], folders=folders)
+        return replace(self, tables={**self.tables, name: table})
+
 
 @dataclass(frozen=True)
 class Store:
@@ -103,7 +113,11 @@ class Store:
 
     spark: SparkSession
     folder: str
-    max_increments: int = MAX_INCREMENTS
+    fold_at: int = FOLD_AT
+
+    def __post_init__(self) -> None:
+        if self.fold_at < 2:
+            raise ValueError("it takes at least two increments to fold")
 
     def current(self) -> Snapshot:
         """The last committed snapshot, which is empty in a new store."""

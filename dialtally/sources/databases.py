@@ -5,10 +5,10 @@ Both sources here wrap plain :class:`Tables`, from which the settings and any ol
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.json_values import unwrapped
-from dialtally.operators.scaling import splittable_join
+from dialtally.operators.scaling import salted_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
 from dialtally.schemas import TABLES
-from dialtally.session import materialize, no_rows
+from dialtally.session import materialize, work_folder
 from dialtally.sources.json_documents import with_document
 from dialtally.sources.session_feed import parse_messages
 from dialtally.sources.tables import Fetched, Tables
@@ -62,25 +62,27 @@ class TenantDatabases(Tables):
     def fetch(self, name: str, wanted: Column | None = None) -> Fetched:
         """The ``wanted`` rows of a table, leaving out the databases that are not selected."""
         wanted = F.lit(True) if wanted is None else wanted
+        schema, work = StructType.fromDDL(TABLES[name]), work_folder(self.spark)
+        selected = self._databases.join(selected_tenants(self["tenants"]), "tenant", "left_semi")
+        folders = {row.tenant: f"{work}/{index}" for index, row in enumerate(selected.collect())}
         errors: dict[str, str] = {}
 
-        def land(database: str) -> DataFrame:
+        def land(database: str) -> None:
             try:
                 rows = self._open_table(database, name).withColumn("tenant", F.lit(database))
-                return materialize(rows.to(StructType.fromDDL(TABLES[name])).where(wanted))
+                rows.to(schema).where(wanted).write.parquet(folders[database])
             except (PySparkException, Py4JJavaError) as error:
                 errors[database] = str(error).partition("\n")[0]
                 log.warning("cannot read %s of %s: %s", name, database, errors[database])
-                return no_rows(self.spark, TABLES[name])
 
-        selected = self._databases.join(selected_tenants(self["tenants"]), "tenant", "left_semi")
         with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
-            landed = list(pool.map(land, [row.tenant for row in selected.collect()]))
-        shared = splittable_join(self.optional(name), self._databases, ["tenant"], "left_anti")
-        by_tenant = F.map_from_arrays(F.lit(list(errors)), F.lit(list(errors.values())))
-        failures = self.spark.tvf.explode(by_tenant.cast("MAP<STRING, STRING>"))
-        rows = reduce(DataFrame.unionByName, landed, shared.where(wanted))
-        return Fetched(rows, failures.toDF("tenant", "error"))
+            list(pool.map(land, folders))
+        landed = [folder for database, folder in folders.items() if database not in errors]
+        rows = _of_other_tenants(self.optional(name).where(wanted), self._databases)
+        if landed:
+            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*landed))
+        by_tenant = F.from_json(F.lit(json.dumps(errors)), "MAP<STRING, STRING>")
+        return Fetched(rows, self.spark.tvf.explode(by_tenant).toDF("tenant", "error"))
 
 
 def mongodb_databases(shared: Tables, databases: Sequence[str] | None = None) -> TenantDatabases:
@@ -130,9 +132,15 @@ class ExportedDatabases(Tables):
         parsed = materialize(_parse_export(name, documents))
         error = F.lit(f"unreadable document in {collection}").alias("error")
         failures = materialize(parsed.where("broken").select("tenant", error).distinct())
+        if broken := failures.count():
+            log.warning("the %s export of %d tenants is unreadable", collection, broken)
         rows = parsed if wanted is None else parsed.where(wanted)
-        whole = splittable_join(rows, failures, ["tenant"], "left_anti")
-        return Fetched(whole.to(StructType.fromDDL(TABLES[name])), failures)
+        rows = rows.to(StructType.fromDDL(TABLES[name]))
+        return Fetched(_of_other_tenants(rows, failures), failures)
+
+
+def _of_other_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
+    return salted_join(rows, tenants, ["tenant"], "left_anti", spread_by=rows.columns)
 
 
 def _fields(name: str) -> StructType:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.clock import parse_date_label, parse_hour_label
 from dialtally.functions.text import strip
 from dialtally.operators.rollup import COUNTERS, DIMENSIONS, LABELS, STORED_KEYS, STORED_SECONDS
-from dialtally.operators.scaling import splittable_join
+from dialtally.operators.scaling import salted_join
 from dialtally.schemas import ROLLUP_CSV_HEADER
 from dialtally.session import materialize
 
@@ -37,7 +37,7 @@ def read_cells(spark: SparkSession, path: str, max_columns: int = 64) -> DataFra
         F.col("_metadata.file_path").alias("file"), F.expr(f"array({', '.join(slots)}) AS line")
     )
     picked = [f"if({cell} > 0, ifnull(line[{cell} - 1], ''), NULL) AS {cell}" for cell in CELLS]
-    with_layout = splittable_join(lines, _layouts(lines), ["file"])
+    with_layout = salted_join(lines, _layouts(lines), ["file"], spread_by=["line"])
     return with_layout.where("line <> header").selectExpr(*picked)
 
 

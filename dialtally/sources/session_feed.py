@@ -35,14 +35,15 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     unless it has ISO text for that field, bare or under ``$date``, and otherwise ``ok``.
     """
     duration = F.col("document.call_info.Duration")
-    seconds = F.when(is_number(duration), duration.try_cast("BIGINT")).otherwise(
-        whole_number(strip(duration.try_cast("STRING")))
+    as_text = F.when(is_number(duration), duration.try_cast("BIGINT").cast("STRING")).otherwise(
+        duration.try_cast("STRING")
     )
     return (
         with_call_document(feed, F.col("payload"))
         .withColumn("created_at", unwrapped(F.col("document.created_at"), "$date"))
         .withColumn("created_at", computed_once(iso_clock_as_utc(F.col("created_at"))))
-        .withColumn("seconds", seconds)
+        .withColumn("Duration", as_text)
+        .withColumn("seconds", whole_number(strip(F.col("Duration"))))
         .selectExpr(
             "message_id",
             "tenant",
@@ -52,7 +53,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
             "created_at",
             "if(document IS NULL, NULL, ifnull(seconds, 0L)) AS duration_sec",
             "document.execution_id",
-            """struct(document.call_info.StartTime, string(seconds) AS Duration,
+            """struct(document.call_info.StartTime, Duration,
                       document.call_info.AnswerTime, document.call_info.CallStatus) AS call_info""",
             "document.model_data",
             "document.user_info",

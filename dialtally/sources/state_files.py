@@ -12,7 +12,7 @@ from dialtally.sources.json_documents import with_document
 
 
 def read_call_checkpoints(spark: SparkSession, path: str) -> DataFrame:
-    """Entries are ``{"last_time": ..., "done_ids": [...]}`` or, in the older format, just a time."""
+    """Entries are ``{"last_time": ..., "done_ids": [...]}`` or, in the older format, a time."""
     return _entries(spark, path, "VARIANT").select(
         "tenant",
         iso_clock_as_utc(unwrapped(F.col("entry"), "last_time")).alias("last_time"),

@@ -15,6 +15,11 @@ from dialtally.vocabulary import Vocabulary
 
 FAILURES = "tenant STRING, error STRING"
 
+# Tables of JSON text, which compresses so well that a few megabytes take seconds to parse.
+_SLOW_TO_PARSE = ("session_feed", "stored_ledger")
+_SMALL_FILE_BYTES = 32 * 2**20
+_BYTES_PER_PARSING_TASK = 2**17
+
 
 class Fetched(NamedTuple):
     """The rows that a source delivered, and the (tenant, error) of those it could not read."""
@@ -51,7 +56,8 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.given:
             return self.given[name]
-        return self.spark.read.load(self._path(name), self.file_format, TABLES[name])
+        rows = self.spark.read.load(self._path(name), self.file_format, TABLES[name])
+        return self._spread(rows, name) if name in _SLOW_TO_PARSE else rows
 
     def optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it is absent."""
@@ -78,6 +84,14 @@ class Tables:
         """The cleaning rules of the ``vocabulary`` table, or the default ones without it."""
         return Vocabulary.from_table(self["vocabulary"]) if "vocabulary" in self else Vocabulary()
 
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out the rows of a lone small file, which one task would otherwise parse alone."""
+        size = Location(self.spark, self._path(name)).file_size()
+        if size is None or size > _SMALL_FILE_BYTES:
+            return rows
+        tasks = min(size // _BYTES_PER_PARSING_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 1 else rows
+
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise LookupError(f"table {name!r} was not given, and there is no folder to read")

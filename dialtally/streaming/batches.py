@@ -23,11 +23,12 @@ def commit_batches(
     set to an interval such as ``"5 minutes"`` the query keeps running; otherwise it ends once it
     has drained the input.
     """
+    saved = store.current()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        saved = store.current()
+        nonlocal saved
         if batch_id > saved.notes.get("batch_id", -1):
-            write(saved, batch).commit(batch_id=batch_id)
+            saved = write(saved, batch).commit(batch_id=batch_id)
         else:
             # Stateful steps save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators.dashboard import scorecard
 from dialtally.operators.rollup import CALL_HOUR, COUNTERS, STORED_SECONDS, hourly_rollup, tally
-from dialtally.operators.scaling import splittable_join
-from dialtally.operators.sessions import clean_calls, measured_calls
+from dialtally.operators.scaling import salted_join
+from dialtally.operators.sessions import CALL_IDENTITY, clean_calls, measured_calls
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.session_feed import accepted_sessions, parse_messages
 from dialtally.streaming.batches import commit_batches, first_sightings
@@ -78,7 +78,7 @@ def start_scorecard(
     last_times = checkpoints.select("tenant", "last_time")
 
     def write(saved: Snapshot, batch: DataFrame) -> Snapshot:
-        new = splittable_join(batch, last_times, ["tenant"], "left").where(
+        new = salted_join(batch, last_times, ["tenant"], "left", spread_by=CALL_IDENTITY).where(
             "last_time IS NULL OR created_at > last_time"
         )
         added = tally(new, "tenant").withColumn(
@@ -89,7 +89,7 @@ def start_scorecard(
     saved = store.current()
     if TENANT_COUNTERS not in saved:
         _with_scorecard(saved, stored_rollup).commit()
-    calls = measured_calls(sessions, vocabulary).select("tenant", "created_at", *COUNTERS)
+    calls = measured_calls(sessions, vocabulary).select("tenant", *CALL_IDENTITY, *COUNTERS)
     return commit_batches(calls, store, write, every)
 
 

@@ -12,7 +12,8 @@ from dialtally.streaming import billing, calls, executions
 
 def hourly_rollup(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """The hourly rollup of ``call_sessions``."""
-    return calls.start_hourly_rollup(source.stream("call_sessions"), source.vocabulary, store, every)
+    sessions = source.stream("call_sessions")
+    return calls.start_hourly_rollup(sessions, source.vocabulary, store, every)
 
 
 def feed_rollup(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:

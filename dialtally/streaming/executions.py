@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators.increments import EXECUTION, LOOKBACK
-from dialtally.operators.scaling import splittable_join, sums
+from dialtally.operators.scaling import salted_join, sums
 from dialtally.operators.sessions import measured_calls
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.streaming.batches import commit_batches, first_sightings
@@ -74,8 +74,8 @@ def read_progress(saved: Snapshot) -> DataFrame:
     )
 
 
-def _write_progress(saved: Snapshot, batch: DataFrame) -> Snapshot:
-    batch.persist()
+def _write_progress(saved: Snapshot, arrivals: DataFrame) -> Snapshot:
+    batch = arrivals.groupBy(*EXECUTION, "slot", "opens", "stored").agg(*sums(*_COUNTED)).persist()
     try:
         calls = batch.where("stored IS NOT NULL").drop("opens")
         opened = _slots(batch.where("opens IS NOT NULL"))
@@ -102,20 +102,21 @@ def _slots(sightings: DataFrame) -> DataFrame:
     pieces = sightings.selectExpr(
         *EXECUTION,
         f"""stack(2, slot, opens, NULL, slot + 1, NULL, opens + {_micros(FOLLOWED_FOR)})
-            AS (window_slot, open_from, open_until)""",
+            AS (slot, open_from, open_until)""",
     )
     return _merge_slots(pieces)
 
 
 def _merge_slots(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy(*EXECUTION, "window_slot").agg(
+    return pieces.groupBy(*EXECUTION, "slot").agg(
         F.expr("min(open_from) AS open_from"), F.expr("max(open_until) AS open_until")
     )
 
 
 def _within(calls: DataFrame, windows: DataFrame, how: str = "left_semi") -> DataFrame:
-    inside = F.expr("slot = window_slot AND (stored >= open_from OR stored < open_until)")
-    return splittable_join(calls, windows, EXECUTION, how, inside)
+    inside = "stored >= open_from OR stored < open_until"
+    keys = [*EXECUTION, "slot"]
+    return salted_join(calls, windows, keys, how, spread_by=["stored"], condition=inside)
 
 
 def _by_execution(calls: DataFrame) -> DataFrame:

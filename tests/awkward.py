@@ -42,7 +42,7 @@ CALL_TEXT = {
     "status": [None, "failed", " completed", "COMPLETED", "completed", "completed"],
     "code": [None, "", " ", "ptp", "PTP\xa0", "greeting only", "NC", "XYZ"],
     "language": [
-        *[None, "", "? ?", "1e3", "NaN", "-.5", "१२", "1d", "***", " Hindi　", "te_IN"],
+        *[None, "", "? ?", "1e3", "NaN", "-.5", "१२", "1d", "***", "\u2003Hindi\u3000", "te_IN"],
         *["hindi, tamil/telugu", "english/hindi", "/hindi", "hi - en", "multi_language", "o'dia2x"],
     ],
     "state": [
@@ -154,7 +154,7 @@ def _tables(random):
         "stored_rollup": [*lines, *lines[:30], idle_line],
         "stored_ledger": [(name, _maybe_corrupted(random, ledger())) for name in TENANTS],
         "call_checkpoints": [
-            (name, utc(pick(INSTANTS[4:])), pick([None, [], ["e1", "e1", None, "gone"], EXECUTIONS]))
+            (name, utc(pick(INSTANTS[4:])), pick([None, [], ["e1", "e1", None, "e9"], EXECUTIONS]))
             for name in TENANTS
             if name not in ("idle", "lost")
         ],
@@ -166,5 +166,6 @@ def _tables(random):
 
 
 def _maybe_corrupted(random, text):
-    broken = [None, "", "null", text[:-1], f"{text} junk", f"[{text}]", f"{text},{text}", f"{text}]"]
+    broken = [None, "", "null", text[:-1], f"{text} junk", f"{text}]"]
+    broken += [f"[{text}]", f"{text},{text}"]
     return random.choice(broken) if random.random() < 0.15 else text

@@ -12,7 +12,7 @@ from dialtally.sources.ledger_json import parse_ledgers
 from tests.faults import stop_at_first_commit
 from tests.rows import call_bill, frame, sms_bill, source, tenant, tuples, utc
 
-AS_OF = date(2024, 5, 22)
+AS_OF, EVENING = date(2024, 5, 22), utc("2024-05-22 16:30")
 
 
 def today(spark, bills, floors=()):
@@ -39,6 +39,31 @@ def test_restatement_replaces_the_days_after_the_cutoff(spark):
     assert tuples(restated, "tenant", "day(bill_date)", "calls") == sorted(expected, key=repr)
 
 
+def test_the_guarded_rules_close_three_weak_spots(spark, store):
+    ledgers = {
+        "ahead": {"2024-05-20": {"calls": 1}, "2024-12-31": {"calls": 1}},
+        "idle": {"2024-05-20": {"duration_sec": 5}},
+        "impossible": {"2024-05-20": {"calls": 1}},
+    }
+    tables = source(
+        spark,
+        tenants=list(map(tenant, ledgers)),
+        stored_ledger=[(name, json.dumps({"call": days})) for name, days in ledgers.items()],
+        call_billing=[
+            call_bill("ahead", "2024-05-22", calls=2),
+            call_bill("idle", "2024-05-20", seconds=5),
+            call_bill("impossible", (2024, 5, 32)),
+        ],
+        sms_billing=[],
+    )
+    saved = billing_refresh.restate_ledger(tables, store.current(), EVENING, guarded=True)
+    assert tuples(saved.read(LEDGER), "tenant", "day(bill_date)", "calls", "duration_sec") == [
+        ("ahead", 22, 2, 0),
+        ("idle", 20, 0, 5),
+        ("impossible", 20, 1, 0),
+    ]
+
+
 def test_totals_add_up_rounded_tenants(spark):
     periods = today(spark, [call_bill(name, "2024-05-22", cost="1.004") for name in "ab"])
     totals = grand_totals(periods, AS_OF).where("period_name = 'today'")

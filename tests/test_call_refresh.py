@@ -33,7 +33,7 @@ def test_exclusions_apply_only_without_an_include_list(spark):
 
 
 def test_successive_runs_count_each_call_once_despite_stops(spark, tmp_path):
-    state = Store(spark, str(tmp_path / "state"), max_increments=2)
+    state = Store(spark, str(tmp_path / "state"), fold_at=3)
     polls = [poll("acme", "e1", "2024-05-22 11:00")]
     calls = [call("acme", "e1", "2024-05-22 11:05", start="2024-05-22 16:30:00")]
 
@@ -61,6 +61,20 @@ def test_successive_runs_count_each_call_once_despite_stops(spark, tmp_path):
     assert tuples(dashboard_numbers(saved)) == tuples(dashboard_numbers(rebuilt))
 
 
+def test_a_gapless_run_misses_nothing_and_a_standard_run_can_follow(spark, store):
+    stored = {"old": "2024-05-22 11:00", "new": "2024-05-22 11:30", None: "2024-05-22 12:30"}
+    tables = source(
+        spark,
+        tenants=[tenant("acme")],
+        executions=[poll("acme", "new", "2024-05-22 11:00")],
+        call_sessions=[call("acme", execution, time) for execution, time in stored.items()],
+        call_checkpoints=[("acme", YESTERDAY, ["old"])],
+    )
+    gapless = call_refresh.CallRules(gapless=True)
+    assert totals(refresh_calls(tables, store, NOON, gapless)) == {"acme": 2}
+    assert totals(refresh_calls(tables, store, ONE)) == {"acme": 3}
+
+
 def test_stored_rows_are_discarded_when_no_selected_tenant_has_a_checkpoint(spark, store):
     tables = source(
         spark,
@@ -100,7 +114,7 @@ def test_checkpoints_keep_the_newest_ids(spark):
         frame(spark, "executions", polls),
         NOON,
     )
-    outcomes = frame(spark, "tenant STRING, outcome STRING", [("acme", "done")])
+    outcomes = increment.modes.selectExpr("*", "'done' AS outcome")
     advanced = increment.advance(outcomes, kept_ids=3)
     assert tuples(advanced, "done_ids", "dropped_count") == [(["a-new", "y", "z-old"], 1)]
 

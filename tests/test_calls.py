@@ -28,7 +28,8 @@ TAMIL_ROW = ("TAMIL NADU", "PDM", "tamil", "SOUTH", "05-01-2024", "03:00:00 PM")
 
 
 def cleaned(spark, records, vocabulary=None, **options):
-    return clean_calls(frame(spark, "call_sessions", records), vocabulary or Vocabulary(), **options)
+    sessions = frame(spark, "call_sessions", records)
+    return clean_calls(sessions, vocabulary or Vocabulary(), **options)
 
 
 def labelled(calls):
@@ -113,7 +114,7 @@ def test_headline_rates_are_uncapped_and_company_rates_are_capped(spark):
 
 def test_languages_show_their_share_of_all_connected_calls(spark):
     calls = cleaned(spark, [*SIX_CALLS, answered(), answered()])
-    entries = dashboard.ranked(dashboard.language_entries(calls, Vocabulary()))
+    entries = dashboard.breakdowns(calls, ["language"]).where("shown")
     assert tuples(entries, "position", "label", "conn_pct") == [(1, "Hindi", 0), (2, "Tamil", 50)]
 
 

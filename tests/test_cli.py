@@ -41,7 +41,8 @@ def test_billing_reports_offline_from_a_ledger_file(store, tmp_path):
     ledger = write_lines(tmp_path / "old.json", {"acme": {"call": {"2024-05-22": {"calls": 4}}}})
     common = ["--store", store.folder, "--input", str(tmp_path), "--format", "json", *RUN_TIME]
     assert main(["refresh-billing", "--offline", "--ledger-json", ledger, *common]) == 0
-    assert ("today", 4) in tuples(store.current().read(PUBLISHED_TOTALS), "period_name", "call_calls")
+    totals = store.current().read(PUBLISHED_TOTALS)
+    assert ("today", 4) in tuples(totals, "period_name", "call_calls")
 
 
 def test_reports_are_stored_and_status_lists_what_they_replaced(store, data_dir, capsys):

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dialtally import Tables, Vocabulary
+from dialtally import Vocabulary
 from dialtally.models import forecast, propensity, segments
 from dialtally.operators.ledger import daily_ledger, sms_charges
 from dialtally.operators.sessions import clean_calls
@@ -61,7 +61,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, any_folder):
         assert row.calls == len(durations)
         for quantile, value in ((0.5, row.p50_sec), (0.9, row.p90_sec), (0.99, row.p99_sec)):
             assert value in durations
-            assert (durations < value).mean() - 0.01 <= quantile <= (durations <= value).mean() + 0.01
+            assert (durations < value).mean() <= quantile + 0.01
+            assert (durations <= value).mean() >= quantile - 0.01
 
 
 def test_reach_is_within_five_percent(spark, any_folder):
@@ -82,7 +83,8 @@ def test_heavy_campaigns_hold_the_large_and_none_of_the_small(spark, any_folder)
     heavy = result(spark, insights.approx_heavy_campaigns, any_folder)
     heavy = heavy.set_index(["tenant", "campaign"]).sessions
     shares = sizes / sizes.sum()
-    assert set(sizes[shares >= 0.002].index) <= set(heavy.index) <= set(sizes[shares >= 0.001].index)
+    assert set(heavy.index) >= set(sizes[shares >= 0.002].index)
+    assert set(heavy.index) <= set(sizes[shares >= 0.001].index)
     assert (sizes[heavy.index] == heavy).all()
 
 
@@ -113,7 +115,8 @@ def test_outcome_scores_beat_the_duration_alone(spark, folder, calls):
 
 def test_connect_scores_ignore_what_the_call_revealed(spark):
     def pair(start):
-        return [answered(start=start, language="tamil", duration="60", code="PTP"), call(start=start)]
+        revealed = {"language": "tamil", "duration": "60", "code": "PTP"}
+        return [answered(start=start, **revealed), call(start=start)]
 
     records = pair("2024-04-01 10:00:00") * 50 + pair("2024-05-06 10:00:00")
     scores = tuples(propensity.connect_scores(cleaned(spark, records), MAY), "probability")
@@ -148,7 +151,8 @@ def test_the_forecast_ignores_later_days_and_survives_odd_histories(spark):
         sms_bill("idle", "2024-04-11"),
         sms_bill("gone", "2024-04-10", cost="5"),
     ]
-    ledger, last_known = daily_ledger(sms_charges(frame(spark, "sms_billing", bills))), date(2024, 5, 8)
+    ledger = daily_ledger(sms_charges(frame(spark, "sms_billing", bills)))
+    last_known = date(2024, 5, 8)
     with_later, without = (
         tuples(forecast.cost_forecast(days, last_known), "tenant", "bill_date", "forecast_cost")
         for days in (ledger, ledger.where(F.col("bill_date") <= last_known))

@@ -19,7 +19,7 @@ def check(spark, function, cases, value_type="STRING"):
 
 
 @few_examples
-@given(st.lists(st.text(WHITE_SPACE + "a​ह😀"), min_size=20))
+@given(st.lists(st.text(WHITE_SPACE + "a\u200bह😀"), min_size=20))
 def test_strip_removes_unicode_white_space(spark, texts):
     assert evaluate(spark, strip, texts) == [text.strip() for text in texts]
 

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large and skewed data, checked on their plans and results."""
 
 import re
+from collections import Counter
 from random import Random
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from dialtally import Tables
 from dialtally.cli import REPORTS
 from dialtally.operators.components import component_roots
 from dialtally.operators.increments import Increment
-from dialtally.operators.scaling import first_per_group, numbered, splittable_join
+from dialtally.operators.scaling import first_per_group, numbered, salted_join
 from dialtally.session import materialize, shared_root
 from tests.rows import frame, poll, tenant, tuples, utc
 
@@ -30,19 +31,25 @@ def plan(rows, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_between_aggregates_on_that_key(fresh, capsys, how):
+@pytest.mark.parametrize(
+    ("how", "hot_key"), [("inner", 0), ("left", "NULL"), ("left_semi", 0), ("left_anti", 999)]
+)
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(fresh, how, hot_key):
     fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fresh.conf.set("spark.sql.adaptive.enabled", "false")
     fresh.conf.set("spark.sql.shuffle.partitions", "32")
-    fresh.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    fresh.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = fresh.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) key", "hash(id) n")
-    lookup = fresh.range(1800).groupBy(F.expr("id % 900 AS key")).count()
-    joined = splittable_join(facts, lookup, ["key"], how).groupBy("key").sum()
-    plain = facts.join(lookup, "key", how).groupBy("key").sum()
-    assert sorted(joined.collect()) == sorted(plain.collect())
-    assert "skew=true" in plan(joined, capsys)
-    assert "skew=true" not in plan(plain, capsys)
+    facts = fresh.range(60_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS key", "id")
+    lookup = fresh.range(900).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(facts, lookup, ["key"], how, spread_by=["id"])
+    assert tuples(joined) == tuples(facts.join(lookup, "key", how))
+    per_task = Counter(tuples(joined, "spark_partition_id()"))
+    assert max(per_task.values()) < 0.1 * per_task.total()
+
+
+def test_a_small_lookup_is_joined_without_a_shuffle(spark, capsys):
+    facts = spark.range(60_000).selectExpr("id % 7 AS key", "id")
+    joined = salted_join(facts, spark.range(5).toDF("key"), ["key"], spread_by=["id"])
+    assert "hashpartitioning" not in plan(joined, capsys)
 
 
 def test_numbering_runs_across_partitions(fresh):
@@ -58,8 +65,10 @@ def test_numbering_runs_across_partitions(fresh):
 def test_salted_ranking_finds_the_true_leaders(spark):
     rows = spark.range(30_000).selectExpr("if(id < 3, 'small', 'hot') AS key", "id")
     leaders = first_per_group(rows, ["key"], [F.desc("id")], 5, spread_by="id")
-    expected = [("hot", p, 30_000 - p) for p in range(1, 6)] + [("small", p, 3 - p) for p in (1, 2, 3)]
+    expected = [("hot", p, 30_000 - p) for p in range(1, 6)]
+    expected += [("small", p, 3 - p) for p in (1, 2, 3)]
     assert tuples(leaders, "key", "position", "id") == expected
+    assert dict(tuples(leaders, "key", "group_size")) == {"hot": 29_997, "small": 3}
 
 
 def test_components_of_long_shuffled_chains_and_a_hub(spark):
@@ -79,7 +88,8 @@ def test_an_hourly_read_is_narrowed_at_the_scan(spark, data_dir, capsys):
         utc("2024-05-22 01:00"),
     )
     sessions = Tables(spark, str(data_dir / "sf0.001"))["call_sessions"]
-    [pushed] = re.findall("PushedFilters.*", plan(sessions.where(increment.source_filter()), capsys))
+    narrowed = sessions.where(increment.source_filter())
+    [pushed] = re.findall("PushedFilters.*", plan(narrowed, capsys))
     for condition in ("(tenant,new)", "LessThanOrEqual(execution_id,e7)", "GreaterThan(created_at"):
         assert condition in pushed
 

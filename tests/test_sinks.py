@@ -53,8 +53,8 @@ def test_the_second_of_two_overlapping_jobs_cannot_commit(spark, store):
 
 
 def test_increments_are_folded_once_there_are_many(spark, tmp_path):
-    saved = Store(spark, str(tmp_path), max_increments=2).current()
-    for added, folders in enumerate([1, 2, 1, 2], start=1):
+    saved = Store(spark, str(tmp_path), fold_at=2).current()
+    for added, folders in enumerate([1, 1, 2, 1, 2, 2, 3, 1], start=1):
         saved = saved.add("sum", spark.range(1, 2), total).commit()
         assert len(saved.paths("sum")) == folders
         assert tuples(saved.read_merged("sum", total)) == [(added,)]
@@ -117,7 +117,8 @@ def test_paging_does_not_change_the_billing_document(spark, store, awkward_dir):
 def test_the_billing_document_keeps_nulls_and_the_report_order(spark, store):
     tenants = [tenant("a"), tenant("b", report_order=2), tenant("c", report_order=1)]
     tables = source(spark, tenants=tenants, stored_ledger=[("c", '{"sms": {"2024-05-22": {}}}')])
-    [document] = pages(refresh_billing(tables, store, SNAPSHOT_TIME, offline=True), BILLING_DOCUMENT)
+    saved = refresh_billing(tables, store, SNAPSHOT_TIME, offline=True)
+    [document] = pages(saved, BILLING_DOCUMENT)
     assert [company["db"] for company in document["companies"]] == ["c", "b", "a"]
     assert document["companies"][0]["latest_sms_date"] is None
     assert list(document["totals"]) == list(document["companies"][0]["call"]) == list(PERIODS)

@@ -84,7 +84,10 @@ def test_csv_files_of_different_layouts_are_matched_by_header(spark, tmp_path):
         'acme,"GOA, ""N""\nside",2,1,1,\r\n'
         "acme, padded ,-,1\r\n"
     )
-    older = '﻿ Total_calls ,Company name,Positive disposition,State\n3.0,acme,2,"GOA, ""N""\nside"'
+    older = (
+        "\ufeff Total_calls ,Company name,Positive disposition,State\n"
+        '3.0,acme,2,"GOA, ""N""\nside"'
+    )
     (tmp_path / "current.csv").write_bytes(current.encode())
     (tmp_path / "older file.csv").write_bytes(older.encode())
     merged = consolidate(rollup_lines(read_cells(spark, str(tmp_path))))
@@ -125,7 +128,8 @@ def test_state_files_become_tables(spark, tmp_path):
     ]
     notes = {"acme": {"last_run": time, "sms_last_date": "2024-05-20"}}
     notes = read(state_files.read_billing_checkpoints, notes)
-    assert tuples(notes, "unix_seconds(last_run)", "sms_last_date") == [(seconds, date(2024, 5, 20))]
+    assert tuples(notes, "unix_seconds(last_run)") == [(seconds,)]
+    assert tuples(notes, "call_last_date", "sms_last_date") == [(None, date(2024, 5, 20))]
     ledgers = read(state_files.read_stored_ledger, {"acme": {"sms": {"2024-05-20": {"cost": 1.5}}}})
     assert tuples(parse_ledgers(ledgers), "tenant", "channel", "cost") == [("acme", "sms", 1.5)]
 

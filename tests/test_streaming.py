@@ -22,7 +22,7 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def deliver(spark, inbox, tmp_path):
     """Add one file per table and start the job anew, until it has drained them."""
-    store, numbers = Store(spark, str(tmp_path / "store"), max_increments=2), count()
+    store, numbers = Store(spark, str(tmp_path / "store"), fold_at=3), count()
 
     def run(job, **tables):
         for name, records in tables.items():
@@ -42,7 +42,8 @@ def test_late_calls_reach_their_hour_and_a_replay_adds_nothing(deliver, after):
     with stop_at_first_commit(after=after):
         deliver(catalog.hourly_rollup, call_sessions=[old])
     saved = deliver(catalog.hourly_rollup, call_sessions=[old, call(stored=None)])
-    assert tuples(calls.read_hourly_rollup(saved), "call_hour", "total") == [(0, 1), (15, 3), (9, 1)]
+    rollup = calls.read_hourly_rollup(saved)
+    assert tuples(rollup, "call_hour", "total") == [(0, 1), (15, 3), (9, 1)]
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -78,7 +79,8 @@ def test_documents_of_both_channels_add_to_their_day(deliver):
     bills = [call_bill("acme", "2023-01-01", cost="0.25"), call_bill("acme", (2024, 2, 30))]
     deliver(catalog.billing_ledger, call_billing=bills, sms_billing=[])
     sms = [sms_bill("acme", "2023-01-01", cost=cost, production_cost="2") for cost in (None, "0")]
-    ledger = billing.read_ledger(deliver(catalog.billing_ledger, call_billing=bills, sms_billing=sms))
+    saved = deliver(catalog.billing_ledger, call_billing=bills, sms_billing=sms)
+    ledger = billing.read_ledger(saved)
     assert tuples(ledger, "channel", "cost", "documents") == [("call", 0.5, 2), ("sms", 2, 2)]
 
 
@@ -91,7 +93,8 @@ def test_an_execution_is_emitted_once_even_if_it_stays_timely_for_months(deliver
     deliver(catalog.new_executions, executions=early)
     deliver(catalog.new_executions, executions=[poll("other", "future", "2024-05-22")])
     saved = deliver(catalog.new_executions, executions=[poll("acme", "future", "2024-12-01")])
-    assert tuples(saved.read(executions.NEW_EXECUTIONS)) == [("acme", "future"), ("other", "future")]
+    emitted = saved.read(executions.NEW_EXECUTIONS)
+    assert tuples(emitted) == [("acme", "future"), ("other", "future")]
 
 
 def test_progress_equals_a_brute_force_match_in_any_order(deliver):
