@@ -65,16 +65,30 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
 
     Two spellings are that close exactly if they share a pattern with one gap, which stands for one
     letter or none. All spellings of a pattern are neighbours, so linking each to the smallest is
-    enough, and the alphabet bounds their number. Digests keep long texts out of the shuffle.
+    enough, and the alphabet bounds their number.
+
+    Patterns travel as digests. A long text is cut into blocks, and the letters outside a block are
+    digested once for all gaps inside it, so that the work does not grow with its length squared.
     """
-    patterns = (
-        spellings.selectExpr("*", "explode(sequence(0, char_length(spelling))) AS kept")
-        .selectExpr("*", "explode(array(0, 1)) AS skipped")
-        .where("kept + skipped <= char_length(spelling)")
-        .selectExpr("*", "left(spelling, kept) || substr(spelling, kept + skipped + 1) AS letters")
-        .selectExpr("node", "kept", "unhex(sha2(letters, 256)) AS rest")
+    blocks = (
+        spellings.selectExpr("node", "spelling", "explode(array(0, 1)) AS gap")
+        .selectExpr("*", "char_length(spelling) - gap AS letters")
+        .selectExpr("*", "greatest(int(sqrt(letters)), 32) AS width")
+        .selectExpr("*", "explode(sequence(0, letters, width)) AS start")
+        .selectExpr(
+            "*",
+            "sha2(left(spelling, start) || substr(spelling, start + width + gap + 1), 256) AS far",
+            "substr(spelling, start + 1, width + gap) AS near",
+        )
+    )
+    gaps = blocks.selectExpr("*", "explode(sequence(0, least(width - 1, letters - start))) AS kept")
+    patterns = gaps.selectExpr(
+        "node",
+        "letters",
+        "start + kept AS place",
+        "unhex(sha2(far || left(near, kept) || substr(near, kept + gap + 1), 256)) AS digest",
     )
-    smallest = F.min("node").over(Window.partitionBy("kept", "rest"))
+    smallest = F.min("node").over(Window.partitionBy("letters", "place", "digest"))
     return patterns.select(F.col("node").alias("a"), smallest.alias("b"))
 
 

@@ -33,6 +33,7 @@ CALL_TEXT = {
         *[None, "", "2024-02-30 10:00:00", "2024-05-22T09:00:00", "2024-5-2 9:5:7"],
         *["2024-05-22 24:00:00", "2024-05-22 10:00:60", "2024-05-22 10:00:00\n"],
         *["0000-01-01 00:00:00", "1969-12-31 23:59:59", "२०२४-05-22 10:00:00"],
+        *["0001-01-01 00:00:00", "1582-10-10 10:00:00", "9999-12-31 23:59:59"],
     ],
     "duration": [
         *[None, "", "0", "1", "+7", "-3", "007", " 45\t", "12.5", "1e2", "90000", "१२", "5\n"],
@@ -56,7 +57,7 @@ CALL_TEXT = {
 BILL_DAYS = [
     *["2023-01-31", "2023-03-31", "2023-04-01", "2023-05-22", "2024-02-29", "2024-03-28"],
     *["2024-03-30", "2024-03-31", "2024-04-01", "2024-04-22", "2024-05-17", "2024-05-19"],
-    *["2024-05-20", "2024-05-22", "2024-12-31"],
+    *["2024-05-20", "2024-05-22", "2024-12-31", "0003-01-01", "1582-10-10"],
 ]
 BAD_DAYS = [(2024, 5, 32), (2023, 2, 29), (2024, 13, 1), (0, 1, 1), (10000, 1, 1), (2025, None, 1)]
 COSTS = [None, "0", "0", "1.004", "1.005", "1.015", "-2.5", "0.000001", "123456.789012"]
@@ -109,7 +110,7 @@ def _tables(random):
         return json.dumps({c: {key: day() for key in random.sample(keys, 9)} for c in channels})
 
     def bill(build, **more):
-        day = pick(BILL_DAYS * 2 + BAD_DAYS)
+        day = pick([*BILL_DAYS * 2, *BAD_DAYS, "0001-01-01", "9999-12-31"])
         return build(pick(busy), day, pick(COUNTS), pick(COSTS), pick(COUNTS), **more)
 
     def line():

@@ -59,6 +59,11 @@ def test_junk_is_case_sensitive_but_aliases_are_not(spark):
     assert dict(tuples(calls, "raw_use_case", "use_case")) == cases
 
 
+def test_case_changes_follow_unicode(spark):
+    calls = cleaned(spark, [call(language="İΟΔΟΣ", state="straße")])
+    assert tuples(calls, "language", "state") == [("İΟΔΟΣ".lower(), "STRASSE")]
+
+
 def test_state_and_region_are_filled_in_separately(spark):
     calls = cleaned(spark, [call(state="pune"), call(state="kt", region="north-1", language="kn")])
     assert tuples(calls, "state", "state_source", "region", "region_source") == [
