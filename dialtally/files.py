@@ -18,9 +18,9 @@ class Location:
         return self._system.exists(self._path)
 
     def file_size(self) -> int | None:
-        """The length of a file in bytes, or None for a folder."""
-        status = self._system.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
+        """The length of a file in bytes, or None if the path is not that of a file."""
+        is_file = self._system.isFile(self._path)
+        return self._system.getFileStatus(self._path).getLen() if is_file else None
 
     def matches(self, last: int | None = None) -> list[str]:
         """The sorted names that this path matches as a glob, or only the ``last`` few."""

@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dialtally.functions.constants import constant
 from dialtally.functions.text import matches, strip
 
 IST_OFFSET = timedelta(hours=5, minutes=30)
@@ -84,7 +85,7 @@ def parse_date_label(label: Column) -> Column:
 def hour_label(hour: Column) -> Column:
     """The rollup's spelling of an hour from 0 to 23: ``03:00:00 PM``."""
     labels = [f"{dial or 12:02d}:00:00 {half}" for half in ("AM", "PM") for dial in range(12)]
-    return F.get(F.lit(labels), hour)
+    return F.get(constant(labels, "ARRAY<STRING>"), hour)
 
 
 def parse_hour_label(label: Column) -> Column:

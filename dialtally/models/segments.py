@@ -1,10 +1,9 @@
 """Groups of tenants that call at similar hours."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.functions.constants import constant
 from dialtally.operators.sessions import on_local_clock
 from dialtally.session import materialize
 
@@ -77,7 +76,7 @@ def _centres(grouped: DataFrame) -> tuple[Centres, float]:
 
 
 def _with_distances(profiles: DataFrame, centres: Centres) -> DataFrame:
-    known = F.from_json(F.lit(json.dumps(centres)), "MAP<STRING, ARRAY<DOUBLE>>")
+    known = constant(centres, "MAP<STRING, ARRAY<DOUBLE>>")
     return profiles.withColumn("centres", F.map_entries(known)).selectExpr(
         "*",
         """transform(centres, centre -> struct(

@@ -144,7 +144,7 @@ def breakdowns(rollup: DataFrame, sections: Sequence[str]) -> DataFrame:
             "rank": by_section(lambda one: one.rank(key)),
         }
     )
-    entries = numbered(entries, [F.desc("shown"), "rank", "key"], within=["section"])
+    entries = numbered(entries, [F.desc("shown"), "rank", "key"], section="section")
     connect_base = F.col("total")
     if "language" in chosen:
         all_connected = entries.where(section == "language").selectExpr("sum(connected)").scalar()

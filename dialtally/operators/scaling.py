@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtally.functions.constants import constant
 from dialtally.session import materialize
 
 HOT_KEY_SHARE = 0.01
@@ -76,27 +77,26 @@ def salted_join(
     return joined.drop("_salt", *theirs.values())
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[Column | str], section: str = "''") -> DataFrame:
     """Add ``position``, counting from 1 in this order, without sorting everything in one task.
 
-    Rows are sorted by range and numbered inside each partition. A running sum over the partitions'
-    sizes then shifts the numbers. The count restarts for each value of ``within``.
+    Rows are sorted by range and numbered inside each partition. Only the partitions' sizes are
+    gathered, to shift those numbers. The count restarts at each of the few values of ``section``.
     """
     ordered = materialize(
-        rows.orderBy(*within, *order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    runs = ordered.groupBy(*within, "_part").agg(
-        F.expr("count(*) AS size"), F.expr("max(_serial) AS last_serial")
-    )
-    rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_part"))
-    shifts = runs.select(*within, "_part", (rows_so_far - F.col("last_serial")).alias("_shift"))
-    return ordered.join(shifts, [*within, "_part"]).selectExpr(
-        *rows.columns, "CAST(_serial + _shift AS INT) AS position"
+        rows.withColumn("_section", F.expr(section))
+        .orderBy("_section", *order)
+        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
     )
+    runs = ordered.groupBy("_section", "_part").agg(F.expr("min(_id)"), F.expr("count(*)"))
+    seen, part_shifts, section_starts = 0, [], {}
+    for name, part, first_id, size in sorted(runs.collect(), key=lambda run: run[2]):
+        part_shifts += [seen - first_id] * (part + 1 - len(part_shifts))
+        section_starts.setdefault(name, seen)
+        seen += size
+    overall = F.col("_id") + F.get(constant(part_shifts, "ARRAY<BIGINT>"), "_part")
+    position = overall - constant(section_starts, "MAP<STRING, BIGINT>")[F.col("_section")] + 1
+    return ordered.withColumn("position", position.cast("INT")).drop("_section", "_part", "_id")
 
 
 def first_per_group(

@@ -5,7 +5,6 @@ Both sources here wrap plain :class:`Tables`, from which the settings and any ol
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialtally.functions.clock import iso_clock_as_utc
+from dialtally.functions.constants import constant
 from dialtally.functions.json_values import unwrapped
 from dialtally.operators.scaling import salted_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
@@ -52,7 +52,7 @@ class TenantDatabases(Tables):
     def __init__(
         self, shared: Tables, databases: Sequence[str], open_table: Callable[[str, str], DataFrame]
     ):
-        listed = F.lit(list(databases)).cast("ARRAY<STRING>")
+        listed = constant(list(databases), "ARRAY<STRING>")
         self._databases = shared.spark.tvf.explode(listed).toDF("tenant")
         self._open_table = open_table
         tenants = with_discovered(shared.optional("tenants"), self._databases)
@@ -81,7 +81,7 @@ class TenantDatabases(Tables):
         rows = _of_other_tenants(self.optional(name).where(wanted), self._databases)
         if landed:
             rows = rows.unionByName(self.spark.read.schema(schema).parquet(*landed))
-        by_tenant = F.from_json(F.lit(json.dumps(errors)), "MAP<STRING, STRING>")
+        by_tenant = constant(errors, "MAP<STRING, STRING>")
         return Fetched(rows, self.spark.tvf.explode(by_tenant).toDF("tenant", "error"))
 
 

@@ -70,8 +70,12 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""
+        path = self._path(name)
+        if Location(self.spark, path).file_size() is not None:
+            # Spark streams a lone file only if it is named by a pattern.
+            path = f"{self.folder}/{{{name}}}.{self.file_format}"
         return self.spark.readStream.load(
-            self._path(name),
+            path,
             self.file_format,
             TABLES[name],
             maxFilesPerTrigger=files_per_batch,

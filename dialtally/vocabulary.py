@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.default_rules import DEFAULT_RULES
+from dialtally.functions.constants import constant
 
 MAX_RULES = 10_000
 
@@ -55,5 +55,4 @@ class Vocabulary:
 
 
 def _look_up(entries: Mapping[str, str], key: Column) -> Column:
-    constant = F.from_json(F.lit(json.dumps(dict(entries))), "MAP<STRING, STRING>")
-    return F.try_element_at(constant, key)
+    return F.try_element_at(constant(dict(entries), "MAP<STRING, STRING>"), key)

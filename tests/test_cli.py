@@ -52,3 +52,8 @@ def test_reports_are_stored_and_status_lists_what_they_replaced(store, data_dir,
     main(["report", "billing_reference_dates", *common])
     main(["status", "--store", store.folder])
     assert f"unused {replaced}" in capsys.readouterr().out
+
+
+def test_a_stream_drains_a_table_that_is_a_single_file(store, data_dir):
+    main(["stream", "new_executions", "--store", store.folder, "--input", f"{data_dir}/sf0.001"])
+    assert not store.current().read("new_executions").isEmpty()

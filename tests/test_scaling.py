@@ -55,7 +55,7 @@ def test_a_small_lookup_is_joined_without_a_shuffle(spark, capsys):
 def test_numbering_runs_across_partitions(fresh):
     fresh.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = fresh.range(3000).selectExpr("id DIV 2000 AS section", "(id * 7) % 3000 AS value")
-    positions = numbered(rows, [F.desc("value")], within=["section"])
+    positions = numbered(rows, [F.desc("value")], section="string(section)")
     assert len(positions.inputFiles()) > 1
     for section in (0, 1):
         pairs = sorted(tuples(positions.where(f"section = {section}"), "position", "value"))
