@@ -21,9 +21,17 @@ def is_number(value: Column) -> Column:
     return kind.isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
-def truncated_number(value: Column) -> Column:
-    """A JSON number cut toward zero; null for other values and beyond 64 bits."""
-    return F.when(is_number(value), value.try_cast("BIGINT"))
+def truncated_number(json_text: Column) -> Column:
+    """The JSON text of a number cut toward zero; null for other JSON and beyond 64 bits."""
+    with_exponent = json_text.try_cast("DOUBLE").try_cast("BIGINT")
+    plain = F.substring_index(json_text, ".", 1).try_cast("BIGINT")
+    return F.when(json_text.contains("E"), with_exponent).otherwise(plain)
+
+
+def bare_numbers(text: Column) -> Column:
+    """Replace the number wrappers of extended JSON, such as ``{"$numberLong": "7"}``, by ``7``."""
+    wrapper = r'"\$number(?:Int|Long|Double|Decimal)"'
+    return F.regexp_replace(text, rf'\{{\s*{wrapper}\s*:\s*"({_JSON_NUMBER})"\s*\}}', "$1")
 
 
 def unwrapped(value: Column, *wrappers: str) -> Column:

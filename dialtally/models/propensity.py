@@ -14,11 +14,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.scaling import filter_afterwards
+from dialtally.operators.sessions import with_dimensions
 from dialtally.session import materialize
+from dialtally.vocabulary import Vocabulary
 
 # The precision of a normal prior on every weight: a category needs some forty calls to earn half
 # of its apparent effect.
@@ -80,8 +82,8 @@ CONNECTS = Propensity(
         "at_hour": "string(call_hour)",
         "on_weekday": "string(weekday(call_date))",
         "for_use_case": "use_case",
-        "to_state": "if(state_source = 'given', state, '')",
-        "to_region": "if(region_source = 'given', region, '')",
+        "to_state": "given_state",
+        "to_region": "given_region",
     },
 )
 
@@ -97,19 +99,23 @@ ENDS_WELL = Propensity(
 )
 
 
-def connect_scores(calls: DataFrame, score_from: date) -> DataFrame:
-    """Learn from the calls that started before a date, and score those from that date on."""
-    earlier = F.expr("date(started_at)") < score_from
-    model = CONNECTS.fit(filter_afterwards(calls, earlier))
-    scored = CONNECTS.score(model, filter_afterwards(calls, ~earlier))
+def connect_scores(calls: DataFrame, vocabulary: Vocabulary, score_from: date) -> DataFrame:
+    """Learn from the measured calls that started before a date, and score those from then on."""
+    earlier, later = _split(calls, F.expr("date(started_at)") < score_from, vocabulary)
+    scored = CONNECTS.score(CONNECTS.fit(earlier), later)
     return scored.select("session_id", "tenant", "connected", "probability")
 
 
-def outcome_scores(calls: DataFrame, score_from: date) -> DataFrame:
+def outcome_scores(calls: DataFrame, vocabulary: Vocabulary, score_from: date) -> DataFrame:
     """Learn from earlier connected calls with an outcome, and score all later connected calls."""
     connected = calls.where("connected = 1")
-    earlier = F.col("call_date") < score_from
-    model = ENDS_WELL.fit(filter_afterwards(connected.where("disposed = 1"), earlier))
-    return ENDS_WELL.score(model, filter_afterwards(connected, ~earlier)).selectExpr(
+    earlier, later = _split(connected, F.col("call_date") < score_from, vocabulary)
+    return ENDS_WELL.score(ENDS_WELL.fit(earlier.where("disposed = 1")), later).selectExpr(
         "session_id", "tenant", "if(disposed = 1, positive, NULL) AS positive", "probability"
     )
+
+
+def _split(calls: DataFrame, is_earlier: Column, vocabulary: Vocabulary) -> list[DataFrame]:
+    """The earlier and the later calls. Each part is cleaned only once it is chosen."""
+    parts = (filter_afterwards(calls, side) for side in (is_earlier, ~is_earlier))
+    return [with_dimensions(part, vocabulary) for part in parts]

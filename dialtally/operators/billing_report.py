@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dialtally.functions import calendar
 from dialtally.functions.ratios import cents
 from dialtally.operators.ledger import ACTIVE_DAY, CHANNEL_MEASURES, LEDGER_KEYS, MEASURES
-from dialtally.operators.periods import in_periods, period_calendar, tenant_period_sums
+from dialtally.operators.periods import in_periods, stretches, tenant_period_sums
 from dialtally.operators.scaling import sums
 
 PERIOD_MEASURES = ("calls", "call_cost", "duration_sec", "sms_count", "sms_units", "sms_cost")
@@ -85,13 +85,13 @@ def floor_audit(call_ledger: DataFrame, floors: DataFrame, as_of: date) -> DataF
 
 def period_backfill(ledger: DataFrame, reference_dates: Sequence[date]) -> DataFrame:
     """Every tenant's non-empty periods as of each of these dates, in one pass over the ledger."""
-    dates = ledger.sparkSession.tvf.explode(F.lit(list(reference_dates)).cast("ARRAY<DATE>"))
-    spans = period_calendar(dates, "col").selectExpr("collect_list(struct(*))").scalar()
-    days = _by_channel(ledger).withColumn("spans", spans)
+    totals = sums("calls", "call_cost", "sms_count", "sms_cost")
+    stretch, periods = stretches(ledger.sparkSession, "bill_date", reference_dates)
+    by_stretch = _by_channel(ledger).groupBy("tenant", stretch.alias("stretch")).agg(*totals)
     return (
-        in_periods(days, "bill_date", F.col("spans"))
+        in_periods(by_stretch, "stretch", periods)
         .groupBy("tenant", "reference_date", "period_name")
-        .agg(*sums("calls", "call_cost", "sms_count", "sms_cost"))
+        .agg(*totals)
         .withColumns({name: cents(name) for name in ("call_cost", "sms_cost")})
     )
 

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions import calendar
-from dialtally.operators.periods import in_periods
+from dialtally.operators.periods import in_periods, stretches
 from dialtally.operators.scaling import sums
 
 DURATION_QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
@@ -39,19 +38,16 @@ def duration_quantiles(calls: DataFrame, rank_error: float = 0.001) -> DataFrame
 def period_reach(calls: DataFrame, as_of: date, sketch_bits: int = 14) -> DataFrame:
     """Distinct tenants, executions and campaigns per period and region, to about one percent.
 
-    The periods' edges cut the calendar into a few stretches. Calls are sketched once per stretch
-    and region, and a period is the union of its stretches' sketches.
+    Calls are sketched once per region and stretch of days, and a period is a union of sketches.
     """
-    periods = calendar.periods(F.lit(as_of))
-    bounds = F.concat(periods.period_start, F.transform(periods.period_end, lambda end: end + 1))
-    edges = calls.sparkSession.range(1).select(F.array_distinct(bounds)).first()[0]
-    cases = [f"WHEN call_date >= DATE '{edge}' THEN DATE '{edge}'" for edge in sorted(edges)[::-1]]
-    sketches = calls.groupBy(F.expr(f"CASE {' '.join(cases)} END AS stretch"), "region").agg(
-        F.expr("count(*) AS sessions"),
-        *[
-            F.expr(f"hll_sketch_agg({value}, {sketch_bits}) AS {name}")
-            for name, value in _REACH.items()
-        ],
+    stretch, periods = stretches(calls.sparkSession, "call_date", [as_of])
+    sketches = (
+        calls.selectExpr("*", *[f"{value} AS {name}" for name, value in _REACH.items()])
+        .groupBy(stretch.alias("stretch"), "region")
+        .agg(
+            F.expr("count(*) AS sessions"),
+            *[F.expr(f"hll_sketch_agg({name}, {sketch_bits}) AS {name}") for name in _REACH],
+        )
     )
     estimates = [F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in _REACH]
     return (

@@ -4,12 +4,14 @@ The periods are a short constant array, so each row is expanded in place and no
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions import calendar
+from dialtally.functions.constants import constant
 from dialtally.operators.scaling import sums
 
 
@@ -38,6 +40,23 @@ def period_calendar(days: DataFrame, day: str) -> DataFrame:
     )
 
 
+def stretches(spark: SparkSession, day: str, as_of: Sequence[date]) -> tuple[Column, Column]:
+    """The first day of a ``day``'s stretch, and the periods of these few reference dates.
+
+    The periods' edges cut the calendar into stretches, whose days all lie in the same periods. Rows
+    that are summed by stretch first need not be repeated for each period.
+    """
+    dates = spark.tvf.explode(constant(list(as_of), "ARRAY<DATE>"))
+    spans = period_calendar(dates, "col")
+    rows = [row.asDict() for row in spans.collect()]
+    edges = {row["period_start"] for row in rows}
+    edges |= {row["period_end"] + timedelta(days=1) for row in rows}
+    first = min(edges, default=date.min)
+    by_offset = [start for start, end in pairwise(sorted(edges)) for _ in range((end - start).days)]
+    stretch = F.get(constant(by_offset, "ARRAY<DATE>"), F.datediff(day, F.lit(first)))
+    return stretch, constant(rows, f"ARRAY<{spans.schema.simpleString()}>")
+
+
 def reported_dates(billing_checkpoints: DataFrame, as_of: date) -> DataFrame:
     """The business day, week and fiscal year that each tenant's last run reported on."""
     day = F.col("reference_date")

@@ -109,23 +109,23 @@ def with_use_case(rows: DataFrame, vocabulary: Vocabulary, raw: str = "raw_use_c
 def with_geography(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``state`` and ``region``, each filled in from the clean ``language`` if unknown.
 
-    ``state_source`` and ``region_source`` are ``given``, ``language`` or ``none``. The region never
-    follows from the state.
+    ``given_state`` is the state before that, and ``state_source`` is ``given``, ``language`` or
+    ``none``; likewise for the region. The region never follows from the state.
     """
-    for name, clean in (("state", dimensions.clean_state), ("region", dimensions.clean_region)):
-        assumed = vocabulary.lookup(f"language_{name}", F.col("language"))
-        rows = (
-            rows.withColumn("_given", strip(F.col(f"raw_{name}")))
-            .withColumns({"_given": clean(F.col("_given"), vocabulary), "_assumed": assumed})
-            .selectExpr(
-                "* EXCEPT (_given, _assumed)",
-                f"if(_given = '{UNKNOWN}', ifnull(_assumed, _given), _given) AS {name}",
-                f"""CASE WHEN _given <> '{UNKNOWN}' THEN 'given'
-                         WHEN _assumed IS NOT NULL THEN 'language'
-                         ELSE 'none' END AS {name}_source""",
-            )
-        )
-    return rows
+    cleaners = {"state": dimensions.clean_state, "region": dimensions.clean_region}
+    trimmed, candidates, chosen = {}, {}, []
+    for name, clean in cleaners.items():
+        given, assumed = f"given_{name}", f"assumed_{name}"
+        trimmed[given] = strip(F.col(f"raw_{name}"))
+        candidates[given] = clean(F.col(given), vocabulary)
+        candidates[assumed] = vocabulary.lookup(f"language_{name}", F.col("language"))
+        chosen += [
+            f"if({given} = '{UNKNOWN}', ifnull({assumed}, {given}), {given}) AS {name}",
+            f"""CASE WHEN {given} <> '{UNKNOWN}' THEN 'given'
+                     WHEN {assumed} IS NOT NULL THEN 'language'
+                     ELSE 'none' END AS {name}_source""",
+        ]
+    return rows.withColumns(trimmed).withColumns(candidates).selectExpr("*", *chosen)
 
 
 def with_campaign(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dialtally.functions.calendar import reference_date
 from dialtally.models import forecast, propensity, segments
 from dialtally.operators import billing_audits, call_audits, estimates, insights
 from dialtally.operators.ledger import daily_ledger, sms_charges
-from dialtally.operators.sessions import flatten, with_campaign
+from dialtally.operators.sessions import flatten, measured_calls, with_campaign
 from dialtally.operators.tenants import billed_tenants
 from dialtally.queries.common import (
     SNAPSHOT_TIME,
@@ -120,16 +120,18 @@ def connect_propensity_model(
     spark: SparkSession, folder: str, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The chance of connecting for this month's calls, learned from earlier months."""
-    month_start = reference_date(run_time).replace(day=1)
-    return propensity.connect_scores(read_clean_calls(spark, folder), month_start)
+    tables, month_start = Tables(spark, folder), reference_date(run_time).replace(day=1)
+    calls = measured_calls(tables["call_sessions"], tables.vocabulary)
+    return propensity.connect_scores(calls, tables.vocabulary, month_start)
 
 
 def positive_outcome_model(
     spark: SparkSession, folder: str, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The chance of ending well for this month's connected calls, learned from earlier months."""
-    month_start = reference_date(run_time).replace(day=1)
-    return propensity.outcome_scores(read_clean_calls(spark, folder), month_start)
+    tables, month_start = Tables(spark, folder), reference_date(run_time).replace(day=1)
+    calls = measured_calls(tables["call_sessions"], tables.vocabulary)
+    return propensity.outcome_scores(calls, tables.vocabulary, month_start)
 
 
 def sms_cost_forecast(

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.constants import constant
-from dialtally.functions.json_values import unwrapped
+from dialtally.functions.json_values import bare_numbers, unwrapped
 from dialtally.operators.scaling import salted_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
 from dialtally.schemas import TABLES
@@ -149,6 +149,7 @@ def _fields(name: str) -> StructType:
 
 
 def _parse_export(name: str, documents: DataFrame) -> DataFrame:
+    documents = documents.withColumn("payload", bare_numbers(F.col("payload")))
     if name == "call_sessions":
         messages = parse_messages(documents.selectExpr("*", "bigint(NULL) AS message_id"))
         return messages.selectExpr("*", "status = 'malformed' AS broken")

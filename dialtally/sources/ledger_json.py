@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import iso_date
-from dialtally.functions.json_values import is_number, truncated_number
+from dialtally.functions.json_values import truncated_number
 from dialtally.operators.ledger import CHANNEL_MEASURES, LEDGER_KEYS, LEDGER_MONEY, MEASURES
 from dialtally.sources.json_documents import with_document
 
@@ -25,12 +25,14 @@ def parse_ledgers(stored_ledger: DataFrame) -> DataFrame:
         .selectExpr("tenant", "channel", "explode_outer(days) AS (key, day)")
         .withColumn("bill_date", iso_date(F.col("key")))
         .where("bill_date IS NOT NULL AND day IS NOT NULL")
+        # As JSON text, a string keeps its quotes and so cannot be mistaken for a number.
+        .selectExpr(*LEDGER_KEYS, *[f"to_json(day.{name}) AS {name}" for name in MEASURES])
     )
     return days.select(*LEDGER_KEYS, *[_measure(name).alias(name) for name in MEASURES])
 
 
 def _measure(name: str) -> Column:
-    value = F.col(f"day.{name}")
+    value = F.col(name)
     channels = [channel for channel, names in CHANNEL_MEASURES.items() if name in names]
     number = _money(value) if name == "cost" else truncated_number(value)
     return F.ifnull(F.when(F.col("channel").isin(*channels), number), F.lit(0))
@@ -42,4 +44,4 @@ def _money(value: Column) -> Column:
         F.bround(value.try_cast(digits), 6).cast(LEDGER_MONEY)
         for digits in ("DECIMAL(38,24)", "DECIMAL(38,10)")
     ]
-    return F.when(is_number(value), F.coalesce(*rounded))
+    return F.coalesce(*rounded)

@@ -1,14 +1,17 @@
 """The cumulative rollup as CSV files, including older layouts and hand-edited cells."""
 
+import csv
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import parse_date_label, parse_hour_label
-from dialtally.functions.text import strip
 from dialtally.operators.rollup import COUNTERS, DIMENSIONS, LABELS, STORED_KEYS, STORED_SECONDS
-from dialtally.operators.scaling import salted_join
-from dialtally.schemas import ROLLUP_CSV_HEADER
-from dialtally.session import materialize
+from dialtally.schemas import ROLLUP_CSV_HEADER, TABLES
+from dialtally.session import no_rows
 
 # Standard CSV: quotes are doubled, cells may span lines, and padding is part of a cell.
 CSV_DIALECT = {
@@ -25,20 +28,24 @@ CELLS = (*DIMENSIONS, *LABELS, *COUNTERS)
 _COUNTER_CELL = r"(?Us)\A(?:\s*([+-]?)([0-9]{1,12})(\.[0-9]+)?\s*\z|.*)"
 
 
-def read_cells(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file or folder as text cells, like the ``stored_rollup`` table.
 
     Each file is matched by its own trimmed header names, so layouts may differ between files. A
-    blank cell is the empty string, and a column that the file lacks is null.
+    blank cell is the empty string, and a column that the file lacks is null. Cells may span lines,
+    so a file cannot be split; large rollups should come in many files, as the export's do.
     """
-    slots = [f"cell_{index}" for index in range(max_columns)]
-    schema = ", ".join(f"{slot} STRING" for slot in slots)
-    lines = spark.read.load(path, "csv", schema, maxColumns=max_columns, **CSV_DIALECT).select(
-        F.col("_metadata.file_path").alias("file"), F.expr(f"array({', '.join(slots)}) AS line")
-    )
-    picked = [f"if({cell} > 0, ifnull(line[{cell} - 1], ''), NULL) AS {cell}" for cell in CELLS]
-    with_layout = salted_join(lines, _layouts(lines), ["file"], spread_by=["line"])
-    return with_layout.where("line <> header").selectExpr(*picked)
+    cells = no_rows(spark, TABLES["stored_rollup"])
+    for titles, files in _files_by_header(spark, path).items():
+        schema = ", ".join(f"cell_{place} STRING" for place in range(len(titles)))
+        present = [
+            f"ifnull(cell_{titles.index(title)}, '') AS {name}"
+            for name, title in ROLLUP_CSV_HEADER.items()
+            if name in CELLS and title in titles
+        ]
+        lines = spark.read.load(files, "csv", schema, header=True, **CSV_DIALECT)
+        cells = cells.unionByName(lines.selectExpr(*present), allowMissingColumns=True)
+    return cells
 
 
 def rollup_lines(cells: DataFrame) -> DataFrame:
@@ -63,18 +70,28 @@ def rollup_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's header line, and in it the place of every cell, counted from 1 or 0 if absent."""
-    headers = (
-        lines.withColumn("serial", F.monotonically_increasing_id())
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The non-empty files, as patterns that match just them, by the titles on their first line."""
+    marker = ROLLUP_CSV_HEADER["tenant"]
+    first_lines = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0")
+        .selectExpr(
+            "_metadata.file_path AS file",
+            f"if(contains(value, '{marker}'), value, '') AS header",
+            "monotonically_increasing_id() AS serial",
+        )
+        .groupBy("file", "header")
+        .agg(F.expr("min(serial) AS serial"))
         .groupBy("file")
-        .agg(F.expr("min_by(line, serial) AS header"))
+        .agg(F.min_by("header", "serial"))
     )
-    names = F.transform("header", strip)
-    places = {cell: F.array_position(names, ROLLUP_CSV_HEADER[cell]) for cell in CELLS}
-    layouts = materialize(headers.withColumns(places))
-    if stray := layouts.where("tenant = 0").first():
-        raise ValueError(f"{stray.file} has no {ROLLUP_CSV_HEADER['tenant']!r} column")
+    layouts = defaultdict(list)
+    for file, header in first_lines.collect():
+        titles = tuple(title.strip() for title in next(csv.reader([header])))
+        if marker not in titles:
+            raise ValueError(f"{file} has no {marker!r} column")
+        layouts[titles].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
     return layouts
 
 

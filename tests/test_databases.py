@@ -50,7 +50,7 @@ def test_exported_databases_are_discovered_and_refreshed(spark, tmp_path):
     session = json.dumps({"execution_id": "e1", "created_at": created})
     export("007", "sessions", session, "{}")
     export("007", "executions", json.dumps({"_id": {"$oid": "e1"}, "created_at": created}))
-    bill = {"year": "2024", "month": 5, "day": 20.0, "stats": {"total_calls": 3}}
+    bill = {"year": "2024", "month": 5, "day": 20.0, "stats": {"total_calls": {"$numberLong": "3"}}}
     export("007", "billing", json.dumps(bill))
     export("cut", "sessions", session, session[:20])
     export("admin", "sessions", session)

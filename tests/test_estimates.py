@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dialtally import Vocabulary
 from dialtally.models import forecast, propensity, segments
 from dialtally.operators.ledger import daily_ledger, sms_charges
-from dialtally.operators.sessions import clean_calls
+from dialtally.operators.sessions import measured_calls
 from dialtally.queries import insights
 from dialtally.queries.sql import SqlTwins
 from tests.rows import answered, call, frame, sms_bill, tuples
@@ -27,8 +27,9 @@ def result(spark, query, folder):
     return query(spark, str(folder)).toArrow().to_pandas()
 
 
-def cleaned(spark, records):
-    return clean_calls(frame(spark, "call_sessions", records), Vocabulary())
+def connect_scores(spark, records):
+    calls = measured_calls(frame(spark, "call_sessions", records), Vocabulary())
+    return tuples(propensity.connect_scores(calls, Vocabulary(), MAY), "probability")
 
 
 def area_under_curve(labels, scores):
@@ -119,15 +120,13 @@ def test_connect_scores_ignore_what_the_call_revealed(spark):
         return [answered(start=start, **revealed), call(start=start)]
 
     records = pair("2024-04-01 10:00:00") * 50 + pair("2024-05-06 10:00:00")
-    scores = tuples(propensity.connect_scores(cleaned(spark, records), MAY), "probability")
-    assert scores == [(pytest.approx(0.5),)] * 2
+    assert connect_scores(spark, records) == [(pytest.approx(0.5),)] * 2
 
 
 @pytest.mark.parametrize(("history", "scores"), [([], []), ([call], [(0,)]), ([answered], [(1,)])])
 def test_scores_after_little_or_no_history(spark, history, scores):
     records = [build(start="2024-04-01 10:00:00") for build in history]
-    calls = cleaned(spark, [*records, call(start="2024-05-06 10:00:00")])
-    assert tuples(propensity.connect_scores(calls, MAY), "probability") == scores
+    assert connect_scores(spark, [*records, call(start="2024-05-06 10:00:00")]) == scores
 
 
 def test_the_forecast_beats_the_recent_mean(spark, folder):

@@ -66,6 +66,7 @@ def test_ledger_costs_round_half_even_and_junk_is_skipped(spark):
         "2024-05-01": {"cost": 0.0000025, "calls": 2.9, "sms_count": 8},
         "2024-05-02": {"cost": 3.5e-6, "calls": "4"},
         "2024-05-03": {"cost": 0.00000250000000000001, "calls": true},
+        "2024-05-07": {"cost": "1E3", "calls": -2.5e1},
         "2024-05-04": {"cost": 123456789012345678.0000005},
         "2024-05-05": 7, "2024-5-6": {}, "total": {"cost": 1}},
         "sms": [], "mail": {"2024-05-01": {}}}"""
@@ -75,6 +76,7 @@ def test_ledger_costs_round_half_even_and_junk_is_skipped(spark):
         (2, Decimal("0.000004"), 0, 0),
         (3, Decimal("0.000003"), 0, 0),
         (4, Decimal("123456789012345678"), 0, 0),
+        (7, 0, -25, 0),
     ]
 
 
@@ -89,7 +91,8 @@ def test_csv_files_of_different_layouts_are_matched_by_header(spark, tmp_path):
         '3.0,acme,2,"GOA, ""N""\nside"'
     )
     (tmp_path / "current.csv").write_bytes(current.encode())
-    (tmp_path / "older file.csv").write_bytes(older.encode())
+    (tmp_path / "older [1] 5%+.csv").write_bytes(older.encode())
+    (tmp_path / "empty.csv").touch()
     merged = consolidate(rollup_lines(read_cells(spark, str(tmp_path))))
     assert tuples(merged, "state", "total", "positive", "other", "disposed") == [
         (" padded ", 0, 1, 0, 0),
