@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import fields
+from datetime import UTC, datetime, timedelta
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from dialtally.plans import arrival_refresh, billing_refresh, call_refresh, feed_ingest
+from dialtally.plans.billing_refresh import BillingRules
+from dialtally.plans.call_refresh import CallRules
 from dialtally.queries import billing, calls, dashboard, insights, refresh
 from dialtally.session import build_session
 from dialtally.sinks.ledger_json import publish_ledger_json
 from dialtally.sinks.rollup_csv import publish_rollup_csv
-from dialtally.sinks.store import Store
+from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources import state_files
 from dialtally.sources.databases import ExportedDatabases, mongodb_databases
 from dialtally.sources.rollup_csv import read_cells
@@ -37,20 +42,28 @@ _STATE_FILES = {
     "billing-checkpoint-json": ("billing_checkpoints", state_files.read_billing_checkpoints),
 }
 
+Command = Callable[[Tables, Store, Namespace], None]
+Rules = TypeVar("Rules", CallRules, BillingRules)
+
+log = logging.getLogger(__name__)
+
 
 def refresh_calls(source: Tables, store: Store, options: Namespace) -> None:
     """Count the new calls and republish the dashboard. Meant to run hourly."""
-    call_refresh.refresh_calls(source, store, options.run_time, _call_rules(options))
+    rules = _rules(CallRules, options)
+    _log_outcomes(call_refresh.refresh_calls(source, store, options.run_time, rules))
 
 
 def build_calls(source: Tables, store: Store, options: Namespace) -> None:
     """Count all calls afresh and publish the dashboard."""
-    call_refresh.build_calls(source, store, options.run_time, _call_rules(options))
+    rules = _rules(CallRules, options)
+    _log_outcomes(call_refresh.build_calls(source, store, options.run_time, rules))
 
 
 def reset_tenants(source: Tables, store: Store, options: Namespace) -> None:
     """Recount the tenants that have lost their checkpoint."""
-    call_refresh.reset_tenants(source, store, options.run_time, _call_rules(options))
+    rules = _rules(CallRules, options)
+    _log_outcomes(call_refresh.reset_tenants(source, store, options.run_time, rules))
 
 
 def refresh_by_arrival(source: Tables, store: Store, options: Namespace) -> None:
@@ -61,7 +74,8 @@ def refresh_by_arrival(source: Tables, store: Store, options: Namespace) -> None
 def rebuild_dashboard(source: Tables, store: Store, options: Namespace) -> None:
     """Publish the dashboard from the stored rollup, reading no calls."""
     rollup = call_refresh.CallHistory.load(source, store.current()).rollup
-    call_refresh.rebuild_dashboard(rollup, source.vocabulary, store, options.run_time)
+    page_size = _rules(CallRules, options).page_size
+    call_refresh.rebuild_dashboard(rollup, source.vocabulary, store, options.run_time, page_size)
 
 
 def export_csv(source: Tables, store: Store, options: Namespace) -> None:
@@ -71,14 +85,13 @@ def export_csv(source: Tables, store: Store, options: Namespace) -> None:
 
 def refresh_billing(source: Tables, store: Store, options: Namespace) -> None:
     """Restate the ledger and publish the billing report. Meant to run nightly."""
-    billing_refresh.refresh_billing(
-        source, store, options.run_time, offline=options.offline, guarded=options.guarded
-    )
+    rules = _rules(BillingRules, options)
+    billing_refresh.refresh_billing(source, store, options.run_time, rules, offline=options.offline)
 
 
 def build_billing(source: Tables, store: Store, options: Namespace) -> None:
     """Build the ledger afresh and publish the billing report."""
-    billing_refresh.build_billing(source, store, options.run_time)
+    billing_refresh.build_billing(source, store, options.run_time, _rules(BillingRules, options))
 
 
 def export_ledger(source: Tables, store: Store, options: Namespace) -> None:
@@ -122,8 +135,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _call_rules(options: Namespace) -> call_refresh.CallRules:
-    return call_refresh.CallRules(lenient=options.lenient, gapless=options.gapless)
+def _rules(kind: type[Rules], options: Namespace) -> Rules:
+    """The standard rules, changed by the options that were given."""
+    given = {field.name: getattr(options, field.name, None) for field in fields(kind)}
+    return kind(**{name: value for name, value in given.items() if value is not None})
+
+
+def _log_outcomes(saved: Snapshot) -> None:
+    by_outcome = saved.read(call_refresh.OUTCOMES).groupBy("outcome")
+    for row in by_outcome.agg(F.count("*"), F.sum("sessions_added")).collect():
+        log.info("%s: %d tenants, %d calls added", *row)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
 
 
 def _source(spark: SparkSession, options: Namespace) -> Tables:
@@ -139,7 +166,39 @@ def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--store", required=True, help="folder for state and results")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    paging = ArgumentParser(add_help=False)
+    paging.add_argument("--page-size", type=_positive, help="tenants per page of a document")
+    inputs, call_rules = _input_options(), _call_options()
+
+    parser = ArgumentParser(prog="dialtally", description="Call and billing analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command, *settings: ArgumentParser) -> ArgumentParser:
+        name, parents = command.__name__.replace("_", "-"), [common, inputs, *settings]
+        subparser = commands.add_parser(name, parents=parents, help=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    for command in (refresh_calls, build_calls, reset_tenants):
+        add(command, call_rules, paging)
+    add(rebuild_dashboard, paging)
+    nightly = add(refresh_billing, paging)
+    nightly.add_argument("--offline", action="store_true", help="read no documents")
+    nightly.add_argument("--guarded", action="store_true", help="distrust future and idle days")
+    nightly.add_argument("--restated-days", type=_positive, help="how many days are read again")
+    add(build_billing, paging)
+    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed):
+        add(command)
+    streaming = add(stream)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
+    add(report).add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    status = commands.add_parser("status", parents=[common], help="List used and unused folders.")
+    status.set_defaults(command=None)
+    return parser
+
 
+def _input_options() -> ArgumentParser:
     inputs = ArgumentParser(add_help=False)
     inputs.add_argument("--input", help="folder of input tables")
     inputs.add_argument("--format", default="parquet", help="format of those tables")
@@ -156,29 +215,18 @@ def _parser() -> ArgumentParser:
     )
     for option, (table, _) in _STATE_FILES.items():
         inputs.add_argument(f"--{option}", dest=table, metavar="PATH", help="state to start from")
-
-    parser = ArgumentParser(prog="dialtally", description="Call and billing analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(command: Callable[[Tables, Store, Namespace], None], **switches: str) -> ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, parents=[common, inputs], help=command.__doc__)
-        subparser.set_defaults(command=command)
-        for switch, meaning in switches.items():
-            subparser.add_argument(f"--{switch}", action="store_true", help=meaning)
-        return subparser
-
-    for command in (refresh_calls, build_calls, reset_tenants):
-        add(command, lenient="parse calls forgivingly", gapless="pick calls by arrival time alone")
-    add(refresh_billing, offline="read no documents", guarded="distrust future and idle days")
-    for command in (build_billing, rebuild_dashboard, export_csv, export_ledger):
-        add(command)
-    for command in (refresh_by_arrival, ingest_feed):
-        add(command)
-    streaming = add(stream)
-    streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
-    add(report).add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    status = commands.add_parser("status", parents=[common], help="List used and unused folders.")
-    status.set_defaults(command=None)
-    return parser
+    return inputs
+
+
+def _call_options() -> ArgumentParser:
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--lenient", action="store_true", help="parse calls forgivingly")
+    rules.add_argument("--gapless", action="store_true", help="pick calls by arrival time alone")
+    rules.add_argument("--kept-ids", type=_positive, help="execution ids to remember per tenant")
+    rules.add_argument(
+        "--lookback",
+        type=lambda hours: timedelta(hours=_positive(hours)),
+        metavar="HOURS",
+        help="how far back to look for uncounted executions",
+    )
+    return rules

@@ -22,6 +22,30 @@ def rejected_documents(charges: DataFrame) -> DataFrame:
     )
 
 
+def repeated_documents(charges: DataFrame) -> DataFrame:
+    """Groups of documents that charge the same for the same active day, with the cost of repeats.
+
+    The ledger adds them all up, so each is a likely overcharge.
+    """
+    return (
+        charges.where(f"bill_date IS NOT NULL AND {ACTIVE_DAY}")
+        .groupBy(*LEDGER_KEYS, *MEASURES)
+        .agg(F.expr("min(doc_id) AS first_doc_id"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
+        .selectExpr(*LEDGER_KEYS, "first_doc_id", "copies", "cost * (copies - 1) AS excess_cost")
+    )
+
+
+def missing_days(ledger: DataFrame) -> DataFrame:
+    """The runs of days that have no entry, not even an idle one, between two days that do."""
+    previous = F.lag("bill_date").over(Window.partitionBy(*ACCOUNT).orderBy("bill_date"))
+    return (
+        ledger.withColumn("days", F.datediff("bill_date", previous) - 1)
+        .where("days > 0")
+        .selectExpr(*ACCOUNT, "bill_date - days AS gap_start", "bill_date - 1 AS gap_end", "days")
+    )
+
+
 def ledger_drift(stored: DataFrame, source: DataFrame) -> DataFrame:
     """The days on which two ledgers disagree, and whether a restatement could still reach them."""
     measures = f"struct({', '.join(MEASURES)})"

@@ -1,5 +1,7 @@
 """Checks on the quality of call records and on what a refresh makes of them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ FLAWS = {
     "unknown_use_case": "use_case = 'UNKNOWN'",
 }
 
+# What no line that was counted from calls can show, as conditions on a stored line.
+CONTRADICTIONS = {
+    "negative_count": "least(total, connected, disposed, positive, negative, other, listen) < 0",
+    "above_total": "greatest(connected, disposed) > total",
+    "outcomes_disagree": "disposed <> positive + negative + other",
+    "listen_disagrees": "listen <> positive + negative",
+    "unreadable_date": "call_date IS NULL",
+    "unreadable_hour": "call_hour IS NULL",
+}
+
 # What is compared between the strict and the lenient reading of a call.
 _READINGS = {
     "hour_changed": "struct(call_date, call_hour)",
@@ -42,8 +54,12 @@ _READINGS = {
 
 def quality_profile(calls: DataFrame) -> DataFrame:
     """Per tenant, how many clean calls have each of the :data:`FLAWS`."""
-    counts = [F.expr(f"count_if({condition}) AS {flaw}") for flaw, condition in FLAWS.items()]
-    return calls.groupBy("tenant").agg(F.expr("count(*) AS sessions"), *counts)
+    return _counts_per_tenant(calls, {"sessions": "true", **FLAWS})
+
+
+def rollup_contradictions(lines: DataFrame) -> DataFrame:
+    """Per tenant, how many lines of the stored rollup show each of the :data:`CONTRADICTIONS`."""
+    return _counts_per_tenant(lines, {"lines": "true", **CONTRADICTIONS})
 
 
 def parsing_differences(sessions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,13 +69,12 @@ def parsing_differences(sessions: DataFrame, vocabulary: Vocabulary) -> DataFram
         *flat.columns, *[f"{value} AS strict_{name}" for name, value in _READINGS.items()]
     )
     both = with_outcome(with_usage(strict, lenient=True), vocabulary)
-    changes = [
-        F.expr(f"count_if(created_at IS NOT NULL AND {value} <> strict_{name}) AS {name}")
+    changes = {
+        name: f"created_at IS NOT NULL AND {value} <> strict_{name}"
         for name, value in _READINGS.items()
-    ]
-    return both.groupBy("tenant").agg(
-        F.expr("count(*) AS sessions"), F.expr("count_if(created_at IS NULL) AS dropped"), *changes
-    )
+    }
+    overall = {"sessions": "true", "dropped": "created_at IS NULL"}
+    return _counts_per_tenant(both, overall | changes)
 
 
 def duplicate_calls(sessions: DataFrame) -> DataFrame:
@@ -138,15 +153,17 @@ def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
     """
     resumed = increment.without(increment.first_runs())
     earliest = resumed.modes.selectExpr("min(last_time)").scalar()
-    counts = (
-        resumed.flag(sessions.where(resumed.source_filter() | (F.col("created_at") > earliest)))
-        .selectExpr("tenant", "picked AS is_picked", "(created_at > last_time) IS TRUE AS is_fresh")
-        .groupBy("tenant")
-        .agg(
-            F.expr("count_if(is_fresh) AS fresh"),
-            F.expr("count_if(is_picked) AS picked"),
-            F.expr("count_if(is_fresh AND NOT is_picked) AS missed"),
-            F.expr("count_if(is_picked AND NOT is_fresh) AS picked_older"),
-        )
-    )
+    relevant = sessions.where(resumed.source_filter() | (F.col("created_at") > earliest))
+    conditions = {
+        "fresh": "created_at > last_time",
+        "picked": "picked",
+        "missed": "created_at > last_time AND NOT picked",
+        "picked_older": "(created_at > last_time) IS NOT TRUE AND picked",
+    }
+    counts = _counts_per_tenant(resumed.flag(relevant), conditions)
     return resumed.modes.select("tenant", "mode").join(counts, "tenant", "left").fillna(0)
+
+
+def _counts_per_tenant(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
+    return rows.groupBy("tenant").agg(*counts)

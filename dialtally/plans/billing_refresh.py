@@ -4,6 +4,7 @@ Its store holds the daily ``ledger``, the ``billing_checkpoints``, the tenants'
 ``billing_document``, and the ``published_totals`` of every reference date reported so far.
 """
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.calendar import reference_date
 from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import LEDGER_SCHEMA, all_charges
-from dialtally.operators.restatement import Restatement, find_cutoffs, source_filter
+from dialtally.operators.restatement import RESTATED_DAYS, Restatement, find_cutoffs, source_filter
 from dialtally.operators.tenants import billed_tenants
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
@@ -30,63 +31,81 @@ PUBLISHED_TOTALS = "published_totals"
 RESTATED = RunMark("ledger_restated_at")
 
 
+@dataclass(frozen=True)
+class BillingRules:
+    """How the ledger is restated and published.
+
+    The plain rules have three weak spots that ``guarded`` closes. A day dated in the future no
+    longer pushes the cutoff past the present, a read of nothing but impossible dates erases no day,
+    and a ledger of idle days is replaced instead of added to.
+    """
+
+    guarded: bool = False
+    restated_days: int = RESTATED_DAYS
+    page_size: int = TENANTS_PER_PAGE
+
+
+STANDARD_RULES = BillingRules()
+
+
 def refresh_billing(
     source: Tables,
     state: Store,
     run_time: datetime,
+    rules: BillingRules = STANDARD_RULES,
     *,
     offline: bool = False,
-    guarded: bool = False,
-    page_size: int = TENANTS_PER_PAGE,
 ) -> Snapshot:
     """Restate the ledger from the billing documents, then publish the report.
 
     The two steps commit separately. A run that stopped between them finds its ledger committed when
     it is started again, and goes straight on to publish. An ``offline`` run does the same: it opens
-    no billing document and changes no ledger day. For ``guarded``, see :func:`restate_ledger`.
+    no billing document and changes no ledger day.
     """
     saved = state.current()
     if not offline and not RESTATED.reached(saved, run_time):
-        saved = restate_ledger(source, saved, run_time, guarded=guarded)
-    return _publish(source, saved, run_time, page_size)
+        saved = restate_ledger(source, saved, run_time, rules)
+    return _publish(source, saved, run_time, rules.page_size)
 
 
-def build_billing(source: Tables, output: Store, run_time: datetime) -> Snapshot:
+def build_billing(
+    source: Tables, output: Store, run_time: datetime, rules: BillingRules = STANDARD_RULES
+) -> Snapshot:
     """Build the ledger from the whole history of charges, whatever was stored, and publish."""
     restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
     saved = output.current().write(LEDGER, restatement.ledger())
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
     saved = _commit(restatement, checkpoints, saved, run_time)
-    return _publish(source, saved, run_time, TENANTS_PER_PAGE)
+    return _publish(source, saved, run_time, rules.page_size)
 
 
 def restate_ledger(
-    source: Tables, saved: Snapshot, run_time: datetime, *, guarded: bool = False
+    source: Tables, saved: Snapshot, run_time: datetime, rules: BillingRules = STANDARD_RULES
 ) -> Snapshot:
     """Commit the restated ledger together with its checkpoints.
 
     A tenant that cannot be read delivers no documents, so its stored days are kept.
-
-    The plain rules have three weak spots that ``guarded`` closes. A day dated in the future no
-    longer pushes the cutoff past the present, a read of nothing but impossible dates erases no day,
-    and a ledger of idle days is replaced instead of added to.
     """
     if BILLING_CHECKPOINTS in saved:
         checkpoints = saved.read(BILLING_CHECKPOINTS)
     else:
         checkpoints = source.optional("billing_checkpoints")
-    latest_day = reference_date(run_time) if guarded else None
-    restatement = read_restatement(source, stored_ledger(source, saved), latest_day)
-    saved = saved.write(LEDGER, restatement.ledger(guarded=guarded))
+    stored = stored_ledger(source, saved)
+    latest_day = reference_date(run_time) if rules.guarded else None
+    restatement = read_restatement(source, stored, rules.restated_days, latest_day)
+    saved = saved.write(LEDGER, restatement.ledger(guarded=rules.guarded))
     return _commit(restatement, checkpoints, saved, run_time)
 
 
 def read_restatement(
-    source: Tables, stored: DataFrame, latest_day: date | None = None
+    source: Tables,
+    stored: DataFrame,
+    restated_days: int = RESTATED_DAYS,
+    latest_day: date | None = None,
 ) -> Restatement:
     """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``."""
     trusted = stored.where(F.col("bill_date") <= latest_day) if latest_day else stored
-    cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted))
+    cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted, restated_days))
     wanted = source_filter(cutoffs)
     calls, sms = (source.fetch(name, wanted).rows for name in ("call_billing", "sms_billing"))
     return Restatement.read(stored, cutoffs, all_charges(calls, sms))

@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators import dashboard
-from dialtally.operators.increments import Increment, stored_by
+from dialtally.operators.increments import KEPT_EXECUTION_IDS, LOOKBACK, Increment, stored_by
 from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup, join_tenants
 from dialtally.operators.sessions import clean_calls
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
 from dialtally.sinks.dashboard_document import publish_dashboard
+from dialtally.sinks.pages import TENANTS_PER_PAGE
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.rollup_csv import rollup_lines
 from dialtally.sources.tables import Tables
@@ -38,7 +39,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CallRules:
-    """How calls are chosen and read.
+    """How calls are chosen, read and published.
 
     A ``gapless`` run disregards executions and takes each tenant's calls stored since its last run
     and up to this one. It misses none that join an old execution and meets none twice, but it
@@ -47,6 +48,11 @@ class CallRules:
 
     lenient: bool = False
     gapless: bool = False
+    # How long after its creation an uncounted execution is still picked up.
+    lookback: timedelta = LOOKBACK
+    # Must exceed a tenant's executions within the lookback, or some are counted again.
+    kept_ids: int = KEPT_EXECUTION_IDS
+    page_size: int = TENANTS_PER_PAGE
 
 
 STANDARD_RULES = CallRules()
@@ -80,7 +86,7 @@ def refresh_calls(
     saved = state.current()
     if not COUNTED.reached(saved, run_time):
         saved = _count(source, saved, CallHistory.load(source, saved), run_time, rules)
-    return publish_dashboard(saved.read(MARGINS), source.vocabulary, state, run_time)
+    return _publish(source, saved, run_time, rules)
 
 
 def build_calls(
@@ -88,8 +94,7 @@ def build_calls(
 ) -> Snapshot:
     """Count the selected tenants' whole history, replacing whatever the store held."""
     run = _Run.read(source, no_rows(source.spark, TABLES["call_checkpoints"]), run_time, rules)
-    saved = _start_over(run, output.current())
-    return publish_dashboard(saved.read(MARGINS), source.vocabulary, output, run_time)
+    return _publish(source, _start_over(run, output.current()), run_time, rules)
 
 
 def reset_tenants(
@@ -110,10 +115,15 @@ def reset_tenants(
 
 
 def rebuild_dashboard(
-    rollup: DataFrame, vocabulary: Vocabulary, output: Store, run_time: datetime
+    rollup: DataFrame,
+    vocabulary: Vocabulary,
+    output: Store,
+    run_time: datetime,
+    page_size: int = TENANTS_PER_PAGE,
 ) -> Snapshot:
     """Publish the dashboard from a stored rollup alone, without reading any call."""
-    return publish_dashboard(materialize(dashboard.margins(rollup)), vocabulary, output, run_time)
+    margins = materialize(dashboard.margins(rollup))
+    return publish_dashboard(margins, vocabulary, output, run_time, page_size)
 
 
 def read_rollup(saved: Snapshot) -> DataFrame:
@@ -137,6 +147,7 @@ def run_report(saved: Snapshot) -> DataFrame:
 class _Run:
     """What one run has read from the source."""
 
+    rules: CallRules
     increment: Increment
     failures: DataFrame
     rollup: DataFrame
@@ -157,7 +168,12 @@ class _Run:
 
         executions = source.fetch("executions")
         increment = Increment.find(
-            source["tenants"], checkpoints, executions.rows, run_time, by_time_only=rules.gapless
+            source["tenants"],
+            checkpoints,
+            executions.rows,
+            run_time,
+            rules.lookback,
+            by_time_only=rules.gapless,
         )
         if only_first_runs:
             increment = increment.without(checkpoints)
@@ -173,11 +189,12 @@ class _Run:
             rollup = join_tenants(everyone, readable.modes, "left_semi", sessions.rows)
         else:
             rollup = roll_up(readable.pick(sessions.rows))
-        return cls(increment, failures, rollup)
+        return cls(rules, increment, failures, rollup)
 
     def save_progress(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
         saved = saved.write(OUTCOMES, self.increment.outcomes(written_rollup, self.failures))
-        return saved.write(CHECKPOINTS, self.increment.advance(saved.read(OUTCOMES)))
+        checkpoints = self.increment.advance(saved.read(OUTCOMES), self.rules.kept_ids)
+        return saved.write(CHECKPOINTS, checkpoints)
 
     def commit(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
         return COUNTED.commit(self.save_progress(saved, written_rollup), self.increment.run_time)
@@ -207,3 +224,8 @@ def _start_over(run: _Run, saved: Snapshot) -> Snapshot:
 def _replace_rollup(saved: Snapshot, rollup: DataFrame) -> Snapshot:
     saved = saved.write(ROLLUP, rollup)
     return saved.write(MARGINS, dashboard.margins(saved.read(ROLLUP)))
+
+
+def _publish(source: Tables, saved: Snapshot, run_time: datetime, rules: CallRules) -> Snapshot:
+    margins = saved.read(MARGINS)
+    return publish_dashboard(margins, source.vocabulary, saved.store, run_time, rules.page_size)

@@ -91,8 +91,8 @@ def billing_guarded_restatement(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The same, but future days cannot hide present ones and idle days are never doubled."""
-    saved = store_at(spark, output).current()
-    saved = billing_refresh.restate_ledger(Tables(spark, folder), saved, run_time, guarded=True)
+    saved, rules = store_at(spark, output).current(), billing_refresh.BillingRules(guarded=True)
+    saved = billing_refresh.restate_ledger(Tables(spark, folder), saved, run_time, rules)
     return with_doubles(saved.read(LEDGER))
 
 
@@ -146,6 +146,16 @@ def billing_rejected_documents(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(billing_audits.rejected_documents(read_charges(spark, folder)))
 
 
+def billing_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing documents that were repeated under new ids, with the cost that the repeats add."""
+    return with_doubles(billing_audits.repeated_documents(read_charges(spark, folder)))
+
+
+def billing_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days for which a tenant's channel has no billing document."""
+    return billing_audits.missing_days(daily_ledger(read_charges(spark, folder)))
+
+
 def billing_period_backfill(
     spark: SparkSession, folder: str, run_time: datetime = SNAPSHOT_TIME, months: int = 16
 ) -> DataFrame:

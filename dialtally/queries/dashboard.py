@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtally.operators import dashboard
+from dialtally.operators import call_audits, dashboard
 from dialtally.operators.dashboard import BREAKDOWN_FIGURES, COMPANY_FIGURES
 from dialtally.operators.rollup import CALL_HOUR, cleaned_again, consolidate, repair
 from dialtally.plans.call_refresh import rebuild_dashboard
@@ -31,6 +31,11 @@ def rollup_repair(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(repair(_lines(spark, folder), Tables(spark, folder).vocabulary))
 
 
+def rollup_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant, the stored lines whose counters or labels cannot be right."""
+    return call_audits.rollup_contradictions(_lines(spark, folder))
+
+
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve headline figures."""
     return dashboard.kpis(_lines(spark, folder))

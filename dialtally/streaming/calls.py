@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dialtally.operators.dashboard import scorecard
 from dialtally.operators.rollup import CALL_HOUR, COUNTERS, STORED_SECONDS, hourly_rollup, tally
 from dialtally.operators.scaling import salted_join
-from dialtally.operators.sessions import CALL_IDENTITY, clean_calls, measured_calls
+from dialtally.operators.sessions import (
+    CALL_IDENTITY,
+    clean_calls,
+    flatten,
+    measured_calls,
+    with_outcome,
+    with_usage,
+)
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.session_feed import accepted_sessions, parse_messages
 from dialtally.streaming.batches import commit_batches, first_sightings
@@ -45,14 +52,19 @@ def read_hourly_rollup(saved: Snapshot) -> DataFrame:
 def start_feed_hours(
     feed: DataFrame, vocabulary: Vocabulary, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Count raw JSON messages by tenant and hour, each once, skipping the unusable ones."""
-    calls = measured_calls(accepted_sessions(parse_messages(feed)), vocabulary, lenient=True)
-    unseen = first_sightings(calls.select("session_id", "tenant", *CALL_HOUR, *COUNTERS))
+    """Count raw JSON messages by tenant and hour, each once, skipping the unusable ones.
+
+    Outcomes are classed after redeliveries are removed, so that a change of vocabulary cannot make
+    a known message look new.
+    """
+    calls = with_usage(flatten(accepted_sessions(parse_messages(feed))), lenient=True)
+    facts = ("total", "connected", "duration_sec", "disposition_code")
+    unseen = first_sightings(calls.select("session_id", "tenant", *CALL_HOUR, *facts))
 
     def write(saved: Snapshot, batch: DataFrame) -> Snapshot:
         # Absurd durations could overflow 64 bits together, and no payload may stop the stream.
         wide = batch.withColumn("duration_sec", F.expr("CAST(duration_sec AS DECIMAL(38,0))"))
-        return saved.add(FEED_HOURS, _tenant_hours(wide), _tenant_hours)
+        return saved.add(FEED_HOURS, _tenant_hours(with_outcome(wide, vocabulary)), _tenant_hours)
 
     return commit_batches(unseen, store, write, every)
 

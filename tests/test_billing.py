@@ -56,7 +56,8 @@ def test_the_guarded_rules_close_three_weak_spots(spark, store):
         ],
         sms_billing=[],
     )
-    saved = billing_refresh.restate_ledger(tables, store.current(), EVENING, guarded=True)
+    rules = billing_refresh.BillingRules(guarded=True)
+    saved = billing_refresh.restate_ledger(tables, store.current(), EVENING, rules)
     assert tuples(saved.read(LEDGER), "tenant", "day(bill_date)", "calls", "duration_sec") == [
         ("ahead", 22, 2, 0),
         ("idle", 20, 0, 5),

@@ -57,3 +57,14 @@ def test_reports_are_stored_and_status_lists_what_they_replaced(store, data_dir,
 def test_a_stream_drains_a_table_that_is_a_single_file(store, data_dir):
     main(["stream", "new_executions", "--store", store.folder, "--input", f"{data_dir}/sf0.001"])
     assert not store.current().read("new_executions").isEmpty()
+
+
+def test_a_longer_lookback_reaches_an_older_execution(store, tmp_path, caplog):
+    old = {"tenant": "acme", "execution_id": "e1", "created_at": "2024-05-18T17:00:00Z"}
+    write_lines(tmp_path / "tenants.json", {"tenant": "acme", "included": True, "excluded": False})
+    write_lines(tmp_path / "executions.json", old)
+    write_lines(tmp_path / "call_sessions.json", old)
+    write_lines(tmp_path / "call_checkpoints.json", {"tenant": "acme", "last_time": "2024-05-21"})
+    common = ["--store", store.folder, "--input", str(tmp_path), "--format", "json", *RUN_TIME]
+    main(["refresh-calls", "--lookback", "96", *common])
+    assert "done: 1 tenants, 1 calls added" in caplog.text

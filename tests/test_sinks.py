@@ -10,7 +10,7 @@ from dialtally import Store, Tables, Vocabulary
 from dialtally.functions.calendar import PERIODS
 from dialtally.operators.dashboard import margins
 from dialtally.operators.rollup import consolidate
-from dialtally.plans.billing_refresh import refresh_billing
+from dialtally.plans.billing_refresh import BillingRules, refresh_billing
 from dialtally.queries.common import SNAPSHOT_TIME
 from dialtally.schemas import ROLLUP_CSV_HEADER
 from dialtally.session import materialize
@@ -109,7 +109,7 @@ def test_paging_does_not_change_the_dashboard(spark, store, data_dir):
 def test_paging_does_not_change_the_billing_document(spark, store, awkward_dir):
     tables = Tables(spark, str(awkward_dir))
     whole = refresh_billing(tables, store, SNAPSHOT_TIME, offline=True)
-    paged = refresh_billing(tables, store, SNAPSHOT_TIME, offline=True, page_size=3)
+    paged = refresh_billing(tables, store, SNAPSHOT_TIME, BillingRules(page_size=3), offline=True)
     assert [len(page["companies"]) for page in pages(paged, BILLING_DOCUMENT)] == [3, 3, 2]
     assert tuples(billing_scalars(paged)) == tuples(billing_scalars(whole))
 

@@ -8,7 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from dialtally import Store, Tables
+from dialtally import Store, Tables, Vocabulary
 from dialtally.streaming import billing, calls, catalog, executions
 from tests.faults import stop_at_first_commit
 from tests.rows import answered, arrow_table, call, call_bill, frame, poll, sms_bill, tuples, utc
@@ -57,6 +57,14 @@ def test_redelivered_and_broken_messages_do_not_count(deliver, after):
     assert tuples(calls.read_feed_hours(saved), "total") == [(2,)]
 
 
+def test_a_new_vocabulary_does_not_revive_a_known_message(inbox, deliver):
+    payload = '{"created_at": "2024-05-22", "model_data": {"disposition_code": "PTP"}}'
+    deliver(catalog.feed_rollup, session_feed=[(1, "acme", payload)])
+    inbox.vocabulary = Vocabulary({})
+    saved = deliver(catalog.feed_rollup, session_feed=[(1, "acme", payload), (2, "acme", payload)])
+    assert tuples(calls.read_feed_hours(saved), "total", "positive", "other") == [(2, 1, 1)]
+
+
 def test_absurd_durations_do_not_stop_the_feed(deliver):
     payload = '{"created_at": "2024-05-22", "call_info": {"Duration": 9000000000000000000}}'
     saved = deliver(catalog.feed_rollup, session_feed=[(1, "acme", payload), (2, "acme", payload)])
