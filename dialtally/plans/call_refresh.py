@@ -77,16 +77,34 @@ class CallHistory:
 def refresh_calls(
     source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
 ) -> Snapshot:
-    """Add the calls that are new at ``run_time``, save progress and republish the dashboard.
+    """Run :func:`count_new_calls`, then republish the dashboard even if nothing was new."""
+    return _publish(source, count_new_calls(source, state, run_time, rules), run_time, rules)
 
-    Counters and checkpoints are committed together, and a run whose time is already committed only
-    publishes again, so a stopped run can simply be repeated. A tenant that cannot be read is
-    recorded in ``outcomes`` and keeps its checkpoint; the next run tries it again.
+
+def count_new_calls(
+    source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
+) -> Snapshot:
+    """Add the calls that are new at ``run_time`` to the rollup, and save progress.
+
+    Counters and checkpoints are committed together, and a run whose time is already committed does
+    nothing, so a stopped run can simply be repeated. A tenant that cannot be read is recorded in
+    ``outcomes`` and keeps its checkpoint; the next run tries it again.
     """
     saved = state.current()
-    if not COUNTED.reached(saved, run_time):
-        saved = _count(source, saved, CallHistory.load(source, saved), run_time, rules)
-    return _publish(source, saved, run_time, rules)
+    if COUNTED.reached(saved, run_time):
+        return saved
+    history = CallHistory.load(source, saved)
+    run = _Run.read(source, history.checkpoints, run_time, rules)
+    if run.increment.starts_over:
+        log.info("no selected tenant has a checkpoint; the rollup is built afresh")
+        return _start_over(run, saved)
+    added = materialize(run.rollup)
+    if ROLLUP in saved:
+        saved = saved.add(ROLLUP, added, consolidate)
+        saved = saved.add(MARGINS, dashboard.margins(added), dashboard.merge_margins)
+    else:
+        saved = _replace_rollup(saved, consolidate(history.rollup.unionByName(added)))
+    return run.commit(saved, added)
 
 
 def build_calls(
@@ -200,22 +218,6 @@ class _Run:
         return COUNTED.commit(self.save_progress(saved, written_rollup), self.increment.run_time)
 
 
-def _count(
-    source: Tables, saved: Snapshot, history: CallHistory, run_time: datetime, rules: CallRules
-) -> Snapshot:
-    run = _Run.read(source, history.checkpoints, run_time, rules)
-    if run.increment.starts_over:
-        log.info("no selected tenant has a checkpoint; the rollup is built afresh")
-        return _start_over(run, saved)
-    added = materialize(run.rollup)
-    if ROLLUP in saved:
-        saved = saved.add(ROLLUP, added, consolidate)
-        saved = saved.add(MARGINS, dashboard.margins(added), dashboard.merge_margins)
-    else:
-        saved = _replace_rollup(saved, consolidate(history.rollup.unionByName(added)))
-    return run.commit(saved, added)
-
-
 def _start_over(run: _Run, saved: Snapshot) -> Snapshot:
     saved = _replace_rollup(saved, run.rollup)
     return run.commit(saved, saved.read(ROLLUP))

@@ -38,7 +38,7 @@ def duplicate_call_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each tenant's calls are stored, to judge the schedule and the lookback by."""
+    """How late each tenant's calls are stored, as a guide to the schedule and the lookback."""
     return call_audits.lateness_profile(read_timed_calls(spark, folder))
 
 

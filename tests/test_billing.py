@@ -8,6 +8,7 @@ from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import call_charges, daily_ledger
 from dialtally.plans import billing_refresh
 from dialtally.plans.billing_refresh import LEDGER, PUBLISHED_TOTALS, refresh_billing
+from dialtally.session import materialize
 from dialtally.sources.ledger_json import parse_ledgers
 from tests.faults import stop_at_first_commit
 from tests.rows import call_bill, frame, sms_bill, source, tenant, tuples, utc
@@ -34,7 +35,7 @@ def test_restatement_replaces_the_days_after_the_cutoff(spark):
     bills = [call_bill(name, (2024, 1, day), n) for name in cases for day, n in cases[name][0]]
     tables = source(spark, tenants=list(map(tenant, cases)), call_billing=bills, sms_billing=[])
     days = parse_ledgers(frame(spark, "stored_ledger", [(name, ledger) for name in cases]))
-    restated = billing_refresh.read_restatement(tables, days).ledger()
+    restated = billing_refresh.read_restatement(tables, materialize(days)).ledger()
     expected = {(name, *day) for name in cases for day in cases[name][1].items()}
     assert tuples(restated, "tenant", "day(bill_date)", "calls") == sorted(expected, key=repr)
 

@@ -7,7 +7,7 @@ from dialtally.operators.increments import Increment
 from dialtally.operators.tenants import selected_tenants
 from dialtally.plans import call_refresh
 from dialtally.plans.arrival_refresh import read_tenant_hours, refresh_by_arrival
-from dialtally.plans.call_refresh import CHECKPOINTS, read_rollup, refresh_calls, run_report
+from dialtally.plans.call_refresh import CHECKPOINTS, count_new_calls, read_rollup, run_report
 from dialtally.sinks.dashboard_document import DASHBOARD, dashboard_numbers
 from tests.faults import stop_at_first_commit
 from tests.rows import call, frame, poll, source, tenant, tuples, utc
@@ -37,9 +37,9 @@ def test_successive_runs_count_each_call_once_despite_stops(spark, tmp_path):
     polls = [poll("acme", "e1", "2024-05-22 11:00")]
     calls = [call("acme", "e1", "2024-05-22 11:05", start="2024-05-22 16:30:00")]
 
-    def refresh(run_time):
+    def refresh(run_time, job=count_new_calls):
         tables = source(spark, tenants=[tenant("acme")], executions=polls, call_sessions=calls)
-        return refresh_calls(tables, state, run_time)
+        return job(tables, state, run_time)
 
     assert totals(refresh(NOON)) == {"acme": 1}
 
@@ -53,7 +53,10 @@ def test_successive_runs_count_each_call_once_despite_stops(spark, tmp_path):
     assert tuples(read_rollup(refresh(ONE)), "hour_label", "total") == [("04:00:00 PM", 2)]
 
     calls.append(call("acme", "e1", "2024-05-22 13:30", start="2024-02-01 09:00:00"))
-    saved = refresh(TWO)
+    with stop_at_first_commit(after=True):
+        refresh(TWO, call_refresh.refresh_calls)
+    assert DASHBOARD not in state.current()
+    saved = refresh(TWO, call_refresh.refresh_calls)
     assert totals(saved) == {"acme": 3}
     assert tuples(saved.read(CHECKPOINTS), "done_ids") == [(["e1", "e2"],)]
     elsewhere = Store(spark, str(tmp_path / "rebuilt"))
@@ -71,8 +74,8 @@ def test_a_gapless_run_misses_nothing_and_a_standard_run_can_follow(spark, store
         call_checkpoints=[("acme", YESTERDAY, ["old"])],
     )
     gapless = call_refresh.CallRules(gapless=True)
-    assert totals(refresh_calls(tables, store, NOON, gapless)) == {"acme": 2}
-    assert totals(refresh_calls(tables, store, ONE)) == {"acme": 3}
+    assert totals(count_new_calls(tables, store, NOON, gapless)) == {"acme": 2}
+    assert totals(count_new_calls(tables, store, ONE)) == {"acme": 3}
 
 
 def test_stored_rows_are_discarded_when_no_selected_tenant_has_a_checkpoint(spark, store):
@@ -84,7 +87,7 @@ def test_stored_rows_are_discarded_when_no_selected_tenant_has_a_checkpoint(spar
         stored_rollup=old_lines("acme", "left"),
         call_checkpoints=[("left", YESTERDAY, None)],
     )
-    saved = refresh_calls(tables, store, NOON)
+    saved = count_new_calls(tables, store, NOON)
     assert totals(saved) == {"acme": 1}
     assert tuples(run_report(saved), "tenant", "outcome") == [("acme", "done"), ("quiet", "retry")]
     assert tuples(saved.read(CHECKPOINTS), "tenant", "done_ids") == [("acme", []), ("left", [])]
@@ -101,9 +104,9 @@ def test_a_reset_keeps_the_next_refresh_from_doubling_a_tenant(spark, store):
     )
     for _ in range(2):
         assert totals(call_refresh.reset_tenants(tables, store, NOON)) == {"acme": 100, "lost": 1}
-    saved = refresh_calls(tables, store, ONE)
+    saved = count_new_calls(tables, store, ONE)
     assert totals(saved) == {"acme": 100, "lost": 1}
-    assert DASHBOARD in saved
+    assert tuples(run_report(saved), "stored_total") == [(0,), (1,), (100,)]
 
 
 def test_checkpoints_keep_the_newest_ids(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from dialtally import Tables
-from dialtally.plans.call_refresh import refresh_calls, run_report
+from dialtally.plans.call_refresh import count_new_calls, run_report
 from dialtally.plans.service_refresh import refresh_service
 from dialtally.sources.databases import ExportedDatabases, TenantDatabases, mongodb_databases
 from tests.rows import call, frame, source, tenant, tuples, utc
@@ -27,7 +27,7 @@ def test_a_tenant_that_fails_midway_is_retried_by_the_next_run(spark, store):
     own = source(spark, executions=[], call_sessions=[call("flaky", stored="2024-05-22 11:00")])
 
     def refresh(run_time, open_table):
-        saved = refresh_calls(TenantDatabases(shared, ["flaky"], open_table), store, run_time)
+        saved = count_new_calls(TenantDatabases(shared, ["flaky"], open_table), store, run_time)
         return tuples(run_report(saved), "outcome", "stored_total", "unix_seconds(last_time)")
 
     def timing_out(database, name):

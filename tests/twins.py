@@ -25,7 +25,7 @@ def running(spark, folder, queries):
     def run(query):
         return query(spark, str(folder)).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, query) for name, query in queries.items()}
         pool.shutdown(cancel_futures=True)
 
