@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.clock import IST_OFFSET, clock_seconds
 from dialtally.operators.increments import EXECUTION, Increment
 from dialtally.operators.rollup import campaign_rollup
-from dialtally.operators.scaling import sums
+from dialtally.operators.scaling import matching_any, sums
 from dialtally.operators.sessions import (
     TEXT_FIELDS,
     clean_calls,
@@ -131,7 +131,7 @@ def execution_summary(executions: DataFrame, calls: DataFrame) -> DataFrame:
 
 def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per selected tenant, the executions and calls that a refresh reads and the rows they make."""
-    picked = increment.pick(sessions.where(increment.source_filter()))
+    picked = increment.pick(matching_any(sessions, increment.source_filters()))
     counts = (
         campaign_rollup(clean_calls(picked, vocabulary))
         .groupBy("tenant")
@@ -152,15 +152,16 @@ def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
     ``missed`` calls may be skipped for good, and ``picked_older`` ones may be counted twice.
     """
     resumed = increment.without(increment.first_runs())
-    earliest = resumed.modes.selectExpr("min(last_time)").scalar()
-    relevant = sessions.where(resumed.source_filter() | (F.col("created_at") > earliest))
+    is_relevant = F.col("created_at") > resumed.modes.selectExpr("min(last_time)").scalar()
+    if new := resumed.extents.get("new_executions"):
+        is_relevant |= F.col("execution_id").between(new.low_id, new.high_id)
     conditions = {
         "fresh": "created_at > last_time",
         "picked": "picked",
         "missed": "created_at > last_time AND NOT picked",
         "picked_older": "(created_at > last_time) IS NOT TRUE AND picked",
     }
-    counts = _counts_per_tenant(resumed.flag(relevant), conditions)
+    counts = _counts_per_tenant(resumed.flag(sessions.where(is_relevant)), conditions)
     return resumed.modes.select("tenant", "mode").join(counts, "tenant", "left").fillna(0)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import as_utc, instant
-from dialtally.operators.scaling import first_per_group, possibly_among, salted_join
+from dialtally.operators.scaling import among_few, first_per_group, salted_join
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
@@ -127,20 +127,27 @@ class Increment:
         """The same work, leaving these tenants for a later run."""
         return replace(self, modes=self.modes.join(tenants, "tenant", "left_anti"))
 
-    def source_filter(self) -> Column:
-        """A filter of plain constants that every picked call passes.
+    def source_filters(self) -> list[Column]:
+        """Filters of plain constants, one of which every picked call passes; none if all may.
 
-        Sources can apply it to file statistics or indexes, so that an hourly run skips the bulk of
-        the history. Execution ids grow with time, which makes their range a narrow one.
+        Sources can apply them to file statistics or indexes, so that an hourly run skips the bulk
+        of a history that is laid out by arrival. Many executions are given as a range of ids, which
+        is a narrow one where ids grow with time.
         """
-        wanted = F.lit(False)
+        filters = []
         if "first_run" in self.extents:
-            wanted |= possibly_among(self.first_runs())
-        if new := self.extents.get("new_executions"):
-            wanted |= F.col("execution_id").between(new.low_id, new.high_id)
+            named = among_few(self.first_runs())
+            if named is None:
+                return []
+            filters.append(named)
         if late := self.extents.get("late_sessions"):
-            wanted |= F.col("created_at") > F.timestamp_micros(F.lit(late.since))
-        return wanted
+            filters.append(F.col("created_at") > F.timestamp_micros(F.lit(late.since)))
+        if new := self.extents.get("new_executions"):
+            busy = self.modes.where("mode = 'new_executions'")
+            named = among_few(_of_tenants(self.recent, busy).select("execution_id"))
+            in_range = F.col("execution_id").between(new.low_id, new.high_id)
+            filters.append(in_range if named is None else named)
+        return filters
 
     def first_runs(self) -> DataFrame:
         """The tenants whose whole history is read."""

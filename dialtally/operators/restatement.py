@@ -29,7 +29,7 @@ from dialtally.operators.ledger import (
     daily_ledger,
     tenant_coverage,
 )
-from dialtally.operators.scaling import possibly_among, salted_join, sums
+from dialtally.operators.scaling import among_few, salted_join, sums
 from dialtally.session import materialize
 
 RESTATED_DAYS = 3
@@ -55,13 +55,15 @@ def find_cutoffs(
     ).withColumn("cutoff", F.date_sub("latest_active_date", restated_days))
 
 
-def source_filter(cutoffs: DataFrame) -> Column:
-    """A filter of plain constants that every document after these cutoffs passes."""
+def source_filters(cutoffs: DataFrame) -> list[Column]:
+    """Constant filters, one of which every document after these cutoffs passes; none if all may."""
+    named = among_few(cutoffs.where("cutoff IS NULL").select("tenant"))
+    if named is None:
+        return []
     year, month = cutoffs.selectExpr("year(min(cutoff))", "month(min(cutoff))").first()
     if year is None:
-        return F.lit(True)
-    recent = F.expr(f"year > {year} OR year = {year} AND month >= {month}")
-    return possibly_among(cutoffs.where("cutoff IS NULL").select("tenant")) | recent
+        return [named]
+    return [named, F.expr(f"year > {year} OR year = {year} AND month >= {month}")]
 
 
 @dataclass(frozen=True)

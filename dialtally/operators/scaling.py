@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,10 +36,23 @@ def filter_afterwards(rows: DataFrame, condition: Column | str) -> DataFrame:
     return rows.withColumn("_keep", computed_once(keep)).where("_keep").drop("_keep")
 
 
-def possibly_among(values: DataFrame) -> Column:
-    """A constant filter that passes the values of a one-column table, or all if they are many."""
+def among_few(values: DataFrame) -> Column | None:
+    """A constant filter that passes the values of a one-column table, or None if they are many."""
     listed = [value for (value,) in values.take(MAX_LISTED_VALUES + 1)]
-    return F.lit(True) if len(listed) > MAX_LISTED_VALUES else F.col(values.columns[0]).isin(listed)
+    return None if len(listed) > MAX_LISTED_VALUES else F.col(values.columns[0]).isin(listed)
+
+
+def matching_any(rows: DataFrame, filters: Sequence[Column]) -> DataFrame:
+    """The rows that pass any of the filters, each once, or all rows if there are no filters.
+
+    Every filter gets a scan of its own. Parquet skips data by statistics or by dictionaries, but
+    cannot combine the two across an OR.
+    """
+    parts = []
+    for wanted in filters:
+        parts.append(rows.where(wanted))
+        rows = rows.where(~F.ifnull(wanted, F.lit(False)))
+    return reduce(DataFrame.union, parts) if parts else rows
 
 
 def salted_join(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.calendar import reference_date
 from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import LEDGER_SCHEMA, all_charges
-from dialtally.operators.restatement import RESTATED_DAYS, Restatement, find_cutoffs, source_filter
+from dialtally.operators.restatement import RESTATED_DAYS, Restatement, find_cutoffs, source_filters
 from dialtally.operators.tenants import billed_tenants
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
@@ -106,7 +106,7 @@ def read_restatement(
     """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``."""
     trusted = stored.where(F.col("bill_date") <= latest_day) if latest_day else stored
     cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted, restated_days))
-    wanted = source_filter(cutoffs)
+    wanted = source_filters(cutoffs)
     calls, sms = (source.fetch(name, wanted).rows for name in ("call_billing", "sms_billing"))
     return Restatement.read(stored, cutoffs, all_charges(calls, sms))
 

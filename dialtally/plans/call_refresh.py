@@ -195,10 +195,9 @@ class _Run:
         )
         if only_first_runs:
             increment = increment.without(checkpoints)
-        wanted = increment.source_filter()
+        sessions = source.fetch("call_sessions", increment.source_filters())
         if rules.gapless:
-            wanted &= stored_by(run_time)
-        sessions = source.fetch("call_sessions", wanted)
+            sessions = sessions._replace(rows=sessions.rows.where(stored_by(run_time)))
         failures = executions.failures.union(sessions.failures)
         readable = increment.without(failures)
         if only_first_runs or increment.starts_over:

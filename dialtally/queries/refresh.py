@@ -72,7 +72,9 @@ def incremental_sessions(
 ) -> DataFrame:
     """The calls that a refresh reads, each with its tenant's mode."""
     tables = Tables(spark, folder)
-    return _picked(tables, _increment(tables, run_time)).select("session_id", "tenant", "mode")
+    increment = _increment(tables, run_time)
+    sessions = tables.fetch("call_sessions", increment.source_filters())
+    return increment.pick(sessions.rows).select("session_id", "tenant", "mode")
 
 
 def ingest_summary(
@@ -108,7 +110,7 @@ def call_checkpoint_update(
     """Write the checkpoints as a refresh would leave them, and return a summary of each."""
     tables = Tables(spark, folder)
     increment = _increment(tables, run_time)
-    sessions = tables.fetch("call_sessions", increment.source_filter())
+    sessions = tables.fetch("call_sessions", increment.source_filters())
     added = increment.pick(sessions.rows).selectExpr("tenant", "1 AS total")
     outcomes = materialize(increment.outcomes(added, sessions.failures))
     written = store_at(spark, output).publish("next_checkpoints", increment.advance(outcomes))
@@ -121,7 +123,3 @@ def _increment(tables: Tables, run_time: datetime) -> Increment:
     return Increment.find(
         tables["tenants"], tables["call_checkpoints"], tables["executions"], run_time
     )
-
-
-def _picked(tables: Tables, increment: Increment) -> DataFrame:
-    return increment.pick(tables["call_sessions"].where(increment.source_filter()))

@@ -8,6 +8,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.constants import constant
 from dialtally.functions.json_values import bare_numbers, unwrapped
-from dialtally.operators.scaling import salted_join
+from dialtally.operators.scaling import matching_any, salted_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, work_folder
@@ -59,9 +61,9 @@ class TenantDatabases(Tables):
         given = {**shared.given, "tenants": tenants}
         super().__init__(shared.spark, shared.folder, shared.file_format, given)
 
-    def fetch(self, name: str, wanted: Column | None = None) -> Fetched:
-        """The ``wanted`` rows of a table, leaving out the databases that are not selected."""
-        wanted = F.lit(True) if wanted is None else wanted
+    def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
+        """The matching rows of a table, leaving out the databases that are not selected."""
+        wanted = reduce(or_, filters) if filters else F.lit(True)
         schema, work = StructType.fromDDL(TABLES[name]), work_folder(self.spark)
         selected = self._databases.join(selected_tenants(self["tenants"]), "tenant", "left_semi")
         folders = {row.tenant: f"{work}/{index}" for index, row in enumerate(selected.collect())}
@@ -78,7 +80,7 @@ class TenantDatabases(Tables):
         with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
             list(pool.map(land, folders))
         landed = [folder for database, folder in folders.items() if database not in errors]
-        rows = _of_other_tenants(self.optional(name).where(wanted), self._databases)
+        rows = _of_other_tenants(matching_any(self.optional(name), filters), self._databases)
         if landed:
             rows = rows.unionByName(self.spark.read.schema(schema).parquet(*landed))
         by_tenant = constant(errors, "MAP<STRING, STRING>")
@@ -125,8 +127,8 @@ class ExportedDatabases(Tables):
         lines = settings.spark.read.load(root, "text", schema)
         return cls(settings, lines.where("trim(payload) <> ''"))
 
-    def fetch(self, name: str, wanted: Column | None = None) -> Fetched:
-        """The ``wanted`` rows of the tenants whose export of this table is whole."""
+    def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
+        """The matching rows of the tenants whose export of this table is whole."""
         collection = COLLECTIONS[name]
         documents = self._documents.where(F.col("collection") == collection)
         parsed = materialize(_parse_export(name, documents))
@@ -134,8 +136,7 @@ class ExportedDatabases(Tables):
         failures = materialize(parsed.where("broken").select("tenant", error).distinct())
         if broken := failures.count():
             log.warning("the %s export of %d tenants is unreadable", collection, broken)
-        rows = parsed if wanted is None else parsed.where(wanted)
-        rows = rows.to(StructType.fromDDL(TABLES[name]))
+        rows = matching_any(parsed, filters).to(StructType.fromDDL(TABLES[name]))
         return Fetched(_of_other_tenants(rows, failures), failures)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dialtally.files import Location
+from dialtally.operators.scaling import matching_any
 from dialtally.schemas import TABLES
 from dialtally.session import no_rows
 from dialtally.vocabulary import Vocabulary
@@ -63,10 +64,12 @@ class Tables:
         """A table that counts as empty when it is absent."""
         return self[name] if name in self else no_rows(self.spark, TABLES[name])
 
-    def fetch(self, name: str, wanted: Column | None = None) -> Fetched:
-        """The ``wanted`` rows of a table. A shared table is read for all tenants or for none."""
-        rows = self[name] if wanted is None else self[name].where(wanted)
-        return Fetched(rows, no_rows(self.spark, FAILURES))
+    def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
+        """A table's rows that pass any of the filters, or all rows if there are none.
+
+        A shared table is read for all tenants or for none, so no tenant fails on its own.
+        """
+        return Fetched(matching_any(self[name], filters), no_rows(self.spark, FAILURES))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""

@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from dialtally.operators.components import component_roots
 from dialtally.operators.increments import Increment
 from dialtally.operators.scaling import first_per_group, numbered, salted_join
 from dialtally.session import materialize, shared_root
-from tests.rows import frame, poll, tenant, tuples, utc
+from tests.rows import arrow_table, call, frame, poll, tenant, tuples, utc
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -80,18 +81,27 @@ def test_components_of_long_shuffled_chains_and_a_hub(spark):
     assert dict(tuples(component_roots(frame(spark, "a INT, b INT", links)))) == expected
 
 
-def test_an_hourly_read_is_narrowed_at_the_scan(spark, data_dir, capsys):
+def test_an_hourly_read_skips_the_files_of_the_history(spark, tmp_path):
+    folder = tmp_path / "call_sessions.parquet"
+    folder.mkdir()
+    fresh = [call("busy", "e7"), call("new"), call("quiet", "e7", "2024-05-22 00:30")]
+    pq.write_table(arrow_table("call_sessions", fresh), folder / "fresh.parquet")
+    # Names and ids on both sides of the wanted ones, so that only dictionaries can rule them out.
+    history = [call("busy", "e1", "2024-01-01"), call("quiet", "e9", "2024-02-01")]
+    # A column of the wrong type makes any read of this file's rows fail.
+    unreadable = arrow_table("call_sessions", history).set_column(0, "session_id", [["a", "b"]])
+    pq.write_table(unreadable, folder / "old.parquet", use_dictionary=["tenant", "execution_id"])
+
     increment = Increment.find(
         frame(spark, "tenants", [tenant("busy"), tenant("quiet"), tenant("new")]),
         frame(spark, "call_checkpoints", [(t, utc("2024-05-22"), []) for t in ("busy", "quiet")]),
         frame(spark, "executions", [poll("busy", "e7", "2024-05-22 00:30")]),
         utc("2024-05-22 01:00"),
     )
-    sessions = Tables(spark, str(data_dir / "sf0.001"))["call_sessions"]
-    narrowed = sessions.where(increment.source_filter())
-    [pushed] = re.findall("PushedFilters.*", plan(narrowed, capsys))
-    for condition in ("(tenant,new)", "LessThanOrEqual(execution_id,e7)", "GreaterThan(created_at"):
-        assert condition in pushed
+    tables = Tables(spark, str(tmp_path))
+    assert len(tables.fetch("call_sessions", increment.source_filters()).rows.collect()) == 3
+    with pytest.raises(Exception, match=r"old\.parquet"):
+        tables.fetch("call_sessions").rows.collect()
 
 
 def test_only_the_needed_nested_fields_are_read(spark, data_dir, capsys):
