@@ -25,7 +25,7 @@ from dialtally.sources import state_files
 from dialtally.sources.databases import ExportedDatabases, mongodb_databases
 from dialtally.sources.rollup_csv import read_cells
 from dialtally.sources.tables import Tables
-from dialtally.streaming.catalog import STREAMS
+from dialtally.streaming.catalog import REMEMBERING, STREAMS
 
 REPORTS = {
     name: query
@@ -106,7 +106,10 @@ def ingest_feed(source: Tables, store: Store, options: Namespace) -> None:
 
 def stream(source: Tables, store: Store, options: Namespace) -> None:
     """Keep a table current from files as they arrive."""
-    STREAMS[options.name](source, store, options.every).awaitTermination()
+    if options.remember and options.name not in REMEMBERING:
+        raise SystemExit(f"--remember applies only to {' and '.join(REMEMBERING)}")
+    memory = {"remember": options.remember} if options.remember else {}
+    STREAMS[options.name](source, store, options.every, **memory).awaitTermination()
 
 
 def report(source: Tables, store: Store, options: Namespace) -> None:
@@ -192,6 +195,7 @@ def _parser() -> ArgumentParser:
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
+    streaming.add_argument("--remember", help='expect repeats only within "30 days" or so')
     add(report).add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     status = commands.add_parser("status", parents=[common], help="List used and unused folders.")
     status.set_defaults(command=None)

@@ -20,6 +20,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _UNPADDED_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_HOUR_LABELS = [f"{dial or 12:02d}:00:00 {half}" for half in ("AM", "PM") for dial in range(12)]
 _TWELVE_HOUR_TIME = r"\A0?([1-9]|(?<!0)1[0-2]):([0-5]\d):[0-5]\d ([AaPp][Mm])\z"
 
 
@@ -79,19 +80,24 @@ def display_date(day: Column) -> Column:
 def parse_date_label(label: Column) -> Column:
     """A trimmed label read as day-month-year or year-month-day, else null."""
     iso = F.regexp_replace(strip(label), r"\A(\d\d?)-(\d\d?)-(\d{4})\z", "$3-$2-$1")
-    return F.regexp_substr(iso, F.lit(rf"\A{_UNPADDED_DATE}\z")).try_cast("DATE")
+    any_spelling = F.regexp_substr(iso, F.lit(rf"\A{_UNPADDED_DATE}\z"))
+    # Nearly all labels are spelled as by date_label, and need only be cut up.
+    is_usual = matches(label, r"\d\d-\d\d-(?!0000)\d{4}")
+    turned = F.concat(F.substring(label, 7, 4), F.substring(label, 3, 4), F.substring(label, 1, 2))
+    return F.when(is_usual, turned).otherwise(any_spelling).try_cast("DATE")
 
 
 def hour_label(hour: Column) -> Column:
     """The rollup's spelling of an hour from 0 to 23: ``03:00:00 PM``."""
-    labels = [f"{dial or 12:02d}:00:00 {half}" for half in ("AM", "PM") for dial in range(12)]
-    return F.get(constant(labels, "ARRAY<STRING>"), hour)
+    return F.get(constant(_HOUR_LABELS, "ARRAY<STRING>"), hour)
 
 
 def parse_hour_label(label: Column) -> Column:
     """The hour from 0 to 23 of a trimmed label that is a real 12-hour time, else null."""
+    usual = constant({text: hour for hour, text in enumerate(_HOUR_LABELS)}, "MAP<STRING, INT>")
     dial = F.nullif(F.regexp_extract(strip(label), _TWELVE_HOUR_TIME, 1), F.lit("")).cast("INT")
-    return dial % 12 + F.when(label.ilike("%PM%"), 12).otherwise(0)
+    any_spelling = dial % 12 + F.when(label.ilike("%PM%"), 12).otherwise(0)
+    return F.coalesce(F.try_element_at(usual, label), any_spelling)
 
 
 def display_hour(label: Column) -> Column:

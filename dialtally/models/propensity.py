@@ -25,6 +25,9 @@ from dialtally.vocabulary import Vocabulary
 # The precision of a normal prior on every weight: a category needs some forty calls to earn half
 # of its apparent effect.
 PRIOR_PRECISION = 10.0
+# Calls with equal features are not independent, least of all copies of one call. At this
+# correlation, any number of them weighs less than a hundred independent calls.
+CORRELATION = 0.01
 MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
 MAX_PASSES = 15
 
@@ -38,15 +41,11 @@ class Propensity:
 
     def fit(self, calls: DataFrame) -> PipelineModel | None:
         """Learn from these calls; None if there are none. The model can be saved and loaded."""
-        cells = materialize(
-            self._described(calls)
-            .groupBy(*self.features, self.label)
-            .agg(F.expr("count(*) AS weight"))
-        )
+        cells = materialize(self._weighted_cells(calls))
         size = cells.selectExpr("sum(weight)").first()[0]
         if not size:
             return None
-        bits = min(max((size // 32).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+        bits = min(max(int(size / 32).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
         hasher = FeatureHasher(
             numFeatures=2**bits, inputCols=list(self.features), outputCol="features"
         )
@@ -69,6 +68,20 @@ class Propensity:
         scored = model.transform(self._described(calls))
         return scored.withColumn("probability", vector_to_array(F.col("chances"))[1])
 
+    def _weighted_cells(self, calls: DataFrame) -> DataFrame:
+        """Each combination of features and label, weighted by its effective sample size."""
+        by_label = f"stack(2, 1, worth * rate, 0, worth * (1 - rate)) AS ({self.label}, weight)"
+        return (
+            self._described(calls)
+            .groupBy(*self.features)
+            .agg(
+                F.expr(f"avg({self.label}) AS rate"),
+                F.expr(f"count(*) / (1 + {CORRELATION}D * (count(*) - 1)) AS worth"),
+            )
+            .selectExpr(*self.features, by_label)
+            .where("weight > 0")
+        )
+
     def _described(self, calls: DataFrame) -> DataFrame:
         return calls.selectExpr("*", *[f"{sql} AS {name}" for name, sql in self.features.items()])
 

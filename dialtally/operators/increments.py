@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import as_utc, instant
-from dialtally.operators.scaling import among_few, first_per_group, salted_join
+from dialtally.operators.scaling import (
+    among_few,
+    first_per_group,
+    fits_broadcast,
+    probably_among,
+    salted_join,
+)
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
@@ -127,6 +133,11 @@ class Increment:
         """The same work, leaving these tenants for a later run."""
         return replace(self, modes=self.modes.join(tenants, "tenant", "left_anti"))
 
+    def only_first_runs(self) -> Increment:
+        """The same work for just the tenants that have no checkpoint."""
+        extents = {mode: extent for mode, extent in self.extents.items() if mode == "first_run"}
+        return replace(self, modes=self.modes.where("mode = 'first_run'"), extents=extents)
+
     def source_filters(self) -> list[Column]:
         """Filters of plain constants, one of which every picked call passes; none if all may.
 
@@ -140,8 +151,8 @@ class Increment:
             if named is None:
                 return []
             filters.append(named)
-        if late := self.extents.get("late_sessions"):
-            filters.append(F.col("created_at") > F.timestamp_micros(F.lit(late.since)))
+        if "late_sessions" in self.extents:
+            filters.append(self._stored_lately())
         if new := self.extents.get("new_executions"):
             busy = self.modes.where("mode = 'new_executions'")
             named = among_few(_of_tenants(self.recent, busy).select("execution_id"))
@@ -155,9 +166,12 @@ class Increment:
 
     def new_executions(self, tenants: DataFrame) -> DataFrame:
         """The executions that this run processes for these (tenant, mode), perhaps with repeats."""
+        recent = _of_tenants(self.recent, tenants).select(*EXECUTION)
+        if "first_run" not in self.extents:
+            return recent
         first_runs = tenants.where("mode = 'first_run'")
         history = _of_tenants(self.executions.select(*EXECUTION).distinct(), first_runs)
-        return history.unionByName(_of_tenants(self.recent, tenants)).select(*EXECUTION)
+        return recent.union(history.select(*EXECUTION))
 
     def flag(self, sessions: DataFrame) -> DataFrame:
         """The selected tenants' calls with their ``mode`` and whether they are ``picked``."""
@@ -174,7 +188,16 @@ class Increment:
         )
 
     def pick(self, sessions: DataFrame) -> DataFrame:
-        """The calls that this refresh counts, with their tenant's ``mode``."""
+        """The calls that this refresh counts, with their tenant's ``mode``.
+
+        If the joins have to shuffle, the calls that cannot be picked are sifted out first. The
+        shuffle then follows the new calls and not the history.
+        """
+        if not (fits_broadcast(self.modes) and fits_broadcast(self.recent)):
+            candidate = probably_among(self.first_runs()) | probably_among(self.recent)
+            if "late_sessions" in self.extents:
+                candidate |= self._stored_lately()
+            sessions = sessions.where(candidate)
         return self.flag(sessions).where("picked").drop("picked", "last_time")
 
     def outcomes(self, added: DataFrame, failures: DataFrame) -> DataFrame:
@@ -221,6 +244,10 @@ class Increment:
             )
         )
 
+    def _stored_lately(self) -> Column:
+        """Whether a call is newer than the oldest checkpoint of the ``late_sessions`` mode."""
+        return F.col("created_at") > F.timestamp_micros(F.lit(self.extents["late_sessions"].since))
+
 
 def _created_within(lookback: timedelta, run_time: datetime) -> Column:
     return F.col("created_at") > instant(as_utc(run_time) - lookback)

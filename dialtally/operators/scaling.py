@@ -14,6 +14,7 @@ from dialtally.session import materialize
 HOT_KEY_SHARE = 0.01
 RANKING_SALTS = 1024
 MAX_LISTED_VALUES = 100
+MAX_BITMAP_WORDS = 2**20
 
 
 def sums(*names: str) -> list[Column]:
@@ -42,6 +43,26 @@ def among_few(values: DataFrame) -> Column | None:
     return None if len(listed) > MAX_LISTED_VALUES else F.col(values.columns[0]).isin(listed)
 
 
+def probably_among(keys: DataFrame) -> Column:
+    """A filter that passes every row with one of these keys, and few others.
+
+    It keeps rows that cannot match out of a join's shuffle. Each key's hash sets one bit of a
+    bitmap that never exceeds 8 MiB; beyond a million keys, more of the other rows get through.
+    """
+    words = min(keys.count() + 1, MAX_BITMAP_WORDS)
+    place = f"int(pmod(xxhash64({', '.join(keys.columns)}), {64 * words}))"
+    marked = keys.selectExpr(f"{place} DIV 64 AS word", f"shiftleft(1L, {place} % 64) AS bits")
+    blank = keys.sparkSession.range(words).selectExpr("id AS word", "0L AS bits")
+    bitmap = materialize(
+        marked.union(blank)
+        .groupBy("word")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .selectExpr("sort_array(collect_list(struct(word, bits))).bits AS bitmap")
+    )
+    word = F.get(bitmap.scalar(), F.expr(f"int({place} DIV 64)"))
+    return F.bit_get(word, F.expr(f"{place} % 64")) == 1
+
+
 def matching_any(rows: DataFrame, filters: Sequence[Column]) -> DataFrame:
     """The rows that pass any of the filters, each once, or all rows if there are no filters.
 
@@ -75,7 +96,7 @@ def salted_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the facts are costly to
     derive, hot keys can be sought in their ``origin`` instead.
     """
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         key_hash = F.xxhash64(*keys)
         hashes = (facts if origin is None else origin).select(key_hash.alias("key"))
         [hot] = hashes.freqItems(["key"], HOT_KEY_SHARE).first()
@@ -132,7 +153,7 @@ def first_per_group(
     return ranked.drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

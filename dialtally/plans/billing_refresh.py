@@ -6,6 +6,7 @@ Its store holds the daily ``ledger``, the ``billing_checkpoints``, the tenants'
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import LEDGER_SCHEMA, all_charges
 from dialtally.operators.restatement import RESTATED_DAYS, Restatement, find_cutoffs, source_filters
 from dialtally.operators.tenants import billed_tenants
+from dialtally.parallel import side_by_side
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
-from dialtally.sinks.billing_document import BILLING_DOCUMENT, billing_pages
+from dialtally.sinks.billing_document import BILLING_DOCUMENT, billing_pages, listed_companies
 from dialtally.sinks.pages import TENANTS_PER_PAGE
-from dialtally.sinks.store import Snapshot, Store
+from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.ledger_json import parse_ledgers
 from dialtally.sources.tables import Tables
 
@@ -62,10 +64,10 @@ def refresh_billing(
     it is started again, and goes straight on to publish. An ``offline`` run does the same: it opens
     no billing document and changes no ledger day.
     """
-    saved = state.current()
-    if not offline and not RESTATED.reached(saved, run_time):
-        saved = restate_ledger(source, saved, run_time, rules)
-    return _publish(source, saved, run_time, rules.page_size)
+    saved, report = state.current(), partial(_write_report, source, run_time, rules)
+    if offline or RESTATED.reached(saved, run_time):
+        return report(saved).commit()
+    return restate_ledger(source, saved, run_time, rules, report).commit()
 
 
 def build_billing(
@@ -75,16 +77,23 @@ def build_billing(
     restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
     saved = output.current().write(LEDGER, restatement.ledger())
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
-    saved = _commit(restatement, checkpoints, saved, run_time)
-    return _publish(source, saved, run_time, rules.page_size)
+    return saved.together(
+        partial(_commit_ledger, restatement, checkpoints, run_time),
+        partial(_write_report, source, run_time, rules),
+    ).commit()
 
 
 def restate_ledger(
-    source: Tables, saved: Snapshot, run_time: datetime, rules: BillingRules = STANDARD_RULES
+    source: Tables,
+    saved: Snapshot,
+    run_time: datetime,
+    rules: BillingRules = STANDARD_RULES,
+    *meanwhile: Step,
 ) -> Snapshot:
     """Commit the restated ledger together with its checkpoints.
 
-    A tenant that cannot be read delivers no documents, so its stored days are kept.
+    A tenant that cannot be read delivers no documents, so its stored days are kept. The steps in
+    ``meanwhile`` see the new ledger while the checkpoints are being saved, and stay uncommitted.
     """
     if BILLING_CHECKPOINTS in saved:
         checkpoints = saved.read(BILLING_CHECKPOINTS)
@@ -94,7 +103,7 @@ def restate_ledger(
     latest_day = reference_date(run_time) if rules.guarded else None
     restatement = read_restatement(source, stored, rules.restated_days, latest_day)
     saved = saved.write(LEDGER, restatement.ledger(guarded=rules.guarded))
-    return _commit(restatement, checkpoints, saved, run_time)
+    return saved.together(partial(_commit_ledger, restatement, checkpoints, run_time), *meanwhile)
 
 
 def read_restatement(
@@ -120,26 +129,35 @@ def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
     return no_rows(source.spark, LEDGER_SCHEMA)
 
 
-def _commit(
-    restatement: Restatement, checkpoints: DataFrame, saved: Snapshot, run_time: datetime
+def _commit_ledger(
+    restatement: Restatement, checkpoints: DataFrame, run_time: datetime, saved: Snapshot
 ) -> Snapshot:
     progress = restatement.progress(checkpoints, saved.read(LEDGER), run_time)
     return RESTATED.commit(saved.write(BILLING_CHECKPOINTS, progress), run_time)
 
 
-def _publish(source: Tables, saved: Snapshot, run_time: datetime, page_size: int) -> Snapshot:
+def _write_report(
+    source: Tables, run_time: datetime, rules: BillingRules, saved: Snapshot
+) -> Snapshot:
     as_of = reference_date(run_time)
     tenants, ledger = billed_tenants(source["tenants"]), stored_ledger(source, saved)
     floors = source.optional("billing_floors")
-    saved = saved.write(PERIODS, tenant_periods(tenants, ledger, floors, as_of))
-    periods = saved.read(PERIODS)
-
-    is_current = F.col("reference_date") == as_of
-    history = grand_totals(periods, as_of).withColumn("reference_date", F.lit(as_of))
+    summed, companies = side_by_side(
+        source.spark,
+        lambda: _write_periods(tenant_periods(tenants, ledger, floors, as_of), as_of, saved),
+        lambda: listed_companies(tenants, ledger),
+    )
+    periods = summed.read(PERIODS)
+    totals = summed.read(PUBLISHED_TOTALS).where(F.col("reference_date") == as_of)
+    pages = billing_pages(companies, ledger, periods, totals, run_time, rules.page_size)
+    return summed.write(BILLING_DOCUMENT, pages, "json", ignoreNullFields="false")
+
+
+def _write_periods(periods: DataFrame, as_of: date, saved: Snapshot) -> Snapshot:
+    """Write the tenants' periods, and enter their totals beside those of other reference dates."""
+    saved = saved.write(PERIODS, periods)
+    history = grand_totals(saved.read(PERIODS), as_of).withColumn("reference_date", F.lit(as_of))
     if PUBLISHED_TOTALS in saved:
-        history = history.unionByName(saved.read(PUBLISHED_TOTALS).where(~is_current))
-    saved = saved.write(PUBLISHED_TOTALS, history.hint("rebalance"))
-    totals = saved.read(PUBLISHED_TOTALS).where(is_current)
-
-    pages = billing_pages(tenants, ledger, periods, totals, run_time, page_size)
-    return saved.write(BILLING_DOCUMENT, pages, "json", ignoreNullFields="false").commit()
+        others = saved.read(PUBLISHED_TOTALS).where(F.col("reference_date") != as_of)
+        history = history.unionByName(others)
+    return saved.write(PUBLISHED_TOTALS, history.hint("rebalance"))

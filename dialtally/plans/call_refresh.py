@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from dialtally.operators import dashboard
 from dialtally.operators.increments import KEPT_EXECUTION_IDS, LOOKBACK, Increment, stored_by
 from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup, join_tenants
 from dialtally.operators.sessions import clean_calls
+from dialtally.parallel import side_by_side
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
-from dialtally.sinks.dashboard_document import publish_dashboard
+from dialtally.sinks.dashboard_document import publish_dashboard, write_dashboard
 from dialtally.sinks.pages import TENANTS_PER_PAGE
-from dialtally.sinks.store import Snapshot, Store
+from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.rollup_csv import rollup_lines
 from dialtally.sources.tables import Tables
 from dialtally.vocabulary import Vocabulary
@@ -77,8 +79,12 @@ class CallHistory:
 def refresh_calls(
     source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
 ) -> Snapshot:
-    """Run :func:`count_new_calls`, then republish the dashboard even if nothing was new."""
-    return _publish(source, count_new_calls(source, state, run_time, rules), run_time, rules)
+    """Do :func:`count_new_calls`, and republish the dashboard even if nothing was new.
+
+    The dashboard is drawn up while progress is being saved, and has a commit of its own afterwards.
+    """
+    publication = partial(_write_dashboard, source, run_time, rules)
+    return _count(source, state.current(), run_time, rules, publication).commit()
 
 
 def count_new_calls(
@@ -90,21 +96,7 @@ def count_new_calls(
     nothing, so a stopped run can simply be repeated. A tenant that cannot be read is recorded in
     ``outcomes`` and keeps its checkpoint; the next run tries it again.
     """
-    saved = state.current()
-    if COUNTED.reached(saved, run_time):
-        return saved
-    history = CallHistory.load(source, saved)
-    run = _Run.read(source, history.checkpoints, run_time, rules)
-    if run.increment.starts_over:
-        log.info("no selected tenant has a checkpoint; the rollup is built afresh")
-        return _start_over(run, saved)
-    added = materialize(run.rollup)
-    if ROLLUP in saved:
-        saved = saved.add(ROLLUP, added, consolidate)
-        saved = saved.add(MARGINS, dashboard.margins(added), dashboard.merge_margins)
-    else:
-        saved = _replace_rollup(saved, consolidate(history.rollup.unionByName(added)))
-    return run.commit(saved, added)
+    return _count(source, state.current(), run_time, rules)
 
 
 def build_calls(
@@ -112,7 +104,8 @@ def build_calls(
 ) -> Snapshot:
     """Count the selected tenants' whole history, replacing whatever the store held."""
     run = _Run.read(source, no_rows(source.spark, TABLES["call_checkpoints"]), run_time, rules)
-    return _publish(source, _start_over(run, output.current()), run_time, rules)
+    publication = partial(_write_dashboard, source, run_time, rules)
+    return _start_over(run, output.current(), publication).commit()
 
 
 def reset_tenants(
@@ -128,8 +121,10 @@ def reset_tenants(
     run = _Run.read(source, history.checkpoints, run_time, rules, only_first_runs=True)
     recounted = run.increment.without(run.failures).modes
     kept = join_tenants(consolidate(history.rollup), recounted, "left_anti", history.rollup)
-    saved = _replace_rollup(saved, kept.unionByName(run.rollup))
-    return run.save_progress(saved, saved.read(ROLLUP)).commit()
+    return saved.together(
+        partial(_replace_rollup, kept.unionByName(run.rollup)),
+        partial(run.save_progress, run.rollup),
+    ).commit()
 
 
 def rebuild_dashboard(
@@ -168,6 +163,7 @@ class _Run:
     rules: CallRules
     increment: Increment
     failures: DataFrame
+    # A work table, unless the run starts over: a whole history goes straight to the store.
     rollup: DataFrame
 
     @classmethod
@@ -194,39 +190,67 @@ class _Run:
             by_time_only=rules.gapless,
         )
         if only_first_runs:
-            increment = increment.without(checkpoints)
+            increment = increment.only_first_runs()
         sessions = source.fetch("call_sessions", increment.source_filters())
         if rules.gapless:
             sessions = sessions._replace(rows=sessions.rows.where(stored_by(run_time)))
         failures = executions.failures.union(sessions.failures)
         readable = increment.without(failures)
-        if only_first_runs or increment.starts_over:
-            # Tenants are taken whole, so their calls can be summed before they are chosen.
+        if increment.starts_over and not only_first_runs:
+            # All selected tenants are taken whole, so calls can be summed before they are chosen.
             everyone = roll_up(sessions.rows)
             rollup = join_tenants(everyone, readable.modes, "left_semi", sessions.rows)
         else:
-            rollup = roll_up(readable.pick(sessions.rows))
+            rollup = materialize(roll_up(readable.pick(sessions.rows)))
         return cls(rules, increment, failures, rollup)
 
-    def save_progress(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
+    def save_progress(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
         saved = saved.write(OUTCOMES, self.increment.outcomes(written_rollup, self.failures))
         checkpoints = self.increment.advance(saved.read(OUTCOMES), self.rules.kept_ids)
         return saved.write(CHECKPOINTS, checkpoints)
 
-    def commit(self, saved: Snapshot, written_rollup: DataFrame) -> Snapshot:
-        return COUNTED.commit(self.save_progress(saved, written_rollup), self.increment.run_time)
+    def commit(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
+        return COUNTED.commit(self.save_progress(written_rollup, saved), self.increment.run_time)
 
 
-def _start_over(run: _Run, saved: Snapshot) -> Snapshot:
-    saved = _replace_rollup(saved, run.rollup)
-    return run.commit(saved, saved.read(ROLLUP))
+def _count(
+    source: Tables, saved: Snapshot, run_time: datetime, rules: CallRules, *meanwhile: Step
+) -> Snapshot:
+    """Count and commit. The steps in ``meanwhile`` see the new counters, and stay uncommitted."""
+    if COUNTED.reached(saved, run_time):
+        return saved.together(*meanwhile)
+    history = CallHistory.load(source, saved)
+    run, saved = side_by_side(
+        source.spark,
+        partial(_Run.read, source, history.checkpoints, run_time, rules),
+        partial(_take_over, history, saved),
+    )
+    if run.increment.starts_over:
+        log.info("no selected tenant has a checkpoint; the rollup is built afresh")
+        return _start_over(run, saved, *meanwhile)
+    counted = saved.together(
+        lambda before: before.add(ROLLUP, run.rollup, consolidate),
+        lambda before: before.add(MARGINS, dashboard.margins(run.rollup), dashboard.merge_margins),
+    )
+    return counted.together(partial(run.commit, run.rollup), *meanwhile)
+
 
+def _take_over(history: CallHistory, saved: Snapshot) -> Snapshot:
+    """Give a new store the imported rollup as its first increment."""
+    return saved if ROLLUP in saved else _replace_rollup(consolidate(history.rollup), saved)
 
-def _replace_rollup(saved: Snapshot, rollup: DataFrame) -> Snapshot:
+
+def _start_over(run: _Run, saved: Snapshot, *meanwhile: Step) -> Snapshot:
+    counted = _replace_rollup(run.rollup, saved)
+    return counted.together(partial(run.commit, counted.read(ROLLUP)), *meanwhile)
+
+
+def _replace_rollup(rollup: DataFrame, saved: Snapshot) -> Snapshot:
     saved = saved.write(ROLLUP, rollup)
     return saved.write(MARGINS, dashboard.margins(saved.read(ROLLUP)))
 
 
-def _publish(source: Tables, saved: Snapshot, run_time: datetime, rules: CallRules) -> Snapshot:
-    margins = saved.read(MARGINS)
-    return publish_dashboard(margins, source.vocabulary, saved.store, run_time, rules.page_size)
+def _write_dashboard(
+    source: Tables, run_time: datetime, rules: CallRules, saved: Snapshot
+) -> Snapshot:
+    return write_dashboard(saved, saved.read(MARGINS), source.vocabulary, run_time, rules.page_size)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from dialtally.parallel import side_by_side
 from dialtally.plans.billing_refresh import BILLING_CHECKPOINTS, refresh_billing
 from dialtally.plans.call_refresh import refresh_calls, run_report
 from dialtally.sinks.store import Store
@@ -11,7 +12,13 @@ from dialtally.sources.tables import Tables
 
 
 def refresh_service(source: Tables, state_folder: str, run_time: datetime) -> DataFrame:
-    """Refresh the ``calls`` and ``billing`` stores in a folder, and report on each tenant."""
-    calls = refresh_calls(source, Store(source.spark, f"{state_folder}/calls"), run_time)
-    billing = refresh_billing(source, Store(source.spark, f"{state_folder}/billing"), run_time)
+    """Refresh the ``calls`` and ``billing`` stores in a folder, and report on each tenant.
+
+    The two run side by side, so one is completed even if the other fails.
+    """
+    calls, billing = side_by_side(
+        source.spark,
+        lambda: refresh_calls(source, Store(source.spark, f"{state_folder}/calls"), run_time),
+        lambda: refresh_billing(source, Store(source.spark, f"{state_folder}/billing"), run_time),
+    )
     return run_report(calls).join(billing.read(BILLING_CHECKPOINTS), "tenant", "left")

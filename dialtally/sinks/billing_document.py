@@ -23,20 +23,23 @@ _HEADER = ("last_updated", "reference_date", "fiscal_year", "period_meta", "tota
 _NESTING = 3
 
 
+def listed_companies(tenants: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The billed tenants with their ledger's coverage and their ``position`` in the report."""
+    return numbered(tenant_coverage(tenants, ledger), [F.asc_nulls_last("report_order"), "tenant"])
+
+
 def billing_pages(
-    tenants: DataFrame,
+    companies: DataFrame,
     ledger: DataFrame,
     periods: DataFrame,
     totals: DataFrame,
     run_time: datetime,
     page_size: int = TENANTS_PER_PAGE,
 ) -> DataFrame:
-    """One row per page of ``page_size`` tenants in report order; page 0 exists even without any."""
+    """One row per ``page_size`` of the :func:`listed_companies`; page 0 exists even without any."""
     as_of = calendar.reference_date(run_time)
-    in_order = numbered(tenants, [F.asc_nulls_last("report_order"), "tenant"])
-    companies = (
-        tenant_coverage(in_order, ledger)
-        .join(_period_maps(periods), "tenant")
+    items = (
+        companies.join(_period_maps(periods), "tenant")
         .join(nested_days(recent_days(ledger, as_of)), "tenant", "left")
         .selectExpr(
             f"(position - 1) DIV {page_size} AS page",
@@ -48,10 +51,10 @@ def billing_pages(
                              ifnull(days.sms, map()) AS sms) AS daily) AS item""",
         )
     )
-    first_page = tenants.sparkSession.sql("SELECT 0L AS page")
+    first_page = companies.sparkSession.sql("SELECT 0L AS page")
     day = F.lit(as_of)
     return (
-        companies.unionByName(first_page, allowMissingColumns=True)
+        items.unionByName(first_page, allowMissingColumns=True)
         .groupBy("page")
         .agg(F.expr("array_sort(collect_list(item), (a, b) -> a.position - b.position) AS items"))
         .withColumns(

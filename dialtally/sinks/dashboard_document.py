@@ -9,6 +9,8 @@ from dialtally.functions.clock import IST, as_utc
 from dialtally.operators import dashboard
 from dialtally.operators.dashboard import BREAKDOWN_FIGURES, COMPANY_FIGURES, SERIES_FIGURES
 from dialtally.operators.rollup import cleaned_again
+from dialtally.parallel import side_by_side
+from dialtally.session import materialize
 from dialtally.sinks.pages import TENANTS_PER_PAGE, ordered_list, ordered_map
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.vocabulary import Vocabulary
@@ -45,8 +47,14 @@ def publish_dashboard(
     page_size: int = TENANTS_PER_PAGE,
 ) -> Snapshot:
     """Replace the dashboard document by one built from a written table of dashboard margins."""
-    pages = dashboard_pages(margins, vocabulary, run_time, page_size)
-    return output.current().write(DASHBOARD, pages, "json").commit()
+    return write_dashboard(output.current(), margins, vocabulary, run_time, page_size).commit()
+
+
+def write_dashboard(
+    saved: Snapshot, margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int
+) -> Snapshot:
+    """Write the document, which the next commit will publish."""
+    return saved.write(DASHBOARD, dashboard_pages(margins, vocabulary, run_time, page_size), "json")
 
 
 def dashboard_pages(
@@ -54,12 +62,11 @@ def dashboard_pages(
 ) -> DataFrame:
     """One row per page of ``page_size`` tenants. The headline figures are on page 0."""
     days, hours, mix = (margins.where(f"margin = '{name}'") for name in dashboard.MARGINS)
-    # Every margin holds all calls, so each key may come from only one of them.
-    keyed_once = days.union(hours.withColumn("tenant", F.lit(None)))
-    entries = (
-        dashboard.breakdowns(keyed_once.union(cleaned_again(mix, vocabulary)), list(_LISTS))
-        .withColumn("page_size", F.lit(page_size))
-        .withColumn("page", F.expr(f"(position - 1) DIV {_ENTRIES_PER_PAGE}"))
+    entries, series, headline = side_by_side(
+        margins.sparkSession,
+        lambda: _paged_entries(days, hours, cleaned_again(mix, vocabulary), page_size),
+        lambda: materialize(_tenant_series(days, hours.where("dated"))),
+        lambda: materialize(dashboard.kpis(days).selectExpr("0L AS page", "struct(*) AS kpis")),
     )
     listed = entries.where("shown").selectExpr(
         "page",
@@ -68,12 +75,10 @@ def dashboard_pages(
     )
     # Tenants without calls are not listed as companies, but they keep their series.
     tenant_pages = entries.where("section = 'company'").selectExpr("key AS tenant", "page")
-    series = _tenant_series(days, hours.where("dated")).join(tenant_pages, "tenant")
-    headline = dashboard.kpis(days).selectExpr("0L AS page", "struct(*) AS kpis")
 
     last_updated = f"{as_utc(run_time).astimezone(IST):%Y-%m-%d %H:%M:%S %Z}"
     return (
-        listed.unionByName(series, allowMissingColumns=True)
+        listed.unionByName(series.join(tenant_pages, "tenant"), allowMissingColumns=True)
         .unionByName(headline, allowMissingColumns=True)
         .groupBy("page")
         .agg(
@@ -130,6 +135,17 @@ def _entry(section: str) -> str:
     return f"struct(label AS {label}, {', '.join(fields)})"
 
 
+def _paged_entries(days: DataFrame, hours: DataFrame, mix: DataFrame, page_size: int) -> DataFrame:
+    """The entries of all lists, each with its ``page``."""
+    # Every margin holds all calls, so each key may come from only one of them.
+    keyed_once = days.union(hours.withColumn("tenant", F.lit(None))).union(mix)
+    return (
+        dashboard.breakdowns(keyed_once, list(_LISTS))
+        .withColumn("page_size", F.lit(page_size))
+        .withColumn("page", F.expr(f"(position - 1) DIV {_ENTRIES_PER_PAGE}"))
+    )
+
+
 def _tenant_series(days: DataFrame, dated_hours: DataFrame) -> DataFrame:
     """One row per tenant with both of its ordered series."""
     points = (dashboard.company_date_series(days), dashboard.company_hour_series(dated_hours))

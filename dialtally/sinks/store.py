@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dialtally.files import Location
+from dialtally.parallel import side_by_side
 
 FOLD_AT = 12
 
 Merge = Callable[[DataFrame], DataFrame]
+Step = Callable[["Snapshot"], "Snapshot"]
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,21 @@ class Snapshot:
         [folder] = written.tables[name].folders
         return written._with_folders(name, {**kept, folder: level})
 
+    def together(self, *steps: Step) -> Snapshot:
+        """Run steps that write different tables side by side, and unite their changes.
+
+        One of the steps may commit. Its commit holds nothing of what the others wrote.
+        """
+        results = side_by_side(self.store.spark, *[partial(step, self) for step in steps])
+        changed = {
+            name: table
+            for result in results
+            for name, table in result.tables.items()
+            if table != self.tables.get(name)
+        }
+        newest = max(results, key=lambda result: result.version, default=self)
+        return replace(newest, tables={**self.tables, **changed})
+
     def commit(self, **notes: Any) -> Snapshot:
         """Make the changes current. Fails if another job has committed since this one began."""
         committed = replace(self, version=self.version + 1, notes={**self.notes, **notes})

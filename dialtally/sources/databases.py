@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +21,7 @@ from dialtally.functions.constants import constant
 from dialtally.functions.json_values import bare_numbers, unwrapped
 from dialtally.operators.scaling import matching_any, salted_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
+from dialtally.parallel import side_by_side
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, work_folder
 from dialtally.sources.json_documents import with_document
@@ -38,7 +38,6 @@ COLLECTIONS = {
 
 # Columns of the tables that a tenant's documents do not have.
 _NOT_IN_DOCUMENTS = ("tenant", "session_id", "doc_id")
-_CONCURRENT_READS = 16
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +76,7 @@ class TenantDatabases(Tables):
                 errors[database] = str(error).partition("\n")[0]
                 log.warning("cannot read %s of %s: %s", name, database, errors[database])
 
-        with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
-            list(pool.map(land, folders))
+        side_by_side(self.spark, *[partial(land, database) for database in folders])
         landed = [folder for database, folder in folders.items() if database not in errors]
         rows = _of_other_tenants(matching_any(self.optional(name), filters), self._databases)
         if landed:

@@ -42,16 +42,23 @@ def commit_batches(
     )
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, however late its copies come.
+def first_sightings(stream: DataFrame, remember: str | None = None) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
 
-    Streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregate merges copies
-    before the shuffle. It emits the rows that a batch touched, and of those the new ones have been
-    seen at a single batch time.
+    By default a row is remembered for ever, so its copies may come however late. Streaming
+    ``dropDuplicates`` would send every copy to one task, whereas an aggregate merges them before
+    the shuffle. It emits the rows that a batch touched, and of those the new ones have been seen at
+    a single batch time.
+
+    If the source repeats a row only within a known interval, such as ``"30 days"``, give that as
+    ``remember``. Rows are then forgotten that long after they arrived, which bounds the state.
     """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    if remember:
+        watched = timed.withWatermark("batch_time", remember)
+        return watched.dropDuplicatesWithinWatermark(stream.columns).drop("batch_time")
     return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
+        timed.groupBy(*stream.columns)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
         .drop("is_new")

@@ -50,16 +50,20 @@ def read_hourly_rollup(saved: Snapshot) -> DataFrame:
 
 
 def start_feed_hours(
-    feed: DataFrame, vocabulary: Vocabulary, store: Store, every: str | None = None
+    feed: DataFrame,
+    vocabulary: Vocabulary,
+    store: Store,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Count raw JSON messages by tenant and hour, each once, skipping the unusable ones.
 
     Outcomes are classed after redeliveries are removed, so that a change of vocabulary cannot make
-    a known message look new.
+    a known message look new. See :func:`first_sightings` for ``remember``.
     """
     calls = with_usage(flatten(accepted_sessions(parse_messages(feed))), lenient=True)
     facts = ("total", "connected", "duration_sec", "disposition_code")
-    unseen = first_sightings(calls.select("session_id", "tenant", *CALL_HOUR, *facts))
+    unseen = first_sightings(calls.select("session_id", "tenant", *CALL_HOUR, *facts), remember)
 
     def write(saved: Snapshot, batch: DataFrame) -> Snapshot:
         # Absurd durations could overflow 64 bits together, and no payload may stop the stream.

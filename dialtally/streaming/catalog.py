@@ -16,9 +16,12 @@ def hourly_rollup(source: Tables, store: Store, every: str | None = None) -> Str
     return calls.start_hourly_rollup(sessions, source.vocabulary, store, every)
 
 
-def feed_rollup(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+def feed_rollup(
+    source: Tables, store: Store, every: str | None = None, remember: str | None = None
+) -> StreamingQuery:
     """Counters by tenant and hour of ``session_feed``."""
-    return calls.start_feed_hours(source.stream("session_feed"), source.vocabulary, store, every)
+    feed = source.stream("session_feed")
+    return calls.start_feed_hours(feed, source.vocabulary, store, every, remember)
 
 
 def company_scorecard(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
@@ -34,9 +37,12 @@ def billing_ledger(source: Tables, store: Store, every: str | None = None) -> St
     return billing.start_ledger(call_billing, sms_billing, store, every)
 
 
-def new_executions(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+def new_executions(
+    source: Tables, store: Store, every: str | None = None, remember: str | None = None
+) -> StreamingQuery:
     """Each timely row of ``executions`` once."""
-    return executions.start_new_executions(source.stream("executions"), store, every)
+    polls = source.stream("executions")
+    return executions.start_new_executions(polls, store, every, remember=remember)
 
 
 def execution_progress(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
@@ -53,3 +59,6 @@ STREAMS = {
     "new_executions": new_executions,
     "execution_progress": execution_progress,
 }
+
+# The streams that remove repeats, and can be told for how long to ``remember`` a row.
+REMEMBERING = ("feed_rollup", "new_executions")

@@ -27,11 +27,16 @@ _COUNTED = ("total", "connected", "positive")
 
 
 def start_new_executions(
-    polls: DataFrame, store: Store, every: str | None = None, lookback: timedelta = LOOKBACK
+    polls: DataFrame,
+    store: Store,
+    every: str | None = None,
+    lookback: timedelta = LOOKBACK,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Append an execution to ``new_executions`` when a poll first sees it within the lookback.
 
-    Sightings may disagree about the creation time, so an id can never be forgotten safely.
+    Sightings may disagree about the creation time, so the lookback does not tell when an id can be
+    forgotten. See :func:`first_sightings` for ``remember``.
     """
     age = F.unix_micros("polled_at") - F.unix_micros("created_at")
     timely = polls.where(age < _micros(lookback)).select(*EXECUTION)
@@ -39,7 +44,7 @@ def start_new_executions(
     def write(saved: Snapshot, batch: DataFrame) -> Snapshot:
         return saved.add(NEW_EXECUTIONS, batch)
 
-    return commit_batches(first_sightings(timely), store, write, every)
+    return commit_batches(first_sightings(timely, remember), store, write, every)
 
 
 def start_progress(
@@ -87,8 +92,10 @@ def _write_progress(saved: Snapshot, arrivals: DataFrame) -> Snapshot:
             touched = _within(saved.read(WAITING), opened)
             counted = counted.unionByName(_within(touched, saved.read(WINDOWS), "left_anti"))
         unmatched = partial(_within, windows=windows, how="left_anti")
-        changed = changed.add(PROGRESS, _by_execution(counted), _by_execution)
-        return changed.add(WAITING, unmatched(calls), unmatched)
+        return changed.together(
+            lambda before: before.add(PROGRESS, _by_execution(counted), _by_execution),
+            lambda before: before.add(WAITING, unmatched(calls), unmatched),
+        )
     finally:
         batch.unpersist()
 

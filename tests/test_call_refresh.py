@@ -1,5 +1,7 @@
 """The hourly job over several runs, with stops, failures and lost checkpoints."""
 
+from unittest.mock import patch
+
 import pytest
 
 from dialtally import Store, Vocabulary
@@ -64,6 +66,15 @@ def test_successive_runs_count_each_call_once_despite_stops(spark, tmp_path):
     assert tuples(dashboard_numbers(saved)) == tuples(dashboard_numbers(rebuilt))
 
 
+def test_calls_stay_counted_when_only_the_dashboard_fails(spark, store):
+    tables = source(spark, tenants=[tenant("acme")], executions=[], call_sessions=[call("acme")])
+    broken = patch.object(call_refresh, "write_dashboard", side_effect=OSError("disk full"))
+    with broken, pytest.raises(OSError, match="disk full"):
+        call_refresh.refresh_calls(tables, store, NOON)
+    assert totals(store.current()) == {"acme": 1}
+    assert DASHBOARD not in store.current()
+
+
 def test_a_gapless_run_misses_nothing_and_a_standard_run_can_follow(spark, store):
     stored = {"old": "2024-05-22 11:00", "new": "2024-05-22 11:30", None: "2024-05-22 12:30"}
     tables = source(

@@ -123,6 +123,17 @@ def test_connect_scores_ignore_what_the_call_revealed(spark):
     assert connect_scores(spark, records) == [(pytest.approx(0.5),)] * 2
 
 
+def test_copies_of_one_call_barely_sway_the_scores(spark):
+    def pairs(day):
+        starts = [f"2024-{day} {hour:02}:00:00" for hour in range(8, 20)]
+        return [build(start=start) for start in starts for build in (call, answered)]
+
+    history = [record for day in range(1, 8) for record in pairs(f"04-{day:02}")] * 60
+    copies = [answered(start="2024-04-01 10:00:00")] * (len(history) // 2)
+    scores = connect_scores(spark, [*history, *copies, *pairs("05-06")])
+    assert np.mean(scores) == pytest.approx(0.5, abs=0.1)
+
+
 @pytest.mark.parametrize(("history", "scores"), [([], []), ([call], [(0,)]), ([answered], [(1,)])])
 def test_scores_after_little_or_no_history(spark, history, scores):
     records = [build(start="2024-04-01 10:00:00") for build in history]

@@ -13,7 +13,7 @@ from dialtally import Tables
 from dialtally.cli import REPORTS
 from dialtally.operators.components import component_roots
 from dialtally.operators.increments import Increment
-from dialtally.operators.scaling import first_per_group, numbered, salted_join
+from dialtally.operators.scaling import first_per_group, numbered, probably_among, salted_join
 from dialtally.session import materialize, shared_root
 from tests.rows import arrow_table, call, frame, poll, tenant, tuples, utc
 
@@ -53,6 +53,34 @@ def test_a_small_lookup_is_joined_without_a_shuffle(spark, capsys):
     assert "hashpartitioning" not in plan(joined, capsys)
 
 
+def test_the_bitmap_passes_every_key_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id % 7, 0) AS kind", "string(id) AS name", "id")
+    passed = rows.where(probably_among(rows.where("id < 2000").drop("id")))
+    [(wanted, others)] = tuples(passed, "count_if(id < 2000)", "count_if(id >= 2000)")
+    assert wanted == 2000
+    assert others < 0.03 * 48_000
+    assert rows.where(probably_among(rows.limit(0))).isEmpty()
+
+
+def test_the_history_stays_out_of_the_shuffle_when_nothing_can_be_broadcast(fresh):
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    due = [call("busy", "e7"), call("new", stored=None), call("quiet", None, "2024-05-22 00:30")]
+    passed_over = [call("busy", "e1", "2024-05-22 00:30"), call("quiet", "e7")]
+    increment = Increment.find(
+        frame(fresh, "tenants", [tenant("busy"), tenant("quiet"), tenant("new")]),
+        frame(fresh, "call_checkpoints", [(t, utc("2024-05-22"), []) for t in ("busy", "quiet")]),
+        frame(fresh, "executions", [poll("busy", "e7", "2024-05-22 00:30")]),
+        utc("2024-05-22 01:00"),
+    )
+    sessions = materialize(frame(fresh, "call_sessions", [*due, *passed_over, call("busy", "old")]))
+    # This column is computed just before the shuffle, and fails if the old call gets that far.
+    trap = F.expr("if(execution_id <=> 'old', raise_error('shuffled'), session_id)")
+    picked = increment.pick(sessions.withColumn("checked_id", trap))
+    assert set(tuples(picked, "checked_id")) == {(record["session_id"],) for record in due}
+    with pytest.raises(Exception, match="shuffled"):
+        increment.flag(sessions.withColumn("checked_id", trap)).collect()
+
+
 def test_numbering_runs_across_partitions(fresh):
     fresh.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = fresh.range(3000).selectExpr("id DIV 2000 AS section", "(id * 7) % 3000 AS value")

@@ -52,6 +52,21 @@ def test_the_second_of_two_overlapping_jobs_cannot_commit(spark, store):
     assert store.current().read("numbers").count() == 2
 
 
+def test_a_step_commits_without_the_steps_beside_it(spark, store):
+    saved = store.current().write("kept", spark.range(1)).write("shown", spark.range(1)).commit()
+    united = saved.together(
+        lambda before: before.write("shown", spark.range(3)),
+        lambda before: before.write("counted", spark.range(2)).commit(step="counted"),
+    )
+
+    def sizes():
+        return {name: store.current().read(name).count() for name in store.current().tables}
+
+    assert sizes() == {"kept": 1, "counted": 2, "shown": 1}
+    assert united.commit().notes == {"step": "counted"}
+    assert sizes() == {"kept": 1, "counted": 2, "shown": 3}
+
+
 def test_increments_are_folded_once_there_are_many(spark, tmp_path):
     saved = Store(spark, str(tmp_path), fold_at=2).current()
     for added, folders in enumerate([1, 1, 2, 1, 2, 2, 3, 1], start=1):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from random import Random
 
@@ -105,6 +106,15 @@ def test_an_execution_is_emitted_once_even_if_it_stays_timely_for_months(deliver
     assert tuples(emitted) == [("acme", "future"), ("other", "future")]
 
 
+@pytest.mark.parametrize(("remember", "emissions"), [("1 day", 1), ("1 millisecond", 2)])
+def test_an_execution_is_forgotten_only_after_the_given_time(deliver, remember, emissions):
+    job = partial(catalog.new_executions, remember=remember)
+    for execution in ("repeated", "other", "repeated"):
+        saved = deliver(job, executions=[poll("acme", execution, "2024-05-22")] * 2)
+    emitted = Counter(tuples(saved.read(executions.NEW_EXECUTIONS), "execution_id"))
+    assert emitted == {("repeated",): emissions, ("other",): 1}
+
+
 def test_progress_equals_a_brute_force_match_in_any_order(deliver):
     random = Random(3)
 
