@@ -10,7 +10,7 @@ from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.plans import arrival_refresh, billing_refresh, call_refresh, feed_ingest
@@ -42,28 +42,32 @@ _STATE_FILES = {
     "billing-checkpoint-json": ("billing_checkpoints", state_files.read_billing_checkpoints),
 }
 
-Command = Callable[[Tables, Store, Namespace], None]
+# The exit status of a run that was committed although some tenants could not be read.
+SOME_TENANTS_FAILED = 3
+
+Command = Callable[[Tables, Store, Namespace], int | None]
 Rules = TypeVar("Rules", CallRules, BillingRules)
 
 log = logging.getLogger(__name__)
 
 
-def refresh_calls(source: Tables, store: Store, options: Namespace) -> None:
+def refresh_calls(source: Tables, store: Store, options: Namespace) -> int:
     """Count the new calls and republish the dashboard. Meant to run hourly."""
     rules = _rules(CallRules, options)
-    _log_outcomes(call_refresh.refresh_calls(source, store, options.run_time, rules))
+    return _call_status(call_refresh.refresh_calls(source, store, options.run_time, rules))
 
 
-def build_calls(source: Tables, store: Store, options: Namespace) -> None:
+def build_calls(source: Tables, store: Store, options: Namespace) -> int:
     """Count all calls afresh and publish the dashboard."""
     rules = _rules(CallRules, options)
-    _log_outcomes(call_refresh.build_calls(source, store, options.run_time, rules))
+    return _call_status(call_refresh.build_calls(source, store, options.run_time, rules))
 
 
-def reset_tenants(source: Tables, store: Store, options: Namespace) -> None:
-    """Recount the tenants that have lost their checkpoint."""
+def reset_tenants(source: Tables, store: Store, options: Namespace) -> int:
+    """Recount the tenants that have lost their checkpoint, and any that are named."""
     rules = _rules(CallRules, options)
-    _log_outcomes(call_refresh.reset_tenants(source, store, options.run_time, rules))
+    saved = call_refresh.reset_tenants(source, store, options.run_time, rules, also=options.also)
+    return _call_status(saved)
 
 
 def refresh_by_arrival(source: Tables, store: Store, options: Namespace) -> None:
@@ -83,15 +87,17 @@ def export_csv(source: Tables, store: Store, options: Namespace) -> None:
     publish_rollup_csv(call_refresh.read_rollup(store.current()), store)
 
 
-def refresh_billing(source: Tables, store: Store, options: Namespace) -> None:
+def refresh_billing(source: Tables, store: Store, options: Namespace) -> int:
     """Restate the ledger and publish the billing report. Meant to run nightly."""
-    rules = _rules(BillingRules, options)
-    billing_refresh.refresh_billing(source, store, options.run_time, rules, offline=options.offline)
+    rules, offline = _rules(BillingRules, options), options.offline
+    saved = billing_refresh.refresh_billing(source, store, options.run_time, rules, offline=offline)
+    return 0 if offline else _billing_status(saved)
 
 
-def build_billing(source: Tables, store: Store, options: Namespace) -> None:
+def build_billing(source: Tables, store: Store, options: Namespace) -> int:
     """Build the ledger afresh and publish the billing report."""
-    billing_refresh.build_billing(source, store, options.run_time, _rules(BillingRules, options))
+    rules = _rules(BillingRules, options)
+    return _billing_status(billing_refresh.build_billing(source, store, options.run_time, rules))
 
 
 def export_ledger(source: Tables, store: Store, options: Namespace) -> None:
@@ -127,15 +133,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("dialtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     store = Store(spark, options.store)
-    if options.command:
-        options.command(_source(spark, options), store, options)
+    status = options.command(_source(spark, options), store, options) if options.command else None
     saved = store.current()
     for name in saved.tables:
         print(name, *saved.paths(name))
     if not options.command:
         for path in store.unused_paths():
             print("unused", path)
-    return 0
+    return status or 0
 
 
 def _rules(kind: type[Rules], options: Namespace) -> Rules:
@@ -144,10 +149,20 @@ def _rules(kind: type[Rules], options: Namespace) -> Rules:
     return kind(**{name: value for name, value in given.items() if value is not None})
 
 
-def _log_outcomes(saved: Snapshot) -> None:
-    by_outcome = saved.read(call_refresh.OUTCOMES).groupBy("outcome")
-    for row in by_outcome.agg(F.count("*"), F.sum("sessions_added")).collect():
-        log.info("%s: %d tenants, %d calls added", *row)
+def _call_status(saved: Snapshot) -> int:
+    return _exit_status(saved.read(call_refresh.OUTCOMES), "sessions_added", "calls added")
+
+
+def _billing_status(saved: Snapshot) -> int:
+    return _exit_status(saved.read(billing_refresh.BILLING_OUTCOMES), "documents", "documents read")
+
+
+def _exit_status(outcomes: DataFrame, counter: str, counted: str) -> int:
+    """Log how a run ended for its tenants, and tell the scheduler whether any of them failed."""
+    summary = outcomes.groupBy("outcome").agg(F.count_distinct("tenant"), F.sum(counter)).collect()
+    for row in summary:
+        log.info("%s: %d tenants, %d %s", *row, counted)
+    return SOME_TENANTS_FAILED if any(row.outcome == "failed" for row in summary) else 0
 
 
 def _positive(text: str) -> int:
@@ -182,8 +197,11 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for command in (refresh_calls, build_calls, reset_tenants):
+    for command in (refresh_calls, build_calls):
         add(command, call_rules, paging)
+    add(reset_tenants, call_rules).add_argument(
+        "--also", nargs="+", default=[], metavar="TENANT", help="recount despite a checkpoint"
+    )
     add(rebuild_dashboard, paging)
     nightly = add(refresh_billing, paging)
     nightly.add_argument("--offline", action="store_true", help="read no documents")

@@ -79,12 +79,10 @@ def display_date(day: Column) -> Column:
 
 def parse_date_label(label: Column) -> Column:
     """A trimmed label read as day-month-year or year-month-day, else null."""
-    iso = F.regexp_replace(strip(label), r"\A(\d\d?)-(\d\d?)-(\d{4})\z", "$3-$2-$1")
-    any_spelling = F.regexp_substr(iso, F.lit(rf"\A{_UNPADDED_DATE}\z"))
-    # Nearly all labels are spelled as by date_label, and need only be cut up.
-    is_usual = matches(label, r"\d\d-\d\d-(?!0000)\d{4}")
-    turned = F.concat(F.substring(label, 7, 4), F.substring(label, 3, 4), F.substring(label, 1, 2))
-    return F.when(is_usual, turned).otherwise(any_spelling).try_cast("DATE")
+    year, part = "((?!0000)[0-9]{4})", "([0-9][0-9]?)"
+    # One pass trims the label and puts its year first. Of other text it leaves just two hyphens.
+    any_label = rf"(?Us)\A(?:\s*+(?:{part}-{part}-{year}|{year}-{part}-{part})\s*+\z|.*)"
+    return F.regexp_replace(label, any_label, "$3$4-$2$5-$1$6").try_cast("DATE")
 
 
 def hour_label(hour: Column) -> Column:

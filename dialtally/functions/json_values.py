@@ -31,7 +31,8 @@ def truncated_number(json_text: Column) -> Column:
 def bare_numbers(text: Column) -> Column:
     """Replace the number wrappers of extended JSON, such as ``{"$numberLong": "7"}``, by ``7``."""
     wrapper = r'"\$number(?:Int|Long|Double|Decimal)"'
-    return F.regexp_replace(text, rf'\{{\s*{wrapper}\s*:\s*"({_JSON_NUMBER})"\s*\}}', "$1")
+    bare = F.regexp_replace(text, rf'\{{\s*{wrapper}\s*:\s*"({_JSON_NUMBER})"\s*\}}', "$1")
+    return F.when(text.contains("$number"), bare).otherwise(text)
 
 
 def unwrapped(value: Column, *wrappers: str) -> Column:

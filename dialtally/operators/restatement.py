@@ -74,16 +74,20 @@ class Restatement:
     cutoffs: DataFrame
     # Daily sums. Documents without a real date stay, under a null day, as proof of a good read.
     fetched: DataFrame
+    # The (tenant, channel, error) of the reads that failed, and so delivered no documents.
+    failures: DataFrame
 
     @classmethod
-    def read(cls, stored: DataFrame, cutoffs: DataFrame, charges: DataFrame) -> Restatement:
+    def read(
+        cls, stored: DataFrame, cutoffs: DataFrame, charges: DataFrame, failures: DataFrame
+    ) -> Restatement:
         """Read the charges after the cutoffs, once, so that all results agree with each other."""
         identity = ("doc_id", "month", "day")
         recent = salted_join(
             charges, cutoffs, ACCOUNT, "left_semi", spread_by=identity, condition=_AFTER_CUTOFF
         )
         fetched = recent.groupBy(*LEDGER_KEYS).agg(*sums(*MEASURES, "documents"))
-        return cls(stored, cutoffs, materialize(fetched))
+        return cls(stored, cutoffs, materialize(fetched), failures)
 
     def actions(self) -> DataFrame:
         """The cutoffs with the ``documents`` read, their ``newest_day`` and the ``action``."""
@@ -101,6 +105,12 @@ class Restatement:
             )
         )
 
+    def outcomes(self) -> DataFrame:
+        """Each account's action as its ``outcome``, or ``failed`` with the ``error``."""
+        outcome = "if(error IS NULL, action, 'failed') AS outcome"
+        actions = self.actions().join(self.failures, ACCOUNT, "left")
+        return actions.selectExpr(*ACCOUNT, "cutoff", "documents", outcome, "error")
+
     def outline(self) -> DataFrame:
         """The actions with ``tail_days``, the number of stored days after each cutoff."""
         tail = self.stored.join(self.cutoffs, ACCOUNT).where("bill_date > cutoff")

@@ -1,7 +1,8 @@
 """The nightly billing job.
 
-Its store holds the daily ``ledger``, the ``billing_checkpoints``, the tenants' ``periods``, the
-``billing_document``, and the ``published_totals`` of every reference date reported so far.
+Its store holds the daily ``ledger``, the ``billing_checkpoints``, the last run's
+``billing_outcomes``, the tenants' ``periods``, the ``billing_document``, and the
+``published_totals`` of every reference date reported so far.
 """
 
 from dataclasses import dataclass
@@ -24,10 +25,11 @@ from dialtally.sinks.billing_document import BILLING_DOCUMENT, billing_pages, li
 from dialtally.sinks.pages import TENANTS_PER_PAGE
 from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.ledger_json import parse_ledgers
-from dialtally.sources.tables import Tables
+from dialtally.sources.tables import Fetched, Tables
 
 LEDGER = "ledger"
 BILLING_CHECKPOINTS = "billing_checkpoints"
+BILLING_OUTCOMES = "billing_outcomes"
 PERIODS = "periods"
 PUBLISHED_TOTALS = "published_totals"
 RESTATED = RunMark("ledger_restated_at")
@@ -92,8 +94,8 @@ def restate_ledger(
 ) -> Snapshot:
     """Commit the restated ledger together with its checkpoints.
 
-    A tenant that cannot be read delivers no documents, so its stored days are kept. The steps in
-    ``meanwhile`` see the new ledger while the checkpoints are being saved, and stay uncommitted.
+    A tenant that cannot be read keeps its stored days and is recorded in ``billing_outcomes``. The
+    steps in ``meanwhile`` see the new ledger while progress is being saved, and stay uncommitted.
     """
     if BILLING_CHECKPOINTS in saved:
         checkpoints = saved.read(BILLING_CHECKPOINTS)
@@ -115,9 +117,13 @@ def read_restatement(
     """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``."""
     trusted = stored.where(F.col("bill_date") <= latest_day) if latest_day else stored
     cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted, restated_days))
-    wanted = source_filters(cutoffs)
-    calls, sms = (source.fetch(name, wanted).rows for name in ("call_billing", "sms_billing"))
-    return Restatement.read(stored, cutoffs, all_charges(calls, sms))
+    calls, sms = side_by_side(
+        source.spark,
+        partial(_fetch_channel, source, cutoffs, "call"),
+        partial(_fetch_channel, source, cutoffs, "sms"),
+    )
+    failures = calls.failures.unionByName(sms.failures)
+    return Restatement.read(stored, cutoffs, all_charges(calls.rows, sms.rows), failures)
 
 
 def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
@@ -129,11 +135,22 @@ def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
     return no_rows(source.spark, LEDGER_SCHEMA)
 
 
+def _fetch_channel(source: Tables, cutoffs: DataFrame, channel: str) -> Fetched:
+    """Ask only for what this channel needs, so that an unused one causes no full read of both."""
+    wanted = source_filters(cutoffs.where(F.col("channel") == channel))
+    rows, failures = source.fetch(f"{channel}_billing", wanted)
+    return Fetched(rows, failures.withColumn("channel", F.lit(channel)))
+
+
 def _commit_ledger(
     restatement: Restatement, checkpoints: DataFrame, run_time: datetime, saved: Snapshot
 ) -> Snapshot:
     progress = restatement.progress(checkpoints, saved.read(LEDGER), run_time)
-    return RESTATED.commit(saved.write(BILLING_CHECKPOINTS, progress), run_time)
+    noted = saved.together(
+        lambda before: before.write(BILLING_CHECKPOINTS, progress),
+        lambda before: before.write(BILLING_OUTCOMES, restatement.outcomes()),
+    )
+    return RESTATED.commit(noted, run_time)
 
 
 def _write_report(

@@ -8,7 +8,8 @@ instead of rewriting them, so its cost follows the new calls and not the history
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -109,17 +110,27 @@ def build_calls(
 
 
 def reset_tenants(
-    source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
+    source: Tables,
+    state: Store,
+    run_time: datetime,
+    rules: CallRules = STANDARD_RULES,
+    *,
+    also: Sequence[str] = (),
 ) -> Snapshot:
     """Recount the selected tenants that have no checkpoint, replacing their stored rows.
 
     Run it before the next refresh when checkpoints were lost, which would otherwise add these
-    tenants' history to their stored rows. Other tenants are not touched.
+    tenants' history to their stored rows. Selected tenants named in ``also`` are recounted despite
+    their checkpoint. Other tenants, and those that cannot be read, are not touched.
     """
     saved = state.current()
     history = CallHistory.load(source, saved)
-    run = _Run.read(source, history.checkpoints, run_time, rules, only_first_runs=True)
+    trusted = history.checkpoints.where(~F.col("tenant").isin(*also))
+    run = _Run.read(source, trusted, run_time, rules, only_first_runs=True)
     recounted = run.increment.without(run.failures).modes
+    # Whoever keeps its rows must keep its checkpoint, or the next refresh would double it.
+    checkpoints = history.checkpoints.join(recounted, "tenant", "left_anti")
+    run = replace(run, increment=replace(run.increment, checkpoints=checkpoints))
     kept = join_tenants(consolidate(history.rollup), recounted, "left_anti", history.rollup)
     return saved.together(
         partial(_replace_rollup, kept.unionByName(run.rollup)),

@@ -36,7 +36,7 @@ def billing_pages(
     run_time: datetime,
     page_size: int = TENANTS_PER_PAGE,
 ) -> DataFrame:
-    """One row per ``page_size`` of the :func:`listed_companies`; page 0 exists even without any."""
+    """The :func:`listed_companies` in pages of ``page_size``; page 0 exists even without any."""
     as_of = calendar.reference_date(run_time)
     items = (
         companies.join(_period_maps(periods), "tenant")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.constants import constant
 from dialtally.functions.json_values import bare_numbers, unwrapped
-from dialtally.operators.scaling import matching_any, salted_join
+from dialtally.operators.scaling import filter_afterwards, matching_any, salted_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
 from dialtally.parallel import side_by_side
 from dialtally.schemas import TABLES
@@ -62,7 +62,6 @@ class TenantDatabases(Tables):
 
     def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
         """The matching rows of a table, leaving out the databases that are not selected."""
-        wanted = reduce(or_, filters) if filters else F.lit(True)
         schema, work = StructType.fromDDL(TABLES[name]), work_folder(self.spark)
         selected = self._databases.join(selected_tenants(self["tenants"]), "tenant", "left_semi")
         folders = {row.tenant: f"{work}/{index}" for index, row in enumerate(selected.collect())}
@@ -71,7 +70,7 @@ class TenantDatabases(Tables):
         def land(database: str) -> None:
             try:
                 rows = self._open_table(database, name).withColumn("tenant", F.lit(database))
-                rows.to(schema).where(wanted).write.parquet(folders[database])
+                rows.to(schema).where(_any_of(filters)).write.parquet(folders[database])
             except (PySparkException, Py4JJavaError) as error:
                 errors[database] = str(error).partition("\n")[0]
                 log.warning("cannot read %s of %s: %s", name, database, errors[database])
@@ -129,15 +128,20 @@ class ExportedDatabases(Tables):
         """The matching rows of the tenants whose export of this table is whole."""
         collection = COLLECTIONS[name]
         documents = self._documents.where(F.col("collection") == collection)
-        parsed = materialize(_parse_export(name, documents))
+        matters = F.col("broken") | _any_of(filters)
+        parsed = materialize(filter_afterwards(_parse_export(name, documents), matters))
         error = F.lit(f"unreadable document in {collection}").alias("error")
         failures = materialize(parsed.where("broken").select("tenant", error).distinct())
         if broken := failures.count():
             log.warning("the %s export of %d tenants is unreadable", collection, broken)
-        rows = matching_any(parsed, filters).to(StructType.fromDDL(TABLES[name]))
+        rows = parsed.to(StructType.fromDDL(TABLES[name]))
         return Fetched(_of_other_tenants(rows, failures), failures)
 
 
+def _any_of(filters: Sequence[Column]) -> Column:
+    return reduce(or_, filters) if filters else F.lit(True)
+
+
 def _of_other_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     return salted_join(rows, tenants, ["tenant"], "left_anti", spread_by=rows.columns)
 

@@ -98,7 +98,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
 def _counter(name: str) -> Column:
     """Nearly all cells are bare digits, which are recognised without the slower pattern."""
     fraction, number_type = ("$3", STORED_SECONDS) if name == "duration_sec" else ("", "BIGINT")
-    bare_digits = f"octet_length({name}) BETWEEN 1 AND 12 AND btrim({name}, '0123456789') = ''"
+    bare_digits = f"octet_length({name}) BETWEEN 1 AND 12 AND ltrim('0123456789', {name}) = ''"
     # The leading zero is all that is left of a cell that is not a number.
     number = rf"regexp_replace({name}, r'{_COUNTER_CELL}', r'$1\0$2{fraction}')"
     return F.expr(f"CAST(if({bare_digits}, {name}, {number}) AS {number_type})")

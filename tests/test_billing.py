@@ -40,6 +40,20 @@ def test_restatement_replaces_the_days_after_the_cutoff(spark):
     assert tuples(restated, "tenant", "day(bill_date)", "calls") == sorted(expected, key=repr)
 
 
+def test_a_tenant_without_sms_does_not_have_its_old_calls_read_again(spark, monkeypatch):
+    bills = [call_bill("a", day, calls=1) for day in ("2023-01-01", "2024-05-22")]
+    tables = source(spark, tenants=[tenant("a")], call_billing=bills, sms_billing=[])
+    fetch, fetched = tables.fetch, {}
+
+    def recording(name, filters):
+        fetched[name] = fetch(name, filters)
+        return fetched[name]
+
+    monkeypatch.setattr(tables, "fetch", recording)
+    billing_refresh.read_restatement(tables, daily_ledger(call_charges(tables["call_billing"])))
+    assert tuples(fetched["call_billing"].rows, "year") == [(2024,)]
+
+
 def test_the_guarded_rules_close_three_weak_spots(spark, store):
     ledgers = {
         "ahead": {"2024-05-20": {"calls": 1}, "2024-12-31": {"calls": 1}},

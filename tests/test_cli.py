@@ -1,9 +1,13 @@
 """The command line, from a move of single-machine state to the published files."""
 
 import json
+import re
+from pathlib import Path
 
-from dialtally.cli import main
-from dialtally.plans.billing_refresh import PUBLISHED_TOTALS
+import pytest
+
+from dialtally.cli import REPORTS, SOME_TENANTS_FAILED, main
+from dialtally.plans.billing_refresh import BILLING_OUTCOMES, LEDGER, PUBLISHED_TOTALS
 from dialtally.sinks.dashboard_document import dashboard_numbers
 from dialtally.sinks.rollup_csv import read_rollup_csv
 from tests.rows import tuples
@@ -45,6 +49,33 @@ def test_billing_reports_offline_from_a_ledger_file(store, tmp_path):
     assert ("today", 4) in tuples(totals, "period_name", "call_calls")
 
 
+def test_a_failed_billing_read_is_told_from_an_empty_one(store, tmp_path):
+    bill = json.dumps({"year": 2024, "month": 5, "day": 22, "stats": {"total_calls": 9}})
+    # Made-up exports, one of them cut off on purpose.
+    exports = {"acme": bill, "cut": f"{bill}\n{bill[:20]}"}
+    for name, text in exports.items():
+        folder = tmp_path / "export" / f"tenant={name}" / "collection=billing"
+        folder.mkdir(parents=True)
+        (folder / "documents.json").write_text(text)
+    tenants = [{"tenant": name, "included": True, "excluded": False} for name in exports]
+    write_lines(tmp_path / "tenants.json", *tenants)
+    stored = {name: {"call": {"2024-05-22": {"calls": 4}}} for name in exports}
+
+    common = ["--store", store.folder, "--input", str(tmp_path), "--format", "json", *RUN_TIME]
+    common += ["--ledger-json", write_lines(tmp_path / "old.json", stored)]
+    status = main(["refresh-billing", "--export", str(tmp_path / "export"), *common])
+
+    assert status == SOME_TENANTS_FAILED
+    assert tuples(store.current().read(LEDGER), "tenant", "calls") == [("acme", 9), ("cut", 4)]
+    outcomes = store.current().read(BILLING_OUTCOMES).where("channel = 'call'")
+    assert tuples(outcomes, "tenant", "outcome") == [("acme", "replace"), ("cut", "failed")]
+
+
+def test_only_streams_that_remove_repeats_can_be_told_to_forget(store):
+    with pytest.raises(SystemExit, match="applies only to"):
+        main(["stream", "hourly_rollup", "--remember", "1 day", "--store", store.folder])
+
+
 def test_reports_are_stored_and_status_lists_what_they_replaced(store, data_dir, capsys):
     common = ["--store", store.folder, "--input", str(data_dir / "sf0.001"), *RUN_TIME]
     main(["report", "billing_reference_dates", *common])
@@ -54,6 +85,11 @@ def test_reports_are_stored_and_status_lists_what_they_replaced(store, data_dir,
     assert f"unused {replaced}" in capsys.readouterr().out
 
 
+def test_the_catalogue_lists_every_report():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(REPORTS)
+
+
 def test_a_stream_drains_a_table_that_is_a_single_file(store, data_dir):
     main(["stream", "new_executions", "--store", store.folder, "--input", f"{data_dir}/sf0.001"])
     assert not store.current().read("new_executions").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from dialtally import Tables
-from dialtally.plans.call_refresh import count_new_calls, run_report
+from dialtally.plans.call_refresh import count_new_calls, reset_tenants, run_report
 from dialtally.plans.service_refresh import refresh_service
 from dialtally.sources.databases import ExportedDatabases, TenantDatabases, mongodb_databases
 from tests.rows import call, frame, source, tenant, tuples, utc
@@ -40,6 +40,26 @@ def test_a_tenant_that_fails_midway_is_retried_by_the_next_run(spark, store):
     assert refresh(ONE, lambda database, name: own[name]) == [("done", 1, ONE.timestamp())] * 2
 
 
+def test_a_named_tenant_is_recounted_only_if_it_can_be_read(spark, store):
+    names = ("acme", "flaky", "unnamed")
+    tables = source(
+        spark,
+        tenants=list(map(tenant, names)),
+        executions=[],
+        call_sessions=list(map(call, names)),
+        stored_rollup=[{"tenant": name, "total": "100"} for name in names],
+        call_checkpoints=[(name, YESTERDAY, []) for name in names],
+    )
+
+    def timing_out(database, name):
+        return tables[name].withColumn("execution_id", F.raise_error("timed out").cast("STRING"))
+
+    reset_tenants(TenantDatabases(tables, ["flaky"], timing_out), store, NOON, also=names[:2])
+    report = run_report(count_new_calls(tables, store, ONE))
+    expected = {"acme": 1, "flaky": 100, "unnamed": 100}
+    assert dict(tuples(report, "tenant", "stored_total")) == expected
+
+
 def test_exported_databases_are_discovered_and_refreshed(spark, tmp_path):
     def export(database, collection, *lines):
         folder = tmp_path / "export" / f"tenant={database}" / f"collection={collection}"

@@ -1,4 +1,6 @@
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 
 import pytest
@@ -74,6 +76,21 @@ def test_date_labels_are_read_day_first_or_as_iso(spark):
     check(spark, clock.parse_date_label, readable | unreadable)
 
 
+def test_any_date_label_is_read_as_the_calendar_would(spark):
+    parts = ["", "0", "1", "02", "12", "29", "31", "001", "0000", "2023", "2024", "१", "+1"]
+    pads = [("", ""), ("\xa0", "\n"), ("", " x"), ("\x1f", "")]
+    labels = [a + "-".join(three) + b for three in product(parts, repeat=3) for a, b in pads]
+
+    def read(label):
+        text = label.strip(WHITE_SPACE)
+        for pattern in ("%d-%m-%Y", "%Y-%m-%d") if text.isascii() else ():
+            with suppress(ValueError):
+                return datetime.strptime(text, pattern).date()
+        return None
+
+    assert evaluate(spark, clock.parse_date_label, labels) == list(map(read, labels))
+
+
 def test_the_business_day_turns_at_seven_in_the_evening_ist(spark):
     cases = {
         utc("2024-04-01 13:29:59"): date(2024, 3, 31),
