@@ -13,7 +13,7 @@ run and the executions counted so far. Each selected tenant is read in one of th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -87,7 +87,7 @@ class Increment:
     modes: DataFrame
     # The executions within the lookback that no checkpoint lists.
     recent: DataFrame
-    # For each mode in use, its earliest last_time and the range of its new execution ids.
+    # For each mode in use, its earliest and median last_time and the range of its new ids.
     extents: Mapping[str, Row]
 
     @classmethod
@@ -117,6 +117,7 @@ class Increment:
         modes = materialize(last_runs.join(id_ranges, "tenant", "left").selectExpr("*", mode))
         extents = modes.groupBy("mode").agg(
             F.expr("unix_micros(min(last_time)) AS since"),
+            F.expr("percentile_approx(unix_micros(last_time), 0.5) AS usual"),
             F.expr("min(low_id) AS low_id"),
             F.expr("max(high_id) AS high_id"),
         )
@@ -152,7 +153,7 @@ class Increment:
                 return []
             filters.append(named)
         if "late_sessions" in self.extents:
-            filters.append(self._stored_lately())
+            filters.append(self._stored_lately(among_few))
         if new := self.extents.get("new_executions"):
             busy = self.modes.where("mode = 'new_executions'")
             named = among_few(_of_tenants(self.recent, busy).select("execution_id"))
@@ -196,7 +197,7 @@ class Increment:
         if not (fits_broadcast(self.modes) and fits_broadcast(self.recent)):
             candidate = probably_among(self.first_runs()) | probably_among(self.recent)
             if "late_sessions" in self.extents:
-                candidate |= self._stored_lately()
+                candidate |= self._stored_lately(probably_among)
             sessions = sessions.where(candidate)
         return self.flag(sessions).where("picked").drop("picked", "last_time")
 
@@ -244,9 +245,19 @@ class Increment:
             )
         )
 
-    def _stored_lately(self) -> Column:
-        """Whether a call is newer than the oldest checkpoint of the ``late_sessions`` mode."""
-        return F.col("created_at") > F.timestamp_micros(F.lit(self.extents["late_sessions"].since))
+    def _stored_lately(self, among: Callable[[DataFrame], Column | None]) -> Column:
+        """A filter that passes every call that the ``late_sessions`` mode picks.
+
+        Tenants with an older checkpoint than most are singled out, if ``among`` can do so. One that
+        keeps failing then does not lengthen the span for all the others.
+        """
+        extent, stored = self.extents["late_sessions"], F.col("created_at")
+        since, usual = (F.timestamp_micros(F.lit(time)) for time in (extent.since, extent.usual))
+        behind = self.modes.where("mode = 'late_sessions'").where(F.col("last_time") < usual)
+        is_behind = among(behind.select("tenant")) if extent.since < extent.usual else None
+        if is_behind is None:
+            return stored > since
+        return (stored > since) & ((stored > usual) | is_behind)
 
 
 def _created_within(lookback: timedelta, run_time: datetime) -> Column:

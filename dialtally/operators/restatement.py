@@ -135,10 +135,10 @@ class Restatement:
         )
         stored = self.stored.join(answered, ACCOUNT, "left")
         settled = stored.where("read_in_full IS NULL OR bill_date <= cutoff").selectExpr(*columns)
-        fresh = self.fetched.selectExpr(*columns)
+        fresh = evidence.selectExpr(*columns)
         if not guarded:
-            fresh = fresh.union(stored.where("read_in_full").selectExpr(*columns))
-        return settled.unionByName(daily_ledger(fresh))
+            fresh = daily_ledger(fresh.union(stored.where("read_in_full").selectExpr(*columns)))
+        return settled.unionByName(fresh)
 
     def progress(self, before: DataFrame, ledger: DataFrame, run_time: datetime) -> DataFrame:
         """The billing checkpoints once ``ledger`` is stored. They inform; no read depends on them.

@@ -77,7 +77,8 @@ def build_billing(
 ) -> Snapshot:
     """Build the ledger from the whole history of charges, whatever was stored, and publish."""
     restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
-    saved = output.current().write(LEDGER, restatement.ledger())
+    # With no stored day to add to, the guarded rules give the same days and spare a shuffle.
+    saved = output.current().write(LEDGER, restatement.ledger(guarded=True))
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
     return saved.together(
         partial(_commit_ledger, restatement, checkpoints, run_time),

@@ -95,6 +95,19 @@ def test_each_floor_binds_on_its_own(spark):
     ]
 
 
+def test_a_nightly_run_carries_on_from_a_first_build(spark, store):
+    def tables(*bills):
+        return source(spark, tenants=[tenant("a")], call_billing=bills, sms_billing=[])
+
+    old, undated = call_bill("a", "2024-01-01", cost="0.25"), call_bill("a", (2024, 2, 30))
+    first = tables(old, old, undated, call_bill("a", "2024-05-21", cost="1"))
+    built = billing_refresh.build_billing(first, store, utc("2024-05-21 16:30"))
+    corrected = tables(call_bill("a", "2024-05-21", cost="2"))
+    ledger = billing_refresh.restate_ledger(corrected, built, EVENING).read(LEDGER)
+    assert ledger.schema == built.read(LEDGER).schema
+    assert tuples(ledger, "month(bill_date)", "cost") == [(1, 0.5), (5, 2)]
+
+
 def test_a_restart_across_the_fiscal_year_end_restates_once(spark, store):
     """A channel without an active day is added to on every run, so a repeat would show."""
     tables = source(

@@ -15,7 +15,7 @@ from dialtally.operators.components import component_roots
 from dialtally.operators.increments import Increment
 from dialtally.operators.scaling import first_per_group, numbered, probably_among, salted_join
 from dialtally.session import materialize, shared_root
-from tests.rows import arrow_table, call, frame, poll, tenant, tuples, utc
+from tests.rows import arrow_table, call, frame, poll, source, tenant, tuples, utc
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -81,6 +81,23 @@ def test_the_history_stays_out_of_the_shuffle_when_nothing_can_be_broadcast(fres
         increment.flag(sessions.withColumn("checked_id", trap)).collect()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_lagging_tenant_lengthens_only_its_own_read(fresh, broadcast_limit):
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    last_runs = {"a": "2024-05-22", "b": "2024-05-22", "lagging": "2024-02-01"}
+    times = ("2024-01-01", "2024-03-01", "2024-05-22 00:30")
+    increment = Increment.find(
+        frame(fresh, "tenants", list(map(tenant, last_runs))),
+        frame(fresh, "call_checkpoints", [(t, utc(time), []) for t, time in last_runs.items()]),
+        frame(fresh, "executions", []),
+        utc("2024-05-22 01:00"),
+    )
+    tables = source(fresh, call_sessions=[call(t, None, time) for t in last_runs for time in times])
+    fetched = tables.fetch("call_sessions", increment.source_filters()).rows
+    for rows in (fetched, increment.pick(tables["call_sessions"])):
+        assert tuples(rows, "tenant") == [("a",), ("b",), ("lagging",), ("lagging",)]
+
+
 def test_numbering_runs_across_partitions(fresh):
     fresh.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = fresh.range(3000).selectExpr("id DIV 2000 AS section", "(id * 7) % 3000 AS value")
