@@ -38,9 +38,6 @@ _FOOTER = struct.Struct("<qQQB8s")
 _WRITTEN = "file STRING, first_doc_id BIGINT, last_doc_id BIGINT, documents BIGINT, tokens BIGINT"
 _READ_DOCUMENTS, _READ_TOKENS = 2**13, 2**20
 
-# Tasks that follow each other in one process share the encoder, and so the words that it knows.
-_encoder = lru_cache(maxsize=1)(TextEncoder)
-
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, files: int | None = None
@@ -144,6 +141,12 @@ class TokenFile:
         return np.frombuffer(data, f"<u{self._width}").astype("<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """Tasks that follow each other in a process share the encoder, and the words that it knows."""
+    return TextEncoder(definition)
+
+
 def _index(doc_ids: np.ndarray, bounds: np.ndarray, width: int) -> bytes:
     """What follows the token ids in a file."""
     coded = elias_fano.pack(bounds), elias_fano.pack((doc_ids - doc_ids[0]).view(np.uint64))
