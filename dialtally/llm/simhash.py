@@ -124,6 +124,9 @@ def _buckets(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
             for mask in masks
         )
         members = crowded.selectExpr("fingerprint", f"explode(map({choices})[free]) AS free")
+        if settled:
+            # Different crowded buckets can narrow down to the same one.
+            members = members.distinct()
         members = members.selectExpr("*", "fingerprint & ~free AS bucket")
         sizes = members.groupBy(*keys).count().where("count > 1")
         sized = materialize(salted_join(members, sizes, keys, spread_by=["fingerprint"]))
