@@ -10,8 +10,9 @@ with Non-Negative Risk Estimator", 2017). The prior is found by best-bin estimat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from dialtally.llm.tasks import Batches, Layout, map_texts, pick
 from dialtally.session import materialize
 
 _HIDDEN_UNITS = 16
-_STEPS = 1500
+_STEPS = 800
 _BATCH_ROWS = 512
 _WEIGHT_DECAY = 2e-3
 _SCORE_BINS = 1000
@@ -75,12 +76,27 @@ def fit_quality(
         return QualityModel(0.5, np.zeros(SIGNAL_COUNT), np.ones(SIGNAL_COUNT), undecided)
     unlabelled = _sample(measured, sample_rows)
     if prior is None:
-        # Any prior ranks documents alike. The ranking is judged on positives that it has not seen.
-        ranker = minimise_risk(positives[::2], unlabelled, prior=0.5)
-        prior = best_bin_prior(_histogram(ranker, positives[1::2]), _corpus_histogram(ranker, measured))
+        prior = estimate_prior(positives, unlabelled, partial(_corpus_histogram, measured=measured))
     return minimise_risk(positives, unlabelled, prior)
 
 
+def estimate_prior(
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    corpus_histogram: Callable[[QualityModel], np.ndarray],
+) -> float:
+    """The share of good documents in the corpus whose scores ``corpus_histogram`` bins."""
+    # Any prior ranks documents alike. The ranking is judged on positives that it has not seen.
+    ranker = minimise_risk(positives[::2], unlabelled, prior=0.5)
+    rough = best_bin_prior(_histogram(ranker, positives[1::2]), corpus_histogram(ranker))
+    # The least of many noisy ratios errs low, so it is taken again at the one decision threshold.
+    judge = minimise_risk(positives, unlabelled, rough)
+    sides = _histogram(judge, positives), corpus_histogram(judge)
+    prior = best_bin_prior(*(bins.reshape(2, -1).sum(axis=1) for bins in sides))
+    # Too high a prior forces bad documents in, so it is set one standard error lower.
+    return max(prior - (prior * (1 - prior) / len(positives)) ** 0.5, 0.01)
+
+
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     """Fit the network to the non-negative risk under the logistic loss."""
     center, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01

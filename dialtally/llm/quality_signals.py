@@ -50,7 +50,8 @@ def measure(texts: Sequence[bytes]) -> np.ndarray:
     for length in _REPEAT_LENGTHS:
         totals += _repeats(words, hashes, length)
     word_shares = np.column_stack(totals) / (words.counts[:, None] + _EXTRA_WORDS)
-    return np.column_stack([byte_shares, word_shares, np.log1p(words.counts)])
+    # Roots set small shares apart from none, so that a little junk shows too.
+    return np.column_stack([np.sqrt(byte_shares), np.sqrt(word_shares), np.log1p(words.counts)])
 
 
 def _repeats(words: Words, hashes: np.ndarray, length: int) -> list[np.ndarray]:
