@@ -19,7 +19,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _UNPADDED_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+# An offset's hours and minutes come to less than a day.
+_ZONE = r"(?:Z|[+-](?:(?:[01]\d|2[0-2]):\d\d|23:[0-5]\d))"
 _HOUR_LABELS = [f"{dial or 12:02d}:00:00 {half}" for half in ("AM", "PM") for dial in range(12)]
 _TWELVE_HOUR_TIME = r"\A0?([1-9]|(?<!0)1[0-2]):([0-5]\d):[0-5]\d ([AaPp][Mm])\z"
 

@@ -9,10 +9,25 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def quote_numbers(text: Column, fields: Sequence[str]) -> Column:
-    """Put quotes around the numbers of these fields, so that ``2.0`` is not read back as ``2``."""
+    """Put quotes around the numbers of these fields, so that they are read back as written.
+
+    Each such field gets a neighbour ``"<name> is a number": true``.
+    """
     # The name is checked last, by looking back, because few quotes are followed by a number.
-    key_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{"|".join(fields)})")\s*+:\s*+'
-    return F.regexp_replace(text, f"({key_end})({_JSON_NUMBER})", '$1"$2"')
+    key_end = rf'"(?=\s*+:\s*+[-\d])(?<="({"|".join(fields)})")\s*+:\s*+'
+    return F.regexp_replace(text, f"({key_end})({_JSON_NUMBER})", '$1"$3","$2 is a number":true')
+
+
+def whole_part(number: Column) -> Column:
+    """A JSON number as written, cut toward zero without any rounding; null beyond 64 bits."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", group) for group in range(1, 5)
+    )
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.ifnull(exponent.try_cast("DOUBLE"), F.lit(0))
+    # Twenty digits are beyond 64 bits already, so no more need to be spelled out.
+    length = F.greatest(F.least(F.length(digits) - F.length(fraction) + shift, F.lit(20)), F.lit(0))
+    return F.concat(sign, F.lit("0"), F.rpad(digits, length.cast("INT"), "0")).try_cast("BIGINT")
 
 
 def is_number(value: Column) -> Column:

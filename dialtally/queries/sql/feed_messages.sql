@@ -5,7 +5,8 @@ SELECT
     if(json_type(doc, '$.created_at') = 'OBJECT',
        doc ->> '/created_at/$date', doc ->> '$.created_at') AS stamp,
     if(regexp_full_match(stamp, '\d{4}-\d\d-\d\d'
-           || '([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
+           || '([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?'
+           || '(Z|[+-](([01]\d|2[0-2]):\d\d|23:[0-5]\d))?)?')
            AND stamp NOT LIKE '0000%',
        try_cast(left(regexp_replace(stamp, '(Z|[+-]\d\d:\d\d)$', ''), 26) AS TIMESTAMP),
        NULL) AS created_clock,

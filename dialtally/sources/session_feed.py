@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import iso_clock_as_utc
-from dialtally.functions.json_values import is_number, quote_numbers, unwrapped
+from dialtally.functions.json_values import quote_numbers, unwrapped, whole_part
 from dialtally.functions.text import strip, whole_number
 from dialtally.operators.scaling import computed_once
 from dialtally.operators.sessions import TEXT_FIELDS
@@ -12,15 +12,15 @@ from dialtally.sources.json_documents import with_document
 
 CALL_DOCUMENT = """STRUCT<
     execution_id: STRING, created_at: VARIANT,
-    call_info: STRUCT<StartTime: STRING, Duration: VARIANT, AnswerTime: STRING, CallStatus: STRING>,
+    call_info: STRUCT<
+        StartTime: STRING, Duration: STRING, `Duration is a number`: BOOLEAN,
+        AnswerTime: STRING, CallStatus: STRING>,
     model_data: STRUCT<disposition_code: STRING, language_detected: STRING>,
     user_info: STRUCT<row: STRUCT<
         STATE: STRING, REGION: STRING, CAMPAIGN_NAME: STRING, CAMPAIGN_FLAG: STRING>>>"""
 
-_READ_AS_TEXT = [
-    "execution_id",
-    *(path.rpartition(".")[2] for name, path in TEXT_FIELDS.items() if name != "duration"),
-]
+_READ_AS_TEXT = ["execution_id", *(path.rpartition(".")[2] for path in TEXT_FIELDS.values())]
+_EPOCH_MILLIS_OF_REAL_DATES = -62_135_596_800_000, 253_402_300_799_999
 
 
 def with_call_document(rows: DataFrame, payload: Column) -> DataFrame:
@@ -28,20 +28,29 @@ def with_call_document(rows: DataFrame, payload: Column) -> DataFrame:
     return with_document(rows, quote_numbers(payload, _READ_AS_TEXT), CALL_DOCUMENT)
 
 
-def parse_messages(feed: DataFrame) -> DataFrame:
+def epoch_date(value: Column) -> Column:
+    """The instant of a variant ``{"$date": milliseconds}``, as database exports write it."""
+    millis = F.try_variant_get(value, '$["$date"]', "BIGINT")
+    return F.when(millis.between(*_EPOCH_MILLIS_OF_REAL_DATES), F.timestamp_millis(millis))
+
+
+def parse_messages(feed: DataFrame, *, epoch_dates: bool = False) -> DataFrame:
     """One typed row per delivered message of a batch or a stream, redeliveries included.
 
     ``status`` is ``malformed`` unless the payload is one complete JSON object, ``no_created_at``
-    unless it has ISO text for that field, bare or under ``$date``, and otherwise ``ok``.
+    unless it has ISO text for that field, bare or under ``$date``, and otherwise ``ok``. With
+    ``epoch_dates``, an :func:`epoch_date` will do too.
     """
     duration = F.col("document.call_info.Duration")
-    as_text = F.when(is_number(duration), duration.try_cast("BIGINT").cast("STRING")).otherwise(
-        duration.try_cast("STRING")
-    )
+    is_number = F.col("document.call_info.`Duration is a number`")
+    as_text = F.when(is_number, whole_part(duration).cast("STRING")).otherwise(duration)
+    stored = iso_clock_as_utc(F.col("created_at"))
+    if epoch_dates:
+        stored = F.ifnull(stored, epoch_date(F.col("document.created_at")))
     return (
         with_call_document(feed, F.col("payload"))
         .withColumn("created_at", unwrapped(F.col("document.created_at"), "$date"))
-        .withColumn("created_at", computed_once(iso_clock_as_utc(F.col("created_at"))))
+        .withColumn("created_at", computed_once(stored))
         .withColumn("Duration", as_text)
         .withColumn("seconds", whole_number(strip(F.col("Duration"))))
         .selectExpr(

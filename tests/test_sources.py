@@ -48,10 +48,19 @@ def test_text_that_looks_like_a_field_is_left_alone(spark):
 def test_durations_depend_on_their_json_type(spark):
     cases = {"12.9": 12, "-12.9": -12, "1e2": 100, '"12.9"': 0, '" +12\\t"': 12, "true": 0}
     cases |= {str(2**63 - 1): 2**63 - 1, str(2**63): 0, "1e999": 0, "null": 0, "[5]": 0}
+    cases |= {"9.223372036854775808e18": 0, "-9.223372036854775808E+18": -(2**63), "0e999": 0}
+    cases |= {"12." + "9" * 41: 12, "0.0012e4": 12, "5e-1": 0, "1" + "0" * 1200 + "e-1199": 10}
     payloads = [f'{{"call_info": {{"Duration": {value}}}}}' for value in cases]
     assert parsed(spark, payloads, "duration_sec") == list(cases.values())
 
 
+def test_an_offset_stays_under_a_day_and_the_feed_takes_no_epoch_date(spark):
+    offsets = {"+23:59": True, "-22:99": True, "+23:60": False, "-24:00": False}
+    payloads = [json.dumps({"created_at": f"2024-05-21T10:00:00{text}"}) for text in offsets]
+    payloads.append('{"created_at": {"$date": 1716375600000}}')
+    assert parsed(spark, payloads, "status = 'ok'") == [*offsets.values(), False]
+
+
 def test_ingest_keeps_rejects_and_redeliveries_out_of_the_sessions(spark, store):
     good = (1, "acme", '{"created_at": {"$date": "2024-03-10T02:30:00.1234567+05:30"}}')
     feed = [good, good, (2, "acme", "{"), (3, "acme", '{"created_at": 5}')]
