@@ -28,7 +28,6 @@ PRIOR_PRECISION = 10.0
 # Calls with equal features are not independent, least of all copies of one call. At this
 # correlation, any number of them weighs less than a hundred independent calls.
 CORRELATION = 0.01
-MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
 MAX_PASSES = 15
 
 
@@ -38,6 +37,8 @@ class Propensity:
 
     label: str
     features: Mapping[str, str]
+    # Categories share this many weights. It should well exceed the number of tenants.
+    hash_width: int = 2**16
 
     def fit(self, calls: DataFrame) -> PipelineModel | None:
         """Learn from these calls; None if there are none. The model can be saved and loaded."""
@@ -45,9 +46,8 @@ class Propensity:
         size = cells.selectExpr("sum(weight)").first()[0]
         if not size:
             return None
-        bits = min(max(int(size / 32).bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
         hasher = FeatureHasher(
-            numFeatures=2**bits, inputCols=list(self.features), outputCol="features"
+            numFeatures=self.hash_width, inputCols=list(self.features), outputCol="features"
         )
         learner = LogisticRegression(
             labelCol=self.label,
