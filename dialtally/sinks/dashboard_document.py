@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import IST, as_utc
@@ -37,6 +37,8 @@ _JSON_NAMES = {
 
 # Only a company brings its series along, so a page has room for far more entries of other lists.
 _ENTRIES_PER_PAGE = "if(section = 'company', page_size, 100 * page_size)"
+# A longer series goes on in further parts of its tenant's page.
+POINTS_PER_PART = 2_000
 
 
 def publish_dashboard(
@@ -60,14 +62,14 @@ def write_dashboard(
 def dashboard_pages(
     margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int
 ) -> DataFrame:
-    """One row per page of ``page_size`` tenants. The headline figures are on page 0."""
+    """One row per ``part`` of each page of tenants. The headline figures are on page 0."""
     days, hours, mix = (margins.where(f"margin = '{name}'") for name in dashboard.MARGINS)
-    entries, series, headline = side_by_side(
+    entries, series = side_by_side(
         margins.sparkSession,
         lambda: _paged_entries(days, hours, cleaned_again(mix, vocabulary), page_size),
         lambda: materialize(_tenant_series(days, hours.where("dated"))),
-        lambda: materialize(dashboard.kpis(days).selectExpr("0L AS page", "struct(*) AS kpis")),
     )
+    headline = dashboard.kpis(days).selectExpr("0L AS page", "struct(*) AS kpis")
     listed = entries.where("shown").selectExpr(
         "page",
         "position",
@@ -80,7 +82,7 @@ def dashboard_pages(
     return (
         listed.unionByName(series.join(tenant_pages, "tenant"), allowMissingColumns=True)
         .unionByName(headline, allowMissingColumns=True)
-        .groupBy("page")
+        .groupBy("page", F.expr("ifnull(part, 0) AS part"))
         .agg(
             F.lit(page_size).alias("page_size"),
             F.lit(last_updated).alias("last_updated"),
@@ -92,28 +94,33 @@ def dashboard_pages(
 
 
 def dashboard_numbers(published: Snapshot) -> DataFrame:
-    """Read the published document back as one row per number, with its place and its label."""
+    """The :func:`document_numbers` of a store's dashboard."""
+    return document_numbers(published.store.spark, published.paths(DASHBOARD))
+
+
+def document_numbers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read a dashboard document back as one row per number, with its place and its label."""
     entry = "MAP<STRING, STRING>"
     fields = [
-        f"page BIGINT, page_size BIGINT, kpis {entry}",
+        f"page BIGINT, part BIGINT, page_size BIGINT, kpis {entry}",
         *[f"{name} ARRAY<{entry}>" for name in _LISTS],
         *[f"{name} MAP<STRING, ARRAY<{entry}>>" for name in _SERIES],
     ]
-    pages = published.store.spark.read.load(
-        published.paths(DASHBOARD), "json", ", ".join(fields), mode="FAILFAST"
-    )
+    pages = spark.read.load(paths, "json", ", ".join(fields), mode="FAILFAST")
     by_tenant = pages.selectExpr(
         "page",
+        "ifnull(part, 0) AS part",
         "page_size",
         "map('', array(kpis)) AS kpis",
         *[f"map('', {name}) AS {name}" for name in _LISTS],
         *_SERIES,
     )
     return (
-        by_tenant.unpivot(["page", "page_size"], None, "section", "lists")
+        by_tenant.unpivot(["page", "part", "page_size"], None, "section", "lists")
         .selectExpr(
             "section",
-            f"if(section IN {tuple(_LISTS)}, page * {_ENTRIES_PER_PAGE}, 0) AS skipped",
+            f"""if(section IN {tuple(_LISTS)}, page * {_ENTRIES_PER_PAGE}, part * {POINTS_PER_PART})
+                AS skipped""",
             "explode(lists) AS (tenant, entries)",
         )
         .selectExpr("section", "tenant", "skipped", "posexplode(entries) AS (index, entry)")
@@ -147,11 +154,12 @@ def _paged_entries(days: DataFrame, hours: DataFrame, mix: DataFrame, page_size:
 
 
 def _tenant_series(days: DataFrame, dated_hours: DataFrame) -> DataFrame:
-    """One row per tenant with both of its ordered series."""
+    """One row per tenant and part, with that part of both of its ordered series."""
     points = (dashboard.company_date_series(days), dashboard.company_hour_series(dated_hours))
     by_date, by_hour = (
         rows.selectExpr("tenant", "position", f"{_entry(name)} AS {name}")
         for name, rows in zip(_SERIES, points, strict=True)
     )
     both = by_date.unionByName(by_hour, allowMissingColumns=True)
-    return both.groupBy("tenant").agg(*[ordered_list(name) for name in _SERIES])
+    part = F.expr(f"(position - 1) DIV {POINTS_PER_PART} AS part")
+    return both.groupBy("tenant", part).agg(*[ordered_list(name) for name in _SERIES])

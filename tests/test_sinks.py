@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialtally import Store, Tables, Vocabulary
 from dialtally.functions.calendar import PERIODS
@@ -121,6 +122,16 @@ def test_paging_does_not_change_the_dashboard(spark, store, data_dir):
     assert tuples(dashboard_numbers(paged)) == tuples(dashboard_numbers(whole))
 
 
+def test_a_long_hour_series_goes_on_in_further_parts(spark, store):
+    lines = rollup_lines(frame(spark, "stored_rollup", [{"tenant": "a", "date_label": "5-1-2024"}]))
+    labels = F.expr("explode(transform(sequence(100001, 200000), n -> string(n)))")
+    sums = materialize(margins(lines.withColumn("hour_label", labels)))
+    saved = publish_dashboard(sums, Vocabulary(), store, SNAPSHOT_TIME)
+    assert [len(page["compHourData"]["a"]) for page in pages(saved, DASHBOARD)] == [2000] * 50
+    points = dashboard_numbers(saved).where("section = 'compHourData' AND metric = 'total'")
+    assert tuples(points, "count_if(label = string(position + 100000))") == [(100_000,)]
+
+
 def test_paging_does_not_change_the_billing_document(spark, store, awkward_dir):
     tables = Tables(spark, str(awkward_dir))
     whole = refresh_billing(tables, store, SNAPSHOT_TIME, offline=True)
