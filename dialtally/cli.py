@@ -7,13 +7,22 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.plans import arrival_refresh, billing_refresh, call_refresh, feed_ingest
+from dialtally.plans import (
+    arrival_refresh,
+    backfill,
+    billing_refresh,
+    call_refresh,
+    delivery,
+    feed_ingest,
+    migration,
+    session_archive,
+)
 from dialtally.plans.billing_refresh import BillingRules
 from dialtally.plans.call_refresh import CallRules
 from dialtally.queries import billing, calls, dashboard, insights, refresh
@@ -64,12 +73,36 @@ def build_calls(source: Tables, store: Store, options: Namespace) -> int:
 
 
 def reset_tenants(source: Tables, store: Store, options: Namespace) -> int:
-    """Recount the tenants that have lost their checkpoint, and any that are named."""
+    """Recount the tenants that have lost their checkpoint, and any named; then republish."""
     rules = _rules(CallRules, options)
     saved = call_refresh.reset_tenants(source, store, options.run_time, rules, also=options.also)
     return _call_status(saved)
 
 
+def backfill_days(source: Tables, store: Store, options: Namespace) -> None:
+    """Recount a range of days in the stored rollup, and republish the dashboard."""
+    days, rules = (options.first_day, options.last_day), _rules(CallRules, options)
+    backfill.backfill_days(source, store, *days, options.run_time, rules)
+
+
+def archive_sessions(source: Tables, store: Store, options: Namespace) -> None:
+    """Add the calls stored since the last load to an archive kept by arrival day."""
+    sessions = source.spark.read.load(f"{options.input}/call_sessions.{options.format}", options.format)
+    session_archive.archive_sessions(sessions, store.folder, options.run_time)
+
+
+def import_checkpoints(source: Tables, store: Store, options: Namespace) -> None:
+    """Give the call and billing stores the checkpoint files of a single-machine job."""
+    stores = store, Store(source.spark, options.billing_store)
+    migration.import_checkpoint_files(options.call_file, options.billing_file, *stores)
+
+
+def deliver(source: Tables, store: Store, options: Namespace) -> None:
+    """Copy the rollup as CSV and both documents to fixed names in a folder."""
+    billed = Store(source.spark, options.billing_store).current()
+    delivery.deliver(store.current(), billed, options.folder)
+
+
 def refresh_by_arrival(source: Tables, store: Store, options: Namespace) -> None:
     """Count, by tenant and hour, the calls stored since the last run."""
     arrival_refresh.refresh_by_arrival(source, store, options.run_time)
@@ -174,6 +207,8 @@ def _positive(text: str) -> int:
 def _source(spark: SparkSession, options: Namespace) -> Tables:
     paths = {table: (getattr(options, table), read) for table, read in _STATE_FILES.values()}
     given = {table: read(spark, path) for table, (path, read) in paths.items() if path}
+    if options.archive:
+        given["call_sessions"] = Tables(spark, options.archive)
     tables = Tables(spark, options.input, options.format, given)
     if options.mongodb is not None:
         return mongodb_databases(tables, options.mongodb or None)
@@ -186,6 +221,8 @@ def _parser() -> ArgumentParser:
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     paging = ArgumentParser(add_help=False)
     paging.add_argument("--page-size", type=_positive, help="tenants per page of a document")
+    both_stores = ArgumentParser(add_help=False)
+    both_stores.add_argument("--billing-store", required=True, help="--store is that of the calls")
     inputs, call_rules = _input_options(), _call_options()
 
     parser = ArgumentParser(prog="dialtally", description="Call and billing analytics on Spark.")
@@ -199,16 +236,23 @@ def _parser() -> ArgumentParser:
 
     for command in (refresh_calls, build_calls):
         add(command, call_rules, paging)
-    add(reset_tenants, call_rules).add_argument(
+    add(reset_tenants, call_rules, paging).add_argument(
         "--also", nargs="+", default=[], metavar="TENANT", help="recount despite a checkpoint"
     )
+    recount = add(backfill_days, call_rules, paging)
+    for name in ("first_day", "last_day"):
+        recount.add_argument(name, type=date.fromisoformat, help="ISO date, included")
+    takeover = add(import_checkpoints, both_stores)
+    for name in ("call_file", "billing_file"):
+        takeover.add_argument(name, help="JSON file of checkpoints, or a folder of them")
+    add(deliver, both_stores).add_argument("folder", help="where readers fetch the files")
     add(rebuild_dashboard, paging)
     nightly = add(refresh_billing, paging)
     nightly.add_argument("--offline", action="store_true", help="read no documents")
     nightly.add_argument("--guarded", action="store_true", help="distrust future and idle days")
     nightly.add_argument("--restated-days", type=_positive, help="how many days are read again")
     add(build_billing, paging)
-    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed):
+    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed, archive_sessions):
         add(command)
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)
@@ -224,6 +268,7 @@ def _input_options() -> ArgumentParser:
     inputs = ArgumentParser(add_help=False)
     inputs.add_argument("--input", help="folder of input tables")
     inputs.add_argument("--format", default="parquet", help="format of those tables")
+    inputs.add_argument("--archive", help="read the calls from this archive instead")
     inputs.add_argument(
         "--run-time",
         type=datetime.fromisoformat,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +14,9 @@ class Location:
     """One path on whichever file system the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._settings = spark, spark._jsc.hadoopConfiguration()
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -35,20 +39,61 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, content: bytes) -> None:
-        """Create the file in one step, so that no reader sees half of it. Never overwrites."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def first_line(self) -> str | None:
+        """The first line of a text file, compressed or not, or None if it is empty."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec, stream = codecs.getCodec(self._path), self._system.open(self._path)
+        try:
+            plain = codec.createInputStream(stream) if codec else stream
+            text = self._java("java.io.InputStreamReader")(plain, "UTF-8")
+            return self._java("java.io.BufferedReader")(text).readLine()
+        finally:
+            stream.close()
+
+    def create(self, content: bytes, *, overwrite: bool = False) -> None:
+        """Create the file in one step, so that no reader sees half of it."""
+        draft = Location(self._spark, f"{self._path.toString()}.{uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        draft.move_to(self, overwrite=overwrite)
+
+    def move_to(self, target: Location, *, overwrite: bool = False) -> None:
+        """Rename in one step. Only a file can be overwritten, never a folder."""
+        if overwrite and target.file_size() is not None:
+            rename = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._system.getUri(), self._settings)
+            context.rename(self._path, target._path, options)
+            return
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""
+        self._create_folder()
+        self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def scratch_folder(self) -> Iterator[str]:
+        """A new hidden subfolder under a random name, which goes away when the block ends."""
+        path = f"{self._path.toString()}/.draft-{uuid4().hex}"
+        scratch = Location(self._spark, path)
+        scratch._create_folder()
+        try:
+            yield path
+        finally:
+            self._system.delete(scratch._path, True)
+
+    def _create_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, class_name)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import IST_OFFSET, clock_seconds
-from dialtally.operators.increments import EXECUTION, Increment
+from dialtally.operators.checkpoints import EXECUTION
+from dialtally.operators.increments import Increment
 from dialtally.operators.rollup import campaign_rollup
-from dialtally.operators.scaling import matching_any, sums
+from dialtally.operators.scaling import sums
 from dialtally.operators.sessions import (
     TEXT_FIELDS,
     clean_calls,
@@ -131,13 +132,13 @@ def execution_summary(executions: DataFrame, calls: DataFrame) -> DataFrame:
 
 def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per selected tenant, the executions and calls that a refresh reads and the rows they make."""
-    picked = increment.pick(matching_any(sessions, increment.source_filters()))
+    picked = increment.pick(sessions)
     counts = (
         campaign_rollup(clean_calls(picked, vocabulary))
         .groupBy("tenant")
         .agg(F.expr("sum(total) AS sessions"), F.expr("count(*) AS campaign_rows"))
     )
-    new = increment.new_executions(increment.modes).distinct()
+    new = increment.new_executions(increment.modes)
     return (
         increment.modes.select("tenant", "mode")
         .join(new.groupBy("tenant").agg(F.expr("count(*) AS executions")), "tenant", "left")
@@ -151,18 +152,15 @@ def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
 
     ``missed`` calls may be skipped for good, and ``picked_older`` ones may be counted twice.
     """
-    resumed = increment.without(increment.first_runs())
-    is_relevant = F.col("created_at") > resumed.modes.selectExpr("min(last_time)").scalar()
-    if new := resumed.extents.get("new_executions"):
-        is_relevant |= F.col("execution_id").between(new.low_id, new.high_id)
     conditions = {
         "fresh": "created_at > last_time",
         "picked": "picked",
         "missed": "created_at > last_time AND NOT picked",
         "picked_older": "(created_at > last_time) IS NOT TRUE AND picked",
     }
-    counts = _counts_per_tenant(resumed.flag(sessions.where(is_relevant)), conditions)
-    return resumed.modes.select("tenant", "mode").join(counts, "tenant", "left").fillna(0)
+    counts = _counts_per_tenant(increment.fresh_or_picked(sessions), conditions)
+    resumed = increment.modes.where("mode <> 'first_run'").select("tenant", "mode")
+    return resumed.join(counts, "tenant", "left").fillna(0)
 
 
 def _counts_per_tenant(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:

@@ -13,42 +13,38 @@ run and the executions counted so far. Each selected tenant is read in one of th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import as_utc, instant
-from dialtally.operators.scaling import (
-    among_few,
-    first_per_group,
-    fits_broadcast,
-    probably_among,
-    salted_join,
+from dialtally.operators.checkpoints import (
+    EXECUTION,
+    KEPT_EXECUTION_IDS,
+    advance,
+    latest_sightings,
+    listed_executions,
+    of_tenants,
 )
+from dialtally.operators.scaling import any_of, salted_copies, spread_join, within
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
 
 LOOKBACK = timedelta(hours=72)
-KEPT_EXECUTION_IDS = 5_000
-EXECUTION = ["tenant", "execution_id"]
 
-
-def new_executions(
-    tenants: DataFrame,
-    checkpoints: DataFrame,
-    executions: DataFrame,
-    run_time: datetime,
-    lookback: timedelta = LOOKBACK,
-) -> DataFrame:
-    """A selected tenant's new executions: all on a first run, else recent uncounted ones."""
-    due = F.isnull("last_time") | _created_within(lookback, run_time)
-    candidates = _of_tenants(_latest_sightings(executions), _last_runs(tenants, checkpoints))
-    flagged = candidates.where(due).selectExpr(*EXECUTION, "last_time IS NULL AS first_run")
-    return _uncounted(flagged, checkpoints)
+# Tenants share a scan of the calls with others that need about the same part of them. Those whose
+# last run is older than the lookback are the backlog, so that they lengthen no one else's scan.
+_MODE_OF_SCAN = {
+    "history": "first_run",
+    "executions": "new_executions",
+    "latest": "late_sessions",
+    "backlog": "late_sessions",
+}
 
 
 def stored_by(run_time: datetime) -> Column:
@@ -56,26 +52,6 @@ def stored_by(run_time: datetime) -> Column:
     return F.isnull("created_at") | (F.col("created_at") <= instant(run_time))
 
 
-def counted_executions(checkpoints: DataFrame) -> DataFrame:
-    """The checkpoints' ids as rows. Checkpoints of the older format have none."""
-    ids = checkpoints.selectExpr("tenant", "explode(done_ids) AS execution_id")
-    return ids.where("execution_id IS NOT NULL")
-
-
-def processed_executions(checkpoints: DataFrame, new: DataFrame) -> DataFrame:
-    """The executions counted before or in this run, each once."""
-    return counted_executions(checkpoints).union(new.select(*EXECUTION)).distinct()
-
-
-def newest_executions(
-    processed: DataFrame, executions: DataFrame, limit: int = KEPT_EXECUTION_IDS
-) -> DataFrame:
-    """Each tenant's newest processed executions. Those of unknown age count as oldest."""
-    newest_first = [F.desc_nulls_last("created_at"), F.desc("execution_id")]
-    dated = processed.join(_latest_sightings(executions), EXECUTION, "left")
-    return first_per_group(dated, ["tenant"], newest_first, limit, spread_by="execution_id")
-
-
 @dataclass(frozen=True)
 class Increment:
     """The work of one refresh."""
@@ -83,11 +59,11 @@ class Increment:
     run_time: datetime
     checkpoints: DataFrame
     executions: DataFrame
-    # Each selected tenant's last_time and mode.
+    # Each selected tenant's last_time, its mode, and its scan unless it needs none.
     modes: DataFrame
-    # The executions within the lookback that no checkpoint lists.
+    # The executions within the lookback, with created_at and whether they are counted already.
     recent: DataFrame
-    # For each mode in use, its earliest and median last_time and the range of its new ids.
+    # For each scan in use, its earliest last_time and the ranges of its tenants and new ids.
     extents: Mapping[str, Row]
 
     @classmethod
@@ -100,35 +76,50 @@ class Increment:
         lookback: timedelta = LOOKBACK,
         *,
         by_time_only: bool = False,
+        counted: DataFrame | None = None,
+        still_empty: DataFrame | None = None,
     ) -> Increment:
         """Settle each selected tenant's mode, reading no call and no old execution.
 
         With ``by_time_only``, new executions are still recorded but never decide the mode.
+        ``counted`` is what :meth:`counted_after` gave for the last run. No history is searched on
+        behalf of the tenants that are known to be ``still_empty``.
         """
-        young = executions.where(_created_within(lookback, run_time))
-        recent = materialize(_uncounted(young.select(*EXECUTION).distinct(), checkpoints))
-        id_ranges = recent.groupBy("tenant").agg(
-            F.expr("min(execution_id) AS low_id"), F.expr("max(execution_id) AS high_id")
+        horizon = instant(as_utc(run_time) - lookback)
+        recent = materialize(_recent(executions, checkpoints, counted, horizon))
+        id_ranges = recent.where("NOT counted").groupBy("tenant").agg(*_range_of("execution_id"))
+        last_times = checkpoints.select("tenant", "last_time")
+        facts = selected_tenants(tenants).join(last_times, "tenant", "left")
+        if still_empty is None:
+            facts = facts.withColumn("empty", F.lit(False))
+        else:
+            facts = facts.join(still_empty.withColumn("empty", F.lit(True)), "tenant", "left")
+        facts = facts.join(id_ranges, "tenant", "left").withColumn("horizon", horizon)
+        modes = materialize(
+            facts.selectExpr(
+                "* EXCEPT (empty, horizon)",
+                f"""CASE WHEN last_time IS NULL THEN 'first_run'
+                         WHEN low_execution_id IS NULL OR {by_time_only} THEN 'late_sessions'
+                         ELSE 'new_executions' END AS mode""",
+                """CASE mode WHEN 'first_run' THEN if(empty, NULL, 'history')
+                             WHEN 'new_executions' THEN 'executions'
+                             ELSE if(last_time > horizon, 'latest', 'backlog') END AS scan""",
+            )
         )
-        mode = f"""CASE WHEN last_time IS NULL THEN 'first_run'
-                        WHEN low_id IS NOT NULL AND NOT {by_time_only} THEN 'new_executions'
-                        ELSE 'late_sessions' END AS mode"""
-        last_runs = _last_runs(tenants, checkpoints)
-        modes = materialize(last_runs.join(id_ranges, "tenant", "left").selectExpr("*", mode))
-        extents = modes.groupBy("mode").agg(
+        extents = modes.groupBy("scan").agg(
             F.expr("unix_micros(min(last_time)) AS since"),
-            F.expr("percentile_approx(unix_micros(last_time), 0.5) AS usual"),
-            F.expr("min(low_id) AS low_id"),
-            F.expr("max(high_id) AS high_id"),
+            F.expr("min(low_execution_id) AS low_id"),
+            F.expr("max(high_execution_id) AS high_id"),
+            *_range_of("tenant"),
         )
-        by_mode = {row.mode: row for row in extents.collect()}
-        modes = modes.drop("low_id", "high_id")
-        return cls(run_time, checkpoints, executions, modes, recent, by_mode)
+        by_scan = {row.scan: row for row in extents.collect() if row.scan}
+        modes = modes.select("tenant", "last_time", "mode", "scan")
+        return cls(run_time, checkpoints, executions, modes, recent, by_scan)
 
     @property
     def starts_over(self) -> bool:
         """Whether no selected tenant has a checkpoint."""
-        return set(self.extents) <= {"first_run"}
+        return set(self.extents) <= {"history"}
 
     def without(self, tenants: DataFrame) -> Increment:
         """The same work, leaving these tenants for a later run."""
@@ -136,70 +127,70 @@ class Increment:
 
     def only_first_runs(self) -> Increment:
         """The same work for just the tenants that have no checkpoint."""
-        extents = {mode: extent for mode, extent in self.extents.items() if mode == "first_run"}
+        extents = {scan: extent for scan, extent in self.extents.items() if scan == "history"}
         return replace(self, modes=self.modes.where("mode = 'first_run'"), extents=extents)
 
     def source_filters(self) -> list[Column]:
-        """Filters of plain constants, one of which every picked call passes; none if all may.
+        """Filters of plain constants, one of which every picked call passes.
 
         Sources can apply them to file statistics or indexes, so that an hourly run skips the bulk
-        of a history that is laid out by arrival. Many executions are given as a range of ids, which
-        is a narrow one where ids grow with time.
+        of a history that is laid out by arrival. Executions are given as a range of ids, which is a
+        narrow one where ids grow with time.
         """
-        filters = []
-        if "first_run" in self.extents:
-            named = among_few(self.first_runs())
-            if named is None:
-                return []
-            filters.append(named)
-        if "late_sessions" in self.extents:
-            filters.append(self._stored_lately(among_few))
-        if new := self.extents.get("new_executions"):
-            busy = self.modes.where("mode = 'new_executions'")
-            named = among_few(_of_tenants(self.recent, busy).select("execution_id"))
-            in_range = F.col("execution_id").between(new.low_id, new.high_id)
-            filters.append(in_range if named is None else named)
-        return filters
-
-    def first_runs(self) -> DataFrame:
-        """The tenants whose whole history is read."""
-        return self.modes.where("mode = 'first_run'").select("tenant")
+        return [self._bound(scan) for scan in self.extents] or [F.lit(False)]
 
     def new_executions(self, tenants: DataFrame) -> DataFrame:
-        """The executions that this run processes for these (tenant, mode), perhaps with repeats."""
-        recent = _of_tenants(self.recent, tenants).select(*EXECUTION)
-        if "first_run" not in self.extents:
-            return recent
+        """The executions that this run processes for these (tenant, mode), each once.
+
+        They come with their ``created_at`` and whether they belong to a ``first_run``.
+        """
+        new = self._uncounted(tenants.where("mode <> 'first_run'"))
+        new = new.withColumn("first_run", F.lit(False))
         first_runs = tenants.where("mode = 'first_run'")
-        history = _of_tenants(self.executions.select(*EXECUTION).distinct(), first_runs)
-        return recent.union(history.select(*EXECUTION))
-
-    def flag(self, sessions: DataFrame) -> DataFrame:
-        """The selected tenants' calls with their ``mode`` and whether they are ``picked``."""
-        with_mode = salted_join(sessions, self.modes, ["tenant"], spread_by=CALL_IDENTITY)
-        new = self.recent.selectExpr("*", "true AS is_new")
-        marked = salted_join(
-            with_mode, new, EXECUTION, "left", spread_by=CALL_IDENTITY, origin=sessions
-        )
-        return marked.selectExpr(
-            "* EXCEPT (is_new)",
-            """CASE mode WHEN 'first_run' THEN true
-                         WHEN 'new_executions' THEN is_new
-                         ELSE created_at > last_time END IS TRUE AS picked""",
-        )
+        if "history" not in self.extents or first_runs.isEmpty():
+            return new
+        history = latest_sightings(of_tenants(self.executions, first_runs))
+        return new.unionByName(history.withColumn("first_run", F.lit(True)))
 
     def pick(self, sessions: DataFrame) -> DataFrame:
-        """The calls that this refresh counts, with their tenant's ``mode``.
-
-        If the joins have to shuffle, the calls that cannot be picked are sifted out first. The
-        shuffle then follows the new calls and not the history.
+        """The calls that this refresh counts, with their tenant's ``mode``."""
+        if not self.extents:
+            return sessions.limit(0).withColumn("mode", F.lit(""))
+        wanted = self.modes.where("scan <> 'executions'").select("scan", "tenant", "last_time")
+        new = self._uncounted(self.modes.where("scan = 'executions'"))
+        wanted = wanted.unionByName(
+            new.selectExpr("'executions' AS scan", *EXECUTION), allowMissingColumns=True
+        )
+        wanted = salted_copies(wanted, EXECUTION)
+        parts = [
+            spread_join(
+                sessions.where(self._bound(scan)),
+                wanted.where(F.col("scan") == scan),
+                EXECUTION if scan == "executions" else ["tenant"],
+                "left_semi",
+                spread_by=CALL_IDENTITY,
+                condition="last_time IS NULL OR created_at > last_time",
+            ).withColumn("mode", F.lit(_MODE_OF_SCAN[scan]))
+            for scan in self.extents
+        ]
+        return reduce(DataFrame.union, parts)
+
+    def fresh_or_picked(self, sessions: DataFrame) -> DataFrame:
+        """Calls of resumed tenants, with their ``last_time`` and whether they are ``picked``.
+
+        Among them are all that are picked and all that were stored since that time.
         """
-        if not (fits_broadcast(self.modes) and fits_broadcast(self.recent)):
-            candidate = probably_among(self.first_runs()) | probably_among(self.recent)
-            if "late_sessions" in self.extents:
-                candidate |= self._stored_lately(probably_among)
-            sessions = sessions.where(candidate)
-        return self.flag(sessions).where("picked").drop("picked", "last_time")
+        resumed = self.modes.where("mode <> 'first_run'")
+        bounds = [F.col("created_at") > resumed.selectExpr("min(last_time)").scalar()]
+        if "executions" in self.extents:
+            bounds.append(self._bound("executions"))
+        relevant = sessions.where(any_of(bounds))
+        with_mode = spread_join(relevant, resumed, ["tenant"], spread_by=CALL_IDENTITY)
+        new = self._uncounted(resumed).selectExpr(*EXECUTION, "true AS is_new")
+        return spread_join(with_mode, new, EXECUTION, "left", spread_by=CALL_IDENTITY).selectExpr(
+            "* EXCEPT (is_new)",
+            "if(mode = 'new_executions', is_new, created_at > last_time) IS TRUE AS picked",
+        )
 
     def outcomes(self, added: DataFrame, failures: DataFrame) -> DataFrame:
         """How the run ended for each selected tenant, given the ``total`` calls that it added.
@@ -226,57 +217,44 @@ class Increment:
     def advance(self, outcomes: DataFrame, kept_ids: int = KEPT_EXECUTION_IDS) -> DataFrame:
         """The checkpoints after the run, with ``advanced`` and the ``dropped_count`` of old ids."""
         done = outcomes.where("outcome = 'done'")
-        advancing = done.select("tenant", instant(self.run_time).alias("run_time"))
-        processed = processed_executions(self.checkpoints, self.new_executions(done))
-        kept = newest_executions(processed, self.executions, kept_ids)
-        id_lists = kept.groupBy("tenant", "group_size").agg(
-            F.expr("sort_array(collect_list(execution_id)) AS ids")
-        )
-        return (
-            self.checkpoints.select("tenant", "last_time")
-            .join(advancing, "tenant", "full")
-            .join(id_lists, "tenant", "left")
-            .selectExpr(
-                "tenant",
-                "ifnull(run_time, last_time) AS last_time",
-                "ifnull(ids, array()) AS done_ids",
-                "run_time IS NOT NULL AS advanced",
-                f"greatest(group_size - {kept_ids}, 0) AS dropped_count",
-            )
-        )
-
-    def _stored_lately(self, among: Callable[[DataFrame], Column | None]) -> Column:
-        """A filter that passes every call that the ``late_sessions`` mode picks.
-
-        Tenants with an older checkpoint than most are singled out, if ``among`` can do so. One that
-        keeps failing then does not lengthen the span for all the others.
-        """
-        extent, stored = self.extents["late_sessions"], F.col("created_at")
-        since, usual = (F.timestamp_micros(F.lit(time)) for time in (extent.since, extent.usual))
-        behind = self.modes.where("mode = 'late_sessions'").where(F.col("last_time") < usual)
-        is_behind = among(behind.select("tenant")) if extent.since < extent.usual else None
-        if is_behind is None:
-            return stored > since
-        return (stored > since) & ((stored > usual) | is_behind)
-
-
-def _created_within(lookback: timedelta, run_time: datetime) -> Column:
-    return F.col("created_at") > instant(as_utc(run_time) - lookback)
-
-
-def _latest_sightings(executions: DataFrame) -> DataFrame:
-    return executions.groupBy(*EXECUTION).agg(F.expr("max(created_at) AS created_at"))
-
-
-def _of_tenants(executions: DataFrame, tenants: DataFrame) -> DataFrame:
-    return salted_join(executions, tenants, ["tenant"], spread_by=["execution_id"])
-
-
-def _uncounted(executions: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    return executions.join(counted_executions(checkpoints), EXECUTION, "left_anti")
-
-
-def _last_runs(tenants: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The selected tenants with their ``last_time``, which is null without a checkpoint."""
-    last_times = checkpoints.select("tenant", "last_time")
-    return selected_tenants(tenants).join(last_times, "tenant", "left")
+        gained = self.new_executions(done).drop("first_run")
+        return advance(self.checkpoints, done, gained, self.executions, self.run_time, kept_ids)
+
+    def counted_after(self, outcomes: DataFrame) -> DataFrame:
+        """All executions within the lookback that are counted once the run is, however many."""
+        gained = self._uncounted(outcomes.where("outcome = 'done'"))
+        return self.recent.where("counted").drop("counted").unionByName(gained)
+
+    def _uncounted(self, tenants: DataFrame) -> DataFrame:
+        """These tenants' executions within the lookback that no earlier run has counted."""
+        uncounted = self.recent.where("NOT counted").drop("counted")
+        if all(extent.low_id is None for extent in self.extents.values()):
+            return uncounted.limit(0)
+        return uncounted.join(tenants, "tenant", "left_semi")
+
+    def _bound(self, scan: str) -> Column:
+        extent = self.extents[scan]
+        if scan == "executions":
+            return within("execution_id", extent.low_id, extent.high_id)
+        of_its_tenants = within("tenant", extent.low_tenant, extent.high_tenant)
+        if scan == "history":
+            return of_its_tenants
+        return of_its_tenants & (F.col("created_at") > F.timestamp_micros(F.lit(extent.since)))
+
+
+def _recent(
+    executions: DataFrame, checkpoints: DataFrame, counted: DataFrame | None, horizon: Column
+) -> DataFrame:
+    sightings = executions.selectExpr(*EXECUTION, "created_at", "false AS counted")
+    if counted is not None:
+        sightings = sightings.unionByName(counted.withColumn("counted", F.lit(True)))
+    young = sightings.where(F.col("created_at") > horizon).groupBy(*EXECUTION)
+    merged = young.agg(F.expr("max(created_at) AS created_at"), F.expr("any(counted) AS counted"))
+    listed = listed_executions(checkpoints.withColumn("done_ids", F.array_distinct("done_ids")))
+    return merged.join(listed.withColumn("listed", F.lit(True)), EXECUTION, "left").selectExpr(
+        *EXECUTION, "created_at", "counted OR listed IS TRUE AS counted"
+    )
+
+
+def _range_of(column: str) -> list[Column]:
+    return [F.expr(f"min({column}) AS low_{column}"), F.expr(f"max({column}) AS high_{column}")]

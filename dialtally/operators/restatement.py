@@ -14,10 +14,15 @@ actions follows:
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
@@ -29,7 +34,7 @@ from dialtally.operators.ledger import (
     daily_ledger,
     tenant_coverage,
 )
-from dialtally.operators.scaling import among_few, salted_join, sums
+from dialtally.operators.scaling import sums, within
 from dialtally.session import materialize
 
 RESTATED_DAYS = 3
@@ -55,15 +60,66 @@ def find_cutoffs(
     ).withColumn("cutoff", F.date_sub("latest_active_date", restated_days))
 
 
-def source_filters(cutoffs: DataFrame) -> list[Column]:
-    """Constant filters, one of which every document after these cutoffs passes; none if all may."""
-    named = among_few(cutoffs.where("cutoff IS NULL").select("tenant"))
-    if named is None:
-        return []
-    year, month = cutoffs.selectExpr("year(min(cutoff))", "month(min(cutoff))").first()
-    if year is None:
-        return [named]
-    return [named, F.expr(f"year > {year} OR year = {year} AND month >= {month}")]
+class Scan(NamedTuple):
+    """Some ``accounts`` of a channel, and a constant filter that passes the documents they need."""
+
+    kind: str
+    channel: str
+    accounts: Column
+    documents: Column
+
+
+def plan_scans(cutoffs: DataFrame) -> list[Scan]:
+    """Split each channel's accounts so that none lengthens the read of the others.
+
+    Most are ``current``, and are read from the month of the median cutoff. The ``dormant`` ones
+    before that month, and the ``full`` ones without a cutoff, get scans of their own.
+    """
+    months = cutoffs.groupBy("channel", F.expr("year(cutoff) * 12 + month(cutoff) - 1 AS month")).agg(
+        F.expr("count(*) AS accounts"), F.expr("min(tenant) AS low"), F.expr("max(tenant) AS high")
+    )
+    months, scans = months.collect(), []
+    for channel in CHANNEL_MEASURES:
+        own = {row.month: row for row in months if row.channel == channel}
+        if full := own.pop(None, None):
+            scans.append(Scan("full", channel, F.isnull("cutoff"), _of_tenants([full])))
+        if not own:
+            continue
+        ascending = sorted(own)
+        reached = list(accumulate(own[month].accounts for month in ascending))
+        usual = ascending[bisect_right(reached, reached[-1] // 2)]
+        is_current = F.expr(f"cutoff >= make_date({usual // 12}, {usual % 12 + 1}, 1)")
+        scans.append(Scan("current", channel, is_current, _from_month(usual)))
+        if dormant := [own[month] for month in ascending if month < usual]:
+            documents = _from_month(ascending[0]) & _of_tenants(dormant)
+            scans.append(Scan("dormant", channel, ~is_current, documents))
+    return scans
+
+
+def _from_month(months_since_year_zero: int) -> Column:
+    year, months = divmod(months_since_year_zero, 12)
+    return F.expr(f"year > {year} OR year = {year} AND month > {months}")
+
+
+def _of_tenants(ranges: Sequence[Row]) -> Column:
+    return within("tenant", min(row.low for row in ranges), max(row.high for row in ranges))
+
+
+def _read_days(charges: DataFrame, cutoffs: DataFrame, scans: Sequence[Scan]) -> DataFrame:
+    """The daily sums after the cutoffs, for at most one scan per channel.
+
+    Summing first leaves no account hot in the join. Spark still drops other accounts' documents
+    before the sum, by broadcasting the cutoffs or with a runtime filter.
+    """
+    accounts = documents = F.lit(False)
+    for scan in scans:
+        accounts |= (F.col("channel") == scan.channel) & scan.accounts
+        documents |= (F.col("channel") == scan.channel) & scan.documents
+    days = charges.where(documents).groupBy(*LEDGER_KEYS, "year", "month", "day")
+    wanted = cutoffs.where(accounts).selectExpr("tenant AS owner", "channel AS line", "cutoff")
+    belongs = F.expr(f"tenant = owner AND channel = line AND ({_AFTER_CUTOFF})")
+    summed = days.agg(*sums(*MEASURES, "documents"))
+    return summed.join(wanted, belongs, "left_semi").drop("year", "month", "day")
 
 
 @dataclass(frozen=True)
@@ -79,15 +135,19 @@ class Restatement:
 
     @classmethod
     def read(
-        cls, stored: DataFrame, cutoffs: DataFrame, charges: DataFrame, failures: DataFrame
+        cls,
+        stored: DataFrame,
+        cutoffs: DataFrame,
+        scans: Sequence[Scan],
+        charges: DataFrame,
+        failures: DataFrame,
     ) -> Restatement:
         """Read the charges after the cutoffs, once, so that all results agree with each other."""
-        identity = ("doc_id", "month", "day")
-        recent = salted_join(
-            charges, cutoffs, ACCOUNT, "left_semi", spread_by=identity, condition=_AFTER_CUTOFF
-        )
-        fetched = recent.groupBy(*LEDGER_KEYS).agg(*sums(*MEASURES, "documents"))
-        return cls(stored, cutoffs, materialize(fetched), failures)
+        parts = [
+            _read_days(charges, cutoffs, [scan for scan in scans if scan.kind == kind])
+            for kind in sorted({"current", *(scan.kind for scan in scans)})
+        ]
+        return cls(stored, cutoffs, materialize(reduce(DataFrame.union, parts)), failures)
 
     def actions(self) -> DataFrame:
         """The cutoffs with the ``documents`` read, their ``newest_day`` and the ``action``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dialtally.functions import clock
 from dialtally.functions.dimensions import UNKNOWN, UNKNOWN_LANGUAGE
 from dialtally.functions.ratios import hours, percent, round_exact
-from dialtally.operators.scaling import salted_join, sums
+from dialtally.operators.scaling import spread_join, sums
 from dialtally.operators.sessions import with_dimensions, with_language, with_use_case
 from dialtally.vocabulary import Vocabulary
 
@@ -90,12 +90,19 @@ def consolidate(stored: DataFrame) -> DataFrame:
     return tally(stored, *STORED_KEYS)
 
 
-def join_tenants(
-    stored: DataFrame, tenants: DataFrame, how: str, origin: DataFrame | None = None
-) -> DataFrame:
-    """A :func:`salted_join` of a consolidated stored rollup to one row per tenant."""
-    keys = (*DIMENSIONS, *LABELS)
-    return salted_join(stored, tenants, ["tenant"], how, spread_by=keys, origin=origin)
+def join_tenants(stored: DataFrame, tenants: DataFrame, how: str) -> DataFrame:
+    """Join a consolidated stored rollup to one row per tenant, however uneven the tenants are."""
+    return spread_join(stored, tenants, ["tenant"], how, spread_by=(*DIMENSIONS, *LABELS))
+
+
+def with_wide_seconds(calls: DataFrame) -> DataFrame:
+    """Calls whose seconds can be summed without overflow, even if each fills 64 bits."""
+    return calls.withColumn("duration_sec", F.expr("CAST(duration_sec AS DECIMAL(38,0))"))
+
+
+def with_plain_seconds(rollup: DataFrame) -> DataFrame:
+    """Sums of :func:`with_wide_seconds` as integers again, and null beyond 64 bits."""
+    return rollup.withColumn("duration_sec", F.expr("try_cast(duration_sec AS BIGINT)"))
 
 
 def cleaned_again(stored: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -141,4 +148,5 @@ def daily_calls_of_both_sources(stored_calls: DataFrame, feed_calls: DataFrame)
     both = stored_calls.selectExpr(*shared, "0 AS from_feed").unionByName(
         feed_calls.selectExpr(*shared, "1 AS from_feed")
     )
-    return tally(both, "tenant", "call_date", counters=(*COUNTERS, "from_feed"))
+    days = tally(with_wide_seconds(both), "tenant", "call_date", counters=(*COUNTERS, "from_feed"))
+    return with_plain_seconds(days)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from dialtally.session import materialize
 
 HOT_KEY_SHARE = 0.01
 RANKING_SALTS = 1024
-MAX_LISTED_VALUES = 100
-MAX_BITMAP_WORDS = 2**20
+SPREAD = 32
+
+_SALT = "_salt"
 
 
 def sums(*names: str) -> list[Column]:
@@ -37,43 +39,19 @@ def filter_afterwards(rows: DataFrame, condition: Column | str) -> DataFrame:
     return rows.withColumn("_keep", computed_once(keep)).where("_keep").drop("_keep")
 
 
-def among_few(values: DataFrame) -> Column | None:
-    """A constant filter that passes the values of a one-column table, or None if they are many."""
-    listed = [value for (value,) in values.take(MAX_LISTED_VALUES + 1)]
-    return None if len(listed) > MAX_LISTED_VALUES else F.col(values.columns[0]).isin(listed)
+def any_of(filters: Sequence[Column]) -> Column:
+    """Whether a row passes any of the filters. Without any, every row does."""
+    return reduce(or_, filters) if filters else F.lit(True)
 
 
-def probably_among(keys: DataFrame) -> Column:
-    """A filter that passes every row with one of these keys, and few others.
+def within(column: str, low: str, high: str) -> Column:
+    """A constant range that a source can hold against its statistics, or its dictionaries."""
+    return F.col(column) == low if low == high else F.col(column).between(low, high)
 
-    It keeps rows that cannot match out of a join's shuffle. Each key's hash sets one bit of a
-    bitmap that never exceeds 8 MiB; beyond a million keys, more of the other rows get through.
-    """
-    words = min(keys.count() + 1, MAX_BITMAP_WORDS)
-    place = f"int(pmod(xxhash64({', '.join(keys.columns)}), {64 * words}))"
-    marked = keys.selectExpr(f"{place} DIV 64 AS word", f"shiftleft(1L, {place} % 64) AS bits")
-    blank = keys.sparkSession.range(words).selectExpr("id AS word", "0L AS bits")
-    bitmap = materialize(
-        marked.union(blank)
-        .groupBy("word")
-        .agg(F.expr("bit_or(bits) AS bits"))
-        .selectExpr("sort_array(collect_list(struct(word, bits))).bits AS bitmap")
-    )
-    word = F.get(bitmap.scalar(), F.expr(f"int({place} DIV 64)"))
-    return F.bit_get(word, F.expr(f"{place} % 64")) == 1
 
-
-def matching_any(rows: DataFrame, filters: Sequence[Column]) -> DataFrame:
-    """The rows that pass any of the filters, each once, or all rows if there are no filters.
-
-    Every filter gets a scan of its own. Parquet skips data by statistics or by dictionaries, but
-    cannot combine the two across an OR.
-    """
-    parts = []
-    for wanted in filters:
-        parts.append(rows.where(wanted))
-        rows = rows.where(~F.ifnull(wanted, F.lit(False)))
-    return reduce(DataFrame.union, parts) if parts else rows
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """At most 100 hashes, among them those of all keys that hold a large share of the rows."""
+    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
 
 
 def salted_join(
@@ -84,31 +62,52 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     condition: str = "true",
-    origin: DataFrame | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Join ``facts``, in which a key may be hot, to a lookup with few rows per key.
+    """Join ``facts``, in which a key may be hot, to a lookup of any size with few rows per key.
 
-    A lookup within the broadcast limit is joined in place. Beyond it, one pass over the keys finds
-    the few that hold a large share of the facts. Their facts are dealt over all tasks by a hash of
-    the ``spread_by`` columns, which a retried task reproduces, and only their lookup rows are
-    repeated. Lesser skew is left to adaptive execution.
+    Unless the :func:`hot_keys` are given, one pass over the facts finds them. Their facts are dealt
+    over all tasks by a hash of the ``spread_by`` columns, which a retried task reproduces, and only
+    their lookup rows are repeated. Lesser skew is left to adaptive execution.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the facts are costly to
-    derive, hot keys can be sought in their ``origin`` instead.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = (facts if origin is None else origin).select(key_hash.alias("key"))
-    [hot] = hashes.freqItems(["key"], HOT_KEY_SHARE).first()
+    listed = ", ".join(f"{key}L" for key in (hot_keys(facts, keys) if hot is None else hot))
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot), 4 * tasks).otherwise(1).cast("BIGINT")
+    salts = F.expr(f"if(xxhash64({', '.join(keys)}) IN ({listed or 'NULL'}), {4 * tasks}L, 1L)")
     # If the salt could be null, Spark would push a check for that all the way to the scan.
-    facts = facts.withColumn("_salt", F.ifnull(F.pmod(F.xxhash64(*spread_by), salts), F.lit(0)))
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    keys = [*keys, "_salt"]
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    on = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({condition})"])
-    joined = facts.join(lookup.withColumnsRenamed(theirs), F.expr(on), how)
-    return joined.drop("_salt", *theirs.values())
+    facts = facts.withColumn(_SALT, F.ifnull(F.pmod(F.xxhash64(*spread_by), salts), F.lit(0)))
+    lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join_with_salt(facts, lookup, keys, how, condition)
+
+
+def spread_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    condition: str = "true",
+) -> DataFrame:
+    """Like :func:`salted_join`, for facts too costly to read twice and a far smaller lookup.
+
+    Every key is dealt over :data:`SPREAD` tasks, so none has to be known as hot. The lookup may be
+    a part of :func:`salted_copies` already.
+    """
+    if _SALT not in lookup.columns:
+        lookup = salted_copies(lookup, keys)
+    salt = F.xxhash64(*keys, F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD)))
+    return _join_with_salt(facts.withColumn(_SALT, salt), lookup, keys, how, condition)
+
+
+def salted_copies(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A work table with each row once per salt. Null keys do not enter the salt.
+
+    Salts are hashes and do not compress, so the size by which Spark broadcasts counts every copy.
+    """
+    copies = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, {SPREAD - 1}L))"))
+    return materialize(copies.withColumn(_SALT, F.xxhash64(*keys, _SALT)))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], section: str = "''") -> DataFrame:
@@ -152,8 +151,10 @@ def first_per_group(
     return ranked.drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= max(limit, 0)
+def _join_with_salt(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: str
+) -> DataFrame:
+    theirs = {key: f"_lookup_{key}" for key in (*keys, _SALT)}
+    on = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({condition})"])
+    joined = facts.join(lookup.withColumnsRenamed(theirs), F.expr(on), how)
+    return joined.drop(_SALT, *theirs.values())

@@ -5,27 +5,40 @@ Its store holds the daily ``ledger``, the ``billing_checkpoints``, the last run'
 ``published_totals`` of every reference date reported so far.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.calendar import reference_date
 from dialtally.operators.billing_report import grand_totals, tenant_periods
-from dialtally.operators.ledger import LEDGER_SCHEMA, all_charges
-from dialtally.operators.restatement import RESTATED_DAYS, Restatement, find_cutoffs, source_filters
+from dialtally.operators.ledger import CHANNEL_MEASURES, LEDGER_SCHEMA, all_charges
+from dialtally.operators.restatement import (
+    ACCOUNT,
+    RESTATED_DAYS,
+    Restatement,
+    Scan,
+    find_cutoffs,
+    plan_scans,
+)
 from dialtally.operators.tenants import billed_tenants
 from dialtally.parallel import side_by_side
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
-from dialtally.sinks.billing_document import BILLING_DOCUMENT, billing_pages, listed_companies
+from dialtally.sinks.billing_document import (
+    BILLING_DOCUMENT,
+    billing_pages,
+    listed_companies,
+    published_costs,
+)
 from dialtally.sinks.pages import TENANTS_PER_PAGE
 from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.ledger_json import parse_ledgers
-from dialtally.sources.tables import Fetched, Tables
+from dialtally.sources.tables import Fetched, Listing, Tables
 
 LEDGER = "ledger"
 BILLING_CHECKPOINTS = "billing_checkpoints"
@@ -76,12 +89,13 @@ def build_billing(
     source: Tables, output: Store, run_time: datetime, rules: BillingRules = STANDARD_RULES
 ) -> Snapshot:
     """Build the ledger from the whole history of charges, whatever was stored, and publish."""
+    listings = _listings(source)
     restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
     # With no stored day to add to, the guarded rules give the same days and spare a shuffle.
     saved = output.current().write(LEDGER, restatement.ledger(guarded=True))
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
     return saved.together(
-        partial(_commit_ledger, restatement, checkpoints, run_time),
+        partial(_commit_ledger, restatement, checkpoints, run_time, listings),
         partial(_write_report, source, run_time, rules),
     ).commit()
 
@@ -104,9 +118,11 @@ def restate_ledger(
         checkpoints = source.optional("billing_checkpoints")
     stored = stored_ledger(source, saved)
     latest_day = reference_date(run_time) if rules.guarded else None
-    restatement = read_restatement(source, stored, rules.restated_days, latest_day)
+    listings, still_empty = _listings(source), _still_empty(source, saved)
+    restatement = read_restatement(source, stored, rules.restated_days, latest_day, still_empty)
     saved = saved.write(LEDGER, restatement.ledger(guarded=rules.guarded))
-    return saved.together(partial(_commit_ledger, restatement, checkpoints, run_time), *meanwhile)
+    commit = partial(_commit_ledger, restatement, checkpoints, run_time, listings)
+    return saved.together(commit, *meanwhile)
 
 
 def read_restatement(
@@ -114,17 +130,47 @@ def read_restatement(
     stored: DataFrame,
     restated_days: int = RESTATED_DAYS,
     latest_day: date | None = None,
+    still_empty: DataFrame | None = None,
 ) -> Restatement:
-    """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``."""
+    """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``.
+
+    No history is searched on behalf of the accounts that are known to be ``still_empty``.
+    """
     trusted = stored.where(F.col("bill_date") <= latest_day) if latest_day else stored
     cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted, restated_days))
+    sought = cutoffs if still_empty is None else cutoffs.join(still_empty, ACCOUNT, "left_anti")
+    scans = plan_scans(sought)
     calls, sms = side_by_side(
         source.spark,
-        partial(_fetch_channel, source, cutoffs, "call"),
-        partial(_fetch_channel, source, cutoffs, "sms"),
+        partial(_fetch_channel, source, scans, "call"),
+        partial(_fetch_channel, source, scans, "sms"),
     )
     failures = calls.failures.unionByName(sms.failures)
-    return Restatement.read(stored, cutoffs, all_charges(calls.rows, sms.rows), failures)
+    return Restatement.read(stored, cutoffs, scans, all_charges(calls.rows, sms.rows), failures)
+
+
+def account_report(saved: Snapshot) -> DataFrame:
+    """The last run's outcome per billed tenant and channel, beside what is stored and published.
+
+    ``documents`` is null for a read that failed, and 0 for one that found nothing.
+    """
+
+    def by_channel(rows: DataFrame, suffix: str, name: str, *others: str) -> DataFrame:
+        pairs = ", ".join(f"'{channel}', {channel}_{suffix}" for channel in CHANNEL_MEASURES)
+        return rows.selectExpr("tenant", f"stack(2, {pairs}) AS (channel, {name})", *others)
+
+    days = saved.read(LEDGER).groupBy(*ACCOUNT)
+    ledger = days.agg(F.expr("count(*) AS days_cached"), F.expr("sum(cost) AS ledger_cost"))
+    month = published_costs(saved.store.spark, saved.paths(BILLING_DOCUMENT), "current_month")
+    progress = by_channel(saved.read(BILLING_CHECKPOINTS), "last_date", "last_date", "last_run")
+    return (
+        saved.read(BILLING_OUTCOMES)
+        .selectExpr(*ACCOUNT, "outcome", "if(error IS NULL, documents, NULL) AS documents")
+        .join(ledger, ACCOUNT, "left")
+        .fillna(0, ["days_cached", "ledger_cost"])
+        .join(by_channel(month, "cost", "month_cost"), ACCOUNT, "left")
+        .join(progress, ACCOUNT, "left")
+    )
 
 
 def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
@@ -136,22 +182,40 @@ def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
     return no_rows(source.spark, LEDGER_SCHEMA)
 
 
-def _fetch_channel(source: Tables, cutoffs: DataFrame, channel: str) -> Fetched:
-    """Ask only for what this channel needs, so that an unused one causes no full read of both."""
-    wanted = source_filters(cutoffs.where(F.col("channel") == channel))
-    rows, failures = source.fetch(f"{channel}_billing", wanted)
+def _fetch_channel(source: Tables, scans: Sequence[Scan], channel: str) -> Fetched:
+    wanted = [scan.documents for scan in scans if scan.channel == channel]
+    rows, failures = source.fetch(f"{channel}_billing", wanted or [F.lit(False)])
     return Fetched(rows, failures.withColumn("channel", F.lit(channel)))
 
 
+def _listings(source: Tables) -> dict[str, Listing | None]:
+    return {channel: source.listing(f"{channel}_billing") for channel in CHANNEL_MEASURES}
+
+
+def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
+    """The accounts that had no document at all last time, and have none in the files since."""
+    parts = []
+    for channel, listing in saved.notes.get("billing_files", {}).items():
+        if (added := source.added_since(f"{channel}_billing", listing)) is not None:
+            were_empty = f"channel = '{channel}' AND outcome = 'full' AND documents = 0"
+            accounts = saved.read(BILLING_OUTCOMES).where(were_empty).select(*ACCOUNT)
+            parts.append(accounts.join(added.select("tenant").distinct(), "tenant", "left_anti"))
+    return reduce(DataFrame.union, parts) if parts else None
+
+
 def _commit_ledger(
-    restatement: Restatement, checkpoints: DataFrame, run_time: datetime, saved: Snapshot
+    restatement: Restatement,
+    checkpoints: DataFrame,
+    run_time: datetime,
+    listings: dict[str, Listing | None],
+    saved: Snapshot,
 ) -> Snapshot:
     progress = restatement.progress(checkpoints, saved.read(LEDGER), run_time)
     noted = saved.together(
         lambda before: before.write(BILLING_CHECKPOINTS, progress),
         lambda before: before.write(BILLING_OUTCOMES, restatement.outcomes()),
     )
-    return RESTATED.commit(noted, run_time)
+    return RESTATED.commit(noted, run_time, billing_files=listings)
 
 
 def _write_report(

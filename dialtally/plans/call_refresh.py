@@ -1,8 +1,8 @@
 """The call analytics jobs: first build, hourly refresh, tenant reset and dashboard rebuild.
 
 Their store holds the hourly ``rollup``, the dashboard's ``margins`` of it, the ``checkpoints``, the
-last run's ``outcomes`` and the ``dashboard`` document. A refresh adds an increment to the first two
-instead of rewriting them, so its cost follows the new calls and not the history.
+recent ``counted_executions``, the last run's ``outcomes`` and the ``dashboard`` document. A refresh
+adds an increment to the first two. It rewrites the others, which grow with tenants and not calls.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.functions.clock import instant
 from dialtally.operators import dashboard
-from dialtally.operators.increments import KEPT_EXECUTION_IDS, LOOKBACK, Increment, stored_by
+from dialtally.operators.checkpoints import KEPT_EXECUTION_IDS
+from dialtally.operators.increments import LOOKBACK, Increment, stored_by
 from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup, join_tenants
 from dialtally.operators.sessions import clean_calls
 from dialtally.parallel import side_by_side
@@ -28,12 +30,13 @@ from dialtally.sinks.dashboard_document import publish_dashboard, write_dashboar
 from dialtally.sinks.pages import TENANTS_PER_PAGE
 from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.rollup_csv import rollup_lines
-from dialtally.sources.tables import Tables
+from dialtally.sources.tables import Listing, Tables
 from dialtally.vocabulary import Vocabulary
 
 ROLLUP = "rollup"
 MARGINS = "margins"
 CHECKPOINTS = "checkpoints"
+COUNTED_EXECUTIONS = "counted_executions"
 OUTCOMES = "outcomes"
 COUNTED = RunMark("calls_counted_at")
 
@@ -53,7 +56,7 @@ class CallRules:
     gapless: bool = False
     # How long after its creation an uncounted execution is still picked up.
     lookback: timedelta = LOOKBACK
-    # Must exceed a tenant's executions within the lookback, or some are counted again.
+    # How many ids a checkpoint lists. Those within the lookback are remembered regardless.
     kept_ids: int = KEPT_EXECUTION_IDS
     page_size: int = TENANTS_PER_PAGE
 
@@ -67,14 +70,21 @@ class CallHistory:
 
     rollup: DataFrame
     checkpoints: DataFrame
+    # All counted executions within the lookback, also those that a checkpoint has no room for.
+    counted: DataFrame | None = None
 
     @classmethod
     def load(cls, source: Tables, saved: Snapshot) -> CallHistory:
-        """The saved state. A new store takes over the source's state tables, if it has any."""
-        if ROLLUP in saved:
-            return cls(saved.read(ROLLUP), saved.read(CHECKPOINTS))
-        lines = rollup_lines(source.optional("stored_rollup"))
-        return cls(lines, source.optional("call_checkpoints"))
+        """The saved state. What a store lacks is taken over from the source's state tables."""
+        rollup, checkpoints, counted = (
+            saved.read(name) if name in saved else None
+            for name in (ROLLUP, CHECKPOINTS, COUNTED_EXECUTIONS)
+        )
+        if rollup is None:
+            rollup = rollup_lines(source.optional("stored_rollup"))
+        if checkpoints is None:
+            checkpoints = source.optional("call_checkpoints")
+        return cls(rollup, checkpoints, counted)
 
 
 def refresh_calls(
@@ -117,7 +127,7 @@ def reset_tenants(
     *,
     also: Sequence[str] = (),
 ) -> Snapshot:
-    """Recount the selected tenants that have no checkpoint, replacing their stored rows.
+    """Recount the selected tenants that have no checkpoint, replace their rows, and republish.
 
     Run it before the next refresh when checkpoints were lost, which would otherwise add these
     tenants' history to their stored rows. Selected tenants named in ``also`` are recounted despite
@@ -131,11 +141,27 @@ def reset_tenants(
     # Whoever keeps its rows must keep its checkpoint, or the next refresh would double it.
     checkpoints = history.checkpoints.join(recounted, "tenant", "left_anti")
     run = replace(run, increment=replace(run.increment, checkpoints=checkpoints))
-    kept = join_tenants(consolidate(history.rollup), recounted, "left_anti", history.rollup)
+    kept = join_tenants(consolidate(history.rollup), recounted.select("tenant"), "left_anti")
     return saved.together(
-        partial(_replace_rollup, kept.unionByName(run.rollup)),
+        partial(write_anew, kept.unionByName(run.rollup), source, run_time, rules),
         partial(run.save_progress, run.rollup),
-    ).commit()
+    ).commit(session_files=None)
+
+
+def republish(
+    source: Tables, state: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
+) -> Snapshot:
+    """Publish the dashboard of what is counted so far, taking over the source's rollup if new."""
+    saved = state.current()
+    saved = _take_over(CallHistory.load(source, saved), saved)
+    return _write_dashboard(source, run_time, rules, saved).commit()
+
+
+def write_anew(
+    rollup: DataFrame, source: Tables, run_time: datetime, rules: CallRules, saved: Snapshot
+) -> Snapshot:
+    """Write a consolidated rollup in place of the stored one, with its margins and dashboard."""
+    return _write_dashboard(source, run_time, rules, _replace_rollup(rollup, saved))
 
 
 def rebuild_dashboard(
@@ -176,6 +202,8 @@ class _Run:
     failures: DataFrame
     # A work table, unless the run starts over: a whole history goes straight to the store.
     rollup: DataFrame
+    # The files of calls that there were before the read.
+    listing: Listing | None
 
     @classmethod
     def read(
@@ -186,11 +214,14 @@ class _Run:
         rules: CallRules,
         *,
         only_first_runs: bool = False,
+        counted: DataFrame | None = None,
+        still_empty: DataFrame | None = None,
     ) -> _Run:
         def roll_up(sessions: DataFrame) -> DataFrame:
             calls = clean_calls(sessions, source.vocabulary, lenient=rules.lenient)
-            return as_stored(hourly_rollup(calls))
+            return as_stored(hourly_rollup(_storable(calls) if rules.lenient else calls))
 
+        listing = source.listing("call_sessions")
         executions = source.fetch("executions")
         increment = Increment.find(
             source["tenants"],
@@ -199,6 +230,8 @@ class _Run:
             run_time,
             rules.lookback,
             by_time_only=rules.gapless,
+            counted=counted,
+            still_empty=still_empty,
         )
         if only_first_runs:
             increment = increment.only_first_runs()
@@ -210,18 +243,35 @@ class _Run:
         if increment.starts_over and not only_first_runs:
             # All selected tenants are taken whole, so calls can be summed before they are chosen.
             everyone = roll_up(sessions.rows)
-            rollup = join_tenants(everyone, readable.modes, "left_semi", sessions.rows)
+            rollup = join_tenants(everyone, readable.modes.select("tenant"), "left_semi")
         else:
             rollup = materialize(roll_up(readable.pick(sessions.rows)))
-        return cls(rules, increment, failures, rollup)
+        return cls(rules, increment, failures, rollup, listing)
 
     def save_progress(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
-        saved = saved.write(OUTCOMES, self.increment.outcomes(written_rollup, self.failures))
-        checkpoints = self.increment.advance(saved.read(OUTCOMES), self.rules.kept_ids)
-        return saved.write(CHECKPOINTS, checkpoints)
+        increment, kept_ids = self.increment, self.rules.kept_ids
+        saved = saved.write(OUTCOMES, increment.outcomes(written_rollup, self.failures))
+        outcomes = saved.read(OUTCOMES)
+        return saved.together(
+            lambda before: before.write(CHECKPOINTS, increment.advance(outcomes, kept_ids)),
+            lambda before: before.write(COUNTED_EXECUTIONS, increment.counted_after(outcomes)),
+        )
 
     def commit(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
-        return COUNTED.commit(self.save_progress(written_rollup, saved), self.increment.run_time)
+        saved = self.save_progress(written_rollup, saved)
+        return COUNTED.commit(saved, self.increment.run_time, session_files=self.listing)
+
+
+def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
+    """The tenants that had no call at the last run, and for which none has arrived since."""
+    added = source.added_since("call_sessions", saved.notes.get("session_files"))
+    if added is None:
+        return None
+    # A gapless run passes over calls stored after its time, in whichever file they are.
+    later = source["call_sessions"].where(F.col("created_at") > instant(COUNTED.last(saved)))
+    callers = added.select("tenant").union(later.select("tenant")).distinct()
+    waiting = saved.read(OUTCOMES).where("outcome = 'retry'").select("tenant")
+    return waiting.join(callers, "tenant", "left_anti")
 
 
 def _count(
@@ -231,9 +281,10 @@ def _count(
     if COUNTED.reached(saved, run_time):
         return saved.together(*meanwhile)
     history = CallHistory.load(source, saved)
+    read = partial(_Run.read, source, history.checkpoints, run_time, rules)
     run, saved = side_by_side(
         source.spark,
-        partial(_Run.read, source, history.checkpoints, run_time, rules),
+        lambda: read(counted=history.counted, still_empty=_still_empty(source, saved)),
         partial(_take_over, history, saved),
     )
     if run.increment.starts_over:
@@ -246,6 +297,13 @@ def _count(
     return counted.together(partial(run.commit, run.rollup), *meanwhile)
 
 
+def _storable(calls: DataFrame) -> DataFrame:
+    """Seconds beyond twelve digits count as none, as they do in the stored rollup's cells."""
+    limit = 10**12 - 1
+    seconds = F.expr(f"if(duration_sec BETWEEN -{limit} AND {limit}, duration_sec, 0)")
+    return calls.withColumn("duration_sec", seconds)
+
+
 def _take_over(history: CallHistory, saved: Snapshot) -> Snapshot:
     """Give a new store the imported rollup as its first increment."""
     return saved if ROLLUP in saved else _replace_rollup(consolidate(history.rollup), saved)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from dialtally.functions.clock import as_utc
 from dialtally.sinks.store import Snapshot
@@ -24,6 +25,6 @@ class RunMark:
         last = self.last(saved)
         return last is not None and last >= as_utc(run_time)
 
-    def commit(self, changed: Snapshot, run_time: datetime) -> Snapshot:
-        """Commit the step's tables together with the mark."""
-        return changed.commit(**{self.note: as_utc(run_time).isoformat()})
+    def commit(self, changed: Snapshot, run_time: datetime, **notes: Any) -> Snapshot:
+        """Commit the step's tables together with the mark and any further notes."""
+        return changed.commit(**{self.note: as_utc(run_time).isoformat()}, **notes)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.parallel import side_by_side
 from dialtally.plans.billing_refresh import BILLING_CHECKPOINTS, refresh_billing
@@ -11,14 +11,20 @@ from dialtally.sinks.store import Store
 from dialtally.sources.tables import Tables
 
 
+def service_stores(spark: SparkSession, state_folder: str) -> tuple[Store, Store]:
+    """The ``calls`` and ``billing`` stores of a state folder."""
+    return Store(spark, f"{state_folder}/calls"), Store(spark, f"{state_folder}/billing")
+
+
 def refresh_service(source: Tables, state_folder: str, run_time: datetime) -> DataFrame:
     """Refresh the ``calls`` and ``billing`` stores in a folder, and report on each tenant.
 
     The two run side by side, so one is completed even if the other fails.
     """
+    call_state, billing_state = service_stores(source.spark, state_folder)
     calls, billing = side_by_side(
         source.spark,
-        lambda: refresh_calls(source, Store(source.spark, f"{state_folder}/calls"), run_time),
-        lambda: refresh_billing(source, Store(source.spark, f"{state_folder}/billing"), run_time),
+        lambda: refresh_calls(source, call_state, run_time),
+        lambda: refresh_billing(source, billing_state, run_time),
     )
     return run_report(calls).join(billing.read(BILLING_CHECKPOINTS), "tenant", "left")

@@ -1,0 +1,75 @@
+"""An archive of raw calls by load and arrival day, so that a refresh can leave old files unread.
+
+    <archive>/call_sessions.parquet/load_number=000000003/arrival_date=2024-05-22/part-...
+
+A load is written under a hidden name and then renamed, together with the note of how far it went.
+It thus appears whole or not at all, wherever folders are renamed in one step, and no earlier file
+is ever touched. ``Tables(spark, archive)["call_sessions"]`` reads the archive like any table.
+"""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime
+from typing import Any, NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dialtally.files import Location
+from dialtally.functions.clock import instant, utc_clock
+
+_TABLE = "call_sessions.parquet"
+_PROGRESS = "_progress.json"
+
+
+class _Progress(NamedTuple):
+    load_number: int
+    # Calls stored up to this many microseconds after the epoch are archived, if any dated ones are.
+    reached: int | None
+    schema: dict[str, Any]
+
+
+def archive_sessions(sessions: DataFrame, archive: str, up_to: datetime | None = None) -> None:
+    """Add the calls stored after the last load and up to a time, or all of them, with every field.
+
+    The first load also takes the calls without ``created_at``. A load that reaches no further than
+    the last one does nothing, so a stopped load can simply be repeated.
+    """
+    spark, stored = sessions.sparkSession, F.col("created_at")
+    bounds = spark.range(1).select(instant(up_to)) if up_to else sessions.agg(F.max(stored))
+    [reached] = bounds.toDF("bound").selectExpr("unix_micros(bound)").first()
+    due, number = stored <= F.timestamp_micros(F.lit(reached).cast("BIGINT")), 1
+    if last := _last_load(spark, archive):
+        if reached is None or (last.reached is not None and reached <= last.reached):
+            return
+        number += last.load_number
+        if last.reached is not None:
+            due &= stored > F.timestamp_micros(F.lit(last.reached))
+    else:
+        due |= stored.isNull()
+
+    draft = f"{archive}/{_TABLE}/_load-{uuid4().hex}"
+    load = sessions.where(due).withColumn("arrival_date", utc_clock(stored).cast("DATE"))
+    load.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(draft)
+    progress = _Progress(number, reached, sessions.schema.jsonValue())
+    Location(spark, f"{draft}/{_PROGRESS}").create(json.dumps(progress._asdict()).encode())
+    Location(spark, draft).move_to(Location(spark, f"{archive}/{_TABLE}/load_number={number:09d}"))
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived calls with their ``load_number`` and the UTC ``arrival_date``, if any."""
+    last = _last_load(spark, archive)
+    if last is None:
+        raise LookupError(f"{archive} holds no load")
+    schema = StructType.fromJson(last.schema).add("load_number", "integer").add("arrival_date", "date")
+    return spark.read.schema(schema).parquet(f"{archive}/{_TABLE}")
+
+
+def _last_load(spark: SparkSession, archive: str) -> _Progress | None:
+    for name in Location(spark, f"{archive}/{_TABLE}/load_number=*").matches(last=1):
+        note = Location(spark, f"{archive}/{_TABLE}/{name}/{_PROGRESS}")
+        return _Progress(**json.loads(note.read_text()))
+    return None

@@ -115,7 +115,8 @@ def call_rollup_lenient(spark: SparkSession, folder: str, output: str | None = N
     calls = sessions.clean_calls(
         feed_sessions(tables["session_feed"]), tables.vocabulary, lenient=True
     )
-    return store_at(spark, output).publish("feed_rollup", rollup.hourly_rollup(calls))
+    hourly = rollup.with_plain_seconds(rollup.hourly_rollup(rollup.with_wide_seconds(calls)))
+    return store_at(spark, output).publish("feed_rollup", hourly)
 
 
 def mixed_source_daily_calls(spark: SparkSession, folder: str) -> DataFrame:

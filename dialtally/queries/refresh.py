@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dialtally.operators import call_audits, increments, tenants
+from dialtally.operators import call_audits, checkpoints, tenants
 from dialtally.operators.increments import Increment
 from dialtally.operators.rollup import CALL_HOUR, LABELS, join_tenants
+from dialtally.parallel import side_by_side
 from dialtally.plans import call_refresh
-from dialtally.plans.call_refresh import OUTCOMES, read_rollup
+from dialtally.plans.backfill import BACKFILLED, backfill_days
+from dialtally.plans.billing_refresh import refresh_billing
+from dialtally.plans.call_refresh import read_rollup
+from dialtally.plans.delivery import deliver, delivery_report
+from dialtally.plans.service_refresh import service_stores
+from dialtally.plans.session_archive import archive_sessions, read_archive
 from dialtally.queries.common import SNAPSHOT_TIME, store_at, with_doubles
-from dialtally.session import materialize
+from dialtally.session import materialize, work_folder
+from dialtally.sinks.dashboard_document import dashboard_numbers
+from dialtally.sources.rollup_csv import rollup_lines
 from dialtally.sources.tables import Tables
 
 
@@ -46,12 +56,87 @@ def rollup_tenant_reset(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Recount the tenants that lost their checkpoint; their rows come back marked ``rebuilt``."""
-    saved = call_refresh.reset_tenants(Tables(spark, folder), store_at(spark, output), run_time)
-    reset = saved.read(OUTCOMES).selectExpr("tenant", "outcome = 'done' AS rebuilt")
+    tables = Tables(spark, folder)
+    saved = call_refresh.reset_tenants(tables, store_at(spark, output), run_time)
+    reset = _without_checkpoint(tables).withColumn("rebuilt", F.lit(True))
     rollup = with_doubles(read_rollup(saved).drop(*CALL_HOUR))
     return join_tenants(rollup, reset, "left").fillna({"rebuilt": False})
 
 
+def dashboard_reset_republish(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """How the published headline and company figures move when lost checkpoints are reset."""
+    tables, state = Tables(spark, folder), store_at(spark, output)
+    stored, hour_before = rollup_lines(tables["stored_rollup"]), run_time - timedelta(hours=1)
+    published = {
+        "value_before": call_refresh.rebuild_dashboard(stored, tables.vocabulary, state, hour_before),
+        "value_after": call_refresh.reset_tenants(tables, state, run_time),
+    }
+    keys = ["section", "label", "metric"]
+    before, after = (
+        dashboard_numbers(saved)
+        .where("section IN ('kpis', 'company')")
+        .select(*keys, F.col("value").alias(name))
+        for name, saved in published.items()
+    )
+    is_company = F.expr("section = 'company' AND label = tenant")
+    compared = before.join(after, keys, "full").join(_without_checkpoint(tables), is_company, "left")
+    return compared.selectExpr(*keys, *published, "tenant IS NOT NULL AS reset")
+
+
+def rollup_date_backfill(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+    days: tuple[date, date] = (date(2024, 5, 1), date(2024, 5, 15)),
+) -> DataFrame:
+    """Recount a range of days in the stored rollup; its new rows come back marked ``recounted``."""
+    saved = backfill_days(Tables(spark, folder), store_at(spark, output), *days, run_time)
+    rollup = join_tenants(read_rollup(saved), saved.read(BACKFILLED), "left")
+    recounted = F.isnotnull("last_time") & F.col("call_date").between(*days)
+    marked = rollup.withColumn("recounted", F.ifnull(recounted, F.lit(False)))
+    return with_doubles(marked.drop("last_time", *CALL_HOUR))
+
+
+def published_files_export(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Deliver the stored state to ``output``, refresh it and deliver again; report on the files."""
+    tables, output = Tables(spark, folder), output or work_folder(spark)
+    calls, billing = service_stores(spark, work_folder(spark))
+    as_stored = call_refresh.republish, partial(refresh_billing, offline=True)
+    for call_job, billing_job in (as_stored, (call_refresh.refresh_calls, refresh_billing)):
+        published = side_by_side(
+            spark,
+            partial(call_job, tables, calls, run_time),
+            partial(billing_job, tables, billing, run_time),
+        )
+        deliver(*published, output)
+    return delivery_report(spark, output)
+
+
+def session_archive_load(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Archive the calls up to the day before, up to now twice over, and the rest; list them all."""
+    sessions, archive = spark.read.parquet(f"{folder}/call_sessions.parquet"), output or work_folder(spark)
+    for up_to in (run_time - timedelta(days=1), run_time, run_time, None):
+        archive_sessions(sessions, archive, up_to)
+    return read_archive(spark, archive).selectExpr(
+        "session_id",
+        "load_number",
+        "arrival_date",
+        "tenant",
+        "execution_id",
+        "created_at",
+        "call_info.StartTime AS start_time",
+        "user_info.row.CAMPAIGN_NAME AS campaign_name",
+        "length(transcript) AS transcript_length",
+    )
+
+
 def tenant_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Which tenants a call run would discover, and which it reads."""
     return tenants.tenant_selection(Tables(spark, folder)["tenants"])
@@ -61,10 +146,8 @@ def new_executions(
     spark: SparkSession, folder: str, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The executions that a refresh has to process."""
-    tables = Tables(spark, folder)
-    return increments.new_executions(
-        tables["tenants"], tables["call_checkpoints"], tables["executions"], run_time
-    )
+    increment = _increment(Tables(spark, folder), run_time)
+    return increment.new_executions(increment.modes).drop("created_at")
 
 
 def incremental_sessions(
@@ -100,8 +183,8 @@ def processed_id_retention(
     """The processed executions that each tenant's checkpoint remembers after a refresh."""
     tables = Tables(spark, folder)
     new = new_executions(spark, folder, run_time)
-    processed = increments.processed_executions(tables["call_checkpoints"], new)
-    return increments.newest_executions(processed, tables["executions"]).drop("group_size")
+    processed = checkpoints.processed_executions(tables["call_checkpoints"], new)
+    return checkpoints.newest_executions(processed, tables["executions"]).drop("group_size")
 
 
 def call_checkpoint_update(
@@ -119,6 +202,11 @@ def call_checkpoint_update(
     )
 
 
+def _without_checkpoint(tables: Tables) -> DataFrame:
+    selected = tenants.selected_tenants(tables["tenants"])
+    return selected.join(tables["call_checkpoints"], "tenant", "left_anti")
+
+
 def _increment(tables: Tables, run_time: datetime) -> Increment:
     return Increment.find(
         tables["tenants"], tables["call_checkpoints"], tables["executions"], run_time

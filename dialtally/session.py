@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a lookup is too large to broadcast, Spark's Bloom filter keeps other rows unshuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100m",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
     # The JVM does not compile longer methods, and would run such a stage many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job runs some hundred small stages, and later runs can reuse their compiled code.

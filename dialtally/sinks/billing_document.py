@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions import calendar
@@ -117,6 +117,24 @@ def billing_scalars(published: Snapshot) -> DataFrame:
     )
 
 
+def published_costs(spark: SparkSession, paths: list[str], period: str) -> DataFrame:
+    """From a billing document, each tenant's two costs in a period and its ``billing_days``."""
+    costs = "MAP<STRING, STRUCT<cost: DOUBLE>>"
+    schema = f"""companies ARRAY<STRUCT<db: STRING, call: {costs}, sms: {costs}>>,
+                 daily_data MAP<STRING, STRUCT<call: {costs}, sms: {costs}>>"""
+    days = "transform_values(daily_data, (tenant, own) -> size(own.call) + size(own.sms)) AS days"
+    return (
+        spark.read.load(paths, "json", schema, mode="FAILFAST")
+        .selectExpr("companies", days)
+        .selectExpr("inline(companies)", "days")
+        .select(
+            F.expr("db AS tenant"),
+            *[F.col(name)[period]["cost"].alias(f"{name}_cost") for name in CHANNEL_MEASURES],
+            F.expr("bigint(days[db]) AS billing_days"),
+        )
+    )
+
+
 def _in_report_order(periods: DataFrame) -> DataFrame:
     names = F.lit(list(calendar.PERIODS))
     return periods.withColumn("period_order", F.array_position(names, F.col("period_name")))

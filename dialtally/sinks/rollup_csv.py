@@ -9,6 +9,7 @@ from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.rollup_csv import CSV_DIALECT
 
 ROLLUP_CSV = "rollup_csv"
+CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "lineSep": "\n"}
 
 # Whole seconds are written without a fraction, and small hours without an exponent.
 _PLAIN = {
@@ -18,12 +19,15 @@ _PLAIN = {
 }
 
 
-def publish_rollup_csv(rollup: DataFrame, output: Store) -> Snapshot:
-    """Replace the export by this consolidated rollup, with its labels and derived rates."""
+def csv_lines(rollup: DataFrame) -> DataFrame:
+    """A consolidated rollup with its labels and derived rates, under the header's names."""
     lines = with_rates(rollup).withColumns({name: F.expr(sql) for name, sql in _PLAIN.items()})
-    titled = lines.selectExpr(*ROLLUP_CSV_HEADER).toDF(*ROLLUP_CSV_HEADER.values())
-    options = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "lineSep": "\n"}
-    return output.current().write(ROLLUP_CSV, titled, "csv", **options).commit()
+    return lines.selectExpr(*ROLLUP_CSV_HEADER).toDF(*ROLLUP_CSV_HEADER.values())
+
+
+def publish_rollup_csv(rollup: DataFrame, output: Store) -> Snapshot:
+    """Replace a store's export by the :func:`csv_lines` of this rollup."""
+    return output.current().write(ROLLUP_CSV, csv_lines(rollup), "csv", **CSV_OPTIONS).commit()
 
 
 def read_rollup_csv(published: Snapshot) -> DataFrame:

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,13 +18,12 @@ from pyspark.sql.types import StructType
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.constants import constant
 from dialtally.functions.json_values import bare_numbers, unwrapped
-from dialtally.operators.scaling import filter_afterwards, matching_any, salted_join
+from dialtally.operators.scaling import any_of, filter_afterwards, spread_join
 from dialtally.operators.tenants import selected_tenants, with_discovered
-from dialtally.parallel import side_by_side
 from dialtally.schemas import TABLES
-from dialtally.session import materialize, work_folder
+from dialtally.session import materialize
 from dialtally.sources.json_documents import with_document
-from dialtally.sources.session_feed import parse_messages
+from dialtally.sources.session_feed import epoch_date, parse_messages
 from dialtally.sources.tables import Fetched, Tables
 
 # The collection that holds each table in a tenant's database.
@@ -38,16 +36,18 @@ COLLECTIONS = {
 
 # Columns of the tables that a tenant's documents do not have.
 _NOT_IN_DOCUMENTS = ("tenant", "session_id", "doc_id")
+# A plan with many more reads than this is slow to analyse.
+_READ_TOGETHER = 64
 
 log = logging.getLogger(__name__)
 
 
 class TenantDatabases(Tables):
-    """Tenants whose rows come from ``open_table(database, table)``, one read per tenant.
+    """Tenants whose rows come from ``open_table(database, table)``.
 
-    Each read lands in a work table before a job uses it. A failure, however far into the read,
-    therefore costs that tenant's rows and nothing else. Tenants that are not among ``databases``
-    are read from the shared tables, if there are any.
+    Many databases are read by one Spark job into a work table. If that fails, however far into the
+    read, it is halved until the failure costs one tenant's rows and nothing else. Tenants that are
+    not among ``databases`` are read from the shared tables, if there are any.
     """
 
     def __init__(
@@ -62,26 +62,32 @@ class TenantDatabases(Tables):
 
     def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
         """The matching rows of a table, leaving out the databases that are not selected."""
-        schema, work = StructType.fromDDL(TABLES[name]), work_folder(self.spark)
         selected = self._databases.join(selected_tenants(self["tenants"]), "tenant", "left_semi")
-        folders = {row.tenant: f"{work}/{index}" for index, row in enumerate(selected.collect())}
+        # These are some of the names that the caller passed in.
+        names = sorted(tenant for (tenant,) in selected.collect())
+        pending = [names[at : at + _READ_TOGETHER] for at in range(0, len(names), _READ_TOGETHER)]
+        parts = [_of_other_tenants(self.optional(name).where(any_of(filters)), self._databases)]
         errors: dict[str, str] = {}
-
-        def land(database: str) -> None:
+        while pending:
+            group = pending.pop()
             try:
-                rows = self._open_table(database, name).withColumn("tenant", F.lit(database))
-                rows.to(schema).where(_any_of(filters)).write.parquet(folders[database])
+                parts.append(materialize(self._read(group, name).where(any_of(filters))))
             except (PySparkException, Py4JJavaError) as error:
-                errors[database] = str(error).partition("\n")[0]
-                log.warning("cannot read %s of %s: %s", name, database, errors[database])
+                if len(group) > 1:
+                    pending += [group[::2], group[1::2]]
+                else:
+                    errors[group[0]] = str(error).partition("\n")[0]
+                    log.warning("cannot read %s of %s: %s", name, group[0], errors[group[0]])
+        failures = self.spark.tvf.explode(constant(errors, "MAP<STRING, STRING>"))
+        return Fetched(reduce(DataFrame.unionByName, parts), failures.toDF("tenant", "error"))
+
+    def listing(self, name: str) -> None:
+        """A database can change without any file showing it."""
 
-        side_by_side(self.spark, *[partial(land, database) for database in folders])
-        landed = [folder for database, folder in folders.items() if database not in errors]
-        rows = _of_other_tenants(matching_any(self.optional(name), filters), self._databases)
-        if landed:
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*landed))
-        by_tenant = constant(errors, "MAP<STRING, STRING>")
-        return Fetched(rows, self.spark.tvf.explode(by_tenant).toDF("tenant", "error"))
+    def _read(self, databases: Sequence[str], name: str) -> DataFrame:
+        schema = StructType.fromDDL(TABLES[name])
+        tables = (self._open_table(one, name).withColumn("tenant", F.lit(one)) for one in databases)
+        return reduce(DataFrame.union, (rows.to(schema) for rows in tables))
 
 
 def mongodb_databases(shared: Tables, databases: Sequence[str] | None = None) -> TenantDatabases:
@@ -128,22 +134,22 @@ class ExportedDatabases(Tables):
         """The matching rows of the tenants whose export of this table is whole."""
         collection = COLLECTIONS[name]
         documents = self._documents.where(F.col("collection") == collection)
-        matters = F.col("broken") | _any_of(filters)
+        matters = F.col("broken") | any_of(filters)
         parsed = materialize(filter_afterwards(_parse_export(name, documents), matters))
         error = F.lit(f"unreadable document in {collection}").alias("error")
         failures = materialize(parsed.where("broken").select("tenant", error).distinct())
+        rows = parsed.to(StructType.fromDDL(TABLES[name]))
         if broken := failures.count():
             log.warning("the %s export of %d tenants is unreadable", collection, broken)
-        rows = parsed.to(StructType.fromDDL(TABLES[name]))
-        return Fetched(_of_other_tenants(rows, failures), failures)
-
+            rows = _of_other_tenants(rows, failures)
+        return Fetched(rows, failures)
 
-def _any_of(filters: Sequence[Column]) -> Column:
-    return reduce(or_, filters) if filters else F.lit(True)
+    def listing(self, name: str) -> None:
+        """The documents do not come from the folder of tables."""
 
 
 def _of_other_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
-    return salted_join(rows, tenants, ["tenant"], "left_anti", spread_by=rows.columns)
+    return spread_join(rows, tenants, ["tenant"], "left_anti", spread_by=rows.columns)
 
 
 def _fields(name: str) -> StructType:
@@ -154,13 +160,15 @@ def _fields(name: str) -> StructType:
 def _parse_export(name: str, documents: DataFrame) -> DataFrame:
     documents = documents.withColumn("payload", bare_numbers(F.col("payload")))
     if name == "call_sessions":
-        messages = parse_messages(documents.selectExpr("*", "bigint(NULL) AS message_id"))
+        feed = documents.selectExpr("*", "bigint(NULL) AS message_id")
+        messages = parse_messages(feed, epoch_dates=True)
         return messages.selectExpr("*", "status = 'malformed' AS broken")
     if name == "executions":
-        schema = "STRUCT<_id: VARIANT, created_at: VARIANT>"
+        schema, date = "STRUCT<_id: VARIANT, created_at: VARIANT>", F.col("document.created_at")
+        created_at = F.ifnull(iso_clock_as_utc(unwrapped(date, "$date")), epoch_date(date))
         fields = [
             unwrapped(F.col("document._id"), "$oid").alias("execution_id"),
-            iso_clock_as_utc(unwrapped(F.col("document.created_at"), "$date")).alias("created_at"),
+            created_at.alias("created_at"),
         ]
     else:
         schema, fields = _fields(name).simpleString(), [F.col("document.*")]

@@ -8,8 +8,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.files import Location
 from dialtally.functions.clock import parse_date_label, parse_hour_label
 from dialtally.operators.rollup import COUNTERS, DIMENSIONS, LABELS, STORED_KEYS, STORED_SECONDS
+from dialtally.parallel import side_by_side
 from dialtally.schemas import ROLLUP_CSV_HEADER, TABLES
 from dialtally.session import no_rows
 
@@ -72,26 +74,16 @@ def rollup_lines(cells: DataFrame) -> DataFrame:
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The non-empty files, as patterns that match just them, by the titles on their first line."""
-    marker = ROLLUP_CSV_HEADER["tenant"]
-    first_lines = (
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr(
-            "_metadata.file_path AS file",
-            f"if(contains(value, '{marker}'), value, '') AS header",
-            "monotonically_increasing_id() AS serial",
-        )
-        .groupBy("file", "header")
-        .agg(F.expr("min(serial) AS serial"))
-        .groupBy("file")
-        .agg(F.min_by("header", "serial"))
-    )
-    layouts = defaultdict(list)
-    for file, header in first_lines.collect():
-        titles = tuple(title.strip() for title in next(csv.reader([header])))
+    marker, layouts = ROLLUP_CSV_HEADER["tenant"], defaultdict(list)
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    headers = side_by_side(spark, *(Location(spark, file).first_line for file in files))
+    for file, header in zip(files, headers, strict=True):
+        if header is None:
+            continue
+        titles = tuple(title.strip() for title in next(csv.reader([header.lstrip("\ufeff")])))
         if marker not in titles:
             raise ValueError(f"{file} has no {marker!r} column")
-        layouts[titles].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+        layouts[titles].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
     return layouts
 
 

@@ -6,18 +6,26 @@ Each reader gives the table of the same name, ready to be passed to ``Tables(giv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.files import Location
 from dialtally.functions.clock import iso_clock_as_utc
 from dialtally.functions.json_values import unwrapped
 from dialtally.sources.json_documents import with_document
 
 
+class DamagedStateFile(ValueError):
+    """A file that cannot be taken for empty without silently discarding history."""
+
+
 def read_call_checkpoints(spark: SparkSession, path: str) -> DataFrame:
     """Entries are ``{"last_time": ..., "done_ids": [...]}`` or, in the older format, a time."""
-    return _entries(spark, path, "VARIANT").select(
+    checkpoints = _entries(spark, path, "VARIANT").select(
         "tenant",
         iso_clock_as_utc(unwrapped(F.col("entry"), "last_time")).alias("last_time"),
         F.try_variant_get("entry", "$.done_ids", "ARRAY<STRING>").alias("done_ids"),
     )
+    if not checkpoints.where("last_time IS NULL").isEmpty():
+        raise DamagedStateFile(f"{path} has an entry without a readable time")
+    return checkpoints
 
 
 def read_stored_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -34,9 +42,9 @@ def read_billing_checkpoints(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, path: str, entry_type: str) -> DataFrame:
-    """A damaged file is an error: taking it for empty would silently discard the history."""
+    """The entries of a file, or of a folder of files that each hold some of the tenants."""
     text = spark.read.text(path, wholetext=True)
-    return with_document(text, F.col("value"), f"MAP<STRING, {entry_type}>").selectExpr(
-        """explode(ifnull(document, raise_error('the state file is not one JSON object')))
-           AS (tenant, entry)"""
-    )
+    files = with_document(text, F.col("value"), f"MAP<STRING, {entry_type}>")
+    if Location(spark, path).file_size() == 0 or not files.where("document IS NULL").isEmpty():
+        raise DamagedStateFile(f"{path} is not one JSON object")
+    return files.selectExpr("explode(document) AS (tenant, entry)")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import cached_property
+from hashlib import sha256
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialtally.files import Location
-from dialtally.operators.scaling import matching_any
+from dialtally.operators.scaling import any_of
 from dialtally.schemas import TABLES
 from dialtally.session import no_rows
 from dialtally.vocabulary import Vocabulary
 
 FAILURES = "tenant STRING, error STRING"
 
-# Tables of JSON text, which compresses so well that a few megabytes take seconds to parse.
-_SLOW_TO_PARSE = ("session_feed", "stored_ledger")
-_SMALL_FILE_BYTES = 32 * 2**20
-_BYTES_PER_PARSING_TASK = 2**17
+# When a table's files were listed and which there were, in a form that a commit can note.
+Listing = Mapping[str, str]
 
 
 class Fetched(NamedTuple):
@@ -34,7 +36,8 @@ class Tables:
 
     Tables are opened on demand with their declared schemas. The format may be any that holds
     nested data, such as ``parquet``, ``orc`` or ``json``. DataFrames in ``given`` take the place of
-    the files of the same name, which lets a table come from a catalog or anywhere else.
+    the files of the same name, which lets a table come from a catalog or anywhere else. Other
+    ``Tables`` may be given too, for a table that lies in their folder.
     """
 
     def __init__(
@@ -42,7 +45,7 @@ class Tables:
         spark: SparkSession,
         folder: str | None = None,
         file_format: str = "parquet",
-        given: Mapping[str, DataFrame] | None = None,
+        given: Mapping[str, DataFrame | Tables] | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -55,10 +58,9 @@ class Tables:
         return self.folder is not None and Location(self.spark, self._path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.given:
-            return self.given[name]
-        rows = self.spark.read.load(self._path(name), self.file_format, TABLES[name])
-        return self._spread(rows, name) if name in _SLOW_TO_PARSE else rows
+        if (given := self.given.get(name)) is not None:
+            return given[name] if isinstance(given, Tables) else given
+        return self.spark.read.load(self._path(name), self.file_format, TABLES[name])
 
     def optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it is absent."""
@@ -69,7 +71,24 @@ class Tables:
 
         A shared table is read for all tenants or for none, so no tenant fails on its own.
         """
-        return Fetched(matching_any(self[name], filters), no_rows(self.spark, FAILURES))
+        return Fetched(self[name].where(any_of(filters)), no_rows(self.spark, FAILURES))
+
+    def listing(self, name: str) -> Listing | None:
+        """The present state of a table's files, or None if the table does not lie in files."""
+        if isinstance(self.given.get(name), DataFrame) or name not in self:
+            return None
+        now = datetime.now(UTC).isoformat()
+        return {"time": now, "files": _digest(_paths(self[name].inputFiles()))}
+
+    def added_since(self, name: str, listing: Listing | None) -> DataFrame | None:
+        """The rows of the files written since a listing, or None if more than that has changed."""
+        if listing is None or self.listing(name) is None:
+            return None
+        listed = F.lit(datetime.fromisoformat(listing["time"]))
+        added = self[name].where(F.col("_metadata.file_modification_time") >= listed)
+        [newer] = added.selectExpr("collect_set(_metadata.file_path)").first()
+        older = _paths(added.inputFiles()) - _paths(newer)
+        return added if _digest(older) == listing["files"] else None
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""
@@ -91,15 +110,15 @@ class Tables:
         """The cleaning rules of the ``vocabulary`` table, or the default ones without it."""
         return Vocabulary.from_table(self["vocabulary"]) if "vocabulary" in self else Vocabulary()
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out the rows of a lone small file, which one task would otherwise parse alone."""
-        size = Location(self.spark, self._path(name)).file_size()
-        if size is None or size > _SMALL_FILE_BYTES:
-            return rows
-        tasks = min(size // _BYTES_PER_PARSING_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 1 else rows
-
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise LookupError(f"table {name!r} was not given, and there is no folder to read")
         return f"{self.folder}/{name}.{self.file_format}"
+
+
+def _paths(uris: Iterable[str]) -> set[str]:
+    return {unquote(urlsplit(uri).path) for uri in uris}
+
+
+def _digest(paths: set[str]) -> str:
+    return sha256("\n".join(sorted(paths)).encode()).hexdigest()

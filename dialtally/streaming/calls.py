@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.operators.dashboard import scorecard
-from dialtally.operators.rollup import CALL_HOUR, COUNTERS, STORED_SECONDS, hourly_rollup, tally
-from dialtally.operators.scaling import salted_join
+from dialtally.operators.rollup import (
+    CALL_HOUR,
+    COUNTERS,
+    STORED_SECONDS,
+    hourly_rollup,
+    tally,
+    with_plain_seconds,
+    with_wide_seconds,
+)
+from dialtally.operators.scaling import spread_join
 from dialtally.operators.sessions import (
     CALL_IDENTITY,
     clean_calls,
@@ -67,7 +75,7 @@ def start_feed_hours(
 
     def write(saved: Snapshot, batch: DataFrame) -> Snapshot:
         # Absurd durations could overflow 64 bits together, and no payload may stop the stream.
-        wide = batch.withColumn("duration_sec", F.expr("CAST(duration_sec AS DECIMAL(38,0))"))
+        wide = with_wide_seconds(batch)
         return saved.add(FEED_HOURS, _tenant_hours(with_outcome(wide, vocabulary)), _tenant_hours)
 
     return commit_batches(unseen, store, write, every)
@@ -75,8 +83,7 @@ def start_feed_hours(
 
 def read_feed_hours(saved: Snapshot) -> DataFrame:
     """The feed's counters by tenant and hour. Seconds beyond 64 bits read as null."""
-    hours = saved.read_merged(FEED_HOURS, _tenant_hours)
-    return hours.withColumn("duration_sec", F.expr("try_cast(duration_sec AS BIGINT)"))
+    return with_plain_seconds(saved.read_merged(FEED_HOURS, _tenant_hours))
 
 
 def start_scorecard(
@@ -94,7 +101,7 @@ def start_scorecard(
     last_times = checkpoints.select("tenant", "last_time")
 
     def write(saved: Snapshot, batch: DataFrame) -> Snapshot:
-        new = salted_join(batch, last_times, ["tenant"], "left", spread_by=CALL_IDENTITY).where(
+        new = spread_join(batch, last_times, ["tenant"], "left", spread_by=CALL_IDENTITY).where(
             "last_time IS NULL OR created_at > last_time"
         )
         added = tally(new, "tenant").withColumn(

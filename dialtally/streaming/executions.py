@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialtally.operators.increments import EXECUTION, LOOKBACK
-from dialtally.operators.scaling import salted_join, sums
+from dialtally.operators.checkpoints import EXECUTION
+from dialtally.operators.increments import LOOKBACK
+from dialtally.operators.scaling import hot_keys, salted_join, sums
 from dialtally.operators.sessions import measured_calls
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.streaming.batches import commit_batches, first_sightings
@@ -24,6 +25,7 @@ WAITING = "waiting"
 FOLLOWED_FOR = timedelta(hours=72)
 
 _COUNTED = ("total", "connected", "positive")
+_SLOT_KEYS = (*EXECUTION, "slot")
 
 
 def start_new_executions(
@@ -84,17 +86,28 @@ def _write_progress(saved: Snapshot, arrivals: DataFrame) -> Snapshot:
     try:
         calls = batch.where("stored IS NOT NULL").drop("opens")
         opened = _slots(batch.where("opens IS NOT NULL"))
+        # There are 122 slots to a year. Stored rows of the others are skipped by file statistics.
+        slots = batch.selectExpr("collect_set(slot)").first()[0]
+        touched = F.col("slot").isin(sorted({*slots, *(slot + 1 for slot in slots)}))
+        match = partial(_within, hot=hot_keys(calls, _SLOT_KEYS))
+
         changed = saved.add(WINDOWS, opened, _merge_slots)
         windows = changed.read(WINDOWS)
-        counted = _within(calls, windows)
+        counted = match(calls, windows.where(touched))
         if WAITING in saved:
             # A waiting call that lies in an earlier window was counted when that window came.
-            touched = _within(saved.read(WAITING), opened)
-            counted = counted.unionByName(_within(touched, saved.read(WINDOWS), "left_anti"))
-        unmatched = partial(_within, windows=windows, how="left_anti")
+            waiting = saved.read(WAITING).where(touched)
+            rematch = partial(_within, hot=hot_keys(waiting, _SLOT_KEYS))
+            earlier = saved.read(WINDOWS).where(touched)
+            counted = counted.unionByName(rematch(rematch(waiting, opened), earlier, "left_anti"))
+        unmatched = match(calls, windows.where(touched), "left_anti")
+
+        def still_waiting(folded: DataFrame) -> DataFrame:
+            return _within(folded, windows, "left_anti").sortWithinPartitions("slot")
+
         return changed.together(
             lambda before: before.add(PROGRESS, _by_execution(counted), _by_execution),
-            lambda before: before.add(WAITING, unmatched(calls), unmatched),
+            lambda before: before.add(WAITING, unmatched, still_waiting),
         )
     finally:
         batch.unpersist()
@@ -115,15 +128,19 @@ def _slots(sightings: DataFrame) -> DataFrame:
 
 
 def _merge_slots(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy(*EXECUTION, "slot").agg(
+    merged = pieces.groupBy(*_SLOT_KEYS).agg(
         F.expr("min(open_from) AS open_from"), F.expr("max(open_until) AS open_until")
     )
+    return merged.sortWithinPartitions("slot")
 
 
-def _within(calls: DataFrame, windows: DataFrame, how: str = "left_semi") -> DataFrame:
+def _within(
+    calls: DataFrame, windows: DataFrame, how: str = "left_semi", hot: list[int] | None = None
+) -> DataFrame:
     inside = "stored >= open_from OR stored < open_until"
-    keys = [*EXECUTION, "slot"]
-    return salted_join(calls, windows, keys, how, spread_by=["stored"], condition=inside)
+    return salted_join(
+        calls, windows, _SLOT_KEYS, how, spread_by=["stored"], condition=inside, hot=hot
+    )
 
 
 def _by_execution(calls: DataFrame) -> DataFrame:

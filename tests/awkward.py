@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from dialtally.default_rules import DEFAULT_RULES
 from dialtally.functions.calendar import PERIODS
 from dialtally.operators.rollup import COUNTERS
-from tests.rows import arrow_table, call, call_bill, poll, sms_bill, tenant, utc
+from tests.rows import stored_table, call, call_bill, poll, sms_bill, tenant, utc
 
 TENANTS = ["acme", "Acme", " acme", "admin", 'a,"b"\nc', "ज़ेड", "a/b", "idle", "lost", "unlisted"]
 EXECUTIONS = [None, "", "e1", "E1", "e2", "e3", "e4", "e5"]
@@ -76,7 +76,7 @@ JSON_TIMES = [
 
 def write_awkward_tables(folder, seed=7):
     for name, records in _tables(Random(seed)).items():
-        pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
+        pq.write_table(stored_table(name, records), folder / f"{name}.parquet")
 
 
 def _tables(random):

@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,19 @@ def source(spark, **tables):
     return Tables(spark, given={name: frame(spark, name, rows) for name, rows in tables.items()})
 
 
+def stored_table(name, records):
+    """An input table as its files hold it. Those of calls have a column that no report reads."""
+    extra = ", transcript STRING" if name == "call_sessions" else ""
+    return arrow_table(TABLES[name] + extra, records)
+
+
+def append(folder, **tables):
+    """Add one file to each of these tables of a folder."""
+    for name, records in tables.items():
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(stored_table(name, records), folder / f"{name}.parquet" / f"{next(_ids)}.parquet")
+
+
 def evaluate(spark, function, values, value_type="STRING"):
     """A column function applied to each of the values."""
     rows = frame(spark, f"place INT, value {value_type}", list(enumerate(values)))

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from dialtally import Tables
 from dialtally.plans.call_refresh import count_new_calls, reset_tenants, run_report
 from dialtally.plans.service_refresh import refresh_service
-from dialtally.sources.databases import ExportedDatabases, TenantDatabases, mongodb_databases
+from dialtally.sources.databases import (
+    COLLECTIONS,
+    ExportedDatabases,
+    TenantDatabases,
+    mongodb_databases,
+)
 from tests.rows import call, frame, source, tenant, tuples, utc
 
 YESTERDAY, NOON, ONE = utc("2024-05-21 12:00"), utc("2024-05-22 12:00"), utc("2024-05-22 13:00")
@@ -86,6 +91,26 @@ def test_exported_databases_are_discovered_and_refreshed(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["call_sessions", "executions"])
+def test_canonical_dates_of_an_export_are_read(spark, name):
+    payload = json.dumps({"created_at": {"$date": {"$numberLong": "1716375600001"}}})
+    schema = "tenant STRING, collection STRING, payload STRING"
+    export = frame(spark, schema, [("acme", COLLECTIONS[name], payload)])
+    rows = ExportedDatabases(Tables(spark), export).fetch(name).rows
+    assert tuples(rows, "unix_millis(created_at)") == [(1716375600001,)]
+
+
+def test_databases_are_read_together_and_a_failure_is_narrowed_down(spark):
+    names, polls = [f"t{number}" for number in range(6)], frame(spark, "executions", [{}])
+
+    def open_table(database, name):
+        return polls.where(F.raise_error("timed out").isNull()) if database == "t4" else polls
+
+    fetched = TenantDatabases(Tables(spark), names, open_table).fetch("executions")
+    assert tuples(fetched.failures, "tenant") == [("t4",)]
+    assert tuples(fetched.rows, "tenant") == [(name,) for name in names if name != "t4"]
+
+
 def test_the_connector_is_asked_for_the_selected_databases_only(spark, monkeypatch):
     requests = []
 

@@ -13,9 +13,10 @@ from dialtally import Tables
 from dialtally.cli import REPORTS
 from dialtally.operators.components import component_roots
 from dialtally.operators.increments import Increment
-from dialtally.operators.scaling import first_per_group, numbered, probably_among, salted_join
+from dialtally.operators.scaling import first_per_group, numbered, salted_join, spread_join
 from dialtally.session import materialize, shared_root
 from tests.rows import arrow_table, call, frame, poll, source, tenant, tuples, utc
+from tests.work import measuring
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -35,13 +36,14 @@ def plan(rows, capsys, mode="formatted"):
 @pytest.mark.parametrize(
     ("how", "hot_key"), [("inner", 0), ("left", "NULL"), ("left_semi", 0), ("left_anti", 999)]
 )
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(fresh, how, hot_key):
+@pytest.mark.parametrize("join", [salted_join, spread_join])
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(fresh, join, how, hot_key):
     fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     fresh.conf.set("spark.sql.adaptive.enabled", "false")
     fresh.conf.set("spark.sql.shuffle.partitions", "32")
     facts = fresh.range(60_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS key", "id")
     lookup = fresh.range(900).selectExpr("id AS key", "-id AS value")
-    joined = salted_join(facts, lookup, ["key"], how, spread_by=["id"])
+    joined = join(facts, lookup, ["key"], how, spread_by=["id"])
     assert tuples(joined) == tuples(facts.join(lookup, "key", how))
     per_task = Counter(tuples(joined, "spark_partition_id()"))
     assert max(per_task.values()) < 0.1 * per_task.total()
@@ -53,32 +55,23 @@ def test_a_small_lookup_is_joined_without_a_shuffle(spark, capsys):
     assert "hashpartitioning" not in plan(joined, capsys)
 
 
-def test_the_bitmap_passes_every_key_and_few_others(spark):
-    rows = spark.range(50_000).selectExpr("nullif(id % 7, 0) AS kind", "string(id) AS name", "id")
-    passed = rows.where(probably_among(rows.where("id < 2000").drop("id")))
-    [(wanted, others)] = tuples(passed, "count_if(id < 2000)", "count_if(id >= 2000)")
-    assert wanted == 2000
-    assert others < 0.03 * 48_000
-    assert rows.where(probably_among(rows.limit(0))).isEmpty()
-
-
 def test_the_history_stays_out_of_the_shuffle_when_nothing_can_be_broadcast(fresh):
     fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     due = [call("busy", "e7"), call("new", stored=None), call("quiet", None, "2024-05-22 00:30")]
     passed_over = [call("busy", "e1", "2024-05-22 00:30"), call("quiet", "e7")]
+    # Within the ranges of the new tenants and of the new executions, so no constant rules it out.
+    history = [call("busy", "e8")] * 20_000
     increment = Increment.find(
-        frame(fresh, "tenants", [tenant("busy"), tenant("quiet"), tenant("new")]),
+        frame(fresh, "tenants", list(map(tenant, ["also new", "busy", "quiet", "new"]))),
         frame(fresh, "call_checkpoints", [(t, utc("2024-05-22"), []) for t in ("busy", "quiet")]),
-        frame(fresh, "executions", [poll("busy", "e7", "2024-05-22 00:30")]),
+        frame(fresh, "executions", [poll("busy", e, "2024-05-22 00:30") for e in ("e7", "e9")]),
         utc("2024-05-22 01:00"),
     )
-    sessions = materialize(frame(fresh, "call_sessions", [*due, *passed_over, call("busy", "old")]))
-    # This column is computed just before the shuffle, and fails if the old call gets that far.
-    trap = F.expr("if(execution_id <=> 'old', raise_error('shuffled'), session_id)")
-    picked = increment.pick(sessions.withColumn("checked_id", trap))
-    assert set(tuples(picked, "checked_id")) == {(record["session_id"],) for record in due}
-    with pytest.raises(Exception, match="shuffled"):
-        increment.flag(sessions.withColumn("checked_id", trap)).collect()
+    sessions = materialize(frame(fresh, "call_sessions", [*due, *passed_over, *history]))
+    with measuring(fresh) as work:
+        picked = tuples(increment.pick(sessions), "session_id")
+    assert set(picked) == {(record["session_id"],) for record in due}
+    assert work.shuffled < len(history) / 10
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
@@ -144,7 +137,7 @@ def test_an_hourly_read_skips_the_files_of_the_history(spark, tmp_path):
         utc("2024-05-22 01:00"),
     )
     tables = Tables(spark, str(tmp_path))
-    assert len(tables.fetch("call_sessions", increment.source_filters()).rows.collect()) == 3
+    assert len(increment.pick(tables["call_sessions"]).collect()) == 3
     with pytest.raises(Exception, match=r"old\.parquet"):
         tables.fetch("call_sessions").rows.collect()
 
