@@ -11,7 +11,7 @@ from itertools import chain
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.llm.storage import claim_folder, publishing, task_file_name
@@ -79,15 +79,25 @@ def write_warc(
     return materialize(ordered.mapInArrow(write, layout.spark))
 
 
-def read_warc(spark: SparkSession, path: str, columns: str = COLUMNS, **options: str) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: str = COLUMNS,
+    where: Column | str = "true",
+    **options: str,
+) -> DataFrame:
     """The records of an archive or a folder of them. See ``warc_source`` for columns and options.
 
-    This switches on filter pushdown for the session's Python data sources.
+    The header predicates in ``where`` are pushed into the reader, for which this switches on filter
+    pushdown for the session's Python data sources. Filters on the result are not pushed: Spark
+    keeps one reader per load, so those of one query would silently apply to the next as well.
     """
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     _register(spark)
-    return spark.read.load(path, WarcSource.name(), columns, **options)
+    records = spark.read.load(path, WarcSource.name(), columns, **options).where(where)
+    # Spark moves no filter past one that is not deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def list_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,27 +107,24 @@ def list_pages(spark: SparkSession, folder: str) -> DataFrame:
     ``record_type`` and ``refers_to``. A revisit has the page id of its response there, and the size
     and digest of the payload that is really stored for that.
     """
-    stored = read_warc(spark, folder, "record_type STRING, record_id STRING, page_id STRING, payload BINARY")
+
+    def records(record_type: str, columns: str) -> DataFrame:
+        columns = f"record_type STRING, page_id STRING, {columns}"
+        rows = read_warc(spark, folder, columns, F.col("record_type") == record_type)
+        return rows.withColumn("page_id", F.col("page_id").cast("long"))
+
     responses = materialize(
-        stored.where("record_type = 'response'").selectExpr(
-            "record_id",
-            "bigint(page_id) AS page_id",
+        records("response", "record_id STRING, payload BINARY").selectExpr(
+            "* EXCEPT (payload)",
             "bigint(octet_length(payload)) AS payload_bytes",
             "sha1(payload) AS payload_digest",
         )
     )
-    headers = read_warc(spark, folder, "record_type STRING, page_id STRING, refers_to STRING")
-    revisits = materialize(
-        headers.where("record_type = 'revisit'").selectExpr(
-            "bigint(page_id) AS page_id", "refers_to AS record_id"
-        )
-    )
-    targets = responses.withColumnRenamed("page_id", "refers_to").distinct()
-    resolved = salted_join(revisits, targets, ["record_id"], "left", spread_by=["page_id"])
-    facts = ("page_id", "payload_bytes", "payload_digest")
-    return responses.selectExpr(*facts, "'response' AS record_type", "bigint(NULL) AS refers_to").union(
-        resolved.selectExpr(*facts, "'revisit'", "refers_to")
-    )
+    revisits = records("revisit", "refers_to STRING").withColumnRenamed("refers_to", "record_id")
+    targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    resolved = salted_join(materialize(revisits), targets, ["record_id"], "left", spread_by=["page_id"])
+    both = responses.unionByName(resolved, allowMissingColumns=True)
+    return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 @cache

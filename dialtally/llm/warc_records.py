@@ -26,7 +26,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
 class Record(NamedTuple):
-    """A record's header fields by lower-case name. Its block can be read until the next record is."""
+    """A record's header fields by lower-case name. Read its block before the next record."""
 
     fields: dict[str, str]
     read_block: Callable[[], bytes]
@@ -54,7 +54,7 @@ def compressed_record(fields: Mapping[str, str | None], block: bytes, level: int
 def read_records(source: BinaryIO, start: int, stop: int) -> Iterator[Record]:
     """The records in a range of a file. Only members that state their length allow part of one.
 
-    Raises ``ValueError``, ``EOFError``, ``BadGzipFile`` or ``zlib.error`` if the archive is damaged.
+    Raises ``ValueError``, ``EOFError``, ``BadGzipFile`` or ``zlib.error`` on a damaged archive.
     """
     while start < stop:
         source.seek(start)

@@ -6,7 +6,7 @@ header field of that name, with or without the prefix: ``target_uri`` is WARC-Ta
 ``content_type`` is Content-Type. ``record_type`` is WARC-Type.
 
 Filters on header columns are decided before a block is touched. A block is inflated only if its
-record passes them and the schema asks for a part of it.
+record passes them and the schema asks for a part of it. Use it through ``warc.read_warc``.
 """
 
 from __future__ import annotations

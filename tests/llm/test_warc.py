@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from hashlib import sha1
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import datasource as api
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,8 @@ def test_one_frame_can_be_filtered_in_several_ways(spark, tmp_path):
         ("target_uri IS NULL AND length(payload) = 2", [b"hi"]),
     ]:
         assert [row.payload for row in records.where(condition).collect()] == payloads
+    kinds = (records.where(records.record_type == kind) for kind in ("response", "warcinfo"))
+    assert tuples(DataFrame.union(*kinds).select("payload")) == [(b"body",), (b"hi",)]
 
 
 @pytest.mark.parametrize(
@@ -96,13 +99,15 @@ def test_archives_of_other_writers_are_read(tmp_path, content):
     assert read_all(reader(tmp_path / "a.warc.gz", [wanted])) == [response]
 
 
-def test_a_rejected_records_payload_is_never_inflated(tmp_path):
+def test_a_rejected_records_payload_is_never_inflated(spark, tmp_path):
     broken = bytearray(compressed_record({"WARC-Type": "resource"}, random.randbytes(9000), 1))
     broken[5000] ^= 0xFF
     sound = compressed_record({"WARC-Type": "metadata"}, b"note", 1)
     (tmp_path / "a.warc.gz").write_bytes(sound + broken + sound)
     unwanted = api.EqualTo(("record_type",), "resource")
     assert read_all(reader(tmp_path, [api.Not(unwanted)])) == [("metadata", None, b"note")] * 2
+    wanted = warc.read_warc(spark, str(tmp_path), where="record_type <> 'resource'")
+    assert tuples(wanted.select("payload")) == [(b"note",)] * 2
     with pytest.raises(ValueError, match="damaged archive"):
         read_all(reader(tmp_path))
 
