@@ -37,7 +37,8 @@ def close_pairs(
             within &= ~_add(counters, *mismatches)
         # A block is abandoned once all its lanes have exceeded the radius.
         alive = np.flatnonzero(within)
-        rows, blocks, within, counters = rows[alive], blocks[alive], within[alive], counters[:, alive]
+        rows, blocks, within = rows[alive], blocks[alive], within[alive]
+        counters = counters[:, alive]
     survivors, lanes = np.nonzero(_bits(within))
     return rows[survivors], blocks[survivors] * _LANES + lanes
 

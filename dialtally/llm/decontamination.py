@@ -99,7 +99,9 @@ class _Shard:
     def __init__(self, texts: list[bytes]):
         self._words = Words(texts, ALPHANUMERIC_LOWER)
         self._vocabulary, numbers = self._words.numbered()
-        self._index = FmIndex(np.insert(numbers + _FIRST_WORD, self._words.bounds[1:], _DOCUMENT_END))
+        self._index = FmIndex(
+            np.insert(numbers + _FIRST_WORD, self._words.bounds[1:], _DOCUMENT_END)
+        )
         self._document_ends = self._words.bounds[1:] + np.arange(len(texts))
         self._starts = self._ends = np.empty(0, np.int64)
         self._items = [set() for _ in texts]

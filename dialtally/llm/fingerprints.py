@@ -35,8 +35,8 @@ def compare_versions(
 ) -> DataFrame:
     """Fingerprint each ``text`` and compare it with the texts in the ``versions`` columns.
 
-    Returns ``doc_id``, the kept columns, the text's ``fingerprint``, and per version a struct of the
-    same name, with
+    Returns ``doc_id``, the kept columns, the text's ``fingerprint``, and per version a struct of
+    the same name, with
 
     * that version's ``fingerprint``;
     * ``removed`` and ``added``, the digests of the paragraphs that it lacks and that only it has;
@@ -208,7 +208,9 @@ def _update(cells: Column, plus: Column, minus: Column) -> Column:
 
 def _combine(cell: Column, count: Column, digests: Column, checks: Column) -> Column:
     return _cell(
-        cell["count"] + count, cell["digests"].bitwiseXOR(digests), cell["checks"].bitwiseXOR(checks)
+        cell["count"] + count, cell[
+            "digests"
+        ].bitwiseXOR(digests), cell["checks"].bitwiseXOR(checks)
     )
 
 

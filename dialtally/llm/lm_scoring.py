@@ -111,7 +111,7 @@ class LanguageModel:
             .groupBy("row")
             .agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
         )
-        whole = scored.drop("rare_words").join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
+        whole = scored.join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
         smoothed_total = self.tokens + self.distinct_tokens + 1
         return whole.selectExpr(
             "doc_id",
@@ -137,7 +137,9 @@ def fit_language_model(docs: DataFrame, settings: Settings | None = None) -> Lan
     for shape, *totals in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
         tokens[shape], distinct[shape] = totals
 
-    lexicon = _Lexicon(_commonest(counts, settings), tokens + distinct, documents, settings.named_words)
+    lexicon = _Lexicon(
+        _commonest(counts, settings), tokens + distinct, documents, settings.named_words
+    )
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     network = Gru(lexicon.masses, lexicon.end, settings.hidden, settings.classes)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(_AVERAGING_POINTS[-1]))

@@ -63,10 +63,10 @@ def fit_quality(
 ) -> QualityModel:
     """Learn what sets the documents listed in ``trusted.doc_id`` apart from all of ``docs``.
 
-    The network is fitted on at most ``sample_rows`` trusted and as many unlabelled documents, picked
-    by hash. The ``prior``, the share of good documents, is estimated over all of them unless it is
-    given. Null, repeated and unknown ids in ``trusted`` have no effect. With fewer than two trusted
-    documents there is nothing to learn, and the model scores every text 0.5.
+    The network is fitted on at most ``sample_rows`` trusted and as many unlabelled documents,
+    picked by hash. The ``prior``, the share of good documents, is estimated over all of them unless
+    it is given. Null, repeated and unknown ids in ``trusted`` have no effect. With fewer than two
+    trusted documents there is nothing to learn, and the model scores every text 0.5.
     """
     marks = pick(trusted, "doc_id").distinct()
     measured = materialize(map_texts(docs, _signal_lists, "signals ARRAY<DOUBLE>"))

@@ -57,7 +57,8 @@ def measure(texts: Sequence[bytes]) -> np.ndarray:
 def _repeats(words: Words, hashes: np.ndarray, length: int) -> list[np.ndarray]:
     """Per text, how often runs of this many words repeat: all together, and the commonest one."""
     starts = words.window_starts(length)
-    keys = np.sort(words.text_of(starts) << 40 | gram_hashes(hashes, starts, length) >> 24 & 2**40 - 1)
+    short_hashes = (gram_hashes(hashes, starts, length) >> 24) & (2**40 - 1)
+    keys = np.sort(words.text_of(starts) << 40 | short_hashes)
     heads = run_starts(keys)
     owners, repeats = keys[heads] >> 40, np.diff(heads, append=len(keys)) - 1
     commonest = np.zeros(len(words.counts), np.int64)

@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -61,7 +61,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     rows = docs.toDF(*(f"_{place}" for place in range(len(docs.columns))))
     doc_id, text = (f"_{docs.columns.index(name)}" for name in ("doc_id", "text"))
     kept = rows.join(chosen, F.expr(f"{doc_id} = component_id"), "left_semi")
-    ranked = kept.withColumn("copy", F.expr(f"row_number() OVER (PARTITION BY {doc_id} ORDER BY {text})"))
+    ranked = kept.withColumn("copy", F.row_number().over(Window.partitionBy(doc_id).orderBy(text)))
     return ranked.where("copy = 1").drop("copy").toDF(*docs.columns)
 
 
@@ -69,8 +69,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, keep: Sequence[str] =
     """``doc_id``, the kept columns, and the ``fingerprint`` as a signed 64-bit integer.
 
     A shingle is ``shingle_words`` words between ASCII white space, with A-Z lowered, joined by
-    spaces. A shorter text is one shingle. A bit is set if it is set in the XXH64 hashes of more than
-    half of the shingles, repeats included.
+    spaces. A shorter text is one shingle. A bit is set if it is set in the XXH64 hashes of more
+    than half of the shingles, repeats included.
     """
 
     def compute(texts: list[bytes]) -> list[np.ndarray]:

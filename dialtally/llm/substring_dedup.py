@@ -170,7 +170,9 @@ def _tiles(repeats: DataFrame, window: int) -> DataFrame:
         .distinct()
         .withColumn("skipped", F.expr("start + windows") - windows_so_far)
         .groupBy(*copy, "skipped")
-        .agg(F.expr("min(start + shift) AS low"), F.expr("max(start + shift + windows - 1) AS high"))
+        .agg(
+            F.expr("min(start + shift) AS low"), F.expr("max(start + shift + windows - 1) AS high")
+        )
     )
     grid = f"sequence(low - low % {window}, high + {window - 1}, {window})"
     return passages.selectExpr("*", f"explode({grid}) AS point").selectExpr(

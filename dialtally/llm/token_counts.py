@@ -53,7 +53,9 @@ class Unigram:
         if np.array_equal(scores, scores.round()):
             weights = 1 / np.arange(1, len(ids) + 1)
             scores = np.log(weights / weights.sum())
-        pieces = (piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ") for piece in model.id_to_piece(ids))
+        pieces = (
+            piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ") for piece in model.id_to_piece(ids)
+        )
         return cls(dict(zip(pieces, scores.tolist(), strict=True)))
 
     def count(self, pre_tokens: pa.BinaryArray) -> np.ndarray:

@@ -74,7 +74,9 @@ def write_token_files(
 
     claim_folder(spark, folder)
     rows = task_input(docs).where("doc_id IS NOT NULL").drop("kept")
-    ranged = rows.repartitionByRange(files, "doc_id") if files else rows.repartitionByRange("doc_id")
+    ranged = rows.repartitionByRange(
+        files, "doc_id"
+    ) if files else rows.repartitionByRange("doc_id")
     ordered = ranged.sortWithinPartitions("doc_id", "text")
     # This window sees one row per file.
     start = F.sum("tokens").over(Window.orderBy("first_doc_id")) - F.col("tokens")
@@ -98,7 +100,9 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
                 for doc_ids, bounds, ids in TokenFile(source).scan():
                     inner = bounds - bounds[0]
                     lists = byte_strings(ids, 4 * inner) if packed else nested(ids, inner)
-                    yield layout.batch(doc_ids, entry["start"] + bounds[:-1], np.diff(bounds), lists)
+                    yield layout.batch(
+                        doc_ids, entry["start"] + bounds[:-1], np.diff(bounds), lists
+                    )
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, layout.spark)

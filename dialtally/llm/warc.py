@@ -122,7 +122,9 @@ def list_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
     revisits = records("revisit", "refers_to STRING").withColumnRenamed("refers_to", "record_id")
     targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    resolved = salted_join(materialize(revisits), targets, ["record_id"], "left", spread_by=["page_id"])
+    resolved = salted_join(
+        materialize(revisits), targets, ["record_id"], "left", spread_by=["page_id"]
+    )
     both = responses.unionByName(resolved, allowMissingColumns=True)
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

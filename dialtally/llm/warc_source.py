@@ -132,7 +132,9 @@ class WarcReader(api.DataSourceReader):
         found = [system.get_file_info(root)]
         if not found[0].is_file:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
-            found = [file for file in listed if file.is_file and file.path.endswith(_ARCHIVE_SUFFIXES)]
+            found = [
+                file for file in listed if file.is_file and file.path.endswith(_ARCHIVE_SUFFIXES)
+            ]
         for file in sorted(found, key=lambda file: file.path):
             cuts, splits = [], file.path + SPLITS_SUFFIX
             if file.size > self._partition_bytes and system.get_file_info(splits).is_file:

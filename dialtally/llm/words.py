@@ -96,7 +96,7 @@ class Words:
 
 
 def gram_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A hash of each run of words, from the words' hashes. It does not depend on the run's place."""
+    """A hash of each run of words, from the words' hashes. Equal runs hash alike anywhere."""
     base = 0x9E3779B97F4A7C15
     powers = np.full(len(hashes), base, np.uint64).cumprod()
     inverses = np.full(len(hashes), pow(base, -1, 2**64), np.uint64).cumprod()

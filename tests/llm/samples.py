@@ -1,4 +1,4 @@
-"""Small corpora for the text operators. All texts, the broken ones too, are made up for the tests."""
+"""Small corpora for the text operators. All texts, the broken ones too, are made up."""
 
 import random
 
@@ -43,7 +43,9 @@ def prose(seed, count):
 def junk(seed, count):
     """Such words shouted, buried in symbols or stuttered."""
     drawn = words(seed, count)
-    styles = ["!! ".join(drawn).upper(), "*** ".join(drawn), " ".join(sorted(drawn[:4] * (count // 4)))]
+    styles = [
+        "!! ".join(drawn).upper(), "*** ".join(drawn), " ".join(sorted(drawn[:4] * (count // 4)))
+    ]
     return styles[seed % len(styles)]
 
 

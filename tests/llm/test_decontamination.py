@@ -20,7 +20,9 @@ def test_suffixes_are_sorted(symbols):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(0, 6), min_size=1, max_size=3))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(0, 6), min_size=1, max_size=3)
+)
 def test_every_occurrence_is_located(symbols, phrase):
     index = FmIndex(np.array(symbols))
     [first], [count] = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -49,7 +51,9 @@ def brute_force(rows, items, window):
 
 def assert_matches_brute_force(spark, rows, items, window, **options):
     found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS), window, **options)
-    assert tuples(found.drop("spans", "clean_text")) == tuples(list(brute_force(rows, items, window)))
+    assert tuples(found.drop("spans", "clean_text")) == tuples(
+        list(brute_force(rows, items, window))
+    )
 
 
 def test_many_shards_against_many_blocks(spark):
@@ -57,9 +61,13 @@ def test_many_shards_against_many_blocks(spark):
 
     def texts(count, longest):
         lengths = (draw.randrange(longest) for _ in range(count))
-        return [(at, "-".join(draw.choices("aAbcé", k=length))) for at, length in enumerate(lengths)]
+        return [
+            (at, "-".join(draw.choices("aAbcé", k=length))) for at, length in enumerate(lengths)
+        ]
 
-    assert_matches_brute_force(spark, texts(60, 50), texts(30, 14), 5, shard_bytes=400, block_items=3)
+    assert_matches_brute_force(
+        spark, texts(60, 50), texts(30, 14), 5, shard_bytes=400, block_items=3
+    )
 
 
 def test_odd_documents_against_odd_items(spark):

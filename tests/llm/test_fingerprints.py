@@ -54,7 +54,9 @@ def test_stored_fingerprints_alone_show_small_differences(spark):
     old = lines(range(300))
     rows = [(0, old, lines(range(2, 301))), (1, old, old), (2, old, "")]
     compared = fingerprints.compare_versions(frame(spark, rows, PAIRS), ["new"])
-    stored = frame(spark, tuples(compared.select("doc_id", "fingerprint", "new.fingerprint")), PAIRS)
+    stored = frame(
+        spark, tuples(compared.select("doc_id", "fingerprint", "new.fingerprint")), PAIRS
+    )
     stored = stored.toDF("doc_id", "old", *stored.columns[2:])
     changes = fingerprints.compare_fingerprints(F.col("old"), F.col("new"))
     assert tuples(stored.select("doc_id", changes)) == [

@@ -65,7 +65,9 @@ def test_counts_are_exact_beyond_the_broadcast_words(spark, sample_rows, trainin
         seen = [counts[token] for token in tokens(text)]
         base = sum(math.log10((count + 1) / total) for count in seen)
         expected.append((doc_id, len(seen), len(seen) - seen.count(0), base))
-    scored = model.score(frame(spark, rows)).select("doc_id", "n_tokens", "n_known", "base_score", "score")
+    scored = model.score(frame(spark, rows)).select(
+        "doc_id", "n_tokens", "n_known", "base_score", "score"
+    )
     for (*counted, base, score), wanted in zip(tuples(scored), tuples(expected), strict=True):
         assert (*counted, pytest.approx(base)) == wanted
         assert -math.inf < score < 0

@@ -30,7 +30,9 @@ def test_odd_rows_get_a_score_from_their_text_alone(spark, model):
     scored = model.score(frame(spark, odd_rows()), keep=["text", "score"]).collect()
     assert len(scored) == len(odd_rows())
     assert all(0 <= row.score <= 1 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({r.text or "" for r in scored})
+    assert len(
+        {(row.text or "", row.score) for row in scored}
+    ) == len({r.text or "" for r in scored})
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["no rows", "odd rows"])

@@ -24,7 +24,11 @@ def test_byte_bpe_digests(spark, data_dir, sample_rows):
     vocabulary = byte_bpe.ByteBpe.from_file(queries.tokenizer_file(queries.BYTE_BPE_FILE))
     encoded = vocabulary.encode([text.encode() for _, text in sample_rows]).to_pylist()
     expected = [
-        (doc_id, len(ids), *(sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), text)))
+        (
+            doc_id,
+            len(ids),
+            *(sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), text)),
+        )
         for (doc_id, text), ids in zip(sample_rows, encoded, strict=True)
     ]
     assert tuples(queries.byte_bpe_round_trip(spark, str(data_dir / "sf0.001"))) == tuples(expected)

@@ -44,7 +44,9 @@ def clustered(seed, count):
     """Distinct fingerprints a few bits around three centres."""
     draw = random.Random(seed)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
-    noise = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(count))
+    noise = (
+        sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(count)
+    )
     return list({signed(draw.choice(centres) ^ flips) for flips in noise})
 
 
