@@ -1,4 +1,4 @@
-"""The call checkpoints: each tenant's last good run and the newest executions that it has counted."""
+"""The call checkpoints: each tenant's last good run and its newest counted executions."""
 
 from __future__ import annotations
 

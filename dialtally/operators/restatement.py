@@ -75,7 +75,8 @@ def plan_scans(cutoffs: DataFrame) -> list[Scan]:
     Most are ``current``, and are read from the month of the median cutoff. The ``dormant`` ones
     before that month, and the ``full`` ones without a cutoff, get scans of their own.
     """
-    months = cutoffs.groupBy("channel", F.expr("year(cutoff) * 12 + month(cutoff) - 1 AS month")).agg(
+    month_number = F.expr("year(cutoff) * 12 + month(cutoff) - 1 AS month")
+    months = cutoffs.groupBy("channel", month_number).agg(
         F.expr("count(*) AS accounts"), F.expr("min(tenant) AS low"), F.expr("max(tenant) AS high")
     )
     months, scans = months.collect(), []

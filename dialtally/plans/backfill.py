@@ -57,8 +57,12 @@ def backfill_days(
     )
 
     in_range = F.ifnull(F.col("call_date").between(first_day, last_day), F.lit(False))
-    calls = measured_calls(_settled(sessions.rows, covered), source.vocabulary, lenient=rules.lenient)
-    recounted = hourly_rollup(with_dimensions(filter_afterwards(calls, in_range), source.vocabulary))
+    calls = measured_calls(
+        _settled(sessions.rows, covered), source.vocabulary, lenient=rules.lenient
+    )
+    recounted = hourly_rollup(
+        with_dimensions(filter_afterwards(calls, in_range), source.vocabulary)
+    )
     stored = consolidate(history.rollup)
     untouched = join_tenants(stored.where(in_range), covered.select("tenant"), "left_anti")
     rollup = stored.where(~in_range).unionByName(untouched).unionByName(as_stored(recounted))

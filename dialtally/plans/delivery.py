@@ -42,7 +42,7 @@ def deliver(calls: Snapshot, billing: Snapshot, folder: str) -> None:
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tenant's main figures from all three delivered files, to check them against each other."""
+    """Each tenant's main figures from the three delivered files, to hold against each other."""
     lines = read_cells(spark, f"{folder}/{ROLLUP_FILE}").groupBy("tenant")
     rollup = lines.agg(
         F.expr("count(*) AS csv_rows"),

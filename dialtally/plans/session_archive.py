@@ -64,7 +64,8 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     last = _last_load(spark, archive)
     if last is None:
         raise LookupError(f"{archive} holds no load")
-    schema = StructType.fromJson(last.schema).add("load_number", "integer").add("arrival_date", "date")
+    schema = StructType.fromJson(last.schema)
+    schema = schema.add("load_number", "integer").add("arrival_date", "date")
     return spark.read.schema(schema).parquet(f"{archive}/{_TABLE}")
 
 

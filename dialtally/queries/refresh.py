@@ -70,7 +70,9 @@ def dashboard_reset_republish(
     tables, state = Tables(spark, folder), store_at(spark, output)
     stored, hour_before = rollup_lines(tables["stored_rollup"]), run_time - timedelta(hours=1)
     published = {
-        "value_before": call_refresh.rebuild_dashboard(stored, tables.vocabulary, state, hour_before),
+        "value_before": call_refresh.rebuild_dashboard(
+            stored, tables.vocabulary, state, hour_before
+        ),
         "value_after": call_refresh.reset_tenants(tables, state, run_time),
     }
     keys = ["section", "label", "metric"]
@@ -81,7 +83,8 @@ def dashboard_reset_republish(
         for name, saved in published.items()
     )
     is_company = F.expr("section = 'company' AND label = tenant")
-    compared = before.join(after, keys, "full").join(_without_checkpoint(tables), is_company, "left")
+    both = before.join(after, keys, "full")
+    compared = both.join(_without_checkpoint(tables), is_company, "left")
     return compared.selectExpr(*keys, *published, "tenant IS NOT NULL AS reset")
 
 
@@ -121,7 +124,8 @@ def session_archive_load(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Archive the calls up to the day before, up to now twice over, and the rest; list them all."""
-    sessions, archive = spark.read.parquet(f"{folder}/call_sessions.parquet"), output or work_folder(spark)
+    sessions = spark.read.parquet(f"{folder}/call_sessions.parquet")
+    archive = output or work_folder(spark)
     for up_to in (run_time - timedelta(days=1), run_time, run_time, None):
         archive_sessions(sessions, archive, up_to)
     return read_archive(spark, archive).selectExpr(

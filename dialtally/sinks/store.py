@@ -153,7 +153,8 @@ class Store:
             "notes": snapshot.notes,
             "tables": {name: asdict(table) for name, table in snapshot.tables.items()},
         }
-        self._location(f"commits/{snapshot.version:010d}.json").create(json.dumps(manifest).encode())
+        file = self._location(f"commits/{snapshot.version:010d}.json")
+        file.create(json.dumps(manifest).encode())
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, commit, and return the table as written."""

@@ -45,7 +45,9 @@ def append(folder, **tables):
     """Add one file to each of these tables of a folder."""
     for name, records in tables.items():
         (folder / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(stored_table(name, records), folder / f"{name}.parquet" / f"{next(_ids)}.parquet")
+        pq.write_table(
+            stored_table(name, records), folder / f"{name}.parquet" / f"{next(_ids)}.parquet"
+        )
 
 
 def evaluate(spark, function, values, value_type="STRING"):

@@ -31,7 +31,11 @@ def test_drift_is_out_of_reach_from_exactly_three_days(report):
     stored = {f"2024-05-{day:02}": {"cost": 1} for day in (7, 8, 10)} | {"2024-05-20": {}}
     costs = {7: "1.000001", 8: "2", 9: "0", 10: "1"}
     bills = [call_bill("a", (2024, 5, day), cost=cost) for day, cost in costs.items()]
-    rows = report("ledger_drift_audit", stored_ledger=[("a", json.dumps({"call": stored}))], call_billing=bills)
+    rows = report(
+        "ledger_drift_audit",
+        stored_ledger=[("a", json.dumps({"call": stored}))],
+        call_billing=bills,
+    )
     assert sorted(tuples(rows, "day(bill_date)", *rows.columns[3:])) == [
         (7, "changed", 1, 1.000001, True),
         (8, "changed", 1, 2, False),
@@ -59,14 +63,18 @@ def test_reconciliation_takes_the_first_status_that_applies(report):
 def test_only_days_with_calls_are_allocated_and_refunds_too(report):
     calls = [on(1, campaign="x", code="PTP"), on(1, campaign="x", code="PTP"), on(1, campaign="y")]
     calls += [on(2, campaign="y"), on(4, campaign="y")]
-    bills = [call_bill("acme", (2024, 5, day), cost=c) for day, c in {1: "9", 2: "-1", 3: "50"}.items()]
+    bills = [
+        call_bill("acme", (2024, 5, day), cost=c) for day, c in {1: "9", 2: "-1", 3: "50"}.items()
+    ]
     rows = report("campaign_cost_allocation", call_sessions=calls, call_billing=bills)
     assert tuples(rows) == [("acme", "x", 2, 2, 6, 3), ("acme", "y", 3, 0, 2, None)]
 
 
 def test_the_fiscal_trend_restarts_in_april_and_sees_gaps(report):
     costs = {"2024-03-31": "1.005", "2024-04-01": "2.015", "2024-06-01": "0.01", "2024-06-02": "0"}
-    rows = report("billing_fiscal_trend", call_billing=[call_bill("a", d, cost=c) for d, c in costs.items()])
+    rows = report(
+        "billing_fiscal_trend", call_billing=[call_bill("a", d, cost=c) for d, c in costs.items()]
+    )
     assert tuples(rows, "month(month_start)", *rows.columns[3:]) == [
         (3, 2023, 1.0, 0, 1.0, 1),
         (4, 2024, 2.02, 1.0, 2.02, 1),
@@ -75,10 +83,18 @@ def test_the_fiscal_trend_restarts_in_april_and_sees_gaps(report):
 
 
 def test_a_leap_day_is_backfilled_into_every_period_that_holds_it(report):
-    rows = report("billing_period_backfill", call_billing=[call_bill("a", "2024-02-29", 3, "0.125")])
+    rows = report(
+        "billing_period_backfill", call_billing=[call_bill("a", "2024-02-29", 3, "0.125")]
+    )
     periods = {
         2: ["today", "this_week", "current_month", "rolling_12m", "this_year"],
-        3: ["last_month_same_date", "last_month_total", "last_month_same_day", "rolling_12m", "this_year"],
+        3: [
+            "last_month_same_date",
+            "last_month_total",
+            "last_month_same_day",
+            "rolling_12m",
+            "this_year",
+        ],
         4: ["rolling_12m", "last_year"],
     }
     expected = [(month, name, 3, 0.12, 0, 0) for month, names in periods.items() for name in names]
@@ -102,7 +118,9 @@ def test_a_floor_binds_only_above_the_rounded_figure(report):
 def test_a_rejected_document_gets_the_first_reason_that_applies(report):
     days = [(0, None, 1), (10_000, 13, 1), (9999, 13, 0), (2023, 2, 29), (2024, 2, 29), (1, 1, 1)]
     bills = [sms_bill("a", day, n, None, production_cost="0.5") for n, day in enumerate(days)]
-    assert tuples(report("billing_rejected_documents", sms_billing=bills), "quantity", "reason", "cost") == [
+    assert tuples(
+        report("billing_rejected_documents", sms_billing=bills), "quantity", "reason", "cost"
+    ) == [
         (0, "missing_field", 0.5),
         (1, "bad_year", 0.5),
         (2, "bad_month", 0.5),
@@ -111,7 +129,9 @@ def test_a_rejected_document_gets_the_first_reason_that_applies(report):
 
 
 def test_only_equal_charges_of_an_active_day_are_repeats(report):
-    bills = [call_bill("a", "2024-05-01", cost=c) for c in ("1.5", "1.5", "1.5", "1.500001", "0", "0")]
+    bills = [
+        call_bill("a", "2024-05-01", cost=c) for c in ("1.5", "1.5", "1.5", "1.500001", "0", "0")
+    ]
     assert tuples(report("billing_duplicate_audit", call_billing=bills)) == [
         ("a", "call", date(2024, 5, 1), bills[0]["doc_id"], 3, 3.0)
     ]
@@ -119,20 +139,28 @@ def test_only_equal_charges_of_an_active_day_are_repeats(report):
 
 def test_a_single_missing_leap_day_is_a_gap(report):
     bills = [call_bill("a", day) for day in ("2024-02-27", "2024-02-28", "2024-03-01")]
-    rows = report("billing_gap_audit", call_billing=bills, sms_billing=[sms_bill("a", "2024-02-29")])
+    rows = report(
+        "billing_gap_audit", call_billing=bills, sms_billing=[sms_bill("a", "2024-02-29")]
+    )
     assert tuples(rows) == [("a", "call", date(2024, 2, 29), date(2024, 2, 29), 1)]
 
 
 def test_a_null_struct_copies_null_fields_but_not_empty_ones(report):
-    calls = [call(), {**call(), "call_info": None}, call(code=""), call(stored=None), call(stored=None)]
+    calls = [
+        call(), {**call(), "call_info": None}, call(code=""), call(stored=None), call(stored=None)
+    ]
     rows = report("duplicate_call_audit", call_sessions=calls)
     ids = calls[0]["session_id"], calls[1]["session_id"]
     assert tuples(rows, "first_session_id", "last_session_id", "copies") == [(*ids, 2)]
 
 
 def test_executions_match_only_within_a_tenant_however_often_polled(report):
-    polls = [poll("a", "e1", day) for day in ("2024-05-02", "2024-05-01", None)] + [poll("a", "e2", None)]
-    calls = [answered("a", "e1", duration="5", code="PTP"), call("b", "e1"), call("a"), call("a", "")]
+    polls = [
+        poll("a", "e1", day) for day in ("2024-05-02", "2024-05-01", None)
+    ] + [poll("a", "e2", None)]
+    calls = [
+        answered("a", "e1", duration="5", code="PTP"), call("b", "e1"), call("a"), call("a", "")
+    ]
     rows = report("execution_summary", executions=polls, call_sessions=calls)
     assert tuples(rows, *rows.columns[:3], "unix_seconds(created_at)", *rows.columns[4:8]) == [
         ("a", "", "orphan", None, 2, 0, 0, 0),
@@ -144,12 +172,16 @@ def test_executions_match_only_within_a_tenant_however_often_polled(report):
 
 def test_a_call_stored_exactly_at_the_checkpoint_is_not_fresh(report):
     at, after = "2024-05-22 00:00", "2024-05-22 00:00:00.000001"
-    calls = [call(name, batch, time) for name in "ab" for batch in ("new", "old") for time in (at, after)]
+    calls = [
+        call(name, batch, time) for name in "ab" for batch in ("new", "old") for time in (at, after)
+    ]
     rows = report(
         "refresh_gap_audit",
         tenants=list(map(tenant, "abc")),
         call_checkpoints=[(name, utc(at), None) for name in "ab"],
-        executions=[poll("a", "new", "2024-05-19 16:30:00.000001"), poll("b", "new", "2024-05-19 16:30")],
+        executions=[
+            poll("a", "new", "2024-05-19 16:30:00.000001"), poll("b", "new", "2024-05-19 16:30")
+        ],
         call_sessions=calls,
     )
     assert tuples(rows) == [("a", "new_executions", 2, 2, 1, 1), ("b", "late_sessions", 2, 2, 0, 0)]
@@ -165,21 +197,35 @@ def test_flaws_are_counted_after_the_language_fallback(report):
 
 
 def test_the_two_readings_differ_only_where_the_result_does(report):
-    calls = [call(start="2024-01-05T04:59:59"), call(start="2024-1-5 5:0:0"), call(stored=None, duration=" 1")]
+    calls = [
+        call(start="2024-01-05T04:59:59"),
+        call(start="2024-1-5 5:0:0"),
+        call(stored=None, duration=" 1"),
+    ]
     calls += [call(duration=str(2**31 - 1)), call(duration=str(2**31))]
     calls += [call(answer="x", status="completed\t"), call(code=" PTP"), call(code=" unheard of")]
-    assert tuples(report("strict_lenient_diff", call_sessions=calls)) == [("acme", 8, 1, 1, 1, 1, 1)]
+    assert tuples(
+        report("strict_lenient_diff", call_sessions=calls)
+    ) == [("acme", 8, 1, 1, 1, 1, 1)]
 
 
 def test_a_call_counts_in_sixteen_cells_of_the_cube(report):
-    rows = report("call_drilldown_cube", call_sessions=[on(1, flag="All"), call(start="2024-04-30 23:59:59")])
+    rows = report(
+        "call_drilldown_cube", call_sessions=[on(1, flag="All"), call(start="2024-04-30 23:59:59")]
+    )
     assert tuples(rows, "count(*)", "sum(total)") == [(28, 32)]
     by_use_case = rows.where("call_month = 'All' AND region = 'All' AND language = 'All'")
     assert tuples(by_use_case, "use_case", "total") == [("ALL", 1), ("All", 2), ("UNKNOWN", 1)]
 
 
 def test_padded_codes_stay_apart_in_the_mix(report):
-    calls = [answered("a", code="ptp"), call("b", code="PTP"), call(code="PTP "), call(code="NC"), call(code="")]
+    calls = [
+        answered("a", code="ptp"),
+        call("b", code="PTP"),
+        call(code="PTP "),
+        call(code="NC"),
+        call(code=""),
+    ]
     assert tuples(report("disposition_mix", call_sessions=calls)) == [
         ("UNKNOWN", "NC", "negative", 1, 1, 1, 0.25),
         ("UNKNOWN", "PTP ", "other", 1, 1, 1, 0.25),
@@ -189,7 +235,9 @@ def test_padded_codes_stay_apart_in_the_mix(report):
 
 def test_each_source_is_read_by_its_own_rules(report):
     feed = [message(1, Duration=" 5"), message(1, Duration=" 5"), (2, "acme", "{}")]
-    rows = report("mixed_source_daily_calls", call_sessions=[on(1, duration=" 5")], session_feed=feed)
+    rows = report(
+        "mixed_source_daily_calls", call_sessions=[on(1, duration=" 5")], session_feed=feed
+    )
     assert tuples(rows, "total", "duration_sec", "from_feed") == [(2, 5, 1)]
 
 

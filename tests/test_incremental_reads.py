@@ -33,7 +33,11 @@ def test_executions_beyond_the_id_limit_are_counted_once(spark, store, tmp_path)
     assert refresh(NOON) == (5100, 5000, "e0100", 100)
     append(tmp_path, call_sessions=[call("acme", "e5000", "2024-05-22 12:30")])
     assert refresh(ONE) == (5101, 5000, "e0100", 0)
-    append(tmp_path, executions=[poll("acme", "a", "2024-05-22 13:30")], call_sessions=[call("acme", "a")])
+    append(
+        tmp_path,
+        executions=[poll("acme", "a", "2024-05-22 13:30")],
+        call_sessions=[call("acme", "a")],
+    )
     assert refresh(TWO) == (5102, 5000, "a", 1)
 
 
@@ -72,9 +76,15 @@ def test_a_night_reads_and_shuffles_recent_charges_only(spark, tmp_path, broadca
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     active = json.dumps({channel: {"2024-05-20": {"cost": 1}} for channel in ("call", "sms")})
-    calls_only, dormant = (json.dumps({"call": {day: {"cost": 1}}}) for day in ("2024-05-20", "1001-01-10"))
-    ledgers = {f"t{number:03}": calls_only for number in range(500)} | {"t250": active, "z": dormant}
-    old_days = [(1000 + number // 100, 1 + number % 10, 1 + number // 10 % 10) for number in range(HISTORY)]
+    calls_only, dormant = (
+        json.dumps({"call": {day: {"cost": 1}}}) for day in ("2024-05-20", "1001-01-10")
+    )
+    ledgers = {
+        f"t{number:03}": calls_only for number in range(500)
+    } | {"t250": active, "z": dormant}
+    old_days = [
+        (1000 + number // 100, 1 + number % 10, 1 + number // 10 % 10) for number in range(HISTORY)
+    ]
     append(
         tmp_path,
         tenants=list(map(tenant, ledgers)),
@@ -93,4 +103,6 @@ def test_a_night_reads_and_shuffles_recent_charges_only(spark, tmp_path, broadca
     with measuring(session) as night:
         saved = restate_ledger(tables, saved, utc("2024-05-22 16:30"))
     assert max(night.read, night.shuffled) < HISTORY / 2
-    assert ("t007", "full", 1) in tuples(saved.read(BILLING_OUTCOMES), "tenant", "outcome", "documents")
+    assert ("t007", "full", 1) in tuples(
+        saved.read(BILLING_OUTCOMES), "tenant", "outcome", "documents"
+    )

@@ -83,7 +83,9 @@ def test_loads_add_files_and_a_refresh_reads_the_archive(spark, store, tmp_path)
     assert first_files == {path: path.stat().st_mtime_ns for path in first_files}
 
     archived = read_archive(spark, str(archive))
-    assert tuples(archived, "load_number", "day(arrival_date)") == [(1, 21), (1, None), (2, 21), (2, 22)]
+    assert tuples(
+        archived, "load_number", "day(arrival_date)"
+    ) == [(1, 21), (1, None), (2, 21), (2, 22)]
     assert tuples(archived.select(sessions.columns)) == tuples(sessions)
     tables = source(spark, tenants=[tenant("acme")], executions=[])
     tables.given["call_sessions"] = Tables(spark, str(archive))
@@ -121,7 +123,9 @@ def test_only_a_damaged_call_file_stops_an_import(spark, tmp_path):
         with pytest.raises(DamagedStateFile):
             import_checkpoint_files(str(call_file), str(billing_file), *stores)
     assert [store.current().version for store in stores] == [0, 0]
-    assert checkpoint_report(*import_checkpoint_files(f"{call_file}x", f"{billing_file}x", *stores)).isEmpty()
+    assert checkpoint_report(
+        *import_checkpoint_files(f"{call_file}x", f"{billing_file}x", *stores)
+    ).isEmpty()
 
     call_file.write_text(json.dumps({"acme": "2024-05-21T12:00:00.5"}, indent=2))
     imported = import_checkpoint_files(str(call_file), str(billing_file), *stores)
