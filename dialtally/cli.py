@@ -87,9 +87,7 @@ def backfill_days(source: Tables, store: Store, options: Namespace) -> None:
 
 def archive_sessions(source: Tables, store: Store, options: Namespace) -> None:
     """Add the calls stored since the last load to an archive kept by arrival day."""
-    sessions = source.spark.read.load(
-        f"{options.input}/call_sessions.{options.format}", options.format
-    )
+    sessions = source.with_all_fields("call_sessions")
     session_archive.archive_sessions(sessions, store.folder, options.run_time)
 
 

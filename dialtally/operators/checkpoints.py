@@ -32,10 +32,10 @@ def latest_sightings(executions: DataFrame) -> DataFrame:
     return executions.groupBy(*EXECUTION).agg(F.expr("max(created_at) AS created_at"))
 
 
-def of_tenants(executions: DataFrame, tenants: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The executions of these tenants, or with ``left_anti`` those of all others."""
+def of_tenants(executions: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The sightings of these tenants' executions."""
     names = tenants.select("tenant")
-    return spread_join(executions, names, ["tenant"], how, spread_by=executions.columns)
+    return spread_join(executions, names, ["tenant"], "left_semi", spread_by=executions.columns)
 
 
 def newest_executions(
@@ -80,9 +80,10 @@ def advance(
     ]
     if not overfull.isEmpty():
         dated = _dated(held.join(overfull, "tenant", "left_semi"), executions)
-        parts.append(_as_lists(_newest(dated.unionByName(of_tenants(gained, overfull)), limit)))
-        held = held.join(overfull, "tenant", "left_anti")
-        gained = of_tenants(gained, overfull, "left_anti")
+        # There is at most one overfull tenant per ``limit`` ids, few enough to be broadcast.
+        dated = dated.unionByName(gained.join(overfull, "tenant", "left_semi"))
+        parts.append(_as_lists(_newest(dated, limit)))
+        held, gained = (rows.join(overfull, "tenant", "left_anti") for rows in (held, gained))
     parts.append(held.select("tenant", "ids", "times"))
     parts.append(gained.selectExpr("tenant", "array(execution_id) AS ids"))
     return (

@@ -30,7 +30,7 @@ from dialtally.operators.checkpoints import (
     listed_executions,
     of_tenants,
 )
-from dialtally.operators.scaling import any_of, salted_copies, spread_join, within
+from dialtally.operators.scaling import any_of, computed_once, salted_copies, spread_join, within
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
@@ -173,7 +173,8 @@ class Increment:
             ).withColumn("mode", F.lit(_MODE_OF_SCAN[scan]))
             for scan in self.extents
         ]
-        return reduce(DataFrame.union, parts)
+        # What is derived from the calls is then compiled once, and not once for each scan.
+        return reduce(DataFrame.union, parts).withColumn("mode", computed_once(F.col("mode")))
 
     def fresh_or_picked(self, sessions: DataFrame) -> DataFrame:
         """Calls of resumed tenants, with their ``last_time`` and whether they are ``picked``.

@@ -85,6 +85,18 @@ def as_stored(rollup: DataFrame) -> DataFrame:
     ).select(*STORED_KEYS, *COUNTERS)
 
 
+def stored_rollup(calls: DataFrame, *, lenient: bool) -> DataFrame:
+    """Clean calls summed into the layout of the stored rollup.
+
+    A leniently read duration of over twelve digits counts as none, as it would in an imported cell.
+    """
+    if lenient:
+        limit = 10**12 - 1
+        seconds = F.expr(f"if(duration_sec BETWEEN -{limit} AND {limit}, duration_sec, 0)")
+        calls = calls.withColumn("duration_sec", seconds)
+    return as_stored(hourly_rollup(calls))
+
+
 def consolidate(stored: DataFrame) -> DataFrame:
     """Merge stored rows that share a key. Repeats are increments, so they add up."""
     return tally(stored, *STORED_KEYS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
-from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup, join_tenants
+from dialtally.operators.rollup import consolidate, join_tenants, stored_rollup
 from dialtally.operators.scaling import filter_afterwards, spread_join
 from dialtally.operators.sessions import CALL_IDENTITY, measured_calls, with_dimensions
 from dialtally.operators.tenants import selected_tenants
@@ -60,12 +60,11 @@ def backfill_days(
     calls = measured_calls(
         _settled(sessions.rows, covered), source.vocabulary, lenient=rules.lenient
     )
-    recounted = hourly_rollup(
-        with_dimensions(filter_afterwards(calls, in_range), source.vocabulary)
-    )
+    calls = with_dimensions(filter_afterwards(calls, in_range), source.vocabulary)
+    recounted = stored_rollup(calls, lenient=rules.lenient)
     stored = consolidate(history.rollup)
     untouched = join_tenants(stored.where(in_range), covered.select("tenant"), "left_anti")
-    rollup = stored.where(~in_range).unionByName(untouched).unionByName(as_stored(recounted))
+    rollup = stored.where(~in_range).unionByName(untouched).unionByName(recounted)
 
     if CHECKPOINTS not in saved:
         saved = saved.write(CHECKPOINTS, history.checkpoints)

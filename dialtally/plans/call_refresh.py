@@ -16,11 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import instant
 from dialtally.operators import dashboard
 from dialtally.operators.checkpoints import KEPT_EXECUTION_IDS
 from dialtally.operators.increments import LOOKBACK, Increment, stored_by
-from dialtally.operators.rollup import as_stored, consolidate, hourly_rollup, join_tenants
+from dialtally.operators.rollup import consolidate, join_tenants, stored_rollup
 from dialtally.operators.sessions import clean_calls
 from dialtally.parallel import side_by_side
 from dialtally.plans.runs import RunMark
@@ -219,7 +218,7 @@ class _Run:
     ) -> _Run:
         def roll_up(sessions: DataFrame) -> DataFrame:
             calls = clean_calls(sessions, source.vocabulary, lenient=rules.lenient)
-            return as_stored(hourly_rollup(_storable(calls) if rules.lenient else calls))
+            return stored_rollup(calls, lenient=rules.lenient)
 
         listing = source.listing("call_sessions")
         executions = source.fetch("executions")
@@ -259,7 +258,8 @@ class _Run:
 
     def commit(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
         saved = self.save_progress(written_rollup, saved)
-        return COUNTED.commit(saved, self.increment.run_time, session_files=self.listing)
+        searched = {"session_files": self.listing, "gapless": self.rules.gapless}
+        return COUNTED.commit(saved, self.increment.run_time, **searched)
 
 
 def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
@@ -267,11 +267,11 @@ def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
     added = source.added_since("call_sessions", saved.notes.get("session_files"))
     if added is None:
         return None
-    # A gapless run passes over calls stored after its time, in whichever file they are.
-    later = source["call_sessions"].where(F.col("created_at") > instant(COUNTED.last(saved)))
-    callers = added.select("tenant").union(later.select("tenant")).distinct()
+    if saved.notes["gapless"]:
+        # That run passed over the calls stored after its time, in whichever file they were.
+        added = added.union(source["call_sessions"].where(~stored_by(COUNTED.last(saved))))
     waiting = saved.read(OUTCOMES).where("outcome = 'retry'").select("tenant")
-    return waiting.join(callers, "tenant", "left_anti")
+    return waiting.join(added.select("tenant").distinct(), "tenant", "left_anti")
 
 
 def _count(
@@ -290,18 +290,15 @@ def _count(
     if run.increment.starts_over:
         log.info("no selected tenant has a checkpoint; the rollup is built afresh")
         return _start_over(run, saved, *meanwhile)
-    counted = saved.together(
-        lambda before: before.add(ROLLUP, run.rollup, consolidate),
-        lambda before: before.add(MARGINS, dashboard.margins(run.rollup), dashboard.merge_margins),
-    )
+    counted = saved if run.rollup.isEmpty() else _add_to_rollup(run.rollup, saved)
     return counted.together(partial(run.commit, run.rollup), *meanwhile)
 
 
-def _storable(calls: DataFrame) -> DataFrame:
-    """Seconds beyond twelve digits count as none, as they do in the stored rollup's cells."""
-    limit = 10**12 - 1
-    seconds = F.expr(f"if(duration_sec BETWEEN -{limit} AND {limit}, duration_sec, 0)")
-    return calls.withColumn("duration_sec", seconds)
+def _add_to_rollup(added: DataFrame, saved: Snapshot) -> Snapshot:
+    return saved.together(
+        lambda before: before.add(ROLLUP, added, consolidate),
+        lambda before: before.add(MARGINS, dashboard.margins(added), dashboard.merge_margins),
+    )
 
 
 def _take_over(history: CallHistory, saved: Snapshot) -> Snapshot:

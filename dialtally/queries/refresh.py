@@ -124,7 +124,7 @@ def session_archive_load(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Archive the calls up to the day before, up to now twice over, and the rest; list them all."""
-    sessions = spark.read.parquet(f"{folder}/call_sessions.parquet")
+    sessions = Tables(spark, folder).with_all_fields("call_sessions")
     archive = output or work_folder(spark)
     for up_to in (run_time - timedelta(days=1), run_time, run_time, None):
         archive_sessions(sessions, archive, up_to)

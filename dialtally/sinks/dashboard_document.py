@@ -1,8 +1,10 @@
 """The dashboard as a nested JSON document, in :mod:`pages <dialtally.sinks.pages>`."""
 
+import json
 from datetime import datetime
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import IST, as_utc
@@ -55,8 +57,18 @@ def publish_dashboard(
 def write_dashboard(
     saved: Snapshot, margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int
 ) -> Snapshot:
-    """Write the document, which the next commit will publish."""
-    return saved.write(DASHBOARD, dashboard_pages(margins, vocabulary, run_time, page_size), "json")
+    """Write the document, which the next commit will publish.
+
+    If the last one was drawn up from the same files and rules, it only gets the new time.
+    """
+    files = sorted(margins.inputFiles())
+    inputs = json.dumps([files, vocabulary.rules, page_size], sort_keys=True)
+    basis = sha256(inputs.encode()).hexdigest()
+    if files and saved.notes.get("dashboard_basis") == basis:
+        pages = saved.read(DASHBOARD).withColumn("last_updated", _last_updated(run_time))
+    else:
+        pages = dashboard_pages(margins, vocabulary, run_time, page_size)
+    return saved.write(DASHBOARD, pages, "json").noting(dashboard_basis=basis)
 
 
 def dashboard_pages(
@@ -77,15 +89,13 @@ def dashboard_pages(
     )
     # Tenants without calls are not listed as companies, but they keep their series.
     tenant_pages = entries.where("section = 'company'").selectExpr("key AS tenant", "page")
-
-    last_updated = f"{as_utc(run_time).astimezone(IST):%Y-%m-%d %H:%M:%S %Z}"
     return (
         listed.unionByName(series.join(tenant_pages, "tenant"), allowMissingColumns=True)
         .unionByName(headline, allowMissingColumns=True)
         .groupBy("page", F.expr("ifnull(part, 0) AS part"))
         .agg(
             F.lit(page_size).alias("page_size"),
-            F.lit(last_updated).alias("last_updated"),
+            _last_updated(run_time).alias("last_updated"),
             F.expr("any_value(kpis, true) AS kpis"),
             *[ordered_list(name) for name in _LISTS],
             *[ordered_map("tenant", name) for name in _SERIES],
@@ -136,6 +146,10 @@ def document_numbers(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def _last_updated(run_time: datetime) -> Column:
+    return F.lit(f"{as_utc(run_time).astimezone(IST):%Y-%m-%d %H:%M:%S %Z}")
+
+
 def _entry(section: str) -> str:
     label, figures = {**_LISTS, **_SERIES}[section]
     fields = [f"{name} AS {_JSON_NAMES.get(name, name)}" for name in figures]

@@ -105,18 +105,18 @@ class Snapshot:
         One of the steps may commit. Its commit holds nothing of what the others wrote.
         """
         results = side_by_side(self.store.spark, *[partial(step, self) for step in steps])
-        changed = {
-            name: table
-            for result in results
-            for name, table in result.tables.items()
-            if table != self.tables.get(name)
-        }
-        newest = max(results, key=lambda result: result.version, default=self)
-        return replace(newest, tables={**self.tables, **changed})
+        tables = _united(self.tables, [result.tables for result in results])
+        notes = _united(self.notes, [result.notes for result in results])
+        version = max(result.version for result in (self, *results))
+        return replace(self, version=version, tables=tables, notes=notes)
+
+    def noting(self, **notes: Any) -> Snapshot:
+        """Add notes for the next commit to keep."""
+        return replace(self, notes={**self.notes, **notes})
 
     def commit(self, **notes: Any) -> Snapshot:
         """Make the changes current. Fails if another job has committed since this one began."""
-        committed = replace(self, version=self.version + 1, notes={**self.notes, **notes})
+        committed = replace(self.noting(**notes), version=self.version + 1)
         self.store.record(committed)
         return committed
 
@@ -171,3 +171,9 @@ class Store:
 
     def _location(self, relative: str) -> Location:
         return Location(self.spark, f"{self.folder}/{relative}")
+
+
+def _united(before: Mapping[str, Any], versions: list[Mapping[str, Any]]) -> dict[str, Any]:
+    """A mapping with the changes that each of its versions made."""
+    entries = (entry for version in versions for entry in version.items())
+    return {**before, **{name: value for name, value in entries if value != before.get(name)}}

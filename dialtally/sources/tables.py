@@ -11,6 +11,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialtally.files import Location
 from dialtally.operators.scaling import any_of
@@ -66,6 +67,16 @@ class Tables:
         """A table that counts as empty when it is absent."""
         return self[name] if name in self else no_rows(self.spark, TABLES[name])
 
+    def with_all_fields(self, name: str) -> DataFrame:
+        """A table's files with their undeclared fields too, for copying them whole."""
+        rows = self.spark.read.load(self._path(name), self.file_format)
+        if self.file_format != "json":
+            return rows
+        # JSON has no types of its own, so the declared columns keep theirs.
+        declared = self[name].schema
+        others = [column for column in rows.schema if column.name not in declared.names]
+        return self.spark.read.json(self._path(name), StructType([*declared, *others]))
+
     def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
         """A table's rows that pass any of the filters, or all rows if there are none.
 

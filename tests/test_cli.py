@@ -8,6 +8,7 @@ import pytest
 
 from dialtally.cli import REPORTS, SOME_TENANTS_FAILED, main
 from dialtally.plans.billing_refresh import BILLING_OUTCOMES, LEDGER, PUBLISHED_TOTALS
+from dialtally.plans.delivery import delivery_report
 from dialtally.sinks.dashboard_document import dashboard_numbers
 from dialtally.sinks.rollup_csv import read_rollup_csv
 from tests.rows import tuples
@@ -104,3 +105,23 @@ def test_a_longer_lookback_reaches_an_older_execution(store, tmp_path, caplog):
     common = ["--store", store.folder, "--input", str(tmp_path), "--format", "json", *RUN_TIME]
     main(["refresh-calls", "--lookback", "96", *common])
     assert "done: 1 tenants, 1 calls added" in caplog.text
+
+
+def test_an_installation_is_taken_over_archived_backfilled_and_delivered(spark, store, tmp_path):
+    write_lines(tmp_path / "tenants.json", {"tenant": "acme", "included": True, "excluded": False})
+    write_lines(
+        tmp_path / "call_sessions.json", {"tenant": "acme", "created_at": "2024-05-20T09:00:00Z"}
+    )
+    checkpoint = write_lines(tmp_path / "old.json", {"acme": "2024-05-21T00:00:00"})
+    archive, billing, public = (str(tmp_path / name) for name in ("archive", "billing", "public"))
+
+    for folder, *command in [
+        (store.folder, "import-checkpoints", checkpoint, "absent.json", "--billing-store", billing),
+        (archive, "archive-sessions"),
+        (store.folder, "backfill-days", "2024-05-20", "2024-05-20", "--archive", archive),
+        (billing, "refresh-billing", "--offline"),
+        (store.folder, "deliver", public, "--billing-store", billing),
+    ]:
+        inputs = ["--input", str(tmp_path), "--format", "json"]
+        assert main([*command, "--store", folder, *inputs, *RUN_TIME]) == 0
+    assert tuples(delivery_report(spark, public), "csv_total", "dashboard_total") == [(1, 1)]

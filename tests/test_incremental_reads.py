@@ -7,7 +7,15 @@ import pytest
 
 from dialtally import Store, Tables
 from dialtally.plans.billing_refresh import BILLING_OUTCOMES, restate_ledger
-from dialtally.plans.call_refresh import CHECKPOINTS, OUTCOMES, count_new_calls, read_rollup
+from dialtally.plans.call_refresh import (
+    CHECKPOINTS,
+    OUTCOMES,
+    CallRules,
+    count_new_calls,
+    read_rollup,
+    refresh_calls,
+)
+from dialtally.sinks.dashboard_document import DASHBOARD
 from dialtally.sources.ledger_json import parse_ledgers
 from tests.rows import append, call, call_bill, poll, sms_bill, tenant, tuples, utc
 from tests.work import measuring
@@ -49,17 +57,31 @@ def test_tenants_that_never_call_cost_no_second_search(spark, store, tmp_path):
         call_sessions=[call("t5")] * HISTORY,
     )
     tables = Tables(spark, str(tmp_path))
-    count_new_calls(tables, store, NOON)
+    first = refresh_calls(tables, store, NOON)
     with measuring(spark) as idle:
-        count_new_calls(tables, store, ONE)
+        second = refresh_calls(tables, store, ONE)
     assert max(idle.read, idle.shuffled) < HISTORY / 3
-    assert idle.jobs < 40
+    assert idle.jobs < 30
+    before, after = (tuples(spark.read.text(saved.paths(DASHBOARD))) for saved in (first, second))
+    assert before != after == [
+        (page.replace("17:30:00 IST", "18:30:00 IST"),) for (page,) in before
+    ]
 
     append(tmp_path, call_sessions=[call("t77", stored="2020-01-01"), call("t77", stored=None)])
     done = count_new_calls(tables, store, TWO).read(OUTCOMES).where("outcome = 'done'")
     assert tuples(done, "tenant", "sessions_added") == [("t5", 0), ("t77", 2)]
 
 
+def test_a_first_call_that_a_gapless_run_passed_over_is_found_later(spark, store, tmp_path):
+    calls = [call(stored="2024-05-22 12:30")]
+    append(tmp_path, tenants=[tenant("acme")], executions=[], call_sessions=calls)
+    for run_time, outcome in ((NOON, "retry"), (ONE, "done")):
+        saved = count_new_calls(
+            Tables(spark, str(tmp_path)), store, run_time, CallRules(gapless=True)
+        )
+        assert tuples(saved.read(OUTCOMES), "outcome") == [(outcome,)]
+
+
 def test_a_file_that_arrives_with_an_old_time_is_noticed(spark, tmp_path):
     append(tmp_path, call_sessions=[call("old")])
     tables = Tables(spark, str(tmp_path))
