@@ -135,7 +135,7 @@ def reset_tenants(
     saved = state.current()
     history = CallHistory.load(source, saved)
     trusted = history.checkpoints.where(~F.col("tenant").isin(*also))
-    run = _Run.read(source, trusted, run_time, rules, only_first_runs=True)
+    run = _Run.read(source, trusted, run_time, rules, only_first_runs=True, counted=history.counted)
     recounted = run.increment.without(run.failures).modes
     # Whoever keeps its rows must keep its checkpoint, or the next refresh would double it.
     checkpoints = history.checkpoints.join(recounted, "tenant", "left_anti")

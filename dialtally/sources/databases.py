@@ -66,7 +66,8 @@ class TenantDatabases(Tables):
         # These are some of the names that the caller passed in.
         names = sorted(tenant for (tenant,) in selected.collect())
         pending = [names[at : at + _READ_TOGETHER] for at in range(0, len(names), _READ_TOGETHER)]
-        parts = [_of_other_tenants(self.optional(name).where(any_of(filters)), self._databases)]
+        shared = self.optional(name).select(StructType.fromDDL(TABLES[name]).names)
+        parts = [_of_other_tenants(shared.where(any_of(filters)), self._databases)]
         errors: dict[str, str] = {}
         while pending:
             group = pending.pop()

@@ -120,6 +120,26 @@ def test_a_reset_keeps_the_next_refresh_from_doubling_a_tenant(spark, store):
     assert tuples(run_report(saved), "stored_total") == [(0,), (1,), (100,)]
 
 
+def test_a_reset_forgets_no_execution_beyond_the_id_limit(spark, store):
+    tables = source(
+        spark,
+        tenants=[tenant("acme")],
+        executions=[poll("acme", name, "2024-05-22 11:00") for name in ("e1", "e2")],
+        call_sessions=[call("acme", "e1"), call("acme", "e2")],
+    )
+    rules = call_refresh.CallRules(kept_ids=1)
+    count_new_calls(tables, store, NOON, rules)
+    call_refresh.reset_tenants(tables, store, NOON, rules)
+    assert totals(count_new_calls(tables, store, ONE, rules)) == {"acme": 2}
+
+
+def test_a_lenient_run_takes_absurd_durations_for_none(spark, store):
+    calls = [call(duration="7"), *[call(duration=str(2**63 - 1))] * 20]
+    tables = source(spark, tenants=[tenant("acme")], executions=[], call_sessions=calls)
+    saved = count_new_calls(tables, store, NOON, call_refresh.CallRules(lenient=True))
+    assert tuples(read_rollup(saved), "total", "duration_sec") == [(21, 7)]
+
+
 def test_checkpoints_keep_the_newest_ids(spark):
     polls = [poll("acme", "z-old", "2024-01-01"), poll("acme", "a-new", "2024-05-22")]
     increment = Increment.find(
