@@ -19,6 +19,8 @@ from dialtally.llm.learning import Adam, Weights, sigmoid
 _MAX_TRAINING_LANES = 512
 _MIN_LANE_STEPS = 1024
 _SCORED_TOKENS = 2**13
+# States lie within 1 of zero, so bounded output weights keep a softmax from overflowing.
+_MAX_LOGIT = 80
 
 
 class Gru:
@@ -32,9 +34,11 @@ class Gru:
         # Equal shares of root frequency give common symbols small classes and keep the work low.
         spread = np.sqrt(masses)
         starts = run_starts((classes * (spread.cumsum() - spread) / spread.sum()).astype(int))
-        self._class_bounds = np.append(starts, len(masses))
-        self._class_of = np.repeat(np.arange(len(starts)), np.diff(self._class_bounds))
-        self._class_of = self._class_of.astype(np.uint16)
+        self._class_bounds = [*starts.tolist(), len(masses)]
+        # The last entry, which padding reads, is a class of its own.
+        sizes = np.diff([*self._class_bounds, len(masses) + 1])
+        self._class_of = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        class_masses = np.add.reduceat(masses, starts)
 
         random = np.random.default_rng(0)
         # The first axis of the two gate weights is: update gate, reset gate, candidate state.
@@ -43,10 +47,8 @@ class Gru:
         weights = {
             "embedding": embedding,
             "recurrent": random.normal(0, 0.3 / hidden**0.5, (3, hidden, hidden)),
-            "class": np.zeros((len(starts), hidden)),
-            "class_bias": np.log(np.add.reduceat(masses, starts)),
-            "symbol": np.zeros((len(masses), hidden)),
-            "symbol_bias": np.log(masses),
+            "class": _output_layer(class_masses / masses.sum(), hidden),
+            "symbol": _output_layer(masses / class_masses[self._class_of[:-1]], hidden),
         }
         self.weights = {name: value.astype(np.float32) for name, value in weights.items()}
 
@@ -55,9 +57,12 @@ class Gru:
         lanes = min(len(symbols) // _MIN_LANE_STEPS + 1, _MAX_TRAINING_LANES)
         grid = self._lay_out(symbols, np.arange(len(symbols)), -(-len(symbols) // lanes))
         state = np.zeros((grid.shape[2], self.hidden), np.float32)
+        limits = _MAX_LOGIT / 2 / np.array([self.hidden] * self.hidden + [1], np.float32)
         for start in range(0, grid.shape[1], steps):
             _, gradients, state = self.backpropagate(*grid[:, start : start + steps], state)
             optimiser.step(gradients, rate)
+            for layer in (self.weights["class"], self.weights["symbol"]):
+                np.clip(layer, -limits, limits, out=layer)
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For documents laid end to end, each symbol's log probability given all of its past."""
@@ -70,8 +75,7 @@ class Gru:
         for start in range(0, steps, window):
             inputs, targets = grid[:, start : start + window]
             states = np.stack([step[0] for step in self._unroll(inputs, state)])
-            state, real = states[-1], targets >= 0
-            scores[start : start + window][real] = self._predict(states[real], targets[real])
+            state, scores[start : start + window] = states[-1], self._predict(states, targets)
         return scores.T.ravel()[places]
 
     def backpropagate(
@@ -79,12 +83,11 @@ class Gru:
     ) -> tuple[float, Weights, np.ndarray]:
         """One window's loss per cell, its gradients and its last state. Targets below 0 pad it."""
         trace = list(self._unroll(inputs, state))
-        states, real = np.stack([step[0] for step in trace]), targets >= 0
+        states = np.stack([step[0] for step in trace])
         gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        gradients["states"] = np.empty((real.sum(), self.hidden), states.dtype)
-        loss = -self._predict(states[real], targets[real], gradients).sum()
-        state_slopes = np.zeros_like(states)
-        state_slopes[real] = gradients.pop("states")
+        gradients["states"] = np.zeros_like(states)
+        loss = -self._predict(states, targets, gradients).sum()
+        state_slopes = gradients.pop("states")
 
         gate_slopes = np.empty((3, *states.shape), states.dtype)
         backward = self.weights["recurrent"].transpose(0, 2, 1).copy()
@@ -105,7 +108,7 @@ class Gru:
 
         cells = (inputs.reshape(-1, 1) * self.hidden + np.arange(self.hidden)).ravel()
         for total, slopes in zip(gradients["embedding"], gate_slopes, strict=True):
-            np.add.at(total.reshape(-1), cells, slopes.reshape(-1))
+            total[:] = np.bincount(cells, slopes.ravel(), total.size).reshape(total.shape)
         means = {name: total / inputs.size for name, total in gradients.items()}
         return loss / inputs.size, means, states[-1]
 
@@ -131,43 +134,61 @@ class Gru:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
     ) -> np.ndarray:
-        """The targets' log probabilities. The loss's gradients are filled in if asked for."""
-        classes = self._class_of[targets]
-        scores, slopes = self._softmax("class", slice(None), states, classes, gradients)
-        by_class = np.argsort(classes, kind="stable")
-        bounds = bounds_of(np.bincount(classes)).tolist()
-        for group, (low, high) in enumerate(pairwise(bounds)):
-            rows, own = by_class[low:high], slice(*self._class_bounds[group : group + 2])
-            inner_scores, inner_slopes = self._softmax(
-                "symbol", own, states.take(rows, 0), targets[rows] - own.start, gradients
-            )
-            scores[rows] += inner_scores
-            if gradients is not None:
-                gradients["states"][rows] = slopes.take(rows, 0) + inner_slopes
-        return scores
-
-    def _softmax(
-        self,
-        layer: str,
-        units: slice,
-        states: np.ndarray,
-        targets: np.ndarray,
-        gradients: Weights | None,
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probabilities among some units of a layer, and the loss's slopes by the states."""
-        weights, chosen = self.weights[layer][units], (targets, np.arange(len(targets)))
-        values = weights @ states.T
-        values += self.weights[f"{layer}_bias"][units, None]
-        values -= values.max(axis=0)
-        logits = values[chosen]
-        totals = np.exp(values, out=values).sum(axis=0)
-        if gradients is None:
-            return logits - np.log(totals), None
-        values *= 1 / totals
-        values[chosen] -= 1
-        gradients[layer][units] = values @ states
-        gradients[f"{layer}_bias"][units] = values.sum(axis=1)
-        return logits - np.log(totals), values.T @ weights
+        """The targets' log probabilities, and 0 for padding. Fills in gradients if given any."""
+        # Sorted by class, the tokens of each lie together, and padding comes last.
+        classes = self._class_of[targets].ravel()
+        bounds = bounds_of(np.bincount(classes, minlength=len(self._class_bounds))[:-1])
+        order = np.argsort(classes, kind="stable")[: bounds[-1]]
+        inputs = np.ones((len(order), self.hidden + 1), states.dtype)
+        inputs[:, :-1] = states.reshape(-1, self.hidden).take(order, 0)
+
+        layers = {
+            "class": (classes[order], [0, len(order)], [0, len(bounds) - 1]),
+            "symbol": (targets.ravel()[order], bounds.tolist(), self._class_bounds),
+        }
+        scores, total, slopes = np.zeros(targets.size), 0, 0
+        for name, groups in layers.items():
+            gradient = None if gradients is None else gradients[name]
+            own, own_slopes = _softmaxes(self.weights[name], inputs, *groups, gradient)
+            total, slopes = total + own, slopes + own_slopes
+        scores[order] = total
+        if gradients is not None:
+            gradients["states"].reshape(-1, self.hidden)[order] = slopes[:, :-1]
+        return scores.reshape(targets.shape)
+
+
+def _softmaxes(
+    weights: np.ndarray,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    row_bounds: list[int],
+    unit_bounds: list[int],
+    gradient: np.ndarray | None,
+) -> tuple[np.ndarray, np.ndarray | int]:
+    """Each run of rows chooses among its own run of units: the targets' log probabilities.
+
+    With a ``gradient`` to fill in for the weights, also the loss's slopes by the inputs.
+    """
+    scores, ones = np.empty(len(inputs), inputs.dtype), np.ones(len(weights), inputs.dtype)
+    slopes = 0 if gradient is None else np.empty_like(inputs)
+    for (low, high), (first, last) in zip(pairwise(row_bounds), pairwise(unit_bounds), strict=True):
+        own, rows = weights[first:last], inputs[low:high]
+        chosen = (targets[low:high] - first) * np.int64(len(rows)) + np.arange(len(rows))
+        values = own @ rows.T
+        logits = values.take(chosen)
+        totals = ones[first:last] @ np.exp(values, out=values)
+        scores[low:high] = logits - np.log(totals)
+        if gradient is not None:
+            values *= 1 / totals
+            values.reshape(-1)[chosen] -= 1
+            np.matmul(values, rows, out=gradient[first:last])
+            np.matmul(values.T, own, out=slopes[low:high])
+    return scores, slopes
+
+
+def _output_layer(shares: np.ndarray, hidden: int) -> np.ndarray:
+    """Weights that predict these shares whatever the state. The last column is the bias."""
+    return np.column_stack([np.zeros((len(shares), hidden)), np.log(shares)])
 
 
 def _pack(lengths: np.ndarray, steps: int) -> np.ndarray:
