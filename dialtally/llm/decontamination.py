@@ -2,7 +2,7 @@
 
 Each shard of training documents is indexed once, where it is read, and all benchmark phrases are
 searched in that index. The documents are never shuffled. The benchmark lies in the shared folder in
-blocks of bounded size, so neither the driver nor a task has to hold all of it.
+blocks of bounded size, so no process has to hold all of it.
 """
 
 from __future__ import annotations

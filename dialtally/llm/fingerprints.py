@@ -208,9 +208,9 @@ def _update(cells: Column, plus: Column, minus: Column) -> Column:
 
 def _combine(cell: Column, count: Column, digests: Column, checks: Column) -> Column:
     return _cell(
-        cell["count"] + count, cell[
-            "digests"
-        ].bitwiseXOR(digests), cell["checks"].bitwiseXOR(checks)
+        cell["count"] + count,
+        cell["digests"].bitwiseXOR(digests),
+        cell["checks"].bitwiseXOR(checks),
     )
 
 

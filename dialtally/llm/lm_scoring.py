@@ -205,7 +205,7 @@ def _train(rows: DataFrame, lexicon: Broadcast, start: Gru, settings: Settings)
             flat = np.concatenate([[1.0], *(value.ravel() for value in network.weights.values())])
             yield layout.batch([(tokens * flat).tobytes()])
 
-    # Summed in a tree, so that no task and not the driver receives more than a few copies.
+    # Summed in a tree, so that no process receives more than a few copies.
     copies = rows.mapInArrow(run, layout.spark).rdd.map(lambda row: np.frombuffer(row.weighted))
     total = copies.treeAggregate(np.zeros(1), np.add, np.add, depth=4)
     if not total[0]:

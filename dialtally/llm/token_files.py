@@ -74,10 +74,8 @@ def write_token_files(
 
     claim_folder(spark, folder)
     rows = task_input(docs).where("doc_id IS NOT NULL").drop("kept")
-    ranged = rows.repartitionByRange(
-        files, "doc_id"
-    ) if files else rows.repartitionByRange("doc_id")
-    ordered = ranged.sortWithinPartitions("doc_id", "text")
+    ranges = (files, "doc_id") if files else ("doc_id",)
+    ordered = rows.repartitionByRange(*ranges).sortWithinPartitions("doc_id", "text")
     # This window sees one row per file.
     start = F.sum("tokens").over(Window.orderBy("first_doc_id")) - F.col("tokens")
     manifest = ordered.mapInArrow(write, layout.spark).withColumn("start", start)

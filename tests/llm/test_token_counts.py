@@ -22,9 +22,8 @@ def count_alone(scores, word):
 
 def test_the_likeliest_segmentation_wins_and_not_the_shortest():
     vocabulary = Unigram({"a": -1, "b": -1, "ab": -3, "abc": -2, "c": -1})
-    assert vocabulary.count(
-        pa.array([b"ab", b"abc", b"abcab", "é".encode()])
-    ).tolist() == [2, 1, 3, 2]
+    words = pa.array([b"ab", b"abc", b"abcab", "é".encode()])
+    assert vocabulary.count(words).tolist() == [2, 1, 3, 2]
 
 
 @settings(deadline=None)

@@ -23,9 +23,8 @@ def test_boundaries_take_little_more_than_the_log_of_the_mean_gap():
     packed = elias_fano.pack(values)
     assert 8 * len(packed) / len(values) < np.log2(1024) + 2.2
     for start, stop in [(0, 256), (255, 257), (256, 512), (700, 10_000), (9_999, 10_000)]:
-        assert elias_fano.EliasFano(packed).values(
-            start, stop
-        ).tolist() == values[start:stop].tolist()
+        selected = elias_fano.EliasFano(packed).values(start, stop)
+        assert selected.tolist() == values[start:stop].tolist()
 
 
 @pytest.mark.parametrize("values", [[], [2, 1]])
