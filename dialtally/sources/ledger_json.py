@@ -21,10 +21,9 @@ def parse_ledgers(stored_ledger: DataFrame) -> DataFrame:
     # Ledgers compress so well that one file split can take minutes to parse. Dealing them out by
     # tenant also spares the sums and joins by tenant that follow a shuffle of their own.
     tasks = int(stored_ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ledgers = stored_ledger.repartition(tasks, "tenant")
     days = (
-        with_document(
-            stored_ledger.repartition(tasks, "tenant"), F.col("ledger_json"), LEDGER_DOCUMENT
-        )
+        with_document(ledgers, F.col("ledger_json"), LEDGER_DOCUMENT)
         .selectExpr("tenant", "explode_outer(document) AS (channel, days)")
         .where(F.col("channel").isin(*CHANNEL_MEASURES))
         .selectExpr("tenant", "channel", "explode_outer(days) AS (key, day)")

@@ -155,9 +155,8 @@ def test_a_null_struct_copies_null_fields_but_not_empty_ones(report):
 
 
 def test_executions_match_only_within_a_tenant_however_often_polled(report):
-    polls = [
-        poll("a", "e1", day) for day in ("2024-05-02", "2024-05-01", None)
-    ] + [poll("a", "e2", None)]
+    polls = [poll("a", "e1", day) for day in ("2024-05-02", "2024-05-01", None)]
+    polls.append(poll("a", "e2", None))
     calls = [
         answered("a", "e1", duration="5", code="PTP"), call("b", "e1"), call("a"), call("a", "")
     ]

@@ -101,9 +101,8 @@ def test_a_night_reads_and_shuffles_recent_charges_only(spark, tmp_path, broadca
     calls_only, dormant = (
         json.dumps({"call": {day: {"cost": 1}}}) for day in ("2024-05-20", "1001-01-10")
     )
-    ledgers = {
-        f"t{number:03}": calls_only for number in range(500)
-    } | {"t250": active, "z": dormant}
+    ledgers = {f"t{number:03}": calls_only for number in range(500)}
+    ledgers |= {"t250": active, "z": dormant}
     old_days = [
         (1000 + number // 100, 1 + number % 10, 1 + number // 10 % 10) for number in range(HISTORY)
     ]

@@ -123,9 +123,8 @@ def test_only_a_damaged_call_file_stops_an_import(spark, tmp_path):
         with pytest.raises(DamagedStateFile):
             import_checkpoint_files(str(call_file), str(billing_file), *stores)
     assert [store.current().version for store in stores] == [0, 0]
-    assert checkpoint_report(
-        *import_checkpoint_files(f"{call_file}x", f"{billing_file}x", *stores)
-    ).isEmpty()
+    from_missing_files = import_checkpoint_files(f"{call_file}x", f"{billing_file}x", *stores)
+    assert checkpoint_report(*from_missing_files).isEmpty()
 
     call_file.write_text(json.dumps({"acme": "2024-05-21T12:00:00.5"}, indent=2))
     imported = import_checkpoint_files(str(call_file), str(billing_file), *stores)
