@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 from dialtally.functions.constants import constant
 from dialtally.session import materialize
 
-HOT_KEY_SHARE = 0.01
 RANKING_SALTS = 1024
 SPREAD = 32
 
 _SALT = "_salt"
+_QUANTILES = 200
+_SALTS_PER_TASK = 16
 
 
 def sums(*names: str) -> list[Column]:
@@ -49,9 +52,15 @@ def within(column: str, low: str, high: str) -> Column:
     return F.col(column) == low if low == high else F.col(column).between(low, high)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most 100 hashes, among them those of all keys that hold a large share of the rows."""
-    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the keys that hold over about 1% of the rows, with their shares of them.
+
+    Among the evenly spaced quantiles of all hashes, such a key appears again and again.
+    """
+    shares = ", ".join(f"{step / (_QUANTILES + 1)}D" for step in range(1, _QUANTILES + 1))
+    sketch = f"percentile_approx({_key_hash(keys)}, array({shares}), {10 * _QUANTILES})"
+    repeats = Counter(rows.selectExpr(sketch).collect()[0][0])
+    return {key: count / _QUANTILES for key, count in repeats.items() if count > 1}
 
 
 def salted_join(
@@ -62,19 +71,20 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     condition: str = "true",
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a lookup of any size with few rows per key.
 
     Unless the :func:`hot_keys` are given, one pass over the facts finds them. Their facts are dealt
-    over all tasks by a hash of the ``spread_by`` columns, which a retried task reproduces, and only
-    their lookup rows are repeated. Lesser skew is left to adaptive execution.
+    out by a hash of the ``spread_by`` columns, which a retried task reproduces. Only their lookup
+    rows are repeated, each by its share. Lesser skew is left to adaptive execution.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    listed = ", ".join(f"{key}L" for key in (hot_keys(facts, keys) if hot is None else hot))
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.expr(f"if(xxhash64({', '.join(keys)}) IN ({listed or 'NULL'}), {4 * tasks}L, 1L)")
+    shares = hot_keys(facts, keys) if hot is None else hot
+    pieces = _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = ", ".join(f"{key}L, {ceil(share * pieces)}L" for key, share in shares.items())
+    salts = F.expr(f"ifnull(map({listed})[{_key_hash(keys)}], 1L)" if shares else "1L")
     # If the salt could be null, Spark would push a check for that all the way to the scan.
     facts = facts.withColumn(_SALT, F.ifnull(F.pmod(F.xxhash64(*spread_by), salts), F.lit(0)))
     lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -151,6 +161,11 @@ def first_per_group(
     return ranked.drop("_salt")
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    """A hash of 52 bits, which the doubles of a quantile sketch hold exactly."""
+    return f"shiftright(xxhash64({', '.join(keys)}), 12)"
+
+
 def _join_with_salt(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: str
 ) -> DataFrame:

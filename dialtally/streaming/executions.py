@@ -135,7 +135,9 @@ def _merge_slots(pieces: DataFrame) -> DataFrame:
 
 
 def _within(
-    calls: DataFrame, windows: DataFrame, how: str = "left_semi", hot: list[int] | None = None
+    calls: DataFrame, windows: DataFrame, how: str = "left_semi", hot: dict[
+        int, float
+    ] | None = None
 ) -> DataFrame:
     inside = "stored >= open_from OR stored < open_until"
     return salted_join(
