@@ -1,9 +1,11 @@
 """Measuring the work that Spark does for a block of code."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextmanager
 def measuring(spark):
@@ -17,7 +19,12 @@ def measuring(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
-    stages = [*map(metrics.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})]
+    stages = []
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # A long session forgets skipped stages first. They did no work.
+        with suppress(Py4JJavaError):
+            stages.append(metrics.lastStageAttempt(stage_id))
+    assert stages, "Spark has no record of the block's stages"
     work.jobs = len(jobs)
     work.read = sum(stage.inputRecords() for stage in stages)
     work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
