@@ -3,13 +3,15 @@
 A text is cut into pre-tokens by a pattern. In each, the adjacent pair of parts that forms the token
 of lowest rank is merged, the leftmost on a tie, until no pair forms a token. A segment tree over
 the byte positions keeps that pair at its root, and a merge updates three leaves, so a pre-token of
-n bytes costs O(n log n). The distinct pre-tokens of a block are merged side by side.
+n bytes costs O(n log n). The distinct pre-tokens of a block are merged side by side, and the last
+few, which include any very long one, are finished one after another.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Stands for "no token here" and, as a rank, for "this pair forms no token".
 _NONE = 2**31 - 1
+# For fewer pre-tokens than this, a step of array calls costs more than merging each by itself.
+_FEW_ROWS = 12
 
 
 class ByteBpe:
@@ -94,7 +98,7 @@ class ByteBpe:
         preceding = following - 2
         trees = _MinimumTrees(self._rank(parts[:, :-1], parts[:, 1:]))
         rows, at = trees.leftmost_minimum(np.arange(count))
-        while len(rows):
+        while len(rows) >= _FEW_ROWS:
             absorbed = following[rows, at]
             before, after = preceding[rows, at], following[rows, absorbed]
             merged = trees.minimum(rows)
@@ -105,8 +109,30 @@ class ByteBpe:
             trees.update(rows, np.maximum(before, 0), self._rank(parts[rows, before], merged))
             trees.update(rows, at, self._rank(merged, parts[rows, after]))
             rows, at = trees.leftmost_minimum(rows)
+        for row in rows:
+            self._finish(*(table[row].data for table in (trees.rows, parts, following, preceding)))
         return parts[:, :-1]
 
+    def _finish(
+        self, tree: memoryview, parts: memoryview, following: memoryview, preceding: memoryview
+    ) -> None:
+        """Make the remaining merges of one row, in place."""
+        rank_of = self._rank_of_pair.get
+        while (merged := tree[1] >> 32) != _NONE:
+            at = tree[1] & 0xFFFFFFFF
+            absorbed = following[at]
+            before, after = preceding[at], following[absorbed]
+            parts[at], parts[absorbed] = merged, _NONE
+            following[at], preceding[after] = after, at
+            _set_leaf(tree, absorbed, _NONE)
+            if before >= 0:
+                _set_leaf(tree, before, rank_of(parts[before] << 32 | merged, _NONE))
+            _set_leaf(tree, at, rank_of(merged << 32 | parts[after], _NONE))
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._merged.tolist(), strict=True))
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
         places = self._pairs.searchsorted(pairs)
@@ -125,7 +151,7 @@ class _MinimumTrees:
             children = nodes[:, level : 2 * level]
             nodes[:, level // 2 : level] = np.minimum(children[:, ::2], children[:, 1::2])
             level //= 2
-        self._roots, self._nodes = nodes[:, 1], nodes.reshape(-1)
+        self.rows, self._roots, self._nodes = nodes, nodes[:, 1], nodes.reshape(-1)
         self._heights = np.arange(self._width.bit_length())[:, None]
 
     def minimum(self, rows: np.ndarray) -> np.ndarray:
@@ -145,6 +171,16 @@ class _MinimumTrees:
         self._nodes[path] = np.minimum.accumulate(values)
 
 
+def _set_leaf(tree: memoryview, position: int, rank: int) -> None:
+    """Set a leaf of one tree, and its ancestors up to the first that does not change."""
+    node, least = len(tree) // 2 + position, rank << 32 | position
+    while node and tree[node] != least:
+        tree[node] = least
+        if (sibling := tree[node ^ 1]) < least:
+            least = sibling
+        node >>= 1
+
+
 def encode(
     docs: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = (), round_trip: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from dialtally.llm import byte_bpe
 from dialtally.llm.queries import BYTE_BPE_FILE, tokenizer_file
-from tests.llm.samples import frame, odd_rows, tuples
+from tests.llm.samples import frame, odd_rows, tuples, words
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
@@ -44,6 +44,25 @@ def test_any_order_of_merges_agrees_with_tiktoken(tokens, texts):
     assert actual == [library(ranks).encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=40)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
+    st.lists(st.text("ab", min_size=9, max_size=16), unique=True, min_size=30, max_size=40),
+)
+def test_pre_tokens_merge_alike_side_by_side_and_alone(tokens, texts):
+    ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    vocabulary, encoded = byte_bpe.ByteBpe(ranks), [text.encode() for text in texts]
+    alone = [vocabulary.encode([text])[0].as_py() for text in encoded]
+    assert vocabulary.encode(encoded).to_pylist() == alone
+    assert alone == list(map(library(ranks).encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("unit", ["a", "=", " ", "日本語", "".join(words(0, 5))])
+def test_a_text_may_be_one_very_long_pre_token(vocabulary, expected_ids, unit):
+    text = unit * (40_000 // len(unit.encode()))
+    assert vocabulary.encode([text.encode()]).to_pylist() == [expected_ids(text)]
+
+
 def test_documents_agree_with_tiktoken_and_decode(spark, vocabulary, expected_ids, sample_rows):
     rows = odd_rows() + sample_rows
     encoded = byte_bpe.encode(frame(spark, rows), vocabulary, round_trip=True)
