@@ -3,12 +3,15 @@
 A word's best segmentation is found from the best segmentations of its prefixes. Words share most of
 their prefixes, so a block's distinct words are inserted into a trie, a level at a time, and each
 node's forward score is computed once. The node at which a word ends holds its token count.
+Below the depth that most words reach, the trie is walked by whole unbranched edges instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,11 @@ from dialtally.llm.words import Words
 FALLBACK_PENALTY = 10.0
 
 _DEAD, _START = 0, 1
+# For fewer words than this, a level of array calls costs more than walking their edges.
+_FEW_WORDS = 24
+
+# One trie node: the (state, score, count) of each piece that may be open there, its own last.
+_Node = list[tuple[int, float, int]]
 
 
 class Unigram:
@@ -64,15 +72,48 @@ class Unigram:
         counts = np.zeros(len(pre_tokens), np.int64)
         unfinished = np.arange(len(pre_tokens))
         cursors, nodes, level = bounds[:-1], np.zeros_like(unfinished), _TrieLevel(*self._matcher)
-        while len(unfinished):
+        while len(unfinished) >= _FEW_WORDS:
             edges, nodes = np.unique(nodes << 8 | data[cursors], return_inverse=True)
             level.descend(parents=edges >> 8, last_bytes=edges & 255)
             cursors = cursors + 1
             ended = cursors == bounds[unfinished + 1]
             counts[unfinished[ended]] = level.counts[nodes[ended], -1]
             unfinished, cursors, nodes = unfinished[~ended], cursors[~ended], nodes[~ended]
+        below = defaultdict(dict)
+        for word, cursor, node in zip(unfinished, cursors, nodes, strict=True):
+            below[node][word] = data[cursor : bounds[word + 1]].tobytes()
+        for node, rests in below.items():
+            for word, count in self._walk(level.node(node), rests):
+                counts[word] = count
         return counts
 
+    def _walk(self, top: _Node, rests: dict[int, bytes]) -> Iterator[tuple[int, int]]:
+        """The count of each word below a node, given what is left of the word from there."""
+        waiting = [(top, rests)]
+        while waiting:
+            parent, rests = waiting.pop()
+            edge = commonprefix(list(rests.values()))
+            node, branches = self._follow(parent, edge), defaultdict(dict)
+            for word, rest in rests.items():
+                if rest := rest[len(edge) :]:
+                    branches[rest[0]][word] = rest
+                else:
+                    yield word, node[-1][-1]
+            waiting += [(node, branch) for branch in branches.values()]
+
+    def _follow(self, node: _Node, edge: bytes) -> _Node:
+        """The node at the end of an edge."""
+        successors, piece_scores = (table.ravel().data for table in self._matcher)
+        for byte in edge:
+            child, best_score, best_count = [], -np.inf, 0
+            for state, score, count in node:
+                if (state := successors[state << 8 | byte]) != _DEAD:
+                    child.append((state, score, count))
+                    if (closed := score + piece_scores[state]) > best_score:
+                        best_score, best_count = closed, count
+            node = [*child, (_START, best_score, best_count + 1)]
+        return node
+
     @cached_property
     def _matcher(self) -> tuple[np.ndarray, np.ndarray]:
         """A state per prefix of a piece: its successor for each byte, and its score if whole."""
@@ -110,6 +151,10 @@ class _TrieLevel:
         self._scores = np.column_stack([scores, closed[best]])
         self.counts = np.column_stack([counts, counts[best] + 1])
 
+    def node(self, row: int) -> _Node:
+        columns = (table[row].tolist() for table in (self._states, self._scores, self.counts))
+        return list(zip(*columns, strict=True))
+
 
 def count_tokens(docs: DataFrame, vocabulary: Unigram, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the kept columns, and each text's ``n_bytes``, ``n_words`` and ``n_tokens``.

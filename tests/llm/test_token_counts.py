@@ -37,6 +37,24 @@ def test_sharing_prefixes_changes_no_count(pieces, words):
     assert counts.tolist() == [count_alone(vocabulary.scores, word) for word in words]
 
 
+@settings(deadline=None, max_examples=40)
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-6, -1), max_size=20),
+    st.lists(st.text("ab", min_size=1, max_size=12).map(str.encode), min_size=40, max_size=60),
+)
+def test_open_pieces_carry_over_from_levels_to_edges(pieces, words):
+    vocabulary = Unigram(pieces)
+    counts = vocabulary.count(pa.array(words, pa.binary()))
+    assert counts.tolist() == [count_alone(vocabulary.scores, word) for word in words]
+
+
+def test_very_long_words_may_share_very_long_prefixes():
+    stem = b"ab" * 100_000
+    words = pa.array([stem, stem + b"a", stem + b"ab", stem[:-1] + b"cc", b"b" + stem])
+    counts = Unigram({"a": -2, "b": -2, "ab": -1}).count(words)
+    assert counts.tolist() == [100_000, 100_001, 100_001, 100_002, 100_001]
+
+
 def test_documents_are_counted_word_by_word(spark, sample_rows):
     vocabulary = Unigram.from_sentencepiece(tokenizer_file(PIECES_FILE))
     rows = odd_rows() + sample_rows
