@@ -32,6 +32,10 @@ _RESULT = """
 # The symbol that ends each document, which no phrase holds, and that of the first distinct word.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 
+# A process keeps the first blocks for its next shard. If later ones could displace them, each block
+# of a large benchmark would be gone just before its turn came again.
+_KEPT_BLOCKS = 8
+
 
 def find_contamination(
     docs: DataFrame,
@@ -62,7 +66,9 @@ def find_contamination(
 
     def compute(texts: list[bytes]) -> Sequence[ArrayLike]:
         shard = _Shard(texts)
-        for path in paths:
+        for path in paths[:_KEPT_BLOCKS]:
+            shard.search(_kept_block(path, window))
+        for path in paths[_KEPT_BLOCKS:]:
             shard.search(_read_block(path, window))
         return shard.findings(min_percent)
 
@@ -70,10 +76,12 @@ def find_contamination(
 
 
 def _write_blocks(benchmark: DataFrame, block_items: int) -> list[str]:
+    """Write the items to as few files as hold them, since every shard opens every file."""
     spark, folder = benchmark.sparkSession, work_folder(benchmark.sparkSession)
     items = pick(benchmark, "item_id", "text").where("text IS NOT NULL")
     items = items.selectExpr("string(item_id) AS item_id", "binary(string(text)) AS text")
-    items.distinct().write.option("maxRecordsPerFile", block_items).parquet(folder, "append")
+    dealt = items.distinct().repartition(items.count() // block_items + 1)
+    dealt.write.option("maxRecordsPerFile", block_items).parquet(folder, "append")
     return [unquote(uri) for uri in spark.read.schema(items.schema).parquet(folder).inputFiles()]
 
 
@@ -87,12 +95,16 @@ class _Phrases:
         self.items, self.starts, self.lengths = words.phrases(window)
 
 
-@lru_cache(maxsize=8)
 def _read_block(path: str, window: int) -> _Phrases:
     with open_file(path) as source:
         return _Phrases(pq.ParquetFile(source).read(use_threads=False), window)
 
 
+@lru_cache(maxsize=_KEPT_BLOCKS)
+def _kept_block(path: str, window: int) -> _Phrases:
+    return _read_block(path, window)
+
+
 class _Shard:
     """Some documents, their index, and what has been found in them so far."""
 
