@@ -23,6 +23,10 @@ TABLES = 3
 FINGERPRINT_CELLS = 24
 GROWTH = 4
 
+# Patterns for where a paragraph ends. The second suits texts that have lost their line breaks.
+LINE_END = "\n"
+SENTENCE_END = r"\n|(?<=[.!?])\s|(?<=[。！？।])"
+
 # The last size, 400 million cells, is beyond what the paragraphs of one Spark row could need.
 _MAX_ATTEMPTS = 13
 _PEELING_ROUNDS = 32
@@ -31,7 +35,10 @@ _INDEX_MASK = 2**32 - 1
 
 
 def compare_versions(
-    docs: DataFrame, versions: Sequence[str] = (), keep: Sequence[str] = ()
+    docs: DataFrame,
+    versions: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    paragraph_end: str = LINE_END,
 ) -> DataFrame:
     """Fingerprint each ``text`` and compare it with the texts in the ``versions`` columns.
 
@@ -43,22 +50,25 @@ def compare_versions(
     * ``likeness``, the share of both texts' paragraphs that are in both, or 1 if neither has any;
     * ``cells``, the size of the sketch that could be peeled.
 
-    The order of paragraphs and their repeats do not count. A null text has no paragraphs.
+    Paragraphs lie between the matches of ``paragraph_end``. Their order and their repeats do not
+    count. A null text has no paragraphs.
     """
     taken = {"doc_id", "fingerprint", *(name.lower() for name in versions)}
     passed = ["doc_id", *(name for name in keep if name.lower() not in taken)]
     kept = [f"kept_{place}" for place in range(len(passed))]
     own, *others = texts = [f"text_{place}" for place in range(len(versions) + 1)]
     rows = pick(docs, *passed, "text", *versions).toDF(*kept, *texts)
-    digests = rows.withColumns({name: paragraph_digests(F.col(name)) for name in texts})
+    digests = rows.withColumns(
+        {name: paragraph_digests(F.col(name), paragraph_end) for name in texts}
+    )
     compared = (_compare(F.col(own), F.col(other)) for other in others)
     results = digests.select(*kept, fingerprint(F.col(own)), *compared)
     return results.toDF(*passed, "fingerprint", *versions)
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct XXH64 digests of a text's non-blank lines, without white space at their ends."""
-    lines = F.split(F.ifnull(text.cast("string"), F.lit("")), "\n")
+def paragraph_digests(text: Column, paragraph_end: str = LINE_END) -> Column:
+    """The distinct XXH64 digests of a text's non-blank paragraphs, trimmed of white space."""
+    lines = F.split(F.ifnull(text.cast("string"), F.lit("")), paragraph_end)
     trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r\v\f")))
     return F.array_distinct(F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line)))
 

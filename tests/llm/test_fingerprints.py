@@ -50,6 +50,14 @@ def test_only_the_set_of_paragraphs_makes_the_fingerprint(spark):
     assert plain == shuffled != other != null == blank
 
 
+def test_texts_without_line_breaks_can_be_compared_by_sentences(spark):
+    docs = frame(spark, [(0, "One. Pi is 3.14! 三。Four?", "One. Pi is 3.14! 三。Five?")], PAIRS)
+    compared = fingerprints.compare_versions(docs, ["new"], paragraph_end=fingerprints.SENTENCE_END)
+    assert tuples(compared.select("new.removed", "new.added", "new.likeness")) == [
+        (list(digests("Four?")), list(digests("Five?")), 3 / 5)
+    ]
+
+
 def test_stored_fingerprints_alone_show_small_differences(spark):
     old = lines(range(300))
     rows = [(0, old, lines(range(2, 301))), (1, old, old), (2, old, "")]
