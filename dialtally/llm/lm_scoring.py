@@ -6,7 +6,8 @@ mark it ends in. Such a word's probability is that of its shape times its add-on
 the shape, so every word of the corpus keeps a probability of its own.
 
 Every training token is counted and learned from. The commonest words' counts, a bounded number, go
-to all tasks. The others stay in a table and are joined, and none of them can be a hot key.
+to all tasks. The others stay in a table and are joined. Only a word that is too long to broadcast,
+or was rare in training, can be a hot key there, and adaptive execution splits its partition.
 """
 
 from __future__ import annotations
