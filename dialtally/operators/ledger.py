@@ -19,6 +19,9 @@ CHANNEL_MEASURES = {
     "sms": ("cost", "sms_count", "sms_units"),
 }
 
+# A day's month as yyyy-MM. The ledger is stored by it.
+LEDGER_MONTH = "left(string(bill_date), 7)"
+
 # Seconds or units alone do not make a day active.
 ACTIVE_DAY = "(calls > 0 OR sms_count > 0 OR cost > 0)"
 

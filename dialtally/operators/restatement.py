@@ -30,6 +30,7 @@ from dialtally.operators.ledger import (
     ACTIVE_DAY,
     CHANNEL_MEASURES,
     LEDGER_KEYS,
+    LEDGER_MONTH,
     MEASURES,
     daily_ledger,
     tenant_coverage,
@@ -201,6 +202,15 @@ class Restatement:
             fresh = daily_ledger(fresh.union(stored.where("read_in_full").selectExpr(*columns)))
         return settled.unionByName(fresh)
 
+    def touched_months(self) -> set[str]:
+        """The months in which a day may come, change or go. The calendar bounds their number."""
+        month = F.expr(LEDGER_MONTH).alias("month")
+        answered = self.cutoffs.join(self.fetched, ACCOUNT, "left_semi")
+        stored = self.stored.groupBy(*ACCOUNT, month).agg(F.expr("max(bill_date) AS last_day"))
+        displaced = stored.join(answered, ACCOUNT).where("cutoff IS NULL OR last_day > cutoff")
+        months = displaced.select("month").union(self.fetched.select(month))
+        return {row.month for row in months.dropna().distinct().collect()}
+
     def progress(self, before: DataFrame, ledger: DataFrame, run_time: datetime) -> DataFrame:
         """The billing checkpoints once ``ledger`` is stored. They inform; no read depends on them.
 

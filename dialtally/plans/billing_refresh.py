@@ -2,11 +2,12 @@
 
 Its store holds the daily ``ledger``, the ``billing_checkpoints``, the last run's
 ``billing_outcomes``, the tenants' ``periods``, the ``billing_document``, and the
-``published_totals`` of every reference date reported so far.
+``published_totals`` of every reference date reported so far. The ledger lies in a folder per month,
+and a night rewrites only the months that it touches.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.calendar import reference_date
 from dialtally.operators.billing_report import grand_totals, tenant_periods
-from dialtally.operators.ledger import CHANNEL_MEASURES, LEDGER_SCHEMA, all_charges
+from dialtally.operators.ledger import CHANNEL_MEASURES, LEDGER_MONTH, LEDGER_SCHEMA, all_charges
 from dialtally.operators.restatement import (
     ACCOUNT,
     RESTATED_DAYS,
@@ -92,7 +93,8 @@ def build_billing(
     listings = _listings(source)
     restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
     # With no stored day to add to, the guarded rules give the same days and spare a shuffle.
-    saved = output.current().write(LEDGER, restatement.ledger(guarded=True))
+    ledger = restatement.ledger(guarded=True)
+    saved = output.current().write_parts(LEDGER, ledger, F.expr(LEDGER_MONTH))
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
     return saved.together(
         partial(_commit_ledger, restatement, checkpoints, run_time, listings),
@@ -120,7 +122,7 @@ def restate_ledger(
     latest_day = reference_date(run_time) if rules.guarded else None
     listings, still_empty = _listings(source), _still_empty(source, saved)
     restatement = read_restatement(source, stored, rules.restated_days, latest_day, still_empty)
-    saved = saved.write(LEDGER, restatement.ledger(guarded=rules.guarded))
+    saved = _write_ledger(restatement, rules, saved)
     commit = partial(_commit_ledger, restatement, checkpoints, run_time, listings)
     return saved.together(commit, *meanwhile)
 
@@ -203,6 +205,18 @@ def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
     return reduce(DataFrame.union, parts) if parts else None
 
 
+def _write_ledger(restatement: Restatement, rules: BillingRules, saved: Snapshot) -> Snapshot:
+    """Rewrite the touched months, or all of a ledger that is not stored by month yet."""
+
+    def restated(stored: DataFrame) -> DataFrame:
+        return replace(restatement, stored=stored).ledger(guarded=rules.guarded)
+
+    month = F.expr(LEDGER_MONTH)
+    if saved.lies_in_parts(LEDGER):
+        return saved.rewrite_parts(LEDGER, restatement.touched_months(), restated, month)
+    return saved.write_parts(LEDGER, restated(restatement.stored), month)
+
+
 def _commit_ledger(
     restatement: Restatement,
     checkpoints: DataFrame,

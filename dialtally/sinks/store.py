@@ -12,13 +12,13 @@ or deleted::
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dialtally.files import Location
@@ -26,6 +26,8 @@ from dialtally.parallel import side_by_side
 
 FOLD_AT = 12
 
+_PART = "part"
+
 Merge = Callable[[DataFrame], DataFrame]
 Step = Callable[["Snapshot"], "Snapshot"]
 
@@ -99,6 +101,33 @@ class Snapshot:
         [folder] = written.tables[name].folders
         return written._with_folders(name, {**kept, folder: level})
 
+    def write_parts(self, name: str, rows: DataFrame, part: Column) -> Snapshot:
+        """Write ``rows`` as the table's whole content, with a folder per value of ``part``."""
+        folder = f"{name}-{uuid4().hex}"
+        path = self.store.table_path(folder)
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        parts = Location(self.store.spark, f"{path}/{_PART}=*").matches()
+        folders = {f"{folder}/{written}": 0 for written in parts}
+        table = StoredTable(folders, rows.schema.jsonValue(), "parquet", {})
+        return replace(self, tables={**self.tables, name: table})
+
+    def lies_in_parts(self, name: str) -> bool:
+        """Whether there is such a table, and :meth:`write_parts` wrote it."""
+        return name in self and all(f"/{_PART}=" in folder for folder in self.tables[name].folders)
+
+    def rewrite_parts(
+        self, name: str, values: Collection[str], change: Merge, part: Column
+    ) -> Snapshot:
+        """Replace some parts by what ``change`` makes of their rows, which must stay in them.
+
+        The other parts are neither read nor written.
+        """
+        folders = self.tables[name].folders
+        old = {folder: 0 for folder in folders if folder.rpartition("=")[2] in values}
+        written = self.write_parts(name, change(self._with_folders(name, old).read(name)), part)
+        kept = {folder: 0 for folder in folders if folder not in old}
+        return written._with_folders(name, {**kept, **written.tables[name].folders})
+
     def together(self, *steps: Step) -> Snapshot:
         """Run steps that write different tables side by side, and unite their changes.
 
@@ -163,7 +192,11 @@ class Store:
     def unused_paths(self) -> list[str]:
         """Folders of earlier versions and of unfinished runs, for a retention policy to remove."""
         used = {folder for table in self.current().tables.values() for folder in table.folders}
-        present = self._location("tables/*").matches()
+        shared = {folder.partition("/")[0] for folder in used} - used
+        present = [name for name in self._location("tables/*").matches() if name not in shared]
+        for folder in sorted(shared):
+            parts = self._location(f"tables/{folder}/{_PART}=*").matches()
+            present += [f"{folder}/{part}" for part in parts]
         return [self.table_path(folder) for folder in present if folder not in used]
 
     def table_path(self, folder: str) -> str:

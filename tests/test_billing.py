@@ -108,6 +108,31 @@ def test_a_nightly_run_carries_on_from_a_first_build(spark, store):
     assert tuples(ledger, "month(bill_date)", "cost") == [(1, 0.5), (5, 2)]
 
 
+def test_a_night_rewrites_only_the_months_that_it_touches(spark, store):
+    def night(saved, run_time, *bills):
+        tables = source(spark, tenants=[tenant("a")], call_billing=bills, sms_billing=[])
+        return billing_refresh.restate_ledger(tables, saved, utc(run_time))
+
+    def by_month(saved):
+        return {path[-7:]: path for path in saved.paths(LEDGER)}
+
+    days = ("2024-01-31", "2024-04-28", "2024-04-29", "2024-05-01")
+    first = night(store.current(), "2024-05-01 16:30", *(call_bill("a", day, 1) for day in days))
+    # The cutoff is 28 April. No document of April comes, and yet that month loses a day.
+    second = night(first, "2024-06-01 16:30", call_bill("a", "2024-06-01", 2))
+    assert tuples(store.current().read(LEDGER), "string(bill_date)", "calls") == [
+        ("2024-01-31", 1),
+        ("2024-04-28", 1),
+        ("2024-06-01", 2),
+    ]
+    before, after = by_month(first), by_month(second)
+    assert sorted(after) == ["2024-01", "2024-04", "2024-06"]
+    assert after["2024-01"] == before["2024-01"]
+    unused = [path for path in store.unused_paths() if "/ledger-" in path]
+    assert unused == [before["2024-04"], before["2024-05"]]
+    assert by_month(night(second, "2024-06-02 16:30")) == after
+
+
 def test_a_restart_across_the_fiscal_year_end_restates_once(spark, store):
     """A channel without an active day is added to on every run, so a repeat would show."""
     tables = source(
