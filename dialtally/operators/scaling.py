@@ -120,7 +120,9 @@ def salted_copies(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(copies.withColumn(_SALT, F.xxhash64(*keys, _SALT)))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], section: str = "''") -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], section: str = "''", number_type: str = "INT"
+) -> DataFrame:
     """Add ``position``, counting from 1 in this order, without sorting everything in one task.
 
     Rows are sorted by range and numbered inside each partition. Only the partitions' sizes are
@@ -139,7 +141,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], section: str = "''"
         seen += size
     overall = F.col("_id") + F.get(constant(part_shifts, "ARRAY<BIGINT>"), "_part")
     position = overall - constant(section_starts, "MAP<STRING, BIGINT>")[F.col("_section")] + 1
-    return ordered.withColumn("position", position.cast("INT")).drop("_section", "_part", "_id")
+    placed = ordered.withColumn("position", position.cast(number_type))
+    return placed.drop("_section", "_part", "_id")
 
 
 def first_per_group(
