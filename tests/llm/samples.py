@@ -22,6 +22,7 @@ ODD_TEXTS = [
 CLASHING_COLUMNS = (
     *("kept", "shard", "score", "accepted", "n_words", "fingerprint", "component_id", "copy"),
     *("content", "refers_to", "contaminated", "ids", "row", "_0", "_salt", "TEXT", "a.b", "c`d"),
+    *("key", "cell", "cluster", "distance", "weight", "rank", "position", "EMBEDDING"),
 )
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "sur", "tan", "pé", "ri", "vo", "sha", "dun", "e"]
@@ -60,7 +61,19 @@ def frame(spark, rows, names=("doc_id", "text"), partitions=3):
     """Rows of an id and some strings, beside columns with clashing names."""
     columns = [[row[at] for row in rows] for at in range(len(names))]
     arrays = [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])]
-    extras = [pa.array([name] * len(rows), pa.string()) for name in CLASHING_COLUMNS]
+    return _beside_clashing_columns(spark, arrays, names, partitions)
+
+
+def vector_frame(spark, rows, partitions=3, number=None):
+    """Rows of an id and a vector, beside the same columns."""
+    ids = pa.array([vec_id for vec_id, _ in rows], pa.int64())
+    vectors = [None if vector is None else list(vector) for _, vector in rows]
+    arrays = [ids, pa.array(vectors, pa.list_(number or pa.float64()))]
+    return _beside_clashing_columns(spark, arrays, ("vec_id", "embedding"), partitions)
+
+
+def _beside_clashing_columns(spark, arrays, names, partitions):
+    extras = [pa.array([name] * len(arrays[0]), pa.string()) for name in CLASHING_COLUMNS]
     table = pa.table([*arrays, *extras], [f"c{at}" for at in range(len(arrays) + len(extras))])
     return spark.createDataFrame(table).repartition(partitions).toDF(*names, *CLASHING_COLUMNS)
 
