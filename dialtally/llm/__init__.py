@@ -8,4 +8,6 @@ Unless an operator says otherwise, it takes a DataFrame with an integer ``doc_id
 * A row with a null ``doc_id`` is processed like any other.
 * Further columns are ignored, whatever their names. Those listed in ``keep`` are passed through,
   except where the operator returns a column of the same name.
+
+The operators on embeddings take an integer ``vec_id`` and an ``embedding`` array instead.
 """

@@ -12,8 +12,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.functions.constants import constant
 from dialtally.llm import byte_bpe, warc
+from dialtally.llm.clustering import cluster_vectors
 from dialtally.llm.decontamination import find_contamination
+from dialtally.llm.embedding_dedup import near_duplicate_vectors
+from dialtally.llm.importance import resample
 from dialtally.llm.lm_scoring import fit_language_model
 from dialtally.llm.quality import fit_quality
 from dialtally.llm.simhash import near_duplicate_groups
@@ -142,3 +146,24 @@ def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None)
     output = output or work_folder(spark)
     warc.write_warc(read_table(spark, folder, "pages"), output, SNAPSHOT_TIME)
     return warc.list_pages(spark, output)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of eight after ten rounds, with a digest of its centroid."""
+    embeddings = read_table(spark, folder, "embeddings")
+    found = cluster_vectors(embeddings, dimensions=64, clusters=8, rounds=10, seed=3)
+    written = constant([",".join(map(str, row)) for row in found.centroids], "ARRAY<STRING>")
+    digest = F.sha2(F.get(written, "cluster"), 256)
+    return found.with_inertia().withColumn("centroid_sha256", digest)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the tenth drawn by it."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    drawn = resample(docs, target, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
