@@ -21,6 +21,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def resolved(self) -> str:
+        """An existing path in full, with the scheme of the file system that really holds it.
+
+        This names it for code that knows neither Spark's default file system nor its mounts.
+        """
+        return self._system.resolvePath(self._path).toString()
+
     def file_size(self) -> int | None:
         """The length of a file in bytes, or None if the path is not that of a file."""
         is_file = self._system.isFile(self._path)
@@ -74,6 +81,9 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target._path.toString())
 
+    def ensure_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def create_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""
         self._create_folder()
