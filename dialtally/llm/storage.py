@@ -1,4 +1,8 @@
-"""Binary files as tasks read and write them, on any shared file system that Arrow can reach."""
+"""Binary files as tasks read and write them, on any shared file system that Arrow can reach.
+
+Arrow would take a bare path for one on the executor's own disk. So every path is resolved through
+Hadoop, as Spark's own are, before a task gets to see it.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from dialtally.files import Location
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, and the path within that system."""
+    """The file system of a resolved path, and the path within that system."""
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
@@ -28,12 +32,13 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(inner)
 
 
-def claim_folder(spark: SparkSession, folder: str) -> None:
-    """Create an output folder. One that holds anything already is refused, never cleared."""
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Create an output folder and resolve it. One that holds anything is refused, never cleared."""
     if Location(spark, f"{folder}/*").matches(last=1):
         raise FileExistsError(f"{folder} is not empty")
-    system, inner = locate(folder)
-    system.create_dir(inner)
+    location = Location(spark, folder)
+    location.ensure_folder()
+    return location.resolved()
 
 
 def task_file_name(suffix: str) -> str:

@@ -118,6 +118,6 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{work_folder(spark)}/dialtally-{uuid4().hex}.zip"
-    Location(spark, path).create(packed.getvalue())
-    spark.sparkContext.addPyFile(path)
+    shared = Location(spark, f"{work_folder(spark)}/dialtally-{uuid4().hex}.zip")
+    shared.create(packed.getvalue())
+    spark.sparkContext.addPyFile(shared.resolved())

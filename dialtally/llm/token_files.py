@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dialtally.files import Location
 from dialtally.llm import elias_fano
 from dialtally.llm.arrays import bounds_of, byte_strings, nested, slices_of
 from dialtally.llm.storage import claim_folder, open_file, publishing, task_file_name
@@ -40,12 +41,19 @@ _READ_DOCUMENTS, _READ_TOKENS = 2**13, 2**20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, files: int | None = None
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str | Path,
+    end_id: int,
+    tasks: int | None = None,
+    file_tokens: int = 2**28,
+    file_documents: int = 2**20,
 ) -> DataFrame:
     """Write the ids of all texts, each followed by ``end_id``, in ascending order of ``doc_id``.
 
     The folder must be empty or absent, and shared by all executors. Returns the manifest, which is
-    written last. There are at most ``files`` files, by default one per shuffle partition.
+    written last. Each of ``tasks``, by default the shuffle partitions, writes one range of ids. It
+    begins a new file after the block of texts that reaches either limit, which bounds its memory.
 
     A null or empty text gives the end id alone. Rows that share an id are all written, ordered by
     text. Rows with a null id have no place in the order and are left out.
@@ -56,28 +64,31 @@ def write_token_files(
     id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
     ending = np.uint32(end_id).tobytes()
     shared, layout = spark.sparkContext.broadcast(definition), Layout(_WRITTEN)
+    folder = claim_folder(spark, folder)
 
     def write(batches: Batches) -> Batches:
-        first = next(batches, None)
-        if first is None:
-            return
-        encoder, name = _encoder(shared.value), task_file_name(".tokens")
-        doc_ids, lengths = [], []
-        with publishing(folder, name) as stream:
-            for block in blocks(chain([first], batches)):
-                encoded = [encoder.encode(text) + ending for text in block["text"].to_pylist()]
-                stream.write(np.frombuffer(b"".join(encoded), np.uint32).astype(id_type).tobytes())
-                doc_ids += block["doc_id"].to_pylist()
-                lengths += [len(ids) // 4 for ids in encoded]
-            stream.write(_index(np.array(doc_ids), bounds_of(lengths), id_type.itemsize))
-        yield layout.batch([name], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], [sum(lengths)])
-
-    claim_folder(spark, folder)
+        unwritten = blocks(batches)
+        for number, first in enumerate(unwritten):
+            encoder, name = _encoder(shared.value), task_file_name(f"-{number:06d}.tokens")
+            doc_ids, lengths, tokens = [], [], 0
+            with publishing(folder, name) as stream:
+                for block in chain([first], unwritten):
+                    encoded = [encoder.encode(text) + ending for text in block["text"].to_pylist()]
+                    ids = np.frombuffer(b"".join(encoded), np.uint32)
+                    stream.write(ids.astype(id_type).tobytes())
+                    doc_ids += block["doc_id"].to_pylist()
+                    lengths += [len(own) // 4 for own in encoded]
+                    tokens += len(ids)
+                    if tokens >= file_tokens or len(doc_ids) >= file_documents:
+                        break
+                stream.write(_index(np.array(doc_ids), bounds_of(lengths), id_type.itemsize))
+            yield layout.batch([name], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], [tokens])
+
     rows = task_input(docs).where("doc_id IS NOT NULL").drop("kept")
-    ranges = (files, "doc_id") if files else ("doc_id",)
+    ranges = (tasks, "doc_id") if tasks else ("doc_id",)
     ordered = rows.repartitionByRange(*ranges).sortWithinPartitions("doc_id", "text")
     # This window sees one row per file.
-    start = F.sum("tokens").over(Window.orderBy("first_doc_id")) - F.col("tokens")
+    start = F.sum("tokens").over(Window.orderBy("first_doc_id", "file")) - F.col("tokens")
     manifest = ordered.mapInArrow(write, layout.spark).withColumn("start", start)
     manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -89,6 +100,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     The ids are an array, or with ``packed`` the bytes of little-endian unsigned 32-bit integers.
     """
     ship_library(spark)
+    folder = Location(spark, folder).resolved()
     id_column = "ids BINARY" if packed else "ids ARRAY<INT>"
     layout = Layout(f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, {id_column}")
 

@@ -14,6 +14,7 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.files import Location
 from dialtally.llm.storage import claim_folder, publishing, task_file_name
 from dialtally.llm.tasks import Batches, Layout, blocks, pick, ship_library
 from dialtally.llm.warc_records import compressed_record
@@ -42,11 +43,12 @@ def write_warc(
 
     A null or empty url is written as ``about:blank``, and spaces, controls and non-ASCII characters
     in one are percent-encoded. A page with a null id is always a response. Repeated rows give
-    repeated records, further columns are ignored, and no rows give an empty folder.
+    repeated records, further columns are ignored, and no rows give an empty folder. A payload of
+    any length is written whole, as one record.
     """
     spark = pages.sparkSession
     ship_library(spark)
-    claim_folder(spark, folder)
+    folder = claim_folder(spark, folder)
     rows = pick(pages, "page_id", "url", "html").selectExpr(
         "bigint(page_id) AS page_id",
         "binary(ifnull(string(url), '')) AS url",
@@ -95,6 +97,7 @@ def read_warc(
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     _register(spark)
+    path = Location(spark, path).resolved()
     records = spark.read.load(path, WarcSource.name(), columns, **options).where(where)
     # Spark moves no filter past one that is not deterministic.
     return records.where(F.spark_partition_id() >= 0)

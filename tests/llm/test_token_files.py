@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 from dialtally.llm import elias_fano
 from dialtally.llm.queries import WORD_BPE_FILE, tokenizer_file
 from dialtally.llm.storage import open_file
+from dialtally.llm.tasks import BLOCK_BYTES
 from dialtally.llm.text_encoder import TextEncoder
 from dialtally.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.samples import frame, odd_rows, tuples
@@ -58,7 +59,7 @@ def test_every_latin_character_encodes_like_the_library(assert_encodes_like_the_
 @pytest.mark.parametrize(("name", "end_id"), [(WORD_BPE_FILE, 2), ("byte_bpe_50k.json", 70_000)])
 def test_files_hold_all_documents_in_order(spark, tmp_path, sample_rows, name, end_id):
     rows, folder = odd_rows() + sample_rows, str(tmp_path / "token files")
-    manifest = write_token_files(frame(spark, rows), folder, tokenizer_file(name), end_id, files=4)
+    manifest = write_token_files(frame(spark, rows), folder, tokenizer_file(name), end_id, tasks=4)
     assert manifest.count() == 4
 
     library, expected, start = Tokenizer.from_file(str(tokenizer_file(name))), [], 0
@@ -71,10 +72,23 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, sample_rows, name, e
     assert tuples(read_token_files(spark, folder, packed=True)) == tuples(packed)
 
 
+@pytest.mark.parametrize("limit", [{"file_tokens": 2}, {"file_documents": 1}])
+def test_a_task_begins_a_new_file_at_either_limit(spark, tmp_path, limit):
+    # Each text fills a block by itself, and is one token.
+    docs = frame(spark, [(doc_id, "a".ljust(BLOCK_BYTES)) for doc_id in (5, 5, 6)])
+    tokenizer = tokenizer_file(WORD_BPE_FILE)
+    assert write_token_files(docs, str(tmp_path), tokenizer, 2, tasks=1, **limit).count() == 3
+    assert tuples(read_token_files(spark, str(tmp_path))) == [
+        (5, 0, 2, [320, 2]),
+        (5, 2, 2, [320, 2]),
+        (6, 4, 2, [320, 2]),
+    ]
+
+
 def test_one_document_is_fetched_by_its_id(spark, tmp_path):
     rows = [(-(2**63), None), (7, "a"), (2**63 - 1, "")]
     tokenizer = tokenizer_file(WORD_BPE_FILE)
-    [entry] = write_token_files(frame(spark, rows), str(tmp_path), tokenizer, 2, files=1).collect()
+    [entry] = write_token_files(frame(spark, rows), str(tmp_path), tokenizer, 2, tasks=1).collect()
     with open_file(str(tmp_path / entry.file)) as source:
         file = TokenFile(source)
         assert [file.document(doc_id).tolist() for doc_id, _ in rows] == [[2], [320, 2], [2]]
