@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from dialtally.llm.arrays import bounds_of, byte_strings, flat_bytes, nested, slices_of
@@ -32,13 +34,31 @@ _NONE = 2**31 - 1
 _FEW_ROWS = 12
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """For each character that ``regex`` and tiktoken class differently, one of tiktoken's class.
+
+    The two follow different versions of Unicode, and ``.tiktoken`` files are used with tiktoken's.
+    """
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    ranks, stand_ins = {bytes([value]): value for value in range(256)}, {}
+    for kind, member in ((r"\p{L}", "x"), (r"\p{N}", "0")):
+        sieve = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+        theirs = set(sieve.decode(sieve.encode_ordinary(characters)))
+        ours = set(regex.findall(kind, characters))
+        stand_ins = dict.fromkeys(ours - theirs, "#") | stand_ins
+        stand_ins |= dict.fromkeys(theirs - ours, member)
+    return str.maketrans(stand_ins)
+
+
 class ByteBpe:
     """A vocabulary in which a token's id is also the rank of the merge that forms it."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each single byte")
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._stand_ins = regex.compile(pattern), _stand_ins()
+        self._disputed = frozenset(map(chr, self._stand_ins))
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
@@ -59,7 +79,7 @@ class ByteBpe:
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. Invalid bytes count as replacement characters."""
-        matches = [self._pattern.findall(text.decode(errors="replace")) for text in texts]
+        matches = [self._split(text.decode(errors="replace")) for text in texts]
         pre_tokens = pa.array(matches, pa.list_(pa.binary()))
         distinct = pre_tokens.values.dictionary_encode()
         ids = self._encode_pre_tokens(distinct.dictionary).take(distinct.indices)
@@ -74,6 +94,12 @@ class ByteBpe:
         unknown = np.diff(bounds_of(np.asarray(tokens.is_null()))[bounds])
         return pc.if_else(unknown == 0, byte_strings(data, token_bounds[bounds]), None)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._disputed.isdisjoint(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(text.translate(self._stand_ins))
+        return [text[slice(*match.span())] for match in matches]
+
     def _encode_pre_tokens(self, pre_tokens: pa.BinaryArray) -> pa.ListArray:
         data, bounds = flat_bytes(pre_tokens)
         starts, lengths = bounds[:-1], np.diff(bounds)

@@ -80,3 +80,10 @@ def test_unknown_ids_decode_to_null(spark):
 
 def test_no_rows_give_no_rows(spark, vocabulary):
     assert byte_bpe.encode(frame(spark, []), vocabulary).collect() == []
+
+
+@pytest.mark.parametrize("plane", range(17))
+def test_every_code_point_agrees_with_tiktoken(vocabulary, expected_ids, plane):
+    points = (point for point in range(plane << 16, plane + 1 << 16) if point >> 11 != 0xD800 >> 11)
+    text = "".join(f"{chr(point)}'s" for point in points)
+    assert vocabulary.encode([text.encode()]).to_pylist() == [expected_ids(text)]
