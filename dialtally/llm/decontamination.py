@@ -3,6 +3,10 @@
 Each shard of training documents is indexed once, where it is read, and all benchmark phrases are
 searched in that index. The documents are never shuffled. The benchmark lies in the shared folder in
 blocks of bounded size, so no process has to hold all of it.
+
+Overlapping windows share their search. An item is cut into *anchors* of half a window, and every
+window holds a whole one. So the anchors are searched first, and then only the windows of those
+that occur. An anchor with a word that the shard lacks is not searched at all.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow.parquet as pq
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from dialtally.llm.arrays import merge_spans, nested, ranges
+from dialtally.llm.arrays import bounds_of, merge_spans, nested, ranges, run_starts
 from dialtally.llm.fm_index import FmIndex
 from dialtally.llm.storage import open_file
 from dialtally.llm.tasks import BLOCK_BYTES, map_texts, pick
@@ -43,8 +47,8 @@ def find_contamination(
     window: int = 13,
     min_percent: int = 5,
     keep: Sequence[str] = (),
-    shard_bytes: int = BLOCK_BYTES,
-    block_items: int = 5_000,
+    shard_bytes: int = 2 * BLOCK_BYTES,
+    block_items: int = 20_000,
 ) -> DataFrame:
     """Mark the words of each document that lie in a run of ``window`` words of a benchmark item.
 
@@ -86,13 +90,25 @@ def _write_blocks(benchmark: DataFrame, block_items: int) -> list[str]:
 
 
 class _Phrases:
-    """The windows of one block of benchmark items."""
+    """The anchors of one block of benchmark items, each with the run of windows that it is for."""
 
     def __init__(self, items: pa.Table, window: int):
         words = Words(items["text"].to_pylist(), ALPHANUMERIC_LOWER)
         self.item_ids = items["item_id"].to_pylist()
         self.vocabulary, self.numbers = words.numbered()
-        self.items, self.starts, self.lengths = words.phrases(window)
+        items, starts, lengths = words.phrases(window)
+        half = (window + 1) // 2
+        anchors = starts + (words.bounds[items] - starts) % half
+        firsts = run_starts(anchors)
+        self.anchor_starts, self.anchor_lengths = anchors[firsts], lengths[firsts].clip(max=half)
+        self._items, self._starts, self._lengths = items[firsts], starts[firsts], lengths[firsts]
+        self._windows = np.diff(firsts, append=len(starts))
+
+    def windows(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, first word, length) of the windows of these anchors."""
+        counts = self._windows[anchors]
+        owners = np.repeat(anchors, counts)
+        return self._items[owners], ranges(self._starts[anchors], counts), self._lengths[owners]
 
 
 def _read_block(path: str, window: int) -> _Phrases:
@@ -122,13 +138,18 @@ class _Shard:
         # A word that the shard lacks becomes symbol 0, which matches nothing.
         known = pc.index_in(phrases.vocabulary, self._vocabulary).fill_null(-_FIRST_WORD)
         symbols = known.to_numpy()[phrases.numbers] + _FIRST_WORD
-        first_rows, counts = self._index.search(symbols, phrases.starts, phrases.lengths)
+        starts, lengths = phrases.anchor_starts, phrases.anchor_lengths
+        lacking = bounds_of(symbols == 0)
+        anchors = np.flatnonzero(lacking[starts] == lacking[starts + lengths])
+        _, counts = self._index.search(symbols, starts[anchors], lengths[anchors])
+        items, starts, lengths = phrases.windows(anchors[counts > 0])
+        first_rows, counts = self._index.search(symbols, starts, lengths)
 
         # Equal phrases have the same rows, and are located once.
         owners: dict[tuple[int, int, int], set[str | None]] = {}
         for found in np.flatnonzero(counts):
-            match = first_rows[found], counts[found], phrases.lengths[found]
-            owners.setdefault(match, set()).add(phrases.item_ids[phrases.items[found]])
+            match = first_rows[found], counts[found], lengths[found]
+            owners.setdefault(match, set()).add(phrases.item_ids[items[found]])
         if not owners:
             return
         first_rows, counts, lengths = np.array(list(owners)).T

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,7 +57,8 @@ def assert_matches_brute_force(spark, rows, items, window, **options):
     )
 
 
-def test_many_shards_against_many_blocks(spark):
+@pytest.mark.parametrize("window", [1, 4, 5])
+def test_many_shards_against_many_blocks(spark, window):
     draw = random.Random(0)
 
     def texts(count, longest):
@@ -66,7 +68,7 @@ def test_many_shards_against_many_blocks(spark):
         ]
 
     assert_matches_brute_force(
-        spark, texts(60, 50), texts(30, 14), 5, shard_bytes=400, block_items=3
+        spark, texts(60, 50), texts(30, 14), window, shard_bytes=400, block_items=3
     )
 
 
