@@ -6,8 +6,8 @@ mark it ends in. Such a word's probability is that of its shape times its add-on
 the shape, so every word of the corpus keeps a probability of its own.
 
 Every training token is counted and learned from. The commonest words' counts, a bounded number, go
-to all tasks. The others stay in a table and are joined. Only a word that is too long to broadcast,
-or was rare in training, can be a hot key there, and adaptive execution splits its partition.
+to all tasks. The others stay in a table and are joined, with salt for any that was rare in training
+but is hot in the scored text. A long word goes by a digest, and is otherwise like any other.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,7 @@ from dialtally.llm.gru import Gru
 from dialtally.llm.learning import Adam
 from dialtally.llm.tasks import BLOCK_BYTES, Batches, Layout, blocks, map_texts, task_input
 from dialtally.llm.words import BY_WHITE_SPACE_LOWER, Words
+from dialtally.operators.scaling import salted_join
 from dialtally.session import materialize
 
 _BEGINNINGS = 127
@@ -40,6 +42,9 @@ _SHAPES = _BEGINNINGS * (len(_CLOSING_MARKS) + 1)
 _AVERAGING_POINTS = (0, 2, 8, 16)
 # Larger blocks make wider lanes, which cost less per token.
 _BLOCK_BYTES = 2 * BLOCK_BYTES
+_LONGEST_KEY = 36
+# Weights are averaged as integer multiples of this, whose sum does not depend on its order.
+_WEIGHT_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -51,9 +56,11 @@ class Settings:
     classes: int = 32
     backpropagation_steps: int = 16
     learning_rate: float = 0.02
-    # At most this many words, of at most this many bytes, are broadcast with their counts.
+    # At most this many words are broadcast with their counts.
     broadcast_words: int = 2**18
-    broadcast_word_bytes: int = 64
+    # A copy of the network trains on about this many tokens, or more if there would be too many.
+    shard_tokens: int = 2**20
+    most_shards: int = 2**16
 
 
 class _Lexicon:
@@ -100,17 +107,19 @@ class LanguageModel:
         """
         lexicon, network = self.lexicon, self.network
         columns = """n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_context DOUBLE,
-                     rare_words ARRAY<BINARY>"""
+                     rare_words ARRAY<STRUCT<word: BINARY, uses: BIGINT>>"""
         scored = map_texts(
             docs, lambda texts: _score(texts, lexicon.value, network), columns, (), _BLOCK_BYTES
         )
         # Rows are told apart by a number that is fixed once the table is written.
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        used = scored.selectExpr("row", "inline(rare_words)")
+        # Decimals add up to the same in any order.
+        log_rare = "double(sum(CAST(uses * log10(count + 1) AS DECIMAL(24,12)))) AS log_rare"
         rare = (
-            scored.selectExpr("row", "explode(rare_words) AS word")
-            .join(self.counts, "word")
+            salted_join(used, self.counts, ["word"], spread_by=["row"])
             .groupBy("row")
-            .agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
+            .agg(F.expr("sum(uses) AS n_rare"), F.expr(log_rare))
         )
         whole = scored.join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
         smoothed_total = self.tokens + self.distinct_tokens + 1
@@ -127,9 +136,10 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, settings: Settings | None = None) -> LanguageModel:
     """Count all tokens of ``docs``, then train the network in one pass over all of them.
 
-    Each task trains its own copy, and the copies are averaged a few times on the way. The weights
-    thus depend on how the documents are partitioned. Repeated rows count as often as they come.
-    Without any documents, all symbols are equally likely.
+    Documents are dealt to shards by a hash, in a fixed order. Each shard trains its own copy, and
+    the copies are averaged a few times on the way, so the model does not depend on how ``docs`` is
+    partitioned. Repeated rows count as often as they come. Without any documents, all symbols are
+    equally likely.
     """
     settings = settings or Settings()
     rows = task_input(docs).drop("kept")
@@ -143,11 +153,29 @@ def fit_language_model(docs: DataFrame, settings: Settings | None = None) -> Lan
     )
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     network = Gru(lexicon.masses, lexicon.end, settings.hidden, settings.classes)
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(_AVERAGING_POINTS[-1]))
+    all_tokens, parts = int(tokens.sum()) + documents, _AVERAGING_POINTS[-1]
+    drawn = rows.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for low, high in pairwise(_AVERAGING_POINTS):
-        network = _train(rows.where(part.between(low, high - 1)), shared, network, settings)
+        shards = all_tokens * (high - low) // (parts * settings.shard_tokens) + 1
+        part = drawn.where(F.pmod("draw", F.lit(parts)).between(low, high - 1))
+        dealt = part.repartition(min(shards, settings.most_shards), "draw")
+        network = _train(dealt.sortWithinPartitions("draw"), shared, network, settings)
     distinct_tokens = int(distinct.sum()) + (documents > 0)
-    return LanguageModel(counts, int(tokens.sum()) + documents, distinct_tokens, shared, network)
+    return LanguageModel(counts, all_tokens, distinct_tokens, shared, network)
+
+
+def _numbered(words: Words) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The distinct words' keys, and each word's index among them.
+
+    A long word's key keeps the bytes that give its shape, and holds a space, which no word does.
+    """
+    distinct, numbers = words.numbered()
+    is_long = pc.greater(pc.binary_length(distinct), _LONGEST_KEY)
+    digests = [
+        word[:2] + b" " + sha256(word).digest() + word[-1:]
+        for word in distinct.filter(is_long).to_pylist()
+    ]
+    return pc.replace_with_mask(distinct, is_long, pa.array(digests, pa.binary())), numbers
 
 
 def _shapes(words: pa.BinaryArray) -> np.ndarray:
@@ -168,7 +196,7 @@ def _count_words(rows: DataFrame) -> DataFrame:
 
     def run(batches: Batches) -> Batches:
         for words in _block_words(batches):
-            distinct, numbers = words.numbered()
+            distinct, numbers = _numbered(words)
             yield layout.batch(distinct, _shapes(distinct), np.bincount(numbers))
 
     partial = rows.mapInArrow(run, layout.spark)
@@ -180,12 +208,11 @@ def _commonest(counts: DataFrame, settings: Settings) -> pa.Table:
 
     The least count that still fits is found first, so that only those words leave their tasks.
     """
-    short = counts.where(F.octet_length("word") <= settings.broadcast_word_bytes)
     # N tokens have under sqrt(2 N) different counts.
-    levels = short.groupBy("count").agg(F.expr("count(*) AS words")).toArrow()
+    levels = counts.groupBy("count").agg(F.expr("count(*) AS words")).toArrow()
     levels = levels.sort_by([("count", "descending")])
     left_out = levels["count"].to_numpy()[np.cumsum(levels["words"]) > settings.broadcast_words]
-    common = short.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
+    common = counts.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
     return common.sort_by([("count", "descending"), ("word", "ascending")])
 
 
@@ -197,18 +224,20 @@ def _train(rows: DataFrame, lexicon: Broadcast, start: Gru, settings: Settings)
         network, tokens = copy.deepcopy(start), 0
         optimiser = Adam(network.weights, epsilon=1e-5)
         for words in _block_words(batches):
-            distinct, numbers = words.numbered()
+            distinct, numbers = _numbered(words)
             symbols, _ = lexicon.value.look_up(distinct)
             stream = np.insert(symbols[numbers], words.bounds[1:], network.end)
             network.learn(stream, optimiser, settings.backpropagation_steps, settings.learning_rate)
             tokens += len(stream)
         if tokens:
             flat = np.concatenate([[1.0], *(value.ravel() for value in network.weights.values())])
-            yield layout.batch([(tokens * flat).tobytes()])
+            units = flat * (tokens / lexicon.value.masses.sum() / _WEIGHT_UNIT)
+            yield layout.batch([units.round().astype(np.int64).tobytes()])
 
     # Summed in a tree, so that no process receives more than a few copies.
-    copies = rows.mapInArrow(run, layout.spark).rdd.map(lambda row: np.frombuffer(row.weighted))
-    total = copies.treeAggregate(np.zeros(1), np.add, np.add, depth=4)
+    packed = rows.mapInArrow(run, layout.spark).rdd
+    copies = packed.map(lambda row: np.frombuffer(row.weighted, np.int64))
+    total = copies.treeAggregate(np.zeros(1, np.int64), np.add, np.add, depth=4)
     if not total[0]:
         return start
     averaged = copy.deepcopy(start)
@@ -225,10 +254,12 @@ def _score(texts: list[bytes], lexicon: _Lexicon, network: Gru) -> list[np.ndarr
     ``log_counts`` sums the first factor and ``log_context`` the second.
     """
     words = Words(texts, BY_WHITE_SPACE_LOWER)
-    distinct, numbers = words.numbered()
+    distinct, numbers = _numbered(words)
     symbols, counts = (values[numbers] for values in lexicon.look_up(distinct))
-    is_rare = counts == 0
-    rare_words = nested(distinct.take(numbers[is_rare]), bounds_of(is_rare)[words.bounds])
+    rare = np.flatnonzero(counts == 0)
+    pairs, uses = np.unique(words.text_of(rare) << 32 | numbers[rare], return_counts=True)
+    entries = pa.StructArray.from_arrays([distinct.take(pairs % 2**32), uses], ["word", "uses"])
+    rare_words = nested(entries, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
     symbols = np.insert(symbols, words.bounds[1:], lexicon.end)
     counts = np.insert(counts, words.bounds[1:], lexicon.documents)

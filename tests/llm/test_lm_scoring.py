@@ -48,6 +48,42 @@ def test_state_crosses_windows_but_not_documents(network, monkeypatch):
     assert together == pytest.approx(np.concatenate(alone))
 
 
+def test_scores_equal_a_plain_network_that_reads_one_symbol_at_a_time(network):
+    symbols = [*np.random.default_rng(2).integers(4, 9, 30), 0, 1, END]
+    weights, classes = network.weights, [range(0, 2), range(2, 4), range(4, 9)]
+
+    def log_softmax(layer, state):
+        logits = layer @ np.append(state, 1)
+        return logits - np.log(np.exp(logits).sum())
+
+    expected, state = [], np.zeros(4)
+    for previous, symbol in zip([END, *symbols], symbols, strict=False):
+        embedded, recalled = weights["embedding"][:, previous], state @ weights["recurrent"]
+        update, reset = 1 / (1 + np.exp(-embedded[:2] - recalled[:2]))
+        state = update * state + (1 - update) * np.tanh(embedded[2] + reset * recalled[2])
+        [(number, members)] = [(at, own) for at, own in enumerate(classes) if symbol in own]
+        within = log_softmax(weights["symbol"][members], state)[members.index(symbol)]
+        expected.append(log_softmax(weights["class"], state)[number] + within)
+    scores = network.log_likelihoods(np.array(symbols), np.array([len(symbols)]))
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark, sample_rows):
+    def scores(partitions):
+        docs = frame(spark, sample_rows, partitions=partitions)
+        model = fit_language_model(docs, Settings(shard_tokens=10_000))
+        return dict(model.score(docs).select("doc_id", "score").collect())
+
+    assert scores(1) == pytest.approx(scores(8), rel=1e-6)
+
+
+def test_a_long_common_word_is_named_like_a_short_one(spark):
+    rows = [(at, f"{'x' * 65} {'x' * 64}y{'x' * at}") for at in range(30)]
+    model = fit_language_model(frame(spark, rows), Settings(broadcast_words=5))
+    assert model.lexicon.value.counts.tolist() == [30]
+    assert model.distinct_tokens == 32
+
+
 def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
