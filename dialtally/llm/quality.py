@@ -6,129 +6,183 @@ text less the prior times the loss on trusted text. Training keeps that estimate
 zero, where a model would only memorise its positives (Kiryo et al., "Positive-Unlabeled Learning
 with Non-Negative Risk Estimator", 2017). The prior is found by best-bin estimation (Garg et al.,
 "Mixture Proportion Estimation and PU Learning", 2021).
+
+Every text is measured once. Each training step sums the unlabelled loss and its gradient over the
+signals of all documents, in tasks. Only the trusted side is a bounded sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.llm.arrays import nested
 from dialtally.llm.learning import Adam, Weights, sigmoid
-from dialtally.llm.quality_signals import SIGNAL_COUNT, measure
-from dialtally.llm.tasks import Batches, Layout, map_texts, pick
+from dialtally.llm.quality_signals import SIGNAL_COUNT, SPELLINGS, measure, rarest, spellings
+from dialtally.llm.tasks import Batches, Layout, blocks, pick, task_input
 from dialtally.session import materialize
 
 _HIDDEN_UNITS = 16
-_STEPS = 800
-_BATCH_ROWS = 512
+_STEPS = 25
+_LEARNING_RATE = 0.03
 _WEIGHT_DECAY = 2e-3
 _SCORE_BINS = 1000
+# The unfamiliar spellings are the rarest ones, which together stay under this share of the corpus.
+_UNFAMILIAR_SHARE = 0.01
+# A training task holds the signals of about this many documents.
+_TASK_ROWS = 2**18
+
+_SCORES = "score DOUBLE, accepted BOOLEAN"
+
+Sums = dict[str, np.ndarray]
+# Adds up, over all unlabelled documents, what a function makes of the signals of some of them.
+Corpus = Callable[[Callable[[np.ndarray], Sums]], Sums]
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """A network with one hidden layer over a text's standardised signals."""
+class Network:
+    """One hidden layer over how far a text's signals lie from those of trusted texts.
+
+    The distance of the farthest signal is taken off the output directly. So a text unlike any that
+    the corpus holds is rejected, where the bounded hidden units alone could decide either way.
+    """
 
-    prior: float
     center: np.ndarray
     scale: np.ndarray
     weights: Weights
 
     def probability(self, signals: np.ndarray) -> np.ndarray:
         """The chance that the text behind each row of signals is good."""
-        return _forward(self.weights, (signals - self.center) / self.scale)[1]
+        return self._forward(signals)[-1]
+
+    def histogram(self, signals: np.ndarray) -> Sums:
+        """How many of these texts fall into each of the score ``bins``."""
+        return {"bins": np.histogram(self.probability(signals), _SCORE_BINS, (0, 1))[0]}
+
+    def loss(self, signals: np.ndarray, label: int) -> Sums:
+        """The ``rows``, their summed logistic ``loss`` under a label, and its slope by weight."""
+        inputs, hidden, scores = self._forward(signals)
+        slopes = scores - label
+        hidden_slopes = np.outer(slopes, self.weights["output"]) * (1 - hidden**2)
+        return {
+            "rows": np.array(len(signals)),
+            "loss": -np.log(1 - np.abs(slopes) + 1e-12).sum(),
+            "hidden": inputs.T @ hidden_slopes,
+            "hidden_bias": hidden_slopes.sum(axis=0),
+            "output": slopes @ hidden,
+            "output_bias": slopes.sum(keepdims=True),
+        }
+
+    def _forward(self, signals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inputs, weights = (signals - self.center) / self.scale, self.weights
+        # Unlike a matrix product, einsum rounds a row the same way whichever rows stand beside it.
+        hidden = np.tanh(np.einsum("rs,sh->rh", inputs, weights["hidden"]) + weights["hidden_bias"])
+        logits = (hidden * weights["output"]).sum(axis=1) + weights["output_bias"]
+        return inputs, hidden, sigmoid(logits - np.abs(inputs).max(axis=1))
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The network, the spellings that are unfamiliar to it, and the prior that it was fitted to."""
+
+    network: Network
+    unfamiliar: np.ndarray
+    prior: float
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``doc_id``, the kept columns, a ``score`` from 0 to 1, and ``accepted`` from 0.5 on.
 
         The score depends on the text alone. Null and empty texts get one too, the same for both.
         """
+        return _scored(_measured(docs, self.unfamiliar, keep), self.network)
+
 
-        def compute(texts: list[bytes]) -> list[np.ndarray]:
-            scores = self.probability(measure(texts))
-            return [scores, scores >= 0.5]
+class QualityFit(NamedTuple):
+    """A model, and what its ``score`` gives for the documents that it was fitted on."""
 
-        return map_texts(docs, compute, "score DOUBLE, accepted BOOLEAN", keep)
+    model: QualityModel
+    scored: DataFrame
 
 
 def fit_quality(
-    docs: DataFrame, trusted: DataFrame, sample_rows: int = 50_000, prior: float | None = None
-) -> QualityModel:
+    docs: DataFrame,
+    trusted: DataFrame,
+    trusted_rows: int = 10_000,
+    prior: float | None = None,
+    keep: Sequence[str] = (),
+) -> QualityFit:
     """Learn what sets the documents listed in ``trusted.doc_id`` apart from all of ``docs``.
 
-    The network is fitted on at most ``sample_rows`` trusted and as many unlabelled documents,
-    picked by hash. The ``prior``, the share of good documents, is estimated over all of them unless
-    it is given. Null, repeated and unknown ids in ``trusted`` have no effect. With fewer than two
-    trusted documents there is nothing to learn, and the model scores every text 0.5.
+    At most ``trusted_rows`` of them are used, picked by hash. The ``prior``, the share of good
+    documents, is estimated unless it is given. Null, repeated and unknown ids in ``trusted`` have
+    no effect, and repeated documents count as often as they come. With fewer than two trusted
+    documents there is nothing to learn, and the model scores every text 0.5.
     """
-    marks = pick(trusted, "doc_id").distinct()
-    measured = materialize(map_texts(docs, _signal_lists, "signals ARRAY<DOUBLE>"))
-    positives = _sample(materialize(measured.join(marks, "doc_id", "left_semi")), sample_rows)
+    marks, unfamiliar = pick(trusted, "doc_id").distinct(), _unfamiliar_spellings(docs)
+    measured = materialize(_measured(docs, unfamiliar, keep))
+    marked = measured.select("kept.doc_id", "signals").join(marks, "doc_id", "left_semi")
+    positives = _sample(materialize(marked), trusted_rows)
     if len(positives) < 2:
         undecided = {name: 0 * value for name, value in _initial_weights().items()}
-        return QualityModel(0.5, np.zeros(SIGNAL_COUNT), np.ones(SIGNAL_COUNT), undecided)
-    unlabelled = _sample(measured, sample_rows)
+        network, prior = Network(np.zeros(1), np.full(1, np.inf), undecided), 0.5
+    else:
+        signals = _signal_blocks(measured).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            network, prior = train(positives, partial(_sum_over, signals), prior)
+        finally:
+            signals.unpersist()
+    return QualityFit(QualityModel(network, unfamiliar, prior), _scored(measured, network))
+
+
+def train(positives: np.ndarray, corpus: Corpus, prior: float | None) -> tuple[Network, float]:
+    """The network and the prior. Each fit on the way to the prior is the start of the next."""
+    center, spread = positives.mean(axis=0, dtype=float), positives.std(axis=0, dtype=float)
+    network = Network(center, 2 * spread + 0.1, _initial_weights())
     if prior is None:
-        prior = estimate_prior(positives, unlabelled, partial(_corpus_histogram, measured=measured))
-    return minimise_risk(positives, unlabelled, prior)
-
-
-def estimate_prior(
-    positives: np.ndarray,
-    unlabelled: np.ndarray,
-    corpus_histogram: Callable[[QualityModel], np.ndarray],
-) -> float:
-    """The share of good documents in the corpus whose scores ``corpus_histogram`` bins."""
-    # Any prior ranks documents alike. The ranking is judged on positives that it has not seen.
-    ranker = minimise_risk(positives[::2], unlabelled, prior=0.5)
-    rough = best_bin_prior(_histogram(ranker, positives[1::2]), corpus_histogram(ranker))
-    # The least of many noisy ratios errs low, so it is taken again at the one decision threshold.
-    judge = minimise_risk(positives, unlabelled, rough)
-    sides = _histogram(judge, positives), corpus_histogram(judge)
-    prior = best_bin_prior(*(bins.reshape(2, -1).sum(axis=1) for bins in sides))
-    # Too high a prior forces bad documents in, so it is set one standard error lower.
-    return max(prior - (prior * (1 - prior) / len(positives)) ** 0.5, 0.01)
-
-
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Fit the network to the non-negative risk under the logistic loss."""
-    center, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    sides = [(side - center) / scale for side in (positives, unlabelled)]
-    weights, random = _initial_weights(), np.random.default_rng(0)
-    optimiser = Adam(weights)
-    decay = _WEIGHT_DECAY + 1 / len(positives)
+        # Any prior ranks documents alike. The ranking is judged on positives that it has not seen.
+        network = minimise_risk(network, positives[::2], corpus, prior=0.5)
+        sides = network.histogram(positives[1::2]), corpus(network.histogram)
+        rough = best_bin_prior(*(side["bins"] for side in sides))
+        # The least of many noisy ratios errs low, so it is taken again at the decision threshold.
+        network = minimise_risk(network, positives, corpus, rough)
+        sides = network.histogram(positives), corpus(network.histogram)
+        prior = best_bin_prior(*(side["bins"].reshape(2, -1).sum(axis=1) for side in sides))
+        # Too high a prior forces bad documents in, so it is set one standard error lower.
+        prior = max(prior - (prior * (1 - prior) / len(positives)) ** 0.5, 0.01)
+    return minimise_risk(network, positives, corpus, prior), prior
+
+
+def minimise_risk(start: Network, positives: np.ndarray, corpus: Corpus, prior: float) -> Network:
+    """Descend the non-negative risk, with one pass over the corpus for each step."""
+    network = replace(start, weights={name: value.copy() for name, value in start.weights.items()})
+    optimiser, decay = Adam(network.weights), _WEIGHT_DECAY + 1 / len(positives)
     for step in range(_STEPS):
-        inputs = np.concatenate([random.choice(side, _BATCH_ROWS) for side in sides])
-        hidden, scores = _forward(weights, inputs)
-        slopes = risk_slopes(*np.split(scores, 2), prior)
-        hidden_slopes = np.outer(slopes, weights["output"]) * (1 - hidden**2)
-        gradients = {
-            "hidden": inputs.T @ hidden_slopes + decay * weights["hidden"],
-            "hidden_bias": hidden_slopes.sum(axis=0),
-            "output": slopes @ hidden + decay * weights["output"],
-            "output_bias": slopes.sum(keepdims=True),
-        }
-        optimiser.step(gradients, rate=0.02 * (1 - step / _STEPS))
-    return QualityModel(prior, center, scale, weights)
+        slopes = risk_slopes(network, positives, corpus, prior)
+        for name in ("hidden", "output"):
+            slopes[name] += decay * network.weights[name]
+        optimiser.step(slopes, _LEARNING_RATE * (1 - step / _STEPS))
+    return network
 
 
-def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The direction to descend for the logit behind each score, positives first.
+def risk_slopes(network: Network, positives: np.ndarray, corpus: Corpus, prior: float) -> Weights:
+    """The direction to descend for each weight.
 
     While the estimated loss on bad documents is negative, the step raises just that estimate.
     """
-    loss_as_bad = [-np.log(1 - scores + 1e-12).mean() for scores in (positive, unlabelled)]
-    bad_slopes = np.concatenate([-prior * positive / len(positive), unlabelled / len(unlabelled)])
-    if loss_as_bad[1] - prior * loss_as_bad[0] < 0:
-        return -bad_slopes
-    return bad_slopes + np.pad(prior * (positive - 1) / len(positive), (0, len(unlabelled)))
+    unlabelled, share = corpus(partial(network.loss, label=0)), prior / len(positives)
+    as_bad, as_good = (network.loss(positives, label) for label in (0, 1))
+    bad = {name: unlabelled[name] / unlabelled["rows"] - share * as_bad[name] for name in as_bad}
+    if bad["loss"] < 0:
+        return {name: -bad[name] for name in network.weights}
+    return {name: bad[name] + share * as_good[name] for name in network.weights}
 
 
 def best_bin_prior(positive_bins: np.ndarray, unlabelled_bins: np.ndarray) -> float:
@@ -151,41 +205,79 @@ def _initial_weights() -> Weights:
         "hidden": random.normal(0, 0.1, (SIGNAL_COUNT, _HIDDEN_UNITS)),
         "hidden_bias": np.zeros(_HIDDEN_UNITS),
         "output": random.normal(0, 0.1, _HIDDEN_UNITS),
-        "output_bias": np.zeros(1),
+        "output_bias": np.full(1, 2.0),
     }
 
 
-def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # Unlike a matrix product, einsum rounds a row the same way whichever rows stand beside it.
-    hidden = np.tanh(np.einsum("rs,sh->rh", inputs, weights["hidden"]) + weights["hidden_bias"])
-    return hidden, sigmoid((hidden * weights["output"]).sum(axis=1) + weights["output_bias"])
+def _sample(rows: DataFrame, limit: int) -> np.ndarray:
+    """The signals of at most ``limit`` rows, the same ones however the table is partitioned."""
+    draw = F.pmod(F.xxhash64("doc_id", "signals"), F.lit(2**52)) / 2**52
+    drawn = rows.where(draw * rows.count() < limit).orderBy(draw).limit(limit)
+    return _matrix(drawn.toArrow()["signals"].combine_chunks())
 
 
-def _signal_lists(texts: list[bytes]) -> list[pa.Array]:
-    return [nested(measure(texts).ravel(), SIGNAL_COUNT * np.arange(len(texts) + 1))]
+def _unfamiliar_spellings(docs: DataFrame) -> np.ndarray:
+    """Count the spellings of all texts, and mark the rarest."""
+    layout = Layout("spelling INT, uses BIGINT")
 
+    def count(batches: Batches) -> Batches:
+        uses = np.zeros(SPELLINGS, np.int64)
+        for block in blocks(batches):
+            # Gaps as wide as a spelling keep the counts the same whichever texts are neighbours.
+            for hashes in spellings(b"    ".join([b"", *block["text"].to_pylist(), b""])):
+                uses += np.bincount(hashes, minlength=SPELLINGS)
+        uses[np.concatenate(spellings(b"    "))] = 0
+        yield layout.batch(np.flatnonzero(uses), uses[uses > 0])
 
-def _matrix(signals: pa.ListArray) -> np.ndarray:
-    return signals.flatten().to_numpy().reshape(-1, SIGNAL_COUNT)
+    counted = task_input(docs).select("text").mapInArrow(count, layout.spark)
+    spelling, uses = counted.groupBy("spelling").sum("uses").toArrow().columns
+    return rarest(np.bincount(spelling, uses, SPELLINGS), _UNFAMILIAR_SHARE)
 
 
-def _sample(measured: DataFrame, limit: int) -> np.ndarray:
-    """The signals of at most ``limit`` rows, the same ones however the table is partitioned."""
-    draw = F.pmod(F.xxhash64("doc_id", "signals"), F.lit(2**52)) / 2**52
-    drawn = measured.where(draw < limit / max(measured.count(), 1)).orderBy(draw).limit(limit)
-    return _matrix(drawn.toArrow()["signals"].combine_chunks())
+def _measured(docs: DataFrame, unfamiliar: np.ndarray, keep: Sequence[str]) -> DataFrame:
+    """What each row passes through as ``kept``, and its ``signals``."""
+    rows = task_input(docs, keep, Layout(_SCORES).spark.names)
+    layout = Layout("signals ARRAY<FLOAT>").after_kept(rows)
 
+    def run(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            signals = measure(block["text"].to_pylist(), unfamiliar).astype(np.float32)
+            bounds = SIGNAL_COUNT * np.arange(len(block) + 1)
+            yield layout.batch(block["kept"], nested(signals.ravel(), bounds))
 
-def _histogram(model: QualityModel, signals: np.ndarray) -> np.ndarray:
-    return np.histogram(model.probability(signals), _SCORE_BINS, (0, 1))[0]
+    return rows.mapInArrow(run, layout.spark)
 
 
-def _corpus_histogram(model: QualityModel, measured: DataFrame) -> np.ndarray:
-    layout = Layout("bin BIGINT, documents BIGINT")
+def _scored(measured: DataFrame, network: Network) -> DataFrame:
+    layout = Layout(_SCORES).after_kept(measured)
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            yield layout.batch(np.arange(_SCORE_BINS), _histogram(model, _matrix(batch["signals"])))
+            scores = network.probability(_matrix(batch["signals"]))
+            yield layout.batch(batch["kept"], scores, scores >= 0.5)
+
+    return measured.mapInArrow(run, layout.spark).select("kept.*", "score", "accepted")
+
 
-    bins = measured.mapInArrow(run, layout.spark).groupBy("bin").sum("documents")
-    return np.array([documents for _, documents in sorted(bins.collect())])
+def _signal_blocks(measured: DataFrame) -> RDD:
+    """All signals as matrices, so that a training step has no query to plan or rows to decode."""
+    layout = Layout("matrix BINARY")
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield layout.batch([_matrix(batch["signals"]).tobytes()])
+
+    signals = measured.select("signals").coalesce(measured.count() // _TASK_ROWS + 1)
+    packed = signals.mapInArrow(pack, layout.spark).rdd
+    return packed.map(lambda row: np.frombuffer(row.matrix, np.float32).reshape(-1, SIGNAL_COUNT))
+
+
+def _sum_over(signals: RDD, summarise: Callable[[np.ndarray], Sums]) -> Sums:
+    def add(left: Sums, right: Sums) -> Sums:
+        return {name: left[name] + right[name] for name in left}
+
+    return signals.map(summarise).treeReduce(add, depth=3)
+
+
+def _matrix(signals: pa.ListArray) -> np.ndarray:
+    return signals.flatten().to_numpy().reshape(-1, SIGNAL_COUNT)

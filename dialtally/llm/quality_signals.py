@@ -1,4 +1,8 @@
-"""What the quality classifier sees of a text: its make-up, its shape and how much it repeats."""
+"""What the quality classifier sees of a text.
+
+That is its make-up, its shape, how much it repeats, and how much of its spelling is unfamiliar: the
+share of its byte n-grams that are rare in the corpus.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from dialtally.llm.arrays import run_starts
+from dialtally.llm.arrays import bounds_of, run_starts
 from dialtally.llm.words import Words, gram_hashes
 
 _PROSE_MARKS = ".,;:!?'\"()-"
@@ -28,17 +32,44 @@ _BYTE_KINDS = (
 )
 _MEMBERS = np.array([[value in kind for kind in _BYTE_KINDS] for value in range(256)], float)
 _REPEAT_LENGTHS = (1, 2, 3, 8)
+_SPELLING_LENGTHS = (2, 3, 4)
+_SPELLING_BITS = 18
 
 # Added to denominators, so that the shares of a very short text are not extreme.
 _EXTRA_BYTES, _EXTRA_WORDS = 30, 5
 
-SIGNAL_COUNT = len(_BYTE_KINDS) + 5 + 2 * len(_REPEAT_LENGTHS)
+SIGNAL_COUNT = len(_BYTE_KINDS) + len(_SPELLING_LENGTHS) + 5 + 2 * len(_REPEAT_LENGTHS)
+SPELLINGS = len(_SPELLING_LENGTHS) << _SPELLING_BITS
+
+
+def spellings(text: bytes) -> list[np.ndarray]:
+    """For each length, the hashes of the byte n-grams in order. All are below ``SPELLINGS``."""
+    quads, hashes = np.ndarray(len(text), "<u4", text + bytes(4), strides=1).copy(), []
+    for kind, length in enumerate(_SPELLING_LENGTHS):
+        grams = quads[: max(len(text) - length + 1, 0)] & 256**length - 1
+        hashes.append(grams * 0x9E3779B1 >> 32 - _SPELLING_BITS | kind << _SPELLING_BITS)
+    return hashes
+
+
+def rarest(uses: np.ndarray, share: float) -> np.ndarray:
+    """Mark the least used spellings of each length, up to this share of all uses of that length."""
+    marks = []
+    for counts in np.split(uses, len(_SPELLING_LENGTHS)):
+        ascending = np.sort(counts)
+        marks.append(counts < ascending[ascending.cumsum().searchsorted(share * counts.sum())])
+    return np.concatenate(marks)
 
 
-def measure(texts: Sequence[bytes]) -> np.ndarray:
-    """One row of signals per text, taken over the whole of it."""
+def measure(texts: Sequence[bytes], unfamiliar: np.ndarray) -> np.ndarray:
+    """One row of signals per text, taken over the whole of it. ``unfamiliar`` marks spellings."""
     histograms = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
-    byte_shares = histograms @ _MEMBERS / (histograms.sum(axis=1, keepdims=True) + _EXTRA_BYTES)
+    sizes = histograms.sum(axis=1)
+    bounds, byte_counts = bounds_of(sizes), [histograms @ _MEMBERS]
+    for length, hashes in zip(_SPELLING_LENGTHS, spellings(b"".join(texts)), strict=True):
+        ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
+        low, high = np.flatnonzero(unfamiliar.take(hashes)).searchsorted([bounds[:-1], ends])
+        byte_counts.append(high - low)
+    byte_shares = np.column_stack(byte_counts) / (sizes[:, None] + _EXTRA_BYTES)
 
     words = Words(texts)
     hashes, lengths = words.hashes(), words.lengths()

@@ -86,9 +86,8 @@ def unigram_token_counts(
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, learned without the labels of a held-out third."""
-    docs = read_table(spark, folder, "documents")
-    scored = fit_quality(docs, trusted_documents(spark, folder)).score(docs)
-    return scored.select(
+    fitted = fit_quality(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
+    return fitted.scored.select(
         "doc_id", in_fold(1, 3).alias("held_out"), "score", F.expr("int(accepted) AS predicted")
     )
 

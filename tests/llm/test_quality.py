@@ -1,44 +1,100 @@
+import random
+import re
+
 import numpy as np
 import pytest
 
-from dialtally.llm import queries
-from dialtally.llm.learning import sigmoid
-from dialtally.llm.quality import best_bin_prior, fit_quality, risk_slopes
-from dialtally.llm.quality_signals import measure
-from tests.llm.samples import frame, junk, odd_rows, prose
+from dialtally.llm import quality, queries
+from dialtally.llm.quality import Network, best_bin_prior, fit_quality, risk_slopes
+from dialtally.llm.quality_signals import SPELLINGS, measure
+from tests.llm.samples import frame, junk, odd_rows, prose, tuples
 
 GOOD, BAD = range(700), range(700, 1000)
 ROWS = [(at, (prose if at in GOOD else junk)(at, 40 + at % 200)) for at in (*GOOD, *BAD)]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark):
     trusted = [(doc_id,) for doc_id in (*GOOD[::2], 0, None, -5)]
-    return fit_quality(frame(spark, ROWS), frame(spark, trusted, ["doc_id"]), sample_rows=600)
+    return fit_quality(frame(spark, ROWS), frame(spark, trusted, ["doc_id"]), trusted_rows=400)
+
+
+@pytest.fixture(scope="module")
+def model(fitted):
+    return fitted.model
+
+
+@pytest.fixture
+def network():
+    shapes = {"hidden": (2, 3), "hidden_bias": 3, "output": 3, "output_bias": 1}
+    draw = np.random.default_rng(0)
+    weights = {name: draw.normal(size=shape) for name, shape in shapes.items()}
+    return Network(np.zeros(2), np.ones(2), weights)
 
 
 def test_the_prior_is_found_without_one_bad_label(model):
     assert model.prior == pytest.approx(0.7, abs=0.05)
 
 
-def test_unlabelled_documents_are_told_apart(spark, model):
-    scored = model.score(frame(spark, ROWS)).collect()
+def test_unlabelled_documents_are_told_apart(spark, fitted):
+    scored = fitted.scored.collect()
     assert np.mean([row.accepted == (row.doc_id in GOOD) for row in scored]) > 0.99
+    assert tuples(fitted.model.score(frame(spark, ROWS))) == tuples(scored)
+
+
+def test_training_in_tasks_equals_training_on_one_matrix_of_all_documents(spark):
+    model, _ = fit_quality(frame(spark, ROWS), frame(spark, ROWS[:300]), prior=0.7)
+    signals = measure([text.encode() for _, text in ROWS], model.unfamiliar).astype(np.float32)
+    network, _ = quality.train(signals[:300], lambda summarise: summarise(signals), prior=0.7)
+    expected = pytest.approx(network.probability(signals), abs=1e-3)
+    assert model.network.probability(signals) == expected
+
+
+def test_every_document_enters_the_risk(spark, monkeypatch):
+    def train(positives, corpus, prior):
+        assert 20 < len(positives) <= 50
+        assert corpus(lambda signals: {"rows": len(signals)}) == {"rows": len(ROWS)}
+        raise InterruptedError
+
+    monkeypatch.setattr(quality, "train", train)
+    monkeypatch.setattr(quality, "_TASK_ROWS", 100)
+    with pytest.raises(InterruptedError):
+        fit_quality(frame(spark, ROWS, partitions=8), frame(spark, ROWS), trusted_rows=50)
+
+
+def test_odd_rows_can_be_trained_on(spark):
+    docs = frame(spark, odd_rows())
+    scores = [row.score for row in fit_quality(docs, docs).scored.collect()]
+    assert len(scores) == len(odd_rows())
+    assert all(0.5 <= score <= 1 for score in scores)
+
+
+def test_gibberish_in_the_shape_of_good_text_is_rejected(spark, data_dir):
+    folder, draw = str(data_dir / "sf0.01"), random.Random(0)
+    docs = queries.read_table(spark, folder, "documents")
+    model, scored = fit_quality(docs, queries.trusted_documents(spark, folder), keep=["text"])
+
+    def consonants(word):
+        # Made-up words that keep only the length of the real ones.
+        return "".join(draw.choices("bcdfghjklmnpqrstvwxz", k=len(word[0])))
+
+    accepted = scored.where("accepted").collect()
+    garbled = [(row.doc_id, re.sub(r"\b[a-z]+\b", consonants, row.text)) for row in accepted]
+    assert model.score(frame(spark, garbled)).where("accepted").count() < 0.05 * len(accepted)
 
 
 def test_odd_rows_get_a_score_from_their_text_alone(spark, model):
     scored = model.score(frame(spark, odd_rows()), keep=["text", "score"]).collect()
     assert len(scored) == len(odd_rows())
     assert all(0 <= row.score <= 1 for row in scored)
-    assert len(
-        {(row.text or "", row.score) for row in scored}
-    ) == len({r.text or "" for r in scored})
+    by_text = {(row.text or "", row.score) for row in scored}
+    assert len(by_text) == len(dict(by_text))
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["no rows", "odd rows"])
 def test_without_trusted_documents_all_are_accepted(spark, rows):
     docs = frame(spark, rows)
-    scored = fit_quality(docs, frame(spark, [], ["doc_id"])).score(docs)
+    scored = fit_quality(docs, frame(spark, [], ["doc_id"])).scored
     assert [row[1:] for row in scored.collect()] == [(0.5, True)] * len(rows)
 
 
@@ -51,20 +107,24 @@ def test_held_out_labels_are_predicted(spark, data_dir, scale):
     assert [recall > 0.95 for _, recall in recalls.avg("right").collect()] == [True, True]
 
 
-def test_slopes_are_those_of_the_unbiased_risk():
-    logits = np.array([0.3, -0.2, 1.0, 0.5, -1.0])
-
-    def risk(values):
-        as_good, as_bad = np.logaddexp(0, -values), np.logaddexp(0, values)
-        return 0.4 * as_good[:2].mean() + as_bad[2:].mean() - 0.4 * as_bad[:2].mean()
-
-    numeric = [(risk(logits + step) - risk(logits - step)) / 2e-6 for step in 1e-6 * np.eye(5)]
-    assert risk_slopes(*np.split(sigmoid(logits), [2]), 0.4) == pytest.approx(numeric)
+@pytest.mark.parametrize(("prior", "negative"), [(0.01, False), (0.9, True)])
+def test_slopes_descend_the_risk_or_raise_its_negative_part(network, prior, negative):
+    positives, unlabelled = np.array([[0.1, 0], [0, -0.2]]), np.array([[2, 1], [-3, 1], [0.5, 2]])
 
+    def objective():
+        good, mixed = network.probability(positives), network.probability(unlabelled)
+        on_bad = prior * np.log(1 - good).mean() - np.log(1 - mixed).mean()
+        assert (on_bad < 0) == negative
+        return -on_bad if negative else on_bad - prior * np.log(good).mean()
 
-def test_a_negative_estimate_is_pushed_back_up():
-    positive, unlabelled = risk_slopes(np.array([0.99]), np.array([0.1]), prior=0.5)
-    assert positive > 0 > unlabelled
+    slopes = risk_slopes(network, positives, lambda summarise: summarise(unlabelled), prior)
+    for name, weights in network.weights.items():
+        for place in np.ndindex(weights.shape):
+            values = []
+            for step in (1e-6, -2e-6, 1e-6):
+                weights[place] += step
+                values.append(objective())
+            assert slopes[name][place] == pytest.approx((values[0] - values[1]) / 2e-6, abs=1e-6)
 
 
 def test_the_best_bin_lies_above_all_bad_documents():
@@ -72,6 +132,7 @@ def test_the_best_bin_lies_above_all_bad_documents():
 
 
 def test_signals_cover_the_end_of_a_long_text_and_ignore_its_neighbours():
-    text = prose(1, 30_000).encode()
-    alone, (_, among, longer) = measure([text])[0], measure([b"a a", text, text + b" $$$"])
+    text, unfamiliar = prose(1, 30_000).encode(), np.arange(SPELLINGS) % 2 == 0
+    [alone] = measure([text], unfamiliar)
+    _, among, longer = measure([b"a a", text, text + b" $$$"], unfamiliar)
     assert alone.tolist() == among.tolist() != longer.tolist()
