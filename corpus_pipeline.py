@@ -20,9 +20,12 @@ from dialtally.session import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without trusted ones, all stay."""
+    """Drop the documents that the quality classifier rejects. Without trusted ones, all stay.
+
+    Repeated rows all stay or all go.
+    """
     rows = _neutral_names(docs)
-    scored = fit_quality(rows, trusted_documents(spark, sf_dir)).score(rows, keep=rows.columns)
+    scored = fit_quality(rows, trusted_documents(spark, sf_dir), keep=rows.columns).scored
     return scored.where("accepted").select(rows.columns).toDF(*docs.columns)
 
 
@@ -32,7 +35,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the 50-word passages of earlier documents, and update ``n_chars``. No row goes."""
+    """Cut the 50-word passages of earlier documents, and update ``n_chars``. No row goes.
+
+    Rows that share an id are not earlier than each other, so repeated rows are cut alike.
+    """
     rows = _neutral_names(docs)
     cleaned = remove_repeats(rows, window=50, keep=rows.columns)
     measured = cleaned.withColumn("n_chars", F.length("text").cast("long"))
@@ -40,14 +46,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with 5% of their words in benchmark passages. The others stay whole."""
+    """Drop the documents with 5% of their words in benchmark passages. The others stay whole.
+
+    Repeated rows all stay or all go.
+    """
     rows = _neutral_names(docs)
     found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), keep=rows.columns)
     return found.where("NOT contaminated").select(rows.columns).toDF(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, byte-level BPE ``ids``, ``n_tokens`` and ``decoded_sha256``."""
+    """Each row's ``doc_id``, byte-level BPE ``ids``, ``n_tokens`` and ``decoded_sha256``.
+
+    Repeated rows stay repeated.
+    """
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file(BYTE_BPE_FILE))
     return byte_bpe.encode(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
