@@ -1,16 +1,38 @@
 import zlib
-from hashlib import sha256
+from hashlib import sha1, sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from dialtally.llm import byte_bpe, queries
+from dialtally.llm.token_counts import Unigram
+from tests.llm import test_decontamination, test_simhash, test_substring_dedup, test_token_counts
 from tests.llm.samples import tuples
-from tests.twins import assert_same_rows, run_sql
+from tests.twins import assert_same_rows, run_sql, running
 
 TWINS = sorted(Path(queries.__file__).parent.glob("sql/*.sql"))
+QUERIES = [
+    queries.repeated_passages,
+    queries.byte_bpe_round_trip,
+    queries.unigram_token_counts,
+    queries.quality_scores,
+    queries.token_file_round_trip,
+    queries.benchmark_overlap,
+    queries.language_model_scores,
+    queries.simhash_groups,
+    queries.warc_round_trip,
+    queries.embedding_groups,
+    queries.embedding_clusters,
+    queries.benchmark_like_sample,
+]
+
+
+def stored_rows(folder, table, *columns):
+    values = pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values()
+    return list(zip(*values, strict=True))
 
 
 @pytest.mark.parametrize("twin", TWINS, ids=lambda path: path.stem)
@@ -43,3 +65,61 @@ def test_token_file_checksums(spark, data_dir, sample_rows):
         start += len(ids)
     actual = queries.token_file_round_trip(spark, str(data_dir / "sf0.001"))
     assert tuples(actual) == tuples(expected)
+
+
+def test_digests_of_what_substring_dedup_keeps(spark, data_dir, sample_rows):
+    expected = [
+        (doc_id, *counts, sha256(b" ".join(left)).hexdigest())
+        for doc_id, left, *counts in test_substring_dedup.brute_force(sample_rows, 50)
+    ]
+    assert tuples(queries.repeated_passages(spark, str(data_dir / "sf0.001"))) == tuples(expected)
+
+
+def test_digests_of_the_benchmark_items_found(spark, data_dir, sample_rows):
+    items = stored_rows(data_dir / "sf0.001", "benchmark", "item_id", "text")
+    expected = [
+        (*counts, len(found), sha256(",".join(found).encode()).hexdigest(), contaminated)
+        for *counts, contaminated, found in test_decontamination.brute_force(sample_rows, items, 13)
+    ]
+    assert tuples(queries.benchmark_overlap(spark, str(data_dir / "sf0.001"))) == tuples(expected)
+
+
+def test_token_counts_word_by_word(spark, data_dir, sample_rows):
+    scores = Unigram.from_sentencepiece(queries.tokenizer_file(queries.PIECES_FILE)).scores
+    expected = [
+        (doc_id, sum(test_token_counts.count_alone(scores, b" " + word) for word in words))
+        for doc_id, words in ((doc_id, text.encode().split()) for doc_id, text in sample_rows)
+    ]
+    counted = queries.unigram_token_counts(spark, str(data_dir / "sf0.001"))
+    assert tuples(counted.select("doc_id", "n_tokens")) == tuples(expected)
+
+
+def test_simhash_groups_from_all_pairs(spark, data_dir, sample_rows):
+    prints = {doc_id: test_simhash.fingerprint(text) for doc_id, text in sample_rows}
+    group_of = test_simhash.groups(prints.values(), test_simhash.close(prints.values(), 2))
+    expected = [
+        (doc_id, f"{own % 2**64:016x}", min(at for at in prints if prints[at] in group_of[own]))
+        for doc_id, own in prints.items()
+    ]
+    assert tuples(queries.simhash_groups(spark, str(data_dir / "sf0.001"))) == tuples(expected)
+
+
+def test_archived_pages_page_by_page(spark, data_dir):
+    pages = stored_rows(data_dir / "sf0.01", "pages", "page_id", "html")
+    payloads = sorted((page_id, (html or "").encode()) for page_id, html in pages)
+    last = {payload: page_id for page_id, payload in payloads if len(payload) >= 1000}
+    expected = []
+    for page_id, payload in payloads:
+        response = last.get(payload, page_id)
+        record = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len(payload), sha1(payload).hexdigest(), *record))
+    assert tuples(queries.warc_round_trip(spark, str(data_dir / "sf0.01"))) == tuples(expected)
+
+
+def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    with running(spark, tmp_path, {query.__name__: query for query in QUERIES}) as results:
+        sizes = {name: rows.result().num_rows for name, rows in results.items()}
+    assert sizes == dict.fromkeys(results, 0)
