@@ -13,22 +13,28 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.functions.constants import constant
 from dialtally.plans import (
+    archive_extracts,
+    archive_load,
     arrival_refresh,
     backfill,
     billing_refresh,
     call_refresh,
     delivery,
     feed_ingest,
+    intake,
     migration,
-    session_archive,
+    month_close,
 )
 from dialtally.plans.billing_refresh import BillingRules
 from dialtally.plans.call_refresh import CallRules
-from dialtally.queries import billing, calls, dashboard, insights, refresh
+from dialtally.queries import archive, billing, calls, dashboard, insights, refresh
 from dialtally.session import build_session
 from dialtally.sinks.ledger_json import publish_ledger_json
+from dialtally.sinks.ledger_store import LEDGER
 from dialtally.sinks.rollup_csv import publish_rollup_csv
+from dialtally.sinks.rollup_store import read_rollup
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources import state_files
 from dialtally.sources.databases import ExportedDatabases, mongodb_databases
@@ -38,7 +44,7 @@ from dialtally.streaming.catalog import REMEMBERING, STREAMS
 
 REPORTS = {
     name: query
-    for module in (calls, dashboard, refresh, billing, insights)
+    for module in (calls, dashboard, refresh, archive, billing, insights)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -85,10 +91,29 @@ def backfill_days(source: Tables, store: Store, options: Namespace) -> None:
     backfill.backfill_days(source, store, *days, options.run_time, rules)
 
 
-def archive_sessions(source: Tables, store: Store, options: Namespace) -> None:
-    """Add the calls stored since the last load to an archive kept by arrival day."""
-    sessions = source.with_all_fields("call_sessions")
-    session_archive.archive_sessions(sessions, store.folder, options.run_time)
+def load_archive(source: Tables, store: Store, options: Namespace) -> None:
+    """Add the new files of calls and charges to the archive that --store names."""
+    settings = {"up_to": options.up_to, "folders": _folders(options)}
+    for table in archive_load.load_archive(source, store.folder, **settings):
+        log.info("%s: %d loads", table.name, len(table.loads))
+
+
+def take_in(source: Tables, store: Store, options: Namespace) -> None:
+    """Archive the new files of calls, and add them to an hourly rollup of all tenants."""
+    intake.take_in(source, _archive_of(source), store, _folders(options))
+
+
+def extract_tenants(source: Tables, store: Store, options: Namespace) -> None:
+    """Copy these tenants' archived calls and charges to the new folder that --store names."""
+    tenants = source.spark.tvf.explode(constant(options.tenants, "ARRAY<STRING>")).toDF("tenant")
+    archive_extracts.extract_tenants(_archive_of(source), tenants, store.folder)
+
+
+def fetch_calls(source: Tables, store: Store, options: Namespace) -> None:
+    """Store the archived calls of some executions, with all their fields."""
+    wanted = source.spark.read.parquet(options.executions)
+    found = archive_extracts.fetch_calls(_archive_of(source), wanted, all_fields=True)
+    store.publish("fetched_calls", found)
 
 
 def import_checkpoints(source: Tables, store: Store, options: Namespace) -> None:
@@ -110,14 +135,14 @@ def refresh_by_arrival(source: Tables, store: Store, options: Namespace) -> None
 
 def rebuild_dashboard(source: Tables, store: Store, options: Namespace) -> None:
     """Publish the dashboard from the stored rollup, reading no calls."""
-    rollup = call_refresh.CallHistory.load(source, store.current()).rollup
+    rollup = call_refresh.counted_so_far(source, store.current())
     page_size = _rules(CallRules, options).page_size
     call_refresh.rebuild_dashboard(rollup, source.vocabulary, store, options.run_time, page_size)
 
 
 def export_csv(source: Tables, store: Store, options: Namespace) -> None:
     """Publish the stored rollup as CSV."""
-    publish_rollup_csv(call_refresh.read_rollup(store.current()), store)
+    publish_rollup_csv(read_rollup(store.current()), store)
 
 
 def refresh_billing(source: Tables, store: Store, options: Namespace) -> int:
@@ -133,9 +158,15 @@ def build_billing(source: Tables, store: Store, options: Namespace) -> int:
     return _billing_status(billing_refresh.build_billing(source, store, options.run_time, rules))
 
 
+def close_month(source: Tables, store: Store, options: Namespace) -> None:
+    """Read all charges of one month again, and republish the billing report."""
+    rules = _rules(BillingRules, options)
+    month_close.close_month(source, store, options.month, options.run_time, rules)
+
+
 def export_ledger(source: Tables, store: Store, options: Namespace) -> None:
     """Publish the stored ledger as one nested JSON object per tenant."""
-    publish_ledger_json(store.current().read(billing_refresh.LEDGER), store)
+    publish_ledger_json(store.current().read(LEDGER), store)
 
 
 def ingest_feed(source: Tables, store: Store, options: Namespace) -> None:
@@ -204,12 +235,25 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _folders(options: Namespace) -> archive_load.Folders:
+    usual = archive_load.BY_TENANT if options.by_tenant_only else archive_load.BY_PERIOD_AND_TENANT
+    return usual._replace(buckets=options.buckets or usual.buckets)
+
+
+def _archive_of(source: Tables) -> str:
+    if source.archive is None:
+        raise SystemExit("name the archive with --archive")
+    return source.archive
+
+
 def _source(spark: SparkSession, options: Namespace) -> Tables:
     paths = {table: (getattr(options, table), read) for table, read in _STATE_FILES.values()}
     given = {table: read(spark, path) for table, (path, read) in paths.items() if path}
-    if options.archive:
-        given["call_sessions"] = Tables(spark, options.archive)
-    tables = Tables(spark, options.input, options.format, given)
+    tables = Tables(spark, options.input, options.format, given, options.archive)
     if options.mongodb is not None:
         return mongodb_databases(tables, options.mongodb or None)
     return ExportedDatabases.from_folder(tables, options.export) if options.export else tables
@@ -223,6 +267,9 @@ def _parser() -> ArgumentParser:
     paging.add_argument("--page-size", type=_positive, help="tenants per page of a document")
     both_stores = ArgumentParser(add_help=False)
     both_stores.add_argument("--billing-store", required=True, help="--store is that of the calls")
+    bucketing = ArgumentParser(add_help=False)
+    bucketing.add_argument("--buckets", type=_positive, help="tenant folders of a new archive")
+    bucketing.add_argument("--by-tenant-only", action="store_true", help="no folders by time")
     inputs, call_rules = _input_options(), _call_options()
 
     parser = ArgumentParser(prog="dialtally", description="Call and billing analytics on Spark.")
@@ -252,8 +299,15 @@ def _parser() -> ArgumentParser:
     nightly.add_argument("--guarded", action="store_true", help="distrust future and idle days")
     nightly.add_argument("--restated-days", type=_positive, help="how many days are read again")
     add(build_billing, paging)
-    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed, archive_sessions):
+    add(close_month, paging).add_argument("month", type=_month, help="such as 2024-04")
+    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed):
         add(command)
+    add(load_archive, bucketing).add_argument(
+        "--up-to", type=datetime.fromisoformat, help="hold back the calls stored after this time"
+    )
+    add(take_in, bucketing)
+    add(extract_tenants).add_argument("tenants", nargs="+", metavar="TENANT")
+    add(fetch_calls).add_argument("executions", help="Parquet table of tenant and execution_id")
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
@@ -268,7 +322,7 @@ def _input_options() -> ArgumentParser:
     inputs = ArgumentParser(add_help=False)
     inputs.add_argument("--input", help="folder of input tables")
     inputs.add_argument("--format", default="parquet", help="format of those tables")
-    inputs.add_argument("--archive", help="read the calls from this archive instead")
+    inputs.add_argument("--archive", help="archive of calls and charges; INPUT/archive by default")
     inputs.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -290,6 +344,7 @@ def _call_options() -> ArgumentParser:
     rules.add_argument("--lenient", action="store_true", help="parse calls forgivingly")
     rules.add_argument("--gapless", action="store_true", help="pick calls by arrival time alone")
     rules.add_argument("--kept-ids", type=_positive, help="execution ids to remember per tenant")
+    rules.add_argument("--folder-digits", type=_positive, help="in the names of page folders")
     rules.add_argument(
         "--lookback",
         type=lambda hours: timedelta(hours=_positive(hours)),

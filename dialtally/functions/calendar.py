@@ -63,6 +63,13 @@ def fiscal_label(day: Column, years_later: int = 0) -> Column:
     return F.format_string("Apr %d – Mar %d", year, year + 1)
 
 
+def months_cut_by_periods(day: date) -> list[date]:
+    """The first days of the months of which the :func:`periods` of a day may hold only a part."""
+    this_month = day.replace(day=1)
+    last_month = (this_month - timedelta(days=1)).replace(day=1)
+    return [this_month, last_month, this_month.replace(year=day.year - 1)]
+
+
 def periods(day: Column) -> Column:
     """The ten periods as of a day, as an array of (period_name, period_start, period_end).
 

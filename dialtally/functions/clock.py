@@ -40,6 +40,11 @@ def utc_clock(moment: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr(_EPOCH))
 
 
+def utc_date(moment: Column) -> Column:
+    """The day in UTC on which an instant falls."""
+    return utc_clock(moment).cast("DATE")
+
+
 def clock_seconds(reading: Column, number_type: str = "BIGINT") -> Column:
     """Seconds from 1970-01-01 00:00 to a reading of the same clock."""
     return (reading - F.expr(_EPOCH)).cast(number_type)

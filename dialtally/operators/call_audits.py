@@ -130,9 +130,8 @@ def execution_summary(executions: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def ingest_summary(increment: Increment, picked: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per selected tenant, the executions and calls that a refresh reads and the rows they make."""
-    picked = increment.pick(sessions)
     counts = (
         campaign_rollup(clean_calls(picked, vocabulary))
         .groupBy("tenant")
@@ -147,7 +146,7 @@ def ingest_summary(increment: Increment, sessions: DataFrame, vocabulary: Vocabu
     )
 
 
-def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
+def refresh_gaps(increment: Increment, fresh_or_picked: DataFrame) -> DataFrame:
     """Per tenant with a checkpoint, how the picked calls differ from those stored since it.
 
     ``missed`` calls may be skipped for good, and ``picked_older`` ones may be counted twice.
@@ -158,7 +157,7 @@ def refresh_gaps(increment: Increment, sessions: DataFrame) -> DataFrame:
         "missed": "created_at > last_time AND NOT picked",
         "picked_older": "(created_at > last_time) IS NOT TRUE AND picked",
     }
-    counts = _counts_per_tenant(increment.fresh_or_picked(sessions), conditions)
+    counts = _counts_per_tenant(fresh_or_picked, conditions)
     resumed = increment.modes.where("mode <> 'first_run'").select("tenant", "mode")
     return resumed.join(counts, "tenant", "left").fillna(0)
 

@@ -45,24 +45,37 @@ def newest_executions(
     return _newest(processed.join(latest_sightings(executions), EXECUTION, "left"), limit)
 
 
-def advance(
-    checkpoints: DataFrame,
-    done: DataFrame,
-    gained: DataFrame,
-    executions: DataFrame,
-    run_time: datetime,
-    limit: int = KEPT_EXECUTION_IDS,
+def advance_times(checkpoints: DataFrame, done: DataFrame, run_time: datetime) -> DataFrame:
+    """Each tenant's ``last_time``, which has ``advanced`` to this run's for those in ``done``."""
+    moved = done.select("tenant", instant(run_time).alias("last_time"), F.expr("true AS advanced"))
+    others = checkpoints.selectExpr("tenant", "last_time", "false AS advanced")
+    return moved.union(others.join(done, "tenant", "left_anti"))
+
+
+def with_lists(times: DataFrame, lists: DataFrame) -> DataFrame:
+    """Whole checkpoints, from :func:`advance_times` and :func:`extend_lists`."""
+    return times.join(lists, "tenant", "left").selectExpr(
+        "tenant",
+        "last_time",
+        "ifnull(done_ids, array()) AS done_ids",
+        "done_times",
+        "advanced",
+        "ifnull(dropped_count, 0) AS dropped_count",
+    )
+
+
+def extend_lists(
+    lists: DataFrame, gained: DataFrame, executions: DataFrame, limit: int = KEPT_EXECUTION_IDS
 ) -> DataFrame:
-    """The checkpoints once the tenants in ``done`` have counted the ``gained`` executions.
+    """These tenants' ``done_ids`` with the ``gained`` executions, which may start further lists.
 
-    Each says whether it ``advanced``, and the ``dropped_count`` of ids beyond the limit. Only such
-    overfull lists are ranked. They keep their ids' creation times in ``done_times``, so that the
-    table of ``executions`` is read for a tenant just the first time that it is over the limit.
+    Each has the ``dropped_count`` of ids beyond the limit. Only such overfull lists are ranked.
+    They keep their ids' creation times in ``done_times``, so that the table of ``executions`` is
+    read for a tenant just the first time that it is over the limit.
     """
-    times = "done_times" if "done_times" in checkpoints.columns else "NULL"
-    held = checkpoints.selectExpr(
+    times = "done_times" if "done_times" in lists.columns else "NULL"
+    held = lists.selectExpr(
         "tenant",
-        "last_time",
         "array_distinct(array_compact(ifnull(done_ids, array()))) AS ids",
         f"CAST({times} AS ARRAY<TIMESTAMP>) AS times",
     ).withColumn("undated", F.expr("size(ids) <> size(ifnull(times, array()))"))
@@ -73,11 +86,7 @@ def advance(
         .agg(F.expr(f"sum(size) - {limit} AS dropped_count"), F.expr("any(undated) AS undated"))
         .where("dropped_count > 0")
     )
-    parts = [
-        held.select("tenant", "last_time"),
-        done.select("tenant", instant(run_time).alias("run_time")),
-        overfull.select("tenant", "dropped_count"),
-    ]
+    parts = [overfull.select("tenant", "dropped_count")]
     if not overfull.isEmpty():
         dated = _dated(held.join(overfull, "tenant", "left_semi"), executions)
         # There is at most one overfull tenant per ``limit`` ids, few enough to be broadcast.
@@ -90,10 +99,8 @@ def advance(
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("tenant")
         .agg(
-            F.expr("ifnull(max(run_time), max(last_time)) AS last_time"),
             F.expr("sort_array(flatten(collect_list(ids))) AS done_ids"),
             F.expr("any_value(times, true) AS done_times"),
-            F.expr("count(run_time) > 0 AS advanced"),
             F.expr("ifnull(max(dropped_count), 0) AS dropped_count"),
         )
     )

@@ -15,7 +15,7 @@ from dialtally.functions import clock
 from dialtally.functions.dimensions import UNKNOWN, UNKNOWN_LANGUAGE
 from dialtally.functions.ratios import capped_percent, hours, percent, ratio, round_exact
 from dialtally.functions.text import title_case
-from dialtally.operators.rollup import COUNTERS, tally
+from dialtally.operators.rollup import COUNTERS, net, tally, with_lines
 from dialtally.operators.scaling import filter_afterwards, numbered, sums
 
 OUTCOME_COUNTERS = ("total", "connected", "positive", "negative", "other", "disposed")
@@ -23,10 +23,14 @@ BREAKDOWN_FIGURES = (*OUTCOME_COUNTERS, "conn_pct", "success", "efficiency_rate"
 COMPANY_FIGURES = (*BREAKDOWN_FIGURES, "listen", "mht", "duration_h")
 SERIES_FIGURES = ("total", "connected", "positive", "duration_h")
 
-# Three coarse groupings of the rollup that together answer every section.
+# Coarse groupings of the rollup. The first two answer the companies' series, and the others, which
+# are far smaller, every other section.
 MARGINS = {
     "days": ("tenant", "call_date"),
     "hours": ("tenant", "hour_label", "dated"),
+    "company": ("tenant",),
+    "date": ("call_date",),
+    "hour": ("hour_label",),
     "mix": ("region", "use_case", "language"),
 }
 _MARGIN_KEYS = tuple(dict.fromkeys(key for keys in MARGINS.values() for key in keys))
@@ -65,17 +69,22 @@ BREAKDOWNS = {
 
 
 def margins(rollup: DataFrame) -> DataFrame:
-    """All :data:`MARGINS` in one pass. They are additive, so a refresh can keep them up to date."""
-    dated = rollup.selectExpr("*", "call_date IS NOT NULL AS dated")
-    cases = [f"WHEN grouping({keys[-1]}) = 0 THEN '{name}'" for name, keys in MARGINS.items()]
-    return dated.groupingSets(list(MARGINS.values()), *_MARGIN_KEYS).agg(
-        F.expr(f"CASE {' '.join(cases)} END AS margin"), *sums(*COUNTERS)
+    """All :data:`MARGINS` in one pass. They are additive, so a refresh can keep them up to date.
+
+    They are sorted, so that a reader of the small ones can skip the large ones.
+    """
+    dated = with_lines(rollup).selectExpr("*", "call_date IS NOT NULL AS dated")
+    grouped = {name: [f"grouping({key})" for key in keys] for name, keys in MARGINS.items()}
+    cases = [f"WHEN {' + '.join(flags)} = 0 THEN '{name}'" for name, flags in grouped.items()]
+    summed = dated.groupingSets(list(MARGINS.values()), *_MARGIN_KEYS).agg(
+        F.expr(f"CASE {' '.join(cases)} END AS margin"), *sums(*COUNTERS, "lines")
     )
+    return summed.sortWithinPartitions("margin")
 
 
 def merge_margins(increments: DataFrame) -> DataFrame:
     """Fold the margins of several rollups into those of their sum."""
-    return tally(increments, *_MARGIN_KEYS, "margin")
+    return net(increments, *_MARGIN_KEYS, "margin").sortWithinPartitions("margin")
 
 
 def with_figures(counters: DataFrame, connect_base: str = "total") -> DataFrame:
@@ -137,7 +146,7 @@ def breakdowns(rollup: DataFrame, sections: Sequence[str]) -> DataFrame:
 
     pairs = ", ".join(f"'{name}', string({one.column})" for name, one in chosen.items())
     keyed = rollup.selectExpr(f"stack({len(chosen)}, {pairs}) AS (section, key)", *COUNTERS)
-    entries = tally(keyed.where("key IS NOT NULL"), "section", "key").withColumns(
+    entries = net(keyed.where("key IS NOT NULL"), "section", "key").withColumns(
         {
             "shown": by_section(lambda one: F.expr(one.shown)),
             "label": by_section(lambda one: one.label(key)),
@@ -170,7 +179,7 @@ def company_hour_series(dated_rollup: DataFrame) -> DataFrame:
 def _series(rollup: DataFrame, axis: Breakdown) -> DataFrame:
     key = F.col(axis.column)
     in_order = Window.partitionBy("tenant").orderBy(axis.rank(key), key)
-    points = tally(rollup, "tenant", axis.column).withColumns(
+    points = net(rollup, "tenant", axis.column).withColumns(
         {
             "label": axis.label(key),
             "position": F.row_number().over(in_order),

@@ -21,16 +21,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import as_utc, instant
+from dialtally.functions.clock import as_utc, instant, utc_date
 from dialtally.operators.checkpoints import (
     EXECUTION,
     KEPT_EXECUTION_IDS,
-    advance,
+    advance_times,
+    extend_lists,
     latest_sightings,
     listed_executions,
     of_tenants,
+    with_lists,
 )
-from dialtally.operators.scaling import any_of, computed_once, salted_copies, spread_join, within
+from dialtally.operators.pruning import NO_PRUNING, Pruning
+from dialtally.operators.scaling import computed_once, salted_copies, spread_join, within
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
@@ -58,8 +61,10 @@ class Increment:
 
     run_time: datetime
     checkpoints: DataFrame
+    # The tenants' done_ids. Superseded lists may be among them, as their ids were counted too.
+    lists: DataFrame
     executions: DataFrame
-    # Each selected tenant's last_time, its mode, and its scan unless it needs none.
+    # Each selected tenant's last_time, its mode and its scan.
     modes: DataFrame
     # The executions within the lookback, with created_at and whether they are counted already.
     recent: DataFrame
@@ -77,31 +82,28 @@ class Increment:
         *,
         by_time_only: bool = False,
         counted: DataFrame | None = None,
-        still_empty: DataFrame | None = None,
+        lists: DataFrame | None = None,
     ) -> Increment:
         """Settle each selected tenant's mode, reading no call and no old execution.
 
         With ``by_time_only``, new executions are still recorded but never decide the mode.
-        ``counted`` is what :meth:`counted_after` gave for the last run. No history is searched on
-        behalf of the tenants that are known to be ``still_empty``.
+        ``counted`` is what :meth:`counted_after` gave for the last run. The ``done_ids`` come from
+        ``lists`` if they are kept apart from the checkpoints.
         """
         horizon = instant(as_utc(run_time) - lookback)
-        recent = materialize(_recent(executions, checkpoints, counted, horizon))
+        lists = checkpoints if lists is None else lists
+        recent = materialize(_recent(executions, lists, counted, horizon))
         id_ranges = recent.where("NOT counted").groupBy("tenant").agg(*_range_of("execution_id"))
         last_times = checkpoints.select("tenant", "last_time")
         facts = selected_tenants(tenants).join(last_times, "tenant", "left")
-        if still_empty is None:
-            facts = facts.withColumn("empty", F.lit(False))
-        else:
-            facts = facts.join(still_empty.withColumn("empty", F.lit(True)), "tenant", "left")
         facts = facts.join(id_ranges, "tenant", "left").withColumn("horizon", horizon)
         modes = materialize(
             facts.selectExpr(
-                "* EXCEPT (empty, horizon)",
+                "* EXCEPT (horizon)",
                 f"""CASE WHEN last_time IS NULL THEN 'first_run'
                          WHEN low_execution_id IS NULL OR {by_time_only} THEN 'late_sessions'
                          ELSE 'new_executions' END AS mode""",
-                """CASE mode WHEN 'first_run' THEN if(empty, NULL, 'history')
+                """CASE mode WHEN 'first_run' THEN 'history'
                              WHEN 'new_executions' THEN 'executions'
                              ELSE if(last_time > horizon, 'latest', 'backlog') END AS scan""",
             )
@@ -112,9 +114,9 @@ class Increment:
             F.expr("max(high_execution_id) AS high_id"),
             *_range_of("tenant"),
         )
-        by_scan = {row.scan: row for row in extents.collect() if row.scan}
+        by_scan = {row.scan: row for row in extents.collect()}
         modes = modes.select("tenant", "last_time", "mode", "scan")
-        return cls(run_time, checkpoints, executions, modes, recent, by_scan)
+        return cls(run_time, checkpoints, lists, executions, modes, recent, by_scan)
 
     @property
     def starts_over(self) -> bool:
@@ -133,9 +135,8 @@ class Increment:
     def source_filters(self) -> list[Column]:
         """Filters of plain constants, one of which every picked call passes.
 
-        Sources can apply them to file statistics or indexes, so that an hourly run skips the bulk
-        of a history that is laid out by arrival. Executions are given as a range of ids, which is a
-        narrow one where ids grow with time.
+        Any source can apply them to its file statistics or indexes. Tenants and executions are only
+        given as ranges, though. An archive finds them exactly, through the pruning in :meth:`pick`.
         """
         return [self._bound(scan) for scan in self.extents] or [F.lit(False)]
 
@@ -152,7 +153,7 @@ class Increment:
         history = latest_sightings(of_tenants(self.executions, first_runs))
         return new.unionByName(history.withColumn("first_run", F.lit(True)))
 
-    def pick(self, sessions: DataFrame) -> DataFrame:
+    def pick(self, sessions: DataFrame, pruning: Pruning = NO_PRUNING) -> DataFrame:
         """The calls that this refresh counts, with their tenant's ``mode``."""
         if not self.extents:
             return sessions.limit(0).withColumn("mode", F.lit(""))
@@ -164,7 +165,7 @@ class Increment:
         wanted = salted_copies(wanted, EXECUTION)
         parts = [
             spread_join(
-                sessions.where(self._bound(scan)),
+                self._candidates(scan, sessions, pruning),
                 wanted.where(F.col("scan") == scan),
                 EXECUTION if scan == "executions" else ["tenant"],
                 "left_semi",
@@ -176,20 +177,23 @@ class Increment:
         # What is derived from the calls is then compiled once, and not once for each scan.
         return reduce(DataFrame.union, parts).withColumn("mode", computed_once(F.col("mode")))
 
-    def fresh_or_picked(self, sessions: DataFrame) -> DataFrame:
-        """Calls of resumed tenants, with their ``last_time`` and whether they are ``picked``.
-
-        Among them are all that are picked and all that were stored since that time.
-        """
+    def fresh_or_picked(self, sessions: DataFrame, pruning: Pruning = NO_PRUNING) -> DataFrame:
+        """Resumed tenants' calls that were stored since their ``last_time``, or are ``picked``."""
         resumed = self.modes.where("mode <> 'first_run'")
-        bounds = [F.col("created_at") > resumed.selectExpr("min(last_time)").scalar()]
+        earliest = resumed.selectExpr("min(last_time)").scalar()
+        fresh = sessions.where(F.col("created_at") > earliest)
+        relevant = pruning.of_tenants(fresh, _from_their_last_day(resumed))
+        relevant = relevant.withColumn("if_fresh", F.lit(True))
         if "executions" in self.extents:
-            bounds.append(self._bound("executions"))
-        relevant = sessions.where(any_of(bounds))
-        with_mode = spread_join(relevant, resumed, ["tenant"], spread_by=CALL_IDENTITY)
+            older = self._candidates("executions", sessions, pruning)
+            relevant = relevant.union(older.withColumn("if_fresh", F.lit(False)))
+        once = "if_fresh = ((created_at > last_time) IS TRUE)"
+        with_mode = spread_join(
+            relevant, resumed, ["tenant"], spread_by=CALL_IDENTITY, condition=once
+        )
         new = self._uncounted(resumed).selectExpr(*EXECUTION, "true AS is_new")
         return spread_join(with_mode, new, EXECUTION, "left", spread_by=CALL_IDENTITY).selectExpr(
-            "* EXCEPT (is_new)",
+            "* EXCEPT (is_new, if_fresh)",
             "if(mode = 'new_executions', is_new, created_at > last_time) IS TRUE AS picked",
         )
 
@@ -216,10 +220,22 @@ class Increment:
         )
 
     def advance(self, outcomes: DataFrame, kept_ids: int = KEPT_EXECUTION_IDS) -> DataFrame:
-        """The checkpoints after the run, with ``advanced`` and the ``dropped_count`` of old ids."""
-        done = outcomes.where("outcome = 'done'")
-        gained = self.new_executions(done).drop("first_run")
-        return advance(self.checkpoints, done, gained, self.executions, self.run_time, kept_ids)
+        """All checkpoints after the run, with ``advanced`` and the ``dropped_count`` of old ids."""
+        return with_lists(self.times_after(outcomes), self.extended(self.lists, outcomes, kept_ids))
+
+    def times_after(self, outcomes: DataFrame) -> DataFrame:
+        """The checkpoints after the run, without their ids."""
+        return advance_times(self.checkpoints, outcomes.where("outcome = 'done'"), self.run_time)
+
+    def gained(self, outcomes: DataFrame) -> DataFrame:
+        """The executions that the run has counted, with their ``created_at``."""
+        return self.new_executions(outcomes.where("outcome = 'done'")).drop("first_run")
+
+    def extended(self, lists: DataFrame, outcomes: DataFrame, kept_ids: int) -> DataFrame:
+        """These lists of ids with what the run has gained. A first run starts its list afresh."""
+        first_runs = outcomes.where("outcome = 'done' AND mode = 'first_run'")
+        carried_on = lists.join(first_runs, "tenant", "left_anti")
+        return extend_lists(carried_on, self.gained(outcomes), self.executions, kept_ids)
 
     def counted_after(self, outcomes: DataFrame) -> DataFrame:
         """All executions within the lookback that are counted once the run is, however many."""
@@ -233,6 +249,18 @@ class Increment:
             return uncounted.limit(0)
         return uncounted.join(tenants, "tenant", "left_semi")
 
+    def _candidates(self, scan: str, sessions: DataFrame, pruning: Pruning) -> DataFrame:
+        """The calls that a scan has to read."""
+        rows, tenants = sessions.where(self._bound(scan)), self.modes.where(F.col("scan") == scan)
+        if scan == "executions":
+            return pruning.of_executions(rows, self._uncounted(tenants))
+        if scan == "latest":
+            return pruning.since(rows, utc_date(self._since(scan)))
+        return pruning.of_tenants(rows, _from_their_last_day(tenants))
+
+    def _since(self, scan: str) -> Column:
+        return F.timestamp_micros(F.lit(self.extents[scan].since))
+
     def _bound(self, scan: str) -> Column:
         extent = self.extents[scan]
         if scan == "executions":
@@ -240,21 +268,24 @@ class Increment:
         of_its_tenants = within("tenant", extent.low_tenant, extent.high_tenant)
         if scan == "history":
             return of_its_tenants
-        return of_its_tenants & (F.col("created_at") > F.timestamp_micros(F.lit(extent.since)))
+        return of_its_tenants & (F.col("created_at") > self._since(scan))
 
 
 def _recent(
-    executions: DataFrame, checkpoints: DataFrame, counted: DataFrame | None, horizon: Column
+    executions: DataFrame, lists: DataFrame, counted: DataFrame | None, horizon: Column
 ) -> DataFrame:
     sightings = executions.selectExpr(*EXECUTION, "created_at", "false AS counted")
     if counted is not None:
         sightings = sightings.unionByName(counted.withColumn("counted", F.lit(True)))
     young = sightings.where(F.col("created_at") > horizon).groupBy(*EXECUTION)
     merged = young.agg(F.expr("max(created_at) AS created_at"), F.expr("any(counted) AS counted"))
-    listed = listed_executions(checkpoints.withColumn("done_ids", F.array_distinct("done_ids")))
-    return merged.join(listed.withColumn("listed", F.lit(True)), EXECUTION, "left").selectExpr(
-        *EXECUTION, "created_at", "counted OR listed IS TRUE AS counted"
-    )
+    same = [F.col(name) == F.col(f"seen.{name}").outer() for name in EXECUTION]
+    is_counted = F.col("counted") | listed_executions(lists).where(same[0] & same[1]).exists()
+    return merged.alias("seen").select(*EXECUTION, "created_at", is_counted.alias("counted"))
+
+
+def _from_their_last_day(tenants: DataFrame) -> DataFrame:
+    return tenants.select("tenant", utc_date(F.col("last_time")).alias("since"))
 
 
 def _range_of(column: str) -> list[Column]:

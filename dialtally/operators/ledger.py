@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dialtally.functions.calendar import real_date
 from dialtally.operators.scaling import sums
 
-LEDGER_KEYS = ("tenant", "channel", "bill_date")
+ACCOUNT = ["tenant", "channel"]
+LEDGER_KEYS = (*ACCOUNT, "bill_date")
 MEASURES = ("cost", "calls", "duration_sec", "sms_count", "sms_units")
 LEDGER_MONEY = "DECIMAL(38,6)"
 LEDGER_SCHEMA = f"""
@@ -60,16 +61,26 @@ def daily_ledger(charges: DataFrame, *also_sum: str) -> DataFrame:
     return days.withColumn("cost", F.expr(f"CAST(cost AS {LEDGER_MONEY})"))
 
 
+def accounts_of(tenants: DataFrame) -> DataFrame:
+    """Each of these tenants once per channel."""
+    return tenants.select("tenant", F.explode(F.lit(list(CHANNEL_MEASURES))).alias("channel"))
+
+
+def by_channel(tenants: DataFrame, suffix: str, name: str, *others: str) -> DataFrame:
+    """One row per account from columns such as ``call_<suffix>``, whose values become ``name``."""
+    pairs = ", ".join(f"'{channel}', {channel}_{suffix}" for channel in CHANNEL_MEASURES)
+    return tenants.selectExpr("tenant", f"stack(2, {pairs}) AS (channel, {name})", *others)
+
+
 def ledger_coverage(ledger: DataFrame) -> DataFrame:
-    """Per tenant in the ledger, each channel's latest active day and its number of stored days."""
-    latest = [
-        f"max(if(channel = '{channel}' AND {ACTIVE_DAY}, bill_date, NULL)) AS latest_{channel}_date"
+    """Per tenant of a condensed ledger, each channel's latest active day and its number of days."""
+    figures = {"max(last_active_date)": "latest_{}_date", "sum(days)": "{}_days_cached"}
+    per_channel = [
+        f"{figure} FILTER (WHERE channel = '{channel}') AS {name.format(channel)}"
+        for figure, name in figures.items()
         for channel in CHANNEL_MEASURES
     ]
-    stored = [
-        f"count_if(channel = '{channel}') AS {channel}_days_cached" for channel in CHANNEL_MEASURES
-    ]
-    return ledger.groupBy("tenant").agg(*map(F.expr, latest + stored))
+    return ledger.groupBy("tenant").agg(*map(F.expr, per_channel))
 
 
 def tenant_coverage(tenants: DataFrame, ledger: DataFrame) -> DataFrame:

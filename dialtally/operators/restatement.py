@@ -15,7 +15,7 @@ actions follows:
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -27,19 +27,21 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
 from dialtally.operators.ledger import (
-    ACTIVE_DAY,
+    ACCOUNT,
     CHANNEL_MEASURES,
     LEDGER_KEYS,
     LEDGER_MONTH,
     MEASURES,
+    accounts_of,
     daily_ledger,
     tenant_coverage,
 )
+from dialtally.operators.ledger_months import TAIL_DAYS
+from dialtally.operators.pruning import Pruning
 from dialtally.operators.scaling import sums, within
 from dialtally.session import materialize
 
 RESTATED_DAYS = 3
-ACCOUNT = ["tenant", "channel"]
 
 # Field by field, as a document store compares them, so impossible dates can lie after a cutoff.
 _AFTER_CUTOFF = """
@@ -53,12 +55,10 @@ _AFTER_CUTOFF = """
 def find_cutoffs(
     tenants: DataFrame, ledger: DataFrame, restated_days: int = RESTATED_DAYS
 ) -> DataFrame:
-    """The ``latest_active_date`` and the ``cutoff`` of each channel of these tenants."""
-    accounts = tenants.select("tenant", F.explode(F.lit(list(CHANNEL_MEASURES))).alias("channel"))
-    latest = ledger.where(ACTIVE_DAY).groupBy(*ACCOUNT)
-    return accounts.join(
-        latest.agg(F.expr("max(bill_date) AS latest_active_date")), ACCOUNT, "left"
-    ).withColumn("cutoff", F.date_sub("latest_active_date", restated_days))
+    """Each account with the ``latest_active_date`` and ``cutoff`` of a condensed ledger."""
+    latest = ledger.groupBy(*ACCOUNT).agg(F.expr("max(last_active_date) AS latest_active_date"))
+    accounts = accounts_of(tenants).join(latest, ACCOUNT, "left")
+    return accounts.withColumn("cutoff", F.date_sub("latest_active_date", restated_days))
 
 
 class Scan(NamedTuple):
@@ -68,6 +68,15 @@ class Scan(NamedTuple):
     channel: str
     accounts: Column
     documents: Column
+    # The day from which all of them are read, if they share one.
+    since: Column | None = None
+
+    def narrow(self, rows: DataFrame, cutoffs: DataFrame, pruning: Pruning) -> DataFrame:
+        """The channel's documents, less those that the source knows this scan not to need."""
+        if self.since is not None:
+            return pruning.since(rows, self.since)
+        own = cutoffs.where((F.col("channel") == self.channel) & self.accounts)
+        return pruning.of_tenants(rows, own.selectExpr("tenant", "cutoff AS since"))
 
 
 def plan_scans(cutoffs: DataFrame) -> list[Scan]:
@@ -90,8 +99,9 @@ def plan_scans(cutoffs: DataFrame) -> list[Scan]:
         ascending = sorted(own)
         reached = list(accumulate(own[month].accounts for month in ascending))
         usual = ascending[bisect_right(reached, reached[-1] // 2)]
-        is_current = F.expr(f"cutoff >= make_date({usual // 12}, {usual % 12 + 1}, 1)")
-        scans.append(Scan("current", channel, is_current, _from_month(usual)))
+        first_day = F.expr(f"make_date({usual // 12}, {usual % 12 + 1}, 1)")
+        is_current = F.col("cutoff") >= first_day
+        scans.append(Scan("current", channel, is_current, _from_month(usual), first_day))
         if dormant := [own[month] for month in ascending if month < usual]:
             documents = _from_month(ascending[0]) & _of_tenants(dormant)
             scans.append(Scan("dormant", channel, ~is_current, documents))
@@ -141,14 +151,13 @@ class Restatement:
         stored: DataFrame,
         cutoffs: DataFrame,
         scans: Sequence[Scan],
-        charges: DataFrame,
+        charges_for: Callable[[Sequence[Scan]], DataFrame],
         failures: DataFrame,
     ) -> Restatement:
         """Read the charges after the cutoffs, once, so that all results agree with each other."""
-        parts = [
-            _read_days(charges, cutoffs, [scan for scan in scans if scan.kind == kind])
-            for kind in sorted({"current", *(scan.kind for scan in scans)})
-        ]
+        kinds = sorted({"current", *(scan.kind for scan in scans)})
+        groups = ([scan for scan in scans if scan.kind == kind] for kind in kinds)
+        parts = [_read_days(charges_for(group), cutoffs, group) for group in groups]
         return cls(stored, cutoffs, materialize(reduce(DataFrame.union, parts)), failures)
 
     def actions(self) -> DataFrame:
@@ -191,7 +200,7 @@ class Restatement:
         read replace the stored idle days instead of adding to them.
         """
         columns = (*LEDGER_KEYS, *MEASURES)
-        evidence = self.fetched.where("bill_date IS NOT NULL") if guarded else self.fetched
+        evidence = self._evidence(guarded)
         answered = self.cutoffs.join(evidence, ACCOUNT, "left_semi").selectExpr(
             *ACCOUNT, "cutoff", "cutoff IS NULL AS read_in_full"
         )
@@ -202,17 +211,34 @@ class Restatement:
             fresh = daily_ledger(fresh.union(stored.where("read_in_full").selectExpr(*columns)))
         return settled.unionByName(fresh)
 
-    def touched_months(self) -> set[str]:
-        """The months in which a day may come, change or go. The calendar bounds their number."""
-        month = F.expr(LEDGER_MONTH).alias("month")
-        answered = self.cutoffs.join(self.fetched, ACCOUNT, "left_semi")
-        stored = self.stored.groupBy(*ACCOUNT, month).agg(F.expr("max(bill_date) AS last_day"))
-        displaced = stored.join(answered, ACCOUNT).where("cutoff IS NULL OR last_day > cutoff")
-        months = displaced.select("month").union(self.fetched.select(month))
-        return {row.month for row in months.dropna().distinct().collect()}
+    def changed_months(self, summary: DataFrame, *, guarded: bool = False) -> list[str]:
+        """The months in which a day comes, changes or goes, told from the stored ledger's summary.
+
+        A dormant account is read again every night, but touches no month while its days come back
+        as they are stored. If a month's tail does not reach back to the cutoff, the month counts as
+        changed. The calendar bounds the number of months.
+        """
+        day = [*LEDGER_KEYS, *MEASURES]
+        answered = self.cutoffs.join(self._evidence(guarded), ACCOUNT, "left_semi")
+        tails = summary.join(answered, ACCOUNT).selectExpr(
+            *ACCOUNT,
+            "cutoff",
+            "inline(tail)",
+            f"cutoff IS NULL AND NOT {guarded} AS added_to",
+            f"""last_active_date IS NOT NULL
+                AND (cutoff >= last_active_date - {TAIL_DAYS}) IS NOT TRUE AS too_short""",
+        )
+        both = tails.where("cutoff IS NULL OR bill_date > cutoff").unionByName(
+            self.fetched.where("bill_date IS NOT NULL"), allowMissingColumns=True
+        )
+        not_zero = " OR ".join(f"{name} <> 0" for name in MEASURES)
+        changes = f"""any(too_short)
+                      OR if(any(added_to), count(documents) > 0 AND ({not_zero}), count(*) = 1)"""
+        changed = both.groupBy(*day).agg(F.expr(changes).alias("changes")).where("changes")
+        return changed.selectExpr(f"sort_array(collect_set({LEDGER_MONTH}))").first()[0]
 
     def progress(self, before: DataFrame, ledger: DataFrame, run_time: datetime) -> DataFrame:
-        """The billing checkpoints once ``ledger`` is stored. They inform; no read depends on them.
+        """The billing checkpoints for the new, condensed ledger. No read depends on them.
 
         A channel's last date moves only if validly dated documents came.
         """
@@ -237,3 +263,6 @@ class Restatement:
             )
         )
         return updated.unionByName(before.join(self.cutoffs, "tenant", "left_anti"))
+
+    def _evidence(self, guarded: bool) -> DataFrame:
+        return self.fetched.where("bill_date IS NOT NULL") if guarded else self.fetched

@@ -2,6 +2,9 @@
 
 Counters only ever add up, so rollups of any split of the calls merge into the rollup of all of
 them. Rates are derived last and never stored.
+
+A stored increment also counts the ``lines`` that it adds to each key. A correction takes rows back
+with negative counters and lines, and a key whose lines are all taken back is gone.
 """
 
 from collections.abc import Sequence
@@ -32,9 +35,10 @@ CALL_HOUR = ("call_date", "call_hour")
 LABELS = ("date_label", "hour_label")
 
 # The stored rollup keeps its labels beside the typed date and hour, because lines imported from
-# CSV may carry labels that do not parse. Their seconds may have fractions, which sum exactly.
+# CSV may carry labels that do not parse. Their seconds may have fractions, which sum exactly to
+# twelve places. That leaves room for ten million durations that each fill 64 bits.
 STORED_KEYS = (*DIMENSIONS, *LABELS, *CALL_HOUR)
-STORED_SECONDS = "DECIMAL(38,18)"
+STORED_SECONDS = "DECIMAL(38,12)"
 
 
 def tally(rows: DataFrame, *keys: str, counters: Sequence[str] = COUNTERS) -> DataFrame:
@@ -42,6 +46,19 @@ def tally(rows: DataFrame, *keys: str, counters: Sequence[str] = COUNTERS) -> Da
     return rows.groupBy(*keys).agg(*sums(*counters))
 
 
+def net(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`tally`, but rows that have ``lines`` sum those too, and go if all cancels out."""
+    if "lines" not in rows.columns:
+        return tally(rows, *keys)
+    signed = (*COUNTERS, "lines")
+    return tally(rows, *keys, counters=signed).where(" OR ".join(f"{name} <> 0" for name in signed))
+
+
+def with_lines(rollup: DataFrame) -> DataFrame:
+    """Rows as increments. Each adds one line to its key, unless it says otherwise."""
+    return rollup if "lines" in rollup.columns else rollup.selectExpr("*", "1L AS lines")
+
+
 def hourly_rollup(calls: DataFrame) -> DataFrame:
     """Clean calls, or a campaign rollup, summed by dimensions, date and hour."""
     return tally(calls, *DIMENSIONS, *CALL_HOUR)
@@ -86,24 +103,17 @@ def as_stored(rollup: DataFrame) -> DataFrame:
 
 
 def stored_rollup(calls: DataFrame, *, lenient: bool) -> DataFrame:
-    """Clean calls summed into the layout of the stored rollup.
-
-    A leniently read duration of over twelve digits counts as none, as it would in an imported cell.
-    """
-    if lenient:
-        limit = 10**12 - 1
-        seconds = F.expr(f"if(duration_sec BETWEEN -{limit} AND {limit}, duration_sec, 0)")
-        calls = calls.withColumn("duration_sec", seconds)
-    return as_stored(hourly_rollup(calls))
+    """Clean calls summed into the layout of the stored rollup. No duration is cut."""
+    return as_stored(hourly_rollup(with_wide_seconds(calls) if lenient else calls))
 
 
 def consolidate(stored: DataFrame) -> DataFrame:
     """Merge stored rows that share a key. Repeats are increments, so they add up."""
-    return tally(stored, *STORED_KEYS)
+    return net(stored, *STORED_KEYS)
 
 
 def join_tenants(stored: DataFrame, tenants: DataFrame, how: str) -> DataFrame:
-    """Join a consolidated stored rollup to one row per tenant, however uneven the tenants are."""
+    """Join the stored rollup to one row per tenant, however uneven the tenants are."""
     return spread_join(stored, tenants, ["tenant"], how, spread_by=(*DIMENSIONS, *LABELS))
 
 

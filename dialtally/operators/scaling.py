@@ -15,7 +15,8 @@ from dialtally.functions.constants import constant
 from dialtally.session import materialize
 
 RANKING_SALTS = 1024
-SPREAD = 32
+# The session's setting for the number of tasks over which a key is dealt, and its default.
+SPREAD_SETTING, SPREAD = "spark.dialtally.spread", 32
 
 _SALT = "_salt"
 _QUANTILES = 200
@@ -52,6 +53,16 @@ def within(column: str, low: str, high: str) -> Column:
     return F.col(column) == low if low == high else F.col(column).between(low, high)
 
 
+def gathered_by(rows: DataFrame, folder: Column) -> DataFrame:
+    """Rows arranged so that each folder of a partitioned write gets few files, none too large."""
+    return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
+
+
+def spread_of(rows: DataFrame) -> int:
+    """Over how many tasks the rows' session wants a key to be dealt that may be hot."""
+    return int(rows.sparkSession.conf.get(SPREAD_SETTING, str(SPREAD)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that hold over about 1% of the rows, with their shares of them.
 
@@ -102,12 +113,12 @@ def spread_join(
 ) -> DataFrame:
     """Like :func:`salted_join`, for facts too costly to read twice and a far smaller lookup.
 
-    Every key is dealt over :data:`SPREAD` tasks, so none has to be known as hot. The lookup may be
-    a part of :func:`salted_copies` already.
+    Every key is dealt over :func:`spread_of` tasks, so none has to be known as hot. The lookup may
+    be a part of :func:`salted_copies` already.
     """
     if _SALT not in lookup.columns:
         lookup = salted_copies(lookup, keys)
-    salt = F.xxhash64(*keys, F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD)))
+    salt = F.xxhash64(*keys, F.pmod(F.xxhash64(*spread_by), F.lit(spread_of(facts))))
     return _join_with_salt(facts.withColumn(_SALT, salt), lookup, keys, how, condition)
 
 
@@ -116,7 +127,7 @@ def salted_copies(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Salts are hashes and do not compress, so the size by which Spark broadcasts counts every copy.
     """
-    copies = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, {SPREAD - 1}L))"))
+    copies = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, {spread_of(lookup) - 1}L))"))
     return materialize(copies.withColumn(_SALT, F.xxhash64(*keys, _SALT)))
 
 

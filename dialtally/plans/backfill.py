@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
-from dialtally.operators.rollup import consolidate, join_tenants, stored_rollup
+from dialtally.operators.rollup import join_tenants, stored_rollup
 from dialtally.operators.scaling import filter_afterwards, spread_join
 from dialtally.operators.sessions import CALL_IDENTITY, measured_calls, with_dimensions
 from dialtally.operators.tenants import selected_tenants
 from dialtally.plans.call_refresh import (
-    CHECKPOINTS,
     STANDARD_RULES,
-    CallHistory,
     CallRules,
-    write_anew,
+    Progress,
+    counted_so_far,
+    draw_dashboard,
 )
 from dialtally.session import materialize
+from dialtally.sinks.checkpoint_store import CHECKPOINTS
+from dialtally.sinks.rollup_store import ROLLUP, correct_rollup, take_over_rollup
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.tables import Tables
 
@@ -36,39 +38,44 @@ def backfill_days(
     last_day: date,
     run_time: datetime,
     rules: CallRules = STANDARD_RULES,
+    *,
+    tenants: DataFrame | None = None,
 ) -> Snapshot:
-    """Replace the rollup's rows of these days by a fresh count, and republish the dashboard.
+    """Correct the rollup's rows of these days to a fresh count, and republish the dashboard.
 
-    It covers the selected tenants that have a checkpoint, and their calls stored up to it. Later
-    calls are left to the refresh, so no checkpoint moves. A tenant that cannot be read keeps its
-    rows; ``backfilled_tenants`` lists the others.
+    It covers the selected tenants that have a checkpoint, or just those among ``tenants``, and
+    their calls stored up to it. Later calls are left to the refresh, so no checkpoint moves. A
+    tenant that cannot be read keeps its rows; ``backfilled_tenants`` lists the others.
     """
     if first_day > last_day:
         raise ValueError("the first day lies after the last")
     saved = state.current()
-    history = CallHistory.load(source, saved)
+    checkpoints = Progress.load(source, saved).checkpoints
+    chosen = selected_tenants(source["tenants"])
+    if tenants is not None:
+        chosen = chosen.join(tenants, "tenant", "left_semi")
     sessions = source.fetch("call_sessions", _source_filters(first_day, last_day, rules))
     if failed := sessions.failures.count():
         log.warning("%d tenants cannot be read and are not recounted", failed)
     covered = materialize(
-        history.checkpoints.select("tenant", "last_time")
-        .join(selected_tenants(source["tenants"]), "tenant", "left_semi")
+        checkpoints.select("tenant", "last_time")
+        .join(chosen, "tenant", "left_semi")
         .join(sessions.failures, "tenant", "left_anti")
     )
 
-    in_range = F.ifnull(F.col("call_date").between(first_day, last_day), F.lit(False))
+    in_range = F.col("call_date").between(first_day, last_day)
     calls = measured_calls(
         _settled(sessions.rows, covered), source.vocabulary, lenient=rules.lenient
     )
     calls = with_dimensions(filter_afterwards(calls, in_range), source.vocabulary)
     recounted = stored_rollup(calls, lenient=rules.lenient)
-    stored = consolidate(history.rollup)
-    untouched = join_tenants(stored.where(in_range), covered.select("tenant"), "left_anti")
-    rollup = stored.where(~in_range).unionByName(untouched).unionByName(recounted)
 
+    saved = take_over_rollup(counted_so_far(source, saved), saved).write(BACKFILLED, covered)
     if CHECKPOINTS not in saved:
-        saved = saved.write(CHECKPOINTS, history.checkpoints)
-    return write_anew(rollup, source, run_time, rules, saved.write(BACKFILLED, covered)).commit()
+        saved = saved.write(CHECKPOINTS, checkpoints)
+    stored = join_tenants(saved.read(ROLLUP).where(in_range), covered.select("tenant"), "left_semi")
+    corrected = correct_rollup(stored, recounted, saved)
+    return draw_dashboard(source, run_time, rules, corrected).commit()
 
 
 def _settled(sessions: DataFrame, checkpoints: DataFrame) -> DataFrame:

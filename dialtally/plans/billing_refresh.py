@@ -1,24 +1,27 @@
 """The nightly billing job.
 
-Its store holds the daily ``ledger``, the ``billing_checkpoints``, the last run's
-``billing_outcomes``, the tenants' ``periods``, the ``billing_document``, and the
-``published_totals`` of every reference date reported so far. The ledger lies in a folder per month,
-and a night rewrites only the months that it touches.
+Its store holds the daily ``ledger`` and its ``ledger_summary``, the ``billing_checkpoints``,
+the last run's ``billing_outcomes``, the tenants' ``periods``, the ``billing_document``, and the
+``published_totals`` of every reference date reported so far.
+
+A night rewrites only the months that it changes. Cutoffs, day counts and sums over whole months
+come from the summary, so other months' days are read only for the document's daily detail and for
+the three months that the periods cut.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.calendar import reference_date
+from dialtally.functions.calendar import months_cut_by_periods, reference_date
 from dialtally.operators.billing_report import grand_totals, tenant_periods
-from dialtally.operators.ledger import CHANNEL_MEASURES, LEDGER_MONTH, LEDGER_SCHEMA, all_charges
+from dialtally.operators.ledger import ACCOUNT, LEDGER_SCHEMA, all_charges, by_channel
+from dialtally.operators.ledger_months import condensed
 from dialtally.operators.restatement import (
-    ACCOUNT,
     RESTATED_DAYS,
     Restatement,
     Scan,
@@ -36,12 +39,12 @@ from dialtally.sinks.billing_document import (
     listed_companies,
     published_costs,
 )
+from dialtally.sinks.ledger_store import LEDGER, read_condensed, read_summary, write_ledger
 from dialtally.sinks.pages import TENANTS_PER_PAGE
 from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.ledger_json import parse_ledgers
-from dialtally.sources.tables import Fetched, Listing, Tables
+from dialtally.sources.tables import Fetched, Tables
 
-LEDGER = "ledger"
 BILLING_CHECKPOINTS = "billing_checkpoints"
 BILLING_OUTCOMES = "billing_outcomes"
 PERIODS = "periods"
@@ -80,7 +83,7 @@ def refresh_billing(
     it is started again, and goes straight on to publish. An ``offline`` run does the same: it opens
     no billing document and changes no ledger day.
     """
-    saved, report = state.current(), partial(_write_report, source, run_time, rules)
+    saved, report = state.current(), partial(write_report, source, run_time, rules)
     if offline or RESTATED.reached(saved, run_time):
         return report(saved).commit()
     return restate_ledger(source, saved, run_time, rules, report).commit()
@@ -90,18 +93,23 @@ def build_billing(
     source: Tables, output: Store, run_time: datetime, rules: BillingRules = STANDARD_RULES
 ) -> Snapshot:
     """Build the ledger from the whole history of charges, whatever was stored, and publish."""
-    listings = _listings(source)
     restatement = read_restatement(source, no_rows(source.spark, LEDGER_SCHEMA))
     # With no stored day to add to, the guarded rules give the same days and spare a shuffle.
-    ledger = restatement.ledger(guarded=True)
-    saved = output.current().write_parts(LEDGER, ledger, F.expr(LEDGER_MONTH))
+    saved = write_ledger(output.current(), restatement.ledger(guarded=True))
     checkpoints = no_rows(source.spark, TABLES["billing_checkpoints"])
     return saved.together(
-        partial(_commit_ledger, restatement, checkpoints, run_time, listings),
-        partial(_write_report, source, run_time, rules),
+        partial(_commit_ledger, restatement, checkpoints, run_time),
+        partial(write_report, source, run_time, rules),
     ).commit()
 
 
+def take_over_ledger(source: Tables, saved: Snapshot) -> Snapshot:
+    """Give a store that lacks them the :func:`stored_ledger` by month, and its summary."""
+    if read_summary(saved) is None:
+        return write_ledger(saved, stored_ledger(source, saved))
+    return saved
+
+
 def restate_ledger(
     source: Tables,
     saved: Snapshot,
@@ -118,37 +126,69 @@ def restate_ledger(
         checkpoints = saved.read(BILLING_CHECKPOINTS)
     else:
         checkpoints = source.optional("billing_checkpoints")
-    stored = stored_ledger(source, saved)
+    stored, summary = stored_ledger(source, saved), read_summary(saved)
     latest_day = reference_date(run_time) if rules.guarded else None
-    listings, still_empty = _listings(source), _still_empty(source, saved)
-    restatement = read_restatement(source, stored, rules.restated_days, latest_day, still_empty)
-    saved = _write_ledger(restatement, rules, saved)
-    commit = partial(_commit_ledger, restatement, checkpoints, run_time, listings)
-    return saved.together(commit, *meanwhile)
+    restatement = read_restatement(source, stored, summary, rules.restated_days, latest_day)
+    if summary is None:
+        saved = write_ledger(saved, restatement.ledger(guarded=rules.guarded))
+    elif months := restatement.changed_months(summary, guarded=rules.guarded):
+        of_these_months = replace(restatement, stored=saved.read(LEDGER, months))
+        saved = write_ledger(saved, of_these_months.ledger(guarded=rules.guarded), months)
+    return saved.together(partial(_commit_ledger, restatement, checkpoints, run_time), *meanwhile)
 
 
 def read_restatement(
     source: Tables,
     stored: DataFrame,
+    summary: DataFrame | None = None,
     restated_days: int = RESTATED_DAYS,
     latest_day: date | None = None,
-    still_empty: DataFrame | None = None,
 ) -> Restatement:
-    """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``.
-
-    No history is searched on behalf of the accounts that are known to be ``still_empty``.
-    """
-    trusted = stored.where(F.col("bill_date") <= latest_day) if latest_day else stored
+    """Read the billed tenants' documents after the cutoffs, set by days up to ``latest_day``."""
+    trusted = condensed(stored, summary, [latest_day.replace(day=1)] if latest_day else [])
+    if latest_day:
+        trusted = trusted.where(F.col("bill_date") <= latest_day)
     cutoffs = materialize(find_cutoffs(billed_tenants(source["tenants"]), trusted, restated_days))
-    sought = cutoffs if still_empty is None else cutoffs.join(still_empty, ACCOUNT, "left_anti")
-    scans = plan_scans(sought)
+    scans = plan_scans(cutoffs)
     calls, sms = side_by_side(
         source.spark,
         partial(_fetch_channel, source, scans, "call"),
         partial(_fetch_channel, source, scans, "sms"),
     )
+    fetched = {"call": calls, "sms": sms}
+
+    def charges_for(group: Sequence[Scan]) -> DataFrame:
+        documents = {channel: found.rows for channel, found in fetched.items()}
+        for scan in group:
+            rows, _, pruning = fetched[scan.channel]
+            documents[scan.channel] = scan.narrow(rows, cutoffs, pruning)
+        return all_charges(documents["call"], documents["sms"])
+
     failures = calls.failures.unionByName(sms.failures)
-    return Restatement.read(stored, cutoffs, scans, all_charges(calls.rows, sms.rows), failures)
+    return Restatement.read(stored, cutoffs, scans, charges_for, failures)
+
+
+def reported_periods(source: Tables, saved: Snapshot, as_of: date) -> DataFrame:
+    """The billed tenants' ten periods over a store's ledger and its summary."""
+    return _periods(source, read_condensed(saved, months_cut_by_periods(as_of)), as_of)
+
+
+def write_report(
+    source: Tables, run_time: datetime, rules: BillingRules, saved: Snapshot
+) -> Snapshot:
+    """Write the periods, their totals and the document, without committing."""
+    as_of, tenants = reference_date(run_time), billed_tenants(source["tenants"])
+    ledger, summary = stored_ledger(source, saved), read_summary(saved)
+    spans = ledger if summary is None else read_condensed(saved, months_cut_by_periods(as_of))
+    summed, companies = side_by_side(
+        source.spark,
+        lambda: _write_periods(_periods(source, spans, as_of), as_of, saved),
+        lambda: listed_companies(tenants, condensed(ledger, summary)),
+    )
+    periods = summed.read(PERIODS)
+    totals = summed.read(PUBLISHED_TOTALS).where(F.col("reference_date") == as_of)
+    pages = billing_pages(companies, ledger, periods, totals, run_time, rules.page_size)
+    return summed.write(BILLING_DOCUMENT, pages, "json", ignoreNullFields="false")
 
 
 def account_report(saved: Snapshot) -> DataFrame:
@@ -156,13 +196,8 @@ def account_report(saved: Snapshot) -> DataFrame:
 
     ``documents`` is null for a read that failed, and 0 for one that found nothing.
     """
-
-    def by_channel(rows: DataFrame, suffix: str, name: str, *others: str) -> DataFrame:
-        pairs = ", ".join(f"'{channel}', {channel}_{suffix}" for channel in CHANNEL_MEASURES)
-        return rows.selectExpr("tenant", f"stack(2, {pairs}) AS (channel, {name})", *others)
-
-    days = saved.read(LEDGER).groupBy(*ACCOUNT)
-    ledger = days.agg(F.expr("count(*) AS days_cached"), F.expr("sum(cost) AS ledger_cost"))
+    months = read_summary(saved).groupBy(*ACCOUNT)
+    ledger = months.agg(F.expr("sum(days) AS days_cached"), F.expr("sum(cost) AS ledger_cost"))
     month = published_costs(saved.store.spark, saved.paths(BILLING_DOCUMENT), "current_month")
     progress = by_channel(saved.read(BILLING_CHECKPOINTS), "last_date", "last_date", "last_run")
     return (
@@ -186,67 +221,24 @@ def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
 
 def _fetch_channel(source: Tables, scans: Sequence[Scan], channel: str) -> Fetched:
     wanted = [scan.documents for scan in scans if scan.channel == channel]
-    rows, failures = source.fetch(f"{channel}_billing", wanted or [F.lit(False)])
-    return Fetched(rows, failures.withColumn("channel", F.lit(channel)))
-
-
-def _listings(source: Tables) -> dict[str, Listing | None]:
-    return {channel: source.listing(f"{channel}_billing") for channel in CHANNEL_MEASURES}
-
-
-def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
-    """The accounts that had no document at all last time, and have none in the files since."""
-    parts = []
-    for channel, listing in saved.notes.get("billing_files", {}).items():
-        if (added := source.added_since(f"{channel}_billing", listing)) is not None:
-            were_empty = f"channel = '{channel}' AND outcome = 'full' AND documents = 0"
-            accounts = saved.read(BILLING_OUTCOMES).where(were_empty).select(*ACCOUNT)
-            parts.append(accounts.join(added.select("tenant").distinct(), "tenant", "left_anti"))
-    return reduce(DataFrame.union, parts) if parts else None
-
-
-def _write_ledger(restatement: Restatement, rules: BillingRules, saved: Snapshot) -> Snapshot:
-    """Rewrite the touched months, or all of a ledger that is not stored by month yet."""
-
-    def restated(stored: DataFrame) -> DataFrame:
-        return replace(restatement, stored=stored).ledger(guarded=rules.guarded)
-
-    month = F.expr(LEDGER_MONTH)
-    if saved.lies_in_parts(LEDGER):
-        return saved.rewrite_parts(LEDGER, restatement.touched_months(), restated, month)
-    return saved.write_parts(LEDGER, restated(restatement.stored), month)
+    fetched = source.fetch(f"{channel}_billing", wanted or [F.lit(False)])
+    return fetched._replace(failures=fetched.failures.withColumn("channel", F.lit(channel)))
 
 
 def _commit_ledger(
-    restatement: Restatement,
-    checkpoints: DataFrame,
-    run_time: datetime,
-    listings: dict[str, Listing | None],
-    saved: Snapshot,
+    restatement: Restatement, checkpoints: DataFrame, run_time: datetime, saved: Snapshot
 ) -> Snapshot:
-    progress = restatement.progress(checkpoints, saved.read(LEDGER), run_time)
+    progress = restatement.progress(checkpoints, read_condensed(saved), run_time)
     noted = saved.together(
         lambda before: before.write(BILLING_CHECKPOINTS, progress),
         lambda before: before.write(BILLING_OUTCOMES, restatement.outcomes()),
     )
-    return RESTATED.commit(noted, run_time, billing_files=listings)
+    return RESTATED.commit(noted, run_time)
 
 
-def _write_report(
-    source: Tables, run_time: datetime, rules: BillingRules, saved: Snapshot
-) -> Snapshot:
-    as_of = reference_date(run_time)
-    tenants, ledger = billed_tenants(source["tenants"]), stored_ledger(source, saved)
+def _periods(source: Tables, ledger: DataFrame, as_of: date) -> DataFrame:
     floors = source.optional("billing_floors")
-    summed, companies = side_by_side(
-        source.spark,
-        lambda: _write_periods(tenant_periods(tenants, ledger, floors, as_of), as_of, saved),
-        lambda: listed_companies(tenants, ledger),
-    )
-    periods = summed.read(PERIODS)
-    totals = summed.read(PUBLISHED_TOTALS).where(F.col("reference_date") == as_of)
-    pages = billing_pages(companies, ledger, periods, totals, run_time, rules.page_size)
-    return summed.write(BILLING_DOCUMENT, pages, "json", ignoreNullFields="false")
+    return tenant_periods(billed_tenants(source["tenants"]), ledger, floors, as_of)
 
 
 def _write_periods(periods: DataFrame, as_of: date, saved: Snapshot) -> Snapshot:

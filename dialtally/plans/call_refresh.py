@@ -1,8 +1,9 @@
 """The call analytics jobs: first build, hourly refresh, tenant reset and dashboard rebuild.
 
-Their store holds the hourly ``rollup``, the dashboard's ``margins`` of it, the ``checkpoints``, the
-recent ``counted_executions``, the last run's ``outcomes`` and the ``dashboard`` document. A refresh
-adds an increment to the first two. It rewrites the others, which grow with tenants and not calls.
+Their store holds the hourly ``rollup``, the dashboard's ``margins`` of it, the ``checkpoints`` with
+their ``done_ids``, the recent ``counted_executions``, the last run's ``outcomes``, the
+``dashboard`` and the ``company_pages``. A run writes increments, id lists and pages only for the
+tenants that it changes. What it rewrites has one short row per tenant or recent execution.
 """
 
 from __future__ import annotations
@@ -19,22 +20,29 @@ from pyspark.sql import functions as F
 from dialtally.operators import dashboard
 from dialtally.operators.checkpoints import KEPT_EXECUTION_IDS
 from dialtally.operators.increments import LOOKBACK, Increment, stored_by
-from dialtally.operators.rollup import consolidate, join_tenants, stored_rollup
+from dialtally.operators.rollup import join_tenants, stored_rollup
 from dialtally.operators.sessions import clean_calls
 from dialtally.parallel import side_by_side
 from dialtally.plans.runs import RunMark
 from dialtally.schemas import TABLES
 from dialtally.session import materialize, no_rows
+from dialtally.sinks.checkpoint_store import CHECKPOINTS, DONE_IDS, write_checkpoints
+from dialtally.sinks.company_pages import FOLDER_DIGITS
 from dialtally.sinks.dashboard_document import publish_dashboard, write_dashboard
 from dialtally.sinks.pages import TENANTS_PER_PAGE
+from dialtally.sinks.rollup_store import (
+    MARGINS,
+    ROLLUP,
+    add_to_rollup,
+    correct_rollup,
+    replace_rollup,
+    take_over_rollup,
+)
 from dialtally.sinks.store import Snapshot, Step, Store
 from dialtally.sources.rollup_csv import rollup_lines
-from dialtally.sources.tables import Listing, Tables
+from dialtally.sources.tables import Tables
 from dialtally.vocabulary import Vocabulary
 
-ROLLUP = "rollup"
-MARGINS = "margins"
-CHECKPOINTS = "checkpoints"
 COUNTED_EXECUTIONS = "counted_executions"
 OUTCOMES = "outcomes"
 COUNTED = RunMark("calls_counted_at")
@@ -58,32 +66,38 @@ class CallRules:
     # How many ids a checkpoint lists. Those within the lookback are remembered regardless.
     kept_ids: int = KEPT_EXECUTION_IDS
     page_size: int = TENANTS_PER_PAGE
+    # Company pages lie in folders that are named by this many hex digits.
+    folder_digits: int = FOLDER_DIGITS
 
 
 STANDARD_RULES = CallRules()
 
 
 @dataclass(frozen=True)
-class CallHistory:
-    """What earlier runs have counted."""
+class Progress:
+    """How far earlier runs have counted."""
 
-    rollup: DataFrame
     checkpoints: DataFrame
-    # All counted executions within the lookback, also those that a checkpoint has no room for.
+    # The checkpoints' lists of ids, which a store keeps apart.
+    lists: DataFrame | None = None
+    # All counted executions within the lookback, also those that a list has no room for.
     counted: DataFrame | None = None
 
     @classmethod
-    def load(cls, source: Tables, saved: Snapshot) -> CallHistory:
-        """The saved state. What a store lacks is taken over from the source's state tables."""
-        rollup, checkpoints, counted = (
+    def load(cls, source: Tables, saved: Snapshot) -> Progress:
+        """The saved progress, or in a new store that of the source's ``call_checkpoints``."""
+        checkpoints, lists, counted = (
             saved.read(name) if name in saved else None
-            for name in (ROLLUP, CHECKPOINTS, COUNTED_EXECUTIONS)
+            for name in (CHECKPOINTS, DONE_IDS, COUNTED_EXECUTIONS)
         )
-        if rollup is None:
-            rollup = rollup_lines(source.optional("stored_rollup"))
         if checkpoints is None:
             checkpoints = source.optional("call_checkpoints")
-        return cls(rollup, checkpoints, counted)
+        return cls(checkpoints, checkpoints if lists is None else lists, counted)
+
+
+def counted_so_far(source: Tables, saved: Snapshot) -> DataFrame:
+    """The saved rollup's increments, or in a new store the lines of the source's rollup."""
+    return saved.read(ROLLUP) if ROLLUP in saved else rollup_lines(source.optional("stored_rollup"))
 
 
 def refresh_calls(
@@ -93,7 +107,7 @@ def refresh_calls(
 
     The dashboard is drawn up while progress is being saved, and has a commit of its own afterwards.
     """
-    publication = partial(_write_dashboard, source, run_time, rules)
+    publication = partial(draw_dashboard, source, run_time, rules)
     return _count(source, state.current(), run_time, rules, publication).commit()
 
 
@@ -113,8 +127,9 @@ def build_calls(
     source: Tables, output: Store, run_time: datetime, rules: CallRules = STANDARD_RULES
 ) -> Snapshot:
     """Count the selected tenants' whole history, replacing whatever the store held."""
-    run = _Run.read(source, no_rows(source.spark, TABLES["call_checkpoints"]), run_time, rules)
-    publication = partial(_write_dashboard, source, run_time, rules)
+    nothing = Progress(no_rows(source.spark, TABLES["call_checkpoints"]))
+    run = _Run.read(source, nothing, run_time, rules)
+    publication = partial(draw_dashboard, source, run_time, rules)
     return _start_over(run, output.current(), publication).commit()
 
 
@@ -125,26 +140,36 @@ def reset_tenants(
     rules: CallRules = STANDARD_RULES,
     *,
     also: Sequence[str] = (),
+    checkpoints: DataFrame | None = None,
 ) -> Snapshot:
-    """Recount the selected tenants that have no checkpoint, replace their rows, and republish.
+    """Recount the selected tenants that have no checkpoint, correct their rows, and republish.
 
     Run it before the next refresh when checkpoints were lost, which would otherwise add these
     tenants' history to their stored rows. Selected tenants named in ``also`` are recounted despite
-    their checkpoint. Other tenants, and those that cannot be read, are not touched.
+    their checkpoint, and so are those that ``checkpoints`` lacks, if given. Other tenants, and
+    those that cannot be read, are not touched.
     """
     saved = state.current()
-    history = CallHistory.load(source, saved)
-    trusted = history.checkpoints.where(~F.col("tenant").isin(*also))
-    run = _Run.read(source, trusted, run_time, rules, only_first_runs=True, counted=history.counted)
-    recounted = run.increment.without(run.failures).modes
+    progress = Progress.load(source, saved)
+    trusted = progress.checkpoints.where(~F.col("tenant").isin(*also))
+    if checkpoints is not None:
+        trusted = trusted.join(checkpoints, "tenant", "left_semi")
+    lacking = replace(progress, checkpoints=trusted)
+    run, saved = side_by_side(
+        source.spark,
+        partial(_Run.read, source, lacking, run_time, rules, only_first_runs=True),
+        partial(take_over_rollup, counted_so_far(source, saved), saved),
+    )
+    recounted = run.increment.without(run.failures).modes.select("tenant")
     # Whoever keeps its rows must keep its checkpoint, or the next refresh would double it.
-    checkpoints = history.checkpoints.join(recounted, "tenant", "left_anti")
-    run = replace(run, increment=replace(run.increment, checkpoints=checkpoints))
-    kept = join_tenants(consolidate(history.rollup), recounted.select("tenant"), "left_anti")
-    return saved.together(
-        partial(write_anew, kept.unionByName(run.rollup), source, run_time, rules),
-        partial(run.save_progress, run.rollup),
-    ).commit(session_files=None)
+    kept = progress.checkpoints.join(recounted, "tenant", "left_anti")
+    run = replace(run, increment=replace(run.increment, checkpoints=kept))
+
+    def correct(before: Snapshot) -> Snapshot:
+        stored = join_tenants(before.read(ROLLUP), recounted, "left_semi")
+        return draw_dashboard(source, run_time, rules, correct_rollup(stored, run.rollup, before))
+
+    return saved.together(correct, partial(run.save_progress, run.rollup)).commit()
 
 
 def republish(
@@ -152,15 +177,16 @@ def republish(
 ) -> Snapshot:
     """Publish the dashboard of what is counted so far, taking over the source's rollup if new."""
     saved = state.current()
-    saved = _take_over(CallHistory.load(source, saved), saved)
-    return _write_dashboard(source, run_time, rules, saved).commit()
+    saved = take_over_rollup(counted_so_far(source, saved), saved)
+    return draw_dashboard(source, run_time, rules, saved).commit()
 
 
-def write_anew(
-    rollup: DataFrame, source: Tables, run_time: datetime, rules: CallRules, saved: Snapshot
+def draw_dashboard(
+    source: Tables, run_time: datetime, rules: CallRules, saved: Snapshot
 ) -> Snapshot:
-    """Write a consolidated rollup in place of the stored one, with its margins and dashboard."""
-    return _write_dashboard(source, run_time, rules, _replace_rollup(rollup, saved))
+    """Bring the dashboard up to date with the snapshot's rollup, without committing."""
+    layout = rules.page_size, rules.folder_digits
+    return write_dashboard(saved, saved.read(MARGINS), source.vocabulary, run_time, *layout)
 
 
 def rebuild_dashboard(
@@ -175,15 +201,10 @@ def rebuild_dashboard(
     return publish_dashboard(margins, vocabulary, output, run_time, page_size)
 
 
-def read_rollup(saved: Snapshot) -> DataFrame:
-    """The stored rollup with one row per key."""
-    return saved.read_merged(ROLLUP, consolidate)
-
-
 def run_report(saved: Snapshot) -> DataFrame:
     """The last run's outcome per selected tenant, with its ``last_time`` and ``stored_total``."""
-    days = saved.read(MARGINS).where("margin = 'days'")
-    totals = days.groupBy("tenant").agg(F.expr("sum(total) AS stored_total"))
+    companies = saved.read(MARGINS).where("margin = 'company'")
+    totals = companies.groupBy("tenant").agg(F.expr("sum(total) AS stored_total"))
     return (
         saved.read(OUTCOMES)
         .join(saved.read(CHECKPOINTS).select("tenant", "last_time"), "tenant", "left")
@@ -201,36 +222,31 @@ class _Run:
     failures: DataFrame
     # A work table, unless the run starts over: a whole history goes straight to the store.
     rollup: DataFrame
-    # The files of calls that there were before the read.
-    listing: Listing | None
 
     @classmethod
     def read(
         cls,
         source: Tables,
-        checkpoints: DataFrame,
+        progress: Progress,
         run_time: datetime,
         rules: CallRules,
         *,
         only_first_runs: bool = False,
-        counted: DataFrame | None = None,
-        still_empty: DataFrame | None = None,
     ) -> _Run:
         def roll_up(sessions: DataFrame) -> DataFrame:
             calls = clean_calls(sessions, source.vocabulary, lenient=rules.lenient)
             return stored_rollup(calls, lenient=rules.lenient)
 
-        listing = source.listing("call_sessions")
         executions = source.fetch("executions")
         increment = Increment.find(
             source["tenants"],
-            checkpoints,
+            progress.checkpoints,
             executions.rows,
             run_time,
             rules.lookback,
             by_time_only=rules.gapless,
-            counted=counted,
-            still_empty=still_empty,
+            counted=progress.counted,
+            lists=progress.lists,
         )
         if only_first_runs:
             increment = increment.only_first_runs()
@@ -244,34 +260,20 @@ class _Run:
             everyone = roll_up(sessions.rows)
             rollup = join_tenants(everyone, readable.modes.select("tenant"), "left_semi")
         else:
-            rollup = materialize(roll_up(readable.pick(sessions.rows)))
-        return cls(rules, increment, failures, rollup, listing)
+            rollup = materialize(roll_up(readable.pick(sessions.rows, sessions.pruning)))
+        return cls(rules, increment, failures, rollup)
 
     def save_progress(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
         increment, kept_ids = self.increment, self.rules.kept_ids
         saved = saved.write(OUTCOMES, increment.outcomes(written_rollup, self.failures))
         outcomes = saved.read(OUTCOMES)
         return saved.together(
-            lambda before: before.write(CHECKPOINTS, increment.advance(outcomes, kept_ids)),
+            partial(write_checkpoints, increment, outcomes, kept_ids),
             lambda before: before.write(COUNTED_EXECUTIONS, increment.counted_after(outcomes)),
         )
 
     def commit(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
-        saved = self.save_progress(written_rollup, saved)
-        searched = {"session_files": self.listing, "gapless": self.rules.gapless}
-        return COUNTED.commit(saved, self.increment.run_time, **searched)
-
-
-def _still_empty(source: Tables, saved: Snapshot) -> DataFrame | None:
-    """The tenants that had no call at the last run, and for which none has arrived since."""
-    added = source.added_since("call_sessions", saved.notes.get("session_files"))
-    if added is None:
-        return None
-    if saved.notes["gapless"]:
-        # That run passed over the calls stored after its time, in whichever file they were.
-        added = added.union(source["call_sessions"].where(~stored_by(COUNTED.last(saved))))
-    waiting = saved.read(OUTCOMES).where("outcome = 'retry'").select("tenant")
-    return waiting.join(added.select("tenant").distinct(), "tenant", "left_anti")
+        return COUNTED.commit(self.save_progress(written_rollup, saved), self.increment.run_time)
 
 
 def _count(
@@ -280,43 +282,17 @@ def _count(
     """Count and commit. The steps in ``meanwhile`` see the new counters, and stay uncommitted."""
     if COUNTED.reached(saved, run_time):
         return saved.together(*meanwhile)
-    history = CallHistory.load(source, saved)
-    read = partial(_Run.read, source, history.checkpoints, run_time, rules)
     run, saved = side_by_side(
         source.spark,
-        lambda: read(counted=history.counted, still_empty=_still_empty(source, saved)),
-        partial(_take_over, history, saved),
+        lambda: _Run.read(source, Progress.load(source, saved), run_time, rules),
+        lambda: take_over_rollup(counted_so_far(source, saved), saved),
     )
     if run.increment.starts_over:
         log.info("no selected tenant has a checkpoint; the rollup is built afresh")
         return _start_over(run, saved, *meanwhile)
-    counted = saved if run.rollup.isEmpty() else _add_to_rollup(run.rollup, saved)
-    return counted.together(partial(run.commit, run.rollup), *meanwhile)
-
-
-def _add_to_rollup(added: DataFrame, saved: Snapshot) -> Snapshot:
-    return saved.together(
-        lambda before: before.add(ROLLUP, added, consolidate),
-        lambda before: before.add(MARGINS, dashboard.margins(added), dashboard.merge_margins),
-    )
-
-
-def _take_over(history: CallHistory, saved: Snapshot) -> Snapshot:
-    """Give a new store the imported rollup as its first increment."""
-    return saved if ROLLUP in saved else _replace_rollup(consolidate(history.rollup), saved)
+    return add_to_rollup(run.rollup, saved).together(partial(run.commit, run.rollup), *meanwhile)
 
 
 def _start_over(run: _Run, saved: Snapshot, *meanwhile: Step) -> Snapshot:
-    counted = _replace_rollup(run.rollup, saved)
+    counted = replace_rollup(run.rollup, saved)
     return counted.together(partial(run.commit, counted.read(ROLLUP)), *meanwhile)
-
-
-def _replace_rollup(rollup: DataFrame, saved: Snapshot) -> Snapshot:
-    saved = saved.write(ROLLUP, rollup)
-    return saved.write(MARGINS, dashboard.margins(saved.read(ROLLUP)))
-
-
-def _write_dashboard(
-    source: Tables, run_time: datetime, rules: CallRules, saved: Snapshot
-) -> Snapshot:
-    return write_dashboard(saved, saved.read(MARGINS), source.vocabulary, run_time, rules.page_size)

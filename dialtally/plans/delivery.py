@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from dialtally.files import Location
 from dialtally.operators.rollup import STORED_SECONDS
 from dialtally.parallel import side_by_side
-from dialtally.plans.call_refresh import read_rollup
 from dialtally.sinks.billing_document import BILLING_DOCUMENT, published_costs
-from dialtally.sinks.dashboard_document import DASHBOARD, document_numbers
+from dialtally.sinks.dashboard_document import bound_pages, document_numbers
 from dialtally.sinks.rollup_csv import CSV_OPTIONS, csv_lines
+from dialtally.sinks.rollup_store import read_rollup
 from dialtally.sinks.store import Snapshot
 from dialtally.sources.rollup_csv import read_cells
 
@@ -31,12 +31,11 @@ BILLING_FILE = "billing_data.json"
 def deliver(calls: Snapshot, billing: Snapshot, folder: str) -> None:
     """Export the whole rollup as CSV and both documents as they are published, in UTF-8."""
     spark = calls.store.spark
-    dashboard = spark.read.text(calls.paths(DASHBOARD))
     report = spark.read.text(billing.paths(BILLING_DOCUMENT))
     side_by_side(
         spark,
         partial(_replace, csv_lines(read_rollup(calls)), folder, ROLLUP_FILE, "csv", **CSV_OPTIONS),
-        partial(_replace, dashboard, folder, DASHBOARD_FILE, "text"),
+        partial(_replace, bound_pages(calls), folder, DASHBOARD_FILE, "json"),
         partial(_replace, report, folder, BILLING_FILE, "text"),
     )
 

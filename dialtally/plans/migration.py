@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from dialtally.files import Location
 from dialtally.plans.billing_refresh import BILLING_CHECKPOINTS, RESTATED
-from dialtally.plans.call_refresh import CHECKPOINTS, OUTCOMES
+from dialtally.plans.call_refresh import OUTCOMES
 from dialtally.schemas import TABLES
 from dialtally.session import no_rows
+from dialtally.sinks.checkpoint_store import CHECKPOINTS, read_checkpoints
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources import state_files
 
@@ -46,7 +47,7 @@ def import_checkpoint_files(
 
 def checkpoint_report(calls: Snapshot, billing: Snapshot) -> DataFrame:
     """One row per tenant with either checkpoint, to hold against the files that were imported."""
-    progress = calls.read(CHECKPOINTS).selectExpr(
+    progress = read_checkpoints(calls).selectExpr(
         "tenant",
         "if(done_ids IS NULL, 'older', 'current') AS call_format",
         "last_time",

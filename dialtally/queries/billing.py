@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtally.functions.calendar import reference_date
 from dialtally.operators import billing_audits, billing_report, periods
 from dialtally.operators.ledger import daily_ledger, tenant_coverage
+from dialtally.operators.ledger_months import condensed, month_changes
 from dialtally.operators.restatement import Restatement
 from dialtally.operators.tenants import billed_tenants
 from dialtally.plans import billing_refresh
-from dialtally.plans.billing_refresh import BILLING_CHECKPOINTS, LEDGER, PERIODS, refresh_billing
+from dialtally.plans.billing_refresh import BILLING_CHECKPOINTS, PERIODS, refresh_billing
+from dialtally.plans.month_close import close_month, close_report
 from dialtally.queries.common import (
     SNAPSHOT_TIME,
     read_call_ledger,
@@ -23,6 +25,7 @@ from dialtally.queries.common import (
 from dialtally.session import materialize
 from dialtally.sinks.billing_document import billing_scalars
 from dialtally.sinks.ledger_json import publish_ledger_json, read_ledger_json
+from dialtally.sinks.ledger_store import LEDGER, LEDGER_SUMMARY
 from dialtally.sources.ledger_json import parse_ledgers
 from dialtally.sources.tables import Tables
 
@@ -105,6 +108,25 @@ def billing_progress_update(
     return saved.read(BILLING_CHECKPOINTS)
 
 
+def ledger_monthly_summary(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Summarise the stored ledger by month, run the nightly job, and show how each month moved."""
+    tables, state = Tables(spark, folder), store_at(spark, output)
+    before = billing_refresh.take_over_ledger(tables, state.current()).commit()
+    after = refresh_billing(tables, state, run_time)
+    return with_doubles(month_changes(before.read(LEDGER_SUMMARY), after.read(LEDGER_SUMMARY)))
+
+
+def billing_month_close(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Close last month from all its charges, and return each billed account's adjustment."""
+    [last_month] = _month_ends_before(reference_date(run_time), 1)
+    saved = close_month(Tables(spark, folder), store_at(spark, output), last_month, run_time)
+    return with_doubles(close_report(saved))
+
+
 def billing_grand_totals(
     spark: SparkSession, folder: str, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -122,7 +144,7 @@ def billing_grand_totals(
 def billing_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How far, and over how many days, each billed tenant's stored ledger reaches."""
     tenants = billed_tenants(Tables(spark, folder)["tenants"]).select("tenant")
-    return tenant_coverage(tenants, _stored_days(spark, folder))
+    return tenant_coverage(tenants, condensed(_stored_days(spark, folder)))
 
 
 def billing_daily_detail(

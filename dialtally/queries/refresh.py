@@ -9,22 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.operators import call_audits, checkpoints, tenants
+from dialtally.operators.corrections import to_microseconds
 from dialtally.operators.increments import Increment
 from dialtally.operators.rollup import CALL_HOUR, LABELS, join_tenants
 from dialtally.parallel import side_by_side
 from dialtally.plans import call_refresh
 from dialtally.plans.backfill import BACKFILLED, backfill_days
 from dialtally.plans.billing_refresh import refresh_billing
-from dialtally.plans.call_refresh import read_rollup
 from dialtally.plans.delivery import deliver, delivery_report
 from dialtally.plans.service_refresh import service_stores
-from dialtally.plans.session_archive import archive_sessions, read_archive
 from dialtally.queries.common import SNAPSHOT_TIME, store_at, with_doubles
 from dialtally.session import materialize, work_folder
+from dialtally.sinks.company_pages import read_page_points
 from dialtally.sinks.dashboard_document import dashboard_numbers
+from dialtally.sinks.rollup_store import read_changes, read_rollup
 from dialtally.sources.rollup_csv import rollup_lines
 from dialtally.sources.tables import Tables
 
+BACKFILLED_DAYS = (date(2024, 5, 1), date(2024, 5, 15))
+
 
 def call_rollup_full_build(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
@@ -93,7 +96,7 @@ def rollup_date_backfill(
     folder: str,
     output: str | None = None,
     run_time: datetime = SNAPSHOT_TIME,
-    days: tuple[date, date] = (date(2024, 5, 1), date(2024, 5, 15)),
+    days: tuple[date, date] = BACKFILLED_DAYS,
 ) -> DataFrame:
     """Recount a range of days in the stored rollup; its new rows come back marked ``recounted``."""
     saved = backfill_days(Tables(spark, folder), store_at(spark, output), *days, run_time)
@@ -120,25 +123,29 @@ def published_files_export(
     return delivery_report(spark, output)
 
 
-def session_archive_load(
+def company_page_publishing(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Archive the calls up to the day before, up to now twice over, and the rest; list them all."""
-    sessions = Tables(spark, folder).with_all_fields("call_sessions")
-    archive = output or work_folder(spark)
-    for up_to in (run_time - timedelta(days=1), run_time, run_time, None):
-        archive_sessions(sessions, archive, up_to)
-    return read_archive(spark, archive).selectExpr(
-        "session_id",
-        "load_number",
-        "arrival_date",
-        "tenant",
-        "execution_id",
-        "created_at",
-        "call_info.StartTime AS start_time",
-        "user_info.row.CAMPAIGN_NAME AS campaign_name",
-        "length(transcript) AS transcript_length",
-    )
+    """Publish all company pages, refresh an hour later, and list each page's points and its age."""
+    tables, state = Tables(spark, folder), store_at(spark, output)
+    call_refresh.republish(tables, state, run_time - timedelta(hours=1))
+    return read_page_points(call_refresh.refresh_calls(tables, state, run_time))
+
+
+def rollup_change_feed(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+    days: tuple[date, date] = BACKFILLED_DAYS,
+) -> DataFrame:
+    """Reset and backfill twice over, by the folder's checkpoints, and return the logged changes."""
+    tables, state = Tables(spark, folder), store_at(spark, output)
+    given = tables["call_checkpoints"]
+    for _ in range(2):
+        call_refresh.reset_tenants(tables, state, run_time, checkpoints=given)
+        backfill_days(tables, state, *days, run_time, tenants=given)
+    return with_doubles(to_microseconds(read_changes(state.current())).drop(*CALL_HOUR))
 
 
 def tenant_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,9 +166,7 @@ def incremental_sessions(
 ) -> DataFrame:
     """The calls that a refresh reads, each with its tenant's mode."""
     tables = Tables(spark, folder)
-    increment = _increment(tables, run_time)
-    sessions = tables.fetch("call_sessions", increment.source_filters())
-    return increment.pick(sessions.rows).select("session_id", "tenant", "mode")
+    return _picked(tables, _increment(tables, run_time)).select("session_id", "tenant", "mode")
 
 
 def ingest_summary(
@@ -170,7 +175,7 @@ def ingest_summary(
     """What a refresh reads and produces for each selected tenant."""
     tables = Tables(spark, folder)
     increment = _increment(tables, run_time)
-    return call_audits.ingest_summary(increment, tables["call_sessions"], tables.vocabulary)
+    return call_audits.ingest_summary(increment, _picked(tables, increment), tables.vocabulary)
 
 
 def refresh_gap_audit(
@@ -178,7 +183,8 @@ def refresh_gap_audit(
 ) -> DataFrame:
     """Per tenant, the calls that a refresh would skip or might count again."""
     tables = Tables(spark, folder)
-    return call_audits.refresh_gaps(_increment(tables, run_time), tables["call_sessions"])
+    increment, (sessions, _, pruning) = _increment(tables, run_time), tables.fetch("call_sessions")
+    return call_audits.refresh_gaps(increment, increment.fresh_or_picked(sessions, pruning))
 
 
 def processed_id_retention(
@@ -198,7 +204,7 @@ def call_checkpoint_update(
     tables = Tables(spark, folder)
     increment = _increment(tables, run_time)
     sessions = tables.fetch("call_sessions", increment.source_filters())
-    added = increment.pick(sessions.rows).selectExpr("tenant", "1 AS total")
+    added = increment.pick(sessions.rows, sessions.pruning).selectExpr("tenant", "1 AS total")
     outcomes = materialize(increment.outcomes(added, sessions.failures))
     written = store_at(spark, output).publish("next_checkpoints", increment.advance(outcomes))
     return written.selectExpr(
@@ -211,6 +217,11 @@ def _without_checkpoint(tables: Tables) -> DataFrame:
     return selected.join(tables["call_checkpoints"], "tenant", "left_anti")
 
 
+def _picked(tables: Tables, increment: Increment) -> DataFrame:
+    sessions = tables.fetch("call_sessions")
+    return increment.pick(sessions.rows, sessions.pruning)
+
+
 def _increment(tables: Tables, run_time: datetime) -> Increment:
     return Increment.find(
         tables["tenants"], tables["call_checkpoints"], tables["executions"], run_time

@@ -1,11 +1,12 @@
--- The billed tenants' periods over the stored, the source and the restated ledger.
+-- The billed tenants' periods over the stored, the source, the restated and the closed ledger.
 WITH ledgers AS (
     SELECT 'stored' AS ledger, * FROM stored_days
     UNION ALL SELECT 'source', * FROM source_days
     UNION ALL SELECT 'restated', * FROM restated_days
+    UNION ALL SELECT 'closed', * FROM closed_days
 ), grid AS (
     SELECT
-        unnest(['stored', 'source', 'restated']) AS ledger,
+        unnest(['stored', 'source', 'restated', 'closed']) AS ledger,
         tenant, period_name, display_name, period_start, period_end
     FROM tenants
     JOIN report_periods ON included

@@ -24,7 +24,7 @@ _NESTING = 3
 
 
 def listed_companies(tenants: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The billed tenants with their ledger's coverage and their ``position`` in the report."""
+    """The billed tenants with a condensed ledger's coverage and their ``position``."""
     return numbered(tenant_coverage(tenants, ledger), [F.asc_nulls_last("report_order"), "tenant"])
 
 

@@ -1,7 +1,13 @@
-"""The dashboard as a nested JSON document, in :mod:`pages <dialtally.sinks.pages>`."""
+"""The dashboard as a nested JSON document.
+
+A store keeps it in two tables whose lines merge into the whole: the *overview* of headline figures
+and lists, in :mod:`pages <dialtally.sinks.pages>`, and each tenant's series in its own
+:mod:`company page <dialtally.sinks.company_pages>`. :func:`bound_pages` puts the two together.
+"""
 
 import json
 from datetime import datetime
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +15,24 @@ from pyspark.sql import functions as F
 
 from dialtally.functions.clock import IST, as_utc
 from dialtally.operators import dashboard
-from dialtally.operators.dashboard import BREAKDOWN_FIGURES, COMPANY_FIGURES, SERIES_FIGURES
+from dialtally.operators.dashboard import BREAKDOWN_FIGURES, COMPANY_FIGURES
 from dialtally.operators.rollup import cleaned_again
-from dialtally.parallel import side_by_side
-from dialtally.session import materialize
-from dialtally.sinks.pages import TENANTS_PER_PAGE, ordered_list, ordered_map
+from dialtally.operators.scaling import numbered
+from dialtally.sinks.company_pages import (
+    COMPANY_PAGES,
+    FOLDER_DIGITS,
+    POINTS_PER_PART,
+    SERIES,
+    mark_all_due,
+    write_due_pages,
+)
+from dialtally.sinks.pages import TENANTS_PER_PAGE, json_entry, ordered_list, ordered_map
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.vocabulary import Vocabulary
 
 DASHBOARD = "dashboard"
 
-# The document's lists and per-tenant series, each with the field of its label and its figures.
+# The document's lists, each with the field of its label and its figures.
 _LISTS = {
     "company": ("name", COMPANY_FIGURES),
     "region": ("name", BREAKDOWN_FIGURES),
@@ -28,19 +41,9 @@ _LISTS = {
     "date": ("d", BREAKDOWN_FIGURES),
     "hour": ("h", BREAKDOWN_FIGURES),
 }
-_SERIES = {"compDateData": ("d", SERIES_FIGURES), "compHourData": ("h", SERIES_FIGURES)}
-
-# Figures whose JSON field is not named like their column.
-_JSON_NAMES = {
-    "conn_pct": "connPct",
-    "efficiency_rate": "efficiencyRate",
-    "duration_h": "durationH",
-}
 
-# Only a company brings its series along, so a page has room for far more entries of other lists.
+# A bound page also holds the series of as many companies, so it has more room in the other lists.
 _ENTRIES_PER_PAGE = "if(section = 'company', page_size, 100 * page_size)"
-# A longer series goes on in further parts of its tenant's page.
-POINTS_PER_PART = 2_000
 
 
 def publish_dashboard(
@@ -50,62 +53,57 @@ def publish_dashboard(
     run_time: datetime,
     page_size: int = TENANTS_PER_PAGE,
 ) -> Snapshot:
-    """Replace the dashboard document by one built from a written table of dashboard margins."""
-    return write_dashboard(output.current(), margins, vocabulary, run_time, page_size).commit()
+    """Replace the whole dashboard by one built from a written table of dashboard margins."""
+    saved = mark_all_due(output.current())
+    return write_dashboard(saved, margins, vocabulary, run_time, page_size).commit()
 
 
 def write_dashboard(
-    saved: Snapshot, margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int
+    saved: Snapshot,
+    margins: DataFrame,
+    vocabulary: Vocabulary,
+    run_time: datetime,
+    page_size: int,
+    folder_digits: int = FOLDER_DIGITS,
 ) -> Snapshot:
-    """Write the document, which the next commit will publish.
+    """Write the overview and the company pages that are due, for the next commit to publish."""
+    return saved.together(
+        partial(_write_overview, margins, vocabulary, run_time, page_size),
+        partial(write_due_pages, margins, run_time, digits=folder_digits),
+    )
 
-    If the last one was drawn up from the same files and rules, it only gets the new time.
-    """
-    files = sorted(margins.inputFiles())
-    inputs = json.dumps([files, vocabulary.rules, page_size], sort_keys=True)
-    basis = sha256(inputs.encode()).hexdigest()
-    if files and saved.notes.get("dashboard_basis") == basis:
-        pages = saved.read(DASHBOARD).withColumn("last_updated", _last_updated(run_time))
-    else:
-        pages = dashboard_pages(margins, vocabulary, run_time, page_size)
-    return saved.write(DASHBOARD, pages, "json").noting(dashboard_basis=basis)
 
+def bound_pages(published: Snapshot) -> DataFrame:
+    """The document with the series of a page's worth of tenants in each row of the overview.
 
-def dashboard_pages(
-    margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int
-) -> DataFrame:
-    """One row per ``part`` of each page of tenants. The headline figures are on page 0."""
-    days, hours, mix = (margins.where(f"margin = '{name}'") for name in dashboard.MARGINS)
-    entries, series = side_by_side(
-        margins.sparkSession,
-        lambda: _paged_entries(days, hours, cleaned_again(mix, vocabulary), page_size),
-        lambda: materialize(_tenant_series(days, hours.where("dated"))),
-    )
-    headline = dashboard.kpis(days).selectExpr("0L AS page", "struct(*) AS kpis")
-    listed = entries.where("shown").selectExpr(
-        "page",
-        "position",
-        *[f"if(section = '{name}', {_entry(name)}, NULL) AS {name}" for name in _LISTS],
+    For a service with no more tenants than that, it is one row.
+    """
+    overview, companies = published.read(DASHBOARD), published.read(COMPANY_PAGES)
+    page_size, last_updated = overview.select("page_size", "last_updated").first()
+    places = numbered(companies.where("part = 0").select("tenant"), ["tenant"])
+    series = companies.join(places, "tenant").selectExpr(
+        f"(position - 1) DIV {page_size} AS page",
+        "part",
+        "tenant",
+        *(f"{name}[tenant] AS {name}" for name in SERIES),
     )
-    # Tenants without calls are not listed as companies, but they keep their series.
-    tenant_pages = entries.where("section = 'company'").selectExpr("key AS tenant", "page")
     return (
-        listed.unionByName(series.join(tenant_pages, "tenant"), allowMissingColumns=True)
-        .unionByName(headline, allowMissingColumns=True)
+        overview.unionByName(series, allowMissingColumns=True)
         .groupBy("page", F.expr("ifnull(part, 0) AS part"))
         .agg(
             F.lit(page_size).alias("page_size"),
-            _last_updated(run_time).alias("last_updated"),
+            F.lit(last_updated).alias("last_updated"),
             F.expr("any_value(kpis, true) AS kpis"),
-            *[ordered_list(name) for name in _LISTS],
-            *[ordered_map("tenant", name) for name in _SERIES],
+            *(F.expr(f"flatten(collect_list({name})) AS {name}") for name in _LISTS),
+            *(ordered_map("tenant", name) for name in SERIES),
         )
     )
 
 
 def dashboard_numbers(published: Snapshot) -> DataFrame:
     """The :func:`document_numbers` of a store's dashboard."""
-    return document_numbers(published.store.spark, published.paths(DASHBOARD))
+    paths = published.paths(DASHBOARD) + published.paths(COMPANY_PAGES)
+    return document_numbers(published.store.spark, paths)
 
 
 def document_numbers(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -114,7 +112,7 @@ def document_numbers(spark: SparkSession, paths: list[str]) -> DataFrame:
     fields = [
         f"page BIGINT, part BIGINT, page_size BIGINT, kpis {entry}",
         *[f"{name} ARRAY<{entry}>" for name in _LISTS],
-        *[f"{name} MAP<STRING, ARRAY<{entry}>>" for name in _SERIES],
+        *[f"{name} MAP<STRING, ARRAY<{entry}>>" for name in SERIES],
     ]
     pages = spark.read.load(paths, "json", ", ".join(fields), mode="FAILFAST")
     by_tenant = pages.selectExpr(
@@ -122,8 +120,8 @@ def document_numbers(spark: SparkSession, paths: list[str]) -> DataFrame:
         "ifnull(part, 0) AS part",
         "page_size",
         "map('', array(kpis)) AS kpis",
-        *[f"map('', {name}) AS {name}" for name in _LISTS],
-        *_SERIES,
+        *[f"map('', ifnull({name}, array())) AS {name}" for name in _LISTS],
+        *SERIES,
     )
     return (
         by_tenant.unpivot(["page", "part", "page_size"], None, "section", "lists")
@@ -150,30 +148,41 @@ def _last_updated(run_time: datetime) -> Column:
     return F.lit(f"{as_utc(run_time).astimezone(IST):%Y-%m-%d %H:%M:%S %Z}")
 
 
-def _entry(section: str) -> str:
-    label, figures = {**_LISTS, **_SERIES}[section]
-    fields = [f"{name} AS {_JSON_NAMES.get(name, name)}" for name in figures]
-    return f"struct(label AS {label}, {', '.join(fields)})"
+def _write_overview(
+    margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int, saved: Snapshot
+) -> Snapshot:
+    """If the last one was drawn up from the same files and rules, it only gets the new time."""
+    files = sorted(margins.inputFiles())
+    inputs = json.dumps([files, vocabulary.rules, page_size], sort_keys=True)
+    basis = sha256(inputs.encode()).hexdigest()
+    if files and saved.notes.get("dashboard_basis") == basis:
+        pages = saved.read(DASHBOARD).withColumn("last_updated", _last_updated(run_time))
+    else:
+        pages = _overview(margins, vocabulary, run_time, page_size)
+    return saved.write(DASHBOARD, pages, "json").noting(dashboard_basis=basis)
 
 
-def _paged_entries(days: DataFrame, hours: DataFrame, mix: DataFrame, page_size: int) -> DataFrame:
-    """The entries of all lists, each with its ``page``."""
-    # Every margin holds all calls, so each key may come from only one of them.
-    keyed_once = days.union(hours.withColumn("tenant", F.lit(None))).union(mix)
-    return (
-        dashboard.breakdowns(keyed_once, list(_LISTS))
-        .withColumn("page_size", F.lit(page_size))
-        .withColumn("page", F.expr(f"(position - 1) DIV {_ENTRIES_PER_PAGE}"))
+def _overview(
+    margins: DataFrame, vocabulary: Vocabulary, run_time: datetime, page_size: int
+) -> DataFrame:
+    """One row per page. The headline figures are on page 0."""
+    mix = cleaned_again(margins.where("margin = 'mix'"), vocabulary)
+    keyed_once = margins.where("margin IN ('company', 'date', 'hour')").union(mix)
+    entries = dashboard.breakdowns(keyed_once, list(_LISTS)).where("shown")
+    shapes = {name: json_entry(*fields) for name, fields in _LISTS.items()}
+    listed = entries.withColumn("page_size", F.lit(page_size)).selectExpr(
+        f"(position - 1) DIV {_ENTRIES_PER_PAGE} AS page",
+        "position",
+        *(f"if(section = '{name}', {entry}, NULL) AS {name}" for name, entry in shapes.items()),
     )
-
-
-def _tenant_series(days: DataFrame, dated_hours: DataFrame) -> DataFrame:
-    """One row per tenant and part, with that part of both of its ordered series."""
-    points = (dashboard.company_date_series(days), dashboard.company_hour_series(dated_hours))
-    by_date, by_hour = (
-        rows.selectExpr("tenant", "position", f"{_entry(name)} AS {name}")
-        for name, rows in zip(_SERIES, points, strict=True)
+    headline = dashboard.kpis(margins.where("margin = 'company'"))
+    return (
+        listed.unionByName(headline.selectExpr("0L AS page", "struct(*) AS kpis"), True)
+        .groupBy("page")
+        .agg(
+            F.lit(page_size).alias("page_size"),
+            _last_updated(run_time).alias("last_updated"),
+            F.expr("any_value(kpis, true) AS kpis"),
+            *map(ordered_list, _LISTS),
+        )
     )
-    both = by_date.unionByName(by_hour, allowMissingColumns=True)
-    part = F.expr(f"(position - 1) DIV {POINTS_PER_PART} AS part")
-    return both.groupBy("tenant", part).agg(*[ordered_list(name) for name in _SERIES])

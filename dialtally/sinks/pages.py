@@ -5,11 +5,26 @@ Every page has the shape of the document: join the lists in ``page`` order and m
 the whole. A service with few tenants gets one page, which then is the whole document.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TENANTS_PER_PAGE = 100
 
+# Dashboard figures whose JSON field is not named like their column.
+_JSON_NAMES = {
+    "conn_pct": "connPct",
+    "efficiency_rate": "efficiencyRate",
+    "duration_h": "durationH",
+}
+
+
+def json_entry(label_field: str, figures: Sequence[str]) -> str:
+    """An expression for one entry of a dashboard list, from the ``label`` and these figures."""
+    fields = [f"{name} AS {_JSON_NAMES.get(name, name)}" for name in figures]
+    return f"struct(label AS {label_field}, {', '.join(fields)})"
+
 
 def ordered_list(item: str, order: str = "position") -> Column:
     """Aggregate the non-null values of the ``item`` column into a list of the same name."""

@@ -13,8 +13,8 @@ CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "lineS
 
 # Whole seconds are written without a fraction, and small hours without an exponent.
 _PLAIN = {
-    "duration_sec": """if(duration_sec = bigint(duration_sec),
-                          string(bigint(duration_sec)), string(double(duration_sec)))""",
+    "duration_sec": """if(duration_sec = floor(duration_sec),
+                          string(floor(duration_sec)), string(double(duration_sec)))""",
     "duration_hours": "CAST(duration_hours AS DECIMAL(24,4))",
 }
 

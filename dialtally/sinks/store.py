@@ -26,7 +26,7 @@ from dialtally.parallel import side_by_side
 
 FOLD_AT = 12
 
-_PART = "part"
+_PART = "part_key"
 
 Merge = Callable[[DataFrame], DataFrame]
 Step = Callable[["Snapshot"], "Snapshot"]
@@ -59,15 +59,14 @@ class Snapshot:
         """The folders that hold a table."""
         return [self.store.table_path(folder) for folder in self.tables[name].folders]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows, with its increments not merged."""
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those of some of its parts, with its increments not merged."""
         if name not in self:
             raise LookupError(f"{self.store.folder} holds no table named {name!r}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        return self.store.spark.read.load(
-            self.paths(name), table.file_format, schema, **table.options
-        )
+        paths = [path for path in self.paths(name) if parts is None or _part_of(path) in parts]
+        return self.store.spark.read.load(paths, table.file_format, schema, **table.options)
 
     def read_merged(self, name: str, merge: Merge) -> DataFrame:
         """A table's rows, passed through ``merge`` if it has more than one increment."""
@@ -101,33 +100,29 @@ class Snapshot:
         [folder] = written.tables[name].folders
         return written._with_folders(name, {**kept, folder: level})
 
-    def write_parts(self, name: str, rows: DataFrame, part: Column) -> Snapshot:
-        """Write ``rows`` as the table's whole content, with a folder per value of ``part``."""
+    def write_parts(
+        self,
+        name: str,
+        rows: DataFrame,
+        part: Column,
+        only: Collection[str] | None = None,
+        file_format: str = "parquet",
+    ) -> Snapshot:
+        """Write a folder per value of ``part``, in place of the table or ``only`` those parts."""
         folder = f"{name}-{uuid4().hex}"
         path = self.store.table_path(folder)
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        rows.withColumn(_PART, part).write.save(path, file_format, partitionBy=_PART)
         parts = Location(self.store.spark, f"{path}/{_PART}=*").matches()
-        folders = {f"{folder}/{written}": 0 for written in parts}
-        table = StoredTable(folders, rows.schema.jsonValue(), "parquet", {})
+        folders = [f"{folder}/{written}" for written in parts]
+        if only is not None:
+            folders += [kept for kept in self.tables[name].folders if _part_of(kept) not in only]
+        table = StoredTable(dict.fromkeys(folders, 0), rows.schema.jsonValue(), file_format, {})
         return replace(self, tables={**self.tables, name: table})
 
     def lies_in_parts(self, name: str) -> bool:
         """Whether there is such a table, and :meth:`write_parts` wrote it."""
         return name in self and all(f"/{_PART}=" in folder for folder in self.tables[name].folders)
 
-    def rewrite_parts(
-        self, name: str, values: Collection[str], change: Merge, part: Column
-    ) -> Snapshot:
-        """Replace some parts by what ``change`` makes of their rows, which must stay in them.
-
-        The other parts are neither read nor written.
-        """
-        folders = self.tables[name].folders
-        old = {folder: 0 for folder in folders if folder.rpartition("=")[2] in values}
-        written = self.write_parts(name, change(self._with_folders(name, old).read(name)), part)
-        kept = {folder: 0 for folder in folders if folder not in old}
-        return written._with_folders(name, {**kept, **written.tables[name].folders})
-
     def together(self, *steps: Step) -> Snapshot:
         """Run steps that write different tables side by side, and unite their changes.
 
@@ -206,6 +201,10 @@ class Store:
         return Location(self.spark, f"{self.folder}/{relative}")
 
 
+def _part_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _united(before: Mapping[str, Any], versions: list[Mapping[str, Any]]) -> dict[str, Any]:
     """A mapping with the changes that each of its versions made."""
     entries = (entry for version in versions for entry in version.items())

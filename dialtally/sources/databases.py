@@ -58,7 +58,7 @@ class TenantDatabases(Tables):
         self._open_table = open_table
         tenants = with_discovered(shared.optional("tenants"), self._databases)
         given = {**shared.given, "tenants": tenants}
-        super().__init__(shared.spark, shared.folder, shared.file_format, given)
+        super().__init__(shared.spark, shared.folder, shared.file_format, given, shared.archive)
 
     def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
         """The matching rows of a table, leaving out the databases that are not selected."""
@@ -82,9 +82,6 @@ class TenantDatabases(Tables):
         failures = self.spark.tvf.explode(constant(errors, "MAP<STRING, STRING>"))
         return Fetched(reduce(DataFrame.unionByName, parts), failures.toDF("tenant", "error"))
 
-    def listing(self, name: str) -> None:
-        """A database can change without any file showing it."""
-
     def _read(self, databases: Sequence[str], name: str) -> DataFrame:
         schema = StructType.fromDDL(TABLES[name])
         tables = (self._open_table(one, name).withColumn("tenant", F.lit(one)) for one in databases)
@@ -145,9 +142,6 @@ class ExportedDatabases(Tables):
             rows = _of_other_tenants(rows, failures)
         return Fetched(rows, failures)
 
-    def listing(self, name: str) -> None:
-        """The documents do not come from the folder of tables."""
-
 
 def _of_other_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     return spread_join(rows, tenants, ["tenant"], "left_anti", spread_by=rows.columns)

@@ -1,19 +1,16 @@
 """The cumulative rollup as CSV files, including older layouts and hand-edited cells."""
 
 import csv
-import re
-from collections import defaultdict
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dialtally.files import Location
 from dialtally.functions.clock import parse_date_label, parse_hour_label
+from dialtally.functions.constants import constant
 from dialtally.operators.rollup import COUNTERS, DIMENSIONS, LABELS, STORED_KEYS, STORED_SECONDS
-from dialtally.parallel import side_by_side
 from dialtally.schemas import ROLLUP_CSV_HEADER, TABLES
-from dialtally.session import no_rows
+from dialtally.sources.csv_records import read_records
 
 # Standard CSV: quotes are doubled, cells may span lines, and padding is part of a cell.
 CSV_DIALECT = {
@@ -35,19 +32,27 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is matched by its own trimmed header names, so layouts may differ between files. A
     blank cell is the empty string, and a column that the file lacks is null. Cells may span lines,
-    so a file cannot be split; large rollups should come in many files, as the export's do.
+    and a large file is still :mod:`read by many tasks <dialtally.sources.csv_records>`.
     """
-    cells = no_rows(spark, TABLES["stored_rollup"])
-    for titles, files in _files_by_header(spark, path).items():
-        schema = ", ".join(f"cell_{place} STRING" for place in range(len(titles)))
-        present = [
-            f"ifnull(cell_{titles.index(title)}, '') AS {name}"
-            for name, title in ROLLUP_CSV_HEADER.items()
-            if name in CELLS and title in titles
+    headers, records = read_records(spark, path)
+    layouts = [_titles(header, file) for header, file in headers.items()]
+    columns = [f"cell_{place}" for place in range(max(map(len, layouts), default=1))]
+    schema = ", ".join(f"{column} STRING" for column in columns)
+    parsed = records.select(
+        F.array_position(constant(list(headers), "ARRAY<STRING>"), F.col("header")).alias("layout"),
+        F.from_csv("record", schema, CSV_DIALECT).alias("cells"),
+    )
+
+    def cell(name: str) -> str:
+        title = ROLLUP_CSV_HEADER[name]
+        choices = [
+            f"if(layout = {number}, ifnull(cells.{columns[titles.index(title)]}, ''), NULL)"
+            for number, titles in enumerate(layouts, start=1)
+            if title in titles
         ]
-        lines = spark.read.load(files, "csv", schema, header=True, **CSV_DIALECT)
-        cells = cells.unionByName(lines.selectExpr(*present), allowMissingColumns=True)
-    return cells
+        return f"coalesce({', '.join([*choices, 'string(NULL)'])}) AS {name}"
+
+    return parsed.selectExpr(*map(cell, StructType.fromDDL(TABLES["stored_rollup"]).names))
 
 
 def rollup_lines(cells: DataFrame) -> DataFrame:
@@ -72,19 +77,11 @@ def rollup_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The non-empty files, as patterns that match just them, by the titles on their first line."""
-    marker, layouts = ROLLUP_CSV_HEADER["tenant"], defaultdict(list)
-    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
-    headers = side_by_side(spark, *(Location(spark, file).first_line for file in files))
-    for file, header in zip(files, headers, strict=True):
-        if header is None:
-            continue
-        titles = tuple(title.strip() for title in next(csv.reader([header.lstrip("\ufeff")])))
-        if marker not in titles:
-            raise ValueError(f"{file} has no {marker!r} column")
-        layouts[titles].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
-    return layouts
+def _titles(header: str, file: str) -> list[str]:
+    titles = [title.strip() for title in next(csv.reader([header.lstrip("\ufeff")]))]
+    if ROLLUP_CSV_HEADER["tenant"] not in titles:
+        raise ValueError(f"{file} has no {ROLLUP_CSV_HEADER['tenant']!r} column")
+    return titles
 
 
 def _counter(name: str) -> Column:

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime
-from functools import cached_property
-from hashlib import sha256
+import re
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from dialtally.files import Location
+from dialtally.operators.pruning import NO_PRUNING, Pruning
 from dialtally.operators.scaling import any_of
 from dialtally.schemas import TABLES
 from dialtally.session import no_rows
+from dialtally.sources.archive import LAYOUTS, ArchivedTable
 from dialtally.vocabulary import Vocabulary
 
 FAILURES = "tenant STRING, error STRING"
+FILES_PER_BATCH = 10_000
 
-# When a table's files were listed and which there were, in a form that a commit can note.
-Listing = Mapping[str, str]
+_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 class Fetched(NamedTuple):
@@ -30,6 +29,8 @@ class Fetched(NamedTuple):
 
     rows: DataFrame
     failures: DataFrame
+    # How to leave more of the rows unread.
+    pruning: Pruning = NO_PRUNING
 
 
 class Tables:
@@ -37,8 +38,8 @@ class Tables:
 
     Tables are opened on demand with their declared schemas. The format may be any that holds
     nested data, such as ``parquet``, ``orc`` or ``json``. DataFrames in ``given`` take the place of
-    the files of the same name, which lets a table come from a catalog or anywhere else. Other
-    ``Tables`` may be given too, for a table that lies in their folder.
+    the files of the same name, which lets a table come from a catalog or anywhere else. So do the
+    tables of the ``archive``, by default the subfolder of that name.
     """
 
     def __init__(
@@ -46,80 +47,87 @@ class Tables:
         spark: SparkSession,
         folder: str | None = None,
         file_format: str = "parquet",
-        given: Mapping[str, DataFrame | Tables] | None = None,
+        given: Mapping[str, DataFrame] | None = None,
+        archive: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
         self.given = dict(given or {})
+        self.archive = archive or (folder and f"{folder}/archive")
 
     def __contains__(self, name: str) -> bool:
-        if name in self.given:
-            return True
-        return self.folder is not None and Location(self.spark, self._path(name)).exists()
+        return name in self.given or self.has_files(name) or self._archived(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if (given := self.given.get(name)) is not None:
-            return given[name] if isinstance(given, Tables) else given
+        if name in self.given:
+            return self.given[name]
+        if archived := self._archived(name):
+            return archived.rows().select(StructType.fromDDL(TABLES[name]).names)
         return self.spark.read.load(self._path(name), self.file_format, TABLES[name])
 
+    def has_files(self, name: str) -> bool:
+        """Whether the folder itself holds this table."""
+        return self.folder is not None and Location(self.spark, self._path(name)).exists()
+
     def optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it is absent."""
         return self[name] if name in self else no_rows(self.spark, TABLES[name])
 
-    def with_all_fields(self, name: str) -> DataFrame:
-        """A table's files with their undeclared fields too, for copying them whole."""
-        rows = self.spark.read.load(self._path(name), self.file_format)
-        if self.file_format != "json":
-            return rows
-        # JSON has no types of its own, so the declared columns keep theirs.
-        declared = self[name].schema
-        others = [column for column in rows.schema if column.name not in declared.names]
-        return self.spark.read.json(self._path(name), StructType([*declared, *others]))
-
     def fetch(self, name: str, filters: Sequence[Column] = ()) -> Fetched:
         """A table's rows that pass any of the filters, or all rows if there are none.
 
         A shared table is read for all tenants or for none, so no tenant fails on its own.
         """
-        return Fetched(self[name].where(any_of(filters)), no_rows(self.spark, FAILURES))
+        archived, failures = self._archived(name), no_rows(self.spark, FAILURES)
+        rows = archived.rows() if archived else self[name]
+        return Fetched(rows.where(any_of(filters)), failures, archived or NO_PRUNING)
 
-    def listing(self, name: str) -> Listing | None:
-        """The present state of a table's files, or None if the table does not lie in files."""
-        if isinstance(self.given.get(name), DataFrame) or name not in self:
-            return None
-        now = datetime.now(UTC).isoformat()
-        return {"time": now, "files": _digest(_paths(self[name].inputFiles()))}
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The files of a table's folder as a stream, oldest first."""
+        return self._watch(name, self.file_format, TABLES[name], files_per_batch)
+
+    def new_files(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The same stream as the ``path`` of each file, which is not opened."""
+        return self._watch(name, "binaryFile", _FILE, files_per_batch).select("path")
+
+    def with_all_fields(self, name: str, files: Sequence[str]) -> DataFrame:
+        """Some of a table's files with their undeclared fields too, for copying them whole."""
+        if not files:
+            return no_rows(self.spark, TABLES[name])
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        base = self.folder if self._is_one_file(name) else self._path(name)
+        read = partial(self.spark.read.load, literal, self.file_format, basePath=base)
+        rows = read(mergeSchema=True)
+        if self.file_format != "json":
+            return rows
+        # JSON has no types of its own, so the declared fields keep theirs.
+        return read(schema=_with_other_fields(StructType.fromDDL(TABLES[name]), rows.schema))
 
-    def added_since(self, name: str, listing: Listing | None) -> DataFrame | None:
-        """The rows of the files written since a listing, or None if more than that has changed."""
-        if listing is None or self.listing(name) is None:
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The cleaning rules of the ``vocabulary`` table, or the default ones without it."""
+        return Vocabulary.from_table(self["vocabulary"]) if "vocabulary" in self else Vocabulary()
+
+    def _archived(self, name: str) -> ArchivedTable | None:
+        if self.archive is None or name not in LAYOUTS or name in self.given:
             return None
-        listed = F.lit(datetime.fromisoformat(listing["time"]))
-        added = self[name].where(F.col("_metadata.file_modification_time") >= listed)
-        [newer] = added.selectExpr("collect_set(_metadata.file_path)").first()
-        older = _paths(added.inputFiles()) - _paths(newer)
-        return added if _digest(older) == listing["files"] else None
+        table = ArchivedTable.open(self.spark, self.archive, name)
+        return table if table.loads else None
 
-    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The files of a table's folder as a stream, oldest first."""
-        path = self._path(name)
-        if Location(self.spark, path).file_size() is not None:
-            # Spark streams a lone file only if it is named by a pattern.
-            path = f"{self.folder}/{{{name}}}.{self.file_format}"
+    def _watch(self, name: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+        # Spark streams a lone file only if it is named by a pattern.
         return self.spark.readStream.load(
-            path,
-            self.file_format,
-            TABLES[name],
+            self._path(f"{{{name}}}" if self._is_one_file(name) else name),
+            file_format,
+            schema,
             maxFilesPerTrigger=files_per_batch,
             # By default Spark skips a file that is a week older than the newest one seen.
             maxFileAge="36500d",
         )
 
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        """The cleaning rules of the ``vocabulary`` table, or the default ones without it."""
-        return Vocabulary.from_table(self["vocabulary"]) if "vocabulary" in self else Vocabulary()
+    def _is_one_file(self, name: str) -> bool:
+        return Location(self.spark, self._path(name)).file_size() is not None
 
     def _path(self, name: str) -> str:
         if self.folder is None:
@@ -127,9 +135,11 @@ class Tables:
         return f"{self.folder}/{name}.{self.file_format}"
 
 
-def _paths(uris: Iterable[str]) -> set[str]:
-    return {unquote(urlsplit(uri).path) for uri in uris}
-
-
-def _digest(paths: set[str]) -> str:
-    return sha256("\n".join(sorted(paths)).encode()).hexdigest()
+def _with_other_fields(declared: StructType, found: StructType) -> StructType:
+    """The declared fields, and at every depth those that were found besides."""
+    types = {field.name: field.dataType for field in declared}
+    for field in found:
+        own = types.setdefault(field.name, field.dataType)
+        if isinstance(own, StructType) and isinstance(field.dataType, StructType):
+            types[field.name] = _with_other_fields(own, field.dataType)
+    return StructType([StructField(*entry) for entry in types.items()])

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dialtally.operators.scaling import spread_of
 from dialtally.sinks.store import Snapshot, Store
 
 BatchWriter = Callable[[Snapshot, DataFrame], Snapshot]
 
+# PySpark sets up its way back from the JVM at the first foreachBatch, which two threads could race.
+_FIRST_CALLBACK = Lock()
+
 
 def commit_batches(
     stream: DataFrame, store: Store, write: BatchWriter, every: str | None = None
@@ -34,12 +39,9 @@ def commit_batches(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{store.folder}/stream")
-    )
+    with _FIRST_CALLBACK:
+        writer = stream.writeStream.outputMode("update").foreachBatch(commit)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder}/stream")
 
 
 def first_sightings(stream: DataFrame, remember: str | None = None) -> DataFrame:
@@ -51,12 +53,18 @@ def first_sightings(stream: DataFrame, remember: str | None = None) -> DataFrame
     a single batch time.
 
     If the source repeats a row only within a known interval, such as ``"30 days"``, give that as
-    ``remember``. Rows are then forgotten that long after they arrived, which bounds the state.
+    ``remember``. Rows are then forgotten that long after they arrived, which bounds the state. Two
+    steps are chained then: copies are thinned out over several tasks, and only the rest meet.
     """
     timed = stream.withColumn("batch_time", F.current_timestamp())
     if remember:
-        watched = timed.withWatermark("batch_time", remember)
-        return watched.dropDuplicatesWithinWatermark(stream.columns).drop("batch_time")
+        salted = timed.withColumn("salt", F.floor(F.rand(seed=0) * spread_of(stream)))
+        return (
+            salted.withWatermark("batch_time", remember)
+            .dropDuplicatesWithinWatermark([*stream.columns, "salt"])
+            .dropDuplicatesWithinWatermark(stream.columns)
+            .select(stream.columns)
+        )
     return (
         timed.groupBy(*stream.columns)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))

@@ -8,6 +8,7 @@ from dialtally.sinks.store import Store
 from dialtally.sources.rollup_csv import rollup_lines
 from dialtally.sources.tables import Tables
 from dialtally.streaming import billing, calls, executions
+from dialtally.streaming.execution_rate import start_execution_rate
 
 
 def hourly_rollup(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
@@ -51,6 +52,11 @@ def execution_progress(source: Tables, store: Store, every: str | None = None) -
     return executions.start_progress(polls, sessions, source.vocabulary, store, every)
 
 
+def execution_rate(source: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+    """The number of new ``executions`` per tenant and hour."""
+    return start_execution_rate(source.stream("executions"), store, every)
+
+
 STREAMS = {
     "hourly_rollup": hourly_rollup,
     "feed_rollup": feed_rollup,
@@ -58,6 +64,7 @@ STREAMS = {
     "billing_ledger": billing_ledger,
     "new_executions": new_executions,
     "execution_progress": execution_progress,
+    "execution_rate": execution_rate,
 }
 
 # The streams that remove repeats, and can be told for how long to ``remember`` a row.
