@@ -4,11 +4,14 @@ import json
 from datetime import date
 from decimal import Decimal
 
+from dialtally import Tables
 from dialtally.operators.billing_report import grand_totals, tenant_periods
 from dialtally.operators.ledger import call_charges, daily_ledger
 from dialtally.plans import billing_refresh
-from dialtally.plans.billing_refresh import LEDGER, PUBLISHED_TOTALS, refresh_billing
+from dialtally.plans.billing_refresh import PUBLISHED_TOTALS, refresh_billing
 from dialtally.session import materialize
+from dialtally.sinks.ledger_store import LEDGER
+from dialtally.sources.databases import TenantDatabases
 from dialtally.sources.ledger_json import parse_ledgers
 from tests.faults import stop_at_first_commit
 from tests.rows import call_bill, frame, sms_bill, source, tenant, tuples, utc
@@ -157,3 +160,25 @@ def test_a_restart_across_the_fiscal_year_end_restates_once(spark, store):
         (4, "last_year", 5),
         (4, "this_year", 0),
     ]
+
+
+def test_the_account_report_tells_failed_empty_and_good_reads_apart(spark, store, tmp_path):
+    stored = json.dumps({"call": {"2024-04-30": {"cost": 7}, "2024-05-20": {"cost": 1}}})
+    shared = source(
+        spark,
+        tenants=[tenant("good"), tenant("lost"), tenant("quiet")],
+        stored_ledger=[(name, stored) for name in ("good", "lost", "quiet")],
+        call_billing=[call_bill(name, "2024-05-21", cost="2.5") for name in ("good", "lost")] * 2,
+        sms_billing=[],
+    )
+    missing = Tables(spark, str(tmp_path))
+    tables = TenantDatabases(shared, ["lost"], lambda database, name: missing[name])
+    report = billing_refresh.account_report(refresh_billing(tables, store, EVENING))
+    assert tuples(report.drop("last_run")) == [
+        ("good", "call", "replace", 2, 2, 12, 5, date(2024, 5, 21)),
+        ("good", "sms", "full", 0, 0, 0, 0, None),
+        ("lost", "call", "failed", None, 2, 8, 1, None),
+        ("lost", "sms", "failed", None, 0, 0, 0, None),
+        ("quiet", "call", "keep", 0, 2, 8, 1, None),
+        ("quiet", "sms", "full", 0, 0, 0, 0, None),
+    ]

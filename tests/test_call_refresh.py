@@ -9,8 +9,11 @@ from dialtally.operators.increments import Increment
 from dialtally.operators.tenants import selected_tenants
 from dialtally.plans import call_refresh
 from dialtally.plans.arrival_refresh import read_tenant_hours, refresh_by_arrival
-from dialtally.plans.call_refresh import CHECKPOINTS, count_new_calls, read_rollup, run_report
+from dialtally.plans.call_refresh import count_new_calls, run_report
+from dialtally.sinks.checkpoint_store import read_checkpoints
 from dialtally.sinks.dashboard_document import DASHBOARD, dashboard_numbers
+from dialtally.sinks.rollup_csv import csv_lines
+from dialtally.sinks.rollup_store import read_rollup
 from tests.faults import stop_at_first_commit
 from tests.rows import call, frame, poll, source, tenant, tuples, utc
 
@@ -60,7 +63,7 @@ def test_successive_runs_count_each_call_once_despite_stops(spark, tmp_path):
     assert DASHBOARD not in state.current()
     saved = refresh(TWO, call_refresh.refresh_calls)
     assert totals(saved) == {"acme": 3}
-    assert tuples(saved.read(CHECKPOINTS), "done_ids") == [(["e1", "e2"],)]
+    assert tuples(read_checkpoints(saved), "done_ids") == [(["e1", "e2"],)]
     elsewhere = Store(spark, str(tmp_path / "rebuilt"))
     rebuilt = call_refresh.rebuild_dashboard(read_rollup(saved), Vocabulary(), elsewhere, TWO)
     assert tuples(dashboard_numbers(saved)) == tuples(dashboard_numbers(rebuilt))
@@ -101,7 +104,7 @@ def test_stored_rows_are_discarded_when_no_selected_tenant_has_a_checkpoint(spar
     saved = count_new_calls(tables, store, NOON)
     assert totals(saved) == {"acme": 1}
     assert tuples(run_report(saved), "tenant", "outcome") == [("acme", "done"), ("quiet", "retry")]
-    assert tuples(saved.read(CHECKPOINTS), "tenant", "done_ids") == [("acme", []), ("left", [])]
+    assert tuples(read_checkpoints(saved), "tenant", "done_ids") == [("acme", []), ("left", [])]
 
 
 def test_a_reset_keeps_the_next_refresh_from_doubling_a_tenant(spark, store):
@@ -133,11 +136,15 @@ def test_a_reset_forgets_no_execution_beyond_the_id_limit(spark, store):
     assert totals(count_new_calls(tables, store, ONE, rules)) == {"acme": 2}
 
 
-def test_a_lenient_run_takes_absurd_durations_for_none(spark, store):
-    calls = [call(duration="7"), *[call(duration=str(2**63 - 1))] * 20]
-    tables = source(spark, tenants=[tenant("acme")], executions=[], call_sessions=calls)
-    saved = count_new_calls(tables, store, NOON, call_refresh.CallRules(lenient=True))
-    assert tuples(read_rollup(saved), "total", "duration_sec") == [(21, 7)]
+def test_a_lenient_run_keeps_every_64_bit_duration(spark, store):
+    durations = {"acme": [10**12, 5], "wide": [7, *[2**63 - 1] * 20]}
+    calls = [call(name, duration=str(one)) for name, own in durations.items() for one in own]
+    tables = source(spark, tenants=list(map(tenant, durations)), executions=[], call_sessions=calls)
+    saved = call_refresh.refresh_calls(tables, store, NOON, call_refresh.CallRules(lenient=True))
+    sums = [(name, sum(seconds)) for name, seconds in durations.items()]
+    assert tuples(read_rollup(saved), "tenant", "duration_sec") == sums
+    exported = tuples(csv_lines(read_rollup(saved)), "`Company name`", "Total_duration_seconds")
+    assert exported == [(name, str(seconds)) for name, seconds in sums]
 
 
 def test_checkpoints_keep_the_newest_ids(spark):

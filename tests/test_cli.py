@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from dialtally import Store, Tables
 from dialtally.cli import REPORTS, SOME_TENANTS_FAILED, main
-from dialtally.plans.billing_refresh import BILLING_OUTCOMES, LEDGER, PUBLISHED_TOTALS
+from dialtally.plans.billing_refresh import BILLING_OUTCOMES, PUBLISHED_TOTALS
 from dialtally.plans.delivery import delivery_report
 from dialtally.sinks.dashboard_document import dashboard_numbers
+from dialtally.sinks.ledger_store import LEDGER
 from dialtally.sinks.rollup_csv import read_rollup_csv
-from tests.rows import tuples
+from tests.rows import append, call, call_bill, poll, tenant, tuples
 
 RUN_TIME = ["--run-time", "2024-05-22T22:00+05:30"]
 
@@ -117,7 +119,7 @@ def test_an_installation_is_taken_over_archived_backfilled_and_delivered(spark,
 
     for folder, *command in [
         (store.folder, "import-checkpoints", checkpoint, "absent.json", "--billing-store", billing),
-        (archive, "archive-sessions"),
+        (archive, "load-archive"),
         (store.folder, "backfill-days", "2024-05-20", "2024-05-20", "--archive", archive),
         (billing, "refresh-billing", "--offline"),
         (store.folder, "deliver", public, "--billing-store", billing),
@@ -125,3 +127,28 @@ def test_an_installation_is_taken_over_archived_backfilled_and_delivered(spark,
         inputs = ["--input", str(tmp_path), "--format", "json"]
         assert main([*command, "--store", folder, *inputs, *RUN_TIME]) == 0
     assert tuples(delivery_report(spark, public), "csv_total", "dashboard_total") == [(1, 1)]
+
+
+def test_an_archive_is_filled_and_serves_extracts_and_a_month_close(spark, tmp_path):
+    append(
+        tmp_path,
+        tenants=[tenant("acme")],
+        executions=[poll("other", "e1", None)],
+        call_sessions=[call("acme", "e1"), call("other", "e1")],
+        call_billing=[call_bill("acme", day, calls=3) for day in ("2024-03-31", "2024-04-30")],
+        sms_billing=[],
+    )
+
+    def run(folder, *command):
+        store = Store(spark, str(tmp_path / folder))
+        assert main([*command, "--store", store.folder, "--input", str(tmp_path), *RUN_TIME]) == 0
+        return store.current()
+
+    assert tuples(run("intake", "take-in").read("hourly_rollup"), "total") == [(1,), (1,)]
+    run("archive", "load-archive")
+    fetched = run("fetched", "fetch-calls", str(tmp_path / "executions.parquet"))
+    assert tuples(fetched.read("fetched_calls"), "tenant") == [("other",)]
+    extract = Tables(spark, run("extract", "extract-tenants", "acme").store.folder)
+    assert [extract[name].count() for name in ("call_sessions", "call_billing")] == [1, 2]
+    closed = run("billing", "close-month", "2024-04").read(LEDGER)
+    assert tuples(closed, "string(bill_date)", "calls") == [("2024-04-30", 3)]

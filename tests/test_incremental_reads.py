@@ -1,21 +1,16 @@
 """A refresh's work follows what is new, however many tenants are idle, and misses nothing."""
 
 import json
-import os
 
 import pytest
 
 from dialtally import Store, Tables
+from dialtally.plans.archive_load import load_archive
 from dialtally.plans.billing_refresh import BILLING_OUTCOMES, restate_ledger
-from dialtally.plans.call_refresh import (
-    CHECKPOINTS,
-    OUTCOMES,
-    CallRules,
-    count_new_calls,
-    read_rollup,
-    refresh_calls,
-)
+from dialtally.plans.call_refresh import OUTCOMES, CallRules, count_new_calls, refresh_calls
+from dialtally.sinks.checkpoint_store import read_checkpoints
 from dialtally.sinks.dashboard_document import DASHBOARD
+from dialtally.sinks.rollup_store import read_rollup
 from dialtally.sources.ledger_json import parse_ledgers
 from tests.rows import append, call, call_bill, poll, sms_bill, tenant, tuples, utc
 from tests.work import measuring
@@ -24,6 +19,13 @@ NOON, ONE, TWO = (utc(f"2024-05-22 {hour}:00") for hour in (12, 13, 14))
 HISTORY = 60_000
 
 
+def archived(spark, folder):
+    """The folder's tables, once its archive has taken the new files."""
+    tables = Tables(spark, str(folder))
+    load_archive(tables, tables.archive)
+    return tables
+
+
 def test_executions_beyond_the_id_limit_are_counted_once(spark, store, tmp_path):
     ids = [f"e{number:04}" for number in range(5100)]
     append(
@@ -35,7 +37,7 @@ def test_executions_beyond_the_id_limit_are_counted_once(spark, store, tmp_path)
 
     def refresh(run_time):
         saved = count_new_calls(Tables(spark, str(tmp_path)), store, run_time)
-        [lists] = tuples(saved.read(CHECKPOINTS), "size(done_ids)", "done_ids[0]", "dropped_count")
+        [lists] = tuples(read_checkpoints(saved), "size(done_ids)", "done_ids[0]", "dropped_count")
         return *tuples(read_rollup(saved), "sum(total)")[0], *lists
 
     assert refresh(NOON) == (5100, 5000, "e0100", 100)
@@ -56,7 +58,7 @@ def test_tenants_that_never_call_cost_no_second_search(spark, store, tmp_path):
         executions=[poll("t5", f"e{number}", "2024-01-01") for number in range(HISTORY)],
         call_sessions=[call("t5")] * HISTORY,
     )
-    tables = Tables(spark, str(tmp_path))
+    tables = archived(spark, tmp_path)
     first = refresh_calls(tables, store, NOON)
     with measuring(spark) as idle:
         second = refresh_calls(tables, store, ONE)
@@ -68,7 +70,8 @@ def test_tenants_that_never_call_cost_no_second_search(spark, store, tmp_path):
     ]
 
     append(tmp_path, call_sessions=[call("t77", stored="2020-01-01"), call("t77", stored=None)])
-    done = count_new_calls(tables, store, TWO).read(OUTCOMES).where("outcome = 'done'")
+    saved = count_new_calls(archived(spark, tmp_path), store, TWO)
+    done = saved.read(OUTCOMES).where("outcome = 'done'")
     assert tuples(done, "tenant", "sessions_added") == [("t5", 0), ("t77", 2)]
 
 
@@ -82,17 +85,6 @@ def test_a_first_call_that_a_gapless_run_passed_over_is_found_later(spark, store
         assert tuples(saved.read(OUTCOMES), "outcome") == [(outcome,)]
 
 
-def test_a_file_that_arrives_with_an_old_time_is_noticed(spark, tmp_path):
-    append(tmp_path, call_sessions=[call("old")])
-    tables = Tables(spark, str(tmp_path))
-    listing = tables.listing("call_sessions")
-    append(tmp_path, call_sessions=[call("new")])
-    assert tuples(tables.added_since("call_sessions", listing), "tenant") == [("new",)]
-    for path in tmp_path.glob("*/*.parquet"):
-        os.utime(path, (1, 1))
-    assert tables.added_since("call_sessions", listing) is None
-
-
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_night_reads_and_shuffles_recent_charges_only(spark, tmp_path, broadcast_limit):
     session = spark.newSession()
@@ -103,9 +95,8 @@ def test_a_night_reads_and_shuffles_recent_charges_only(spark, tmp_path, broadca
     )
     ledgers = {f"t{number:03}": calls_only for number in range(500)}
     ledgers |= {"t250": active, "z": dormant}
-    old_days = [
-        (1000 + number // 100, 1 + number % 10, 1 + number // 10 % 10) for number in range(HISTORY)
-    ]
+    # No two share their date fields, so summing them first would not keep them out of a shuffle.
+    old_days = [(2023, 1 + number % 3, number // 3) for number in range(HISTORY)]
     append(
         tmp_path,
         tenants=list(map(tenant, ledgers)),
@@ -114,13 +105,14 @@ def test_a_night_reads_and_shuffles_recent_charges_only(spark, tmp_path, broadca
         sms_billing=[sms_bill("t250", day) for day in old_days],
     )
     append(tmp_path, call_billing=[call_bill("t250", (2024, 5, 32)), call_bill("z", "1001-02-01")])
-    tables, store = Tables(session, str(tmp_path)), Store(session, str(tmp_path / "store"))
+    tables, store = archived(session, tmp_path), Store(session, str(tmp_path / "store"))
     saved = restate_ledger(tables, store.current(), utc("2024-05-21 16:30"))
     answered = saved.read(BILLING_OUTCOMES).where("documents > 0")
     assert tuples(answered, "tenant", "outcome") == [("t250", "replace"), ("z", "replace")]
 
     saved = saved.write("ledger", parse_ledgers(tables["stored_ledger"]))
     append(tmp_path, sms_billing=[sms_bill("t007", "1999-01-01", messages=1)])
+    archived(session, tmp_path)
     with measuring(session) as night:
         saved = restate_ledger(tables, saved, utc("2024-05-22 16:30"))
     assert max(night.read, night.shuffled) < HISTORY / 2

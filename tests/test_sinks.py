@@ -16,7 +16,14 @@ from dialtally.queries.common import SNAPSHOT_TIME
 from dialtally.schemas import ROLLUP_CSV_HEADER
 from dialtally.session import materialize
 from dialtally.sinks.billing_document import BILLING_DOCUMENT, billing_scalars
-from dialtally.sinks.dashboard_document import DASHBOARD, dashboard_numbers, publish_dashboard
+from dialtally.sinks.company_pages import COMPANY_PAGES
+from dialtally.sinks.dashboard_document import (
+    DASHBOARD,
+    bound_pages,
+    dashboard_numbers,
+    document_numbers,
+    publish_dashboard,
+)
 from dialtally.sinks.rollup_csv import ROLLUP_CSV, publish_rollup_csv, read_rollup_csv
 from dialtally.sources.rollup_csv import read_cells, rollup_lines
 from tests.rows import frame, source, tenant, tuples
@@ -28,7 +35,7 @@ def files(saved, name):
 
 def pages(saved, name):
     lines = [line for path in files(saved, name) for line in path.read_bytes().splitlines()]
-    return sorted(map(json.loads, lines), key=lambda page: page["page"])
+    return sorted(map(json.loads, lines), key=lambda page: page.get("page", 0))
 
 
 def total(rows):
@@ -101,7 +108,7 @@ def test_a_small_dashboard_is_one_whole_document(spark, store):
     line |= {"language": "hi", "total": "4", "connected": "2", "duration_sec": "1962"}
     sums = margins(rollup_lines(frame(spark, "stored_rollup", [line])))
     saved = publish_dashboard(materialize(sums), Vocabulary(), store, SNAPSHOT_TIME)
-    [document] = pages(saved, DASHBOARD)
+    [document] = pages(saved.write("bound", bound_pages(saved), "json"), "bound")
     point = {"total": 4, "connected": 2, "positive": 0, "durationH": 0.55}
     assert document["last_updated"] == "2024-05-22 22:00:00 IST"
     assert document["kpis"]["connect_rate"] == document["company"][0]["connPct"] == 50
@@ -119,7 +126,8 @@ def test_paging_does_not_change_the_dashboard(spark, store, data_dir):
     paged = publish_dashboard(sums, Vocabulary(), store, SNAPSHOT_TIME, page_size=1)
     assert len(pages(whole, DASHBOARD)) == 1
     assert pages(paged, DASHBOARD)[1]["date"]
-    assert tuples(dashboard_numbers(paged)) == tuples(dashboard_numbers(whole))
+    bound = document_numbers(spark, paged.write("bound", bound_pages(paged), "json").paths("bound"))
+    assert tuples(bound) == tuples(dashboard_numbers(paged)) == tuples(dashboard_numbers(whole))
 
 
 def test_a_long_hour_series_goes_on_in_further_parts(spark, store):
@@ -127,7 +135,7 @@ def test_a_long_hour_series_goes_on_in_further_parts(spark, store):
     labels = F.expr("explode(transform(sequence(100001, 200000), n -> string(n)))")
     sums = materialize(margins(lines.withColumn("hour_label", labels)))
     saved = publish_dashboard(sums, Vocabulary(), store, SNAPSHOT_TIME)
-    assert [len(page["compHourData"]["a"]) for page in pages(saved, DASHBOARD)] == [2000] * 50
+    assert [len(page["compHourData"]["a"]) for page in pages(saved, COMPANY_PAGES)] == [2000] * 50
     points = dashboard_numbers(saved).where("section = 'compHourData' AND metric = 'total'")
     assert tuples(points, "count_if(label = string(position + 100000))") == [(100_000,)]
 

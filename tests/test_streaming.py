@@ -8,11 +8,14 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dialtally import Store, Tables, Vocabulary
 from dialtally.streaming import billing, calls, catalog, executions
+from dialtally.streaming.execution_rate import EXECUTION_RATE, REMEMBERED_IDS, read_execution_rate
 from tests.faults import stop_at_first_commit
 from tests.rows import answered, arrow_table, call, call_bill, frame, poll, sms_bill, tuples, utc
+from tests.work import most_rows_shuffled_to_a_task
 
 
 @pytest.fixture
@@ -139,3 +142,51 @@ def test_progress_equals_a_brute_force_match_in_any_order(deliver):
     expected = Counter((record["tenant"], record["execution_id"]) for record in matched)
     progress = tuples(executions.read_progress(saved), "tenant", "execution_id", "total")
     assert {row[:2]: row[2] for row in progress} == expected
+
+
+def test_the_rate_forgets_closed_hours_but_not_an_execution_dated_ahead(deliver):
+    queries, state_rows = [], []
+
+    def job(inbox, store):
+        queries.append(catalog.execution_rate(inbox, store))
+        return queries[-1]
+
+    for day in (1, 5, 9):
+        now = f"2024-05-0{day} 10:30"
+        polls = [poll("acme", f"e{day}-{number}", now, now) for number in range(50)] * 2
+        polls += [poll("acme", "ahead", "2030-01-01", now), poll("acme", "late", "2024-01-01", now)]
+        saved = deliver(job, executions=polls)
+        state_rows.append(queries[-1].lastProgress.stateOperators[0].numRowsTotal)
+    # Fifty of the last poll, and the one that is dated ahead.
+    assert state_rows == [51] * 3
+    assert max(tuples(saved.read(REMEMBERED_IDS)))[1] == 51
+    rate = read_execution_rate(saved)
+    assert tuples(rate, "executions", "closed") == [(1, False), (50, False), (50, True), (50, True)]
+
+
+@pytest.mark.parametrize(("last_poll", "closed"), [("10:59:59.999999", False), ("11:00", True)])
+def test_an_hour_closes_exactly_a_lookback_after_its_end(deliver, last_poll, closed):
+    first = [poll("acme", "e1", "2024-05-01 10:00", "2024-05-01 10:00")]
+    with stop_at_first_commit(after=closed):
+        deliver(catalog.execution_rate, executions=first)
+    last = [poll("acme", "e2", None, f"2024-05-04 {last_poll}")]
+    rate = read_execution_rate(deliver(catalog.execution_rate, executions=last))
+    opened = utc("2024-05-01 10:00").timestamp()
+    assert tuples(rate, "unix_seconds(hour_start)", "executions", "closed") == [(opened, 1, closed)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (catalog.execution_rate, EXECUTION_RATE),
+        (partial(catalog.new_executions, remember="1 day"), executions.NEW_EXECUTIONS),
+    ],
+)
+def test_a_million_copies_of_one_execution_do_not_meet_in_one_task(spark, inbox, store, job, table):
+    once = frame(spark, "executions", [poll("acme", "e1", "2024-05-22")])
+    copies = once.withColumn("copy", F.expr("explode(sequence(1, 1000000))")).drop("copy")
+    copies.write.parquet(f"{inbox.folder}/executions.parquet")
+    query = job(inbox, store)
+    query.awaitTermination()
+    assert store.current().read(table).count() == 1
+    assert 0 < most_rows_shuffled_to_a_task(spark, str(query.runId)) < 400_000

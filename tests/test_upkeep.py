@@ -1,20 +1,20 @@
-"""Resets, backfills, the archive, deliveries and the import of checkpoint files."""
+"""Resets, backfills, deliveries and the import of checkpoint files."""
 
 import json
 from datetime import date
 
 import pytest
 
-from dialtally import Tables
 from dialtally.plans import call_refresh, delivery
 from dialtally.plans.backfill import backfill_days
 from dialtally.plans.billing_refresh import refresh_billing
 from dialtally.plans.migration import checkpoint_report, import_checkpoint_files
 from dialtally.plans.service_refresh import service_stores
-from dialtally.plans.session_archive import archive_sessions, read_archive
 from dialtally.queries import refresh
+from dialtally.sinks.checkpoint_store import read_checkpoints
+from dialtally.sinks.rollup_store import read_rollup
 from dialtally.sources.state_files import DamagedStateFile
-from tests.rows import append, call, frame, source, tenant, tuples, utc
+from tests.rows import append, call, source, tenant, tuples, utc
 
 YESTERDAY, NOON = utc("2024-05-21 12:00"), utc("2024-05-22 12:00")
 
@@ -61,7 +61,7 @@ def test_a_backfill_replaces_its_days_however_they_are_spelled(spark, store):
         ],
     )
     saved = backfill_days(tables, store, date(2024, 5, 1), date(2024, 5, 15), NOON)
-    assert tuples(call_refresh.read_rollup(saved), "tenant", "date_label", "total") == [
+    assert tuples(read_rollup(saved), "tenant", "date_label", "total") == [
         ("acme", "01-05-2024", 1),
         ("acme", "15-05-2024", 2),
         ("acme", "16-05-2024", 100),
@@ -69,28 +69,7 @@ def test_a_backfill_replaces_its_days_however_they_are_spelled(spark, store):
         ("acme", "junk", 100),
         ("new", "01-05-2024", 100),
     ]
-    assert tuples(saved.read(call_refresh.CHECKPOINTS)) == tuples(tables["call_checkpoints"])
-
-
-def test_loads_add_files_and_a_refresh_reads_the_archive(spark, store, tmp_path):
-    times = [None, "2024-05-21 12:00", "2024-05-21 23:59:59.999999", "2024-05-22 00:00"]
-    sessions = frame(spark, "call_sessions", [call(stored=time) for time in times])
-    archive = tmp_path / "archive"
-    archive_sessions(sessions, str(archive), YESTERDAY)
-    first_files = {path: path.stat().st_mtime_ns for path in archive.rglob("part-*")}
-    for up_to in (None, None, YESTERDAY):
-        archive_sessions(sessions, str(archive), up_to)
-    assert first_files == {path: path.stat().st_mtime_ns for path in first_files}
-
-    archived = read_archive(spark, str(archive))
-    assert tuples(
-        archived, "load_number", "day(arrival_date)"
-    ) == [(1, 21), (1, None), (2, 21), (2, 22)]
-    assert tuples(archived.select(sessions.columns)) == tuples(sessions)
-    tables = source(spark, tenants=[tenant("acme")], executions=[])
-    tables.given["call_sessions"] = Tables(spark, str(archive))
-    saved = call_refresh.count_new_calls(tables, store, NOON)
-    assert tuples(call_refresh.run_report(saved), "stored_total") == [(4,)]
+    assert tuples(read_checkpoints(saved)) == tuples(tables["call_checkpoints"])
 
 
 def test_a_delivery_leaves_nothing_of_the_last_and_touches_nothing_else(spark, tmp_path):

@@ -9,13 +9,32 @@ from py4j.protocol import Py4JJavaError
 
 @contextmanager
 def measuring(spark):
-    """Once the block has ended: its Spark ``jobs``, and the rows ``read`` and ``shuffled``."""
-    context, group, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
-    context.setJobGroup(group, "measured")
+    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``."""
+    context, work = spark.sparkContext, SimpleNamespace(group=uuid4().hex)
+    context.setJobGroup(work.group, "measured")
     try:
         yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    jobs, stages = _jobs_and_stages(context, work.group)
+    work.jobs = len(jobs)
+    work.read = sum(stage.inputRecords() for stage in stages)
+    work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.written = sum(stage.outputRecords() for stage in stages)
+
+
+def most_rows_shuffled_to_a_task(spark, job_group):
+    """The most rows that any task of these jobs has read from a shuffle."""
+    metrics, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _jobs_and_stages(spark.sparkContext, job_group)[1]:
+        tasks = metrics.taskList(stage.stageId(), stage.attemptId(), stage.numTasks() + 1)
+        for task in map(tasks.apply, range(tasks.size())):
+            most = max(most, task.taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return most
+
+
+def _jobs_and_stages(context, group):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
@@ -25,6 +44,4 @@ def measuring(spark):
         with suppress(Py4JJavaError):
             stages.append(metrics.lastStageAttempt(stage_id))
     assert stages, "Spark has no record of the block's stages"
-    work.jobs = len(jobs)
-    work.read = sum(stage.inputRecords() for stage in stages)
-    work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    return jobs, stages
