@@ -13,10 +13,11 @@ but is hot in the scored text. A long word goes by a digest, and is otherwise li
 from __future__ import annotations
 
 import copy
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,15 @@ from pyspark.sql import functions as F
 from dialtally.llm.arrays import bounds_of, flat_bytes, nested
 from dialtally.llm.gru import Gru
 from dialtally.llm.learning import Adam
-from dialtally.llm.tasks import BLOCK_BYTES, Batches, Layout, blocks, map_texts, task_input
+from dialtally.llm.tasks import (
+    BLOCK_BYTES,
+    Batches,
+    Layout,
+    blocks,
+    freeing_shuffles,
+    map_texts,
+    task_input,
+)
 from dialtally.llm.words import BY_WHITE_SPACE_LOWER, Words
 from dialtally.operators.scaling import salted_join
 from dialtally.session import materialize
@@ -45,6 +54,7 @@ _BLOCK_BYTES = 2 * BLOCK_BYTES
 _LONGEST_KEY = 36
 # Weights are averaged as integer multiples of this, whose sum does not depend on its order.
 _WEIGHT_UNIT = 2.0**-40
+_PIECES = 64
 
 
 @dataclass(frozen=True)
@@ -217,10 +227,14 @@ def _commonest(counts: DataFrame, settings: Settings) -> pa.Table:
 
 
 def _train(rows: DataFrame, lexicon: Broadcast, start: Gru, settings: Settings) -> Gru:
-    """Train a copy of the network on each partition, and average the copies by their tokens."""
-    layout = Layout("weighted BINARY")
+    """Train a copy of the network on each partition, and average the copies by their tokens.
 
-    def run(batches: Batches) -> Batches:
+    The weights are summed in pieces, so that no task receives all of every copy.
+    """
+    copies = Layout("piece INT, tokens BIGINT, weights BINARY")
+    sums = Layout("piece INT, units BINARY")
+
+    def train(batches: Batches) -> Batches:
         network, tokens = copy.deepcopy(start), 0
         optimiser = Adam(network.weights, epsilon=1e-5)
         for words in _block_words(batches):
@@ -230,20 +244,28 @@ def _train(rows: DataFrame, lexicon: Broadcast, start: Gru, settings: Settings)
             network.learn(stream, optimiser, settings.backpropagation_steps, settings.learning_rate)
             tokens += len(stream)
         if tokens:
-            flat = np.concatenate([[1.0], *(value.ravel() for value in network.weights.values())])
-            units = flat * (tokens / lexicon.value.masses.sum() / _WEIGHT_UNIT)
-            yield layout.batch([units.round().astype(np.int64).tobytes()])
-
-    # Summed in a tree, so that no process receives more than a few copies.
-    packed = rows.mapInArrow(run, layout.spark).rdd
-    copies = packed.map(lambda row: np.frombuffer(row.weighted, np.int64))
-    total = copies.treeAggregate(np.zeros(1, np.int64), np.add, np.add, depth=4)
-    if not total[0]:
+            flat = np.concatenate([value.ravel() for value in network.weights.values()])
+            pieces = [piece.tobytes() for piece in np.array_split(flat, _PIECES)]
+            yield copies.batch(np.arange(_PIECES), [tokens] * _PIECES, pieces)
+
+    def add_up(batches: Batches) -> Batches:
+        totals, unit = defaultdict(int), lexicon.value.masses.sum() * _WEIGHT_UNIT
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            # The leading 1 sums to the divisor of the others.
+            weighted = np.append(1.0, np.frombuffer(row["weights"], np.float32)) * row["tokens"]
+            totals[row["piece"]] += (weighted / unit).round().astype(np.int64)
+        yield sums.batch(list(totals), [total.tobytes() for total in totals.values()])
+
+    by_piece = rows.mapInArrow(train, copies.spark).repartition("piece")
+    with freeing_shuffles(rows.sparkSession):
+        summed = materialize(by_piece.mapInArrow(add_up, sums.spark))
+    totals = [np.frombuffer(units, np.int64) for _, units in sorted(summed.collect())]
+    if not totals:
         return start
-    averaged = copy.deepcopy(start)
+    averaged, means = copy.deepcopy(start), np.concatenate([own[1:] / own[0] for own in totals])
     cuts = bounds_of([value.size for value in start.weights.values()])[1:-1]
-    for value, mean in zip(averaged.weights.values(), np.split(total[1:], cuts), strict=True):
-        value.flat = mean / total[0]
+    for value, mean in zip(averaged.weights.values(), np.split(means, cuts), strict=True):
+        value.flat = mean
     return averaged
 
 
