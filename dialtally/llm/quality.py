@@ -13,14 +13,14 @@ signals of all documents, in tasks. Only the trusted side is a bounded sample.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,8 @@ _WEIGHT_DECAY = 2e-3
 _SCORE_BINS = 1000
 # The unfamiliar spellings are the rarest ones, which together stay under this share of the corpus.
 _UNFAMILIAR_SHARE = 0.01
-# A training task holds the signals of about this many documents.
-_TASK_ROWS = 2**18
+# A training task reads this many documents' signals, or more if there would be too many tasks.
+_TASK_ROWS, _MOST_TASKS = 2**18, 2**12
 
 _SCORES = "score DOUBLE, accepted BOOLEAN"
 
@@ -134,11 +134,7 @@ def fit_quality(
         undecided = {name: 0 * value for name, value in _initial_weights().items()}
         network, prior = Network(np.zeros(1), np.full(1, np.inf), undecided), 0.5
     else:
-        signals = _signal_blocks(measured).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            network, prior = train(positives, partial(_sum_over, signals), prior)
-        finally:
-            signals.unpersist()
+        network, prior = train(positives, _corpus_of(measured), prior)
     return QualityFit(QualityModel(network, unfamiliar, prior), _scored(measured, network))
 
 
@@ -226,7 +222,7 @@ def _unfamiliar_spellings(docs: DataFrame) -> np.ndarray:
             # Gaps as wide as a spelling keep the counts the same whichever texts are neighbours.
             for hashes in spellings(b"    ".join([b"", *block["text"].to_pylist(), b""])):
                 uses += np.bincount(hashes, minlength=SPELLINGS)
-        uses[np.concatenate(spellings(b"    "))] = 0
+        uses[np.concatenate([*spellings(b"    ")])] = 0
         yield layout.batch(np.flatnonzero(uses), uses[uses > 0])
 
     counted = task_input(docs).select("text").mapInArrow(count, layout.spark)
@@ -259,24 +255,29 @@ def _scored(measured: DataFrame, network: Network) -> DataFrame:
     return measured.mapInArrow(run, layout.spark).select("kept.*", "score", "accepted")
 
 
-def _signal_blocks(measured: DataFrame) -> RDD:
-    """All signals as matrices, so that a training step has no query to plan or rows to decode."""
-    layout = Layout("matrix BINARY")
+def _corpus_of(measured: DataFrame) -> Corpus:
+    """Pack all signals as matrices, so that a training step has no rows to decode."""
+    layout = Layout("packed BINARY")
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            yield layout.batch([_matrix(batch["signals"]).tobytes()])
+            yield layout.batch([pickle.dumps(_matrix(batch["signals"]))])
 
-    signals = measured.select("signals").coalesce(measured.count() // _TASK_ROWS + 1)
-    packed = signals.mapInArrow(pack, layout.spark).rdd
-    return packed.map(lambda row: np.frombuffer(row.matrix, np.float32).reshape(-1, SIGNAL_COUNT))
+    tasks = min(measured.count() // _TASK_ROWS + 1, _MOST_TASKS)
+    matrices = materialize(measured.select("signals").mapInArrow(pack, layout.spark))
 
-
-def _sum_over(signals: RDD, summarise: Callable[[np.ndarray], Sums]) -> Sums:
     def add(left: Sums, right: Sums) -> Sums:
-        return {name: left[name] + right[name] for name in left}
+        return {name: left.get(name, 0) + right.get(name, 0) for name in left | right}
+
+    def sum_over(summarise: Callable[[np.ndarray], Sums]) -> Sums:
+        def run(batches: Batches) -> Batches:
+            signals = (pickle.loads(one.as_py()) for batch in batches for one in batch["packed"])
+            yield layout.batch([pickle.dumps(reduce(add, map(summarise, signals), {}))])
+
+        by_task = matrices.coalesce(tasks).mapInArrow(run, layout.spark).collect()
+        return reduce(add, (pickle.loads(row.packed) for row in by_task))
 
-    return signals.map(summarise).treeReduce(add, depth=3)
+    return sum_over
 
 
 def _matrix(signals: pa.ListArray) -> np.ndarray:

@@ -7,7 +7,7 @@ share of its byte n-grams that are rare in the corpus.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -42,13 +42,12 @@ SIGNAL_COUNT = len(_BYTE_KINDS) + len(_SPELLING_LENGTHS) + 5 + 2 * len(_REPEAT_L
 SPELLINGS = len(_SPELLING_LENGTHS) << _SPELLING_BITS
 
 
-def spellings(text: bytes) -> list[np.ndarray]:
+def spellings(text: bytes) -> Iterator[np.ndarray]:
     """For each length, the hashes of the byte n-grams in order. All are below ``SPELLINGS``."""
-    quads, hashes = np.ndarray(len(text), "<u4", text + bytes(4), strides=1).copy(), []
+    quads = np.ndarray(len(text), "<u4", text + bytes(4), strides=1)
     for kind, length in enumerate(_SPELLING_LENGTHS):
-        grams = quads[: max(len(text) - length + 1, 0)] & 256**length - 1
-        hashes.append(grams * 0x9E3779B1 >> 32 - _SPELLING_BITS | kind << _SPELLING_BITS)
-    return hashes
+        grams = quads[: max(len(text) - length + 1, 0)] & (256**length - 1)
+        yield (grams * 0x9E3779B1) >> (32 - _SPELLING_BITS) | (kind << _SPELLING_BITS)
 
 
 def rarest(uses: np.ndarray, share: float) -> np.ndarray:
