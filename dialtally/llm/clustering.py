@@ -92,7 +92,16 @@ def cluster_vectors(
     if not len(centroids):
         return Clustering(centroids, no_rows(vectors.sparkSession, _ASSIGNMENT))
 
-    blocks = _pack(usable, dimensions, scale, block_vectors).persist()
+    blocks = _pack(usable, scale, block_vectors)
+    # Spark would not count a single partition as partitioned by block.
+    tasks = blocks.selectExpr("sum(size(vec_ids))").first()[0] * dimensions // _TASK_COMPONENTS + 2
+    blocks = blocks.repartition(tasks, "block").persist()
+
+    def with_heaps(last_pass: DataFrame) -> DataFrame:
+        """Only the heaps are shuffled, at about 15 bytes a vector."""
+        heaps = last_pass.select("block", "heaps").repartition(tasks, "block")
+        return blocks.join(heaps.hint("shuffle_hash"), "block")
+
     try:
         totals = np.zeros((len(centroids), dimensions + 1), object)
         drift = np.zeros(len(centroids))
@@ -104,8 +113,8 @@ def cluster_vectors(
             if np.array_equal(moved, centroids):
                 break
             drift, centroids = drift + added_drift(centroids, moved), moved
-            passes.append(_assign(_with_heaps(blocks, passes[-1]), centroids, drift))
-        assignments = _measure(_with_heaps(blocks, passes[-1]), centroids)
+            passes.append(_assign(with_heaps(passes[-1]), centroids, drift))
+        assignments = _measure(with_heaps(passes[-1]), centroids)
         return Clustering(centroids, assignments, tuple(rows.select("scanned") for rows in passes))
     finally:
         blocks.unpersist()
@@ -115,8 +124,8 @@ def _integers(embeddings: pa.Array, scale: int) -> np.ndarray:
     return np.floor(matrix(embeddings).astype(np.float64) * scale).astype(np.int64)
 
 
-def _pack(usable: DataFrame, dimensions: int, scale: int, block_vectors: int) -> DataFrame:
-    """Numbered blocks of integer vectors, partitioned as every later join needs them."""
+def _pack(usable: DataFrame, scale: int, block_vectors: int) -> DataFrame:
+    """Numbered blocks of integer vectors, each in the narrowest type that holds it."""
     layout = Layout(_BLOCK)
 
     def run(batches: Batches) -> Batches:
@@ -128,14 +137,7 @@ def _pack(usable: DataFrame, dimensions: int, scale: int, block_vectors: int) ->
                 yield layout.batch([block["vec_id"].to_pylist()], [pickle.dumps(narrow)])
 
     packed = usable.mapInArrow(run, layout.spark)
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    [count] = blocks.selectExpr("sum(size(vec_ids))").first()
-    return blocks.repartition(count * dimensions // _TASK_COMPONENTS + 1, "block")
-
-
-def _with_heaps(blocks: DataFrame, last_pass: DataFrame) -> DataFrame:
-    """Only the heaps are shuffled, at about 15 bytes a vector."""
-    return blocks.join(last_pass.select("block", "heaps").hint("shuffle_hash"), "block")
+    return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _unpacked(batches: Batches) -> Iterator[tuple[dict, np.ndarray, GapHeaps | None]]:

@@ -8,7 +8,10 @@ import pytest
 from dialtally.llm import queries
 from dialtally.llm.clustering import cluster_vectors
 from dialtally.llm.gap_heaps import GapHeaps, added_drift
+from dialtally.llm.vectors import vector_input
+from dialtally.session import materialize
 from tests.llm.samples import tuples, vector_frame
+from tests.work import measuring
 
 
 def lloyd(rows, dimensions, clusters, rounds, seed):
@@ -67,6 +70,14 @@ def test_most_vectors_are_not_scanned_again(spark):
     assert 0 < last < first / 2
 
 
+def test_the_vectors_are_shuffled_only_once(spark):
+    points = np.random.default_rng(0).normal(size=(2000, 256))
+    vectors = materialize(vector_input(vector_frame(spark, list(enumerate(points)))))
+    with measuring(spark) as work:
+        assert len(cluster_vectors(vectors, dimensions=256, rounds=4).passes) == 5
+    assert work.shuffled_bytes < 2 * points.astype(np.int16).nbytes
+
+
 def test_just_the_vectors_whose_gap_is_used_up_are_popped():
     points, centroids = np.arange(101)[:, None], np.array([[0], [100]])
     heaps = GapHeaps()
