@@ -47,7 +47,7 @@ def find_contamination(
     window: int = 13,
     min_percent: int = 5,
     keep: Sequence[str] = (),
-    shard_bytes: int = 2 * BLOCK_BYTES,
+    shard_bytes: int | None = None,
     block_items: int = 20_000,
 ) -> DataFrame:
     """Mark the words of each document that lie in a run of ``window`` words of a benchmark item.
@@ -67,6 +67,8 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window holds at least one word")
     paths = _write_blocks(benchmark, block_items)
+    # Every shard searches every block, so a large benchmark is worth the memory of larger shards.
+    shard_bytes = shard_bytes or BLOCK_BYTES * int(np.clip(len(paths), 1, 4))
 
     def compute(texts: list[bytes]) -> Sequence[ArrayLike]:
         shard = _Shard(texts)

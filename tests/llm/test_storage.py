@@ -4,16 +4,15 @@ import pytest
 
 from dialtally.llm import queries
 from dialtally.llm.storage import locate, publishing
-from dialtally.session import shared_root
 
 
 @pytest.fixture
 def mounted(spark, tmp_path):
     """A bare path that the default file system leads to ``tmp_path``, and the local disk lacks."""
-    shared_root(spark)
     settings, name = spark._jsc.hadoopConfiguration(), f"m{uuid4().hex}"
     usual = settings.get("fs.defaultFS")
     settings.set(f"fs.viewfs.mounttable.{name}.link./{name}", tmp_path.as_uri())
+    settings.set(f"fs.viewfs.mounttable.{name}.linkFallback", "file:///")
     settings.set("fs.defaultFS", f"viewfs://{name}/")
     yield f"/{name}/output"
     settings.set("fs.defaultFS", usual)
