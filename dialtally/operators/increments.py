@@ -157,7 +157,8 @@ class Increment:
         """The calls that this refresh counts, with their tenant's ``mode``."""
         if not self.extents:
             return sessions.limit(0).withColumn("mode", F.lit(""))
-        wanted = self.modes.where("scan <> 'executions'").select("scan", "tenant", "last_time")
+        by_tenant = _from_their_last_day(self.modes.where("scan <> 'executions'"))
+        wanted = pruning.having_rows(by_tenant).select("scan", "tenant", "last_time")
         new = self._uncounted(self.modes.where("scan = 'executions'"))
         wanted = wanted.unionByName(
             new.selectExpr("'executions' AS scan", *EXECUTION), allowMissingColumns=True
@@ -285,7 +286,7 @@ def _recent(
 
 
 def _from_their_last_day(tenants: DataFrame) -> DataFrame:
-    return tenants.select("tenant", utc_date(F.col("last_time")).alias("since"))
+    return tenants.withColumn("since", utc_date(F.col("last_time")))
 
 
 def _range_of(column: str) -> list[Column]:

@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 
 
 class Pruning:
-    """Each method returns the wanted ``rows`` of a table, and perhaps others besides.
+    """Each method returns what is wanted, and perhaps more besides.
 
-    A table without a known layout, which this class stands for, can only return them all.
+    A table without a known layout, which this class stands for, can only return everything.
     """
 
+    def having_rows(self, tenants: DataFrame) -> DataFrame:
+        """Those of these (tenant, since) for which :meth:`of_tenants` would find anything."""
+        return tenants
+
     def since(self, rows: DataFrame, day: Column) -> DataFrame:
         """The rows from a constant day on, and those that have no real day."""
         return rows

@@ -112,10 +112,13 @@ class ArchivedTable(Pruning):
     def since(self, rows: DataFrame, day: Column) -> DataFrame:
         return rows.where(self._not_before(day))
 
+    def having_rows(self, tenants: DataFrame) -> DataFrame:
+        index = self.saved.read(TENANT_INDEX)
+        return tenants.join(index, self._asks_for(tenants, index), "left_semi")
+
     def of_tenants(self, rows: DataFrame, tenants: DataFrame) -> DataFrame:
-        wanted = tenants.selectExpr("tenant AS wanted", "since")
-        asked_for = F.expr("tenant = wanted") & (F.isnull("since") | self._not_before(wanted.since))
-        entries = self.saved.read(TENANT_INDEX).join(wanted, asked_for, "left_semi")
+        index = self.saved.read(TENANT_INDEX)
+        entries = index.join(tenants, self._asks_for(tenants, index), "left_semi")
         return self._listed_in(entries, rows)
 
     def of_executions(self, rows: DataFrame, executions: DataFrame) -> DataFrame:
@@ -125,6 +128,10 @@ class ArchivedTable(Pruning):
         """For these executions, how many ``records`` each load brought on each arrival day."""
         return self.saved.read(EXECUTION_INDEX).join(executions, EXECUTION, "left_semi")
 
+    def _asks_for(self, tenants: DataFrame, index: DataFrame) -> Column:
+        in_time = tenants["since"].isNull() | self._not_before(tenants["since"])
+        return (tenants["tenant"] == index["tenant"]) & in_time
+
     def _not_before(self, day: Column) -> Column:
         period = F.col(self.layout.period)
         return period.isNull() | (period >= self.layout.period_of_day(day))
