@@ -109,7 +109,12 @@ def scorecard(rollup: DataFrame) -> DataFrame:
 
 def kpis(rollup: DataFrame) -> DataFrame:
     """The twelve headline figures as one row, all zeros for no input. No rate is capped."""
-    overall = tally(rollup, "tenant").selectExpr(
+    return kpis_of_companies(tally(rollup, "tenant"))
+
+
+def kpis_of_companies(companies: DataFrame) -> DataFrame:
+    """The :func:`kpis` from one row of counters per tenant."""
+    overall = companies.selectExpr(
         *[f"ifnull(sum({name}), 0) AS {name}" for name in (*OUTCOME_COUNTERS, "duration_sec")],
         "ifnull(sum(positive + negative), 0) AS listen_count",
         "count_if(total > 0) AS companies_count",

@@ -168,14 +168,14 @@ def _overview(
     """One row per page. The headline figures are on page 0."""
     mix = cleaned_again(margins.where("margin = 'mix'"), vocabulary)
     keyed_once = margins.where("margin IN ('company', 'date', 'hour')").union(mix)
-    entries = dashboard.breakdowns(keyed_once, list(_LISTS)).where("shown")
+    entries = dashboard.breakdowns(keyed_once, list(_LISTS))
     shapes = {name: json_entry(*fields) for name, fields in _LISTS.items()}
-    listed = entries.withColumn("page_size", F.lit(page_size)).selectExpr(
+    listed = entries.where("shown").withColumn("page_size", F.lit(page_size)).selectExpr(
         f"(position - 1) DIV {_ENTRIES_PER_PAGE} AS page",
         "position",
         *(f"if(section = '{name}', {entry}, NULL) AS {name}" for name, entry in shapes.items()),
     )
-    headline = dashboard.kpis(margins.where("margin = 'company'"))
+    headline = dashboard.kpis_of_companies(entries.where("section = 'company'"))
     return (
         listed.unionByName(headline.selectExpr("0L AS page", "struct(*) AS kpis"), True)
         .groupBy("page")
