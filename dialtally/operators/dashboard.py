@@ -150,7 +150,8 @@ def breakdowns(rollup: DataFrame, sections: Sequence[str]) -> DataFrame:
         return F.coalesce(*[F.when(section == name, value(one)) for name, one in chosen.items()])
 
     pairs = ", ".join(f"'{name}', string({one.column})" for name, one in chosen.items())
-    keyed = rollup.selectExpr(f"stack({len(chosen)}, {pairs}) AS (section, key)", *COUNTERS)
+    summed = [name for name in (*COUNTERS, "lines") if name in rollup.columns]
+    keyed = rollup.selectExpr(f"stack({len(chosen)}, {pairs}) AS (section, key)", *summed)
     entries = net(keyed.where("key IS NOT NULL"), "section", "key").withColumns(
         {
             "shown": by_section(lambda one: F.expr(one.shown)),
