@@ -37,6 +37,7 @@ from dialtally.sinks.rollup_csv import publish_rollup_csv
 from dialtally.sinks.rollup_store import read_rollup
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources import state_files
+from dialtally.sources.archive import LAYOUTS, ArchivedTable
 from dialtally.sources.databases import ExportedDatabases, mongodb_databases
 from dialtally.sources.rollup_csv import read_cells
 from dialtally.sources.tables import Tables
@@ -95,7 +96,13 @@ def load_archive(source: Tables, store: Store, options: Namespace) -> None:
     """Add the new files of calls and charges to the archive that --store names."""
     settings = {"up_to": options.up_to, "folders": _folders(options)}
     for table in archive_load.load_archive(source, store.folder, **settings):
-        log.info("%s: %d loads", table.name, len(table.loads))
+        log.info("%s: %d loads", table.name, table.last_load)
+
+
+def merge_archive(source: Tables, store: Store, options: Namespace) -> None:
+    """Merge the small loads of the archive that --store names. Meant to run daily."""
+    for table in map(archive_load.merge_loads, _archived_tables(store)):
+        log.info("%s: %d loads in %d folders", table.name, table.last_load, len(table.loads))
 
 
 def take_in(source: Tables, store: Store, options: Namespace) -> None:
@@ -202,8 +209,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name in saved.tables:
         print(name, *saved.paths(name))
     if not options.command:
-        for path in store.unused_paths():
-            print("unused", path)
+        for holder in (store, *_archived_tables(store)):
+            for path in holder.unused_paths():
+                print("unused", path)
     return status or 0
 
 
@@ -244,6 +252,10 @@ def _folders(options: Namespace) -> archive_load.Folders:
     return usual._replace(buckets=options.buckets or usual.buckets)
 
 
+def _archived_tables(store: Store) -> list[ArchivedTable]:
+    return [ArchivedTable.open(store.spark, store.folder, name) for name in LAYOUTS]
+
+
 def _archive_of(source: Tables) -> str:
     if source.archive is None:
         raise SystemExit("name the archive with --archive")
@@ -300,7 +312,7 @@ def _parser() -> ArgumentParser:
     nightly.add_argument("--restated-days", type=_positive, help="how many days are read again")
     add(build_billing, paging)
     add(close_month, paging).add_argument("month", type=_month, help="such as 2024-04")
-    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed):
+    for command in (export_csv, export_ledger, refresh_by_arrival, ingest_feed, merge_archive):
         add(command)
     add(load_archive, bucketing).add_argument(
         "--up-to", type=datetime.fromisoformat, help="hold back the calls stored after this time"

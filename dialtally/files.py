@@ -33,6 +33,10 @@ class Location:
         is_file = self._system.isFile(self._path)
         return self._system.getFileStatus(self._path).getLen() if is_file else None
 
+    def total_size(self) -> int:
+        """The bytes of all files under an existing path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def matches(self, last: int | None = None) -> list[str]:
         """The sorted names that this path matches as a glob, or only the ``last`` few."""
         found = self._system.globStatus(self._path) or []

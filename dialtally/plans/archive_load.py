@@ -4,6 +4,8 @@ Spark's file source remembers which files it has handed out, so no value in the
 is new: future-dated, undated and backdated rows are archived like any others. A load's rows and its
 index entries are committed together with the number of the source's batch. A stopped load is
 therefore finished by the next, and no reader sees calls that the index lacks.
+
+Hourly loads leave many small files, which :func:`merge_loads` rewrites as few.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.files import Location
 from dialtally.functions.clock import as_utc
 from dialtally.operators.increments import stored_by
 from dialtally.operators.rollup import tally
@@ -41,6 +44,10 @@ class Folders(NamedTuple):
     by_period: bool = True
     buckets: int = 32
 
+    @classmethod
+    def of(cls, table: ArchivedTable) -> Folders:
+        return cls(*map(table.saved.notes.get, cls._fields))
+
 
 BY_PERIOD_AND_TENANT = Folders()
 BY_PERIOD = Folders(buckets=1)
@@ -87,6 +94,37 @@ def load_table(
     return ArchivedTable(name, _write_load(table, nothing, up_to, folders).commit())
 
 
+def merge_loads(table: ArchivedTable) -> ArchivedTable:
+    """Rewrite the small loads as one folder, without changing any row or its ``load_number``.
+
+    The indexes name periods and not files, so they stay as they are. So do the old folders, for any
+    reader that has them open. A stopped merge changes nothing.
+    """
+    store, folders = table.saved.store, list(table.loads)
+    sizes = [Location(store.spark, table.load_path(folder)).total_size() for folder in folders]
+    kept = {folder: table.loads[folder] for folder in folders[: folders_to_keep(sizes)]}
+    if len(kept) == len(folders):
+        return table
+    last_kept = sum(kept.values())
+    rows = table.rows(all_fields=True, after_load=last_kept)
+    loads = {**kept, _write_folder(table, rows, Folders.of(table)): table.last_load - last_kept}
+    return ArchivedTable(table.name, table.saved.commit(loads=list(loads), merged=loads))
+
+
+def folders_to_keep(sizes: Sequence[int]) -> int:
+    """How many of the oldest folders are each larger than all newer ones together.
+
+    Merging the rest keeps both the folders and the rewrites of a row logarithmic in number. In
+    particular, a first load of the whole history stays untouched until the table has doubled.
+    """
+    newer = sum(sizes)
+    for place, size in enumerate(sizes[:-1]):
+        newer -= size
+        if size <= newer:
+            return place
+    return len(sizes)
+
+
 def _write_load(
     table: ArchivedTable, arrived: DataFrame, up_to: datetime | None, folders: Folders
 ) -> Snapshot:
@@ -94,27 +132,19 @@ def _write_load(
     held = saved.read(HELD_BACK) if table.loads else no_rows(saved.store.spark, TABLES[table.name])
     pending = arrived.unionByName(held, allowMissingColumns=True)
     due = stored_by(up_to) if up_to and table.name == "call_sessions" else F.lit(True)
-    folders = Folders(*map(saved.notes.get, Folders._fields)) if table.loads else folders
+    folders = Folders.of(table) if table.loads else folders
     places = {
         layout.period: layout.period_of_row(),
         "tenant_bucket": bucket_of(F.expr(TENANT_SLOT), folders.buckets),
         "tenant_slot": F.expr(TENANT_SLOT),
-        "load_number": F.lit(len(table.loads) + 1),
+        "load_number": F.lit(table.last_load + 1),
     }
     if taken := {"load", *places} & {name.lower() for name in pending.columns}:
         raise ValueError(f"the archive needs these column names for itself: {sorted(taken)}")
     placed = pending.where(due).withColumns(places)
 
     def write_rows(before: Snapshot) -> Snapshot:
-        load = f"load={uuid4().hex}"
-        split_by = [layout.period, "tenant_bucket"] if folders.by_period else ["tenant_bucket"]
-        # Sorted by ranges, a file holds few slots and even the largest tenant is split.
-        order = dict.fromkeys([*split_by, layout.period, "tenant_slot", "tenant", layout.record_id])
-        writer = placed.orderBy(*order).write.option("parquet.block.size", ROW_GROUP_BYTES)
-        for column in ("tenant", "tenant_slot"):
-            writer.option(f"parquet.bloom.filter.enabled#{column}", True)
-            writer.option(f"parquet.bloom.filter.expected.ndv#{column}", 4096)
-        writer.parquet(table.load_path(load), partitionBy=split_by)
+        load = _write_folder(table, placed, folders)
         return before.noting(loads=[*table.loads, load], up_to=_noted(up_to), **folders._asdict())
 
     def extend_index(name: str, before: Snapshot) -> Snapshot:
@@ -130,5 +160,19 @@ def _write_load(
     )
 
 
+def _write_folder(table: ArchivedTable, placed: DataFrame, folders: Folders) -> str:
+    """Write rows that have their period, bucket and slot to a new folder, and return its name."""
+    layout, folder = table.layout, f"load={uuid4().hex}"
+    split_by = [layout.period, "tenant_bucket"] if folders.by_period else ["tenant_bucket"]
+    # Sorted by ranges, a file holds few slots and even the largest tenant is split.
+    order = dict.fromkeys([*split_by, layout.period, "tenant_slot", "tenant", layout.record_id])
+    writer = placed.orderBy(*order).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    for column in ("tenant", "tenant_slot"):
+        writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+        writer.option(f"parquet.bloom.filter.expected.ndv#{column}", 4096)
+    writer.parquet(table.load_path(folder), partitionBy=split_by)
+    return folder
+
+
 def _noted(up_to: datetime | None) -> str | None:
     return up_to and as_utc(up_to).isoformat()

@@ -29,14 +29,14 @@ def take_in(
     """Archive the new files of ``call_sessions``, and count every load that is not counted yet."""
     calls, saved = load_table(landing, archive, "call_sessions", folders=folders), state.current()
     counted = saved.notes.get("loads_counted", 0)
-    if counted == len(calls.loads):
+    if counted == calls.last_load:
         return saved
     delivery = calls.rows(after_load=counted)
     added = hourly_rollup(clean_calls(delivery, landing.vocabulary))
     return saved.together(
         lambda before: before.add(HOURLY_ROLLUP, added, hourly_rollup),
         lambda before: before.write(RECEIPTS, _receipts(delivery, before)),
-    ).commit(loads_counted=len(calls.loads))
+    ).commit(loads_counted=calls.last_load)
 
 
 def intake_report(archive: str, saved: Snapshot) -> DataFrame:

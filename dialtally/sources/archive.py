@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialtally.files import Location
 from dialtally.functions.calendar import real_date
 from dialtally.functions.clock import utc_date
 from dialtally.operators.checkpoints import EXECUTION
@@ -89,9 +91,15 @@ class ArchivedTable(Pruning):
         return LAYOUTS[self.name]
 
     @property
-    def loads(self) -> list[str]:
-        """The folder of each load, in order."""
-        return self.saved.notes.get("loads", [])
+    def loads(self) -> dict[str, int]:
+        """Each folder, oldest first, with its number of loads: one, unless some were merged."""
+        merged = self.saved.notes.get("merged", {})
+        return {folder: merged.get(folder, 1) for folder in self.saved.notes.get("loads", [])}
+
+    @property
+    def last_load(self) -> int:
+        """The number of the newest load. The first is 1."""
+        return sum(self.loads.values())
 
     @property
     def fields(self) -> StructType:
@@ -105,9 +113,17 @@ class ArchivedTable(Pruning):
         """The declared columns or all, with the period, bucket, slot and ``load_number``."""
         own = self.fields.toDDL() if all_fields else TABLES[self.name]
         added = f"load_number INT, tenant_slot INT, {self.layout.period} DATE, tenant_bucket INT"
-        paths = [self.load_path(folder) for folder in self.loads[after_load:]]
+        ends = zip(self.loads, accumulate(self.loads.values()), strict=True)
+        paths = [self.load_path(folder) for folder, last in ends if last > after_load]
         reader = self.saved.store.spark.read.option("basePath", self.load_path())
-        return reader.load(paths, "parquet", f"{own}, {added}").drop("load")
+        rows = reader.load(paths, "parquet", f"{own}, {added}").drop("load")
+        return rows.where(F.col("load_number") > after_load) if after_load else rows
+
+    def unused_paths(self) -> list[str]:
+        """Folders of stopped and merged loads and of old indexes, for a retention policy."""
+        store, used = self.saved.store, self.loads
+        present = Location(store.spark, self.load_path("load=*")).matches()
+        return [self.load_path(name) for name in present if name not in used] + store.unused_paths()
 
     def since(self, rows: DataFrame, day: Column) -> DataFrame:
         return rows.where(self._not_before(day))
