@@ -45,11 +45,24 @@ def newest_executions(
     return _newest(processed.join(latest_sightings(executions), EXECUTION, "left"), limit)
 
 
-def advance_times(checkpoints: DataFrame, done: DataFrame, run_time: datetime) -> DataFrame:
-    """Each tenant's ``last_time``, which has ``advanced`` to this run's for those in ``done``."""
-    moved = done.select("tenant", instant(run_time).alias("last_time"), F.expr("true AS advanced"))
-    others = checkpoints.selectExpr("tenant", "last_time", "false AS advanced")
-    return moved.union(others.join(done, "tenant", "left_anti"))
+def marks(checkpoints: DataFrame) -> DataFrame:
+    """Each tenant's ``last_time``, and the ``last_load`` that it saw if it read an archive."""
+    return checkpoints.select("tenant", "last_time", *{"last_load"} & set(checkpoints.columns))
+
+
+def advance_times(
+    checkpoints: DataFrame, done: DataFrame, run_time: datetime, last_load: int | None = None
+) -> DataFrame:
+    """Each tenant's :func:`marks`, which have ``advanced`` to this run's for those in ``done``."""
+    moved = done.select(
+        "tenant",
+        instant(run_time).alias("last_time"),
+        F.expr("true AS advanced"),
+        F.lit(last_load).alias("last_load"),
+    )
+    others = marks(checkpoints).withColumn("advanced", F.lit(False))
+    times = moved.unionByName(others.join(done, "tenant", "left_anti"), allowMissingColumns=True)
+    return times.drop("last_load") if last_load is None else times
 
 
 def with_lists(times: DataFrame, lists: DataFrame) -> DataFrame:

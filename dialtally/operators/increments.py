@@ -9,11 +9,14 @@ run and the executions counted so far. Each selected tenant is read in one of th
     It has recent executions that are not counted yet: their calls, however old, and no others.
 ``late_sessions``
     Otherwise: the calls stored since its last run.
+
+An archive lags behind its source. A *straggler* was stored by the time of a tenant's last run but
+archived only after it. Such calls are told by their load's number, and are taken in any mode.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
@@ -29,6 +32,7 @@ from dialtally.operators.checkpoints import (
     extend_lists,
     latest_sightings,
     listed_executions,
+    marks,
     of_tenants,
     with_lists,
 )
@@ -70,6 +74,8 @@ class Increment:
     recent: DataFrame
     # For each scan in use, its earliest last_time and the ranges of its tenants and new ids.
     extents: Mapping[str, Row]
+    # The newest load that the run sees, if it reads an archive.
+    last_load: int | None = None
 
     @classmethod
     def find(
@@ -178,6 +184,28 @@ class Increment:
         # What is derived from the calls is then compiled once, and not once for each scan.
         return reduce(DataFrame.union, parts).withColumn("mode", computed_once(F.col("mode")))
 
+    def with_stragglers(
+        self, picked: DataFrame, loaded_after: Callable[[int], DataFrame]
+    ) -> DataFrame:
+        """Add the stragglers to what :meth:`pick` gave, reading no load that every tenant saw."""
+        if "last_load" not in self.checkpoints.columns:
+            return picked
+        resumed = marks(self.checkpoints).join(self.modes, "tenant", "left_semi")
+        seen_by_all = resumed.agg(F.min("last_load")).first()[0]
+        if seen_by_all in (None, self.last_load):
+            return picked
+        unseen = spread_join(
+            loaded_after(seen_by_all),
+            resumed,
+            ["tenant"],
+            "left_semi",
+            spread_by=CALL_IDENTITY,
+            condition="load_number > last_load AND (created_at > last_time) IS NOT TRUE",
+        )
+        new = self._uncounted(self.modes.where("scan = 'executions'")).select(*EXECUTION)
+        others = spread_join(unseen, new, EXECUTION, "left_anti", spread_by=CALL_IDENTITY)
+        return picked.unionByName(others.withColumn("mode", F.lit("late_sessions")))
+
     def fresh_or_picked(self, sessions: DataFrame, pruning: Pruning = NO_PRUNING) -> DataFrame:
         """Resumed tenants' calls that were stored since their ``last_time``, or are ``picked``."""
         resumed = self.modes.where("mode <> 'first_run'")
@@ -226,7 +254,8 @@ class Increment:
 
     def times_after(self, outcomes: DataFrame) -> DataFrame:
         """The checkpoints after the run, without their ids."""
-        return advance_times(self.checkpoints, outcomes.where("outcome = 'done'"), self.run_time)
+        done = outcomes.where("outcome = 'done'")
+        return advance_times(self.checkpoints, done, self.run_time, self.last_load)
 
     def gained(self, outcomes: DataFrame) -> DataFrame:
         """The executions that the run has counted, with their ``created_at``."""

@@ -128,7 +128,8 @@ def folders_to_keep(sizes: Sequence[int]) -> int:
 def _write_load(
     table: ArchivedTable, arrived: DataFrame, up_to: datetime | None, folders: Folders
 ) -> Snapshot:
-    saved, layout = table.saved, table.layout
+    layout = table.layout
+    saved = table.saved if table.loads else table.saved.noting(identity=uuid4().hex)
     held = saved.read(HELD_BACK) if table.loads else no_rows(saved.store.spark, TABLES[table.name])
     pending = arrived.unionByName(held, allowMissingColumns=True)
     due = stored_by(up_to) if up_to and table.name == "call_sessions" else F.lit(True)

@@ -1,7 +1,8 @@
 """An hourly rollup refreshed by arrival time alone.
 
 Each run takes the calls stored after the previous run and up to its own time. These spans tile the
-time line, so unlike a refresh by executions it can neither skip a call nor meet one twice.
+time line, so unlike a refresh by executions it can neither skip a call nor meet one twice. From an
+archive, a run also takes the calls of earlier spans that were loaded since the previous run.
 """
 
 from datetime import datetime
@@ -9,12 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.clock import instant
+from dialtally.functions.clock import instant, utc_date
 from dialtally.operators.increments import stored_by
 from dialtally.operators.rollup import CALL_HOUR, COUNTERS, tally
 from dialtally.operators.sessions import measured_calls
 from dialtally.plans.runs import RunMark
 from dialtally.sinks.store import Snapshot, Store
+from dialtally.sources.archive import ArchivedTable
 from dialtally.sources.tables import Tables
 
 TENANT_HOURS = "tenant_hours"
@@ -29,11 +31,17 @@ def refresh_by_arrival(source: Tables, state: Store, run_time: datetime) -> Snap
     saved = state.current()
     if COUNTED.reached(saved, run_time):
         return saved
-    due = stored_by(run_time)
+    archived = source.archived("call_sessions")
+    sessions = archived.rows() if archived else source["call_sessions"]
     if previous := COUNTED.last(saved):
-        due &= F.col("created_at") > instant(previous)
-    calls = measured_calls(source["call_sessions"].where(due), source.vocabulary)
+        sessions = sessions.where(F.col("created_at") > instant(previous))
+        if archived:
+            sessions = archived.since(sessions, utc_date(instant(previous)))
+            sessions = sessions.unionByName(_unseen(archived, saved).where(stored_by(previous)))
+    calls = measured_calls(sessions.where(stored_by(run_time)), source.vocabulary)
     hours = tally(calls, "tenant", *CALL_HOUR).withColumn("runs", F.lit(1))
+    seen = archived and {"archive": archived.identity, "load": archived.last_load}
+    saved = saved.noting(arrivals_seen=seen)
     return COUNTED.commit(saved.add(TENANT_HOURS, hours, _merge), run_time)
 
 
@@ -42,6 +50,13 @@ def read_tenant_hours(saved: Snapshot) -> DataFrame:
     return saved.read_merged(TENANT_HOURS, _merge)
 
 
+def _unseen(archived: ArchivedTable, saved: Snapshot) -> DataFrame:
+    """The calls loaded since the previous run, or none if that did not read this archive."""
+    seen = saved.notes.get("arrivals_seen")
+    continues = seen and seen["archive"] == archived.identity
+    return archived.rows(after_load=seen["load"] if continues else archived.last_load)
+
+
 def _merge(increments: DataFrame) -> DataFrame:
     merged = tally(increments, "tenant", *CALL_HOUR, counters=(*COUNTERS, "runs"))
     return merged.withColumn("runs", F.expr("int(runs)"))

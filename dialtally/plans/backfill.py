@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.clock import instant
+from dialtally.operators.checkpoints import marks
 from dialtally.operators.rollup import join_tenants, stored_rollup
 from dialtally.operators.scaling import filter_afterwards, spread_join
 from dialtally.operators.sessions import CALL_IDENTITY, measured_calls, with_dimensions
@@ -58,7 +59,7 @@ def backfill_days(
     if failed := sessions.failures.count():
         log.warning("%d tenants cannot be read and are not recounted", failed)
     covered = materialize(
-        checkpoints.select("tenant", "last_time")
+        marks(checkpoints)
         .join(chosen, "tenant", "left_semi")
         .join(sessions.failures, "tenant", "left_anti")
     )
@@ -79,8 +80,10 @@ def backfill_days(
 
 
 def _settled(sessions: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The calls of these tenants that were stored by their ``last_time``."""
+    """The calls of these tenants that were stored, and archived too, by their last run."""
     by_then = "created_at IS NULL OR created_at <= last_time"
+    if "last_load" in checkpoints.columns and "load_number" in sessions.columns:
+        by_then = f"({by_then}) AND (load_number > last_load) IS NOT TRUE"
     return spread_join(
         sessions, checkpoints, ["tenant"], "left_semi", spread_by=CALL_IDENTITY, condition=by_then
     )

@@ -55,8 +55,8 @@ class CallRules:
     """How calls are chosen, read and published.
 
     A ``gapless`` run disregards executions and takes each tenant's calls stored since its last run
-    and up to this one. It misses none that join an old execution and meets none twice, but it
-    trusts that ``created_at`` is never set back.
+    and up to this one. It misses none that join an old execution and meets none twice. Unless
+    it reads an archive, it trusts that ``created_at`` is never set back.
     """
 
     lenient: bool = False
@@ -92,6 +92,9 @@ class Progress:
         )
         if checkpoints is None:
             checkpoints = source.optional("call_checkpoints")
+        archived = source.archived("call_sessions")
+        if archived is None or archived.identity != saved.notes.get("archive"):
+            checkpoints = checkpoints.drop("last_load")
         return cls(checkpoints, checkpoints if lists is None else lists, counted)
 
 
@@ -222,6 +225,8 @@ class _Run:
     failures: DataFrame
     # A work table, unless the run starts over: a whole history goes straight to the store.
     rollup: DataFrame
+    # The identity of the archive that the calls came from, if any.
+    archive: str | None
 
     @classmethod
     def read(
@@ -253,6 +258,8 @@ class _Run:
         sessions = source.fetch("call_sessions", increment.source_filters())
         if rules.gapless:
             sessions = sessions._replace(rows=sessions.rows.where(stored_by(run_time)))
+        if archived := sessions.archived:
+            increment = replace(increment, last_load=archived.last_load)
         failures = executions.failures.union(sessions.failures)
         readable = increment.without(failures)
         if increment.starts_over and not only_first_runs:
@@ -260,8 +267,11 @@ class _Run:
             everyone = roll_up(sessions.rows)
             rollup = join_tenants(everyone, readable.modes.select("tenant"), "left_semi")
         else:
-            rollup = materialize(roll_up(readable.pick(sessions.rows, sessions.pruning)))
-        return cls(rules, increment, failures, rollup)
+            picked = readable.pick(sessions.rows, sessions.pruning)
+            if archived:
+                picked = readable.with_stragglers(picked, lambda at: archived.rows(after_load=at))
+            rollup = materialize(roll_up(picked))
+        return cls(rules, increment, failures, rollup, archived and archived.identity)
 
     def save_progress(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
         increment, kept_ids = self.increment, self.rules.kept_ids
@@ -270,7 +280,7 @@ class _Run:
         return saved.together(
             partial(write_checkpoints, increment, outcomes, kept_ids),
             lambda before: before.write(COUNTED_EXECUTIONS, increment.counted_after(outcomes)),
-        )
+        ).noting(archive=self.archive)
 
     def commit(self, written_rollup: DataFrame, saved: Snapshot) -> Snapshot:
         return COUNTED.commit(self.save_progress(written_rollup, saved), self.increment.run_time)

@@ -101,6 +101,11 @@ class ArchivedTable(Pruning):
         """The number of the newest load. The first is 1."""
         return sum(self.loads.values())
 
+    @property
+    def identity(self) -> str | None:
+        """What tells this table from one that was archived anew, and numbers its loads afresh."""
+        return self.saved.notes.get("identity")
+
     @property
     def fields(self) -> StructType:
         """Every field that any load has brought."""

@@ -32,6 +32,11 @@ class Fetched(NamedTuple):
     # How to leave more of the rows unread.
     pruning: Pruning = NO_PRUNING
 
+    @property
+    def archived(self) -> ArchivedTable | None:
+        """The archived table that the rows come from, with just the loads that they cover."""
+        return self.pruning if isinstance(self.pruning, ArchivedTable) else None
+
 
 class Tables:
     """A folder with one file or subfolder per table, named like ``call_sessions.parquet``.
@@ -57,12 +62,12 @@ class Tables:
         self.archive = archive or (folder and f"{folder}/archive")
 
     def __contains__(self, name: str) -> bool:
-        return name in self.given or self.has_files(name) or self._archived(name) is not None
+        return name in self.given or self.has_files(name) or self.archived(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.given:
             return self.given[name]
-        if archived := self._archived(name):
+        if archived := self.archived(name):
             return archived.rows().select(StructType.fromDDL(TABLES[name]).names)
         return self.spark.read.load(self._path(name), self.file_format, TABLES[name])
 
@@ -79,7 +84,7 @@ class Tables:
 
         A shared table is read for all tenants or for none, so no tenant fails on its own.
         """
-        archived, failures = self._archived(name), no_rows(self.spark, FAILURES)
+        archived, failures = self.archived(name), no_rows(self.spark, FAILURES)
         rows = archived.rows() if archived else self[name]
         return Fetched(rows.where(any_of(filters)), failures, archived or NO_PRUNING)
 
@@ -109,7 +114,8 @@ class Tables:
         """The cleaning rules of the ``vocabulary`` table, or the default ones without it."""
         return Vocabulary.from_table(self["vocabulary"]) if "vocabulary" in self else Vocabulary()
 
-    def _archived(self, name: str) -> ArchivedTable | None:
+    def archived(self, name: str) -> ArchivedTable | None:
+        """The table in the archive, if that is where it is read from."""
         if self.archive is None or name not in LAYOUTS or name in self.given:
             return None
         table = ArchivedTable.open(self.spark, self.archive, name)
