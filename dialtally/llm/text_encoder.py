@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from dialtally.llm.arrays import bounds_of, byte_strings, flat_bytes
+from dialtally.llm.words import BY_WHITE_SPACE_LOWER
+
 # The text preparation of lower-casing word BPE. It drops white space and never looks across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = [
@@ -31,6 +38,19 @@ _CACHED_WORDS = 300_000
 _CACHED_WORD_BYTES = 48
 
 
+def _certain_cuts() -> np.ndarray:
+    """For any two bytes of lower-cased text, whether no match of the word pattern can span them."""
+    letters, marks = list(string.ascii_lowercase.encode()), list(string.punctuation.encode())
+    alone, cuts = list(b" 0123456789"), np.zeros((256, 256), bool)
+    cuts[np.ix_(letters, marks)] = cuts[np.ix_(marks, letters)] = True
+    cuts[ord("'"), letters] = False
+    cuts[alone, :] = cuts[:, alone] = True
+    return cuts
+
+
+_CERTAIN_CUTS = _certain_cuts()
+
+
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, packed.
 
@@ -44,6 +64,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
         self._words = _RecentWords(self._encode_word)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode().lower() for token in added]
 
     def encode(self, text: bytes) -> bytes:
         """A UTF-8 text's ids as unsigned 32-bit integers. Invalid bytes count as U+FFFD."""
@@ -51,6 +73,32 @@ class TextEncoder:
             return b"".join(map(self._words.__getitem__, text.split()))
         return self._encode_whole(text.decode(errors="replace"))
 
+    def encode_block(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The same for many texts, where words that differ in case or marks share one lookup."""
+        divisible = [self._is_divisible(text) for text in texts]
+        in_pieces = iter(self._encode_in_pieces(list(compress(texts, divisible))))
+        pairs = zip(texts, divisible, strict=True)
+        return [next(in_pieces) if was_cut else self.encode(text) for text, was_cut in pairs]
+
+    def _is_divisible(self, text: bytes) -> bool:
+        """Whether lower-casing A-Z first and cutting within words leaves a text's ids unchanged."""
+        # These bytes begin the combining accents, which may compose with just one case of a letter.
+        if not self._by_word or b"\xcc" in text or b"\xcd" in text:
+            return False
+        return b"<" not in text or not any(map(text.lower().__contains__, self._added_tokens))
+
+    def _encode_in_pieces(self, texts: Sequence[bytes]) -> list[bytes]:
+        joined = b" ".join([b"", *texts, b""]).translate(BY_WHITE_SPACE_LOWER)
+        values = np.frombuffer(joined, np.uint8)
+        cuts = np.flatnonzero(_CERTAIN_CUTS.take(values[:-1].astype(np.uint16) << 8 | values[1:]))
+        is_piece = values[1:][cuts[:-1]] != ord(" ")
+        pieces = byte_strings(joined.translate(None, b" "), bounds_of(np.diff(cuts)[is_piece]))
+        numbered = pieces.dictionary_encode()
+        known = list(map(self._words.__getitem__, numbered.dictionary.to_numpy(False)))
+        ids, id_bounds = flat_bytes(pa.array(known, pa.binary()).take(numbered.indices))
+        firsts = np.searchsorted(cuts[:-1][is_piece], bounds_of([len(text) + 1 for text in texts]))
+        return byte_strings(ids, id_bounds[firsts]).to_pylist()
+
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 

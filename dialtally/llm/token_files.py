@@ -73,7 +73,8 @@ def write_token_files(
             doc_ids, lengths, tokens = [], [], 0
             with publishing(folder, name) as stream:
                 for block in chain([first], unwritten):
-                    encoded = [encoder.encode(text) + ending for text in block["text"].to_pylist()]
+                    texts = block["text"].to_pylist()
+                    encoded = [own + ending for own in encoder.encode_block(texts)]
                     ids = np.frombuffer(b"".join(encoded), np.uint32)
                     stream.write(ids.astype(id_type).tobytes())
                     doc_ids += block["doc_id"].to_pylist()

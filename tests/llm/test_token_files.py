@@ -39,9 +39,11 @@ def assert_encodes_like_the_library():
     definition = tokenizer_file(WORD_BPE_FILE).read_text(encoding="utf-8")
     encoder, library = TextEncoder(definition), Tokenizer.from_str(definition)
 
-    def check(text):
-        expected = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == expected
+    def check(*texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        block = [text.encode() for text in texts]
+        for encoded in (map(encoder.encode, block), encoder.encode_block(block)):
+            assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoded] == expected
 
     return check
 
@@ -52,6 +54,20 @@ def test_word_by_word_encoding_changes_no_id(assert_encodes_like_the_library, te
     assert_encodes_like_the_library(text)
 
 
+FRAGMENTS = [*"aJ1é'!< \n\u030c\u0338\xa0Σ", "'RE", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join), max_size=6))
+def test_a_block_of_texts_encodes_like_each_alone(assert_encodes_like_the_library, texts):
+    assert_encodes_like_the_library(*texts)
+
+
+def test_every_pair_of_ascii_characters_encodes_like_the_library(assert_encodes_like_the_library):
+    pairs = (chr(first) + chr(second) for first in range(128) for second in range(128))
+    assert_encodes_like_the_library(*(f"{pair} x{pair}e '{pair}!" for pair in pairs))
+
+
 def test_every_latin_character_encodes_like_the_library(assert_encodes_like_the_library):
     assert_encodes_like_the_library(" ".join(f"{c} x{c} {c}y." for c in map(chr, range(0x250))))
 
