@@ -37,7 +37,7 @@ from dialtally.operators.checkpoints import (
     with_lists,
 )
 from dialtally.operators.pruning import NO_PRUNING, Pruning
-from dialtally.operators.scaling import computed_once, salted_copies, spread_join, within
+from dialtally.operators.scaling import Lookup, computed_once, spread_join, within
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import materialize
@@ -169,11 +169,11 @@ class Increment:
         wanted = wanted.unionByName(
             new.selectExpr("'executions' AS scan", *EXECUTION), allowMissingColumns=True
         )
-        wanted = salted_copies(wanted, EXECUTION)
+        lookup = Lookup.of(wanted)
         parts = [
             spread_join(
                 self._candidates(scan, sessions, pruning),
-                wanted.where(F.col("scan") == scan),
+                lookup.where(F.col("scan") == scan),
                 EXECUTION if scan == "executions" else ["tenant"],
                 "left_semi",
                 spread_by=CALL_IDENTITY,

@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from math import ceil
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.functions.constants import constant
-from dialtally.session import materialize
+from dialtally.session import broadcast_limit, materialize, materialize_with_size
 
 RANKING_SALTS = 1024
 # The session's setting for the number of tasks over which a key is dealt, and its default.
@@ -21,6 +22,8 @@ SPREAD_SETTING, SPREAD = "spark.dialtally.spread", 32
 _SALT = "_salt"
 _QUANTILES = 200
 _SALTS_PER_TASK = 16
+# With four keys to a word, a sieve lets about one in 200 other keys through.
+_KEYS_PER_WORD, _MOST_WORDS = 4, 2**19
 
 
 def sums(*names: str) -> list[Column]:
@@ -102,9 +105,26 @@ def salted_join(
     return _join_with_salt(facts, lookup, keys, how, condition)
 
 
+class Lookup(NamedTuple):
+    """The smaller side of a :func:`spread_join` as a work table, and whether it is ``small``."""
+
+    rows: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Write the rows, and hold their true size against the session's limit for broadcasts."""
+        written, size = materialize_with_size(rows)
+        return cls(written, size <= broadcast_limit(rows.sparkSession))
+
+    def where(self, condition: Column) -> Lookup:
+        """A part of the rows, so that several joins can share one work table."""
+        return self._replace(rows=self.rows.where(condition))
+
+
 def spread_join(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "inner",
     *,
@@ -113,22 +133,21 @@ def spread_join(
 ) -> DataFrame:
     """Like :func:`salted_join`, for facts too costly to read twice and a far smaller lookup.
 
-    Every key is dealt over :func:`spread_of` tasks, so none has to be known as hot. The lookup may
-    be a part of :func:`salted_copies` already.
-    """
-    if _SALT not in lookup.columns:
-        lookup = salted_copies(lookup, keys)
-    salt = F.xxhash64(*keys, F.pmod(F.xxhash64(*spread_by), F.lit(spread_of(facts))))
-    return _join_with_salt(facts.withColumn(_SALT, salt), lookup, keys, how, condition)
-
-
-def salted_copies(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A work table with each row once per salt. Null keys do not enter the salt.
-
-    Salts are hashes and do not compress, so the size by which Spark broadcasts counts every copy.
+    A small lookup is broadcast as it is. With a larger one, every key is dealt over
+    :func:`spread_of` tasks, so none has to be known as hot. If the join drops the facts that have
+    no partner, nearly all of them are dropped before that shuffle.
     """
-    copies = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0L, {spread_of(lookup) - 1}L))"))
-    return materialize(copies.withColumn(_SALT, F.xxhash64(*keys, _SALT)))
+    rows, small = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if small:
+        return _join(facts, F.broadcast(rows), keys, how, condition)
+    if how in ("inner", "left_semi"):
+        facts = facts.join(*_sieve(rows, keys), "left_semi")
+    spread = spread_of(facts)
+    # If the salt could be null, Spark would push a check for that all the way to the scan.
+    facts = facts.withColumn(_SALT, F.ifnull(F.pmod(F.xxhash64(*spread_by), spread), F.lit(0)))
+    copies = rows.withColumn(_SALT, F.expr(f"explode(sequence(0L, {spread - 1}L))"))
+    # Spark's estimate of the size does not count the copies, so it must not broadcast by that.
+    return _join_with_salt(facts, copies.hint("merge"), keys, how, condition)
 
 
 def numbered(
@@ -180,10 +199,29 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"shiftright(xxhash64({', '.join(keys)}), 12)"
 
 
+def _sieve(lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A table to broadcast, and the join condition that the lookup's keys and a few others meet.
+
+    The sieve is a Bloom filter in the form of a table: each key sets four bits of one 64-bit word.
+    Its size is bounded, and a lookup that outgrows it only lets more of the others through.
+    """
+    words = min(lookup.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({digest}, 24) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * at}) & 63))" for at in range(4))
+    sieve = lookup.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(sieve), F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+
+
 def _join_with_salt(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: str
 ) -> DataFrame:
-    theirs = {key: f"_lookup_{key}" for key in (*keys, _SALT)}
+    return _join(facts, lookup, (*keys, _SALT), how, condition).drop(_SALT)
+
+
+def _join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: str
+) -> DataFrame:
+    theirs = {key: f"_lookup_{key}" for key in keys}
     on = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({condition})"])
-    joined = facts.join(lookup.withColumnsRenamed(theirs), F.expr(on), how)
-    return joined.drop(_SALT, *theirs.values())
+    return facts.join(lookup.withColumnsRenamed(theirs), F.expr(on), how).drop(*theirs.values())

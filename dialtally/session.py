@@ -74,12 +74,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of executors, and its true size lets Spark decide whether a later
     join may broadcast it.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, work_folder(rows.sparkSession))
+
+
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Do :func:`materialize`, and tell how many bytes the work table takes."""
+    folder = work_folder(rows.sparkSession)
+    return _written(rows, folder), Location(rows.sparkSession, folder).total_size()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table. They are negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
