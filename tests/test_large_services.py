@@ -3,8 +3,9 @@
 
 import pytest
 
-from dialtally import Tables
+from dialtally import Store, Tables
 from dialtally.operators.scaling import spread_join
+from dialtally.plans.call_refresh import OUTCOMES, count_new_calls
 from dialtally.queries.refresh import ingest_summary
 from tests.rows import append, call, poll, tenant, tuples, utc
 from tests.work import measuring
@@ -52,3 +53,17 @@ def test_facts_without_a_partner_are_dropped_before_a_large_join(plain, how):
         joined = tuples(spread_join(facts, lookup, ["key"], how, spread_by=["id"]))
     assert joined == tuples(facts.join(lookup, "key", how))
     assert work.shuffled < 10_000
+
+
+def added(saved):
+    return tuples(saved.read(OUTCOMES).where("sessions_added > 0"), "tenant", "sessions_added")
+
+
+def test_a_resumed_refresh_does_not_shuffle_the_history(plain, service, tmp_path):
+    state = Store(plain, str(tmp_path / "store"))
+    count_new_calls(service, state, NOON)
+    append(tmp_path, call_sessions=[call("t300", "e1", "2024-05-22 12:30")])
+    with measuring(plain) as work:
+        saved = count_new_calls(service, state, ONE)
+    assert added(saved) == [("t300", 1)]
+    assert work.shuffled < HISTORY / 4
