@@ -20,11 +20,16 @@ TAIL_DAYS = 7
 
 
 def monthly_summary(ledger: DataFrame) -> DataFrame:
-    """Per account and month: the number of ``days``, their sums, the last active one, the tail."""
-    months = condensed(ledger).groupBy(*ACCOUNT, F.expr("trunc(bill_date, 'month') AS month_start"))
+    """Per account and month: the number of ``days``, their sums, the last active one, the tail.
+
+    Each task gets a range of months and tenants, so a write by month needs no further shuffle.
+    """
+    days = ledger.withColumn("month_start", F.trunc("bill_date", "month"))
+    months = days.repartitionByRange("month_start", "tenant").groupBy(*MONTH_KEYS)
     summary = months.agg(
-        *sums("days", *MEASURES),
-        F.expr("max(last_active_date) AS last_active_date"),
+        F.expr("count(*) AS days"),
+        *sums(*MEASURES),
+        F.expr(f"max(if({ACTIVE_DAY}, bill_date, NULL)) AS last_active_date"),
         F.collect_list(F.struct("bill_date", *MEASURES)).alias("tail"),
     )
     in_tail = f"(day.bill_date > last_active_date - {TAIL_DAYS}) IS NOT FALSE"

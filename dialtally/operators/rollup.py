@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dialtally.functions import clock
 from dialtally.functions.dimensions import UNKNOWN, UNKNOWN_LANGUAGE
 from dialtally.functions.ratios import hours, percent, round_exact
-from dialtally.operators.scaling import spread_join, sums
+from dialtally.operators.scaling import alone_and_alike, spread_join, sums
 from dialtally.operators.sessions import with_dimensions, with_language, with_use_case
 from dialtally.vocabulary import Vocabulary
 
@@ -40,6 +40,9 @@ LABELS = ("date_label", "hour_label")
 STORED_KEYS = (*DIMENSIONS, *LABELS, *CALL_HOUR)
 STORED_SECONDS = "DECIMAL(38,12)"
 
+_SIGNED = (*COUNTERS, "lines")
+_NOT_CANCELLED = " OR ".join(f"{name} <> 0" for name in _SIGNED)
+
 
 def tally(rows: DataFrame, *keys: str, counters: Sequence[str] = COUNTERS) -> DataFrame:
     """Sum counters by keys. Each task sums its own rows before anything is shuffled."""
@@ -50,8 +53,7 @@ def net(rows: DataFrame, *keys: str) -> DataFrame:
     """Like :func:`tally`, but rows that have ``lines`` sum those too, and go if all cancels out."""
     if "lines" not in rows.columns:
         return tally(rows, *keys)
-    signed = (*COUNTERS, "lines")
-    return tally(rows, *keys, counters=signed).where(" OR ".join(f"{name} <> 0" for name in signed))
+    return tally(rows, *keys, counters=_SIGNED).where(_NOT_CANCELLED)
 
 
 def with_lines(rollup: DataFrame) -> DataFrame:
@@ -112,6 +114,15 @@ def consolidate(stored: DataFrame) -> DataFrame:
     return net(stored, *STORED_KEYS)
 
 
+def consolidate_repeats(stored: DataFrame) -> DataFrame:
+    """Like :func:`consolidate`, for a table that may be read again. Lone rows are not shuffled."""
+    alone, alike = alone_and_alike(stored, (*DIMENSIONS, *LABELS))
+    if "lines" in stored.columns:
+        alone = alone.where(_NOT_CANCELLED)
+    merged = consolidate(alike)
+    return merged.union(alone.select(merged.columns))
+
+
 def join_tenants(stored: DataFrame, tenants: DataFrame, how: str) -> DataFrame:
     """Join the stored rollup to one row per tenant, however uneven the tenants are."""
     return spread_join(stored, tenants, ["tenant"], how, spread_by=(*DIMENSIONS, *LABELS))

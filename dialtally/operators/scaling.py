@@ -16,6 +16,8 @@ from dialtally.functions.constants import constant
 from dialtally.session import broadcast_limit, materialize, materialize_with_size
 
 RANKING_SALTS = 1024
+# The session's setting for the number of groups that one task may have to hold, and its default.
+GROUPS_SETTING, GROUPS_PER_TASK = "spark.dialtally.groupsPerTask", 1_000_000
 # The session's setting for the number of tasks over which a key is dealt, and its default.
 SPREAD_SETTING, SPREAD = "spark.dialtally.spread", 32
 
@@ -66,6 +68,33 @@ def spread_of(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SPREAD_SETTING, str(SPREAD)))
 
 
+def groups_per_task(rows: DataFrame) -> int:
+    """How many groups the rows' session wants one task to hold at most."""
+    return int(rows.sparkSession.conf.get(GROUPS_SETTING, str(GROUPS_PER_TASK)))
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's rows in one task, of as many tasks as :func:`groups_per_task` calls for."""
+    return rows.repartition(_tasks_for(rows, groups_per_task(rows)), key)
+
+
+def recurring_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``digest``, the ``xxhash64`` of the keys, that several rows have. No row is shuffled."""
+    digests = dealt_by(rows.select(F.xxhash64(*keys).alias("digest")), "digest")
+    return digests.groupBy("digest").count().where("count > 1").select("digest")
+
+
+def alone_and_alike(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows that are cheap to read: those that share their keys with no other, and the rest.
+
+    A few lone rows may be among the rest, but all rows of a key are on the same side.
+    """
+    sieve, passes = _sieve(materialize(recurring_hashes(rows, keys)), ["digest"])
+    hashed = rows.withColumn("digest", F.xxhash64(*keys))
+    alone, alike = (hashed.join(sieve, passes, how) for how in ("left_anti", "left_semi"))
+    return alone.drop("digest"), alike.drop("digest")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that hold over about 1% of the rows, with their shares of them.
 
@@ -194,6 +223,11 @@ def first_per_group(
     return ranked.drop("_salt")
 
 
+def _tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(rows.count() / rows_per_task), cores)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     """A hash of 52 bits, which the doubles of a quantile sketch hold exactly."""
     return f"shiftright(xxhash64({', '.join(keys)}), 12)"

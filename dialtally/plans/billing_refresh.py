@@ -42,7 +42,6 @@ from dialtally.sinks.billing_document import (
 from dialtally.sinks.ledger_store import LEDGER, read_condensed, read_summary, write_ledger
 from dialtally.sinks.pages import TENANTS_PER_PAGE
 from dialtally.sinks.store import Snapshot, Step, Store
-from dialtally.sources.ledger_json import parse_ledgers
 from dialtally.sources.tables import Fetched, Tables
 
 BILLING_CHECKPOINTS = "billing_checkpoints"
@@ -215,7 +214,7 @@ def stored_ledger(source: Tables, saved: Snapshot) -> DataFrame:
     if LEDGER in saved:
         return saved.read(LEDGER)
     if "stored_ledger" in source:
-        return materialize(parse_ledgers(source["stored_ledger"]))
+        return source.imported_ledger
     return no_rows(source.spark, LEDGER_SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Both refreshes in one go, for a source that discovers its tenants."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,12 @@ from dialtally.sinks.store import Store
 from dialtally.sources.tables import Tables
 
 
-def service_stores(spark: SparkSession, state_folder: str) -> tuple[Store, Store]:
+def service_stores(
+    spark: SparkSession, state_folder: str, *, gzip_documents: bool = False
+) -> tuple[Store, Store]:
     """The ``calls`` and ``billing`` stores of a state folder."""
-    return Store(spark, f"{state_folder}/calls"), Store(spark, f"{state_folder}/billing")
+    store = partial(Store, spark, gzip_documents=gzip_documents)
+    return store(f"{state_folder}/calls"), store(f"{state_folder}/billing")
 
 
 def refresh_service(source: Tables, state_folder: str, run_time: datetime) -> DataFrame:

@@ -111,7 +111,7 @@ def published_files_export(
 ) -> DataFrame:
     """Deliver the stored state to ``output``, refresh it and deliver again; report on the files."""
     tables, output = Tables(spark, folder), output or work_folder(spark)
-    calls, billing = service_stores(spark, work_folder(spark))
+    calls, billing = service_stores(spark, work_folder(spark), gzip_documents=True)
     as_stored = call_refresh.republish, partial(refresh_billing, offline=True)
     for call_job, billing_job in (as_stored, (call_refresh.refresh_calls, refresh_billing)):
         published = side_by_side(

@@ -68,13 +68,13 @@ def work_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a work table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a work table, with any ``options`` of the Parquet writer.
 
     The table survives the loss of executors, and its true size lets Spark decide whether a later
     join may broadcast it.
     """
-    return _written(rows, work_folder(rows.sparkSession))
+    return _written(rows, work_folder(rows.sparkSession), **options)
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -95,6 +95,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.mode("append").options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -36,26 +36,35 @@ def billing_pages(
     run_time: datetime,
     page_size: int = TENANTS_PER_PAGE,
 ) -> DataFrame:
-    """The :func:`listed_companies` in pages of ``page_size``; page 0 exists even without any."""
+    """The :func:`listed_companies` in pages of ``page_size``; page 0 exists even without any.
+
+    The days go to their page as flat rows, and are nested only there.
+    """
     as_of = calendar.reference_date(run_time)
-    items = (
-        companies.join(_period_maps(periods), "tenant")
-        .join(nested_days(recent_days(ledger, as_of)), "tenant", "left")
-        .selectExpr(
-            f"(position - 1) DIV {page_size} AS page",
-            """struct(position, tenant,
-                      struct(display_name AS name, tenant AS db, call, sms,
-                             latest_call_date, latest_sms_date,
-                             call_days_cached, sms_days_cached) AS company,
-                      struct(display_name AS name, ifnull(days.call, map()) AS call,
-                             ifnull(days.sms, map()) AS sms) AS daily) AS item""",
-        )
+    entries = companies.join(_period_maps(periods), "tenant").selectExpr(
+        "position",
+        """struct(display_name AS name, tenant AS db, call, sms,
+                  latest_call_date, latest_sms_date,
+                  call_days_cached, sms_days_cached) AS company""",
+    )
+    days = recent_days(ledger, as_of).join(companies.select("tenant", "position"), "tenant")
+    first_page = companies.sparkSession.sql("SELECT 1 AS position")
+    by_page = (
+        entries.unionByName(days.drop("tenant"), allowMissingColumns=True)
+        .unionByName(first_page, allowMissingColumns=True)
+        .selectExpr("*", f"(position - 1) DIV {page_size} AS page")
+        .repartition("page")
+    )
+    company = F.expr("any_value(company, true) AS company")
+    items = nested_days(by_page, ["page", "position"], company).selectExpr(
+        "page",
+        """if(company IS NULL, NULL,
+              struct(position, company.db AS tenant, company,
+                     struct(company.name, days.call, days.sms) AS daily)) AS item""",
     )
-    first_page = companies.sparkSession.sql("SELECT 0L AS page")
     day = F.lit(as_of)
     return (
-        items.unionByName(first_page, allowMissingColumns=True)
-        .groupBy("page")
+        items.groupBy("page")
         .agg(F.expr("array_sort(collect_list(item), (a, b) -> a.position - b.position) AS items"))
         .withColumns(
             {

@@ -1,28 +1,31 @@
 """The ledger as nested JSON, one line per tenant."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.ledger import CHANNEL_MEASURES
-from dialtally.sinks.pages import ordered_map
 from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.ledger_json import parse_ledgers
 
 LEDGER_JSON = "ledger_json"
 
 
-def nested_days(ledger: DataFrame) -> DataFrame:
-    """One row per tenant whose ``days`` map channel -> date -> measures; the calendar bounds it."""
-    channels = [
-        f"if(channel = '{channel}', struct({', '.join(measures)}), NULL) AS {channel}"
-        for channel, measures in CHANNEL_MEASURES.items()
-    ]
-    return (
-        ledger.selectExpr("tenant", "string(bill_date) AS day", *channels)
-        .groupBy("tenant")
-        .agg(*[ordered_map("day", channel) for channel in CHANNEL_MEASURES])
-        .select("tenant", F.struct(*CHANNEL_MEASURES).alias("days"))
-    )
+def nested_days(ledger: DataFrame, keys: Sequence[str] = ("tenant",), *others: Column) -> DataFrame:
+    """One row per tenant whose ``days`` map channel -> date -> measures; the calendar bounds it.
+
+    Other ``keys`` may stand for the tenant, and the aggregates in ``others`` are taken alongside.
+    """
+    lists, maps = [], []
+    for channel, measures in CHANNEL_MEASURES.items():
+        day = f"struct(bill_date, struct({', '.join(measures)}) AS measures)"
+        own = f"sort_array(collect_list(if(channel = '{channel}', {day}, NULL)))"
+        dates = f"CAST({channel}.bill_date AS ARRAY<STRING>)"
+        lists.append(F.expr(f"{own} AS {channel}"))
+        maps.append(F.expr(f"map_from_arrays({dates}, {channel}.measures) AS {channel}"))
+    listed = ledger.groupBy(*keys).agg(*lists, *others)
+    return listed.withColumn("days", F.struct(*maps)).drop(*CHANNEL_MEASURES)
 
 
 def publish_ledger_json(ledger: DataFrame, output: Store) -> Snapshot:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from dialtally.sinks.store import Snapshot
 LEDGER = "ledger"
 LEDGER_SUMMARY = "ledger_summary"
 
+_SUMMARY_MONTH = "left(string(month_start), 7)"
+
 
 def read_summary(saved: Snapshot) -> DataFrame | None:
     """The summary, or None unless :func:`write_ledger` wrote the store's ledger."""
@@ -44,11 +45,7 @@ def write_ledger(
     """Make ``days`` the whole ledger, or the whole of these ``yyyy-MM`` months."""
     if months is not None:
         days = days.where(F.expr(LEDGER_MONTH).isin(*months))
-
-    def write(name: str, rows: DataFrame, month: str, before: Snapshot) -> Snapshot:
-        return before.write_parts(name, gathered_by(rows, F.expr(month)), F.expr(month), months)
-
-    return saved.together(
-        partial(write, LEDGER, days, LEDGER_MONTH),
-        partial(write, LEDGER_SUMMARY, monthly_summary(days), "left(string(month_start), 7)"),
-    )
+    month = F.expr(LEDGER_MONTH)
+    saved = saved.write_parts(LEDGER, gathered_by(days, month), month, months)
+    summary = monthly_summary(saved.read(LEDGER, months))
+    return saved.write_parts(LEDGER_SUMMARY, summary, F.expr(_SUMMARY_MONTH), months)

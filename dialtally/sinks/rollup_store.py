@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dialtally.operators import dashboard
 from dialtally.operators.corrections import differences
-from dialtally.operators.rollup import consolidate, with_lines
+from dialtally.operators.rollup import consolidate, consolidate_repeats, with_lines
 from dialtally.session import materialize
 from dialtally.sinks.company_pages import mark_all_due, mark_due
 from dialtally.sinks.store import Snapshot
@@ -25,7 +25,7 @@ ROLLUP_CHANGES = "rollup_changes"
 
 def read_rollup(saved: Snapshot) -> DataFrame:
     """The stored rollup with one row per key. Keys that a correction has deleted are gone."""
-    return saved.read_merged(ROLLUP, consolidate).drop("lines")
+    return saved.read_merged(ROLLUP, consolidate_repeats).drop("lines")
 
 
 def read_changes(saved: Snapshot, after_correction: int = 0) -> DataFrame:
@@ -37,7 +37,7 @@ def take_over_rollup(rollup: DataFrame, saved: Snapshot) -> Snapshot:
     """Make this the store's rollup, unless it has one that can take signed increments."""
     if ROLLUP in saved and "lines" in saved.read(ROLLUP).columns:
         return saved
-    return replace_rollup(consolidate(rollup), saved)
+    return replace_rollup(consolidate_repeats(rollup), saved)
 
 
 def replace_rollup(rollup: DataFrame, saved: Snapshot) -> Snapshot:

@@ -18,7 +18,7 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from dialtally.files import Location
@@ -78,7 +78,7 @@ class Snapshot:
     ) -> Snapshot:
         """Write ``rows`` as the table's whole new content."""
         folder = f"{name}-{uuid4().hex}"
-        rows.write.save(self.store.table_path(folder), file_format, **options)
+        self._writer(rows, file_format).save(self.store.table_path(folder), **options)
         table = StoredTable({folder: 0}, rows.schema.jsonValue(), file_format, options)
         return replace(self, tables={**self.tables, name: table})
 
@@ -111,7 +111,7 @@ class Snapshot:
         """Write a folder per value of ``part``, in place of the table or ``only`` those parts."""
         folder = f"{name}-{uuid4().hex}"
         path = self.store.table_path(folder)
-        rows.withColumn(_PART, part).write.save(path, file_format, partitionBy=_PART)
+        self._writer(rows.withColumn(_PART, part), file_format).save(path, partitionBy=_PART)
         parts = Location(self.store.spark, f"{path}/{_PART}=*").matches()
         folders = [f"{folder}/{written}" for written in parts]
         if only is not None:
@@ -144,6 +144,11 @@ class Snapshot:
         self.store.record(committed)
         return committed
 
+    def _writer(self, rows: DataFrame, file_format: str) -> DataFrameWriter:
+        writer = rows.write.format(file_format)
+        packed = self.store.gzip_documents and file_format == "json"
+        return writer.option("compression", "gzip") if packed else writer
+
     def _with_folders(self, name: str, folders: Mapping[str, int]) -> Snapshot:
         table = replace(self.tables[name], folders=folders)
         return replace(self, tables={**self.tables, name: table})
@@ -156,6 +161,8 @@ class Store:
     spark: SparkSession
     folder: str
     fold_at: int = FOLD_AT
+    # For a store whose JSON reaches its readers by a delivery, which unpacks it.
+    gzip_documents: bool = field(default=False, kw_only=True)
 
     def __post_init__(self) -> None:
         if self.fold_at < 2:

@@ -3,6 +3,7 @@
 A task that starts in the middle of a file cannot know whether it starts inside a quoted cell. So
 each split is scanned under both assumptions. A prefix scan over the splits' results, one row each,
 then tells which assumption holds, and only the lines of multi-line records are brought together.
+The scans take two flags of each line, and leave its text where it is.
 
 The scan follows the parity of quotes, except that a stray quote inside an unquoted cell opens
 nothing, just as for a reader that goes through the file from its start.
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dialtally.operators.scaling import Lookup, spread_join
 from dialtally.session import materialize
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
@@ -36,16 +38,17 @@ class CsvRecords(NamedTuple):
 
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """Read a UTF-8 file or a folder of them. Lines end in LF or CRLF; blank ones are skipped."""
-    lines = materialize(_scanned_lines(spark, path))
-    splits = materialize(_settled_splits(lines))
-    placed = lines.join(splits, _SPLIT).selectExpr(
-        *_SPLIT, "line", "value", "header", "if(quoted, inside, outside) AS place", "records_before"
-    )
-    below_header = placed.withColumn("number", F.expr("records_before + place.records")).where(
-        "number > 0"
-    )
-    whole = below_header.where("place.whole").select("header", "value")
-    pieces = below_header.where("NOT place.whole").groupBy("file", "header", "number")
+    texts = materialize(_flagged_lines(spark, path), compression="zstd")
+    lines = materialize(_scanned_lines(texts.drop("value")), compression="zstd")
+    splits = materialize(_settled_splits(lines, texts))
+    placed = lines.join(splits, _SPLIT).withColumn("place", F.expr("if(quoted, inside, outside)"))
+    numbers = placed.withColumn("number", F.expr("records_before + place.records"))
+    # The headers, and the lines of records that have several.
+    apart = Lookup.of(numbers.where("number = 0 OR NOT place.whole").select("line", "number"))
+    texts = texts.join(splits.select(*_SPLIT, "header"), _SPLIT)
+    whole = texts.join(apart.rows, "line", "left_anti").select("header", "value")
+    pieces = spread_join(texts, apart.where(F.col("number") > 0), ["line"], spread_by=["line"])
+    pieces = pieces.groupBy("file", "header", "number")
     in_order = "sort_array(collect_list(struct(split, line, value))).value"
     joined = pieces.agg(F.expr(rf"array_join({in_order}, '\n') AS value")).select("header", "value")
     records = whole.union(joined).selectExpr("header", r"rtrim('\r', value) AS record")
@@ -53,14 +56,10 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     return CsvRecords(dict(headers), records.where("record <> ''"))
 
 
-def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its place if its split begins ``outside`` quotes, and if ``inside``.
-
-    A place says how many ``records`` of the split end before the line, whether the line ends within
-    quotes, and whether it is a ``whole`` record.
-    """
+def _flagged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, and whether it ends within quotes if it begins ``outside`` or ``inside`` them."""
     has_quote = """contains(value, '"')"""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
@@ -68,6 +67,14 @@ def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
         f"{has_quote} AND value RLIKE r'{_LEFT_OPEN}' AS outside",
         f"""NOT {has_quote} OR concat('"', value) RLIKE r'{_LEFT_OPEN}' AS inside""",
     )
+
+
+def _scanned_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its place if its split begins ``outside`` quotes, and if ``inside``.
+
+    A place says how many ``records`` of the split end before the line, whether the line ends within
+    quotes, and whether it is a ``whole`` record.
+    """
     order, places = Window.partitionBy(*_SPLIT).orderBy("line"), {}
     for start, quoted in _STARTS.items():
         ends_record = ~F.col(start)
@@ -79,13 +86,16 @@ def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
     return _prefix_scan(lines, order).withColumns(places)
 
 
-def _settled_splits(lines: DataFrame) -> DataFrame:
+def _settled_splits(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Whether each split begins ``quoted``, the ``records_before`` it, and its file's header."""
+    first_ids = lines.groupBy(*_SPLIT).agg(F.expr("min(line) AS line")).select("line")
+    # There is one of them per split.
+    firsts = texts.join(F.broadcast(first_ids), "line").selectExpr(*_SPLIT, "value AS first_line")
     ends = lines.groupBy(*_SPLIT).agg(
-        F.expr("min_by(value, line) AS first_line"),
         *(F.expr(f"max_by({start}.ends_quoted, line) AS {start}") for start in _STARTS),
         *(F.expr(f"count_if(NOT {start}.ends_quoted) AS {start}_records") for start in _STARTS),
     )
+    ends = ends.join(firsts, _SPLIT)
     order = Window.partitionBy("file").orderBy("split")
     splits = _prefix_scan(ends, order).withColumn("quoted", F.lag("outside", 1, False).over(order))
     records = F.expr("if(quoted, inside_records, outside_records)")

@@ -14,8 +14,9 @@ from dialtally.files import Location
 from dialtally.operators.pruning import NO_PRUNING, Pruning
 from dialtally.operators.scaling import any_of
 from dialtally.schemas import TABLES
-from dialtally.session import no_rows
+from dialtally.session import materialize, no_rows
 from dialtally.sources.archive import LAYOUTS, ArchivedTable
+from dialtally.sources.ledger_json import parse_ledgers
 from dialtally.vocabulary import Vocabulary
 
 FAILURES = "tenant STRING, error STRING"
@@ -114,6 +115,11 @@ class Tables:
         """The cleaning rules of the ``vocabulary`` table, or the default ones without it."""
         return Vocabulary.from_table(self["vocabulary"]) if "vocabulary" in self else Vocabulary()
 
+    @cached_property
+    def imported_ledger(self) -> DataFrame:
+        """The days in the JSON texts of the ``stored_ledger`` table, which are parsed only once."""
+        return materialize(parse_ledgers(self["stored_ledger"]))
+
     def archived(self, name: str) -> ArchivedTable | None:
         """The table in the archive, if that is where it is read from."""
         if self.archive is None or name not in LAYOUTS or name in self.given:

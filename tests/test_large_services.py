@@ -1,13 +1,24 @@
 """Jobs shuffle only what they must, and no task's share grows with the tables."""
 
+import json
+from collections import Counter
+from datetime import date, timedelta
+from itertools import product
+from pathlib import Path
 
 import pytest
 
 from dialtally import Store, Tables
 from dialtally.operators.scaling import spread_join
-from dialtally.plans.call_refresh import OUTCOMES, count_new_calls
+from dialtally.plans import delivery
+from dialtally.plans.billing_refresh import refresh_billing
+from dialtally.plans.call_refresh import OUTCOMES, count_new_calls, republish
+from dialtally.plans.service_refresh import service_stores
 from dialtally.queries.refresh import ingest_summary
-from tests.rows import append, call, poll, tenant, tuples, utc
+from dialtally.sinks.billing_document import BILLING_DOCUMENT
+from dialtally.sinks.rollup_store import read_rollup, take_over_rollup
+from dialtally.sources.rollup_csv import read_cells, rollup_lines
+from tests.rows import append, call, frame, poll, source, tenant, tuples, utc
 from tests.work import measuring
 
 NOON, ONE = utc("2024-05-22 12:00"), utc("2024-05-22 13:00")
@@ -67,3 +78,50 @@ def test_a_resumed_refresh_does_not_shuffle_the_history(plain, service, tmp_path
         saved = count_new_calls(service, state, ONE)
     assert added(saved) == [("t300", 1)]
     assert work.shuffled < HISTORY / 4
+
+
+def stored_lines(tenants, days):
+    labels = [f"{date(2020, 1, 1) + timedelta(day):%d-%m-%Y}" for day in range(days)]
+    return [
+        {"tenant": f"t{number:03}", "date_label": label, "total": "1"}
+        for number, label in product(range(tenants), labels)
+    ]
+
+
+def test_the_text_of_a_csv_file_is_not_shuffled(spark, tmp_path):
+    lines = spark.range(2000).selectExpr(
+        "string(id) AS `Company name`", "sha2(string(id), 512) || sha2(string(-id), 512) AS State"
+    )
+    lines.write.csv(str(tmp_path / "lines"), header=True)
+    with measuring(spark) as work:
+        cells = tuples(read_cells(spark, str(tmp_path / "lines")), "tenant", "state")
+    assert cells == tuples(lines)
+    assert work.shuffled_bytes < 2000 * 256 / 4
+
+
+def test_only_the_repeated_keys_of_a_rollup_are_shuffled_whole(spark, store):
+    lines = stored_lines(50, 100)
+    cells = frame(spark, "stored_rollup", [*lines, *lines[:10]])
+    wide = cells.selectExpr("* EXCEPT (state)", "sha2(tenant || date_label, 512) AS state")
+    with measuring(spark) as work:
+        saved = take_over_rollup(rollup_lines(wide), store.current())
+    assert Counter(tuples(read_rollup(saved), "total")) == {(1,): len(lines) - 10, (2,): 10}
+    assert work.shuffled_bytes < len(lines) * 128 / 4
+
+
+def test_packed_documents_are_delivered_as_plain_text(spark, tmp_path):
+    ledger = json.dumps({"call": {"2024-05-20": {"cost": 2}}})
+    tables = source(
+        spark,
+        tenants=[tenant("t000")],
+        stored_rollup=stored_lines(1, 3),
+        stored_ledger=[("t000", ledger)],
+    )
+    calls, billing = service_stores(spark, str(tmp_path), gzip_documents=True)
+    report, folder = refresh_billing(tables, billing, NOON, offline=True), tmp_path / "public"
+    delivery.deliver(republish(tables, calls, NOON), report, str(folder))
+    assert {part.suffix for part in Path(*report.paths(BILLING_DOCUMENT)).glob("part-*")} == {".gz"}
+    text = "".join(part.read_text() for part in (folder / delivery.BILLING_FILE).glob("part-*"))
+    assert json.loads(text)["daily_data"]["t000"]["call"]["2024-05-20"]["cost"] == 2
+    figures = delivery.delivery_report(spark, str(folder))
+    assert tuples(figures) == [("t000", 3, 3, 0, 3, 0, 2, 0, 1)]
