@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.clock import as_utc
 from dialtally.operators import dashboard
 from dialtally.operators.dashboard import SERIES_FIGURES
-from dialtally.operators.scaling import gathered_by, spread_join
+from dialtally.operators.scaling import dealt_by, gathered_by, spread_join
 from dialtally.sinks.pages import json_entry, ordered_list
 from dialtally.sinks.store import Snapshot
 
@@ -98,6 +98,8 @@ def read_page_points(published: Snapshot, tenants: Sequence[str] | None = None)
 
 def _draw(margins: DataFrame, run_time: datetime, folder: Column) -> DataFrame:
     """One row per tenant and part, gathered by folder."""
+    # Margins are sums already, so one shuffle serves both to merge and to number their points.
+    margins = dealt_by(margins, "tenant")
     points = (
         dashboard.company_date_series(margins.where("margin = 'days'")),
         dashboard.company_hour_series(margins.where("margin = 'hours' AND dated")),

@@ -16,7 +16,8 @@ from dialtally.plans.call_refresh import OUTCOMES, count_new_calls, republish
 from dialtally.plans.service_refresh import service_stores
 from dialtally.queries.refresh import ingest_summary
 from dialtally.sinks.billing_document import BILLING_DOCUMENT
-from dialtally.sinks.rollup_store import read_rollup, take_over_rollup
+from dialtally.sinks.company_pages import read_page_points, write_due_pages
+from dialtally.sinks.rollup_store import MARGINS, read_rollup, take_over_rollup
 from dialtally.sources.rollup_csv import read_cells, rollup_lines
 from tests.rows import append, call, frame, poll, source, tenant, tuples, utc
 from tests.work import measuring
@@ -125,3 +126,13 @@ def test_packed_documents_are_delivered_as_plain_text(spark, tmp_path):
     assert json.loads(text)["daily_data"]["t000"]["call"]["2024-05-20"]["cost"] == 2
     figures = delivery.delivery_report(spark, str(folder))
     assert tuples(figures) == [("t000", 3, 3, 0, 3, 0, 2, 0, 1)]
+
+
+def test_a_point_of_a_company_page_is_shuffled_once(spark, store):
+    lines = stored_lines(20, 200)
+    saved = take_over_rollup(rollup_lines(frame(spark, "stored_rollup", lines)), store.current())
+    with measuring(spark) as work:
+        saved = write_due_pages(saved.read(MARGINS), NOON, saved)
+    positions = Counter(tuples(read_page_points(saved), "position"))
+    assert positions == {(position,): 20 for position in range(1, 201)}
+    assert work.shuffled < 1.1 * len(lines)
