@@ -136,3 +136,10 @@ def test_a_point_of_a_company_page_is_shuffled_once(spark, store):
     positions = Counter(tuples(read_page_points(saved), "position"))
     assert positions == {(position,): 20 for position in range(1, 201)}
     assert work.shuffled < 1.1 * len(lines)
+
+
+def test_an_hourly_refresh_does_not_shuffle_the_history(plain, service, tmp_path):
+    with measuring(plain) as work:
+        saved = count_new_calls(service, Store(plain, str(tmp_path / "store")), NOON)
+    assert tuples(read_rollup(saved), "tenant", "total") == [("t007", 1), ("t300", 1)]
+    assert work.shuffled < HISTORY / 4
