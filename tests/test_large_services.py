@@ -18,6 +18,7 @@ from dialtally.queries.refresh import ingest_summary
 from dialtally.sinks.billing_document import BILLING_DOCUMENT
 from dialtally.sinks.company_pages import read_page_points, write_due_pages
 from dialtally.sinks.rollup_store import MARGINS, read_rollup, take_over_rollup
+from dialtally.sources.databases import ExportedDatabases
 from dialtally.sources.rollup_csv import read_cells, rollup_lines
 from tests.rows import append, call, frame, poll, source, tenant, tuples, utc
 from tests.work import measuring
@@ -143,3 +144,18 @@ def test_an_hourly_refresh_does_not_shuffle_the_history(plain, service, tmp_path
         saved = count_new_calls(service, Store(plain, str(tmp_path / "store")), NOON)
     assert tuples(read_rollup(saved), "tenant", "total") == [("t007", 1), ("t300", 1)]
     assert work.shuffled < HISTORY / 4
+
+
+def test_exported_databases_do_not_shuffle_their_history(plain, service, tmp_path):
+    # Made-up documents.
+    old, new = (
+        ("t300", "sessions", json.dumps({"created_at": {"$date": f"2024-{day}T11:30:00Z"}}))
+        for day in ("01-05", "05-22")
+    )
+    documents = [new, *[old] * HISTORY]
+    export = frame(plain, "tenant STRING, collection STRING, payload STRING", documents)
+    with measuring(plain) as work:
+        databases = ExportedDatabases(service, export)
+        saved = count_new_calls(databases, Store(plain, str(tmp_path / "store")), NOON)
+    assert added(saved) == [("t300", 1)]
+    assert work.shuffled < HISTORY / 4
