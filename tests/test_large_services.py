@@ -18,7 +18,7 @@ from dialtally.queries.refresh import ingest_summary
 from dialtally.sinks.billing_document import BILLING_DOCUMENT
 from dialtally.sinks.company_pages import read_page_points, write_due_pages
 from dialtally.sinks.rollup_store import MARGINS, read_rollup, take_over_rollup
-from dialtally.sources.databases import ExportedDatabases
+from dialtally.sources.databases import ExportedDatabases, TenantDatabases
 from dialtally.sources.rollup_csv import read_cells, rollup_lines
 from tests.rows import append, call, frame, poll, source, tenant, tuples, utc
 from tests.work import measuring
@@ -159,3 +159,13 @@ def test_exported_databases_do_not_shuffle_their_history(plain, service, tmp_pat
         saved = count_new_calls(databases, Store(plain, str(tmp_path / "store")), NOON)
     assert added(saved) == [("t300", 1)]
     assert work.shuffled < HISTORY / 4
+
+
+def test_a_refresh_with_a_failed_tenant_does_not_shuffle_the_history(plain, service, tmp_path):
+    missing = Tables(plain, str(tmp_path / "missing"))
+    databases = TenantDatabases(service, ["t007"], lambda database, name: missing[name])
+    with measuring(plain) as work:
+        saved = count_new_calls(databases, Store(plain, str(tmp_path / "store")), NOON)
+    assert tuples(saved.read(OUTCOMES).where("outcome = 'failed'"), "tenant") == [("t007",)]
+    assert added(saved) == [("t300", 1)]
+    assert work.shuffled < HISTORY / 4
