@@ -9,7 +9,7 @@ from dialtally.functions.clock import IST_OFFSET, clock_seconds
 from dialtally.operators.checkpoints import EXECUTION
 from dialtally.operators.increments import Increment
 from dialtally.operators.rollup import campaign_rollup
-from dialtally.operators.scaling import sums
+from dialtally.operators.scaling import in_bounded_tasks, recurring_hashes, spread_join, sums
 from dialtally.operators.sessions import (
     TEXT_FIELDS,
     clean_calls,
@@ -79,19 +79,28 @@ def parsing_differences(sessions: DataFrame, vocabulary: Vocabulary) -> DataFram
 
 
 def duplicate_calls(sessions: DataFrame) -> DataFrame:
-    """One row per group of records that differ only in their id."""
+    """One row per group of records that differ only in their id.
+
+    Of all records only a hash is shuffled. Those whose hash recurs are then compared field by
+    field, so a collision cannot make a copy.
+    """
     shared = (*EXECUTION, "created_at")
-    return (
-        flatten(sessions.where("created_at IS NOT NULL"))
-        .groupBy(*shared, *TEXT_FIELDS)
-        .agg(
+    fields = (*shared, *TEXT_FIELDS)
+
+    def copies(suspects: DataFrame) -> DataFrame:
+        groups = suspects.groupBy("digest", *fields).agg(
             F.expr("min(session_id) AS first_session_id"),
             F.expr("max(session_id) AS last_session_id"),
             F.expr("count(*) AS copies"),
         )
-        .where("copies > 1")
-        .select("first_session_id", "last_session_id", *shared, "copies")
-    )
+        return groups.where("copies > 1")
+
+    calls = flatten(sessions.where("created_at IS NOT NULL"))
+    calls = calls.select("session_id", *fields, F.xxhash64(*fields).alias("digest"))
+    recurring = recurring_hashes(calls, fields)
+    alike = spread_join(calls, recurring, ["digest"], "left_semi", spread_by=["session_id"])
+    found = in_bounded_tasks(alike, "digest", copies)
+    return found.select("first_session_id", "last_session_id", *shared, "copies")
 
 
 def lateness_profile(calls: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from math import ceil
 from operator import or_
@@ -95,6 +95,25 @@ def alone_and_alike(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     return alone.drop("digest"), alike.drop("digest")
 
 
+def in_bounded_tasks(
+    rows: DataFrame, key: str, grouping: Callable[[DataFrame], DataFrame], groups_per_row: int = 1
+) -> DataFrame:
+    """Do a ``grouping`` by ``key`` and further columns, with about :func:`groups_per_task` at most.
+
+    The number of tasks grows with the rows. Those of a key meet in one task, so the grouping needs
+    no shuffle of its own. Only a key that is too large for that is dealt out and merged afterwards.
+    """
+    rows, limit = materialize(rows), ceil(groups_per_task(rows) / groups_per_row)
+    tasks = _tasks_for(rows, limit)
+    # There are fewer of these keys than tasks.
+    large = materialize(rows.groupBy(key).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return grouping(rows.repartition(tasks, key))
+    together = rows.join(large, key, "left_anti").repartition(tasks, key)
+    dealt = rows.join(large, key, "left_semi").repartition(tasks, *rows.columns)
+    return grouping(together).unionByName(grouping(dealt))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that hold over about 1% of the rows, with their shares of them.
 

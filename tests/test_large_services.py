@@ -5,10 +5,12 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from dialtally import Store, Tables
+from dialtally.operators.call_audits import duplicate_calls
 from dialtally.operators.scaling import spread_join
 from dialtally.plans import delivery
 from dialtally.plans.billing_refresh import refresh_billing
@@ -169,3 +171,16 @@ def test_a_refresh_with_a_failed_tenant_does_not_shuffle_the_history(plain, serv
     assert tuples(saved.read(OUTCOMES).where("outcome = 'failed'"), "tenant") == [("t007",)]
     assert added(saved) == [("t300", 1)]
     assert work.shuffled < HISTORY / 4
+
+
+def test_only_calls_that_may_be_copies_are_grouped_by_their_text(plain):
+    plain.conf.set("spark.dialtally.groupsPerTask", "100")
+    single = [call(campaign=Random(number).randbytes(128).hex()) for number in range(2000)]
+    # A hash passes over nulls, so it cannot tell these two apart.
+    lookalikes = [call(state="x"), call(region="x")]
+    pair, crowd = [call(state="y") for _ in range(2)], [call(state="z") for _ in range(300)]
+    sessions = frame(plain, "call_sessions", [*single, *lookalikes, *pair, *crowd])
+    with measuring(plain) as work:
+        found = tuples(duplicate_calls(sessions), "copies", "first_session_id", "last_session_id")
+    assert found == [(len(of), of[0]["session_id"], of[-1]["session_id"]) for of in (pair, crowd)]
+    assert work.shuffled_bytes < len(single) * 256 / 4
