@@ -9,7 +9,7 @@ from dialtally.functions.clock import clock_seconds
 from dialtally.functions.ratios import percent
 from dialtally.operators.periods import tenant_period_sums
 from dialtally.operators.rollup import COUNTERS, tally
-from dialtally.operators.scaling import salted_join, sums
+from dialtally.operators.scaling import in_bounded_tasks, salted_join, sums
 from dialtally.operators.sessions import on_local_clock
 from dialtally.session import materialize
 
@@ -35,12 +35,17 @@ def period_kpis(tenants: DataFrame, calls: DataFrame, as_of: date) -> DataFrame:
 def drilldown_cube(calls: DataFrame) -> DataFrame:
     """Each tenant's counters for every choice of the filters, with ``All`` for one left open.
 
-    Only the finest cells, not the calls, are repeated sixteen times.
+    Only the finest cells, not the calls, are repeated sixteen times, and only once they are dealt
+    out over enough tasks to hold the result.
     """
-    cube = _by_month(calls, *DRILLDOWN_FILTERS[1:], counters=COUNTERS)
-    for name in DRILLDOWN_FILTERS:
-        cube = cube.withColumn(name, F.expr(f"explode(array({name}, '{ANY_VALUE}'))"))
-    return tally(cube, "tenant", *DRILLDOWN_FILTERS)
+
+    def opened(cube: DataFrame) -> DataFrame:
+        for name in DRILLDOWN_FILTERS:
+            cube = cube.withColumn(name, F.expr(f"explode(array({name}, '{ANY_VALUE}'))"))
+        return tally(cube, "tenant", *DRILLDOWN_FILTERS)
+
+    cells = _by_month(calls, *DRILLDOWN_FILTERS[1:], counters=COUNTERS)
+    return in_bounded_tasks(cells, "tenant", opened, groups_per_row=2 ** len(DRILLDOWN_FILTERS))
 
 
 def top_campaigns(calls: DataFrame, limit: int = 3) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 
 from dialtally import Store, Tables
 from dialtally.operators.call_audits import duplicate_calls
+from dialtally.operators.insights import DRILLDOWN_FILTERS, drilldown_cube
+from dialtally.operators.rollup import COUNTERS
 from dialtally.operators.scaling import spread_join
 from dialtally.plans import delivery
 from dialtally.plans.billing_refresh import refresh_billing
@@ -184,3 +186,24 @@ def test_only_calls_that_may_be_copies_are_grouped_by_their_text(plain):
         found = tuples(duplicate_calls(sessions), "copies", "first_session_id", "last_session_id")
     assert found == [(len(of), of[0]["session_id"], of[-1]["session_id"]) for of in (pair, crowd)]
     assert work.shuffled_bytes < len(single) * 256 / 4
+
+
+def test_a_cube_is_built_by_as_many_tasks_as_its_cells_need(plain):
+    plain.conf.set("spark.dialtally.groupsPerTask", "800")
+    calls = plain.range(2000).selectExpr(
+        "if(id < 100, 'large', string(id DIV 4)) AS tenant",
+        "DATE '2024-05-01' AS call_date",
+        "string(id % 2) AS region",
+        "if(id % 4 = 0, 'All', string(id)) AS use_case",
+        "'hindi' AS language",
+        *[f"1 AS {name}" for name in COUNTERS],
+    )
+    expected = Counter(
+        (name, *choice)
+        for name, *cell in tuples(calls, "tenant", "'2024-05'", *DRILLDOWN_FILTERS[1:])
+        for choice in product(*[(value, "All") for value in cell])
+    )
+    columns = ("tenant", *DRILLDOWN_FILTERS, "total", "spark_partition_id()")
+    cube = tuples(drilldown_cube(calls), *columns)
+    assert sorted((row[:-2], row[-2]) for row in cube) == sorted(expected.items())
+    assert max(Counter(row[-1] for row in cube).values()) < len(cube) / 12
