@@ -16,7 +16,7 @@ from dialtally.operators.rollup import COUNTERS
 from dialtally.operators.scaling import spread_join
 from dialtally.plans import delivery
 from dialtally.plans.billing_refresh import refresh_billing
-from dialtally.plans.call_refresh import OUTCOMES, count_new_calls, republish
+from dialtally.plans.call_refresh import OUTCOMES, CallRules, count_new_calls, republish
 from dialtally.plans.service_refresh import service_stores
 from dialtally.queries.refresh import ingest_summary
 from dialtally.sinks.billing_document import BILLING_DOCUMENT
@@ -188,6 +188,14 @@ def test_only_calls_that_may_be_copies_are_grouped_by_their_text(plain):
     assert work.shuffled_bytes < len(single) * 256 / 4
 
 
+def test_a_gapless_refresh_does_not_shuffle_the_history(plain, service, tmp_path):
+    state = Store(plain, str(tmp_path / "store"))
+    with measuring(plain) as work:
+        saved = count_new_calls(service, state, NOON, CallRules(gapless=True))
+    assert added(saved) == [("t007", 1), ("t300", 1)]
+    assert work.shuffled < HISTORY / 4
+
+
 def test_a_cube_is_built_by_as_many_tasks_as_its_cells_need(plain):
     plain.conf.set("spark.dialtally.groupsPerTask", "800")
     calls = plain.range(2000).selectExpr(
