@@ -41,7 +41,7 @@ from dialtally.sinks.billing_document import (
 )
 from dialtally.sinks.ledger_store import LEDGER, read_condensed, read_summary, write_ledger
 from dialtally.sinks.pages import TENANTS_PER_PAGE
-from dialtally.sinks.store import Snapshot, Step, Store
+from dialtally.sinks.store import Snapshot, Store
 from dialtally.sources.tables import Fetched, Tables
 
 BILLING_CHECKPOINTS = "billing_checkpoints"
@@ -82,10 +82,10 @@ def refresh_billing(
     it is started again, and goes straight on to publish. An ``offline`` run does the same: it opens
     no billing document and changes no ledger day.
     """
-    saved, report = state.current(), partial(write_report, source, run_time, rules)
-    if offline or RESTATED.reached(saved, run_time):
-        return report(saved).commit()
-    return restate_ledger(source, saved, run_time, rules, report).commit()
+    saved = state.current()
+    if not offline and not RESTATED.reached(saved, run_time):
+        saved = restate_ledger(source, saved, run_time, rules)
+    return write_report(source, run_time, rules, saved).commit()
 
 
 def build_billing(
@@ -110,16 +110,11 @@ def take_over_ledger(source: Tables, saved: Snapshot) -> Snapshot:
 
 
 def restate_ledger(
-    source: Tables,
-    saved: Snapshot,
-    run_time: datetime,
-    rules: BillingRules = STANDARD_RULES,
-    *meanwhile: Step,
+    source: Tables, saved: Snapshot, run_time: datetime, rules: BillingRules = STANDARD_RULES
 ) -> Snapshot:
     """Commit the restated ledger together with its checkpoints.
 
-    A tenant that cannot be read keeps its stored days and is recorded in ``billing_outcomes``. The
-    steps in ``meanwhile`` see the new ledger while progress is being saved, and stay uncommitted.
+    A tenant that cannot be read keeps its stored days and is recorded in ``billing_outcomes``.
     """
     if BILLING_CHECKPOINTS in saved:
         checkpoints = saved.read(BILLING_CHECKPOINTS)
@@ -129,11 +124,12 @@ def restate_ledger(
     latest_day = reference_date(run_time) if rules.guarded else None
     restatement = read_restatement(source, stored, summary, rules.restated_days, latest_day)
     if summary is None:
-        saved = write_ledger(saved, restatement.ledger(guarded=rules.guarded))
+        # As in a build, a first night has no stored day to add to and need not sum its days again.
+        saved = write_ledger(saved, restatement.ledger(guarded=rules.guarded or stored.isEmpty()))
     elif months := restatement.changed_months(summary, guarded=rules.guarded):
         of_these_months = replace(restatement, stored=saved.read(LEDGER, months))
         saved = write_ledger(saved, of_these_months.ledger(guarded=rules.guarded), months)
-    return saved.together(partial(_commit_ledger, restatement, checkpoints, run_time), *meanwhile)
+    return _commit_ledger(restatement, checkpoints, run_time, saved)
 
 
 def read_restatement(

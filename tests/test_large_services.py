@@ -19,12 +19,13 @@ from dialtally.plans.billing_refresh import refresh_billing
 from dialtally.plans.call_refresh import OUTCOMES, CallRules, count_new_calls, republish
 from dialtally.plans.service_refresh import service_stores
 from dialtally.queries.refresh import ingest_summary
-from dialtally.sinks.billing_document import BILLING_DOCUMENT
+from dialtally.sinks.billing_document import BILLING_DOCUMENT, published_costs
 from dialtally.sinks.company_pages import read_page_points, write_due_pages
 from dialtally.sinks.rollup_store import MARGINS, read_rollup, take_over_rollup
 from dialtally.sources.databases import ExportedDatabases, TenantDatabases
 from dialtally.sources.rollup_csv import read_cells, rollup_lines
-from tests.rows import append, call, frame, poll, source, tenant, tuples, utc
+from tests.faults import stop_at_first_commit
+from tests.rows import append, call, call_bill, frame, poll, source, tenant, tuples, utc
 from tests.work import measuring
 
 NOON, ONE = utc("2024-05-22 12:00"), utc("2024-05-22 13:00")
@@ -196,6 +197,25 @@ def test_a_gapless_refresh_does_not_shuffle_the_history(plain, service, tmp_path
     assert work.shuffled < HISTORY / 4
 
 
+def test_a_stopped_night_draws_up_its_document_only_once(spark, store):
+    days = [f"{date(2024, 1, 1) + timedelta(day)}" for day in range(140)]
+    names = [f"t{number}" for number in range(20)]
+    tables = source(
+        spark,
+        tenants=list(map(tenant, names)),
+        call_billing=[call_bill(name, day, 1, "1") for name, day in product(names, days)],
+        sms_billing=[],
+    )
+    with measuring(spark) as work:
+        with stop_at_first_commit(after=True):
+            refresh_billing(tables, store, NOON)
+        saved = refresh_billing(tables, store, NOON)
+    costs = published_costs(spark, saved.paths(BILLING_DOCUMENT), "current_month")
+    assert tuples(costs, "call_cost", "billing_days") == [(19, len(days))] * len(names)
+    assert store.unused_paths() == []
+    assert work.shuffled < 5 * len(names) * len(days)
+
+
 def test_a_cube_is_built_by_as_many_tasks_as_its_cells_need(plain):
     plain.conf.set("spark.dialtally.groupsPerTask", "800")
     calls = plain.range(2000).selectExpr(
