@@ -37,10 +37,10 @@ from dialtally.operators.checkpoints import (
     with_lists,
 )
 from dialtally.operators.pruning import NO_PRUNING, Pruning
-from dialtally.operators.scaling import Lookup, computed_once, spread_join, within
+from dialtally.operators.scaling import Lookup, computed_once, sifted, spread_join, within
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
-from dialtally.session import materialize
+from dialtally.session import fits_broadcast, materialize
 
 LOOKBACK = timedelta(hours=72)
 
@@ -307,10 +307,14 @@ def _recent(
     sightings = executions.selectExpr(*EXECUTION, "created_at", "false AS counted")
     if counted is not None:
         sightings = sightings.unionByName(counted.withColumn("counted", F.lit(True)))
-    young = sightings.where(F.col("created_at") > horizon).groupBy(*EXECUTION)
+    sightings, listed = sightings.where(F.col("created_at") > horizon), listed_executions(lists)
+    if not fits_broadcast(lists):
+        # The lists reach back far beyond the lookback, and those older ids need not be shuffled.
+        listed = sifted(listed, sightings, EXECUTION)
+    young = sightings.groupBy(*EXECUTION)
     merged = young.agg(F.expr("max(created_at) AS created_at"), F.expr("any(counted) AS counted"))
     same = [F.col(name) == F.col(f"seen.{name}").outer() for name in EXECUTION]
-    is_counted = F.col("counted") | listed_executions(lists).where(same[0] & same[1]).exists()
+    is_counted = F.col("counted") | listed.where(same[0] & same[1]).exists()
     return merged.alias("seen").select(*EXECUTION, "created_at", is_counted.alias("counted"))
 
 

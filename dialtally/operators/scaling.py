@@ -95,6 +95,14 @@ def alone_and_alike(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     return alone.drop("digest"), alike.drop("digest")
 
 
+def sifted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose keys the lookup has, and a few others. No fact is shuffled.
+
+    The lookup may be of any size, and is read twice. The keys must have the same types in both.
+    """
+    return facts.join(*_sieve(lookup, keys), "left_semi")
+
+
 def in_bounded_tasks(
     rows: DataFrame, key: str, grouping: Callable[[DataFrame], DataFrame], groups_per_row: int = 1
 ) -> DataFrame:
@@ -189,7 +197,7 @@ def spread_join(
     if small:
         return _join(facts, F.broadcast(rows), keys, how, condition)
     if how in ("inner", "left_semi"):
-        facts = facts.join(*_sieve(rows, keys), "left_semi")
+        facts = sifted(facts, rows, keys)
     spread = spread_of(facts)
     # If the salt could be null, Spark would push a check for that all the way to the scan.
     facts = facts.withColumn(_SALT, F.ifnull(F.pmod(F.xxhash64(*spread_by), spread), F.lit(0)))

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Mapping
 from pathlib import Path
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows come from files that are within the :func:`broadcast_limit`. No job runs."""
+    files, room = rows.inputFiles(), broadcast_limit(rows.sparkSession)
+    for file in files:
+        size = Location(rows.sparkSession, unquote(file)).file_size()
+        if size is None or size > room:
+            return False
+        room -= size
+    return bool(files)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -11,6 +11,7 @@ import pytest
 
 from dialtally import Store, Tables
 from dialtally.operators.call_audits import duplicate_calls
+from dialtally.operators.increments import Increment
 from dialtally.operators.insights import DRILLDOWN_FILTERS, drilldown_cube
 from dialtally.operators.rollup import COUNTERS
 from dialtally.operators.scaling import spread_join
@@ -235,3 +236,24 @@ def test_a_cube_is_built_by_as_many_tasks_as_its_cells_need(plain):
     cube = tuples(drilldown_cube(calls), *columns)
     assert sorted((row[:-2], row[-2]) for row in cube) == sorted(expected.items())
     assert max(Counter(row[-1] for row in cube).values()) < len(cube) / 12
+
+
+def test_listed_ids_from_before_the_lookback_are_not_shuffled(plain):
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old = [f"old{number}" for number in range(HISTORY)]
+    lists = [("a", NOON, [*old, "e1", "e1", None]), ("b", NOON, None), (None, NOON, ["e1"])]
+    uncounted = [("a", "e2"), ("a", None), ("b", "e1"), (None, "e1")]
+    polls = [poll(*execution, "2024-05-22 11:30") for execution in [("a", "e1"), *uncounted]]
+    tables = source(
+        plain,
+        tenants=[tenant("a"), tenant("b")],
+        call_checkpoints=lists,
+        executions=[*polls, poll("a", "old0", "2024-01-05 11:30")],
+    )
+    with measuring(plain) as work:
+        found = Increment.find(
+            tables["tenants"], tables["call_checkpoints"], tables["executions"], ONE
+        )
+    recent = Counter(tuples(found.recent, "tenant", "execution_id", "counted"))
+    assert recent == Counter([("a", "e1", True), *((*execution, False) for execution in uncounted)])
+    assert work.shuffled < HISTORY / 4
