@@ -174,8 +174,12 @@ class Lookup(NamedTuple):
         return cls(written, size <= broadcast_limit(rows.sparkSession))
 
     def where(self, condition: Column) -> Lookup:
-        """A part of the rows, so that several joins can share one work table."""
-        return self._replace(rows=self.rows.where(condition))
+        """A part of the rows, so that several joins can share one work table.
+
+        A part of a large lookup is sized on its own, as it may well be small enough to broadcast.
+        """
+        part = self.rows.where(condition)
+        return self._replace(rows=part) if self.small else Lookup.of(part)
 
 
 def spread_join(

@@ -257,3 +257,34 @@ def test_listed_ids_from_before_the_lookback_are_not_shuffled(plain):
     recent = Counter(tuples(found.recent, "tenant", "execution_id", "counted"))
     assert recent == Counter([("a", "e1", True), *((*execution, False) for execution in uncounted)])
     assert work.shuffled < HISTORY / 4
+
+
+@pytest.fixture
+def crowded(plain, tmp_path):
+    """A new tenant with a long history, beside resumed ones that no broadcast can hold."""
+    names = [Random(number).randbytes(512).hex() for number in range(80)]
+    due = [call(name, "e1", "2024-05-22 11:30") for name in names[:3]]
+    append(
+        tmp_path,
+        tenants=list(map(tenant, ["new", "lost", *names])),
+        call_checkpoints=[(name, utc("2024-05-22 11:00"), []) for name in names],
+        executions=[poll(name, "e1", "2024-05-22 11:30") for name in names],
+        call_sessions=[
+            *due,
+            call(names[0], "e0", "2024-05-22 11:30"),
+            call("lost"),
+            *(call("new") for _ in range(HISTORY)),
+        ],
+    )
+    return Tables(plain, str(tmp_path))
+
+
+def calls_added(saved):
+    return sorted(count for _, count in added(saved))
+
+
+def test_many_new_executions_do_not_have_a_first_run_shuffled(plain, crowded, tmp_path):
+    with measuring(plain) as work:
+        saved = count_new_calls(crowded, Store(plain, str(tmp_path / "store")), NOON)
+    assert calls_added(saved) == [1, 1, 1, 1, HISTORY]
+    assert work.shuffled < HISTORY / 2
