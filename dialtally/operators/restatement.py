@@ -38,8 +38,8 @@ from dialtally.operators.ledger import (
 )
 from dialtally.operators.ledger_months import TAIL_DAYS
 from dialtally.operators.pruning import Pruning
-from dialtally.operators.scaling import sums, within
-from dialtally.session import materialize
+from dialtally.operators.scaling import sifted, sums, within
+from dialtally.session import fits_broadcast, materialize
 
 RESTATED_DAYS = 3
 
@@ -117,18 +117,26 @@ def _of_tenants(ranges: Sequence[Row]) -> Column:
     return within("tenant", min(row.low for row in ranges), max(row.high for row in ranges))
 
 
+def _narrowed_to(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Rows to join to these cutoffs. If that takes a shuffle, most without a partner go first."""
+    return rows if fits_broadcast(cutoffs) else sifted(rows, cutoffs, ACCOUNT)
+
+
 def _read_days(charges: DataFrame, cutoffs: DataFrame, scans: Sequence[Scan]) -> DataFrame:
     """The daily sums after the cutoffs, for at most one scan per channel.
 
-    Summing first leaves no account hot in the join. Spark still drops other accounts' documents
-    before the sum, by broadcasting the cutoffs or with a runtime filter.
+    Summing first leaves no account hot in the join. A scan that reaches far back drops other
+    accounts' documents before the sum, even if the cutoffs are too many to be broadcast.
     """
     accounts = documents = F.lit(False)
     for scan in scans:
         accounts |= (F.col("channel") == scan.channel) & scan.accounts
         documents |= (F.col("channel") == scan.channel) & scan.documents
-    days = charges.where(documents).groupBy(*LEDGER_KEYS, "year", "month", "day")
-    wanted = cutoffs.where(accounts).selectExpr("tenant AS owner", "channel AS line", "cutoff")
+    charges, own = charges.where(documents), cutoffs.where(accounts)
+    if any(scan.since is None for scan in scans):
+        charges = _narrowed_to(charges, own)
+    days = charges.groupBy(*LEDGER_KEYS, "year", "month", "day")
+    wanted = own.selectExpr("tenant AS owner", "channel AS line", "cutoff")
     belongs = F.expr(f"tenant = owner AND channel = line AND ({_AFTER_CUTOFF})")
     summed = days.agg(*sums(*MEASURES, "documents"))
     return summed.join(wanted, belongs, "left_semi").drop("year", "month", "day")
@@ -208,7 +216,9 @@ class Restatement:
         settled = stored.where("read_in_full IS NULL OR bill_date <= cutoff").selectExpr(*columns)
         fresh = evidence.selectExpr(*columns)
         if not guarded:
-            fresh = daily_ledger(fresh.union(stored.where("read_in_full").selectExpr(*columns)))
+            idle = _narrowed_to(self.stored, self.cutoffs.where("cutoff IS NULL"))
+            added_to = idle.join(answered.where("read_in_full"), ACCOUNT)
+            fresh = daily_ledger(fresh.union(added_to.selectExpr(*columns)))
         return settled.unionByName(fresh)
 
     def changed_months(self, summary: DataFrame, *, guarded: bool = False) -> list[str]:

@@ -16,10 +16,11 @@ from dialtally.operators.insights import DRILLDOWN_FILTERS, drilldown_cube
 from dialtally.operators.rollup import COUNTERS
 from dialtally.operators.scaling import spread_join
 from dialtally.plans import delivery
-from dialtally.plans.billing_refresh import refresh_billing
+from dialtally.plans.billing_refresh import read_restatement, refresh_billing
 from dialtally.plans.call_refresh import OUTCOMES, CallRules, count_new_calls, republish
 from dialtally.plans.service_refresh import service_stores
 from dialtally.queries.refresh import ingest_summary
+from dialtally.session import materialize
 from dialtally.sinks.billing_document import BILLING_DOCUMENT, published_costs
 from dialtally.sinks.company_pages import read_page_points, write_due_pages
 from dialtally.sinks.rollup_store import MARGINS, read_rollup, take_over_rollup
@@ -288,3 +289,40 @@ def test_many_new_executions_do_not_have_a_first_run_shuffled(plain, crowded, tm
         saved = count_new_calls(crowded, Store(plain, str(tmp_path / "store")), NOON)
     assert calls_added(saved) == [1, 1, 1, 1, HISTORY]
     assert work.shuffled < HISTORY / 2
+
+
+@pytest.fixture
+def long_billed(plain):
+    """Current accounts with 4,000 days, whose names lie between those of two without a cutoff."""
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days = [f"{date(2024, 5, 5) - timedelta(day)}" for day in range(400)]
+    names = [f"t{number}" for number in range(10)]
+    active = json.dumps({"call": {day: {"calls": 1} for day in days}})
+    idle = json.dumps({"call": {days[0]: {"duration_sec": 7}}})
+    billed = [*product(names, days), ("a", days[0]), ("z", days[-1])]
+    return source(
+        plain,
+        tenants=list(map(tenant, ["a", *names, "z"])),
+        stored_ledger=[("a", idle), *((name, active) for name in names)],
+        call_billing=[call_bill(name, day, 2, "1") for name, day in billed],
+        sms_billing=[],
+    )
+
+
+def test_a_full_read_does_not_shuffle_the_charges_of_other_accounts(plain, long_billed):
+    stored = long_billed.imported_ledger
+    with measuring(plain) as work:
+        fetched = read_restatement(long_billed, stored).fetched
+    assert sorted(Counter(tuples(fetched, "tenant")).values()) == [1] * 2 + [3] * 10
+    assert work.shuffled < stored.count() / 4
+
+
+def test_the_ledger_is_not_shuffled_again_to_find_its_idle_accounts(plain, long_billed):
+    stored = long_billed.imported_ledger
+    restatement = read_restatement(long_billed, stored)
+    [(seconds,)] = tuples(restatement.fetched.where("tenant = 'a'"), "duration_sec")
+    with measuring(plain) as work:
+        ledger = materialize(restatement.ledger())
+    assert Counter(tuples(ledger, "calls")) == {(1,): 3970, (2,): 32}
+    assert tuples(ledger.where("tenant = 'a'"), "duration_sec") == [(seconds + 7,)]
+    assert work.shuffled < 1.25 * stored.count()
