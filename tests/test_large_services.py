@@ -326,3 +326,13 @@ def test_the_ledger_is_not_shuffled_again_to_find_its_idle_accounts(plain, long_
     assert Counter(tuples(ledger, "calls")) == {(1,): 3970, (2,): 32}
     assert tuples(ledger.where("tenant = 'a'"), "duration_sec") == [(seconds + 7,)]
     assert work.shuffled < 1.25 * stored.count()
+
+
+def test_a_first_run_beside_a_failed_tenant_is_not_shuffled(plain, crowded, tmp_path):
+    missing = Tables(plain, str(tmp_path / "missing"))
+    databases = TenantDatabases(crowded, ["lost"], lambda database, name: missing[name])
+    with measuring(plain) as work:
+        saved = count_new_calls(databases, Store(plain, str(tmp_path / "store")), NOON)
+    assert tuples(saved.read(OUTCOMES).where("outcome = 'failed'"), "tenant") == [("lost",)]
+    assert calls_added(saved) == [1, 1, 1, HISTORY]
+    assert work.shuffled < HISTORY / 2
