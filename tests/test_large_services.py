@@ -336,3 +336,11 @@ def test_a_first_run_beside_a_failed_tenant_is_not_shuffled(plain, crowded, tmp_
     assert tuples(saved.read(OUTCOMES).where("outcome = 'failed'"), "tenant") == [("lost",)]
     assert calls_added(saved) == [1, 1, 1, HISTORY]
     assert work.shuffled < HISTORY / 2
+
+
+def test_many_gapless_tenants_do_not_have_a_first_run_shuffled(plain, crowded, tmp_path):
+    state = Store(plain, str(tmp_path / "store"))
+    with measuring(plain) as work:
+        saved = count_new_calls(crowded, state, NOON, CallRules(gapless=True))
+    assert calls_added(saved) == [1, 1, 1, 2, HISTORY]
+    assert work.shuffled < HISTORY / 2
