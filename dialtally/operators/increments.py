@@ -37,7 +37,14 @@ from dialtally.operators.checkpoints import (
     with_lists,
 )
 from dialtally.operators.pruning import NO_PRUNING, Pruning
-from dialtally.operators.scaling import Lookup, computed_once, sifted, spread_join, within
+from dialtally.operators.scaling import (
+    Lookup,
+    computed_once,
+    having_keys,
+    sifted,
+    spread_join,
+    within,
+)
 from dialtally.operators.sessions import CALL_IDENTITY
 from dialtally.operators.tenants import selected_tenants
 from dialtally.session import fits_broadcast, materialize
@@ -159,8 +166,14 @@ class Increment:
         history = latest_sightings(of_tenants(self.executions, first_runs))
         return new.unionByName(history.withColumn("first_run", F.lit(True)))
 
-    def pick(self, sessions: DataFrame, pruning: Pruning = NO_PRUNING) -> DataFrame:
-        """The calls that this refresh counts, with their tenant's ``mode``."""
+    def pick(
+        self, sessions: DataFrame, pruning: Pruning = NO_PRUNING, *, repeatable: bool = False
+    ) -> DataFrame:
+        """The calls that this refresh counts, with their tenant's ``mode``.
+
+        ``repeatable`` calls are the same in every read. If the tenants or executions are too many
+        to broadcast, a first read of their keys then spares the calls a shuffle.
+        """
         if not self.extents:
             return sessions.limit(0).withColumn("mode", F.lit(""))
         by_tenant = _from_their_last_day(self.modes.where("scan <> 'executions'"))
@@ -171,13 +184,11 @@ class Increment:
         )
         lookup = Lookup.of(wanted)
         parts = [
-            spread_join(
+            _due(
+                scan,
                 self._candidates(scan, sessions, pruning),
                 lookup.where(F.col("scan") == scan),
-                EXECUTION if scan == "executions" else ["tenant"],
-                "left_semi",
-                spread_by=CALL_IDENTITY,
-                condition="last_time IS NULL OR created_at > last_time",
+                repeatable=repeatable,
             ).withColumn("mode", F.lit(_MODE_OF_SCAN[scan]))
             for scan in self.extents
         ]
@@ -318,6 +329,15 @@ def _recent(
     return merged.alias("seen").select(*EXECUTION, "created_at", is_counted.alias("counted"))
 
 
+def _due(scan: str, calls: DataFrame, wanted: Lookup, *, repeatable: bool) -> DataFrame:
+    """Those of a scan's calls that its tenants or executions ask for."""
+    keys = EXECUTION if scan == "executions" else ["tenant"]
+    if repeatable and _MODE_OF_SCAN[scan] != "late_sessions":
+        return having_keys(calls, wanted, keys, spread_by=CALL_IDENTITY)
+    unseen = "last_time IS NULL OR created_at > last_time"
+    return spread_join(calls, wanted, keys, "left_semi", spread_by=CALL_IDENTITY, condition=unseen)
+
+
 def _from_their_last_day(tenants: DataFrame) -> DataFrame:
     return tenants.withColumn("since", utc_date(F.col("last_time")))
 

@@ -210,6 +210,23 @@ def spread_join(
     return _join_with_salt(facts, copies.hint("merge"), keys, how, condition)
 
 
+def having_keys(
+    facts: DataFrame, lookup: Lookup, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A ``left_semi`` :func:`spread_join` that leaves the facts in place beyond a broadcast too.
+
+    Only the distinct keys that pass the sieve are shuffled, to find and drop the few that passed by
+    chance. The facts must be the same in both reads. They are shuffled after all if even those
+    keys are too many to broadcast.
+    """
+    if not lookup.small:
+        passed = sifted(facts.dropna(subset=keys), lookup.rows, keys)
+        strays = Lookup.of(passed.select(*keys).distinct().join(lookup.rows, [*keys], "left_anti"))
+        if strays.small:
+            return spread_join(passed, strays, keys, "left_anti", spread_by=spread_by)
+    return spread_join(facts, lookup, keys, "left_semi", spread_by=spread_by)
+
+
 def numbered(
     rows: DataFrame, order: Sequence[Column | str], section: str = "''", number_type: str = "INT"
 ) -> DataFrame:

@@ -267,7 +267,8 @@ class _Run:
             everyone = roll_up(sessions.rows)
             rollup = join_tenants(everyone, readable.modes.select("tenant"), "left_semi")
         else:
-            picked = readable.pick(sessions.rows, sessions.pruning)
+            repeatable = source.is_repeatable("call_sessions")
+            picked = readable.pick(sessions.rows, sessions.pruning, repeatable=repeatable)
             if archived:
                 picked = readable.with_stragglers(picked, lambda at: archived.rows(after_load=at))
             rollup = materialize(roll_up(picked))

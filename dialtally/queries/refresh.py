@@ -204,7 +204,8 @@ def call_checkpoint_update(
     tables = Tables(spark, folder)
     increment = _increment(tables, run_time)
     sessions = tables.fetch("call_sessions", increment.source_filters())
-    added = increment.pick(sessions.rows, sessions.pruning).selectExpr("tenant", "1 AS total")
+    picked = increment.pick(sessions.rows, sessions.pruning, repeatable=True)
+    added = picked.selectExpr("tenant", "1 AS total")
     outcomes = materialize(increment.outcomes(added, sessions.failures))
     written = store_at(spark, output).publish("next_checkpoints", increment.advance(outcomes))
     return written.selectExpr(
@@ -219,7 +220,8 @@ def _without_checkpoint(tables: Tables) -> DataFrame:
 
 def _picked(tables: Tables, increment: Increment) -> DataFrame:
     sessions = tables.fetch("call_sessions")
-    return increment.pick(sessions.rows, sessions.pruning)
+    repeatable = tables.is_repeatable("call_sessions")
+    return increment.pick(sessions.rows, sessions.pruning, repeatable=repeatable)
 
 
 def _increment(tables: Tables, run_time: datetime) -> Increment:

@@ -89,6 +89,13 @@ class Tables:
         rows = archived.rows() if archived else self[name]
         return Fetched(rows.where(any_of(filters)), failures, archived or NO_PRUNING)
 
+    def is_repeatable(self, name: str) -> bool:
+        """Whether the rows of a :meth:`fetch` are the same each time that they are read.
+
+        Files are listed only once, but a given table may be live.
+        """
+        return name not in self.given
+
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The files of a table's folder as a stream, oldest first."""
         return self._watch(name, self.file_format, TABLES[name], files_per_batch)

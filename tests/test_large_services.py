@@ -14,7 +14,7 @@ from dialtally.operators.call_audits import duplicate_calls
 from dialtally.operators.increments import Increment
 from dialtally.operators.insights import DRILLDOWN_FILTERS, drilldown_cube
 from dialtally.operators.rollup import COUNTERS
-from dialtally.operators.scaling import spread_join
+from dialtally.operators.scaling import Lookup, having_keys, sifted, spread_join
 from dialtally.plans import delivery
 from dialtally.plans.billing_refresh import read_restatement, refresh_billing
 from dialtally.plans.call_refresh import OUTCOMES, CallRules, count_new_calls, republish
@@ -344,3 +344,50 @@ def test_many_gapless_tenants_do_not_have_a_first_run_shuffled(plain, crowded, t
         saved = count_new_calls(crowded, state, NOON, CallRules(gapless=True))
     assert calls_added(saved) == [1, 1, 1, 2, HISTORY]
     assert work.shuffled < HISTORY / 2
+
+
+def long_names(count):
+    """Names of which no broadcast of the ``plain`` session holds a hundred."""
+    return [Random(number).randbytes(256).hex() for number in range(count)]
+
+
+def test_calls_are_not_shuffled_however_many_tenants_and_executions_are_new(plain, tmp_path):
+    names = long_names(200)
+    new, resumed = names[:100], names[100:]
+    append(
+        tmp_path,
+        tenants=list(map(tenant, ["lost", *names])),
+        call_checkpoints=[(name, utc("2024-05-22 11:00"), []) for name in resumed],
+        executions=[poll(name, "e1", "2024-05-22 11:30") for name in resumed],
+        call_sessions=[
+            *(call(name, "e1") for name in (new[0], resumed[0]) for _ in range(HISTORY)),
+            *(call(name, None) for name in (new[1], resumed[1], "lost")),
+        ],
+    )
+    shared, missing = Tables(plain, str(tmp_path)), Tables(plain, str(tmp_path / "missing"))
+    databases = TenantDatabases(shared, ["lost"], lambda database, name: missing[name])
+    with measuring(plain) as work:
+        saved = count_new_calls(databases, Store(plain, str(tmp_path / "store")), NOON)
+    assert tuples(saved.read(OUTCOMES).where("outcome = 'failed'"), "tenant") == [("lost",)]
+    assert dict(added(saved)) == {new[0]: HISTORY, new[1]: 1, resumed[0]: HISTORY}
+    assert work.shuffled < HISTORY / 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["32k", "-1"])
+def test_keys_that_pass_a_sieve_by_chance_are_dropped(plain, broadcast_limit):
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    keys = ["a", "b"]
+    facts = plain.range(100_000).selectExpr("nullif(id DIV 4, 0) AS a", "nullif(id % 2, 0) AS b")
+    lookup = facts.where("a IS NULL OR a % 500 = 0")
+    expected = Counter(facts.join(lookup, keys, "left_semi").collect())
+    assert sifted(facts.dropna(), lookup, keys).count() > expected.total()
+    found = having_keys(facts, Lookup(lookup, small=False), keys, spread_by=keys)
+    assert Counter(found.collect()) == expected
+
+
+def test_a_given_table_is_not_trusted_to_stay_the_same(plain, service):
+    live = Tables(plain, service.folder, given={"call_sessions": service["call_sessions"]})
+    for tables, repeatable in ((service, True), (live, False)):
+        databases = TenantDatabases(tables, [], lambda database, name: service[name])
+        assert tables.is_repeatable("call_sessions") is repeatable
+        assert databases.is_repeatable("call_sessions") is repeatable
