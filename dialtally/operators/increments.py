@@ -332,8 +332,22 @@ def _recent(
 def _due(scan: str, calls: DataFrame, wanted: Lookup, *, repeatable: bool) -> DataFrame:
     """Those of a scan's calls that its tenants or executions ask for."""
     keys = EXECUTION if scan == "executions" else ["tenant"]
-    if repeatable and _MODE_OF_SCAN[scan] != "late_sessions":
+    if wanted.small or not repeatable:
+        return _not_seen_by(calls, wanted, keys)
+    if _MODE_OF_SCAN[scan] != "late_sessions":
         return having_keys(calls, wanted, keys, spread_by=CALL_IDENTITY)
+    # A tenant that is listed twice must not fall into both of the groups below.
+    wanted = Lookup.of(wanted.rows.groupBy("tenant").agg(F.expr("min(last_time) AS last_time")))
+    # Tenants that ran together share their last_time, so their calls need not look it up.
+    runs = wanted.rows.groupBy("last_time").count()
+    [commonest] = runs.selectExpr("unix_micros(max_by(last_time, count))").first()
+    last_time = F.timestamp_micros(F.lit(commonest))
+    fresh, in_step = calls.where(F.col("created_at") > last_time), F.col("last_time") == last_time
+    together = having_keys(fresh, wanted.where(in_step), keys, spread_by=CALL_IDENTITY)
+    return together.union(_not_seen_by(calls, wanted.where(~in_step), keys))
+
+
+def _not_seen_by(calls: DataFrame, wanted: Lookup, keys: list[str]) -> DataFrame:
     unseen = "last_time IS NULL OR created_at > last_time"
     return spread_join(calls, wanted, keys, "left_semi", spread_by=CALL_IDENTITY, condition=unseen)
 

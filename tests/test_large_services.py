@@ -391,3 +391,26 @@ def test_a_given_table_is_not_trusted_to_stay_the_same(plain, service):
         databases = TenantDatabases(tables, [], lambda database, name: service[name])
         assert tables.is_repeatable("call_sessions") is repeatable
         assert databases.is_repeatable("call_sessions") is repeatable
+
+
+def test_the_calls_of_many_tenants_that_ran_together_are_not_shuffled(plain, tmp_path):
+    behind, ahead, unlisted, *together = long_names(103)
+    last_runs = [(behind, "09:00"), (ahead, "11:00"), *product([behind, *together], ["10:00"])]
+    clocks = ("09:00", "09:30", "10:00", "10:30", "11:00", "11:30", "12:30")
+    times = [None, *(f"2024-05-22 {clock}" for clock in clocks)]
+    callers = (behind, ahead, unlisted, together[0])
+    append(
+        tmp_path,
+        tenants=list(map(tenant, [behind, ahead, *together])),
+        call_checkpoints=[(name, utc(f"2024-05-22 {at}"), []) for name, at in last_runs],
+        executions=[],
+        call_sessions=[
+            *(call(name, None, time) for name, time in product(callers, times)),
+            *(call(together[1], None, "2024-05-22 10:30") for _ in range(HISTORY)),
+        ],
+    )
+    tables, state = Tables(plain, str(tmp_path)), Store(plain, str(tmp_path / "store"))
+    with measuring(plain) as work:
+        saved = count_new_calls(tables, state, NOON, CallRules(gapless=True))
+    assert dict(added(saved)) == {behind: 5, ahead: 1, together[0]: 3, together[1]: HISTORY}
+    assert work.shuffled < HISTORY / 4
